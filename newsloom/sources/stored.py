@@ -1,0 +1,158 @@
+"""A Parquet table that is updated in place, one batch at a time, and never seen half changed."""
+
+import json
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field, replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from newsloom.errors import MissingInputError
+from newsloom.plans.sizing import small_frame
+from newsloom.sources import files
+
+# This many folders of one generation are rewritten as one folder of the next, so a row is
+# rewritten a logarithmic number of times and a reader opens few folders.
+FOLDERS_PER_GENERATION = 16
+
+
+@dataclass(frozen=True)
+class Upsert:
+    """How rows with equal keys become one: `combine(rows, keys)` must be associative and commutative."""
+
+    keys: Sequence[str]
+    combine: Callable[[DataFrame, Sequence[str]], DataFrame]
+
+
+def sum_by_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Combine rows by adding up every column that is not a key."""
+    return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in rows.columns if name not in keys])
+
+
+@dataclass(frozen=True)
+class _Manifest:
+    version: int = 0
+    schema: dict | None = None
+    generations: dict[str, int] = field(default_factory=dict)
+    named_batches: list[str] = field(default_factory=list)
+    last_numbered_batch: int = -1
+
+    def has_batch(self, batch: int | str | None) -> bool:
+        return batch <= self.last_numbered_batch if isinstance(batch, int) else batch in self.named_batches
+
+
+class StoredTable:
+    """Folders of Parquet files plus a numbered manifest that says which of them count.
+
+    A change first writes a new folder and then publishes the next manifest, so a stop at any point
+    leaves the previous table readable. The manifest also records the batches taken in, which makes
+    a replay harmless. With an `Upsert`, a batch costs its own size: rows of one key are combined
+    when the table is read or compacted. There must be one writer at a time; nothing is ever deleted.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, upsert: Upsert | None = None):
+        self._spark = spark
+        self._path = path
+        self._upsert = upsert
+
+    def exists(self) -> bool:
+        """Whether anything has been stored yet."""
+        return self._manifest().schema is not None
+
+    def read(self) -> DataFrame:
+        """The table as of its last completed change."""
+        manifest = self._manifest()
+        if manifest.schema is None:
+            raise MissingInputError(f"Nothing has been stored in {self._path}")
+        return self._read(manifest, list(manifest.generations))
+
+    def add(self, rows: DataFrame, batch: int | str | None = None) -> DataFrame:
+        """Append or upsert rows, unless their batch was taken in before, and return them.
+
+        Numbered batches, such as a stream's, must come in ascending order. Rows that were written are
+        returned from storage, so that using them again does not compute them again.
+        """
+        manifest = self._manifest()
+        if self._upsert:
+            rows = self._upsert.combine(rows, self._upsert.keys)
+        if manifest.has_batch(batch):
+            return rows
+        manifest, folder = replace(manifest, schema=rows.schema.jsonValue()), self._write(rows)
+        self._publish_batch(manifest, folder, batch)
+        return self._read(manifest, [folder])
+
+    def add_each(self, rows: DataFrame, batch: Column) -> None:
+        """Take in many named batches with one pass over `rows`, publishing them one by one in name order."""
+        manifest = self._manifest()
+        rows = rows.withColumn("batch", batch)
+        rows = rows.where(~rows["batch"].isin(manifest.named_batches))
+        if self._upsert:
+            rows = self._upsert.combine(rows, ["batch", *self._upsert.keys])
+        manifest = replace(manifest, schema=rows.drop("batch").schema.jsonValue())
+        folder = self._write(rows, "batch")
+        for name in files.list_names(self._spark, f"{self._path}/data/{folder}", "batch=*"):
+            manifest = self._publish_batch(manifest, f"{folder}/{name}", name.removeprefix("batch="))
+        if manifest.version == 0:
+            self._publish(manifest)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make `rows`, which may derive from the table itself, its whole content."""
+        self._publish(replace(self._manifest(), schema=rows.schema.jsonValue(), generations={self._write(rows): 0}))
+
+    def compact(self) -> None:
+        """Rewrite the table as one folder, so that reading it needs no shuffle."""
+        manifest = self._manifest()
+        if len(manifest.generations) > 1:
+            self._publish(self._rewrite(manifest, list(manifest.generations)))
+
+    def unused_folders(self) -> list[str]:
+        """Folders of earlier versions and failed writes, which may be cleared once nothing reads them."""
+        in_use = {folder.split("/")[0] for folder in self._manifest().generations}
+        names = files.list_names(self._spark, f"{self._path}/data")
+        return [f"{self._path}/data/{name}" for name in names if name not in in_use]
+
+    def _manifest(self) -> _Manifest:
+        latest = files.last_name(self._spark, f"{self._path}/manifests", "[0-9]*.json")
+        if latest is None:
+            return _Manifest()
+        return _Manifest(**json.loads(files.read_text(self._spark, f"{self._path}/manifests/{latest}")))
+
+    def _publish(self, manifest: _Manifest) -> _Manifest:
+        manifest = replace(manifest, version=manifest.version + 1)
+        path = f"{self._path}/manifests/{manifest.version:012d}.json"
+        files.write_text(self._spark, path, json.dumps(asdict(manifest)), replace=False)
+        return manifest
+
+    def _publish_batch(self, manifest: _Manifest, folder: str, batch: int | str | None) -> _Manifest:
+        manifest = replace(manifest, generations={**manifest.generations, folder: 0})
+        if isinstance(batch, int):
+            manifest = replace(manifest, last_numbered_batch=batch)
+        elif batch is not None:
+            manifest = replace(manifest, named_batches=[*manifest.named_batches, batch])
+        for generation in range(max(manifest.generations.values()) + 1):
+            peers = [name for name, own in manifest.generations.items() if own == generation]
+            if len(peers) >= FOLDERS_PER_GENERATION:
+                manifest = self._rewrite(manifest, peers)
+        return self._publish(manifest)
+
+    def _rewrite(self, manifest: _Manifest, folders: list[str]) -> _Manifest:
+        generation = max(manifest.generations[folder] for folder in folders) + 1
+        untouched = {name: own for name, own in manifest.generations.items() if name not in folders}
+        return replace(manifest, generations={**untouched, self._write(self._read(manifest, folders)): generation})
+
+    def _read(self, manifest: _Manifest, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(manifest.schema)
+        if not folders:
+            return small_frame(self._spark, [], schema)
+        reader = self._spark.read.schema(schema).option("recursiveFileLookup", True)
+        rows = reader.parquet(*[f"{self._path}/data/{folder}" for folder in folders])
+        if self._upsert and len(folders) > 1:
+            return self._upsert.combine(rows, self._upsert.keys).select(*schema.names)
+        return rows
+
+    def _write(self, rows: DataFrame, *partition_by: str) -> str:
+        folder = uuid.uuid4().hex
+        rows.write.partitionBy(*partition_by).parquet(f"{self._path}/data/{folder}")
+        return folder
