@@ -3,3 +3,23 @@
 Each takes a session and the folder and returns a DataFrame. Those that run a job keep its files in
 a new subfolder of the session's shared folder.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """The public functions of this package's modules, by name."""
+    found = {}
+    for listed in pkgutil.iter_modules(__path__, f"{__name__}."):
+        if not listed.ispkg:
+            for name, function in inspect.getmembers(importlib.import_module(listed.name), inspect.isfunction):
+                if function.__module__ == listed.name and not name.startswith("_"):
+                    found[name] = function
+    return found

@@ -20,5 +20,6 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     if local_cores is not None:
         options["spark.master"] = f"local[{local_cores}]"
         options["spark.sql.shuffle.partitions"] = str(local_cores)
+        options["spark.driver.memory"] = f"{max(2, local_cores)}g"
     options.update(settings or {})
     return SparkSession.builder.appName("newsloom").config(map=options).getOrCreate()
