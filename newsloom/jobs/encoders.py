@@ -1,5 +1,6 @@
 """Training topic classifiers on top of text encoders, with held-out error analysis."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,15 +8,20 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.labels import is_class
 from newsloom.functions.scores import is_finite_vector
+from newsloom.jobs.training_sets import CLASS_CAP
+from newsloom.models.encoder import FineTuning, TextEncoder, pretrain_encoder
 from newsloom.models.head import EMBEDDING_SIZE, train_head
-from newsloom.models.storage import save_model
+from newsloom.models.storage import load_model, save_model
 from newsloom.operators import evaluation
-from newsloom.operators.sampling import SEED, TEST_SHARE, stratified_split
-from newsloom.plans.staging import materialize
+from newsloom.operators.cleaning import article_text
+from newsloom.operators.sampling import SEED, TEST_SHARE, capped_split, stratified_split
+from newsloom.operators.training import labelled_examples
+from newsloom.plans.sizing import small_frame, spread
+from newsloom.plans.staging import materialize, run_together
 from newsloom.sources.files import Paths
 from newsloom.sources.lookups import Taxonomy
 from newsloom.sources.schemas import optional_column
-from newsloom.sources.tables import read_articles, read_table, write_reports, write_table
+from newsloom.sources.tables import read_articles, read_table, write_reports, write_sheet, write_table
 
 VALIDATION_SHARE = 0.15
 
@@ -49,6 +55,55 @@ def train_encoder_head(
     return predictions
 
 
+def pretrain(spark: SparkSession, articles: Paths, encoder: str, size: int = 64, seed: int = SEED) -> None:
+    """Pretrain a text encoder on the titles and descriptions of a corpus, without labels, and save it."""
+    corpus = spread(read_articles(spark, articles, ["title"]))
+    save_model(spark, pretrain_encoder(corpus, article_text(corpus), size, seed=seed), encoder)
+
+
+def finetune_encoder(
+    spark: SparkSession,
+    articles: Paths,
+    topics: str,
+    encoder: str,
+    output: str,
+    label_col: str | None = None,
+    text_cols: Sequence[str] | None = None,
+    cap: int = CLASS_CAP,
+    test_share: float = TEST_SHARE,
+    tuning: FineTuning = FineTuning(),
+    seed: int = SEED,
+) -> DataFrame:
+    """Fine-tune the last layers of a pretrained encoder on a labelled corpus, capped and split by class.
+
+    Label and text columns are chosen as for a training set unless they are named. The best epoch is
+    picked on validation rows that are set aside from the train rows. Writes `checkpoints`,
+    `model.json`, `predictions.parquet`, each epoch's score and the error analysis of the test rows.
+    """
+    pretrained = load_model(spark, TextEncoder, encoder)
+    taxonomy = Taxonomy.read(spark, topics)
+    corpus = read_articles(spark, articles, text_cols or ())
+    if text_cols:
+        corpus = corpus.withColumn("combined_text", article_text(corpus, text_cols))
+    examples = labelled_examples(corpus, label_col=label_col)
+    split = materialize(capped_split(examples, cap, test_share, VALIDATION_SHARE, seed=seed).drop("draw_no"), "split")
+
+    train, validation = _part(split, "train"), _part(split, "validation")
+    classifier, history = tuning.fit(pretrained, train, validation, f"{output}/checkpoints", seed)
+    epochs = small_frame(spark, enumerate(history, start=1), "epoch int, validation_f1 double")
+    predictions, *_ = run_together(
+        spark,
+        [
+            partial(write_table, classifier.predict(spread(split)), f"{output}/predictions.parquet"),
+            partial(save_model, spark, classifier, f"{output}/model.json"),
+            partial(write_sheet, epochs, f"{output}/reports/epochs.csv", ["epoch"]),
+        ],
+    )
+    tested = _part(predictions, "test")
+    _write_error_analysis(tested.drop("text"), tested.select("row_id", "text"), taxonomy, output)
+    return predictions
+
+
 def _part(examples: DataFrame, split: str) -> DataFrame:
     return examples.where(F.col("split") == split)
 

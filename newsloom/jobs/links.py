@@ -10,8 +10,9 @@ from newsloom.errors import InvalidInputError
 from newsloom.operators import links
 from newsloom.plans.staging import materialize, run_together
 from newsloom.sources.files import Paths
+from newsloom.sources.http import LiveWeb
 from newsloom.sources.tables import read_articles, read_table, write_reports, write_table
-from newsloom.sources.web import LiveWeb, Transport
+from newsloom.sources.web import RecordedWeb, Transport
 
 
 def check_links(
@@ -19,17 +20,19 @@ def check_links(
     articles: Paths,
     results: str,
     output: str,
-    transport: Transport | None = None,
+    transport: Transport | str | None = None,
     max_urls: int | None = None,
     reuse_results: bool = False,
 ) -> DataFrame:
     """Probe every distinct article URL, store the results and write the reachable articles.
 
-    Requests go over HTTP unless another `transport` is given. `max_urls` checks only the first URLs;
-    `reuse_results` sends no request and filters by what `results` already holds. Returns each URL
-    with its result and the number of articles that it keeps.
+    Requests go over HTTP unless `transport` is another transport or the path of a recorded web.
+    `max_urls` checks only the first URLs; `reuse_results` sends no request and filters by what `results`
+    already holds. Returns each URL with its result and the number of articles that it keeps.
     """
     corpus = read_articles(spark, articles, ["url"])
+    if isinstance(transport, str):
+        transport = RecordedWeb(read_table(spark, transport, ["url", "location", "head_status", "get_status"]))
     urls = materialize(links.distinct_urls(corpus, max_urls), "urls")
     checks = _read_results(spark, results) if reuse_results else _probe(urls, transport or LiveWeb(), results)
     run_together(

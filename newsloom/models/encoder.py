@@ -1,0 +1,178 @@
+"""A neural text encoder that Spark pretrains on a corpus and fine-tunes for topics.
+
+The encoder is a deep averaging network (Iyyer and others, 2015): a weighted sum of word vectors
+followed by residual layers. It is no transformer and uses no published weights; embeddings from such
+a model can be used through `train_head`, and its logits through `score_texts`.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from newsloom.errors import InvalidInputError
+from newsloom.functions.arrow import lists_to_matrix, matrix_to_lists
+from newsloom.functions.labels import N_CLASSES
+from newsloom.functions.scores import best_position
+from newsloom.models.features import Vectorizer, Vocabulary, lowered
+from newsloom.models.linear import class_sizes, softmax_rows
+from newsloom.models.network import Descent, affine, through_layers
+from newsloom.models.storage import FittedModel, load_model, save_model
+from newsloom.operators.evaluation import weighted_metrics
+from newsloom.operators.sampling import SEED
+from newsloom.plans.arrays import sum_over_tasks
+from newsloom.plans.staging import cached
+from newsloom.sources import files
+
+ENCODER_TERMS = Vectorizer(max_features=10_000, max_df=0.5)
+_POWER_ITERATIONS = 3
+_MASKED_SHARE = 0.15
+_EXAMPLES_PER_TASK = 2_000
+
+
+@dataclass(frozen=True)
+class TextEncoder(FittedModel):
+    """A vocabulary, a vector for each of its words, and the residual layers above them."""
+
+    vocabulary: Vocabulary
+    word_vectors: np.ndarray
+    layers: np.ndarray
+
+    def embed(self, text: Column | str) -> Column:
+        """Each text's embedding."""
+
+        @F.arrow_udf("array<double>")
+        def embeddings(texts: pa.Array) -> pa.Array:
+            pooled = self.vocabulary.weigh(self.vocabulary.count(texts)).times(self.word_vectors)
+            return matrix_to_lists(through_layers(self.layers, pooled))
+
+        return embeddings(lowered(text))
+
+
+def pretrain_encoder(
+    corpus: DataFrame, text: Column | str, size: int = 64, n_layers: int = 6, seed: int = SEED
+) -> TextEncoder:
+    """Learn an encoder from unlabelled texts.
+
+    The word vectors span the leading directions of the TF-IDF matrix, found by power iteration. The
+    layers then learn to restore an embedding from a partly masked copy.
+    """
+    random = np.random.default_rng(seed)
+    vocabulary = ENCODER_TERMS.fit(corpus, text)
+    if not vocabulary.terms:
+        raise InvalidInputError("The texts share no words to pretrain an encoder on")
+    size = min(size, len(vocabulary.terms))
+    basis = random.normal(size=(size, len(vocabulary.terms)))
+    for _ in range(_POWER_ITERATIONS):
+        product = sum_over_tasks(corpus.select(lowered(text)), partial(_gram_product, vocabulary, basis), basis.shape)
+        _, strengths, basis = np.linalg.svd(product, full_matrices=False)
+    # Scaled so that an embedding's entries have a mean square of about one.
+    pooling = TextEncoder(vocabulary, basis * np.sqrt(vocabulary.n_documents / strengths.mean()), np.empty(0))
+
+    def restore_masked(batch: pa.RecordBatch, chance: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+        whole = lists_to_matrix(batch.column(0), size)
+        return whole * (chance.random(whole.shape) >= _MASKED_SHARE), whole
+
+    network = [*random.normal(scale=0.01, size=(n_layers, size + 1, size)), np.eye(size + 1, size)]
+    *layers, _ = Descent(1e-3).epoch(corpus.select(pooling.embed(text)), network, restore_masked, np.asarray, seed)
+    return replace(pooling, layers=np.array(layers))
+
+
+def _gram_product(vocabulary: Vocabulary, basis: np.ndarray, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """One task's share of the basis times the TF-IDF matrix's Gram matrix."""
+    product = np.zeros_like(basis)
+    for batch in batches:
+        weights = vocabulary.weigh(vocabulary.count(batch.column(0)))
+        for row, projection in zip(product, weights.times(basis).T, strict=True):
+            row += np.bincount(weights.terms, weights.values * projection[weights.documents], len(row))
+    return product
+
+
+@dataclass(frozen=True)
+class TunedLayers(FittedModel):
+    """The upper layers and the classifier head after an epoch, with their validation weighted F1."""
+
+    layers: np.ndarray
+    head: np.ndarray
+    epoch: int = 0
+    f1: float = -1.0
+
+    def predict(self, frame: DataFrame, embedding: Column) -> DataFrame:
+        """Add `probs`, `prediction` and `confidence`, given the output of the frozen layers."""
+
+        @F.arrow_udf("array<double>")
+        def class_probabilities(embeddings: pa.Array) -> pa.Array:
+            hidden = through_layers(self.layers, lists_to_matrix(embeddings, len(self.head) - 1))
+            return matrix_to_lists(softmax_rows(affine(self.head, hidden)))
+
+        scored = frame.withColumn("probs", class_probabilities(embedding))
+        return scored.withColumns({"prediction": best_position(F.col("probs")), "confidence": F.array_max("probs")})
+
+
+@dataclass(frozen=True)
+class EncoderClassifier(FittedModel):
+    """The frozen lower part of an encoder together with the fine-tuned rest."""
+
+    frozen: TextEncoder
+    tuned: TunedLayers
+
+    def predict(self, frame: DataFrame, text: Column | str = "text") -> DataFrame:
+        """Add `probs`, `prediction` and `confidence`."""
+        return self.tuned.predict(frame, self.frozen.embed(text))
+
+
+@dataclass(frozen=True)
+class FineTuning:
+    """Settings for training an encoder's last layers and a new head on labelled texts."""
+
+    tuned_layers: int = 4
+    max_epochs: int = 12
+    patience: int = 4
+    learning_rate: float = 2e-3
+    resume: bool = False
+
+    def fit(
+        self, encoder: TextEncoder, train: DataFrame, validation: DataFrame, checkpoints: str, seed: int = SEED
+    ) -> tuple[EncoderClassifier, list[float]]:
+        """The classifier of the best epoch, and every epoch's validation weighted F1.
+
+        Training stops once `patience` epochs in a row bring no gain. Each epoch is saved under
+        `checkpoints`, and with `resume` the saved ones are loaded instead of trained again. The frozen
+        layers see each text only once.
+        """
+        spark = train.sparkSession
+        n_frozen = max(0, len(encoder.layers) - self.tuned_layers)
+        frozen = replace(encoder, layers=encoder.layers[:n_frozen])
+        embedding = frozen.embed("text").alias("embedding")
+        n_tasks = sum(class_sizes(train).values()) // _EXAMPLES_PER_TASK + 1
+        dealt = train.repartition(n_tasks, "row_id").sortWithinPartitions("row_id")
+
+        best = current = TunedLayers(encoder.layers[n_frozen:], np.zeros((len(encoder.word_vectors) + 1, N_CLASSES)))
+        history = []
+        with cached(dealt.select(embedding, "label")) as seen, cached(validation.select(embedding, "label")) as unseen:
+            while current.epoch < self.max_epochs and current.epoch - best.epoch < self.patience:
+                path = f"{checkpoints}/epoch-{current.epoch + 1:03d}.json"
+                if self.resume and files.exists(spark, path):
+                    current = load_model(spark, TunedLayers, path)
+                else:
+                    current = self._next_epoch(current, seen, unseen, seed)
+                    save_model(spark, current, path)
+                history.append(current.f1)
+                best = current if current.f1 > best.f1 else best
+        return EncoderClassifier(frozen, best), history
+
+    def _next_epoch(self, state: TunedLayers, train: DataFrame, validation: DataFrame, seed: int) -> TunedLayers:
+        size = len(state.head) - 1
+
+        def name_the_class(batch: pa.RecordBatch, _: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+            return lists_to_matrix(batch["embedding"], size), np.eye(N_CLASSES)[batch["label"].to_numpy()]
+
+        descent = Descent(self.learning_rate * (1 - state.epoch / self.max_epochs))
+        *layers, head = descent.epoch(train, [*state.layers, state.head], name_the_class, softmax_rows, seed + state.epoch)
+        trained = TunedLayers(np.array(layers), head, state.epoch + 1)
+        metrics = weighted_metrics(trained.predict(validation, F.col("embedding"))).first()
+        return replace(trained, f1=metrics.f1_weighted if metrics else 0.0)

@@ -39,6 +39,10 @@ class TermMatrix(NamedTuple):
         """Each document's sum of one number per cell."""
         return np.bincount(self.documents, values, self.n_documents)
 
+    def times(self, rows: np.ndarray) -> np.ndarray:
+        """The dot product of every document with every row of a matrix that has a column per term."""
+        return np.column_stack([self.sum_by_document(self.values * row[self.terms]) for row in rows])
+
     def to_vectors(self, n_terms: int) -> pa.StructArray:
         """One sparse Spark ML vector per document."""
         offsets = self.offsets()

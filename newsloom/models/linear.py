@@ -49,8 +49,7 @@ class SoftmaxWeights:
 
     def probabilities(self, features: TermMatrix) -> np.ndarray:
         """Each document's class probabilities, in the order of `labels`."""
-        sums = [features.sum_by_document(features.values * row[features.terms]) for row in self.coefficients]
-        return softmax_rows(np.column_stack(sums) + self.intercepts)
+        return softmax_rows(features.times(self.coefficients) + self.intercepts)
 
     def decode(self, frame: DataFrame, probabilities: Column) -> DataFrame:
         """Add `probs`, in the order of `labels`, with the likeliest `prediction` and its `confidence`."""

@@ -1,0 +1,93 @@
+"""A stack of residual layers with a linear output, trained data-parallel by Spark.
+
+In an epoch every task starts from the same weights and takes AdamW steps through its own rows, and
+Spark averages the results (iterative parameter mixing: McDonald, Hall and Mann, 2010). A layer is a
+matrix whose last row is its bias.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from newsloom.plans.arrays import sum_over_tasks
+
+# Turns a batch of rows into the network's inputs and the outputs that it should give for them.
+Lesson = Callable[[pa.RecordBatch, np.random.Generator], tuple[np.ndarray, np.ndarray]]
+
+# Adam's decay rates for the mean and the mean square of the gradient.
+_MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.999
+
+
+def affine(layer: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    """A layer's linear map."""
+    return inputs @ layer[:-1] + layer[-1]
+
+
+def through_layers(layers: Sequence[np.ndarray], inputs: np.ndarray) -> np.ndarray:
+    """The inputs after each residual layer in turn."""
+    for layer in layers:
+        inputs = inputs + np.tanh(affine(layer, inputs))
+    return inputs
+
+
+def gradients(network: Sequence[np.ndarray], inputs: np.ndarray, targets: np.ndarray, link: Callable) -> np.ndarray:
+    """The flat gradient of the mean loss whose derivative at the output is `link(output) - targets`."""
+    *layers, output = network
+    states = [inputs]
+    for layer in layers:
+        states.append(through_layers([layer], states[-1]))
+    error = (link(affine(output, states[-1])) - targets) / len(inputs)
+    parts = [states[-1].T @ error, error.sum(axis=0)]
+    upstream = error @ output[:-1].T
+    for layer, before, after in reversed(list(zip(layers, states, states[1:], strict=False))):
+        error = upstream * (1 - (after - before) ** 2)
+        parts = [before.T @ error, error.sum(axis=0), *parts]
+        upstream = upstream + error @ layer[:-1].T
+    return _flatten(parts)
+
+
+def _flatten(arrays: Sequence[np.ndarray]) -> np.ndarray:
+    return np.concatenate([array.ravel() for array in arrays])
+
+
+def _shaped_like(flat: np.ndarray, network: Sequence[np.ndarray]) -> list[np.ndarray]:
+    pieces = np.split(flat, np.cumsum([layer.size for layer in network])[:-1])
+    return [piece.reshape(layer.shape) for piece, layer in zip(pieces, network, strict=True)]
+
+
+@dataclass(frozen=True)
+class Descent:
+    """The settings of mini-batch AdamW."""
+
+    learning_rate: float = 2e-3
+    weight_decay: float = 0.01
+    batch_size: int = 32
+
+    def epoch(
+        self, rows: DataFrame, network: Sequence[np.ndarray], lesson: Lesson, link: Callable, seed: int
+    ) -> list[np.ndarray]:
+        """The network after one pass over all rows; tasks count in proportion to their steps."""
+        start = _flatten(network)
+
+        def descend(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            random, steps = np.random.default_rng(seed), 0
+            weights, mean, square = start.copy(), np.zeros_like(start), np.zeros_like(start)
+            views = _shaped_like(weights, network)
+            for batch in batches:
+                inputs, targets = lesson(batch, random)
+                order = random.permutation(len(inputs))
+                for first in range(0, len(order), self.batch_size):
+                    chosen, steps = order[first : first + self.batch_size], steps + 1
+                    gradient = gradients(views, inputs[chosen], targets[chosen], link)
+                    mean += (1 - _MEAN_DECAY) * (gradient - mean)
+                    square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
+                    scale = np.sqrt(1 - _SQUARE_DECAY**steps) / (1 - _MEAN_DECAY**steps)
+                    direction = scale * mean / (np.sqrt(square) + 1e-8)
+                    weights -= self.learning_rate * (direction + self.weight_decay * weights)
+            return np.append(weights, 1) * steps
+
+        total = sum_over_tasks(rows, descend, (len(start) + 1,))
+        return _shaped_like(total[:-1] / total[-1] if total[-1] else start, network)

@@ -20,6 +20,7 @@ from newsloom.functions.scores import best_position
 from newsloom.models.features import TOPIC_TERMS, TermMatrix, Vectorizer, Vocabulary, lowered
 from newsloom.models.storage import FittedModel
 from newsloom.operators.sampling import SEED
+from newsloom.plans.arrays import sum_over_tasks
 from newsloom.plans.staging import cached
 
 N_TOP_WORDS = 10
@@ -70,10 +71,10 @@ def _infer_shares(counts: TermMatrix, affinities: np.ndarray, prior: float) -> n
     return shares
 
 
-def _expected_term_counts(batches: Iterator[pa.RecordBatch], topic_terms: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One task's expected count of every topic and term, by position in the flattened matrix."""
+def _expected_term_counts(topic_terms: np.ndarray, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """One task's expected count of every term in every topic."""
     affinities = _term_affinities(topic_terms)
-    totals = np.zeros(topic_terms.shape, np.int64)
+    totals = np.zeros_like(topic_terms)
     for batch in batches:
         bags = batch.column(0)
         terms, values = (field.to_numpy() for field in bags.flatten().flatten())
@@ -81,9 +82,8 @@ def _expected_term_counts(batches: Iterator[pa.RecordBatch], topic_terms: np.nda
         shares = _infer_shares(counts, affinities, 1 / len(topic_terms))
         expected = _expected_counts(shares, np.diff(counts.offsets()), affinities.take(terms, axis=1), values)
         for total, units in zip(totals, np.rint(expected / _COUNT_UNIT), strict=True):
-            total += np.bincount(terms, units, len(total)).astype(np.int64)
-    cells = np.flatnonzero(totals)
-    yield pa.record_batch({"cell": cells, "units": totals.flat[cells]})
+            total += np.bincount(terms, units, len(total))
+    return totals * _COUNT_UNIT
 
 
 @dataclass(frozen=True)
@@ -142,16 +142,6 @@ class TopicTrainer:
         topic_terms = np.random.default_rng(self.seed).gamma(100, 1 / 100, (self.n_topics, len(vocabulary.terms)))
         with cached(documents.select(bag_of_terms(lowered(text)).alias("bag"))) as bags:
             for _ in range(self.passes):
-                topic_terms = self._next_topics(bags, topic_terms)
+                expected = sum_over_tasks(bags, partial(_expected_term_counts, topic_terms), topic_terms.shape)
+                topic_terms = 1 / self.n_topics + expected
         return TopicModel(vocabulary, topic_terms)
-
-    def _next_topics(self, bags: DataFrame, topic_terms: np.ndarray) -> np.ndarray:
-        totals = (
-            bags.mapInArrow(partial(_expected_term_counts, topic_terms=topic_terms), "cell bigint, units bigint")
-            .groupBy("cell")
-            .agg(F.sum("units").alias("units"))
-            .toArrow()
-        )
-        updated = np.full(topic_terms.shape, 1 / self.n_topics)
-        updated.flat[totals["cell"].to_numpy()] += totals["units"].to_numpy() * _COUNT_UNIT
-        return updated

@@ -61,7 +61,7 @@ def confidence_summary(predictions: DataFrame) -> DataFrame:
 
 def confidence_by_topic(predictions: DataFrame, topic_col: str = "prediction") -> DataFrame:
     """Count, mean and sample deviation of confidence per topic, ranked by the mean."""
-    stats = predictions.groupBy(topic_col).agg(
+    stats = predictions.dropna(subset=[topic_col]).groupBy(topic_col).agg(
         F.count("*").alias("n"),
         F.avg("confidence").alias("mean_confidence"),
         F.stddev_samp("confidence").alias("std_confidence"),

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from newsloom.errors import InvalidInputError
 from newsloom.functions.literals import lookup
-from newsloom.plans.ranking import first_per_key, top_rows, top_rows_per_group, value_band, with_position
-from newsloom.plans.sizing import collect_small, shuffle_width
+from newsloom.plans.ranking import first_per_key, hash_band, top_rows, top_rows_per_group, value_band, with_position
+from newsloom.plans.sizing import collect_small
 
 SEED = 42
 TEST_SHARE = 0.15
@@ -159,8 +159,7 @@ def stratified_split(
     members = examples.where(F.col("label").isNotNull())
     sizes = dict(collect_small(members.groupBy("label").count(), "classes"))
     key = random_key("split", seed, id_col)
-    leading_bits = F.shiftright(key, 63 - shuffle_width(examples.sparkSession).bit_length())
-    numbered = with_position(members, ["label"], [key, id_col], leading_bits)
+    numbered = with_position(members, ["label"], [key, id_col], hash_band(members, key))
     split = _assign_splits(numbered, F.col("position"), sizes, test_share, validation_share)
     return split.drop("position", "position_total")
 

@@ -41,6 +41,16 @@ def topic_trends(articles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return counts.withColumns({"year_total": total, "share": F.col("n_articles") / total})
 
 
+def topic_year_comparison(trends: DataFrame, corpora: Sequence[str]) -> DataFrame:
+    """Per-corpus `topic_trends` with one row per topic and year, and a count and share column per corpus."""
+    figures = [
+        F.zeroifnull(F.max(F.when(F.col("corpus") == name, F.col(measure)))).alias(f"{name}_{suffix}")
+        for name in corpora
+        for measure, suffix in (("n_articles", "count"), ("share", "share"))
+    ]
+    return trends.groupBy("topic", "year").agg(*figures)
+
+
 def _dimension_values(frame: DataFrame, dimensions: Sequence[str], *kept: str) -> DataFrame:
     pairs = [part for name in dimensions for part in (F.lit(name), F.col(name).cast("string"))]
     return frame.select(*kept, F.explode(F.create_map(*pairs)).alias("dimension", "value"))

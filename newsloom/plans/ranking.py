@@ -77,6 +77,11 @@ def value_band(frame: DataFrame, column: str) -> Column:
     return F.aggregate(literal(strides, "array<int>"), F.lit(0), binary_search)
 
 
+def hash_band(frame: DataFrame, key: Column) -> Column:
+    """The same for a uniform 64-bit key, whose leading bits make even bands without any estimate."""
+    return F.shiftright(key, 63 - shuffle_width(frame.sparkSession).bit_length())
+
+
 def with_running_totals(
     frame: DataFrame, groups: Sequence[str], order: Order, band: Column, amounts: Mapping[str, Column]
 ) -> DataFrame:

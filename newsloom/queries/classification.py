@@ -99,3 +99,8 @@ def label_english_two_stage(spark: SparkSession, data_dir: str) -> DataFrame:
         *[f"ml_{name}" for name in _PREDICTION],
         "labels_match",
     )
+
+
+def text_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean and median length of the hand-labelled texts in each class."""
+    return training.text_length_stats(_manual_labels(spark, data_dir), by=["label"])

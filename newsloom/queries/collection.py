@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.functions.dates import start_of_day
 from newsloom.jobs import collection as jobs
 from newsloom.jobs.corpus import convert_articles
 from newsloom.operators import cleaning, collection, coverage, sampling
@@ -122,3 +123,9 @@ def collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_stories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of distinct titles and URLs in the regional corpus."""
     return coverage.approx_distinct_stories(Catalog(spark, data_dir).table("regional_articles"))
+
+
+def recent_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regional articles from the year before the run, and those that cannot be dated."""
+    articles = Catalog(spark, data_dir).table("regional_articles").select("row_id", "source", "title", "published_at")
+    return cleaning.recent_articles(articles, start_of_day(RUN_DATE), collection.FEED_DAYS_BACK)

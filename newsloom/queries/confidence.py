@@ -63,3 +63,9 @@ def confidence_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
         "confidence",
         snippet("title", 70, "...").alias("snippet"),
     )
+
+
+def confidence_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topics ranked by how confidently they are predicted."""
+    named = _predictions(spark, data_dir).withColumn("topic", Catalog(spark, data_dir).taxonomy().name_of("prediction"))
+    return confidence.confidence_by_topic(named, "topic")

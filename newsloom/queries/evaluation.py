@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.labels import is_class
 from newsloom.functions.text import snippet
-from newsloom.operators import evaluation
+from newsloom.models.projection import project_embeddings
+from newsloom.operators import evaluation, review
 from newsloom.operators.confidence import decode_scores
 from newsloom.operators.keywords import label_by_english_keywords
 from newsloom.plans.joins import with_details
@@ -84,3 +85,31 @@ def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         "stored_label": F.when(is_class(stored), prediction == stored),
     }
     return evaluation.label_agreement(labelled.join(predictions, "row_id"), comparisons)
+
+
+def weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored classifier's accuracy and support-weighted precision, recall and F1."""
+    return evaluation.weighted_metrics(_examples(Catalog(spark, data_dir), "probs"))
+
+
+def align_labellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each prediction of the stored classifier beside the article's English keyword label."""
+    catalog = Catalog(spark, data_dir)
+    predictions = decode_scores(catalog.table("model_outputs"), "probs").select("row_id", "prediction", "confidence")
+    by_keywords = label_by_english_keywords(catalog.texts("world_articles"), catalog.taxonomy()).select(
+        "row_id", F.col("predicted_label_id").alias("old_label"), F.col("prediction_confidence").alias("old_confidence")
+    )
+    return evaluation.align_labellings(predictions, by_keywords, "old_label")
+
+
+def top_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten predictions that contradict a keyword label most confidently."""
+    classified = align_labellings(spark, data_dir).where(F.col("old_label").isNotNull())
+    return review.top_disagreements(classified.drop("labels_match"), 10)
+
+
+def embedding_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored embedding as a point in the plane, with its article's label, to plot the classes."""
+    catalog = Catalog(spark, data_dir)
+    points = project_embeddings(catalog.table("model_outputs").select("row_id", "embedding"))
+    return points.join(catalog.table("world_articles").select("row_id", "label"), "row_id", "left")

@@ -78,3 +78,9 @@ def unescape_html(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles and descriptions of the world articles with their HTML entities decoded."""
     articles = Catalog(spark, data_dir).texts("world_articles")
     return cleaning.unescape_texts(articles.select("row_id", "title", "description"))
+
+
+def english_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The world articles whose declared language is a spelling of plain English."""
+    articles = Catalog(spark, data_dir).table("world_articles")
+    return languages.filter_english(articles, "exact").select("row_id", "language", "title")

@@ -33,3 +33,8 @@ def reachability_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the link filter does to each publisher's articles."""
     catalog = Catalog(spark, data_dir)
     return links.reachability_by_domain(catalog.table("regional_articles"), catalog.table("past_link_checks"))
+
+
+def distinct_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The URLs that a link check would have to ask about, with their first article and article count."""
+    return links.distinct_urls(Catalog(spark, data_dir).table("regional_articles"))

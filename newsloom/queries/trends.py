@@ -9,7 +9,7 @@ from newsloom.operators.cleaning import dedup_first
 from newsloom.operators.keywords import label_by_own_keywords
 from newsloom.operators.years import infer_year
 from newsloom.plans.staging import work_folder
-from newsloom.sources.catalog import Catalog
+from newsloom.sources.catalog import CORPORA, Catalog
 
 
 def _dated_and_labelled(catalog: Catalog) -> dict[str, DataFrame]:
@@ -53,3 +53,18 @@ def finish_regional_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("prediction_confidence").alias("confidence"),
         *("year", "year_method"),
     )
+
+
+def topic_year_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both corpora's stories on each topic, year by year, side by side."""
+    return trends.topic_year_comparison(topic_trends(spark, data_dir), list(CORPORA))
+
+
+def search_topic_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the regional articles divide among the terms that were searched for."""
+    return trends.value_distribution(Catalog(spark, data_dir).table("regional_articles"), "topic")
+
+
+def top_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten commonest declared languages of the regional corpus."""
+    return trends.top_values(Catalog(spark, data_dir).table("regional_articles"), "language")

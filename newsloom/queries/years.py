@@ -71,3 +71,9 @@ def latest_years(spark: SparkSession, data_dir: str) -> DataFrame:
     completed = Catalog(spark, data_dir).each_corpus(years.infer_year)
     stacked = stack_corpora({name: frame.select("year") for name, frame in completed.items()})
     return years.latest_years(stacked, by=["corpus"])
+
+
+def source_median_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year that each source's undatable articles fall back to."""
+    catalog = Catalog(spark, data_dir)
+    return stack_corpora({name: years.source_median_year(catalog.table(table)) for name, (table, _) in CORPORA.items()})

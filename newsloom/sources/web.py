@@ -1,27 +1,20 @@
-"""Ways to find out whether URLs can be reached: over HTTP, or from a recording of the web.
+"""How a link check learns whether URLs can be reached, and a transport that replays a recorded web.
 
-Both follow one rule. Ask HEAD, following redirects; ask GET only if HEAD answered with a status of
-400 or more. A request that fails becomes a result row with an error.
+All transports follow one rule. Ask HEAD, following redirects; ask GET only if HEAD answered with a
+status of 400 or more. A request that fails becomes a result row with an error.
 """
 
-import time
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
-import pandas as pd
-import requests
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.urls import url_host
 from newsloom.plans.joins import lookup_join
-from newsloom.plans.sizing import shuffle_width
 from newsloom.plans.staging import materialize
 
 MAX_REDIRECTS = 30
 FIRST_ERROR_STATUS = 400
-ANSWER_SCHEMA = "url string, status int, final_url string, error string, elapsed double"
 
 
 class Transport(Protocol):
@@ -31,7 +24,7 @@ class Transport(Protocol):
     """How many URLs to ask about before their results are stored; None for all at once."""
 
     def request(self, urls: DataFrame) -> DataFrame:
-        """One row of `ANSWER_SCHEMA` for each distinct, non-blank `url`."""
+        """Each distinct, non-blank `url` with its `status`, `final_url`, `error` and `elapsed` seconds."""
 
 
 @dataclass(frozen=True)
@@ -91,54 +84,3 @@ def _follow(chains: DataFrame, onward: DataFrame) -> DataFrame:
 
 def _error_of(method: str) -> Column:
     return F.coalesce(f"{method}_error", F.when(F.col(f"{method}_status").isNull(), "connection_error"))
-
-
-@dataclass(frozen=True)
-class LiveWeb:
-    """Answers by sending HTTP requests from the executors.
-
-    Each task asks about one URL at a time, and a host's URLs are dealt to `connections_per_host`
-    tasks, which bounds the load on any one server. A retried task repeats its requests.
-    """
-
-    timeout: float = 10.0
-    connections_per_host: int = 16
-    urls_per_batch: int | None = 1_000_000
-    open_session: Callable[[], requests.Session] = requests.Session
-
-    def request(self, urls: DataFrame) -> DataFrame:
-        """Send the requests; the result must be stored once, as every evaluation sends them again."""
-        lane = F.pmod(F.xxhash64("url"), F.lit(self.connections_per_host))
-        dealt = urls.select("url").repartition(shuffle_width(urls.sparkSession), url_host("url"), lane)
-        return dealt.mapInPandas(self._answer_batches, ANSWER_SCHEMA)
-
-    def _answer_batches(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        with self.open_session() as session:
-            session.max_redirects = MAX_REDIRECTS
-            for batch in batches:
-                yield pd.DataFrame([self._answer(session, url) for url in batch["url"]], dtype=object)
-
-    def _answer(self, session: requests.Session, url: str) -> dict:
-        answer = {"url": url, "status": None, "final_url": None, "error": None, "elapsed": None}
-        for method in ("HEAD", "GET"):
-            started = time.monotonic()
-            try:
-                with session.request(method, url, timeout=self.timeout, allow_redirects=True, stream=True) as reply:
-                    answer.update(status=reply.status_code, final_url=reply.url, elapsed=time.monotonic() - started)
-            except Exception as failure:
-                # Malformed URLs and hostile servers raise more than the HTTP library's own errors.
-                return {**answer, "error": describe_failure(failure)}
-            if answer["status"] < FIRST_ERROR_STATUS:
-                break
-        return answer
-
-
-def describe_failure(failure: Exception) -> str:
-    """A short name for the common ways a request fails, else the failure's message."""
-    if isinstance(failure, requests.Timeout):
-        return "timeout"
-    if isinstance(failure, requests.ConnectionError):
-        return "connection_error"
-    if isinstance(failure, requests.TooManyRedirects):
-        return "too_many_redirects"
-    return str(failure) or type(failure).__name__
