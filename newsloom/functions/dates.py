@@ -6,7 +6,7 @@ from datetime import UTC, date, datetime, time
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from newsloom.functions.text import SPACE_CLASS, WORD_CLASS
+from newsloom.functions.text import SPACE_CLASS
 
 PLAUSIBLE_YEARS = (1900, 2100)
 _SECONDS_PER_DAY = 86_400
@@ -19,7 +19,7 @@ _MONTH_NAME = (
     r"(?=([A-Za-z]{3}))(?i:jan(?:uary)?|feb(?:ruary)?|mar(?:ch)?|apr(?:il)?|may|june?|july?"
     r"|aug(?:ust)?|sep(?:tember)?|oct(?:ober)?|nov(?:ember)?|dec(?:ember)?)"
 )
-_FEED_STAMP = rf"(?:[A-Za-z]{{3}}, )?(\d\d?) {_MONTH_NAME} {_YEAR} (\d\d?:\d\d:\d\d)"
+_FEED_STAMP = rf"(?:[A-Za-z]{{3,9}}, )?(\d\d?) {_MONTH_NAME} {_YEAR} (\d\d?:\d\d:\d\d)"
 
 # The accepted spellings, commonest first, each with its rewrite to year-month-day, time and offset.
 _NUMERIC_SPELLINGS = (
@@ -42,6 +42,8 @@ _NAMED_SPELLINGS = (
 # Phrases that name a year, with its distance from the anchor, and how many of a unit make a year.
 _NAMED_OFFSETS = {"last": -1, "this": 0, "next": 1}
 _UNITS_PER_YEAR = {"year": 1, "month": 12, "week": 52}
+# Java looks behind by whole code points only if the pattern itself holds one above U+FFFF.
+_WORD_CLASS = "[\\p{L}\\p{N}_\U00010000]"
 # Any larger count is equally far out of range; clamping it keeps the arithmetic from overflowing.
 _LARGEST_COUNT = 1e9
 
@@ -103,7 +105,7 @@ def relative_year(lowered: Column, anchor_year: Column) -> Column:
 
     def standalone(first_word: str, rest: str) -> str:
         # Looking behind only after the first word lets the regex engine search for a plain literal.
-        return f"{first_word}(?<!{WORD_CLASS}{first_word}){gap}{rest}(?!{WORD_CLASS})"
+        return f"{first_word}(?<!{_WORD_CLASS}{first_word}){gap}{rest}(?!{_WORD_CLASS})"
 
     rules = [
         F.when(lowered.rlike(standalone(word, "year")), anchor_year + offset)

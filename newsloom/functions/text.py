@@ -17,7 +17,6 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 SPACE_CLASS = r"\p{IsWhite_Space}"
-WORD_CLASS = r"[\p{L}\p{N}_]"
 
 TEXT_COLUMNS = ("title", "description")
 # Languages whose accents are dropped before features are extracted.

@@ -72,7 +72,7 @@ def _infer_shares(counts: TermMatrix, affinities: np.ndarray, prior: float) -> n
 
 
 def _expected_term_counts(topic_terms: np.ndarray, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    """One task's expected count of every term in every topic."""
+    """One task's expected count of every term in every topic, in units of `_COUNT_UNIT`."""
     affinities = _term_affinities(topic_terms)
     totals = np.zeros_like(topic_terms)
     for batch in batches:
@@ -83,7 +83,7 @@ def _expected_term_counts(topic_terms: np.ndarray, batches: Iterator[pa.RecordBa
         expected = _expected_counts(shares, np.diff(counts.offsets()), affinities.take(terms, axis=1), values)
         for total, units in zip(totals, np.rint(expected / _COUNT_UNIT), strict=True):
             total += np.bincount(terms, units, len(total))
-    return totals * _COUNT_UNIT
+    return totals
 
 
 @dataclass(frozen=True)
@@ -142,6 +142,6 @@ class TopicTrainer:
         topic_terms = np.random.default_rng(self.seed).gamma(100, 1 / 100, (self.n_topics, len(vocabulary.terms)))
         with cached(documents.select(bag_of_terms(lowered(text)).alias("bag"))) as bags:
             for _ in range(self.passes):
-                expected = sum_over_tasks(bags, partial(_expected_term_counts, topic_terms), topic_terms.shape)
-                topic_terms = 1 / self.n_topics + expected
+                units = sum_over_tasks(bags, partial(_expected_term_counts, topic_terms), topic_terms.shape)
+                topic_terms = 1 / self.n_topics + np.rint(units) * _COUNT_UNIT
         return TopicModel(vocabulary, topic_terms)

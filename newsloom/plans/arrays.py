@@ -35,6 +35,7 @@ def sum_over_tasks(
         .groupBy("chunk")
         .agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("values")))).alias("values"))
         .toArrow()
-        .sort_by("chunk")
     )
-    return lists_to_matrix(sums["values"].combine_chunks(), _CHUNK_SIZE).ravel()[:size].reshape(shape)
+    total = np.zeros((n_chunks, _CHUNK_SIZE))
+    total[sums["chunk"].to_numpy()] = lists_to_matrix(sums["values"].combine_chunks(), _CHUNK_SIZE)
+    return total.ravel()[:size].reshape(shape)

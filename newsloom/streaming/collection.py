@@ -23,8 +23,8 @@ def ingest_feeds(spark: SparkSession, fetches: str, settings: str, output: str,
     feeds = CollectorSettings.read(spark, settings).feeds
     titles = StoredTable(spark, f"{output}/titles", Upsert(["title"], _combine_feed_titles))
 
-    def store(polls: DataFrame, batch: int) -> None:
-        articles = feed_articles(parse_feed_entries(polls), feeds).select(
+    def store(entries: DataFrame, batch: int) -> None:
+        articles = feed_articles(entries, feeds).select(
             *("title", "fetch_id", "position", "source_name", "country", "url", "published_at"),
             F.lit(1).cast("bigint").alias("n_fetches"),
             F.col("fetched_at").alias("last_fetched_at"),
@@ -32,7 +32,7 @@ def ingest_feeds(spark: SparkSession, fetches: str, settings: str, output: str,
         titles.add(first_per_key(articles, ["fetch_id", "title"], ["position"]), batch)
 
     arrivals = read_stream(spark, fetches, SCHEMAS["feed_fetches"], pace)
-    run_stream(arrivals.dropDuplicates(["fetch_id"]), store, output, pace)
+    run_stream(parse_feed_entries(arrivals), store, output, pace)
     return titles.read()
 
 

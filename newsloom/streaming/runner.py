@@ -1,6 +1,7 @@
 """Reading a folder as a stream and handing its batches to stored tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,18 +38,33 @@ def run_stream(stream: DataFrame, store_batch: Callable[[DataFrame, int], object
     each number once. State is kept in RocksDB unless the session chooses otherwise, because ids are
     remembered without a watermark and would outgrow the heap.
     """
-    settings = stream.sparkSession.conf
+    spark, checkpoint = stream.sparkSession, f"{output}/checkpoint"
+    may_repeat = files.exists(spark, checkpoint)
+
+    def handle(rows: DataFrame, batch: int) -> None:
+        nonlocal may_repeat
+        if may_repeat:
+            # A table skips a repeated batch unread, but Spark saves its state only for rows that are read.
+            rows.write.format("noop").mode("append").save()
+            may_repeat = False
+        store_batch(rows, batch)
+
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(store_batch).trigger(**trigger)
-    session_chooses = settings.get(_STATE_STORE, None) is not None
-    if not session_chooses:
-        settings.set(_STATE_STORE, _ROCKSDB)
-    try:
-        query = writer.start(checkpointLocation=f"{output}/checkpoint")
-    finally:
-        if not session_chooses:
-            settings.unset(_STATE_STORE)
+    with _default_setting(spark, _STATE_STORE, _ROCKSDB):
+        query = stream.writeStream.foreachBatch(handle).trigger(**trigger).start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)

@@ -6,6 +6,7 @@ import pytest
 from newsloom.session import build_session
 from newsloom.sources.catalog import Catalog
 from newsloom.sources.lookups import Taxonomy
+from tests.helpers import session_settings
 
 
 @pytest.fixture(scope="session")
@@ -47,9 +48,8 @@ def data_dir(request, data_root) -> str:
 @pytest.fixture
 def without_broadcasts(spark):
     """Makes every join take the path that it takes for large tables."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,9 @@
 """Building small tables and comparing results."""
 
+import io
+import itertools
 import math
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -42,6 +45,14 @@ def report(spark, output, name):
     return records(read_table(spark, f"{output}/reports/{name}.csv"))
 
 
+def plan_of(frame):
+    """The physical plan as text."""
+    with session_settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+        with redirect_stdout(io.StringIO()) as printed:
+            frame.explain()
+    return printed.getvalue()
+
+
 def run_sql(folder, statement):
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
@@ -71,3 +82,31 @@ def _is_same(got, wanted):
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(got) and math.isnan(wanted))
     return type(got) is type(wanted) and got == wanted
+
+
+class Stop(Exception):
+    """Stands for the process being stopped."""
+
+
+def stop_at_call(function, number):
+    """The function, except that its call of this number is never reached."""
+    calls = itertools.count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) == number:
+            raise Stop
+        return function(*args, **kwargs)
+
+    return stopping
+
+
+@contextmanager
+def session_settings(spark, settings):
+    """Sets options that the session otherwise leaves at their defaults."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)

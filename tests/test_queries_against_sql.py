@@ -1,7 +1,9 @@
+import re
+
 import pytest
 
 from newsloom.queries import all_queries, sql
-from tests.helpers import assert_same_rows, records, run_sql
+from tests.helpers import assert_same_rows, plan_of, records, run_sql
 
 STATED = {name: query for name, query in all_queries().items() if sql.has_statement(name)}
 
@@ -10,5 +12,6 @@ STATED = {name: query for name, query in all_queries().items() if sql.has_statem
 def test_query_returns_what_its_statement_says(spark, data_dir, name):
     expected = run_sql(data_dir, sql.statement(name))
     result = STATED[name](spark, data_dir)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
     assert result.columns == expected.column_names
     assert_same_rows(records(result), expected.to_pylist())
