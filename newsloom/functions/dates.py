@@ -6,7 +6,8 @@ from datetime import UTC, date, datetime, time
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from newsloom.functions.text import SPACE_CLASS
+from newsloom.functions.binding import bind
+from newsloom.functions.text import SPACE_CLASS, first_match, trim_space
 
 PLAUSIBLE_YEARS = (1900, 2100)
 _SECONDS_PER_DAY = 86_400
@@ -44,14 +45,12 @@ _NAMED_OFFSETS = {"last": -1, "this": 0, "next": 1}
 _UNITS_PER_YEAR = {"year": 1, "month": 12, "week": 52}
 # Java looks behind by whole code points only if the pattern itself holds one above U+FFFF.
 _WORD_CLASS = "[\\p{L}\\p{N}_\U00010000]"
-# Any larger count is equally far out of range; clamping it keeps the arithmetic from overflowing.
-_LARGEST_COUNT = 1e9
 
 
 def _rewrite(text: Column, spellings: Sequence[tuple[str, str]]) -> Column:
     rewritten = []
     for spelling, replacement in spellings:
-        whole = rf"^{SPACE_CLASS}*+{spelling}{SPACE_CLASS}*+\z"
+        whole = rf"^{spelling}\z"
         rewritten.append(F.when(text.rlike(whole), F.regexp_replace(text, whole, replacement)))
     return F.coalesce(*rewritten)
 
@@ -63,10 +62,14 @@ def parse_date(text: Column) -> Column:
     impossible. The spelling is recognised before anything is parsed, because every failed parse
     costs an exception and Spark's own parser would accept words such as "now".
     """
-    return F.coalesce(
-        _rewrite(text, _NUMERIC_SPELLINGS).try_cast("timestamp_ltz"),
-        F.try_to_timestamp(_rewrite(text, _NAMED_SPELLINGS), F.lit("yyyy-MMM-d H:mm:ssXX")),
-    )
+
+    def parse(trimmed: Column) -> Column:
+        return F.coalesce(
+            _rewrite(trimmed, _NUMERIC_SPELLINGS).try_cast("timestamp_ltz"),
+            F.try_to_timestamp(_rewrite(trimmed, _NAMED_SPELLINGS), F.lit("yyyy-MMM-d H:mm:ssXX")),
+        )
+
+    return bind(trim_space(text), parse)
 
 
 def start_of_day(day: date) -> Column:
@@ -91,34 +94,36 @@ def days_before(instant: Column, days: int) -> Column:
 
 def plausible_year(year: Column) -> Column:
     """The year if it lies within `PLAUSIBLE_YEARS`, else null."""
-    return F.when(year.between(*PLAUSIBLE_YEARS), year)
+    return bind(year, lambda known: F.when(known.between(*PLAUSIBLE_YEARS), known.cast("int")))
 
 
-def relative_year(lowered: Column, anchor_year: Column) -> Column:
-    """The year that a phrase in lower-cased text points to, counted from `anchor_year`.
+def relative_year(text: Column, anchor_year: Column) -> Column:
+    """The plausible year that a phrase in the text points to, counted from `anchor_year`.
 
     The first rule that applies wins, wherever its phrase stands: last, this or next year; N years
     ago; N months or N weeks ago if they make a whole year; "in 1987". Each rule sees only its first
-    match. The result is not checked for plausibility.
+    match. Without an anchor there is no result.
     """
-    gap = f"{SPACE_CLASS}++"
-
-    def standalone(first_word: str, rest: str) -> str:
-        # Looking behind only after the first word lets the regex engine search for a plain literal.
-        return f"{first_word}(?<!{_WORD_CLASS}{first_word}){gap}{rest}(?!{_WORD_CLASS})"
-
-    rules = [
-        F.when(lowered.rlike(standalone(word, "year")), anchor_year + offset)
-        for word, offset in _NAMED_OFFSETS.items()
-    ]
-    counted = []
-    for unit, per_year in _UNITS_PER_YEAR.items():
-        phrase = rf"(?<!\d)(\d++){gap}{unit}s?{gap}ago"
-        count = F.least(F.regexp_extract(lowered, phrase, 1).try_cast("double"), F.lit(_LARGEST_COUNT))
-        years = F.floor(count / per_year).cast("int")
-        whole_years = years if per_year == 1 else F.nullifzero(years)
-        counted.append(F.when(lowered.rlike(phrase), anchor_year - whole_years))
-    rules.append(F.when(lowered.contains("ago"), F.coalesce(*counted)))
-    named = F.regexp_extract_all(lowered, F.lit(standalone("in", r"((?:19|20)\d\d)")), 1)
-    rules.append(F.get(named, 0).cast("int"))
-    return F.when(anchor_year.isNotNull(), F.coalesce(*rules))
+
+    def first_rule(lowered: Column) -> Column:
+        named = [F.when(lowered.rlike(_phrase(word, "year")), offset) for word, offset in _NAMED_OFFSETS.items()]
+        counted = [_whole_years_ago(lowered, unit) for unit in _UNITS_PER_YEAR]
+        offset = F.coalesce(
+            F.when(lowered.contains("year"), F.coalesce(*named)),
+            F.when(lowered.contains("ago"), -F.coalesce(*counted)),
+        )
+        return F.coalesce(anchor_year + offset, first_match(lowered, _phrase("in", r"((?:19|20)\d\d)")).cast("int"))
+
+    return F.when(anchor_year.isNotNull(), plausible_year(bind(F.lower(text), first_rule)))
+
+
+def _phrase(first_word: str, rest: str) -> str:
+    # Looking behind only after the first word lets the regex engine search for a plain literal.
+    return f"{first_word}(?<!{_WORD_CLASS}{first_word}){SPACE_CLASS}++{rest}(?!{_WORD_CLASS})"
+
+
+def _whole_years_ago(lowered: Column, unit: str) -> Column:
+    """Counts are doubles, so that digit runs of any length fit."""
+    count = first_match(lowered, rf"(?<!\d)(\d++){SPACE_CLASS}++{unit}s?{SPACE_CLASS}++ago").cast("double")
+    years = F.floor(count / _UNITS_PER_YEAR[unit]).cast("double")
+    return years if unit == "year" else bind(years, lambda whole: F.when(whole > 0, whole))

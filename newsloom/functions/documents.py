@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from newsloom.functions.binding import bind
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -14,7 +16,7 @@ def parse_json_object(text: Column, fields: str) -> Column:
     """
     wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
     parsed = F.from_json(wrapped, f"document struct<{fields}>, complete boolean", _STANDARD_JSON)
-    return F.get(F.filter(F.array(parsed), lambda result: result["complete"]), 0)["document"]
+    return bind(parsed, lambda result: F.when(result["complete"], result["document"]))
 
 
 def json_string(value: Column, field: str) -> Column:

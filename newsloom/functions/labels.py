@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from newsloom.functions.text import SPACE_CLASS
+from newsloom.functions.text import SPACE_CLASS, first_match
 
 N_CLASSES = 6
 UNCLASSIFIED = "Unclassified"
@@ -17,5 +17,5 @@ def is_class(label: Column, n_classes: int = N_CLASSES) -> Column:
 def typed_label(text: Column, n_classes: int = N_CLASSES) -> Column:
     """The class number in a spreadsheet cell such as "3", " 2 " or "5.0"; null for anything else."""
     number = rf"^{SPACE_CLASS}*+(0|[1-9]\d{{0,8}})(?:\.\d+)?{SPACE_CLASS}*+\z"
-    label = F.get(F.regexp_extract_all(text.cast("string"), F.lit(number), 1), 0).cast("int")
+    label = first_match(text.cast("string"), number).cast("int")
     return F.when(is_class(label, n_classes), label)

@@ -1,12 +1,12 @@
 """Decoding arrays of class scores."""
 
 import math
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from newsloom.functions.binding import bind
+
 
 def is_finite_vector(vector: Column, size: int) -> Column:
     """True for exactly `size` finite numbers; otherwise false or null, which a filter drops alike."""
@@ -28,19 +28,14 @@ def top_margin(scores: Column) -> Column:
     return F.array_max(scores) - F.get(F.sort_array(scores, asc=False), 1)
 
 
-def _shifted_exponentials(logits: Column, size: int) -> list[Column]:
-    # Subtracting the largest logit keeps every exponential within [0, 1].
-    peak = F.array_max(logits).cast("double")
-    return [F.exp(F.get(logits, position).cast("double") - peak) for position in range(size)]
-
+def softmax(logits: Column) -> Column:
+    """Double-precision probabilities, finite however large the logits are."""
 
-def softmax(logits: Column, size: int) -> Column:
-    """Double-precision probabilities of `size` logits, finite however large these are."""
-    exponentials = _shifted_exponentials(logits, size)
-    total = reduce(add, exponentials)
-    return F.array(*[exponential / total for exponential in exponentials])
+    def normalized(exponentials: Column) -> Column:
+        total = F.aggregate(exponentials, F.lit(0.0), lambda so_far, value: so_far + value)
+        return bind(total, lambda divisor: F.transform(exponentials, lambda value: value / divisor))
 
+    def below(peak: Column) -> Column:
+        return F.transform(logits, lambda logit: F.exp(logit.cast("double") - peak))
 
-def softmax_peak(logits: Column, size: int) -> Column:
-    """The probability of the largest of `size` logits."""
-    return 1.0 / reduce(add, _shifted_exponentials(logits, size))
+    return bind(bind(F.array_max(logits).cast("double"), below), normalized)

@@ -50,6 +50,11 @@ def collapse_space(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(text, f"{SPACE_CLASS}+", " "))
 
 
+def first_match(text: Column | str, pattern: str) -> Column:
+    """The first group of a pattern's first match; unlike `regexp_extract`, null if there is no match."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
+
+
 def snippet(text: Column | str, length: int, ellipsis: str = "") -> Column:
     """The start of a text for display, followed by `ellipsis` if something was cut off."""
     whole = or_empty(text)

@@ -19,7 +19,7 @@ from newsloom.sources.files import Paths
 from newsloom.sources.lookups import CollectorSettings
 from newsloom.sources.schemas import SCHEMAS
 from newsloom.sources.search import PAIR_KEYS, RESPONSE_COLUMNS
-from newsloom.sources.stored import StoredTable, Upsert
+from newsloom.sources.stored import StoredTable
 from newsloom.sources.tables import read_articles, read_table, write_reports, write_table
 
 _PAIR_SCHEMA = "country string, topic string"
@@ -67,16 +67,21 @@ def collect_corpus(
         f"combined_{as_of:%Y%m%d_%H%M%S}": combined,
         "clean": clean,
     }
-    report = partial(coverage.collection_report, clean, len(topics or ()) or coverage.N_SEARCH_TOPICS, 12 * articles_per_month)
+    n_topics = len(topics) if topics else coverage.N_SEARCH_TOPICS
+    report = partial(coverage.collection_report, clean, n_topics, coverage.ARTICLES_PER_YEAR * articles_per_month)
     writes = [partial(write_table, frame, f"{output}/{name}.csv") for name, frame in outputs.items()]
     run_together(spark, [*writes, partial(write_reports, spark, output, {"collection": report})])
 
-    kept = clean.select(*ARTICLE_KEYS, F.lit(True).alias("kept"))
-    return gathered.withColumn("title_length", F.length("title")).join(kept, ARTICLE_KEYS, "left").fillna({"kept": False})
+    marked = gathered.join(clean.select(*ARTICLE_KEYS, F.lit(True).alias("_kept")), ARTICLE_KEYS, "left")
+    return marked.withColumns({"title_length": F.length("title"), "kept": F.col("_kept").isNotNull()}).drop("_kept")
 
 
 def _requested(
-    responses: DataFrame, as_of: date, countries: Sequence[str] | None, topics: Sequence[str] | None, days_back: int | None
+    responses: DataFrame,
+    as_of: date,
+    countries: Sequence[str] | None,
+    topics: Sequence[str] | None,
+    days_back: int | None,
 ) -> DataFrame:
     for column, wanted in (("country", countries), ("topic", topics)):
         if wanted is not None:
@@ -131,10 +136,11 @@ def _articles_per_pair(articles: DataFrame) -> dict[tuple[str, str], int]:
 def merge_collection_runs(spark: SparkSession, articles: Paths, output: str) -> DataFrame:
     """Upsert each calendar quarter's articles, as one run, into a stored table with a row per title.
 
-    Runs are published one at a time in time order, and a run that was merged before is skipped.
+    Runs are published one at a time in time order, and a run that was merged before is skipped, so
+    the input should hold finished quarters only.
     """
     rows = read_articles(spark, articles, ["title", "source", "url", "collected_at"])
-    corpus = StoredTable(spark, f"{output}/titles", Upsert(["title"], collection.combine_sightings))
+    corpus = StoredTable(spark, f"{output}/titles", collection.SIGHTINGS)
     corpus.add_each(collection.title_sightings(rows), collection.collection_quarter("last_collected_at"))
     corpus.compact()
     return corpus.read()

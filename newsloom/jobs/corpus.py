@@ -65,6 +65,8 @@ def finish_corpus(
     return corpus
 
 
-def convert_articles(spark: SparkSession, articles: Paths, target: str, required: Sequence[str] = ("title",)) -> DataFrame:
+def convert_articles(
+    spark: SparkSession, articles: Paths, target: str, required: Sequence[str] = ("title",)
+) -> DataFrame:
     """Copy an article table to a CSV or Parquet `target`, replacing an earlier copy, and read it back."""
     return write_table(spread(read_articles(spark, articles, required)), target)

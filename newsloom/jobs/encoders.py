@@ -51,7 +51,9 @@ def train_encoder_head(
     save_model(spark, head, f"{output}/model.json")
     predictions = write_table(head.predict(split).drop("embedding"), f"{output}/predictions.parquet")
     texts = corpus.select("row_id", optional_column(corpus, "description").alias("text"))
-    _write_error_analysis(_part(predictions, "test"), texts, Taxonomy.read(spark, topics) if topics else Taxonomy.numbered(), output)
+    _write_error_analysis(
+        _part(predictions, "test"), texts, Taxonomy.read(spark, topics) if topics else Taxonomy.numbered(), output
+    )
     return predictions
 
 

@@ -23,6 +23,8 @@ from newsloom.sources.tables import read_articles, write_reports, write_table
 logger = logging.getLogger(__name__)
 
 N_DISAGREEMENTS_SHOWN = 5
+# The names under which a returned sheet holds the label that was up for correction.
+SHOWN_LABEL_COLUMNS = ("shown_label", "topic_id")
 _KEYWORD_COLUMNS = {
     "predicted_label_id": "keyword_label_id",
     "predicted_label_name": "keyword_label_name",
@@ -37,7 +39,6 @@ def label_english(
     languages: str,
     output: str,
     reviews: str | None = None,
-    label_col: str = "shown_label",
     min_confidence: float = keywords.MIN_CONFIDENCE,
     keyword_threshold: float = 0.6,
     cv_folds: int = 5,
@@ -45,7 +46,7 @@ def label_english(
     """Label by English keywords, train on reviewed plus confident keyword labels, and label again.
 
     Writes `keyword_labelled.parquet` first and stops there if the returned sheets or their
-    `label_col` are missing. Otherwise it also writes `model.json`, `labelled.parquet` with both
+    label column are missing. Otherwise it also writes `model.json`, `labelled.parquet` with both
     labellings, and reports on cross-validation (unless `cv_folds` is 0) and on their agreement.
     """
     corpus = spread(read_articles(spark, articles, ["title"]))
@@ -55,8 +56,9 @@ def label_english(
     )
     early_reports = {"keyword_summary": partial(keywords.keyword_summary, by_keywords)}
     sheets = read_articles(spark, reviews, id_col="review_id") if reviews and files.exists(spark, reviews) else None
-    if sheets is None or label_col not in sheets.columns:
-        logger.warning("No reviewed labels in column %r of %s; stopping after the keyword stage", label_col, reviews)
+    label_col = next((name for name in SHOWN_LABEL_COLUMNS if sheets is not None and name in sheets.columns), None)
+    if label_col is None:
+        logger.warning("No reviewed labels in %s; stopping after the keyword stage", reviews)
         write_reports(spark, output, early_reports)
         return by_keywords
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from newsloom.errors import InvalidInputError
 from newsloom.operators import links
+from newsloom.plans.ranking import first_per_key
 from newsloom.plans.staging import materialize, run_together
 from newsloom.sources.files import Paths
 from newsloom.sources.http import LiveWeb
@@ -42,8 +43,12 @@ def check_links(
             partial(write_reports, spark, output, {"link_health": partial(links.link_health, checks)}),
         ],
     )
-    checked = urls.join(checks.fillna({"url": ""}), "url", "left")
-    return checked.withColumn("n_kept", F.when(links.link_ok(checks), F.col("n_articles")).otherwise(0)).drop("n_articles")
+    ok = links.link_ok(checks)
+    verdicts = checks.fillna({"url": ""})
+    if reuse_results:
+        verdicts = first_per_key(verdicts, ["url"], [~ok, *checks.columns])
+    n_kept = F.when(ok, F.col("n_articles")).otherwise(0)
+    return urls.join(verdicts, "url", "left").withColumn("n_kept", n_kept).drop("n_articles")
 
 
 def keep_reachable_articles(spark: SparkSession, articles: Paths, results: str, output: str) -> DataFrame:
@@ -53,10 +58,14 @@ def keep_reachable_articles(spark: SparkSession, articles: Paths, results: str,
 
 def _probe(urls: DataFrame, transport: Transport, results: str) -> DataFrame:
     """Ask about the URLs batch by batch, storing each batch's results as soon as it finishes."""
-    n_batches = max(1, math.ceil(urls.count() / transport.urls_per_batch)) if transport.urls_per_batch else 1
+    n_batches = math.ceil(urls.count() / transport.urls_per_batch) if transport.urls_per_batch else 1
+    if n_batches <= 1:
+        return write_table(links.probe_urls(urls, transport), results)
+    numbered = urls.select("url", F.pmod(F.hash("url"), F.lit(n_batches)).alias("batch"))
+    batches = materialize(numbered.repartition("batch"), "url-batches", "batch")
     for batch in range(n_batches):
-        own = urls.where(F.pmod(F.hash("url"), F.lit(n_batches)) == batch)
-        stored = write_table(links.probe_urls(own, transport), results, append=batch > 0)
+        probed = links.probe_urls(batches.where(F.col("batch") == batch), transport)
+        stored = write_table(probed, results, append=batch > 0)
     return stored
 
 

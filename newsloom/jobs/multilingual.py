@@ -42,12 +42,16 @@ class LabellingInputs:
     def read(cls, spark: SparkSession, articles: Paths, manual_labels: str, topics: str, language_col: str) -> Self:
         """Open the three tables and check their columns."""
         manual = read_manual_examples(spark, manual_labels)
-        return cls(spread(read_articles(spark, articles, ["title"])), manual, Taxonomy.read(spark, topics), language_col)
+        return cls(
+            spread(read_articles(spark, articles, ["title"])), manual, Taxonomy.read(spark, topics), language_col
+        )
 
     def training_set(self, keyword_threshold: float = KEYWORD_THRESHOLD) -> DataFrame:
         """The manual examples plus the articles that their keywords label confidently."""
         labelled = keywords.label_by_own_keywords(self.corpus, self.taxonomy, self.language_col, keyword_threshold)
-        return training.training_union(self.manual, training.keyword_examples(labelled, keyword_threshold, self.language_col))
+        return training.training_union(
+            self.manual, training.keyword_examples(labelled, keyword_threshold, self.language_col)
+        )
 
     def predict(self, model: TextClassifier) -> DataFrame:
         """The corpus with a model's `probs`, `prediction` and `confidence`."""
@@ -113,21 +117,27 @@ def label_multilingual(
 
 def _predict_hybrid(inputs: LabellingInputs, model: TextClassifier, threshold: float) -> DataFrame:
     """Model labels with the keyword fallback, and the keywords' own label as `old_label`."""
-    predicted = inputs.predict(model).withColumnsRenamed({"prediction": "model_label_id", "confidence": "model_confidence"})
+    predicted = inputs.predict(model).withColumnsRenamed(
+        {"prediction": "model_label_id", "confidence": "model_confidence"}
+    )
     scored = keywords.keyword_scores(predicted, inputs.taxonomy, inputs.language_col)
     with_old = keywords.keyword_label(scored, inputs.taxonomy).withColumn("old_label", F.col("predicted_label_id"))
     return keywords.keyword_fallback(with_old, inputs.taxonomy, threshold).drop(keywords.SCORES, "keyword_hits")
 
 
 def _write_queue(labelled: DataFrame, language_col: str, strategy: str, path: str) -> None:
-    predictions = labelled.withColumns({"prediction": F.col("predicted_label_id"), "confidence": F.col("prediction_confidence")})
+    predictions = labelled.withColumns(
+        {"prediction": F.col("predicted_label_id"), "confidence": F.col("prediction_confidence")}
+    )
     if language_col in labelled.columns:
         predictions = predictions.withColumn("language_code", F.col(language_col))
     queue = review.review_queue(predictions, strategy=strategy)
     write_sheet(queue.select(*[name for name in _QUEUE_COLUMNS if name in queue.columns]), path, ["rank"])
 
 
-def _log_run(spark: SparkSession, path: str, model: TextClassifier, examples: DataFrame, folds: DataFrame | None) -> None:
+def _log_run(
+    spark: SparkSession, path: str, model: TextClassifier, examples: DataFrame, folds: DataFrame | None
+) -> None:
     in_sample = model.evaluate(examples)
     metrics = {"train_accuracy": in_sample.accuracy, "train_precision_weighted": in_sample.precision_weighted}
     for summary in folds.where(F.col("n_test").isNull()).collect() if folds is not None else ():
@@ -150,7 +160,9 @@ def cross_validate_classifier(
     inputs = LabellingInputs.read(spark, articles, manual_labels, topics, language_col)
     examples = materialize(inputs.training_set(keyword_threshold), "examples")
     trainer = ClassifierTrainer()
-    folds, model = run_together(spark, [partial(trainer.cross_validate, examples, cv_folds), partial(trainer.fit, examples)])
+    folds, model = run_together(
+        spark, [partial(trainer.cross_validate, examples, cv_folds), partial(trainer.fit, examples)]
+    )
     _log_run(spark, f"{output}/run_log.csv", model, examples, folds)
     return folds
 

@@ -41,13 +41,19 @@ def retrain_on_reviews(
     """
     inputs = LabellingInputs.read(spark, articles, manual_labels, topics, language_col)
     returned = read_articles(spark, reviews, ["review_round", "manual_label"], id_col="review_id")
-    numbers = collect_small(returned.where(F.col("review_round") > 0).select("review_round").distinct(), "review cycles")
+    numbers = collect_small(
+        returned.where(F.col("review_round") > 0).select("review_round").distinct(), "review cycles"
+    )
     folders = {cycle: f"{output}/cycle-{cycle}" for cycle in [0, *sorted(number for (number,) in numbers)]}
 
-    unfinished = [cycle for cycle, folder in folders.items() if not files.exists(spark, f"{folder}/sizes.parquet/_SUCCESS")]
+    unfinished = [
+        cycle for cycle, folder in folders.items() if not files.exists(spark, f"{folder}/sizes.parquet/_SUCCESS")
+    ]
     if unfinished:
         base = materialize(inputs.training_set(keyword_threshold), "examples")
-        run_together(spark, [partial(_run_cycle, inputs, base, returned, cycle, folders[cycle]) for cycle in unfinished])
+        run_together(
+            spark, [partial(_run_cycle, inputs, base, returned, cycle, folders[cycle]) for cycle in unfinished]
+        )
 
     ordered = list(folders.values())
     summaries = [_summary(spark, folder, earlier) for folder, earlier in zip(ordered, [None, *ordered], strict=False)]
@@ -63,7 +69,9 @@ def _run_cycle(inputs: LabellingInputs, base: DataFrame, returned: DataFrame, cy
     model = ClassifierTrainer().fit(examples)
     save_model(spark, model, f"{folder}/model.json")
 
-    predictions = write_table(inputs.predict(model).select("row_id", "prediction", "confidence"), f"{folder}/predictions.parquet")
+    predictions = write_table(
+        inputs.predict(model).select("row_id", "prediction", "confidence"), f"{folder}/predictions.parquet"
+    )
     details = inputs.corpus.select(
         "row_id",
         optional_column(inputs.corpus, inputs.language_col).alias("language_code"),

@@ -3,13 +3,14 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsloom.operators import review, training
 from newsloom.plans.staging import run_together
 from newsloom.sources.files import Paths
 from newsloom.sources.lookups import Taxonomy
 from newsloom.sources.stored import StoredTable
-from newsloom.sources.tables import read_articles, write_reports
+from newsloom.sources.tables import read_articles, read_table, write_reports
 
 
 def apply_corrections(
@@ -36,9 +37,12 @@ def update_assignments(
 def merge_reviews(spark: SparkSession, manual_labels: str, reviews: str, output: str) -> DataFrame:
     """Add the labelled lines of returned queues to the stored table `manual_set`, and report invalid ones.
 
-    The table starts as `manual_labels`. A line whose `review_id` was merged before is not added again.
+    The table starts as `manual_labels`. A line whose `review_id` was merged before is not added again;
+    in a queue without that column, a line is identified by its content.
     """
-    returned = read_articles(spark, reviews, ["review_id", "manual_label"], id_col="review_id")
+    returned = read_table(spark, reviews, ["manual_label"])
+    if "review_id" not in returned.columns:
+        returned = returned.withColumn("review_id", F.xxhash64("*"))
     store = StoredTable(spark, f"{output}/manual_set")
     if store.exists():
         current = store.read()

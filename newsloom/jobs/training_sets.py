@@ -19,7 +19,12 @@ ENGLISH_CLASS_CAP = 3_000
 
 
 def prepare_training_set(
-    spark: SparkSession, articles: Paths, output: str, cap: int = CLASS_CAP, test_share: float = TEST_SHARE, seed: int = SEED
+    spark: SparkSession,
+    articles: Paths,
+    output: str,
+    cap: int = CLASS_CAP,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
 ) -> DataFrame:
     """Validate a labelled corpus, cap each class and split it by class into train and test rows.
 
@@ -53,7 +58,9 @@ def prepare_english_training_set(
 
 
 def _store_split(
-    examples: DataFrame, output: str, cap: int, test_share: float, seed: int, reports: Mapping[str, Callable[[], DataFrame]]
+    examples: DataFrame, output: str, cap: int, test_share: float, seed: int, reports: Mapping[
+        str, Callable[[], DataFrame]
+    ]
 ) -> DataFrame:
     split = capped_split(examples, cap, test_share, seed=seed)
     stored = write_table(split, f"{output}/examples.parquet", partition_by="split")

@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.operators import years
-from newsloom.plans.sizing import spread
 from newsloom.sources.files import Paths
 from newsloom.sources.tables import read_articles, write_reports, write_table
 
@@ -17,7 +16,7 @@ def infer_years(
 
     With `repair`, implausible stored years are inferred again too.
     """
-    corpus = spread(read_articles(spark, articles, [date_col]))
+    corpus = read_articles(spark, articles, [date_col])
     completed = years.infer_year(corpus, date_col, trusted=years.TRUSTED_YEARS if repair else None)
     stored = write_table(completed, f"{output}/dated.parquet")
     reports = {"year_fill": partial(years.year_fill_audit, stored), "latest_years": partial(years.latest_years, stored)}

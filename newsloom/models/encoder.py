@@ -172,7 +172,9 @@ class FineTuning:
             return lists_to_matrix(batch["embedding"], size), np.eye(N_CLASSES)[batch["label"].to_numpy()]
 
         descent = Descent(self.learning_rate * (1 - state.epoch / self.max_epochs))
-        *layers, head = descent.epoch(train, [*state.layers, state.head], name_the_class, softmax_rows, seed + state.epoch)
+        *layers, head = descent.epoch(
+            train, [*state.layers, state.head], name_the_class, softmax_rows, seed + state.epoch
+        )
         trained = TunedLayers(np.array(layers), head, state.epoch + 1)
         metrics = weighted_metrics(trained.predict(validation, F.col("embedding"))).first()
         return replace(trained, f1=metrics.f1_weighted if metrics else 0.0)

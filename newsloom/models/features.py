@@ -12,7 +12,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -141,15 +140,6 @@ class Vocabulary:
         lengths = np.sqrt(counts.sum_by_document(weights * weights))
         return counts._replace(values=weights / lengths[counts.documents])
 
-    def tfidf_vectors(self, text: Column | str) -> Column:
-        """Each text's weights as a sparse Spark ML vector."""
-
-        @F.arrow_udf(VectorUDT())
-        def tfidf_vectors(texts: pa.Array) -> pa.Array:
-            return self.weigh(self.count(texts)).to_vectors(len(self.terms))
-
-        return tfidf_vectors(lowered(text))
-
     def term_rows(self, documents: DataFrame, text: Column | str) -> DataFrame:
         """One row per `row_id` and vocabulary `term` in its text, with `tf`, `df` and TF-IDF `weight`."""
 

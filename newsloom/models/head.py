@@ -46,7 +46,9 @@ def train_head(
 
     def candidate(penalty: float) -> tuple[float, EmbeddingHead]:
         features = array_to_vector(F.col("embedding"))
-        weights = fit_softmax(train, features, size, sizes, penalty=penalty, balanced=False, standardize=True, max_iter=100)
+        weights = fit_softmax(
+            train, features, size, sizes, penalty=penalty, balanced=False, standardize=True, max_iter=100
+        )
         head = EmbeddingHead(weights, penalty)
         metrics = weighted_metrics(head.predict(validation)).first()
         return (metrics.f1_weighted if metrics else 0.0), head

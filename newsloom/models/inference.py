@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from newsloom.functions.keywords import DEFAULT_LANGUAGE, KeywordCounter, TopicKeywords
 from newsloom.functions.labels import N_CLASSES
-from newsloom.functions.scores import best_position, softmax_peak
+from newsloom.functions.scores import best_position, softmax
 from newsloom.functions.text import or_empty
 from newsloom.sources.lookups import Taxonomy
 
@@ -49,7 +49,7 @@ def score_texts(
     decoded = {
         "predicted_label_id": label,
         "predicted_label_name": taxonomy.name_of(label),
-        "confidence": softmax_peak(F.col("_logits"), n_classes),
+        "confidence": F.array_max(softmax(F.col("_logits"))),
     }
     return frame.withColumn("_logits", score(or_empty(text))).withColumns(decoded).drop("_logits")
 

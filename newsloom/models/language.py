@@ -1,7 +1,8 @@
 """A statistical language detector: naive Bayes over hashed character n-grams."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,8 @@ from newsloom.errors import InvalidInputError
 from newsloom.functions.arrow import matrix_to_lists
 from newsloom.functions.literals import literal, lookup
 from newsloom.functions.scores import best_position
-from newsloom.models.features import TermMatrix, count_cells, lowered
-from newsloom.models.linear import SoftmaxWeights
+from newsloom.models.features import count_cells, lowered
+from newsloom.models.linear import softmax_rows
 from newsloom.models.storage import FittedModel
 from newsloom.operators.languages import UNKNOWN
 from newsloom.plans.sizing import collect_small
@@ -24,6 +25,8 @@ from newsloom.plans.sizing import collect_small
 FEATURE_BITS = 14
 LONGEST_NGRAM = 3
 SMOOTHING = 0.05
+MAX_LANGUAGES = 1_000
+_CHARACTERS_PER_SLICE = 30_000
 # Ethiopic, Han and Hangul have more characters than a small training set can show, so every
 # character of these blocks counts as the block's first.
 _LARGE_SCRIPTS = ((0x1200, 0x137F), (0x4E00, 0x9FFF), (0xAC00, 0xD7AF))
@@ -31,19 +34,31 @@ _LARGE_SCRIPTS = ((0x1200, 0x137F), (0x4E00, 0x9FFF), (0xAC00, 0xD7AF))
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _ngram_counts(texts: pa.Array) -> TermMatrix:
-    characters = np.frombuffer("".join(texts.to_numpy(zero_copy_only=False)).encode("utf-32-le"), "<u4").astype(np.uint64)
+def _slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """A batch in runs of whole texts, so that the arrays with an entry per character stay small."""
+    runs = np.cumsum(pc.utf8_length(texts).to_numpy()) // _CHARACTERS_PER_SLICE
+    cuts = [0, *(np.flatnonzero(np.diff(runs)) + 1), len(texts)]
+    return (texts[start:end] for start, end in pairwise(cuts))
+
+
+def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each n-gram length, the text and the hash bucket of every occurrence, in text order."""
+    joined = "".join(texts.to_numpy(zero_copy_only=False))
+    characters = np.frombuffer(joined.encode("utf-32-le"), "<u4").astype(np.uint64)
     for first, last in _LARGE_SCRIPTS:
         characters[(characters >= first) & (characters <= last)] = first
     owners = np.repeat(np.arange(len(texts)), pc.utf8_length(texts).to_numpy())
-    hashes, documents, buckets = np.ones(len(characters), np.uint64), [], []
+    hashes = np.ones(len(characters), np.uint64)
     for reach in range(LONGEST_NGRAM):
         following = characters[reach:]
         hashes = (hashes[: len(following)] + following) * _HASH_MULTIPLIER
         within_text = owners[reach:] == owners[: len(following)]
-        documents.append(owners[reach:][within_text])
-        buckets.append((hashes[within_text] >> np.uint64(64 - FEATURE_BITS)).astype(np.int32))
-    return count_cells(len(texts), np.concatenate(documents), np.concatenate(buckets))
+        yield owners[reach:][within_text], (hashes[within_text] >> np.uint64(64 - FEATURE_BITS)).astype(np.int32)
+
+
+def _ngram_vectors(texts: pa.Array) -> pa.Array:
+    owners, buckets = map(np.concatenate, zip(*_ngrams(texts), strict=True))
+    return count_cells(len(texts), owners, buckets).to_vectors(2**FEATURE_BITS)
 
 
 @dataclass(frozen=True)
@@ -51,33 +66,42 @@ class LanguageDetector(FittedModel):
     """A detector for `annotate_language` whose confidence is the probability of the chosen language."""
 
     codes: Sequence[str]
-    weights: SoftmaxWeights
+    log_priors: np.ndarray
+    log_likelihoods: np.ndarray
 
     def __call__(self, frame: DataFrame, text_col: str) -> DataFrame:
         @F.arrow_udf("array<double>")
         def language_probabilities(texts: pa.Array) -> pa.Array:
-            return matrix_to_lists(self.weights.probabilities(_ngram_counts(texts)))
+            return matrix_to_lists(np.concatenate([self._probabilities(part) for part in _slices(texts)]))
 
         probs = F.col("_probs")
         code = F.get(literal(list(self.codes), "array<string>"), best_position(probs))
         scored = frame.withColumn("_probs", language_probabilities(lowered(text_col)))
         return scored.withColumns({"language_code": code, "language_confidence": F.array_max(probs)}).drop("_probs")
 
+    def _probabilities(self, texts: pa.Array) -> np.ndarray:
+        evidence = np.tile(self.log_priors, (len(texts), 1))
+        for owners, buckets in _ngrams(texts):
+            starts = np.flatnonzero(np.diff(owners, prepend=-1))
+            evidence[owners[starts]] += np.add.reduceat(self.log_likelihoods.take(buckets, axis=1), starts, axis=1).T
+        return softmax_rows(evidence)
+
 
 def fit_language_detector(labelled: DataFrame) -> LanguageDetector:
     """Learn from the rows that have a `text` and a known `language_code`."""
     examples = labelled.where((F.col("text") != "") & (F.col("language_code") != UNKNOWN))
-    codes = sorted(code for (code,) in collect_small(examples.select("language_code").distinct(), "languages", 1000))
+    seen = collect_small(examples.select("language_code").distinct(), "languages", MAX_LANGUAGES)
+    codes = sorted(code for (code,) in seen)
     if not codes:
         raise InvalidInputError("There are no texts with a known language to learn from")
 
     @F.arrow_udf(VectorUDT())
     def ngram_vectors(texts: pa.Array) -> pa.Array:
-        return _ngram_counts(texts).to_vectors(2**FEATURE_BITS)
+        return pa.concat_arrays([_ngram_vectors(part) for part in _slices(texts)])
 
     instances = examples.select(
         lookup("language_code", {code: index for index, code in enumerate(codes)}, "double").alias("label"),
         ngram_vectors(lowered("text")).alias("features"),
     )
     fitted = NaiveBayes(smoothing=SMOOTHING).fit(instances)
-    return LanguageDetector(codes, SoftmaxWeights(list(range(len(codes))), fitted.theta.toArray(), fitted.pi.toArray()))
+    return LanguageDetector(codes, fitted.pi.toArray(), np.ascontiguousarray(fitted.theta.toArray()))

@@ -15,8 +15,9 @@ from newsloom.functions.scores import best_position
 from newsloom.models.features import TermMatrix
 from newsloom.plans.sizing import collect_small
 
-# Every solver step is a Spark job; with fewer rows per task, scheduling outweighs the arithmetic.
-_EXAMPLES_PER_TASK = 50_000
+# Every solver step is a Spark job. With fewer rows per task, scheduling outweighs the arithmetic;
+# with more, a task's cached block grows unwieldy.
+_MIN_TASK_EXAMPLES, _MAX_TASK_EXAMPLES = 8_000, 200_000
 
 
 def class_sizes(examples: DataFrame) -> dict[int, int]:
@@ -84,5 +85,7 @@ def fit_softmax(
     solver = LogisticRegression(
         family="multinomial", weightCol="weight", regParam=penalty, standardization=standardize, maxIter=max_iter
     )
-    fitted = solver.fit(instances.repartition(math.ceil(sum(sizes.values()) / _EXAMPLES_PER_TASK)))
+    n_examples, cores = sum(sizes.values()), examples.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(min(cores, n_examples / _MIN_TASK_EXAMPLES), n_examples / _MAX_TASK_EXAMPLES)
+    fitted = solver.fit(instances.repartition(math.ceil(n_tasks)))
     return SoftmaxWeights(labels, fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray())

@@ -1,8 +1,10 @@
 """Subword ids for a text encoder."""
 
+import os
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -13,19 +15,36 @@ from newsloom.sources import files
 MAX_LENGTH = 512
 
 
-def subword_ids(spark: SparkSession, text: Column | str, tokenizer_file: str) -> Column:
-    """All subword ids of a text, by the rules of a `tokenizers` JSON file. Special strings are plain text."""
+def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+    return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+
+
+def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    words = pc.split_pattern(texts, " ")
+    coded = words.flatten().dictionary_encode()
+    ids = _encode(tokenizer, coded.dictionary).take(coded.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+
+
+def subword_ids(spark: SparkSession, text: Column | str, tokenizer_file: str, by_word: bool = False) -> Column:
+    """All subword ids of a text, by the rules of a `tokenizers` JSON file. Special strings are plain text.
+
+    `by_word` encodes each distinct word of a batch only once. That is several times faster, and gives
+    the same ids for a vocabulary that drops white space and never merges across it.
+    """
     definition = spark.sparkContext.broadcast(files.read_text(spark, tokenizer_file))
 
     @F.arrow_udf("array<int>")
     def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(definition.value)
         tokenizer.encode_special_tokens = True
         tokenizer.no_padding()
         tokenizer.no_truncation()
         for texts in batches:
-            encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-            yield pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+            yield _encode_by_word(tokenizer, texts) if by_word else _encode(tokenizer, texts)
 
     return tokenize(or_empty(text))
 
@@ -39,12 +58,13 @@ def encode_tokens(
     end_id: int,
     pad_id: int = 0,
     max_length: int = MAX_LENGTH,
+    by_word: bool = False,
 ) -> DataFrame:
     """Add an encoder's fixed-length `input_ids` and `attention_mask`, and the unpadded `n_tokens`.
 
     Padding is added in the JVM, so only real ids come back from Python.
     """
-    body = F.slice(subword_ids(frame.sparkSession, text, tokenizer_file), 1, max_length - 2)
+    body = F.slice(subword_ids(frame.sparkSession, text, tokenizer_file, by_word), 1, max_length - 2)
     ids = F.col("input_ids")
     n_tokens = F.size(ids)
 

@@ -1,6 +1,5 @@
 """Shaping search results and feed entries into one article table."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +9,7 @@ from newsloom.functions.dates import parse_date, start_of_day, utc_date
 from newsloom.operators.cleaning import recent_articles
 from newsloom.plans.joins import lookup_join
 from newsloom.plans.ranking import first_per_key
+from newsloom.plans.upsert import Upsert
 
 SEARCH = "search"
 FEED = "feed"
@@ -20,6 +20,8 @@ ARTICLE_COLUMNS = [
     *("source_name", "country", "topic", "year", "month", "title", "description", "url"),
     *("published_at", "domain", "language", "tone", "collected_at"),
 ]
+# The first article of each title, with how often and how recently the title was seen.
+SIGHTINGS = Upsert(["title"], sums=["n_seen"], maxima=["last_collected_at"], order=["row_id"])
 
 
 def attach_country(entries: DataFrame, feeds: DataFrame) -> DataFrame:
@@ -77,7 +79,7 @@ def collection_quarter(collected_at: Column | str) -> Column:
 
 
 def title_sightings(articles: DataFrame) -> DataFrame:
-    """Each titled article as one sighting of its title, ready for `combine_sightings`."""
+    """Each titled article as one sighting of its title, ready for `SIGHTINGS`."""
     return articles.where(F.col("title").isNotNull()).select(
         "title",
         "row_id",
@@ -86,14 +88,3 @@ def title_sightings(articles: DataFrame) -> DataFrame:
         F.lit(1).cast("bigint").alias("n_seen"),
         F.col("collected_at").alias("last_collected_at"),
     )
-
-
-def combine_sightings(sightings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first article per key, with how often and how recently it was seen."""
-    return first_per_key(
-        sightings,
-        keys,
-        ["row_id"],
-        F.sum("n_seen").alias("n_seen"),
-        F.max("last_collected_at").alias("last_collected_at"),
-    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.labels import N_CLASSES
 from newsloom.functions.literals import literal, lookup
-from newsloom.functions.scores import best_position, is_finite_vector, softmax, softmax_peak
+from newsloom.functions.scores import best_position, is_finite_vector, softmax
 from newsloom.functions.shares import percentage
 from newsloom.plans.quantiles import exact_quantiles
 from newsloom.plans.ranking import top_rows
@@ -27,13 +27,9 @@ FENCE_TOLERANCE = 1e-9
 def decode_scores(outputs: DataFrame, column: str, *, logits: bool = False, n_classes: int = N_CLASSES) -> DataFrame:
     """Add `probs`, `prediction` and `confidence`, keeping only rows with a finite score for every class."""
     scores = F.col(column)
-    return outputs.where(is_finite_vector(scores, n_classes)).withColumns(
-        {
-            "probs": softmax(scores, n_classes) if logits else scores,
-            "prediction": best_position(scores),
-            "confidence": softmax_peak(scores, n_classes) if logits else F.array_max(scores),
-        }
-    )
+    probs = softmax(scores) if logits else scores
+    decoded = {"probs": probs, "prediction": best_position(scores), "confidence": F.array_max(probs)}
+    return outputs.where(is_finite_vector(scores, n_classes)).withColumns(decoded)
 
 
 def scoped_confidence(predictions: DataFrame, scope: Column) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.shares import percentage
@@ -130,7 +130,12 @@ def approx_distinct_stories(articles: DataFrame) -> DataFrame:
         .groupBy("level", "name")
         .agg(
             F.sum("n_articles").alias("n_articles"),
-            F.hll_sketch_estimate(F.hll_union_agg("title", True)).alias("approx_titles"),
-            F.hll_sketch_estimate(F.hll_union_agg("url", True)).alias("approx_urls"),
+            _estimate(F.hll_union_agg("title", True)).alias("approx_titles"),
+            _estimate(F.hll_union_agg("url", True)).alias("approx_urls"),
         )
     )
+
+
+def _estimate(sketch: Column) -> Column:
+    # A sketch that was never merged estimates from the order of its input, a merged one from its values alone.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

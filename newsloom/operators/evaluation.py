@@ -121,7 +121,7 @@ def confidence_by_correctness(examples: DataFrame) -> DataFrame:
 def _roc_steps(examples: DataFrame) -> DataFrame:
     """Per scope and distinct `threshold`: its own positives and negatives, and running `tp` and `fp`."""
     positive = F.col("label") == F.col("class")
-    cases = examples.select("label", F.posexplode("probs").alias("class", "threshold"))
+    cases = examples.select("label", F.posexplode_outer("probs").alias("class", "threshold"))
     tallies = cases.groupBy("class", "threshold").agg(
         F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives")
     )

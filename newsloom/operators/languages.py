@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.errors import InvalidInputError
-from newsloom.functions.literals import literal
+from newsloom.functions.binding import bind
+from newsloom.functions.literals import literal, lookup
 from newsloom.functions.scores import best_position
-from newsloom.functions.shares import percentage, ratio_or_zero
+from newsloom.functions.shares import percentage
 from newsloom.functions.text import SPACE_CLASS, TEXT_COLUMNS
 from newsloom.operators.cleaning import article_text
 from newsloom.plans.ranking import top_rows_per_group
@@ -43,14 +44,19 @@ class MarkerDetector:
 
     def __call__(self, frame: DataFrame, text_col: str) -> DataFrame:
         # A marker needs a space on both sides; the dots keep the first and last word from counting.
-        tokens = F.split(F.concat(F.lit("."), F.lower(text_col), F.lit(".")), " ")
-        all_markers = literal(sorted(set().union(*self.markers.values())), "array<string>")
-        hits = [F.size(F.array_intersect("_found", literal(own, "array<string>"))) for own in self.markers.values()]
-        scored = frame.withColumn("_found", F.array_intersect(tokens, all_markers)).withColumn("_hits", F.array(*hits))
+        words = F.split(F.concat(F.lit("."), F.lower(text_col), F.lit(".")), " ")
+        lists = self.markers.values()
+        votes = {marker: [int(marker in own) for own in lists] for marker in sorted(set().union(*lists))}
+        hits = F.aggregate(
+            F.array_intersect(words, literal(list(votes), "array<string>")),
+            literal([0] * len(lists), "array<int>"),
+            lambda so_far, marker: F.zip_with(so_far, lookup(marker, votes, "array<int>"), lambda a, b: a + b),
+        )
+        scored = frame.withColumn("_hits", hits)
         best = F.get(literal(list(self.markers), "array<string>"), best_position(F.col("_hits")))
         code = F.when(F.col(text_col).rlike(_ARABIC_BLOCK), "ar").when(F.array_max("_hits") > 0, best)
         detected = {"language_code": code.otherwise(UNKNOWN), "language_confidence": F.lit(MARKER_CONFIDENCE)}
-        return scored.withColumns(detected).drop("_found", "_hits")
+        return scored.withColumns(detected).drop("_hits")
 
 
 def is_too_short(text: Column) -> Column:
@@ -100,12 +106,16 @@ def filter_english(articles: DataFrame, mode: str = "prefix", language_col: str
 
 def strict_english(articles: DataFrame, text_col: str, threshold: float = 0.6, min_words: int = 3) -> DataFrame:
     """The articles whose text looks English, with its `ascii_ratio` among letters and its `ascii_words`."""
+    n_other = F.regexp_count(text_col, F.lit(r"[\p{L}&&[^A-Za-z]]"))
+    n_ascii = F.length(F.regexp_replace(text_col, "[^A-Za-z]+", ""))
 
-    def n_characters(character_class: str) -> Column:
-        return F.length(F.regexp_replace(text_col, f"[^{character_class}]+", ""))
+    def ascii_ratio(others: Column) -> Column:
+        # Most texts have no other letters, and theirs need not be counted.
+        plain = F.col(text_col).rlike("[A-Za-z]").cast("double")
+        return F.when(others == 0, plain).otherwise(bind(n_ascii, lambda own: own / (own + others)))
 
     measures = F.struct(
-        ratio_or_zero(n_characters("A-Za-z"), n_characters(r"\p{L}")).alias("ascii_ratio"),
+        bind(n_other, ascii_ratio).alias("ascii_ratio"),
         F.regexp_count(text_col, F.lit("[A-Za-z]{2,}")).alias("ascii_words"),
     )
     # A generator keeps the filter from being pushed below, and so repeating, the measuring.

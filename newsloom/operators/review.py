@@ -15,6 +15,7 @@ from newsloom.operators.sampling import SEED, proportional_sample, random_rows
 from newsloom.operators.training import REVIEW
 from newsloom.plans.joins import lookup_join
 from newsloom.plans.ranking import top_rows
+from newsloom.plans.upsert import Upsert
 from newsloom.sources.lookups import Taxonomy
 from newsloom.sources.schemas import optional_column
 
@@ -26,6 +27,7 @@ STRATEGIES = {
     "uncertainty_sampling": "small_margin",
     "random_stratified": "random",
 }
+LATEST_CORRECTION = Upsert(["id"], sums=["n_corrections"], order=["review_id"], latest=True)
 
 
 def top_disagreements(predictions: DataFrame, n: int, *, by_confidence: bool = True) -> DataFrame:
@@ -67,7 +69,8 @@ def review_queue(
     disputed = None
     if include_disagreements and "old_label" in predictions.columns:
         disputed = top_disagreements(predictions, n // 3).withColumn("reason", F.lit("disagreement"))
-        predictions = exclude_selected(predictions, disputed)
+        # At most n // 3 rows are broadcast.
+        predictions = exclude_selected(predictions, F.broadcast(disputed))
 
     if strategy == "lowest_confidence":
         queue = top_rows(predictions, ["confidence", "row_id"], n)
@@ -112,9 +115,9 @@ def invalid_entries(reviews: DataFrame, column: str, n_classes: int = N_CLASSES)
 
 
 def valid_corrections(reviews: DataFrame, id_col: str = "id", n_classes: int = N_CLASSES) -> DataFrame:
-    """The sheet lines with an id and a valid `corrected_topic`, ready for `latest_corrections`."""
+    """The sheet lines with an `id` and a valid `corrected_topic`, ready for `LATEST_CORRECTION`."""
     typed = reviews.select(
-        F.col(id_col).cast("string"),
+        F.col(id_col).cast("string").alias("id"),
         "review_id",
         typed_label(F.col("corrected_topic"), n_classes).alias("corrected_topic"),
         F.lit(1).cast("bigint").alias("n_corrections"),
@@ -122,15 +125,6 @@ def valid_corrections(reviews: DataFrame, id_col: str = "id", n_classes: int = N
     return typed.dropna(subset=[id_col, "corrected_topic"])
 
 
-def latest_corrections(corrections: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the correction with the highest `review_id`, and how many there were."""
-    return corrections.groupBy(*keys).agg(
-        F.max("review_id").alias("review_id"),
-        F.max_by("corrected_topic", "review_id").alias("corrected_topic"),
-        F.sum("n_corrections").alias("n_corrections"),
-    )
-
-
 def apply_corrections(
     assigned: DataFrame, reviews: DataFrame | None, taxonomy: Taxonomy, id_col: str = "id", n_classes: int = N_CLASSES
 ) -> DataFrame:
@@ -142,8 +136,8 @@ def apply_corrections(
     """
     correction = optional_column(assigned, "corrected_topic", "int")
     if reviews is not None and "corrected_topic" in reviews.columns:
-        latest = latest_corrections(valid_corrections(reviews, id_col, n_classes), [id_col])
-        verdicts = latest.select(F.col(id_col).alias("_id"), F.col("corrected_topic").alias("_verdict"))
+        latest = LATEST_CORRECTION.combine(valid_corrections(reviews, id_col, n_classes))
+        verdicts = latest.select(F.col("id").alias("_id"), F.col("corrected_topic").alias("_verdict"))
         assigned = lookup_join(assigned.withColumn("_id", F.col(id_col).cast("string")), verdicts, "_id")
         correction = F.coalesce("_verdict", correction)
     topic = F.coalesce(correction, "topic_id")

@@ -36,7 +36,9 @@ def top_values(frame: DataFrame, column: str, n: int = 10) -> DataFrame:
 
 def topic_trends(articles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Articles per `year` and `topic`, with the year's total and the topic's share of it."""
-    counts = articles.dropna(subset=["year", "topic"]).groupBy(*by, "year", "topic").agg(F.count("*").alias("n_articles"))
+    counts = articles.dropna(subset=["year", "topic"]).groupBy(*by, "year", "topic").agg(
+        F.count("*").alias("n_articles")
+    )
     total = F.sum("n_articles").over(Window.partitionBy(*by, "year"))
     return counts.withColumns({"year_total": total, "share": F.col("n_articles") / total})
 
@@ -79,11 +81,12 @@ def corpus_summary(articles: DataFrame) -> DataFrame:
     # Counting the combinations first spares the articles the expansion of three distinct counts.
     combinations = articles.groupBy(*DIMENSIONS).count()
     count = F.col("count")
+    n_dated = F.sum(F.when(F.col("year").isNotNull(), count).otherwise(0))
     return combinations.agg(
         F.zeroifnull(F.sum(count)).alias("n_articles"),
         F.min("year").alias("min_year"),
         F.max("year").alias("max_year"),
-        percentage(F.sum(F.when(F.col("year").isNotNull(), count).otherwise(0)), F.sum(count)).alias("year_coverage_pct"),
+        percentage(n_dated, F.sum(count)).alias("year_coverage_pct"),
         F.count_distinct("source").alias("n_sources"),
         F.count_distinct("language").alias("n_languages"),
         F.count_distinct(F.nullif(F.col("topic"), F.lit(UNCLASSIFIED))).alias("n_topics"),

@@ -12,6 +12,7 @@ from newsloom.operators.cleaning import instant_of
 from newsloom.plans.joins import lookup_join
 from newsloom.plans.quantiles import tallied_median
 from newsloom.plans.ranking import top_rows_per_group
+from newsloom.plans.sizing import spread
 from newsloom.plans.staging import measured
 from newsloom.sources.schemas import optional_column
 
@@ -26,14 +27,9 @@ def first_text(articles: DataFrame) -> Column:
     return F.coalesce(*[optional_column(articles, name) for name in TEXT_CANDIDATES])
 
 
-def with_relative_year(
-    articles: DataFrame, output: str = "relative_year", anchor_col: str = "collected_at", wanted: Column | None = None
-) -> DataFrame:
-    """Add the plausible year that each text's phrases point to; texts are read only where `wanted`."""
-    text = first_text(articles) if wanted is None else F.when(wanted, first_text(articles))
-    prepared = articles.withColumns({"_text": F.lower(text), "_anchor": utc_year(instant_of(articles, anchor_col))})
-    guessed = prepared.withColumn(output, relative_year(F.col("_text"), F.col("_anchor")))
-    return guessed.withColumn(output, plausible_year(F.col(output))).drop("_text", "_anchor")
+def year_from_phrases(articles: DataFrame, anchor_col: str = "collected_at") -> Column:
+    """The year that each article's text points to, counted from the year of `anchor_col`."""
+    return relative_year(first_text(articles), utc_year(instant_of(articles, anchor_col)))
 
 
 def source_median_year(articles: DataFrame) -> DataFrame:
@@ -63,12 +59,12 @@ def infer_year(
     )
     medians = measured(source_median_year(frame), "source-years").withColumnRenamed("source_year", "_median")
     stored = F.col("year") if trusted is None else F.when(F.col("year").between(*trusted), F.col("year"))
-    dated = frame.withColumn("_dated", F.when(stored.isNull(), utc_year(instant_of(frame, date_col))))
-    from_date = plausible_year(F.col("_dated"))
-    phrased = with_relative_year(dated, "_phrased", anchor_col, wanted=stored.isNull() & from_date.isNull())
+    from_date = F.when(stored.isNull(), plausible_year(utc_year(instant_of(frame, date_col))))
+    from_phrases = F.when(stored.isNull() & F.col("_dated").isNull(), year_from_phrases(frame, anchor_col))
+    phrased = spread(frame).withColumn("_dated", from_date).withColumn("_phrased", from_phrases)
     evidence = {
         "existing": stored,
-        "date": from_date,
+        "date": F.col("_dated"),
         "relative": F.col("_phrased"),
         "source_median": F.col("_median"),
         "collected": plausible_year(utc_year(instant_of(frame, "collected_at"))),
@@ -89,7 +85,8 @@ def year_evidence_by_source(articles: DataFrame, date_col: str) -> DataFrame:
     """Per source (null as ''), how many articles offer each kind of evidence for a year."""
     readable = F.col("_readable")
     return (
-        articles.withColumn("_readable", instant_of(articles, date_col).isNotNull())
+        spread(articles)
+        .withColumn("_readable", instant_of(articles, date_col).isNotNull())
         .groupBy(or_empty("source").alias("source"))
         .agg(
             F.count("*").alias("n_articles"),

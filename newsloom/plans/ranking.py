@@ -11,6 +11,8 @@ from newsloom.plans.sizing import shuffle_width
 Order = Sequence[Column | str]
 
 _MAX_MERGED_ROWS = 5_000_000
+# Bands reach their tasks by hash, so it takes several per task to even out the load.
+_BANDS_PER_TASK = 4
 
 
 def first_per_key(frame: DataFrame, keys: Sequence[str], order: Order, *aggregates: Column) -> DataFrame:
@@ -65,9 +67,9 @@ def value_band(frame: DataFrame, column: str) -> Column:
 
     The edges are estimated once and become constants, so a recomputed task finds the same bands.
     """
-    n_bands = max(2, shuffle_width(frame.sparkSession))
+    n_bands = _BANDS_PER_TASK * shuffle_width(frame.sparkSession)
     shares = [band / n_bands for band in range(1, n_bands)]
-    edges = sorted(set(frame.approxQuantile(column, shares, 0.1 / n_bands)))
+    edges = sorted(set(frame.approxQuantile(column, shares, 0.5 / n_bands)))
     edge_list = literal(edges, "array<double>")
     strides = [1 << power for power in reversed(range(len(edges).bit_length()))]
 
@@ -79,7 +81,7 @@ def value_band(frame: DataFrame, column: str) -> Column:
 
 def hash_band(frame: DataFrame, key: Column) -> Column:
     """The same for a uniform 64-bit key, whose leading bits make even bands without any estimate."""
-    return F.shiftright(key, 63 - shuffle_width(frame.sparkSession).bit_length())
+    return F.shiftright(key, 63 - (_BANDS_PER_TASK * shuffle_width(frame.sparkSession)).bit_length())
 
 
 def with_running_totals(
@@ -90,7 +92,8 @@ def with_running_totals(
     `band` must never fall along `order`, and group keys must not be null. Each band of a group is
     sorted by a task of its own and then lifted by the sums of the bands before it.
     """
-    banded = frame.withColumn("_band", band)
+    # A band that cannot be null spares the join a filter that would keep its sides from sharing a shuffle.
+    banded = frame.withColumn("_band", F.coalesce(band, F.lit(0)))
     keys = [*groups, "_band"]
     group = Window.partitionBy(*groups)
     earlier_bands = group.orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)

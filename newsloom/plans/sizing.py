@@ -57,8 +57,8 @@ def shuffle_width(spark: SparkSession) -> int:
 def spread(frame: DataFrame) -> DataFrame:
     """Divide a small input among the cores before costly per-row work.
 
-    A Parquet row group or a multi-line CSV file is read by one task. An input with enough bytes to
-    give every core a split of its own is returned as it is, so a large corpus is never shuffled.
+    A Parquet row group or a multi-line CSV file is read by one task. An input with enough of them
+    to occupy the cores is returned as it is, so a large corpus is never shuffled.
     """
     spark = frame.sparkSession
     cores = spark.sparkContext.defaultParallelism
@@ -66,4 +66,17 @@ def spread(frame: DataFrame) -> DataFrame:
     tasks = min(cores, math.ceil(size / _MIN_BYTES_PER_TASK))
     if tasks <= 1 or size >= cores * _sql_settings(spark).filesMaxPartitionBytes():
         return frame
-    return frame.repartition(tasks)
+    splits = sum(_splits_in(spark, path) for path in frame.inputFiles()[:tasks])
+    return frame if splits > tasks / 2 else frame.repartition(tasks)
+
+
+def _splits_in(spark: SparkSession, path: str) -> int:
+    """How many tasks can share the reading of one file."""
+    hadoop = spark._jsc.hadoopConfiguration()
+    location = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(path))
+    n_bytes = location.getFileSystem(hadoop).getFileStatus(location).getLen()
+    by_size = math.ceil(n_bytes / max(1, _sql_settings(spark).filesOpenCostInBytes()))
+    if by_size <= 1 or not path.endswith(".parquet"):
+        return 1
+    footer = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(hadoop, location)
+    return min(by_size, footer.getBlocks().size())

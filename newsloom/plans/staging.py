@@ -43,10 +43,10 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, name: str) -> DataFrame:
+def materialize(frame: DataFrame, name: str, *partition_by: str) -> DataFrame:
     """Cut a plan's lineage by writing it to the shared folder and reading it back."""
     path = work_folder(frame.sparkSession, name)
-    frame.write.parquet(path)
+    frame.write.partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -52,7 +52,9 @@ def encode_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each world article's description as fixed-length subword ids with an attention mask."""
     tokenizer_file = Path(resources.files(TOKENIZER_PACKAGE) / TOKENIZER_FILE).as_uri()
     articles = Catalog(spark, data_dir).texts("world_articles")
-    encoded = tokens.encode_tokens(articles, "description", tokenizer_file, start_id=START_ID, end_id=END_ID)
+    encoded = tokens.encode_tokens(
+        articles, "description", tokenizer_file, start_id=START_ID, end_id=END_ID, by_word=True
+    )
     return encoded.select("row_id", "input_ids", "attention_mask", "n_tokens")
 
 

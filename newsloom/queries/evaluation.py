@@ -31,14 +31,18 @@ def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encoder's true-by-predicted matrix; its rates are also written as a square CSV."""
     matrix = settled(evaluation.confusion_matrix(_examples(Catalog(spark, data_dir), "logits")), "matrix cells")
-    write_sheet(evaluation.confusion_rates(matrix), f"{work_folder(spark, 'confusion')}/confusion_matrix.csv", ["true_label"])
+    write_sheet(
+        evaluation.confusion_rates(matrix), f"{work_folder(spark, 'confusion')}/confusion_matrix.csv", ["true_label"]
+    )
     return matrix
 
 
 def prediction_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every evaluated article with the encoder's verdict on it, as written to CSV."""
     catalog = Catalog(spark, data_dir)
-    analysis = evaluation.prediction_analysis(_examples(catalog, "logits", "description"), catalog.taxonomy(), "description")
+    analysis = evaluation.prediction_analysis(
+        _examples(catalog, "logits", "description"), catalog.taxonomy(), "description"
+    )
     write_table(analysis, f"{work_folder(spark, 'analysis')}/prediction_analysis.csv")
     return analysis
 

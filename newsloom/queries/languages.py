@@ -40,7 +40,9 @@ def language_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five articles of each detected language."""
     samples = languages.sample_by_language(_annotated(Catalog(spark, data_dir)))
-    return samples.select("language_code", "rank", "row_id", "title", "language_name", "language_confidence", "source_name")
+    return samples.select(
+        "language_code", "rank", "row_id", "title", "language_name", "language_confidence", "source_name"
+    )
 
 
 def export_by_language(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,13 @@ from newsloom.sources.tables import write_sheet
 
 
 def _predictions(catalog: Catalog) -> DataFrame:
-    decoded = decode_scores(catalog.table("model_outputs"), "probs").select("row_id", "probs", "prediction", "confidence")
+    decoded = decode_scores(catalog.table("model_outputs"), "probs").select(
+        "row_id", "probs", "prediction", "confidence"
+    )
     old_labels = catalog.table("world_articles").select("row_id", F.col("label").alias("old_label"))
-    return decoded.join(old_labels, "row_id").withColumn("predicted_label_name", catalog.taxonomy().name_of("prediction"))
+    return decoded.join(old_labels, "row_id").withColumn(
+        "predicted_label_name", catalog.taxonomy().name_of("prediction")
+    )
 
 
 def _export_queue(catalog: Catalog, queue: DataFrame, *shown: str) -> DataFrame:
@@ -26,7 +30,17 @@ def _export_queue(catalog: Catalog, queue: DataFrame, *shown: str) -> DataFrame:
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most confident disagreements with the stored labels, then the least confident predictions."""
     catalog = Catalog(spark, data_dir)
-    shown = ("reason", "row_id", "language", "title", "description", "predicted_label_name", "confidence", "old_label", "url")
+    shown = (
+        "reason",
+        "row_id",
+        "language",
+        "title",
+        "description",
+        "predicted_label_name",
+        "confidence",
+        "old_label",
+        "url",
+    )
     return _export_queue(catalog, review.review_queue(_predictions(catalog)), *shown)
 
 
@@ -49,7 +63,9 @@ def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored classifier's topic assignments after the returned corrections."""
     catalog = Catalog(spark, data_dir)
     predictions = decode_scores(catalog.table("model_outputs"), "probs").join(catalog.table("world_articles"), "row_id")
-    assigned = predictions.select("row_id", "id", F.col("prediction").alias("topic_id"), F.col("confidence").alias("topic_conf"))
+    assigned = predictions.select(
+        "row_id", "id", F.col("prediction").alias("topic_id"), F.col("confidence").alias("topic_conf")
+    )
     output = work_folder(spark, "corrections")
     updated = jobs.update_assignments(assigned, catalog.table("reviews"), catalog.taxonomy(), output)
     corrected = F.col("corrected_topic").isNotNull()

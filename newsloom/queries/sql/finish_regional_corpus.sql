@@ -15,10 +15,12 @@ WITH remaining AS (
     SELECT row_id, topic.label, topic.label_name,
            len([1 FOR entry IN topic.keywords
                 IF entry.lang = chosen AND entry.keyword <> '' AND contains(text, entry.keyword)]) AS score
-    FROM (SELECT *, if(list_contains([entry.lang FOR entry IN topic.keywords], language_code), language_code, 'en') AS chosen
+    FROM (SELECT *, if(list_contains([entry.lang FOR entry IN topic.keywords], language_code),
+                       language_code, 'en') AS chosen
           FROM paired)
 ), labelled AS (
-    SELECT row_id, first(label_name ORDER BY score DESC, label) AS best_name, max(score) / nullif(sum(score), 0) AS share
+    SELECT row_id, first(label_name ORDER BY score DESC, label) AS best_name,
+           max(score) / nullif(sum(score), 0) AS share
     FROM scores GROUP BY row_id
 )
 SELECT row_id, source, title, language_code, language_name,

@@ -8,5 +8,6 @@ WITH paired AS (
 )
 SELECT corpus, row_id, topic.label::INT AS label, topic.label_name,
        len([1 FOR entry IN topic.keywords
-            IF CASE WHEN entry.lang = chosen THEN entry.keyword <> '' AND contains(text, entry.keyword) END])::INT AS score
+            IF CASE WHEN entry.lang = chosen THEN entry.keyword <> '' AND contains(text, entry.keyword) END
+       ])::INT AS score
 FROM listed

@@ -3,7 +3,8 @@ WITH cases AS (
     SELECT label, unnest(probs) AS score, unnest(range(6)) AS class FROM ${encoder_examples}
 ), ranked AS (
     SELECT scope, positive,
-           rank() OVER (PARTITION BY scope ORDER BY score) + (count(*) OVER (PARTITION BY scope, score) - 1) / 2 AS mid_rank
+           rank() OVER (PARTITION BY scope ORDER BY score)
+               + (count(*) OVER (PARTITION BY scope, score) - 1) / 2 AS mid_rank
     FROM (SELECT unnest([class::VARCHAR, 'micro']) AS scope, score, label = class AS positive FROM cases)
 )
 SELECT scope, count(*) FILTER (positive) AS n_positive, count(*) FILTER (NOT positive) AS n_negative,

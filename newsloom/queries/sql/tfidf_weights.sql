@@ -1,5 +1,6 @@
 WITH words AS (
-    SELECT row_id, regexp_extract_all(lower(concat(title, ' ', description)), '[\pL\pN_]{2,}') AS own FROM world_articles
+    SELECT row_id, regexp_extract_all(lower(concat(title, ' ', description)), '[\pL\pN_]{2,}') AS own
+    FROM world_articles
 ), counts AS (
     SELECT row_id, term, count(*)::INT AS tf
     FROM (SELECT row_id, unnest(own || [own[i] || ' ' || own[i + 1] FOR i IN range(1, len(own))]) AS term FROM words)

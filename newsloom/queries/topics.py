@@ -33,7 +33,9 @@ def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each English article's shares of six discovered topics."""
     path, output = Catalog(spark, data_dir).path, work_folder(spark, "topics")
-    assigned = jobs.discover_topics(spark, path("world_articles"), path("languages"), path("topics"), f"{output}/model.json", output)
+    assigned = jobs.discover_topics(
+        spark, path("world_articles"), path("languages"), path("topics"), f"{output}/model.json", output
+    )
     return assigned.select("row_id", "id", "topic_probs", "topic_id", "topic_conf", "topic_label")
 
 

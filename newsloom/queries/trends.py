@@ -27,7 +27,9 @@ def topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many distinct stories cover each topic in each year, for each corpus."""
     # Labelling comes before deduplication so that only titles, not descriptions, are shuffled.
     corpora = _dated_and_labelled(Catalog(spark, data_dir))
-    articles = trends.stack_corpora({name: frame.select("row_id", "title", "year", "topic") for name, frame in corpora.items()})
+    articles = trends.stack_corpora(
+        {name: frame.select("row_id", "title", "year", "topic") for name, frame in corpora.items()}
+    )
     stories = dedup_first(articles.where(F.col("title").isNotNull()), ["corpus", "title"])
     return trends.topic_trends(stories, by=["corpus"])
 
@@ -46,7 +48,9 @@ def corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def finish_regional_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regional articles that survive cleaning and the link filter, with language, topic and year."""
     path, output = Catalog(spark, data_dir).path, work_folder(spark, "finished-corpus")
-    finished = finish_corpus(spark, path("regional_articles"), path("past_link_checks"), path("languages"), path("topics"), output)
+    finished = finish_corpus(
+        spark, path("regional_articles"), path("past_link_checks"), path("languages"), path("topics"), output
+    )
     return finished.select(
         *("row_id", "source", "title", "language_code", "language_name"),
         F.col("predicted_label_name").alias("label_name"),

@@ -9,6 +9,7 @@ from newsloom.functions.dates import parse_date
 from newsloom.jobs import years as jobs
 from newsloom.operators import years
 from newsloom.operators.trends import stack_corpora
+from newsloom.plans.sizing import spread
 from newsloom.plans.staging import run_together, work_folder
 from newsloom.sources.catalog import CORPORA, Catalog
 
@@ -17,7 +18,7 @@ def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every article's date text as a UTC instant."""
 
     def parsed(articles: DataFrame, date_col: str) -> DataFrame:
-        return articles.select("row_id", parse_date(F.col(date_col)).alias("published_ts"))
+        return spread(articles).select("row_id", parse_date(F.col(date_col)).alias("published_ts"))
 
     return stack_corpora(Catalog(spark, data_dir).each_corpus(parsed))
 
@@ -26,7 +27,7 @@ def relative_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year that each article's phrases about time point to."""
 
     def phrased(articles: DataFrame, _: str) -> DataFrame:
-        return years.with_relative_year(articles).select("row_id", "relative_year")
+        return spread(articles).select("row_id", years.year_from_phrases(articles).alias("relative_year"))
 
     return stack_corpora(Catalog(spark, data_dir).each_corpus(phrased))
 
@@ -56,7 +57,7 @@ def fill_default_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The world articles with missing and implausible years inferred again."""
-    repaired = years.repair_year(Catalog(spark, data_dir).texts("world_articles"), "published")
+    repaired = years.repair_year(Catalog(spark, data_dir).table("world_articles"), "published")
     return repaired.select("row_id", "old_year", "year", "year_method")
 
 

@@ -11,15 +11,25 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Recording a Python call site for every expression takes longer than planning a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With one class loader and a roomy cache, generated code is compiled once and then reused.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# A local session is short-lived and alone in its JVM, so throughput counts for more than pause times.
+_LOCAL_JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m -Xms2g"
+)
+
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `local_cores`, `spark-submit` decides where it runs."""
     options = dict(DEFAULT_SETTINGS)
     if local_cores is not None:
-        options["spark.master"] = f"local[{local_cores}]"
-        options["spark.sql.shuffle.partitions"] = str(local_cores)
-        options["spark.driver.memory"] = f"{max(2, local_cores)}g"
-    options.update(settings or {})
-    return SparkSession.builder.appName("newsloom").config(map=options).getOrCreate()
+        options |= {
+            "spark.master": f"local[{local_cores}]",
+            "spark.sql.shuffle.partitions": str(local_cores),
+            "spark.driver.memory": f"{max(2, local_cores)}g",
+            "spark.driver.extraJavaOptions": _LOCAL_JVM_OPTIONS,
+        }
+    return SparkSession.builder.appName("newsloom").config(map=options | dict(settings or {})).getOrCreate()

@@ -35,7 +35,7 @@ class Catalog:
 
     def each_corpus(self, transform: Callable[[DataFrame, str], DataFrame]) -> dict[str, DataFrame]:
         """By corpus name, the result of `transform(articles, date_col)`."""
-        return {name: transform(self.texts(table), date_col) for name, (table, date_col) in CORPORA.items()}
+        return {name: transform(self.table(table), date_col) for name, (table, date_col) in CORPORA.items()}
 
     def taxonomy(self) -> Taxonomy:
         """The topic classes and their keywords."""

@@ -68,7 +68,10 @@ def write_text(spark: SparkSession, path: str, text: str, *, replace: bool = Tru
     draft = hadoop.Path(location.getParent(), f".draft-{uuid.uuid4().hex}")
     with closing(file_system.create(draft, False)) as stream:
         stream.write(text.encode())
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE if replace else hadoop.Options.Rename.NONE
-    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
-    context.rename(draft, location, options)
+    if replace and file_system.exists(location):
+        overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+        context.rename(draft, location, overwrite)
+    elif file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(f"{path} was written by another run in the meantime")

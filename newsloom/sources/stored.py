@@ -1,8 +1,8 @@
-"""A Parquet table that is updated in place, one batch at a time, and never seen half changed."""
+"""A Parquet table that is updated one batch at a time and never seen half changed."""
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from newsloom.errors import MissingInputError
 from newsloom.plans.sizing import small_frame
+from newsloom.plans.upsert import Upsert
 from newsloom.sources import files
 
 # This many folders of one generation are rewritten as one folder of the next, so a row is
@@ -18,23 +19,11 @@ from newsloom.sources import files
 FOLDERS_PER_GENERATION = 16
 
 
-@dataclass(frozen=True)
-class Upsert:
-    """How rows with equal keys become one: `combine(rows, keys)` must be associative and commutative."""
-
-    keys: Sequence[str]
-    combine: Callable[[DataFrame, Sequence[str]], DataFrame]
-
-
-def sum_by_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Combine rows by adding up every column that is not a key."""
-    return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in rows.columns if name not in keys])
-
-
 @dataclass(frozen=True)
 class _Manifest:
     version: int = 0
     schema: dict | None = None
+    upsert: dict | None = None
     generations: dict[str, int] = field(default_factory=dict)
     named_batches: list[str] = field(default_factory=list)
     last_numbered_batch: int = -1
@@ -48,8 +37,9 @@ class StoredTable:
 
     A change first writes a new folder and then publishes the next manifest, so a stop at any point
     leaves the previous table readable. The manifest also records the batches taken in, which makes
-    a replay harmless. With an `Upsert`, a batch costs its own size: rows of one key are combined
-    when the table is read or compacted. There must be one writer at a time; nothing is ever deleted.
+    a replay harmless. With an `Upsert`, which readers learn from the manifest, a batch costs only its
+    own size: rows of one key are combined when the table is read or compacted. There must be one
+    writer at a time. Nothing is ever deleted.
     """
 
     def __init__(self, spark: SparkSession, path: str, upsert: Upsert | None = None):
@@ -59,12 +49,12 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
-        return self._manifest().schema is not None
+        return self._manifest().version > 0
 
     def read(self) -> DataFrame:
         """The table as of its last completed change."""
         manifest = self._manifest()
-        if manifest.schema is None:
+        if manifest.version == 0:
             raise MissingInputError(f"Nothing has been stored in {self._path}")
         return self._read(manifest, list(manifest.generations))
 
@@ -75,8 +65,7 @@ class StoredTable:
         returned from storage, so that using them again does not compute them again.
         """
         manifest = self._manifest()
-        if self._upsert:
-            rows = self._upsert.combine(rows, self._upsert.keys)
+        rows = self._upsert.combine(rows) if self._upsert else rows
         if manifest.has_batch(batch):
             return rows
         manifest, folder = replace(manifest, schema=rows.schema.jsonValue()), self._write(rows)
@@ -84,12 +73,13 @@ class StoredTable:
         return self._read(manifest, [folder])
 
     def add_each(self, rows: DataFrame, batch: Column) -> None:
-        """Take in many named batches with one pass over `rows`, publishing them one by one in name order."""
+        """Take in many batches with one pass over `rows`, publishing them one by one in name order.
+
+        Batch names must consist of letters and digits.
+        """
         manifest = self._manifest()
-        rows = rows.withColumn("batch", batch)
-        rows = rows.where(~rows["batch"].isin(manifest.named_batches))
-        if self._upsert:
-            rows = self._upsert.combine(rows, ["batch", *self._upsert.keys])
+        rows = rows.withColumn("batch", batch).where(~F.col("batch").isin(manifest.named_batches))
+        rows = self._upsert.combine(rows, "batch") if self._upsert else rows
         manifest = replace(manifest, schema=rows.drop("batch").schema.jsonValue())
         folder = self._write(rows, "batch")
         for name in files.list_names(self._spark, f"{self._path}/data/{folder}", "batch=*"):
@@ -108,7 +98,7 @@ class StoredTable:
             self._publish(self._rewrite(manifest, list(manifest.generations)))
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and failed writes, which may be cleared once nothing reads them."""
+        """Folders of earlier versions and failed writes, which may be cleared once nothing uses them."""
         in_use = {folder.split("/")[0] for folder in self._manifest().generations}
         names = files.list_names(self._spark, f"{self._path}/data")
         return [f"{self._path}/data/{name}" for name in names if name not in in_use]
@@ -116,7 +106,7 @@ class StoredTable:
     def _manifest(self) -> _Manifest:
         latest = files.last_name(self._spark, f"{self._path}/manifests", "[0-9]*.json")
         if latest is None:
-            return _Manifest()
+            return _Manifest(upsert=asdict(self._upsert) if self._upsert else None)
         return _Manifest(**json.loads(files.read_text(self._spark, f"{self._path}/manifests/{latest}")))
 
     def _publish(self, manifest: _Manifest) -> _Manifest:
@@ -142,15 +132,13 @@ class StoredTable:
         untouched = {name: own for name, own in manifest.generations.items() if name not in folders}
         return replace(manifest, generations={**untouched, self._write(self._read(manifest, folders)): generation})
 
-    def _read(self, manifest: _Manifest, folders: list[str]) -> DataFrame:
+    def _read(self, manifest: _Manifest, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(manifest.schema)
         if not folders:
             return small_frame(self._spark, [], schema)
         reader = self._spark.read.schema(schema).option("recursiveFileLookup", True)
         rows = reader.parquet(*[f"{self._path}/data/{folder}" for folder in folders])
-        if self._upsert and len(folders) > 1:
-            return self._upsert.combine(rows, self._upsert.keys).select(*schema.names)
-        return rows
+        return Upsert(**manifest.upsert).combine(rows) if manifest.upsert and len(folders) > 1 else rows
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
         folder = uuid.uuid4().hex

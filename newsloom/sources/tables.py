@@ -1,4 +1,4 @@
-"""Reading and writing tables. A path that ends in `.csv` is CSV; any other is Parquet."""
+"""Reading and writing tables. A path that ends in `.csv` is CSV; any other is Parquet or a stored table."""
 
 import re
 from collections.abc import Callable, Iterable, Mapping
@@ -11,10 +11,11 @@ from pyspark.sql.types import AtomicType, StructType
 from newsloom.errors import InvalidInputError
 from newsloom.functions.dates import parse_date
 from newsloom.plans.sizing import settled
-from newsloom.plans.staging import run_together
+from newsloom.plans.staging import materialize, run_together
 from newsloom.sources import files
 from newsloom.sources.files import Paths
 from newsloom.sources.schemas import COLUMN_TYPES, require_columns
+from newsloom.sources.stored import StoredTable
 
 # RFC 4180 quoting, with nothing trimmed and instants kept to the microsecond.
 CSV_OPTIONS = {
@@ -39,18 +40,25 @@ def is_csv(path: str) -> bool:
 def read_table(spark: SparkSession, candidates: Paths, required: Iterable[str] = ()) -> DataFrame:
     """Read the first candidate that exists; fails if there is none or a required column is missing."""
     path = files.first_existing(spark, candidates)
-    frame = _read_csv(spark, path) if is_csv(path) else spark.read.parquet(path)
+    if is_csv(path):
+        frame = _read_csv(spark, path)
+    else:
+        stored = StoredTable(spark, path)
+        frame = spark.read.parquet(path) if files.is_file(spark, path) or not stored.exists() else stored.read()
     return require_columns(frame, required, path)
 
 
 def read_articles(
     spark: SparkSession, candidates: Paths, required: Iterable[str] = (), id_col: str = "row_id"
 ) -> DataFrame:
-    """Read a table whose rows need an identity; one without `id_col` is numbered in file order."""
+    """Read a table whose rows need an identity; one without `id_col` is numbered in reading order.
+
+    Such numbers depend on how the files were divided among tasks, so they are stored once and for all.
+    """
     frame = read_table(spark, candidates, required)
     if id_col in frame.columns:
         return frame
-    return frame.select(F.monotonically_increasing_id().alias(id_col), "*")
+    return materialize(frame.select(F.monotonically_increasing_id().alias(id_col), "*"), "numbered")
 
 
 def read_declared(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -1,19 +1,21 @@
 """Following a running collection: feed polls and search responses as they arrive."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.operators.collection import feed_articles
 from newsloom.plans.ranking import first_per_key
+from newsloom.plans.upsert import Upsert
 from newsloom.sources.feeds import parse_feed_entries
 from newsloom.sources.lookups import CollectorSettings
 from newsloom.sources.schemas import SCHEMAS
 from newsloom.sources.search import REQUEST_KEYS, response_outcomes
-from newsloom.sources.stored import StoredTable, Upsert
+from newsloom.sources.stored import StoredTable
 from newsloom.streaming.runner import Pace, read_stream, run_stream
 
+_TITLES = Upsert(["title"], sums=["n_fetches"], maxima=["last_fetched_at"], order=["fetch_id", "position"])
+_COVERAGE = Upsert(REQUEST_KEYS, sums=["n_responses", "n_failed", "n_articles"], maxima=["last_fetched_at"])
+
 
 def ingest_feeds(spark: SparkSession, fetches: str, settings: str, output: str, pace: Pace = Pace()) -> DataFrame:
     """Keep the stored table `titles` with the earliest feed article of each title.
@@ -21,7 +23,7 @@ def ingest_feeds(spark: SparkSession, fetches: str, settings: str, output: str,
     A redelivered fetch counts once however late it comes, and a broken document gives no rows.
     """
     feeds = CollectorSettings.read(spark, settings).feeds
-    titles = StoredTable(spark, f"{output}/titles", Upsert(["title"], _combine_feed_titles))
+    titles = StoredTable(spark, f"{output}/titles", _TITLES)
 
     def store(entries: DataFrame, batch: int) -> None:
         articles = feed_articles(entries, feeds).select(
@@ -36,14 +38,9 @@ def ingest_feeds(spark: SparkSession, fetches: str, settings: str, output: str,
     return titles.read()
 
 
-def _combine_feed_titles(articles: DataFrame, keys: Sequence[str]) -> DataFrame:
-    totals = F.sum("n_fetches").alias("n_fetches"), F.max("last_fetched_at").alias("last_fetched_at")
-    return first_per_key(articles, keys, ["fetch_id", "position"], *totals)
-
-
 def track_search_coverage(spark: SparkSession, responses: str, output: str, pace: Pace = Pace()) -> DataFrame:
     """Keep the stored table `coverage` with the responses, failures and articles of every request."""
-    coverage = StoredTable(spark, f"{output}/coverage", Upsert(REQUEST_KEYS, _combine_coverage))
+    coverage = StoredTable(spark, f"{output}/coverage", _COVERAGE)
     outcomes = response_outcomes(read_stream(spark, responses, SCHEMAS["search_responses"], pace)).select(
         *REQUEST_KEYS,
         F.lit(1).alias("n_responses"),
@@ -53,8 +50,3 @@ def track_search_coverage(spark: SparkSession, responses: str, output: str, pace
     )
     run_stream(outcomes, coverage.add, output, pace)
     return coverage.read()
-
-
-def _combine_coverage(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in ("n_responses", "n_failed", "n_articles")]
-    return counts.groupBy(*keys).agg(*sums, F.max("last_fetched_at").alias("last_fetched_at"))

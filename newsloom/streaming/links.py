@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.urls import url_host
 from newsloom.operators.links import link_ok
+from newsloom.plans.upsert import Upsert
 from newsloom.sources.schemas import SCHEMAS
-from newsloom.sources.stored import StoredTable, Upsert, sum_by_keys
+from newsloom.sources.stored import StoredTable
 from newsloom.streaming.runner import Pace, read_stream, run_stream
 
 
 def track_link_health(spark: SparkSession, results: str, output: str, pace: Pace = Pace()) -> DataFrame:
     """Keep the stored table `hosts` with running check totals, and return the health of each host."""
-    hosts = StoredTable(spark, f"{output}/hosts", Upsert(["host"], sum_by_keys))
     checks = read_stream(spark, results, SCHEMAS["past_link_checks"], pace)
     ok = link_ok(checks)
     elapsed = F.when(F.abs("elapsed") < math.inf, F.col("elapsed"))
@@ -27,5 +27,7 @@ def track_link_health(spark: SparkSession, results: str, output: str, pace: Pace
         elapsed.isNotNull().cast("int").alias("n_timed"),
         elapsed.alias("total_elapsed"),
     )
+    hosts = StoredTable(spark, f"{output}/hosts", Upsert(["host"], sums=tallies.columns[1:]))
     run_stream(tallies, hosts.add, output, pace)
-    return hosts.read().withColumn("mean_elapsed", F.try_divide("total_elapsed", "n_timed")).drop("n_timed", "total_elapsed")
+    mean = F.try_divide("total_elapsed", "n_timed")
+    return hosts.read().withColumn("mean_elapsed", mean).drop("n_timed", "total_elapsed")

@@ -7,11 +7,14 @@ from newsloom.functions.dates import utc_date
 from newsloom.operators import review
 from newsloom.operators.keywords import label_by_english_keywords
 from newsloom.plans.sizing import spread
+from newsloom.plans.upsert import Upsert
 from newsloom.sources.lookups import Taxonomy
 from newsloom.sources.schemas import SCHEMAS
-from newsloom.sources.stored import StoredTable, Upsert, sum_by_keys
+from newsloom.sources.stored import StoredTable
 from newsloom.streaming.runner import Pace, read_stream, run_stream
 
+_DAILY = Upsert(["day", "predicted_label_name"], sums=["n_articles", "total_confidence"])
+
 
 def count_topics(spark: SparkSession, articles: str, topics: str, output: str, pace: Pace = Pace()) -> DataFrame:
     """Append keyword-labelled articles to the stored table `labelled` and keep `daily` counts per topic.
@@ -20,7 +23,7 @@ def count_topics(spark: SparkSession, articles: str, topics: str, output: str, p
     """
     taxonomy = Taxonomy.read(spark, topics)
     labelled = StoredTable(spark, f"{output}/labelled")
-    daily = StoredTable(spark, f"{output}/daily", Upsert(["day", "predicted_label_name"], sum_by_keys))
+    daily = StoredTable(spark, f"{output}/daily", _DAILY)
 
     def store(arrivals: DataFrame, batch: int) -> None:
         stored = labelled.add(label_by_english_keywords(spread(arrivals), taxonomy), batch)
@@ -43,7 +46,7 @@ def take_corrections(spark: SparkSession, reviews: str, topics: str, output: str
     Lines whose entry is not a topic number are set aside in the stored table `invalid`.
     """
     taxonomy = Taxonomy.read(spark, topics)
-    corrections = StoredTable(spark, f"{output}/corrections", Upsert(["id"], review.latest_corrections))
+    corrections = StoredTable(spark, f"{output}/corrections", review.LATEST_CORRECTION)
     invalid = StoredTable(spark, f"{output}/invalid")
 
     def store(lines: DataFrame, batch: int) -> None:

@@ -53,7 +53,9 @@ def test_the_training_set_unites_manual_and_confident_keyword_labels(spark, data
 def test_a_saved_model_scores_like_the_exact_optimum(spark, small):
     exact = ExactClassifier([row for row in plain.training_union(small.folder) if row["origin"] == "manual"])
     classified = queries.classify_with_saved_model(spark, small.folder)
-    assert_near_optimum(exact, corpus_texts(small.folder), tuples(classified, "row_id", "predicted_label_id", "prediction_confidence"))
+    assert_near_optimum(
+        exact, corpus_texts(small.folder), tuples(classified, "row_id", "predicted_label_id", "prediction_confidence")
+    )
 
 
 def test_saving_changes_nothing_and_fails_clearly(spark, tmp_path):
@@ -83,7 +85,9 @@ def test_multilingual_labels_fall_back_to_keywords(spark, small, tmp_path):
     inputs = paths(small, "regional_articles", "manual_labels", "topics")
     labelled = multilingual.label_multilingual(spark, *inputs, str(tmp_path))
     exact = ExactClassifier(plain.training_union(small.folder))
-    assert_near_optimum(exact, corpus_texts(small.folder), tuples(labelled, "row_id", "model_label_id", "model_confidence"))
+    assert_near_optimum(
+        exact, corpus_texts(small.folder), tuples(labelled, "row_id", "model_label_id", "model_confidence")
+    )
     topics = stored(small.folder, "topics")
     for row in records(labelled):
         scores = plain.keyword_scores(row, topics)
@@ -148,7 +152,10 @@ def test_retraining_continues_after_a_stop_and_matches_exact_fits(spark, tiny, t
     base, texts, earlier = plain.training_union(tiny.folder), list(corpus_texts(tiny.folder).values()), None
     for number, cycle in enumerate(cycles):
         reviewed = [
-            {"text": plain.normalize(plain.article_text(row), row["language_code"]), "label": typed(row["manual_label"])}
+            {
+                "text": plain.normalize(plain.article_text(row), row["language_code"]),
+                "label": typed(row["manual_label"]),
+            }
             for row in stored(tiny.folder, "reviews")
             if row["review_round"] <= number and typed(row["manual_label"]) is not None
         ]
@@ -166,11 +173,17 @@ def test_english_labelling_trains_on_reviews_and_confident_keywords(spark, tiny,
     inputs = paths(tiny, "world_articles", "topics", "languages")
     labelled = label_english(spark, *inputs, str(tmp_path), tiny.path("reviews"))
     rows = records(labelled)
-    examples = [{"text": plain.article_text(row), "label": row["keyword_label_id"]} for row in rows if row["keyword_confidence"] >= 0.6]
+    examples = [
+        {"text": plain.article_text(row), "label": row["keyword_label_id"]}
+        for row in rows
+        if row["keyword_confidence"] >= 0.6
+    ]
     for line in stored(tiny.folder, "reviews"):
         if line["shown_label"] in range(6):
             correction = typed(line["corrected_topic"])
-            examples.append({"text": line["title"] or "", "label": line["shown_label"] if correction is None else correction})
+            examples.append(
+                {"text": line["title"] or "", "label": line["shown_label"] if correction is None else correction}
+            )
     exact = ExactClassifier(examples, tiny.languages().stop_words["en"])
     predictions = tuples(labelled, "row_id", "ml_predicted_label_id", "ml_prediction_confidence")
     assert_near_optimum(exact, {row["row_id"]: plain.article_text(row) for row in rows}, predictions)
@@ -182,6 +195,8 @@ def test_english_labelling_trains_on_reviews_and_confident_keywords(spark, tiny,
 
 @pytest.mark.parametrize("reviews", ["absent", "manual_labels"])
 def test_english_labelling_keeps_its_first_stage_without_reviews(spark, tiny, tmp_path, reviews):
-    labelled = label_english(spark, *paths(tiny, "world_articles", "topics", "languages"), str(tmp_path), tiny.path(reviews))
+    labelled = label_english(
+        spark, *paths(tiny, "world_articles", "topics", "languages"), str(tmp_path), tiny.path(reviews)
+    )
     assert labelled.columns[-1] == "keyword_hits"
     assert {path.name for path in tmp_path.iterdir()} == {"keyword_labelled.parquet", "reports"}

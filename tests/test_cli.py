@@ -23,7 +23,8 @@ def test_options_take_the_types_of_the_parameters():
 def test_jobs_hand_over_through_csv(spark, tiny, tmp_path):
     articles = f"{tmp_path}/articles.csv"
     assert cli.main(["convert-articles", "--articles", tiny.path("world_articles"), "--target", articles]) == 0
-    assert cli.main(["infer-years", "--articles", "gone.csv", articles, "--output", str(tmp_path), "--date-col", "published", "--repair"]) == 0
+    options = ["--output", str(tmp_path), "--date-col", "published", "--repair"]
+    assert cli.main(["infer-years", "--articles", "gone.csv", articles, *options]) == 0
     dated = read_table(spark, f"{tmp_path}/dated.parquet")
     assert dated.count() == tiny.table("world_articles").count()
     assert dated.where("year_method = 'existing' AND year NOT BETWEEN 2010 AND 2030").isEmpty()

@@ -22,7 +22,10 @@ def every_article(data_dir):
     """All search and feed articles, earliest first."""
     from_feeds = [row | {"payload_id": row["fetch_id"]} for row in plain.feed_articles(data_dir)]
     stamp = {"collected_at": datetime(2025, 11, 20, tzinfo=UTC)}
-    rows = [{name: row.get(name) for name in ARTICLE_COLUMNS} | stamp for row in [*plain.search_articles(data_dir), *from_feeds]]
+    rows = [
+        {name: row.get(name) for name in ARTICLE_COLUMNS} | stamp
+        for row in [*plain.search_articles(data_dir), *from_feeds]
+    ]
     return sorted(rows, key=identity)
 
 
@@ -41,7 +44,9 @@ def test_combined_sources_hold_the_earliest_article_of_each_title(spark, data_di
 
 
 def test_a_collection_fills_every_slot_and_keeps_first_titles(spark, data_dir):
-    candidates = {identity(row): row for row in every_article(data_dir) if row["source"] == "search" or row["position"] <= 10}
+    candidates = {
+        identity(row): row for row in every_article(data_dir) if row["source"] == "search" or row["position"] <= 10
+    }
     gathered = sorted(records(queries.collect_corpus(spark, data_dir)), key=identity)
     assert sorted(row["slot"] for row in gathered) == sorted(set(map(slot, candidates.values())))
     seen = {None}
@@ -68,7 +73,8 @@ def test_a_collection_can_be_narrowed_and_writes_its_files(spark, small, tmp_pat
     assert read_table(spark, f"{tmp_path}/feed.csv").count() == 0
     assert read_table(spark, f"{tmp_path}/combined_20251120_000000.csv").count() == len({row["title"] for row in rows})
     assert read_table(spark, f"{tmp_path}/clean.csv").count() == n_kept
-    assert [row["n_articles"] for row in report(spark, tmp_path, "collection") if row["level"] == "total"] == [str(n_kept)]
+    (total,) = [row for row in report(spark, tmp_path, "collection") if row["level"] == "total"]
+    assert int(total["n_articles"]) == n_kept
 
 
 def test_a_stopped_collection_resumes_without_loss_or_repeats(spark, small, tmp_path, monkeypatch):
@@ -133,3 +139,11 @@ def test_an_empty_title_is_a_story_and_a_null_one_is_not(spark):
     articles = table(spark, "country string, title string, url string", ("A", "", None), ("A", None, None))
     assert tuples(coverage.approx_distinct_stories(articles)) == [("country", "A", 2, 1, 0), ("total", "all", 2, 1, 0)]
     assert tuples(coverage.approx_distinct_stories(articles.limit(0))) == [("total", "all", 0, 0, 0)]
+
+
+def test_repeats_and_order_leave_the_estimates_unchanged(spark):
+    stories = spark.range(30_000, numPartitions=1).selectExpr("'A' AS country", "hex(id) AS title", "bin(id) AS url")
+    repeated = stories.union(stories.limit(9_000)).orderBy(F.hash("url")).repartition(3)
+    assert tuples(coverage.approx_distinct_stories(stories).drop("n_articles")) == tuples(
+        coverage.approx_distinct_stories(repeated).drop("n_articles")
+    )

@@ -38,7 +38,9 @@ def test_every_description_is_encoded(spark, data_dir, tokenizer_file):
 
 def test_special_strings_are_text_and_long_texts_keep_their_end_mark(spark, tokenizer_file):
     texts = table(spark, "text string", (None,), ("<|endoftext|>",))
-    empty, special = records(encode_tokens(texts, "text", tokenizer_file, start_id=-1, end_id=-2, pad_id=-3, max_length=4))
+    empty, special = records(
+        encode_tokens(texts, "text", tokenizer_file, start_id=-1, end_id=-2, pad_id=-3, max_length=4)
+    )
     assert (empty["input_ids"], empty["attention_mask"]) == ([-1, -2, -3, -3], [1, 1, 0, 0])
     assert special["input_ids"][-1] == -2 and 49407 not in special["input_ids"]
 
@@ -53,11 +55,17 @@ def test_any_scorer_can_be_supplied(spark, taxonomy):
 
 
 def test_the_head_keeps_up_with_nearest_class_means(spark, small, tmp_path):
-    rows = records(jobs.train_encoder_head(spark, small.path("world_articles"), small.path("model_outputs"), str(tmp_path)))
+    rows = records(
+        jobs.train_encoder_head(spark, small.path("world_articles"), small.path("model_outputs"), str(tmp_path))
+    )
     vectors = complete_embeddings(small.folder)
     train, test = ([row for row in rows if row["split"] == name] for name in ("train", "test"))
-    means = np.array([np.mean([vectors[row["row_id"]] for row in train if row["label"] == label], axis=0) for label in range(6)])
-    by_means = np.mean([np.linalg.norm(means - vectors[row["row_id"]], axis=1).argmin() == row["label"] for row in test])
+    means = np.array(
+        [np.mean([vectors[row["row_id"]] for row in train if row["label"] == label], axis=0) for label in range(6)]
+    )
+    by_means = np.mean(
+        [np.linalg.norm(means - vectors[row["row_id"]], axis=1).argmin() == row["label"] for row in test]
+    )
     assert len(test) == -(-15 * len(rows) // 100)
     assert np.mean([row["prediction"] == row["label"] for row in test]) > by_means - 0.03
     assert len(report(spark, tmp_path, "confusion_matrix")) == 6
@@ -108,9 +116,13 @@ def test_fine_tuning_learns_in_the_last_layers_only_and_resumes(spark, small, pr
     predictions = tuples(tested, "row_id", "label", "prediction")
     assert np.mean([label == prediction for _, label, prediction in predictions]) > 0.65
 
-    before, after = load_model(spark, TextEncoder, pretrained), load_model(spark, EncoderClassifier, f"{tmp_path}/model.json")
+    before, after = load_model(spark, TextEncoder, pretrained), load_model(
+        spark, EncoderClassifier, f"{tmp_path}/model.json"
+    )
     assert np.array_equal(after.frozen.layers, before.layers[:2])
-    assert not any(np.allclose(tuned, original) for tuned, original in zip(after.tuned.layers, before.layers[2:], strict=True))
+    assert not any(
+        np.allclose(tuned, original) for tuned, original in zip(after.tuned.layers, before.layers[2:], strict=True)
+    )
     assert after.tuned.f1 == max(float(row["validation_f1"]) for row in report(spark, tmp_path, "epochs"))
     assert tuples(after.predict(tested), "row_id", "label", "prediction") == predictions
 

@@ -20,11 +20,17 @@ COUNTS = np.array(
 
 
 def predictions(spark, *confidences):
-    return table(spark, "row_id int, prediction int, confidence double", *[(index, 0, value) for index, value in enumerate(confidences)])
+    return table(
+        spark,
+        "row_id int, prediction int, confidence double",
+        *[(index, 0, value) for index, value in enumerate(confidences)],
+    )
 
 
 def test_metrics_of_a_worked_example(spark):
-    examples = table(spark, "label int, prediction int", *[cell for cell in np.ndindex(6, 6) for _ in range(COUNTS[cell])])
+    examples = table(
+        spark, "label int, prediction int", *[cell for cell in np.ndindex(6, 6) for _ in range(COUNTS[cell])]
+    )
     expected = (3340, 0.802395, 0.802765, 0.802395, 0.802465)
     assert tuple(evaluation.weighted_metrics(examples).first()) == pytest.approx(expected, abs=1e-6)
     rates = np.array(tuples(evaluation.confusion_rates(evaluation.confusion_matrix(examples))))[:, 1:]
@@ -64,13 +70,23 @@ def test_the_area_is_the_share_of_pairs_in_order(spark):
 
 def test_bands_and_levels_differ_at_their_edges(spark):
     edges = predictions(spark, 0.0, 0.4, 0.6, 0.8, 1.5)
-    assert dict(tuples(confidence.confidence_bands(edges), "band", "n")) == {"low": 1, "medium": 1, "high": 2, "very_high": 1}
+    assert dict(tuples(confidence.confidence_bands(edges), "band", "n")) == {
+        "low": 1,
+        "medium": 1,
+        "high": 2,
+        "very_high": 1,
+    }
     assert tuples(confidence.topic_band_crosstab(edges)) == [(0, 1, 1, 1, 0)]
 
 
 def test_equal_values_widen_the_histogram(spark):
-    assert tuples(confidence.confidence_histogram(predictions(spark, 0.5, 0.5), 2)) == [(0, 0.0, 0.5, 0), (1, 0.5, 1.0, 2)]
+    assert tuples(confidence.confidence_histogram(predictions(spark, 0.5, 0.5), 2)) == [
+        (0, 0.0, 0.5, 0),
+        (1, 0.5, 1.0, 2),
+    ]
 
 
 def test_whiskers_never_reach_into_the_box(spark):
-    assert tuples(confidence.confidence_quartiles(predictions(spark, 0.0, 0.0, 0.0, 1.0))) == [(0, 4, 0.0, 0.0, 0.25, 0.0, 0.25, 1)]
+    assert tuples(confidence.confidence_quartiles(predictions(spark, 0.0, 0.0, 0.0, 1.0))) == [
+        (0, 4, 0.0, 0.0, 0.25, 0.0, 0.25, 1),
+    ]

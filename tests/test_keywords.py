@@ -16,7 +16,9 @@ def scores(frame):
 
 
 def test_entries_count_as_listed_and_as_substrings(spark, taxonomy):
-    frame = articles(spark, ("OIL oil soil, opec", "en"), ("Party clinic", None), (None, "en"), ("x" * 50_000 + "army", "xx"))
+    frame = articles(
+        spark, ("OIL oil soil, opec", "en"), ("Party clinic", None), (None, "en"), ("x" * 50_000 + "army", "xx")
+    )
     assert scores(keywords.keyword_scores(frame, taxonomy)) == [
         [0, 1, 0, 0, 0, 0],
         [0, 0, 0, 2, 1, 1],
@@ -52,7 +54,9 @@ def test_keywords_overrule_only_doubtful_predictions(spark, taxonomy):
         "row_id int, title string, model_confidence double",
         *[(0, "oil", 0.5), (1, "nothing", 0.49), (2, "oil", 0.49), (3, "oil army bank", 0.49)],
     )
-    decided = keywords.keyword_fallback(keywords.keyword_scores(frame, taxonomy).withColumn("model_label_id", F.lit(9)), taxonomy)
+    decided = keywords.keyword_fallback(
+        keywords.keyword_scores(frame, taxonomy).withColumn("model_label_id", F.lit(9)), taxonomy
+    )
     assert tuples(decided, "row_id", "predicted_label_name", "prediction_confidence", "prediction_source") == [
         (0, None, 0.5, "ml_model"),
         (1, None, 0.49, "ml_model"),

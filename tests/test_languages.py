@@ -75,10 +75,13 @@ def test_statistics_round_halves_to_even(spark):
 
 def test_annotation_job_reads_the_first_input_and_recommends_a_model(spark, tiny, tmp_path):
     missing = str(tmp_path / "missing.csv")
-    annotated = jobs.annotate_languages(spark, [missing, tiny.path("regional_articles")], tiny.path("languages"), str(tmp_path))
+    annotated = jobs.annotate_languages(
+        spark, [missing, tiny.path("regional_articles")], tiny.path("languages"), str(tmp_path)
+    )
     assert annotated.columns[:-3] == tiny.table("regional_articles").columns
     assert [row["recommended"] for row in report(spark, tmp_path, "model_coverage")].count("true") == 1
-    assert tuples(languages.sample_by_language(annotated, 2, "French"), "language_code", "rank") == [("fr", 1), ("fr", 2)]
+    samples = languages.sample_by_language(annotated, 2, "French")
+    assert tuples(samples, "language_code", "rank") == [("fr", 1), ("fr", 2)]
     with pytest.raises(MissingInputError):
         jobs.annotate_languages(spark, [missing], tiny.path("languages"), str(tmp_path))
 

@@ -39,7 +39,9 @@ def test_a_recorded_web_is_followed_by_the_rules(spark, request, large):
         " ": (200, None, 200, None),
     }
     rows = [(url, target, 301, "ignored", 301, None) for url, target in redirects.items()]
-    web = RecordedWeb(table(spark, SCHEMAS["url_replies"], *rows, *[(url, None, *reply) for url, reply in pages.items()]))
+    web = RecordedWeb(
+        table(spark, SCHEMAS["url_replies"], *rows, *[(url, None, *reply) for url, reply in pages.items()])
+    )
     expected = {
         **{f"hop{n}": (200, True, "hop0", None) for n in range(31)},
         **dict.fromkeys(["hop31", "hop32", "hop40", "ping"], (None, False, None, "too_many_redirects")),
@@ -153,7 +155,9 @@ def test_feeds_are_polled_into_the_table_that_is_parsed(spark, tmp_path):
             raise requests.ConnectionError
         return 200, {"content-type": "text/xml"}, "<rss><item><title>Café</title></item></rss>"
 
-    listed = table(spark, "feed_name string, url string", ("Up", "https://up.example/"), ("Down", "https://down.example/"))
+    listed = table(
+        spark, "feed_name string, url string", ("Up", "https://up.example/"), ("Down", "https://down.example/")
+    )
     write_table(listed, f"{tmp_path}/feeds.csv")
     fetching.fetch_feeds(spark, f"{tmp_path}/feeds.csv", f"{tmp_path}/fetches", fake_web(answer))
     fetches = read_table(spark, f"{tmp_path}/fetches")

@@ -24,7 +24,12 @@ def without_rows(name, rows):
 
 def without_values(name, rows):
     filled = (rows.column_names[0], *ALWAYS_FILLED.get(name, ()))
-    return pa.table({field.name: rows[field.name] if field.name in filled else pa.nulls(len(rows), field.type) for field in rows.schema})
+    return pa.table(
+        {
+            field.name: rows[field.name] if field.name in filled else pa.nulls(len(rows), field.type)
+            for field in rows.schema
+        },
+    )
 
 
 @pytest.fixture(scope="module", params=[without_rows, without_values])

@@ -88,5 +88,7 @@ def without_fetch_time(rows):
 
 
 def test_stored_feeds_match_a_dom_reading(spark, data_dir):
-    assert_same_rows(records(queries.parse_feed_entries(spark, data_dir)), without_fetch_time(plain.feed_entries(data_dir)))
+    assert_same_rows(
+        records(queries.parse_feed_entries(spark, data_dir)), without_fetch_time(plain.feed_entries(data_dir))
+    )
     assert_same_rows(records(queries.feed_articles(spark, data_dir)), without_fetch_time(plain.feed_articles(data_dir)))

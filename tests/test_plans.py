@@ -19,7 +19,9 @@ N_ROWS = 30_000
 def skewed(spark):
     """Half of the rows share key 0, and a tenth have no key."""
     key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 10 != 1, F.col("id") % 1000)
-    return spark.range(N_ROWS).select(F.col("id").alias("row_id"), key.alias("key"), (F.hash("id") % 5000).alias("value"))
+    return spark.range(N_ROWS).select(
+        F.col("id").alias("row_id"), key.alias("key"), (F.hash("id") % 5000).alias("value")
+    )
 
 
 def largest_task(frame):
@@ -51,7 +53,12 @@ def test_banded_positions_equal_one_window_but_share_the_work(skewed):
 
 def test_quantiles_are_exact(spark):
     random = np.random.default_rng(1)
-    samples = {"smooth": random.normal(size=1001), "tied": random.integers(3, size=500) / 3, "one": [2.0], "two": [0.0, 1.0]}
+    samples = {
+        "smooth": random.normal(size=1001),
+        "tied": random.integers(3, size=500) / 3,
+        "one": [2.0],
+        "two": [0.0, 1.0],
+    }
     rows = [(name, float(value)) for name, values in samples.items() for value in values]
     shares = {"lowest": 0.0, "q1": 0.25, "median": 0.5, "odd": 0.6789, "highest": 1.0}
     found = exact_quantiles(table(spark, "name string, value double", *rows, ("one", None)), ["name"], "value", shares)
@@ -67,8 +74,13 @@ def test_long_top_lists_are_merged_in_stages(skewed, monkeypatch):
 
 
 def test_the_first_row_of_a_key_is_never_mixed_with_another(spark):
-    rows = table(spark, "`odd.name` string, key string, id int", ("late", "a", 2), (None, "a", 1), ("x", None, 4), ("y", None, 3))
-    assert tuples(ranking.first_per_key(rows, ["key"], ["id"], F.count("*").alias("n"))) == [(None, "a", 1, 2), ("y", None, 3, 2)]
+    rows = table(
+        spark, "`odd.name` string, key string, id int", ("late", "a", 2), (None, "a", 1), ("x", None, 4), ("y", None, 3)
+    )
+    assert tuples(ranking.first_per_key(rows, ["key"], ["id"], F.count("*").alias("n"))) == [
+        (None, "a", 1, 2),
+        ("y", None, 3, 2),
+    ]
 
 
 def test_arrays_are_summed_over_all_tasks(spark):

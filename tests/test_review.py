@@ -4,6 +4,7 @@ import pytest
 
 from newsloom.errors import InvalidInputError
 from newsloom.jobs import reviews as jobs
+from newsloom.jobs.multilingual import read_manual_examples
 from newsloom.operators import review
 from newsloom.queries import review as queries
 from newsloom.queries import sql
@@ -51,10 +52,24 @@ def test_the_stratified_queue_gives_each_topic_its_places(spark, data_dir):
 def test_stored_assignments_keep_the_last_valid_correction(spark, taxonomy, tmp_path):
     ids = ["007", "007", "7", None, "8"]
     initial = table(spark, "row_id int, id string, topic_id int", *[(row_id, own, 1) for row_id, own in enumerate(ids)])
-    first = table(spark, SHEET, (2, "007", "5.0"), (1, "007", "2"), (3, "007", " "), (4, "007", "7"), (5, None, "3"), (6, "x", "3"))
+    first = table(
+        spark,
+        SHEET,
+        (2, "007", "5.0"),
+        (1, "007", "2"),
+        (3, "007", " "),
+        (4, "007", "7"),
+        (5, None, "3"),
+        (6, "x", "3"),
+    )
 
     def update(reviews):
-        return [topic for _, topic in tuples(jobs.update_assignments(initial, reviews, taxonomy, str(tmp_path)), "row_id", "topic_id")]
+        return [
+            topic
+            for _, topic in tuples(
+                jobs.update_assignments(initial, reviews, taxonomy, str(tmp_path)), "row_id", "topic_id"
+            )
+        ]
 
     assert update(first) == update(first) == [5, 5, 1, 1, 1]
     assert [row["review_id"] for row in report(spark, tmp_path, "invalid_corrections")] == [4]
@@ -67,3 +82,12 @@ def test_merging_the_same_queue_again_adds_nothing(spark, small, tmp_path):
 
     assert merge() == merge()
     assert all(row["manual_label"].strip() for row in report(spark, tmp_path, "invalid_labels"))
+
+
+def test_a_queue_edited_in_a_spreadsheet_reaches_the_next_training_set(spark, tiny, tmp_path):
+    queue = tmp_path / "queue.csv"
+    queue.write_text("rank,title,description,manual_label\n1,Oil,found,1.0\n2,Unsure,,\n")
+    for _ in range(2):
+        jobs.merge_reviews(spark, tiny.path("manual_labels"), str(queue), str(tmp_path))
+    examples = tuples(read_manual_examples(spark, f"{tmp_path}/manual_set"), "text", "label")
+    assert Counter(examples) == Counter([*tuples(tiny.table("manual_labels"), "text", "label"), ("Oil found", 1)])

@@ -59,7 +59,9 @@ def test_draws_are_even_and_ignore_how_the_input_is_divided(spark, draw):
         assert share == pytest.approx(len(drawn) / 4, rel=0.3)
 
 
-@pytest.mark.parametrize(("sizes", "expected"), [([5, 5, 5], [3, 3, 3]), ([90, 9, 1], [9, 1, 0]), ([2, 1, 0], [2, 1, 0])])
+@pytest.mark.parametrize(
+    ("sizes", "expected"), [([5, 5, 5], [3, 3, 3]), ([90, 9, 1], [9, 1, 0]), ([2, 1, 0], [2, 1, 0])]
+)
 def test_proportional_places_go_by_size_then_by_class(spark, sizes, expected):
     drawn = counts(sampling.proportional_sample(labelled(spark, sizes), "label", 10), "label")
     assert [drawn[label,] for label in range(3)] == expected
@@ -105,7 +107,9 @@ def test_training_sets_hold_each_labelled_article_once(spark, data_dir, query, t
 
 def test_the_first_columns_with_values_are_used(spark):
     schema = "row_id int, topic_id int, label int, description string, title string"
-    articles = table(spark, schema, (1, None, 2, None, "kept"), (2, None, 9, "unlabelled", None), (3, None, 0, None, None))
+    articles = table(
+        spark, schema, (1, None, 2, None, "kept"), (2, None, 9, "unlabelled", None), (3, None, 0, None, None)
+    )
     assert tuples(training.labelled_examples(articles)) == [(1, "kept", 2), (3, "", 0)]
     for column, what in (("label", "label"), ("title", "text")):
         with pytest.raises(InvalidInputError, match=f"No usable {what}"):

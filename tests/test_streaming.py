@@ -54,11 +54,16 @@ def test_feed_ingest(small, interrupted):
     for article in sorted(plain.feed_articles(small.folder), key=lambda row: (row["fetch_id"], row["position"])):
         by_title.setdefault(article["title"], []).append(article)
     expected = [
-        {name: own[0][name] for name in ("title", "fetch_id", "position", "source_name", "country", "url", "published_at")}
+        {
+            name: own[0][name]
+            for name in ("title", "fetch_id", "position", "source_name", "country", "url", "published_at")
+        }
         | {"n_fetches": len({row["fetch_id"] for row in own}), "last_fetched_at": max(row["fetched_at"] for row in own)}
         for own in by_title.values()
     ]
-    assert_same_rows(interrupted(collection.ingest_feeds, "feed_fetches", "collector_settings", redeliver=True), expected)
+    assert_same_rows(
+        interrupted(collection.ingest_feeds, "feed_fetches", "collector_settings", redeliver=True), expected
+    )
 
 
 def test_search_coverage(small, interrupted):
@@ -79,5 +84,7 @@ def test_topic_counts(spark, small, interrupted, tmp_path):
 def test_corrections(spark, small, interrupted, tmp_path):
     assert_same_rows(interrupted(topics.take_corrections, "reviews", "topics"), stated(small, "stream_corrections"))
     lines = stated(small, "typed_reviews")
-    invalid = [(row["review_id"],) for row in lines if (row["corrected_topic"] or "").strip() and row["correction"] is None]
+    invalid = [
+        (row["review_id"],) for row in lines if (row["corrected_topic"] or "").strip() and row["correction"] is None
+    ]
     assert tuples(StoredTable(spark, f"{tmp_path}/invalid").read(), "review_id") == sorted(invalid)

@@ -6,9 +6,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from newsloom.errors import InvalidInputError, MissingInputError
+from newsloom.plans.upsert import Upsert
 from newsloom.sources import files, stored
 from newsloom.sources.run_log import append_metrics
-from newsloom.sources.stored import StoredTable, Upsert, sum_by_keys
+from newsloom.sources.stored import StoredTable
 from newsloom.sources.tables import read_articles, read_table, write_table
 from tests.helpers import Stop, assert_same_rows, records, stop_at_call, table, tuples
 
@@ -19,9 +20,13 @@ COUNTS = "key string, n bigint"
 @given(st.lists(st.text("a,\"'\\#\t\n\r\0 \xa0\ufeff\u2028\U0001f600", max_size=6), min_size=100, max_size=150))
 def test_any_text_survives_csv(spark, tmp_path_factory, texts):
     texts = [*texts, '""', "\r\n", "null", "first", "x" * 100_000, None]
-    frame = table(spark, "first string, row_id int, last string", *[(text, index, text) for index, text in enumerate(texts)])
+    frame = table(
+        spark, "first string, row_id int, last string", *[(text, index, text) for index, text in enumerate(texts)]
+    )
     restored = write_table(frame, f"{tmp_path_factory.mktemp('csv')}/texts.csv")
-    assert tuples(restored, "row_id", "first", "last") == [(index, text or None, text or None) for index, text in enumerate(texts)]
+    assert tuples(restored, "row_id", "first", "last") == [
+        (index, text or None, text or None) for index, text in enumerate(texts)
+    ]
 
 
 def test_declared_types_survive_csv(spark, tmp_path):
@@ -40,7 +45,10 @@ def test_declared_types_survive_csv(spark, tmp_path):
 def test_a_spreadsheet_export_is_read_and_numbered(spark, tmp_path):
     path = tmp_path / "sheet.csv"
     path.write_bytes('\ufeffid,title,year\r\n007,"two\r\nlines",2019.0\r\n8,b,?\r\n'.encode())
-    assert tuples(read_articles(spark, str(path), ["id", "year"])) == [(0, "007", "two\r\nlines", 2019), (1, "8", "b", None)]
+    assert tuples(read_articles(spark, str(path), ["id", "year"])) == [
+        (0, "007", "two\r\nlines", 2019),
+        (1, "8", "b", None),
+    ]
 
 
 def test_missing_inputs_and_columns_fail_early(spark, tiny, tmp_path):
@@ -68,15 +76,15 @@ def test_the_run_log_keeps_earlier_rows(spark, tmp_path):
 
 @pytest.fixture
 def totals(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path), Upsert(["key"], sum_by_keys))
+    return StoredTable(spark, str(tmp_path), Upsert(["key"], sums=["n"]))
 
 
-def test_a_batch_is_taken_in_once(spark, totals):
+def test_a_batch_is_taken_in_once_and_any_reader_sees_combined_rows(spark, totals, tmp_path):
     with pytest.raises(MissingInputError):
         totals.read()
     for batch in (0, 0, "named", 1, "named", 0):
         totals.add(table(spark, COUNTS, ("a", 1), ("a", 1), (None, 5)), batch)
-    assert tuples(totals.read()) == [(None, 15), ("a", 6)]
+    assert tuples(read_table(spark, str(tmp_path))) == [(None, 15), ("a", 6)]
 
 
 def test_a_stop_before_publishing_changes_nothing(spark, totals, monkeypatch):

@@ -27,7 +27,12 @@ def test_terms_are_paired_within_a_text_after_stop_words_go(spark):
     texts = ["Oil, the x PRICE", "oil price e\u0301té_2", None, "price", "rare"]
     documents = table(spark, "row_id int, text string", *enumerate(texts)).coalesce(1)
     vocabulary = Vectorizer(max_features=4, max_df=0.4, min_df=1, pairs=True, stop_words=["the"]).fit(documents, "text")
-    assert list(zip(vocabulary.terms, vocabulary.df, strict=True)) == [("oil", 2), ("oil price", 2), ("price té_2", 1), ("rare", 1)]
+    assert list(zip(vocabulary.terms, vocabulary.df, strict=True)) == [
+        ("oil", 2),
+        ("oil price", 2),
+        ("price té_2", 1),
+        ("rare", 1),
+    ]
 
 
 def test_a_pass_equals_the_textbook_update(spark):
@@ -65,7 +70,10 @@ def test_discovered_topics_follow_the_unseen_labels(discovery):
     _, rows = discovery
     for row in rows:
         shares = row["topic_probs"]
-        assert sum(shares) == pytest.approx(1) and (row["topic_id"], row["topic_conf"]) == (np.argmax(shares), max(shares))
+        assert sum(shares) == pytest.approx(1) and (row["topic_id"], row["topic_conf"]) == (
+            np.argmax(shares),
+            max(shares),
+        )
     pairs = Counter((row["topic_id"], row["label"]) for row in rows if row["label"] in range(6))
     by_topic = sum(max(pairs[topic, label] for label in range(6)) for topic in range(6))
     overall = max(sum(pairs[topic, label] for topic in range(6)) for label in range(6))
@@ -105,7 +113,9 @@ def test_a_later_run_scores_alike_and_applies_any_corrections(spark, small, disc
         latest = run_sql(small.folder, sql.statement("stream_corrections")).to_pylist()
         corrections = {row["id"]: row["topic_id"] for row in latest}
         assert {"?", "7"} <= {row["corrected_topic"] for row in report(spark, tmp_path, "invalid_corrections")}
-    expected = [(row["row_id"], row["topic_id"], row["topic_conf"], corrections.get(row["id"], row["topic_id"])) for row in rows]
+    expected = [
+        (row["row_id"], row["topic_id"], row["topic_conf"], corrections.get(row["id"], row["topic_id"])) for row in rows
+    ]
     assert tuples(assigned, "row_id", "model_topic_id", "topic_conf", "topic_id") == sorted(expected)
 
 
@@ -113,6 +123,10 @@ def test_selection_fails_without_columns_or_english_rows(spark, tiny, tmp_path):
     with pytest.raises(InvalidInputError, match="'id'"):
         jobs.EnglishSelection().read(spark, tiny.path("regional_articles"))
     with pytest.raises(InvalidInputError, match="No English"):
-        jobs.EnglishSelection("title", strict_english=True, english_min_words=999).read(spark, tiny.path("world_articles"))
+        jobs.EnglishSelection("title", strict_english=True, english_min_words=999).read(
+            spark, tiny.path("world_articles")
+        )
     with pytest.raises(MissingInputError, match="No saved model"):
-        jobs.assign_corrected_topics(spark, tiny.path("world_articles"), tiny.path("topics"), f"{tmp_path}/no.json", str(tmp_path))
+        jobs.assign_corrected_topics(
+            spark, tiny.path("world_articles"), tiny.path("topics"), f"{tmp_path}/no.json", str(tmp_path)
+        )

@@ -72,8 +72,9 @@ def test_years_turn_at_midnight_utc(spark):
 
 def test_phrases_point_to_years(spark):
     rows = [(index, phrase, COLLECTED) for index, phrase in enumerate(PHRASES)] + [(99, "in 2019", None)]
-    found = years.with_relative_year(table(spark, "row_id int, title string, collected_at timestamp", *rows))
-    assert [row[1:] for row in tuples(found, "row_id", "title", "relative_year")] == [*PHRASES.items(), ("in 2019", None)]
+    frame = table(spark, "row_id int, title string, collected_at timestamp", *rows)
+    found = tuples(frame, "row_id", "title", years.year_from_phrases(frame).alias("year"))
+    assert [row[1:] for row in found] == [*PHRASES.items(), ("in 2019", None)]
 
 
 @pytest.fixture
