@@ -3,21 +3,28 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.errors import InvalidInputError
 from newsloom.functions.literals import literal, lookup
 from newsloom.functions.scores import best_position
 from newsloom.models.features import TermMatrix
-from newsloom.plans.sizing import collect_small
+from newsloom.plans.sizing import collect_small, small_frame
+from newsloom.plans.staging import cached
 
 # Every solver step is a Spark job. With fewer rows per task, scheduling outweighs the arithmetic;
 # with more, a task's cached block grows unwieldy.
 _MIN_TASK_EXAMPLES, _MAX_TASK_EXAMPLES = 8_000, 200_000
+# The floor under each feature's variance, in units of the penalty: about one over the loss's curvature.
+_BALLAST_PER_PENALTY = 30
+_BALLAST_WEIGHT = 1e-12
 
 
 def class_sizes(examples: DataFrame) -> dict[int, int]:
@@ -87,5 +94,48 @@ def fit_softmax(
     )
     n_examples, cores = sum(sizes.values()), examples.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(min(cores, n_examples / _MIN_TASK_EXAMPLES), n_examples / _MAX_TASK_EXAMPLES)
-    fitted = solver.fit(instances.repartition(math.ceil(n_tasks)))
-    return SoftmaxWeights(labels, fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray())
+
+    def solve(rows: DataFrame) -> SoftmaxWeights:
+        fitted = solver.fit(rows.repartition(math.ceil(n_tasks)))
+        return SoftmaxWeights(labels, fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray())
+
+    if standardize:
+        return solve(instances)
+    with cached(instances):
+        ballast = _Ballast.for_instances(instances)
+        weights = solve(instances.union(ballast.row(examples.sparkSession, penalty * n_examples)))
+        return weights if ballast.is_idle(weights) else solve(instances)
+
+
+@dataclass(frozen=True)
+class _Ballast:
+    """One extra example that makes the solver converge several times sooner without moving its optimum.
+
+    Spark ML always solves on features divided by their deviation, which makes an unstandardised penalty
+    on rare features extremely steep. A nearly weightless row of huge values puts a floor under every
+    deviation. Its signs point towards one class, so the fit gets it right with certainty, and it adds
+    nothing to the loss or the gradient.
+    """
+
+    label: int
+    signs: np.ndarray
+
+    @classmethod
+    def for_instances(cls, instances: DataFrame) -> Self:
+        by_class = instances.groupBy("label").agg(Summarizer.mean(F.col("features")))
+        means = np.array([mean.toArray() for _, mean in sorted(collect_small(by_class, "classes"))])
+        contrasts = means - means.mean(axis=0)
+        label = int(np.abs(contrasts).sum(axis=1).argmax())
+        return cls(label, np.where(contrasts[label] > 0, 1, -1))
+
+    def row(self, spark: SparkSession, total_penalty: float) -> DataFrame:
+        size = math.sqrt(_BALLAST_PER_PENALTY * total_penalty / _BALLAST_WEIGHT)
+        values = [(float(self.label), _BALLAST_WEIGHT, (size * self.signs).tolist())]
+        row = small_frame(spark, values, "label double, weight double, features array<double>")
+        return row.withColumn("features", array_to_vector(F.col("features")))
+
+    def is_idle(self, weights: SoftmaxWeights) -> bool:
+        """Whether the row is classified rightly by a clear margin, and so had no say in the result."""
+        scores = weights.coefficients @ self.signs
+        margin = scores[self.label] - np.delete(scores, self.label).max()
+        return margin > 0.01 * np.abs(weights.coefficients[self.label]).sum()

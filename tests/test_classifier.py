@@ -81,6 +81,18 @@ def test_degenerate_training_sets(spark):
         ClassifierTrainer().fit(table(spark, EXAMPLES))
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_labels_that_the_text_cannot_explain_still_reach_the_optimum(spark, seed):
+    random = np.random.default_rng(seed)
+    texts = {index: " ".join(random.choice(["aa", "bb", "cc"][: seed + 1], index % 3)) for index in range(24)}
+    labels = (np.arange(24) // 3 % 4 if seed == 0 else random.integers(4, size=24)).tolist()
+    examples = table(spark, f"row_id int, {EXAMPLES}", *zip(texts, texts.values(), labels, strict=True))
+    predicted = ClassifierTrainer().fit(examples).predict(examples)
+    assert_near_optimum(
+        ExactClassifier(records(examples)), texts, tuples(predicted, "row_id", "prediction", "confidence")
+    )
+
+
 def test_multilingual_labels_fall_back_to_keywords(spark, small, tmp_path):
     inputs = paths(small, "regional_articles", "manual_labels", "topics")
     labelled = multilingual.label_multilingual(spark, *inputs, str(tmp_path))
