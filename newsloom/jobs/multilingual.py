@@ -23,10 +23,6 @@ from newsloom.sources.tables import read_articles, write_reports, write_sheet, w
 
 MODEL_NAME = "tfidf-multilingual"
 SWEPT_THRESHOLDS = (40, 50, 60)
-_QUEUE_COLUMNS = (
-    *("rank", "reason", "row_id", "language_code", "title", "description", "predicted_label_name"),
-    *("prediction_confidence", "prediction_source", "old_label", "url", "manual_label", "review_notes"),
-)
 
 
 @dataclass(frozen=True)
@@ -126,13 +122,17 @@ def _predict_hybrid(inputs: LabellingInputs, model: TextClassifier, threshold: f
 
 
 def _write_queue(labelled: DataFrame, language_col: str, strategy: str, path: str) -> None:
-    predictions = labelled.withColumns(
-        {"prediction": F.col("predicted_label_id"), "confidence": F.col("prediction_confidence")}
+    predictions = labelled.select(
+        "row_id",
+        "probs",
+        F.col("predicted_label_id").alias("prediction"),
+        "predicted_label_name",
+        F.col("prediction_confidence").alias("confidence"),
+        "prediction_source",
+        "old_label",
     )
-    if language_col in labelled.columns:
-        predictions = predictions.withColumn("language_code", F.col(language_col))
     queue = review.review_queue(predictions, strategy=strategy)
-    write_sheet(queue.select(*[name for name in _QUEUE_COLUMNS if name in queue.columns]), path, ["rank"])
+    write_sheet(review.queue_sheet(queue, labelled, language_col), path, ["rank"])
 
 
 def _log_run(

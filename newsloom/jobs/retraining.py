@@ -11,12 +11,10 @@ from newsloom.models.storage import save_model
 from newsloom.operators import review, training
 from newsloom.operators.keywords import FALLBACK_BELOW
 from newsloom.operators.training import KEYWORD_THRESHOLD, REVIEW
-from newsloom.plans.joins import with_details
 from newsloom.plans.sizing import collect_small
 from newsloom.plans.staging import materialize, run_together
 from newsloom.sources import files
 from newsloom.sources.files import Paths
-from newsloom.sources.schemas import optional_column
 from newsloom.sources.tables import read_articles, read_declared, write_sheet, write_table
 
 _PREDICTIONS = "row_id bigint, prediction int, confidence double"
@@ -72,13 +70,8 @@ def _run_cycle(inputs: LabellingInputs, base: DataFrame, returned: DataFrame, cy
     predictions = write_table(
         inputs.predict(model).select("row_id", "prediction", "confidence"), f"{folder}/predictions.parquet"
     )
-    details = inputs.corpus.select(
-        "row_id",
-        optional_column(inputs.corpus, inputs.language_col).alias("language_code"),
-        *[optional_column(inputs.corpus, name).alias(name) for name in ("title", "description", "url")],
-    )
     queue = review.review_queue(predictions.withColumn("predicted_label_name", inputs.taxonomy.name_of("prediction")))
-    write_sheet(with_details(queue, details), f"{folder}/review_queue.csv", ["rank"])
+    write_sheet(review.queue_sheet(queue, inputs.corpus, inputs.language_col), f"{folder}/review_queue.csv", ["rank"])
 
     # Written last: its presence marks the cycle as finished.
     sizes = examples.agg(

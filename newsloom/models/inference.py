@@ -2,10 +2,12 @@
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from pathlib import PurePosixPath
 
 import numpy as np
+from pyspark import SparkFiles
 from pyspark.ml.functions import predict_batch_udf
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
@@ -13,11 +15,15 @@ from newsloom.functions.keywords import DEFAULT_LANGUAGE, KeywordCounter, TopicK
 from newsloom.functions.labels import N_CLASSES
 from newsloom.functions.scores import best_position, softmax
 from newsloom.functions.text import or_empty
+from newsloom.models.tokens import MAX_LENGTH, load_tokenizer
+from newsloom.sources import files
 from newsloom.sources.lookups import Taxonomy
 
 # Turns a batch of texts into a matrix with a row of logits for each.
 Scorer = Callable[[Sequence[str]], np.ndarray]
 
+_ENCODING_FIELDS = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
+
 
 def score_texts(
     frame: DataFrame,
@@ -62,3 +68,39 @@ def keyword_scorer(taxonomy: Taxonomy, n_classes: int = N_CLASSES) -> Callable[[
 def _load_keyword_scorer(keywords: TopicKeywords) -> Scorer:
     count = KeywordCounter(keywords)
     return lambda texts: count([text.lower() for text in texts])
+
+
+def onnx_scorer(
+    spark: SparkSession, model_file: str, tokenizer_file: str, max_length: int = MAX_LENGTH
+) -> Callable[[], Scorer]:
+    """A loader for a text classifier exported to ONNX, such as a fine-tuned transformer.
+
+    The model takes `input_ids` and, if it wants them, `attention_mask` and `token_type_ids`; its first
+    output must be the logits. The tokenizer adds its own special tokens.
+    """
+    spark.sparkContext.addFile(model_file)
+    model_name = PurePosixPath(model_file).name
+    definition = spark.sparkContext.broadcast(files.read_text(spark, tokenizer_file))
+
+    def load() -> Scorer:
+        import onnxruntime
+
+        options = onnxruntime.SessionOptions()
+        # Spark already runs a task on every core.
+        options.intra_op_num_threads = 1
+        session = onnxruntime.InferenceSession(SparkFiles.get(model_name), options)
+        tokenizer = load_tokenizer(definition.value)
+        tokenizer.enable_truncation(max_length)
+        tokenizer.enable_padding(**{**(tokenizer.padding or {}), "length": None})
+
+        def score(texts: Sequence[str]) -> np.ndarray:
+            encodings = tokenizer.encode_batch(texts)
+            inputs = {
+                wanted.name: np.array([getattr(own, _ENCODING_FIELDS[wanted.name]) for own in encodings], np.int64)
+                for wanted in session.get_inputs()
+            }
+            return session.run(None, inputs)[0]
+
+        return score
+
+    return load

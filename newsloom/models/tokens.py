@@ -15,6 +15,14 @@ from newsloom.sources import files
 MAX_LENGTH = 512
 
 
+def load_tokenizer(definition: str) -> Tokenizer:
+    """A single-threaded tokenizer for use inside a task, for which special strings in a text are plain text."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
     return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
@@ -28,7 +36,7 @@ def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
 
 
 def subword_ids(spark: SparkSession, text: Column | str, tokenizer_file: str, by_word: bool = False) -> Column:
-    """All subword ids of a text, by the rules of a `tokenizers` JSON file. Special strings are plain text.
+    """All subword ids of a text, by the rules of a `tokenizers` JSON file.
 
     `by_word` encodes each distinct word of a batch only once. That is several times faster, and gives
     the same ids for a vocabulary that drops white space and never merges across it.
@@ -37,10 +45,7 @@ def subword_ids(spark: SparkSession, text: Column | str, tokenizer_file: str, by
 
     @F.arrow_udf("array<int>")
     def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.encode_special_tokens = True
+        tokenizer = load_tokenizer(definition.value)
         tokenizer.no_padding()
         tokenizer.no_truncation()
         for texts in batches:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.shares import percentage
 from newsloom.functions.text import has_content, or_empty
 from newsloom.plans.joins import lookup_join
-from newsloom.plans.ranking import top_rows
+from newsloom.plans.ranking import leading_rows, top_rows
 from newsloom.sources.schemas import optional_column
 from newsloom.sources.web import FIRST_ERROR_STATUS, Transport
 
@@ -19,7 +19,7 @@ def distinct_urls(articles: DataFrame, limit: int | None = None) -> DataFrame:
     urls = articles.groupBy(or_empty("url").alias("url")).agg(
         F.min("row_id").alias("first_row_id"), F.count("*").alias("n_articles")
     )
-    return urls if limit is None else urls.orderBy("first_row_id").limit(limit)
+    return urls if limit is None else leading_rows(urls, ["first_row_id"], limit)
 
 
 def probe_urls(urls: DataFrame, transport: Transport) -> DataFrame:

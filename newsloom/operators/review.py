@@ -13,7 +13,7 @@ from newsloom.functions.text import has_content, or_empty
 from newsloom.operators.cleaning import article_text
 from newsloom.operators.sampling import SEED, proportional_sample, random_rows
 from newsloom.operators.training import REVIEW
-from newsloom.plans.joins import lookup_join
+from newsloom.plans.joins import lookup_join, with_details
 from newsloom.plans.ranking import top_rows
 from newsloom.plans.upsert import Upsert
 from newsloom.sources.lookups import Taxonomy
@@ -78,7 +78,8 @@ def review_queue(
         queue = smallest_margin(predictions, n)
     else:
         places = n if disputed is None else n - disputed.count()
-        queue = proportional_sample(predictions, "predicted_label_name", places, seed=seed)
+        named = predictions.dropna(subset=["predicted_label_name"])
+        queue = proportional_sample(named, "prediction", places, name_col="predicted_label_name", seed=seed)
     queue = queue.withColumn("reason", F.lit(STRATEGIES[strategy]))
 
     if disputed is not None:
@@ -87,9 +88,20 @@ def review_queue(
     return queue.withColumns({"manual_label": F.lit(""), "review_notes": F.lit("")})
 
 
+def queue_sheet(queue: DataFrame, articles: DataFrame, language_col: str = "language") -> DataFrame:
+    """A `review_queue` as people get it: with each article's text and link, and the blank columns last."""
+    details = articles.select(
+        "row_id",
+        optional_column(articles, language_col).alias("language_code"),
+        *[optional_column(articles, name).alias(name) for name in ("title", "description", "url")],
+    )
+    verdict = queue.drop("rank", "reason", "row_id", "probs").columns
+    return with_details(queue, details).select("rank", "reason", *details.columns, *verdict)
+
+
 def draw_for_review(articles: DataFrame, n: int = SHEET_SIZE, *, seed: int = SEED) -> DataFrame:
     """`n` articles drawn with equal chances, numbered by `review_id`."""
-    return random_rows(articles, n, "review_id", seed=seed)
+    return with_details(random_rows(articles.select("row_id"), n, "review_id", seed=seed), articles)
 
 
 def topic_review_sheet(drawn: DataFrame, top_words: Sequence[str], id_col: str = "id") -> DataFrame:

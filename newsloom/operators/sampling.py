@@ -88,16 +88,16 @@ def cap_per_class(examples: DataFrame, cap: int, *, id_col: str = "row_id", seed
 
 
 def proportional_sample(
-    frame: DataFrame, class_col: str, n: int, *, id_col: str = "row_id", seed: int = SEED
+    frame: DataFrame, class_col: str, n: int, *, name_col: str | None = None, id_col: str = "row_id", seed: int = SEED
 ) -> DataFrame:
-    """Up to `n` random rows, shared among the classes by size but at least one each, ranked by class."""
+    """Up to `n` random rows, shared among the classes by size but at least one each, ranked by class name."""
 
     def quotas_for(sizes: ClassCounts) -> ClassCounts:
         total = sum(sizes.values())
         return {value: min(size, max(1, n * size // total)) for value, size in sizes.items()}
 
     drawn, _ = _draw_per_class(frame, class_col, quotas_for, id_col, seed)
-    return top_rows(drawn, [class_col, "draw_no"], n).drop("draw_no")
+    return top_rows(drawn, [name_col or class_col, class_col, "draw_no"], n).drop("draw_no")
 
 
 def held_out_quotas(sizes: ClassCounts, share: float) -> dict[int | str, int]:

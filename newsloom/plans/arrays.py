@@ -1,5 +1,6 @@
 """Summing one fixed-size array per task, which is how iterative models gather their statistics."""
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -10,8 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.arrow import lists_to_matrix, matrix_to_lists
+from newsloom.plans.sizing import likely_tasks
 
 _CHUNK_SIZE = 4096
+_MAX_ARRAYS_PER_SUM = 1_000
 
 
 def sum_over_tasks(
@@ -19,10 +22,10 @@ def sum_over_tasks(
 ) -> np.ndarray:
     """The sum of the arrays that `tally` makes from each task's rows.
 
-    The arrays are cut into chunks that a shuffle adds up, so only the one sum leaves the executors,
-    however many tasks there are.
+    The arrays are cut into chunks that a shuffle adds up, in two levels if there are many tasks, so
+    only the one sum leaves the executors.
     """
-    size = int(np.prod(shape))
+    size = math.prod(shape)
     n_chunks = size // _CHUNK_SIZE + 1
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -30,12 +33,12 @@ def sum_over_tasks(
         padded.reshape(-1)[:size] = tally(batches).ravel()
         yield pa.record_batch({"chunk": np.arange(n_chunks), "values": matrix_to_lists(padded)})
 
-    sums = (
-        frame.mapInArrow(chunks, "chunk bigint, values array<double>")
-        .groupBy("chunk")
-        .agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("values")))).alias("values"))
-        .toArrow()
-    )
+    added = Summarizer.sum(F.col("values")).alias("values")
+    parts = frame.mapInArrow(chunks, "chunk bigint, values array<double>")
+    parts = parts.withColumn("values", array_to_vector(F.col("values")))
+    if (tasks := likely_tasks(frame)) > _MAX_ARRAYS_PER_SUM:
+        parts = parts.withColumn("lane", F.spark_partition_id() % math.isqrt(tasks)).groupBy("chunk", "lane").agg(added)
+    sums = parts.groupBy("chunk").agg(added).withColumn("values", vector_to_array(F.col("values"))).toArrow()
     total = np.zeros((n_chunks, _CHUNK_SIZE))
     total[sums["chunk"].to_numpy()] = lists_to_matrix(sums["values"].combine_chunks(), _CHUNK_SIZE)
     return total.ravel()[:size].reshape(shape)

@@ -51,8 +51,11 @@ def _salted_join(
     if hot_keys is None:
         return rows.join(table, key, how)
 
+    # Equal keys of different types hash differently, so both sides hash the type that was sampled.
+    key_hash = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
+
     def with_salt_count(frame: DataFrame) -> DataFrame:
-        marked = frame.join(F.broadcast(hot_keys), F.xxhash64(key) == F.col("_key_hash"), "left")
+        marked = frame.join(F.broadcast(hot_keys), key_hash == F.col("_key_hash"), "left")
         return marked.fillna({"_salts": 1}).drop("_key_hash")
 
     dealt = with_salt_count(rows).withColumn("_salt", F.pmod(F.xxhash64(id_col), F.col("_salts")))

@@ -1,16 +1,17 @@
 """First rows, top rows, row numbers and running totals that never sort a whole group in one task."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.literals import literal
-from newsloom.plans.sizing import shuffle_width
+from newsloom.plans.sizing import likely_tasks, shuffle_width
 
 Order = Sequence[Column | str]
 
-_MAX_MERGED_ROWS = 5_000_000
+_MAX_MERGED_ROWS = 2_000_000
 # Bands reach their tasks by hash, so it takes several per task to even out the load.
 _BANDS_PER_TASK = 4
 
@@ -30,11 +31,12 @@ def first_per_key(frame: DataFrame, keys: Sequence[str], order: Order, *aggregat
 def leading_rows(frame: DataFrame, order: Order, n: int) -> DataFrame:
     """The first `n` rows in `order`.
 
-    Every task forwards its own best `n` to one place. Where that would be many rows in all, as for a
-    vocabulary on a wide cluster, a few tasks merge them first.
+    Every task forwards its own best `n` to one place. Where that would be many rows in all, the tasks
+    first merge their rows in lanes, as many as each lane has tasks.
     """
-    if n * shuffle_width(frame.sparkSession) > _MAX_MERGED_ROWS:
-        lanes = frame.withColumn("_lane", F.pmod(F.xxhash64(frame.columns[0]), F.lit(max(2, _MAX_MERGED_ROWS // n))))
+    tasks = likely_tasks(frame)
+    if n * tasks > _MAX_MERGED_ROWS:
+        lanes = frame.withColumn("_lane", F.spark_partition_id() % math.isqrt(tasks))
         frame = top_rows_per_group(lanes, ["_lane"], order, n, "_rank").drop("_lane", "_rank")
     return frame.orderBy(*order).limit(n)
 

@@ -13,6 +13,8 @@ from newsloom.errors import InvalidInputError
 MAX_LOOKUP_ROWS = 100_000
 # Below this much compressed input, starting another task costs more than it saves.
 _MIN_BYTES_PER_TASK = 512 * 1024
+# Stands in for inputs of unknown size, which Catalyst takes to be endless.
+_MOST_TASKS = 1_000_000
 
 
 def collect_small(frame: DataFrame, what: str, max_rows: int = MAX_LOOKUP_ROWS) -> list[Row]:
@@ -54,6 +56,14 @@ def shuffle_width(spark: SparkSession) -> int:
     return _sql_settings(spark).numShufflePartitions()
 
 
+def likely_tasks(frame: DataFrame) -> int:
+    """About how many tasks will compute a table: as many as its input files or a shuffle need."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    input_bytes = sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
+    by_size = min(input_bytes // _sql_settings(frame.sparkSession).filesMaxPartitionBytes(), _MOST_TASKS)
+    return max(by_size, shuffle_width(frame.sparkSession))
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Divide a small input among the cores before costly per-row work.
 

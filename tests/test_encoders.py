@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 from newsloom.jobs import encoders as jobs
 from newsloom.models import network
 from newsloom.models.encoder import EncoderClassifier, FineTuning, TextEncoder
-from newsloom.models.inference import score_texts
+from newsloom.models.inference import onnx_scorer, score_texts
 from newsloom.models.linear import softmax_rows
 from newsloom.models.storage import load_model
 from newsloom.models.tokens import encode_tokens
@@ -54,6 +54,31 @@ def test_any_scorer_can_be_supplied(spark, taxonomy):
     assert tuples(scored) == [(None, 0, "Economy", confidence), ("ab", 2, "Conflict", confidence)]
 
 
+def protobuf(*fields):
+    """A message from pairs of field number and value, for numbers and lengths below 128."""
+    return b"".join(
+        bytes([number << 3, value]) if isinstance(value, int) else bytes([number << 3 | 2, len(value)]) + value
+        for number, value in fields
+    )
+
+
+def test_an_exported_model_scores_truncated_and_padded_texts(spark, taxonomy, tokenizer_file, tmp_path):
+    pytest.importorskip("onnxruntime")
+
+    def whole_numbers(name):
+        return protobuf((1, name), (2, protobuf((1, protobuf((1, 7))))))
+
+    # A made-up model whose logits are the ids of a text's first six subwords.
+    node = protobuf((1, b"input_ids"), (1, b"attention_mask"), (2, b"logits"), (4, b"Mul"))
+    inputs = [(11, whole_numbers(name)) for name in (b"input_ids", b"attention_mask")]
+    graph = protobuf((1, node), (2, b"ids"), *inputs, (12, whole_numbers(b"logits")))
+    (tmp_path / "ids.onnx").write_bytes(protobuf((1, 8), (7, graph), (8, protobuf((2, 14)))))
+
+    texts = table(spark, "text string", ("a z",), ("a a a a y a z",)).coalesce(1)
+    load = onnx_scorer(spark, str(tmp_path / "ids.onnx"), tokenizer_file, max_length=6)
+    assert tuples(score_texts(texts, "text", load, taxonomy), "predicted_label_id") == [(1,), (4,)]
+
+
 def test_the_head_keeps_up_with_nearest_class_means(spark, small, tmp_path):
     rows = records(
         jobs.train_encoder_head(spark, small.path("world_articles"), small.path("model_outputs"), str(tmp_path))

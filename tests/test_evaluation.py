@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 
 from newsloom.operators import confidence, evaluation
-from tests.helpers import table, tuples
+from newsloom.queries import sql
+from newsloom.queries.confidence import approx_confidence_quantiles
+from tests.helpers import run_sql, table, tuples
 
 # A worked example: counts of true classes (rows) by predicted classes (columns).
 COUNTS = np.array(
@@ -90,3 +92,13 @@ def test_whiskers_never_reach_into_the_box(spark):
     assert tuples(confidence.confidence_quartiles(predictions(spark, 0.0, 0.0, 0.0, 1.0))) == [
         (0, 4, 0.0, 0.0, 0.25, 0.0, 0.25, 1),
     ]
+
+
+def test_estimated_percentiles_are_close_in_rank(spark, data_dir):
+    stated = run_sql(data_dir, sql.statement("stored_predictions")).to_pylist()
+    estimates = tuples(approx_confidence_quantiles(spark, data_dir))
+    assert len(estimates) == 30
+    for label, percentile, n, value in estimates:
+        own = sorted(row["confidence"] for row in stated if row["prediction"] == label)
+        positions = [position for position, found in enumerate(own, start=1) if found == value]
+        assert n == len(own) and min(abs(position - percentile * n / 100) for position in positions) <= n / 1000 + 1

@@ -31,7 +31,7 @@ def largest_task(frame):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_join_returns_what_a_plain_one_does(spark, skewed, without_broadcasts, how):
-    names = spark.range(0, 1000, 3).select(F.col("id").alias("key"), F.hex("id").alias("name"))
+    names = spark.range(0, 1000, 3).select(F.col("id").cast("int").alias("key"), F.hex("id").alias("name"))
     joined = lookup_join(skewed, names, "key", how, rows_per_salt=1000)
     assert tuples(joined) == tuples(skewed.join(names, "key", how), *joined.columns)
 
@@ -67,10 +67,11 @@ def test_quantiles_are_exact(spark):
     }
 
 
-def test_long_top_lists_are_merged_in_stages(skewed, monkeypatch):
-    monkeypatch.setattr(ranking, "_MAX_MERGED_ROWS", 4000)
+@pytest.mark.parametrize("n", [20, 1500])
+def test_long_top_lists_are_merged_in_stages(skewed, monkeypatch, n):
+    monkeypatch.setattr(ranking, "_MAX_MERGED_ROWS", 50)
     order = [F.desc("value"), "row_id"]
-    assert ranking.leading_rows(skewed, order, 1500).collect() == skewed.orderBy(*order).limit(1500).collect()
+    assert ranking.leading_rows(skewed, order, n).collect() == skewed.orderBy(*order).limit(n).collect()
 
 
 def test_the_first_row_of_a_key_is_never_mixed_with_another(spark):
@@ -83,7 +84,10 @@ def test_the_first_row_of_a_key_is_never_mixed_with_another(spark):
     ]
 
 
-def test_arrays_are_summed_over_all_tasks(spark):
+@pytest.mark.parametrize("arrays_per_sum", [1000, 2])
+def test_arrays_are_summed_over_all_tasks(spark, monkeypatch, arrays_per_sum):
+    monkeypatch.setattr("newsloom.plans.arrays._MAX_ARRAYS_PER_SUM", arrays_per_sum)
+
     def tally(batches):
         return sum((np.bincount(batch["id"].to_numpy() % 6000, minlength=6000) for batch in batches), np.zeros(6000))
 
