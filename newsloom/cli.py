@@ -3,6 +3,7 @@
 import argparse
 import dataclasses
 import inspect
+import logging
 import sys
 import types
 import typing
@@ -21,6 +22,7 @@ from newsloom.jobs import (
     languages,
     links,
     multilingual,
+    reports,
     retraining,
     reviews,
     topics,
@@ -52,7 +54,6 @@ COMMANDS = (
     collection.collect_corpus,
     collection.resume_collection,
     collection.merge_collection_runs,
-    collection.report_collection,
     corpus.convert_articles,
     links.check_links,
     links.keep_reachable_articles,
@@ -76,6 +77,11 @@ COMMANDS = (
     encoders.train_encoder_head,
     encoders.pretrain,
     encoders.finetune_encoder,
+    encoders.score_articles,
+    reports.report_collection,
+    reports.report_confidence,
+    reports.evaluate_scores,
+    reports.compare_corpora,
     ingest_feeds,
     track_search_coverage,
     track_link_health,
@@ -141,6 +147,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("newsloom").setLevel(logging.INFO)
     values = {parameter.name: _argument(parameter, vars(options)) for parameter in _parameters(options.job)}
     try:
         result = options.job(SparkSession.getActiveSession() or build_session(options.local_cores), **values)

@@ -144,11 +144,3 @@ def merge_collection_runs(spark: SparkSession, articles: Paths, output: str) ->
     corpus.add_each(collection.title_sightings(rows), collection.collection_quarter("last_collected_at"))
     corpus.compact()
     return corpus.read()
-
-
-def report_collection(spark: SparkSession, articles: Paths, output: str) -> DataFrame:
-    """Write and return the counts of a corpus in total, per source and per country."""
-    rows = read_table(spark, articles, ["source", "country", "year"])
-    report = materialize(coverage.collection_report(rows), "collection-report")
-    write_reports(spark, output, {"collection": lambda: report})
-    return report

@@ -1,4 +1,4 @@
-"""Training topic classifiers on top of text encoders, with held-out error analysis."""
+"""Training topic classifiers on top of text encoders, with held-out error analysis, and running them."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.labels import is_class
 from newsloom.functions.scores import is_finite_vector
+from newsloom.functions.text import TEXT_COLUMNS
 from newsloom.jobs.training_sets import CLASS_CAP
 from newsloom.models.encoder import FineTuning, TextEncoder, pretrain_encoder
 from newsloom.models.head import EMBEDDING_SIZE, train_head
+from newsloom.models.inference import onnx_scorer, score_texts
 from newsloom.models.storage import load_model, save_model
+from newsloom.models.tokens import MAX_LENGTH
 from newsloom.operators import evaluation
 from newsloom.operators.cleaning import article_text
 from newsloom.operators.sampling import SEED, TEST_SHARE, capped_split, stratified_split
 from newsloom.operators.training import labelled_examples
 from newsloom.plans.sizing import small_frame, spread
 from newsloom.plans.staging import materialize, run_together
+from newsloom.sources import files
 from newsloom.sources.files import Paths
 from newsloom.sources.lookups import Taxonomy
 from newsloom.sources.schemas import optional_column
@@ -36,7 +40,7 @@ def train_encoder_head(
     test_share: float = TEST_SHARE,
     seed: int = SEED,
 ) -> DataFrame:
-    """Train a classifier on stored embeddings, choose it on validation rows and judge it on test rows.
+    """Train a classifier on stored embeddings, choose it on validation rows and evaluate it on test rows.
 
     Writes `model.json`, `predictions.parquet` and the error analysis of the test rows, which names
     the classes if `topics` is given.
@@ -51,9 +55,8 @@ def train_encoder_head(
     save_model(spark, head, f"{output}/model.json")
     predictions = write_table(head.predict(split).drop("embedding"), f"{output}/predictions.parquet")
     texts = corpus.select("row_id", optional_column(corpus, "description").alias("text"))
-    _write_error_analysis(
-        _part(predictions, "test"), texts, Taxonomy.read(spark, topics) if topics else Taxonomy.numbered(), output
-    )
+    taxonomy = Taxonomy.read(spark, topics) if topics else Taxonomy.numbered()
+    _write_error_analysis(_part(predictions, "test"), texts, taxonomy, output)
     return predictions
 
 
@@ -106,6 +109,25 @@ def finetune_encoder(
     return predictions
 
 
+def score_articles(
+    spark: SparkSession,
+    articles: Paths,
+    topics: str,
+    model: str,
+    tokenizer: str,
+    output: str,
+    text_cols: Sequence[str] = TEXT_COLUMNS,
+    max_length: int = MAX_LENGTH,
+    batch_size: int = 32,
+) -> DataFrame:
+    """Label a corpus with an encoder that was exported to ONNX, and write it as `scored.parquet`."""
+    corpus = spread(read_articles(spark, articles, text_cols))
+    load_scorer = onnx_scorer(spark, files.first_existing(spark, model), tokenizer, max_length)
+    text = article_text(corpus, text_cols, skip_nulls=True)
+    scored = score_texts(corpus, text, load_scorer, Taxonomy.read(spark, topics), batch_size=batch_size)
+    return write_table(scored, f"{output}/scored.parquet")
+
+
 def _part(examples: DataFrame, split: str) -> DataFrame:
     return examples.where(F.col("split") == split)
 

@@ -15,7 +15,7 @@ from newsloom.operators.cleaning import normalized_article_text
 from newsloom.operators.evaluation import label_agreement
 from newsloom.operators.training import KEYWORD, KEYWORD_THRESHOLD, MANUAL
 from newsloom.plans.sizing import small_frame, spread
-from newsloom.plans.staging import materialize, run_together
+from newsloom.plans.staging import materialize, run_fits, run_together
 from newsloom.sources.files import Paths
 from newsloom.sources.lookups import Taxonomy
 from newsloom.sources.run_log import append_metrics
@@ -38,16 +38,14 @@ class LabellingInputs:
     def read(cls, spark: SparkSession, articles: Paths, manual_labels: str, topics: str, language_col: str) -> Self:
         """Open the three tables and check their columns."""
         manual = read_manual_examples(spark, manual_labels)
-        return cls(
-            spread(read_articles(spark, articles, ["title"])), manual, Taxonomy.read(spark, topics), language_col
-        )
+        corpus = spread(read_articles(spark, articles, ["title"]))
+        return cls(corpus, manual, Taxonomy.read(spark, topics), language_col)
 
     def training_set(self, keyword_threshold: float = KEYWORD_THRESHOLD) -> DataFrame:
         """The manual examples plus the articles that their keywords label confidently."""
         labelled = keywords.label_by_own_keywords(self.corpus, self.taxonomy, self.language_col, keyword_threshold)
-        return training.training_union(
-            self.manual, training.keyword_examples(labelled, keyword_threshold, self.language_col)
-        )
+        weak = training.keyword_examples(labelled, keyword_threshold, self.language_col)
+        return training.training_union(self.manual, weak)
 
     def predict(self, model: TextClassifier) -> DataFrame:
         """The corpus with a model's `probs`, `prediction` and `confidence`."""
@@ -140,9 +138,10 @@ def _log_run(
 ) -> None:
     in_sample = model.evaluate(examples)
     metrics = {"train_accuracy": in_sample.accuracy, "train_precision_weighted": in_sample.precision_weighted}
-    for summary in folds.where(F.col("n_test").isNull()).collect() if folds is not None else ():
-        metrics[f"cv_accuracy_{summary.fold}"] = summary.accuracy
-        metrics[f"cv_precision_{summary.fold}"] = summary.precision_weighted
+    if folds is not None:
+        for summary in folds.where(F.col("fold").isin("mean", "std")).take(2):
+            metrics[f"cv_accuracy_{summary.fold}"] = summary.accuracy
+            metrics[f"cv_precision_{summary.fold}"] = summary.precision_weighted
     append_metrics(spark, path, MODEL_NAME, metrics)
 
 
@@ -160,9 +159,8 @@ def cross_validate_classifier(
     inputs = LabellingInputs.read(spark, articles, manual_labels, topics, language_col)
     examples = materialize(inputs.training_set(keyword_threshold), "examples")
     trainer = ClassifierTrainer()
-    folds, model = run_together(
-        spark, [partial(trainer.cross_validate, examples, cv_folds), partial(trainer.fit, examples)]
-    )
+    fits = [partial(trainer.cross_validate, examples, cv_folds), partial(trainer.fit, examples)]
+    folds, model = run_fits(examples, fits)
     _log_run(spark, f"{output}/run_log.csv", model, examples, folds)
     return folds
 
@@ -186,7 +184,7 @@ def sweep_keyword_threshold(
         figures = predicted.agg(F.count_if(by_hand), F.count_if(~by_hand), F.avg(right), F.avg(F.when(by_hand, right)))
         return (percentage, *figures.first())
 
-    rows = run_together(spark, [partial(trial, percentage) for percentage in percentages])
+    rows = run_fits(widest, [partial(trial, percentage) for percentage in percentages])
     schema = "threshold_pct int, n_manual bigint, n_keyword bigint, train_accuracy double, manual_agreement double"
     return small_frame(spark, rows, schema)
 

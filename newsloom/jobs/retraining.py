@@ -12,7 +12,7 @@ from newsloom.operators import review, training
 from newsloom.operators.keywords import FALLBACK_BELOW
 from newsloom.operators.training import KEYWORD_THRESHOLD, REVIEW
 from newsloom.plans.sizing import collect_small
-from newsloom.plans.staging import materialize, run_together
+from newsloom.plans.staging import materialize, run_fits
 from newsloom.sources import files
 from newsloom.sources.files import Paths
 from newsloom.sources.tables import read_articles, read_declared, write_sheet, write_table
@@ -34,24 +34,19 @@ def retrain_on_reviews(
     """Train once without reviews and again after each `review_round`, and compare the cycles.
 
     Cycle N stores its extended manual set, model, predictions and next queue under `cycle-N`. Each
-    cycle's manual set is derived from the inputs afresh, so no review is added twice, unfinished
-    cycles run side by side, and after a stop only those are run again.
+    cycle's manual set is derived from the inputs afresh, so no review is added twice, and after a stop
+    only the unfinished cycles are run again.
     """
     inputs = LabellingInputs.read(spark, articles, manual_labels, topics, language_col)
     returned = read_articles(spark, reviews, ["review_round", "manual_label"], id_col="review_id")
-    numbers = collect_small(
-        returned.where(F.col("review_round") > 0).select("review_round").distinct(), "review cycles"
-    )
-    folders = {cycle: f"{output}/cycle-{cycle}" for cycle in [0, *sorted(number for (number,) in numbers)]}
+    numbers = returned.where(F.col("review_round") > 0).select("review_round").distinct()
+    cycles = [0, *sorted(number for (number,) in collect_small(numbers, "review cycles"))]
+    folders = {cycle: f"{output}/cycle-{cycle}" for cycle in cycles}
 
-    unfinished = [
-        cycle for cycle, folder in folders.items() if not files.exists(spark, f"{folder}/sizes.parquet/_SUCCESS")
-    ]
+    unfinished = [cycle for cycle in cycles if not files.exists(spark, f"{folders[cycle]}/sizes.parquet/_SUCCESS")]
     if unfinished:
         base = materialize(inputs.training_set(keyword_threshold), "examples")
-        run_together(
-            spark, [partial(_run_cycle, inputs, base, returned, cycle, folders[cycle]) for cycle in unfinished]
-        )
+        run_fits(base, [partial(_run_cycle, inputs, base, returned, cycle, folders[cycle]) for cycle in unfinished])
 
     ordered = list(folders.values())
     summaries = [_summary(spark, folder, earlier) for folder, earlier in zip(ordered, [None, *ordered], strict=False)]
@@ -67,9 +62,8 @@ def _run_cycle(inputs: LabellingInputs, base: DataFrame, returned: DataFrame, cy
     model = ClassifierTrainer().fit(examples)
     save_model(spark, model, f"{folder}/model.json")
 
-    predictions = write_table(
-        inputs.predict(model).select("row_id", "prediction", "confidence"), f"{folder}/predictions.parquet"
-    )
+    predicted = inputs.predict(model).select("row_id", "prediction", "confidence")
+    predictions = write_table(predicted, f"{folder}/predictions.parquet")
     queue = review.review_queue(predictions.withColumn("predicted_label_name", inputs.taxonomy.name_of("prediction")))
     write_sheet(review.queue_sheet(queue, inputs.corpus, inputs.language_col), f"{folder}/review_queue.csv", ["rank"])
 

@@ -47,9 +47,8 @@ class EnglishSelection:
             raise InvalidInputError(f"Unknown text source {self.text_source!r}; choose among {list(TEXT_SOURCES)}")
         text_cols = TEXT_SOURCES[self.text_source]
         corpus = read_articles(spark, articles, [self.id_col, self.language_col, *text_cols])
-        english = filter_english(corpus, "prefix", self.language_col).withColumn(
-            MODEL_TEXT, article_text(corpus, text_cols)
-        )
+        with_text = corpus.withColumn(MODEL_TEXT, article_text(corpus, text_cols))
+        english = filter_english(with_text, "prefix", self.language_col)
         if self.strict_english:
             checked = strict_english(english, MODEL_TEXT, self.english_threshold, self.english_min_words)
             english = checked.drop("ascii_ratio", "ascii_words")
@@ -80,9 +79,8 @@ def write_review_sheet(
 ) -> DataFrame:
     """Write and return `review_sheet.csv`. Articles are drawn first, so only those drawn are scored."""
     drawn = assign_topics(review.draw_for_review(english, seed=seed), model, taxonomy)
-    return write_sheet(
-        review.topic_review_sheet(drawn, model.top_words(), id_col), f"{output}/review_sheet.csv", ["review_id"]
-    )
+    sheet = review.topic_review_sheet(drawn, model.top_words(), id_col)
+    return write_sheet(sheet, f"{output}/review_sheet.csv", ["review_id"])
 
 
 def discover_topics(

@@ -13,7 +13,7 @@ from newsloom.functions.arrow import lists_to_matrix, matrix_to_lists
 from newsloom.models.linear import SoftmaxWeights, class_sizes, fit_softmax, softmax_rows
 from newsloom.models.storage import FittedModel
 from newsloom.operators.evaluation import weighted_metrics
-from newsloom.plans.staging import run_together
+from newsloom.plans.staging import run_fits
 
 EMBEDDING_SIZE = 32
 PENALTIES = (0.1, 0.01, 0.001)
@@ -41,7 +41,7 @@ class EmbeddingHead(FittedModel):
 def train_head(
     train: DataFrame, validation: DataFrame, size: int = EMBEDDING_SIZE, penalties: Sequence[float] = PENALTIES
 ) -> EmbeddingHead:
-    """Fit one head per penalty, side by side, and keep the first with the best validation weighted F1."""
+    """Fit one head per penalty and keep the first with the best validation weighted F1."""
     sizes = class_sizes(train)
 
     def candidate(penalty: float) -> tuple[float, EmbeddingHead]:
@@ -53,5 +53,5 @@ def train_head(
         metrics = weighted_metrics(head.predict(validation)).first()
         return (metrics.f1_weighted if metrics else 0.0), head
 
-    candidates = run_together(train.sparkSession, [partial(candidate, penalty) for penalty in penalties])
+    candidates = run_fits(train, [partial(candidate, penalty) for penalty in penalties])
     return max(candidates, key=lambda scored: scored[0])[1]

@@ -1,4 +1,4 @@
-"""Judging predictions against true labels.
+"""Evaluating predictions against true labels.
 
 Examples are rows with a true `label`, a `prediction` and its `confidence`; curves also need `probs`.
 """

@@ -1,7 +1,8 @@
 """Size checks that decide what may be collected or broadcast, and how work is divided."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Sequence, Sized
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from newsloom.errors import InvalidInputError
 
+Rows = TypeVar("Rows", bound=Sized)
+
 MAX_LOOKUP_ROWS = 100_000
 # Below this much compressed input, starting another task costs more than it saves.
 _MIN_BYTES_PER_TASK = 512 * 1024
@@ -19,7 +22,10 @@ _MOST_TASKS = 1_000_000
 
 def collect_small(frame: DataFrame, what: str, max_rows: int = MAX_LOOKUP_ROWS) -> list[Row]:
     """All rows of a table that is small by nature, such as a list of classes; fails if it is not."""
-    rows = frame.limit(max_rows + 1).collect()
+    return _checked(frame.limit(max_rows + 1).collect(), what, max_rows)
+
+
+def _checked(rows: Rows, what: str, max_rows: int) -> Rows:
     if len(rows) > max_rows:
         raise InvalidInputError(f"Expected at most {max_rows:,} {what}, but there are more")
     return rows
@@ -34,7 +40,8 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
 
 def settled(frame: DataFrame, what: str) -> DataFrame:
     """A short result, computed once and checked for length, as a local relation to reuse or broadcast."""
-    return small_frame(frame.sparkSession, collect_small(frame, what), frame.schema)
+    rows = _checked(frame.limit(MAX_LOOKUP_ROWS + 1).toArrow(), what, MAX_LOOKUP_ROWS)
+    return frame.sparkSession.createDataFrame(rows, frame.schema)
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -64,6 +71,13 @@ def likely_tasks(frame: DataFrame) -> int:
     return max(by_size, shuffle_width(frame.sparkSession))
 
 
+def fills_cluster(frame: DataFrame) -> bool:
+    """Whether a table is large enough to give every core a full split."""
+    spark = frame.sparkSession
+    split_bytes = _sql_settings(spark).filesMaxPartitionBytes()
+    return estimated_bytes(frame) >= spark.sparkContext.defaultParallelism * split_bytes
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Divide a small input among the cores before costly per-row work.
 
@@ -71,10 +85,8 @@ def spread(frame: DataFrame) -> DataFrame:
     to occupy the cores is returned as it is, so a large corpus is never shuffled.
     """
     spark = frame.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    size = estimated_bytes(frame)
-    tasks = min(cores, math.ceil(size / _MIN_BYTES_PER_TASK))
-    if tasks <= 1 or size >= cores * _sql_settings(spark).filesMaxPartitionBytes():
+    tasks = min(spark.sparkContext.defaultParallelism, math.ceil(estimated_bytes(frame) / _MIN_BYTES_PER_TASK))
+    if tasks <= 1 or fills_cluster(frame):
         return frame
     splits = sum(_splits_in(spark, path) for path in frame.inputFiles()[:tasks])
     return frame if splits > tasks / 2 else frame.repartition(tasks)

@@ -13,7 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.errors import InvalidInputError
-from newsloom.plans.sizing import fits_broadcast
+from newsloom.plans.sizing import fills_cluster, fits_broadcast
 
 Result = TypeVar("Result")
 
@@ -70,3 +70,8 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def run_fits(examples: DataFrame, fits: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run several fits to `examples`: together if one would leave cores idle, else one cache at a time."""
+    return [fit() for fit in fits] if fills_cluster(examples) else run_together(examples.sparkSession, fits)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.dates import start_of_day
 from newsloom.jobs import collection as jobs
 from newsloom.jobs.corpus import convert_articles
+from newsloom.jobs.reports import report_collection
 from newsloom.operators import cleaning, collection, coverage, sampling
 from newsloom.operators.collection import SEARCH
 from newsloom.operators.sampling import MONTH_KEYS
@@ -100,7 +101,7 @@ def article_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def collection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regional corpus counted in total, per source and per country."""
     articles = Catalog(spark, data_dir).path("regional_articles")
-    return jobs.report_collection(spark, articles, work_folder(spark, "collection-report"))
+    return report_collection(spark, articles, work_folder(spark, "collection-report"), audits=False)
 
 
 def yearly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Queries that judge the stored models against the labels of the world articles."""
+"""Queries that evaluate the stored models against the labels of the world articles."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

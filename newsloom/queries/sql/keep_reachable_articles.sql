@@ -1,3 +1,3 @@
 SELECT row_id, source, country, title, url
 FROM regional_articles
-WHERE url IN (SELECT url FROM ${judged_link_checks} WHERE passed)
+WHERE url IN (SELECT url FROM ${link_verdicts} WHERE passed)

@@ -1,4 +1,4 @@
-WITH checks AS ${judged_link_checks},
+WITH checks AS ${link_verdicts},
 failures AS (
     SELECT coalesce(status::VARCHAR, 'error') AS name, count(*) AS n FROM checks WHERE NOT passed GROUP BY ALL
 )

@@ -1,4 +1,4 @@
-WITH verdicts AS (SELECT url, bool_or(passed) AS passed FROM ${judged_link_checks} GROUP BY url)
+WITH verdicts AS (SELECT url, bool_or(passed) AS passed FROM ${link_verdicts} GROUP BY url)
 SELECT domain, count(*) AS n_articles, count(DISTINCT url) AS n_urls,
        count(*) FILTER (passed) AS n_reachable, count(*) FILTER (NOT passed) AS n_broken,
        count(*) FILTER (passed IS NULL) AS n_unchecked, 100 * n_reachable / n_articles AS reachable_pct

@@ -1,5 +1,6 @@
 """Reading and writing tables. A path that ends in `.csv` is CSV; any other is Parquet or a stored table."""
 
+import logging
 import re
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial
@@ -17,6 +18,8 @@ from newsloom.sources.files import Paths
 from newsloom.sources.schemas import COLUMN_TYPES, require_columns
 from newsloom.sources.stored import StoredTable
 
+logger = logging.getLogger(__name__)
+
 # RFC 4180 quoting, with nothing trimmed and instants kept to the microsecond.
 CSV_OPTIONS = {
     "header": True,
@@ -104,6 +107,7 @@ def write_table(frame: DataFrame, path: str, *, partition_by: str | None = None,
         writer.options(**CSV_OPTIONS, quoteAll=True).csv(path)
     else:
         writer.parquet(path)
+    logger.info("Wrote %s", path)
     stored = read_declared(spark, path, flat.schema)
     return stored.withColumns({name: F.from_json(name, data_type) for name, data_type in nested.items()})
 

@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 from newsloom.jobs import encoders as jobs
 from newsloom.models import network
 from newsloom.models.encoder import EncoderClassifier, FineTuning, TextEncoder
-from newsloom.models.inference import onnx_scorer, score_texts
+from newsloom.models.inference import score_texts
 from newsloom.models.linear import softmax_rows
 from newsloom.models.storage import load_model
 from newsloom.models.tokens import encode_tokens
@@ -62,7 +62,7 @@ def protobuf(*fields):
     )
 
 
-def test_an_exported_model_scores_truncated_and_padded_texts(spark, taxonomy, tokenizer_file, tmp_path):
+def test_an_exported_model_scores_truncated_and_padded_texts(spark, tiny, tokenizer_file, tmp_path):
     pytest.importorskip("onnxruntime")
 
     def whole_numbers(name):
@@ -74,9 +74,11 @@ def test_an_exported_model_scores_truncated_and_padded_texts(spark, taxonomy, to
     graph = protobuf((1, node), (2, b"ids"), *inputs, (12, whole_numbers(b"logits")))
     (tmp_path / "ids.onnx").write_bytes(protobuf((1, 8), (7, graph), (8, protobuf((2, 14)))))
 
-    texts = table(spark, "text string", ("a z",), ("a a a a y a z",)).coalesce(1)
-    load = onnx_scorer(spark, str(tmp_path / "ids.onnx"), tokenizer_file, max_length=6)
-    assert tuples(score_texts(texts, "text", load, taxonomy), "predicted_label_id") == [(1,), (4,)]
+    articles = f"{tmp_path}/articles"
+    table(spark, "title string", ("a z",), ("a a a a y a z",)).coalesce(1).write.parquet(articles)
+    inputs = articles, tiny.path("topics"), f"{tmp_path}/ids.onnx", tokenizer_file
+    scored = jobs.score_articles(spark, *inputs, str(tmp_path), ["title"], max_length=6)
+    assert tuples(scored, "predicted_label_id") == [(1,), (4,)]
 
 
 def test_the_head_keeps_up_with_nearest_class_means(spark, small, tmp_path):

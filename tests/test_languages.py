@@ -42,8 +42,8 @@ def test_learned_detector_agrees_with_declared_languages(spark, data_dir):
             assert (row["language_code"], row["language_confidence"]) == ("unknown", 0)
         else:
             assert row["language_code"] in known and 0 < row["language_confidence"] <= 1
-    judged = [row for row in detected if not row["too_short"] and known[declared[row["row_id"]]] >= 10]
-    assert sum(row["language_code"] == declared[row["row_id"]] for row in judged) > 0.95 * len(judged)
+    compared = [row for row in detected if not row["too_short"] and known[declared[row["row_id"]]] >= 10]
+    assert sum(row["language_code"] == declared[row["row_id"]] for row in compared) > 0.95 * len(compared)
 
 
 def test_a_detector_needs_labelled_texts(spark):

@@ -100,6 +100,11 @@ def test_an_unexpectedly_long_list_is_not_collected(spark):
         sizing.collect_small(spark.range(6), "classes", max_rows=5)
 
 
+def test_a_settled_result_keeps_its_instants(spark):
+    instants = spark.range(2).select(F.timestamp_micros("id").alias("instant"))
+    assert tuples(sizing.settled(instants, "instants")) == tuples(instants)
+
+
 def test_only_small_inputs_are_reshuffled(spark):
     modest, large = spark.range(1_000_000, numPartitions=1), spark.range(10**12)
     assert sizing.spread(modest).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
