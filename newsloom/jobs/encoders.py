@@ -101,7 +101,7 @@ def finetune_encoder(
         [
             partial(write_table, classifier.predict(spread(split)), f"{output}/predictions.parquet"),
             partial(save_model, spark, classifier, f"{output}/model.json"),
-            partial(write_sheet, epochs, f"{output}/reports/epochs.csv", ["epoch"]),
+            partial(write_sheet, epochs, f"{output}/reports/epochs.csv", "epoch"),
         ],
     )
     tested = _part(predictions, "test")

@@ -65,7 +65,7 @@ def _run_cycle(inputs: LabellingInputs, base: DataFrame, returned: DataFrame, cy
     predicted = inputs.predict(model).select("row_id", "prediction", "confidence")
     predictions = write_table(predicted, f"{folder}/predictions.parquet")
     queue = review.review_queue(predictions.withColumn("predicted_label_name", inputs.taxonomy.name_of("prediction")))
-    write_sheet(review.queue_sheet(queue, inputs.corpus, inputs.language_col), f"{folder}/review_queue.csv", ["rank"])
+    write_sheet(review.queue_sheet(queue, inputs.corpus, inputs.language_col), f"{folder}/review_queue.csv", "rank")
 
     # Written last: its presence marks the cycle as finished.
     sizes = examples.agg(

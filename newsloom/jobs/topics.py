@@ -71,7 +71,7 @@ def assign_topics(english: DataFrame, model: TopicModel, taxonomy: Taxonomy) ->
 def write_top_words(spark: SparkSession, model: TopicModel, output: str) -> None:
     """Write `top_words.csv` with one line of terms per topic."""
     lines = small_frame(spark, enumerate(model.top_words()), "topic_id int, top_words string")
-    write_sheet(lines, f"{output}/top_words.csv", ["topic_id"])
+    write_sheet(lines, f"{output}/top_words.csv", "topic_id")
 
 
 def write_review_sheet(
@@ -80,7 +80,7 @@ def write_review_sheet(
     """Write and return `review_sheet.csv`. Articles are drawn first, so only those drawn are scored."""
     drawn = assign_topics(review.draw_for_review(english, seed=seed), model, taxonomy)
     sheet = review.topic_review_sheet(drawn, model.top_words(), id_col)
-    return write_sheet(sheet, f"{output}/review_sheet.csv", ["review_id"])
+    return write_sheet(sheet, f"{output}/review_sheet.csv", "review_id")
 
 
 def discover_topics(

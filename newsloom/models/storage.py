@@ -19,9 +19,11 @@ Model = TypeVar("Model", bound=FittedModel)
 
 
 def save_model(spark: SparkSession, model: FittedModel, path: str) -> None:
-    """Store a model, replacing an earlier one in a single step."""
+    """Store a model, replacing an earlier one in a single step but no other file."""
     if not isinstance(model, FittedModel):
         raise InvalidInputError(f"Only a fitted model can be saved, not a {type(model).__name__}; call fit first")
+    if files.exists(spark, path):
+        _read_document(spark, path)
     document = {"kind": type(model).__name__, "model": asdict(model)}
     files.write_text(spark, path, json.dumps(document, default=np.ndarray.tolist))
 
@@ -30,12 +32,19 @@ def load_model(spark: SparkSession, kind: type[Model], path: str) -> Model:
     """Read a stored model of the given kind."""
     if not files.exists(spark, path):
         raise MissingInputError(f"No saved model at {path}; fit and save one first")
-    document = json.loads(files.read_text(spark, path))
-    if document.get("kind") != kind.__name__:
-        raise InvalidInputError(f"{path} holds a {document.get('kind')}, not a {kind.__name__}")
+    document = _read_document(spark, path)
+    if document["kind"] != kind.__name__:
+        raise InvalidInputError(f"{path} holds a {document['kind']}, not a {kind.__name__}")
     return _restore(kind, document["model"])
 
 
+def _read_document(spark: SparkSession, path: str) -> dict:
+    text = files.read_text(spark, path) if files.is_file(spark, path) else ""
+    if not text.startswith('{"kind"'):
+        raise InvalidInputError(f"{path} holds something other than a saved model")
+    return json.loads(text)
+
+
 def _restore(kind: type, value: object):
     if is_dataclass(kind):
         return kind(**{field.name: _restore(field.type, value[field.name]) for field in fields(kind)})

@@ -38,10 +38,14 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def small_table(frame: DataFrame, what: str) -> pa.Table:
+    """Like `collect_small`, as an Arrow table."""
+    return _checked(frame.limit(MAX_LOOKUP_ROWS + 1).toArrow(), what, MAX_LOOKUP_ROWS)
+
+
 def settled(frame: DataFrame, what: str) -> DataFrame:
     """A short result, computed once and checked for length, as a local relation to reuse or broadcast."""
-    rows = _checked(frame.limit(MAX_LOOKUP_ROWS + 1).toArrow(), what, MAX_LOOKUP_ROWS)
-    return frame.sparkSession.createDataFrame(rows, frame.schema)
+    return frame.sparkSession.createDataFrame(small_table(frame, what), frame.schema)
 
 
 def estimated_bytes(frame: DataFrame) -> int:

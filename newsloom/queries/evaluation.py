@@ -31,9 +31,8 @@ def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encoder's true-by-predicted matrix; its rates are also written as a square CSV."""
     matrix = settled(evaluation.confusion_matrix(_examples(Catalog(spark, data_dir), "logits")), "matrix cells")
-    write_sheet(
-        evaluation.confusion_rates(matrix), f"{work_folder(spark, 'confusion')}/confusion_matrix.csv", ["true_label"]
-    )
+    output = work_folder(spark, "confusion")
+    write_sheet(evaluation.confusion_rates(matrix), f"{output}/confusion_matrix.csv", "true_label")
     return matrix
 
 

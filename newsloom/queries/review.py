@@ -24,7 +24,7 @@ def _predictions(catalog: Catalog) -> DataFrame:
 
 def _export_queue(catalog: Catalog, queue: DataFrame, *shown: str) -> DataFrame:
     sheet = with_details(queue, catalog.table("world_articles")).select("rank", *shown, "manual_label", "review_notes")
-    return write_sheet(sheet, f"{work_folder(catalog.spark, 'review-queue')}/review_queue.csv", ["rank"])
+    return write_sheet(sheet, f"{work_folder(catalog.spark, 'review-queue')}/review_queue.csv", "rank")
 
 
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,6 +65,9 @@ def write_text(spark: SparkSession, path: str, text: str, *, replace: bool = Tru
     """Write a small UTF-8 file under a draft name and rename it, so that it is never seen half written."""
     hadoop = spark._jvm.org.apache.hadoop.fs
     file_system, location = _locate(spark, path)
+    if file_system.getUri().getScheme() == "file":
+        # The checksum file that Hadoop keeps on local disks would make the file unreadable once edited.
+        file_system = hadoop.FileSystem.getLocal(file_system.getConf()).getRaw()
     draft = hadoop.Path(location.getParent(), f".draft-{uuid.uuid4().hex}")
     with closing(file_system.create(draft, False)) as stream:
         stream.write(text.encode())

@@ -1,17 +1,19 @@
 """Reading and writing tables. A path that ends in `.csv` is CSV; any other is Parquet or a stored table."""
 
+import io
 import logging
 import re
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
+import pyarrow.csv
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType
 
 from newsloom.errors import InvalidInputError
 from newsloom.functions.dates import parse_date
-from newsloom.plans.sizing import settled
+from newsloom.plans.sizing import small_table
 from newsloom.plans.staging import materialize, run_together
 from newsloom.sources import files
 from newsloom.sources.files import Paths
@@ -119,14 +121,16 @@ def _require_free_or_table(spark: SparkSession, path: str) -> None:
         raise InvalidInputError(f"{path} holds something other than an earlier output; choose another path")
 
 
-def write_sheet(frame: DataFrame, path: str, order: Iterable[str]) -> DataFrame:
-    """Store a list that a parameter keeps short as one ordered file for people to read or edit.
+def write_sheet(frame: DataFrame, path: str, order: str) -> DataFrame:
+    """Store a list that a parameter keeps short as a single CSV file for people to read or edit.
 
     The list is computed once and returned as it was before writing, with its empty strings intact.
     """
-    sheet = settled(frame, "lines in a sheet")
-    write_table(sheet.coalesce(1).sortWithinPartitions(*order), path)
-    return sheet
+    sheet, content = small_table(frame, "lines in a sheet").sort_by(order), io.BytesIO()
+    pyarrow.csv.write_csv(sheet, content)
+    files.write_text(frame.sparkSession, path, content.getvalue().decode())
+    logger.info("Wrote %s", path)
+    return frame.sparkSession.createDataFrame(sheet, frame.schema)
 
 
 def write_reports(spark: SparkSession, output: str, reports: Mapping[str, Callable[[], DataFrame]]) -> None:

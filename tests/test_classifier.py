@@ -68,6 +68,8 @@ def test_saving_changes_nothing_and_fails_clearly(spark, tmp_path):
     save_model(spark, model, path)
     assert tuples(load_model(spark, TextClassifier, path).predict(examples)) == tuples(model.predict(examples))
     assert model.evaluate(examples).accuracy == 1
+    with pytest.raises(InvalidInputError, match="other than a saved model"):
+        save_model(spark, model, str(tmp_path))
     with pytest.raises(InvalidInputError, match="TopicModel"):
         load_model(spark, TopicModel, path)
 

@@ -119,6 +119,17 @@ def test_a_later_run_scores_alike_and_applies_any_corrections(spark, small, disc
     assert tuples(assigned, "row_id", "model_topic_id", "topic_conf", "topic_id") == sorted(expected)
 
 
+def test_a_sheet_edited_in_place_is_taken_back(spark, small, discovery, tmp_path):
+    model_file, articles = f"{discovery[0]}/model.json", small.path("world_articles")
+    english = jobs.EnglishSelection().read(spark, articles)
+    sheet = jobs.write_review_sheet(english, load_model(spark, TopicModel, model_file), small.taxonomy(), str(tmp_path))
+    file = tmp_path / "review_sheet.csv"
+    file.write_bytes(file.read_bytes().replace(b',"",""\n', b",4.0,checked\n"))
+    assigned = jobs.assign_corrected_topics(spark, articles, small.path("topics"), model_file, str(tmp_path), str(file))
+    corrected = assigned.where("corrected_topic IS NOT NULL")
+    assert set(tuples(corrected, "id", "topic_id")) == {(own, 4) for (own,) in tuples(sheet, "id") if own}
+
+
 def test_selection_fails_without_columns_or_english_rows(spark, tiny, tmp_path):
     with pytest.raises(InvalidInputError, match="'id'"):
         jobs.EnglishSelection().read(spark, tiny.path("regional_articles"))
