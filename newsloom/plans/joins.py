@@ -3,24 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.plans.sizing import fits_broadcast, settled, shuffle_width, small_frame
-
-ROWS_PER_SALT = 100_000
-# A key needs this many sampled rows for each salt it gets, which sets the sampling rate.
-_SAMPLES_PER_SALT = 50
-# Beyond the commonest 10,000 keys, none can hold more than a ten-thousandth of the rows.
-_MAX_HOT_KEYS = 10_000
-
-
-def lookup_join(
-    rows: DataFrame,
-    table: DataFrame,
-    key: str,
-    how: str = "left",
-    *,
-    id_col: str = "row_id",
-    rows_per_salt: int = ROWS_PER_SALT,
-) -> DataFrame:
+from newsloom.plans.sizing import collect_small, fits_broadcast, input_bytes, settled, shuffle_width, small_frame
+
+# No key keeps more than a quarter of a task's fair share of the rows together.
+_SALTS_PER_TASK = 4
+# Enough input for a few hundred sampled rows per task even if every row is a long article.
+_SAMPLED_BYTES_PER_TASK = 4 * 1024 * 1024
+_MIN_HOT_SAMPLES = 50
+
+
+def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left", *, id_col: str = "row_id") -> DataFrame:
     """Join `rows` to `table` on `key` without sending a hot key to one task.
 
     A table within the broadcast threshold is broadcast. Otherwise the rows of each hot key are dealt
@@ -31,7 +23,7 @@ def lookup_join(
     if fits_broadcast(table):
         joined = rows.join(F.broadcast(table), key, how)
     else:
-        joined = _salted_join(rows, table, key, how, id_col, rows_per_salt)
+        joined = _salted_join(rows, table, key, how, id_col)
     added = [name for name in joined.columns if name not in rows.columns]
     return joined.select(*[f"`{name}`" for name in rows.columns + added])
 
@@ -44,10 +36,8 @@ def with_details(picked: DataFrame, details: DataFrame, key: str = "row_id") ->
     return F.broadcast(settled(picked, "picked rows")).join(details, key)
 
 
-def _salted_join(
-    rows: DataFrame, table: DataFrame, key: str, how: str, id_col: str, rows_per_salt: int
-) -> DataFrame:
-    hot_keys = _hot_keys(rows, key, rows_per_salt)
+def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, id_col: str) -> DataFrame:
+    hot_keys = _hot_keys(rows, key)
     if hot_keys is None:
         return rows.join(table, key, how)
 
@@ -63,20 +53,16 @@ def _salted_join(
     return dealt.drop("_salts").join(copied.drop("_salts"), [key, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, key: str, rows_per_salt: int) -> DataFrame | None:
-    """The hashes of the keys that need several salts, fixed once so that both sides agree on them."""
-    spark = rows.sparkSession
-    fraction = min(1.0, _SAMPLES_PER_SALT / rows_per_salt)
-    salts = F.least(F.ceil(F.col("count") / (fraction * rows_per_salt)), F.lit(4 * shuffle_width(spark)))
-    hottest = (
-        rows.select(F.xxhash64(key).alias("_key_hash"))
-        .sample(fraction, seed=0)
-        .groupBy("_key_hash")
-        .count()
-        .where(salts > 1)
-        .orderBy(F.desc("count"))
-        .limit(_MAX_HOT_KEYS)
-        .select("_key_hash", salts)
-        .collect()
-    )
-    return small_frame(spark, hottest, "_key_hash bigint, _salts bigint") if hottest else None
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
+    """The hashes of the keys that need several salts, fixed once so that both sides agree on them.
+
+    Salts go to the keys in proportion to their rows, so there cannot be more hot keys than salts.
+    """
+    width = shuffle_width(rows.sparkSession)
+    fraction = min(1.0, width * _SAMPLED_BYTES_PER_TASK / max(1, input_bytes(rows)))
+    counts = rows.select(F.xxhash64(key).alias("_key_hash")).sample(fraction, seed=0).groupBy("_key_hash").count()
+    share = F.try_divide("count", counts.agg(F.sum("count")).scalar())
+    salted = counts.withColumn("_salts", F.ceil(share * (_SALTS_PER_TASK * width)))
+    hot = salted.where((F.col("_salts") > 1) & (F.col("count") >= _MIN_HOT_SAMPLES)).drop("count")
+    found = collect_small(hot, "hot keys", 2 * _SALTS_PER_TASK * width)
+    return small_frame(rows.sparkSession, found, hot.schema) if found else None

@@ -16,8 +16,6 @@ Rows = TypeVar("Rows", bound=Sized)
 MAX_LOOKUP_ROWS = 100_000
 # Below this much compressed input, starting another task costs more than it saves.
 _MIN_BYTES_PER_TASK = 512 * 1024
-# Stands in for inputs of unknown size, which Catalyst takes to be endless.
-_MOST_TASKS = 1_000_000
 
 
 def collect_small(frame: DataFrame, what: str, max_rows: int = MAX_LOOKUP_ROWS) -> list[Row]:
@@ -67,12 +65,18 @@ def shuffle_width(spark: SparkSession) -> int:
     return _sql_settings(spark).numShufflePartitions()
 
 
+def input_bytes(frame: DataFrame) -> int:
+    """The total size of the tables that a plan reads, which joins do not inflate as they do an estimate."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = [int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size())]
+    unknown = _sql_settings(frame.sparkSession).defaultSizeInBytes()
+    return sum(size for size in sizes if size < unknown)
+
+
 def likely_tasks(frame: DataFrame) -> int:
     """About how many tasks will compute a table: as many as its input files or a shuffle need."""
-    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    input_bytes = sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
-    by_size = min(input_bytes // _sql_settings(frame.sparkSession).filesMaxPartitionBytes(), _MOST_TASKS)
-    return max(by_size, shuffle_width(frame.sparkSession))
+    spark = frame.sparkSession
+    return max(input_bytes(frame) // _sql_settings(spark).filesMaxPartitionBytes(), shuffle_width(spark))
 
 
 def fills_cluster(frame: DataFrame) -> bool:

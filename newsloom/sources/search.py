@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.documents import json_number, json_string, parse_json_object
 from newsloom.functions.literals import literal
+from newsloom.plans.deliveries import drop_redeliveries
 from newsloom.plans.sizing import small_frame
 
 DAYS_BACK = 3650
@@ -83,7 +84,7 @@ def parse_search_responses(responses: DataFrame) -> DataFrame:
     A redelivered response counts once. Year and month are those that were asked for, and
     `published_at` is the raw date text.
     """
-    answered = responses.where(F.col("status") == 200).dropDuplicates(["response_id"])
+    answered = drop_redeliveries(responses.where(F.col("status") == 200), "response_id")
     elements = answered.select("*", F.posexplode_outer(_listed_articles()).alias("index", "article"))
     article = F.col("article")
     return elements.where(F.col("index").isNotNull()).select(
@@ -113,4 +114,4 @@ def response_outcomes(responses: DataFrame) -> DataFrame:
             "n_articles": F.zeroifnull(F.array_size(_listed_articles())),
         }
     )
-    return outcomes.drop("body").dropDuplicates(["response_id"])
+    return drop_redeliveries(outcomes.drop("body"), "response_id")

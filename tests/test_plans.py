@@ -32,14 +32,14 @@ def largest_task(frame):
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_join_returns_what_a_plain_one_does(spark, skewed, without_broadcasts, how):
     names = spark.range(0, 1000, 3).select(F.col("id").cast("int").alias("key"), F.hex("id").alias("name"))
-    joined = lookup_join(skewed, names, "key", how, rows_per_salt=1000)
+    joined = lookup_join(skewed, names, "key", how)
     assert tuples(joined) == tuples(skewed.join(names, "key", how), *joined.columns)
 
 
 def test_a_hot_key_is_spread_over_the_tasks(spark, skewed, without_broadcasts):
     names = spark.range(1000).select(F.col("id").alias("key"))
     assert largest_task(skewed.join(names, "key", "left")) > N_ROWS / 2
-    assert largest_task(lookup_join(skewed, names, "key", rows_per_salt=1000)) < N_ROWS * 0.4
+    assert largest_task(lookup_join(skewed, names, "key")) < N_ROWS * 0.4
 
 
 def test_banded_positions_equal_one_window_but_share_the_work(skewed):
