@@ -130,7 +130,7 @@ def _write_queue(labelled: DataFrame, language_col: str, strategy: str, path: st
         "old_label",
     )
     queue = review.review_queue(predictions, strategy=strategy)
-    write_sheet(review.queue_sheet(queue, labelled, language_col), path, ["rank"])
+    write_sheet(review.queue_sheet(queue, labelled, language_col), path, "rank")
 
 
 def _log_run(
