@@ -1,6 +1,6 @@
 """Reading a folder as a stream and handing its batches to stored tables."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -8,8 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.sources import files
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Ids are remembered without a watermark, so state must live off the heap and be saved change by change.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -35,8 +40,7 @@ def run_stream(stream: DataFrame, store_batch: Callable[[DataFrame, int], object
     """Feed every batch and its number to `store_batch`, continuing from the checkpoint in `output`.
 
     After a stop Spark repeats the unfinished batch under the same number, and a `StoredTable` takes
-    each number once. State is kept in RocksDB unless the session chooses otherwise, because ids are
-    remembered without a watermark and would outgrow the heap.
+    each number once.
     """
     spark, checkpoint = stream.sparkSession, f"{output}/checkpoint"
     may_repeat = files.exists(spark, checkpoint)
@@ -50,7 +54,7 @@ def run_stream(stream: DataFrame, store_batch: Callable[[DataFrame, int], object
         store_batch(rows, batch)
 
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
-    with _default_setting(spark, _STATE_STORE, _ROCKSDB):
+    with _defaults(spark, _STATE_SETTINGS | _state_partitions(spark)):
         query = stream.writeStream.foreachBatch(handle).trigger(**trigger).start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
@@ -58,13 +62,21 @@ def run_stream(stream: DataFrame, store_batch: Callable[[DataFrame, int], object
         query.stop()
 
 
+def _state_partitions(spark: SparkSession) -> dict[str, str]:
+    """Every batch opens every state partition, so one per core is best where the cores are known."""
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return {}
+    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+
+
 @contextmanager
-def _default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    if spark.conf.get(name, None) is not None:
-        yield
-        return
-    spark.conf.set(name, value)
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for a while, those of the settings that the session has not chosen itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.unset(name)
+        for name in unset:
+            spark.conf.unset(name)

@@ -161,3 +161,13 @@ def test_fine_tuning_learns_in_the_last_layers_only_and_resumes(spark, small, pr
 def test_fine_tuning_stops_when_it_gains_nothing(spark, small, pretrained, tmp_path):
     finetune(small, pretrained, tmp_path, FineTuning(learning_rate=0.0, patience=2))
     assert len(report(spark, tmp_path, "epochs")) == len(list(tmp_path.glob("checkpoints/epoch-*.json"))) == 3
+
+
+@pytest.mark.parametrize(
+    "query", [queries.train_encoder_head, queries.finetune_english_encoder, queries.finetune_multilingual_encoder]
+)
+def test_held_out_accuracy_is_well_above_guessing(spark, small, query):
+    tested = records(query(spark, small.folder).where("split = 'test'"))
+    commonest_share = np.bincount([row["label"] for row in tested]).max() / len(tested)
+    assert np.mean([row["label"] == row["predicted_label"] for row in tested]) > commonest_share + 0.3
+    assert all(1 / 6 <= row["confidence"] <= 1 for row in tested)

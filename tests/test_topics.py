@@ -141,3 +141,9 @@ def test_selection_fails_without_columns_or_english_rows(spark, tiny, tmp_path):
         jobs.assign_corrected_topics(
             spark, tiny.path("world_articles"), tiny.path("topics"), f"{tmp_path}/no.json", str(tmp_path)
         )
+
+
+def test_separate_runs_discover_the_same_topics(spark, tiny):
+    discovered = tuples(queries.discover_topics(spark, tiny.folder), "row_id", "topic_id", "topic_conf")
+    reassigned = tuples(queries.assign_corrected_topics(spark, tiny.folder), "row_id", "model_topic_id", "topic_conf")
+    assert discovered == reassigned
