@@ -92,7 +92,7 @@ def _requested(
 
 
 def resume_collection(
-    spark: SparkSession, responses: str, settings: str, output: str, as_of: date, pairs_per_step: int = 1000
+    spark: SparkSession, responses: str, settings: str, output: str, as_of: date, countries_per_step: int = 100
 ) -> DataFrame:
     """Store the articles of the country and topic pairs that the saved state does not cover yet.
 
@@ -107,25 +107,25 @@ def resume_collection(
 
     # The table is the record of what was stored: a stop may have come before the state was saved.
     stored = _articles_per_pair(store.read()) if store.exists() else {}
-    targets = [(country, topic) for country in configured.countries for topic in configured.topics]
-    pending = [pair for pair in targets if pair not in skipped and pair not in stored]
 
     def save_state() -> None:
         files.write_text(spark, state_file, search.format_state(skipped | stored.keys(), as_of))
 
     save_state()
-    for step in batched(pending, pairs_per_step):
-        wanted = answers.join(small_frame(spark, step, _PAIR_SCHEMA), PAIR_KEYS, "left_semi")
+    for countries in batched(configured.countries, countries_per_step):
+        covered = small_frame(spark, skipped | stored.keys(), _PAIR_SCHEMA)
+        wanted = _requested(answers, as_of, countries, configured.topics, None).join(covered, PAIR_KEYS, "left_anti")
         stored |= _articles_per_pair(store.add(search.parse_search_responses(wanted)))
         save_state()
 
-    def outcome(pair: tuple[str, str]) -> tuple[str, int]:
-        if pair in skipped:
-            return "skipped", 0
-        return ("collected", stored[pair]) if pair in stored else ("pending", 0)
-
-    rows = [(*pair, *outcome(pair)) for pair in targets]
-    return small_frame(spark, rows, f"{_PAIR_SCHEMA}, outcome string, n_articles bigint")
+    targets = search.search_targets(spark, configured.countries, configured.topics)
+    collected = [(*pair, count) for pair, count in stored.items() if pair not in skipped]
+    outcome = F.when(~F.col("pending"), "skipped").when(F.col("n_articles") > 0, "collected").otherwise("pending")
+    return (
+        search.mark_pending(targets, small_frame(spark, skipped, _PAIR_SCHEMA))
+        .join(small_frame(spark, collected, f"{_PAIR_SCHEMA}, n_articles bigint"), PAIR_KEYS, "left")
+        .select(*PAIR_KEYS, outcome.alias("outcome"), F.zeroifnull("n_articles").alias("n_articles"))
+    )
 
 
 def _articles_per_pair(articles: DataFrame) -> dict[tuple[str, str], int]:

@@ -1,5 +1,6 @@
 """Paths and small text files on whichever file system the session is configured for."""
 
+import re
 import uuid
 from collections.abc import Sequence
 from contextlib import closing
@@ -30,17 +31,26 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence:
+    literal_folder = re.sub(r"[*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, location = _locate(spark, f"{literal_folder}/{pattern}")
+    return file_system.globStatus(location) or ()
+
+
+def count_names(spark: SparkSession, folder: str, pattern: str = "*") -> int:
+    """How many names in a folder match a glob pattern."""
+    return len(_matches(spark, folder, pattern))
+
+
 def last_name(spark: SparkSession, folder: str, pattern: str = "*") -> str | None:
     """The greatest name in a folder that matches a glob pattern, or None."""
-    file_system, location = _locate(spark, f"{folder}/{pattern}")
-    matches = file_system.globStatus(location)
-    return matches[len(matches) - 1].getPath().getName() if matches else None
+    matches = _matches(spark, folder, pattern)
+    return matches[-1].getPath().getName() if matches else None
 
 
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The names in a folder that match a glob pattern, in ascending order."""
-    file_system, location = _locate(spark, f"{folder}/{pattern}")
-    return [match.getPath().getName() for match in file_system.globStatus(location) or ()]
+    return [match.getPath().getName() for match in _matches(spark, folder, pattern)]
 
 
 def first_existing(spark: SparkSession, candidates: Paths) -> str:

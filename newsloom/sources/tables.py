@@ -35,6 +35,8 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
 }
+# Everything that Spark puts into an output folder: data, partition folders and markers.
+_SPARK_OUTPUT = "{part-*,*=*,_SUCCESS,_temporary,.spark-staging-*,.*.crc}"
 
 
 def is_csv(path: str) -> bool:
@@ -115,9 +117,9 @@ def write_table(frame: DataFrame, path: str, *, partition_by: str | None = None,
 
 
 def _require_free_or_table(spark: SparkSession, path: str) -> None:
-    if not files.exists(spark, path) or files.last_name(spark, path, "{_SUCCESS,_temporary,part-*}"):
+    if not files.exists(spark, path):
         return
-    if files.is_file(spark, path) or files.last_name(spark, path):
+    if files.is_file(spark, path) or files.count_names(spark, path) > files.count_names(spark, path, _SPARK_OUTPUT):
         raise InvalidInputError(f"{path} holds something other than an earlier output; choose another path")
 
 

@@ -78,12 +78,12 @@ def test_a_collection_can_be_narrowed_and_writes_its_files(spark, small, tmp_pat
 
 
 def test_a_stopped_collection_resumes_without_loss_or_repeats(spark, small, tmp_path, monkeypatch):
-    def run(name, pairs_per_step=300):
+    def run(name, countries_per_step=20):
         paths = small.path("search_responses"), small.path("collector_settings"), str(tmp_path / name)
-        outcomes = jobs.resume_collection(spark, *paths, RUN_DATE, pairs_per_step)
+        outcomes = jobs.resume_collection(spark, *paths, RUN_DATE, countries_per_step)
         return tuples(outcomes), tuples(StoredTable(spark, f"{tmp_path}/{name}/articles").read())
 
-    outcomes, articles = run("unbroken", 1000)
+    outcomes, articles = run("unbroken", 100)
     with monkeypatch.context() as patch, pytest.raises(Stop):
         # The fifth small file is the state that follows the second step's stored articles.
         patch.setattr(files, "write_text", stop_at_call(files.write_text, 5))
@@ -93,7 +93,7 @@ def test_a_stopped_collection_resumes_without_loss_or_repeats(spark, small, tmp_
     state = json.loads((tmp_path / "stopped/state.json").read_text(encoding="utf-8"))
     covered = {(country, topic) for country, topic, outcome, _ in outcomes if outcome != "pending"}
     assert set(map(tuple, state["covered_pairs"])) & {row[:2] for row in outcomes} == covered
-    later_outcomes, later_articles = run("stopped", 1000)
+    later_outcomes, later_articles = run("stopped", 100)
     assert later_articles == articles
     assert {outcome for _, _, outcome, _ in later_outcomes} == {"skipped", "pending"}
 

@@ -61,11 +61,14 @@ def test_missing_inputs_and_columns_fail_early(spark, tiny, tmp_path):
 def test_only_an_earlier_output_is_replaced(spark, tmp_path):
     write_table(spark.range(3), f"{tmp_path}/out")
     assert write_table(spark.range(2), f"{tmp_path}/out").count() == 2
-    (tmp_path / "notes.txt").write_text("keep me")
-    for occupied in (tmp_path, tmp_path / "notes.txt"):
+    (tmp_path / "odd [name]").mkdir()
+    notes = [tmp_path / folder / "notes.txt" for folder in ("out", "odd [name]")]
+    for note in notes:
+        note.write_text("keep me")
+    for occupied in (tmp_path, notes[0], notes[0].parent, notes[1].parent):
         with pytest.raises(InvalidInputError):
             write_table(spark.range(1), str(occupied))
-    assert (tmp_path / "notes.txt").read_text() == "keep me"
+    assert [note.read_text() for note in notes] == ["keep me"] * 2
 
 
 def test_the_run_log_keeps_earlier_rows(spark, tmp_path):
