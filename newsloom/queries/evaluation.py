@@ -39,9 +39,8 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every evaluated article with the encoder's verdict on it, as written to CSV."""
     catalog = Catalog(spark, data_dir)
-    analysis = evaluation.prediction_analysis(
-        _examples(catalog, "logits", "description"), catalog.taxonomy(), "description"
-    )
+    examples = _examples(catalog, "logits", "description")
+    analysis = evaluation.prediction_analysis(examples, catalog.taxonomy(), "description")
     write_table(analysis, f"{work_folder(spark, 'analysis')}/prediction_analysis.csv")
     return analysis
 

@@ -38,6 +38,5 @@ def keyword_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # Scoring before the join moves a few counts per article through the shuffle instead of its text.
     scores = keywords.keyword_scores(catalog.texts("world_articles"), taxonomy).select("row_id", keywords.SCORES)
-    return keywords.keyword_fallback(scores.join(predictions, "row_id"), taxonomy).select(
-        *_PREDICTION, "prediction_source"
-    )
+    decided = keywords.keyword_fallback(scores.join(predictions, "row_id"), taxonomy)
+    return decided.select(*_PREDICTION, "prediction_source")

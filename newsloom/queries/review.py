@@ -13,13 +13,9 @@ from newsloom.sources.tables import write_sheet
 
 
 def _predictions(catalog: Catalog) -> DataFrame:
-    decoded = decode_scores(catalog.table("model_outputs"), "probs").select(
-        "row_id", "probs", "prediction", "confidence"
-    )
-    old_labels = catalog.table("world_articles").select("row_id", F.col("label").alias("old_label"))
-    return decoded.join(old_labels, "row_id").withColumn(
-        "predicted_label_name", catalog.taxonomy().name_of("prediction")
-    )
+    decoded = decode_scores(catalog.table("model_outputs").select("row_id", "probs"), "probs")
+    named = decoded.withColumn("predicted_label_name", catalog.taxonomy().name_of("prediction"))
+    return named.join(catalog.table("world_articles").select("row_id", F.col("label").alias("old_label")), "row_id")
 
 
 def _export_queue(catalog: Catalog, queue: DataFrame, *shown: str) -> DataFrame:
@@ -30,18 +26,9 @@ def _export_queue(catalog: Catalog, queue: DataFrame, *shown: str) -> DataFrame:
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most confident disagreements with the stored labels, then the least confident predictions."""
     catalog = Catalog(spark, data_dir)
-    shown = (
-        "reason",
-        "row_id",
-        "language",
-        "title",
-        "description",
-        "predicted_label_name",
-        "confidence",
-        "old_label",
-        "url",
-    )
-    return _export_queue(catalog, review.review_queue(_predictions(catalog)), *shown)
+    queue = review.review_queue(_predictions(catalog))
+    article, verdict = ("row_id", "language", "title", "description"), ("predicted_label_name", "confidence")
+    return _export_queue(catalog, queue, "reason", *article, *verdict, "old_label", "url")
 
 
 def review_queue_by_margin(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,22 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.errors import InvalidInputError
 from newsloom.functions.keywords import DEFAULT_LANGUAGE, TopicKeywords
 from newsloom.functions.labels import N_CLASSES
 from newsloom.functions.literals import lookup
-from newsloom.plans.sizing import collect_small
+from newsloom.plans.sizing import collect_small, input_bytes
 from newsloom.sources.tables import read_table
 
+# Word lists travel with every task, so their tables must be small in bytes as well as in rows.
+MAX_WORD_LIST_BYTES = 32 * 1024 * 1024
+
+
+def _word_list_rows(table: DataFrame, what: str) -> list[Row]:
+    if input_bytes(table) > MAX_WORD_LIST_BYTES:
+        raise InvalidInputError(f"The table of {what} is larger than {MAX_WORD_LIST_BYTES:,} bytes")
+    return collect_small(table, what)
+
 
 @dataclass(frozen=True)
 class Taxonomy:
@@ -26,7 +36,7 @@ class Taxonomy:
     def from_table(cls, topics: DataFrame) -> Self:
         """Read rows of `label`, `label_name` and `keywords`; null and empty keywords are left out."""
         names, keywords = {}, {}
-        for label, name, entries in collect_small(topics.select("label", "label_name", "keywords"), "topics"):
+        for label, name, entries in _word_list_rows(topics.select("label", "label_name", "keywords"), "topics"):
             names[label] = name
             keywords[label] = {}
             for language, keyword in filter(None, entries or ()):
@@ -79,7 +89,7 @@ class Languages:
     @classmethod
     def from_table(cls, languages: DataFrame) -> Self:
         """Read rows of `code`, `name`, `stop_words` and `models`."""
-        rows = collect_small(languages.select("code", "name", "stop_words", "models"), "languages")
+        rows = _word_list_rows(languages.select("code", "name", "stop_words", "models"), "languages")
 
         def lists(column: str) -> dict[str, list[str]]:
             return {row.code: [value for value in row[column] or () if value is not None] for row in rows}

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from newsloom.errors import InvalidInputError
 from newsloom.operators import keywords
 from newsloom.sources.lookups import Taxonomy
 from newsloom.sources.schemas import SCHEMAS
@@ -76,3 +77,9 @@ def test_a_taxonomy_may_have_gaps_and_useless_entries(spark):
 def test_without_topics_nothing_is_classified(spark):
     labelled = keywords.label_by_own_keywords(articles(spark, ("oil", "en")), Taxonomy({}))
     assert tuples(labelled, "predicted_label_name") == [("Unclassified",)]
+
+
+def test_an_oversized_lexicon_is_refused(tiny, monkeypatch):
+    monkeypatch.setattr("newsloom.sources.lookups.MAX_WORD_LIST_BYTES", 1000)
+    with pytest.raises(InvalidInputError, match="topics is larger"):
+        tiny.taxonomy()
