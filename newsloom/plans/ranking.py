@@ -64,14 +64,15 @@ def top_rows_per_group(
     return trimmed(frame, *groups)
 
 
-def value_band(frame: DataFrame, column: str) -> Column:
+def value_band(frame: DataFrame, column: str, n_bands: int | None = None) -> Column:
     """A band number that never falls as the numeric `column` rises, with about equally full bands.
 
     The edges are estimated once and become constants, so a recomputed task finds the same bands.
     """
-    n_bands = _BANDS_PER_TASK * shuffle_width(frame.sparkSession)
+    finest = _BANDS_PER_TASK * shuffle_width(frame.sparkSession)
+    n_bands = n_bands or finest
     shares = [band / n_bands for band in range(1, n_bands)]
-    edges = sorted(set(frame.approxQuantile(column, shares, 0.5 / n_bands)))
+    edges = sorted(set(frame.approxQuantile(column, shares, 0.5 / finest)))
     edge_list = literal(edges, "array<double>")
     strides = [1 << power for power in reversed(range(len(edges).bit_length()))]
 
