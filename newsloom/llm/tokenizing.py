@@ -22,7 +22,7 @@ ID_TYPE = np.dtype("<u4")
 _VOCABULARY_SPAN_BYTES = 32 << 20
 _CALL_CHARS = 4096
 # Every kind of place where `split_words` cuts or must not cut.
-_PROBE = "It's  one,two.\n\nThree \t(4.5),\r\n été. x  y \nend... "
+_PROBE = "It's  one,two.\n\nThree \t(4.5),\r\n e\u0301té.\xa0x\u2003 y\xa0\nend... "
 
 WordEncoder = Callable[[pa.StringArray], Ragged]
 

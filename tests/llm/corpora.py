@@ -24,7 +24,7 @@ ODD_ROWS = [
     (8, "the second text of this id"),
     (8, "one id, two texts"),
     (8, None),
-    (-2, "It's 42°C…    naïve \n\n日本語のテキスト 🙂🙂 é ΟΔΟΣ. <|endoftext|> \x00\x1c x\x85 y"),
+    (-2, "It's 42°C… \xa0 \u2003naïve \n\n日本語のテキスト 🙂🙂 e\u0301 ΟΔΟΣ. <|endoftext|> \x00\x1c x\x85 y"),
     (2**62 + 1, prose(2, 40_000)),
     (2**62, "a" * 30_000),
     (9, "1234 5678 !!!"),
@@ -51,3 +51,18 @@ def by_id(rows):
 
 
 ODD_TEXTS = by_id(ODD_ROWS)
+
+
+def components_by_search(nodes, links):
+    """The smallest node that each node reaches."""
+    neighbours, found = {node: set() for node in nodes}, {}
+    for first, second, *_ in links:
+        neighbours[first].add(second)
+        neighbours[second].add(first)
+    for start in sorted(nodes):
+        waiting = [start]
+        while waiting:
+            if (node := waiting.pop()) not in found:
+                found[node] = start
+                waiting += neighbours[node]
+    return found

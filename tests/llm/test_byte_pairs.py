@@ -16,7 +16,7 @@ from newsloom.llm.byte_pairs import (
 from tests.helpers import records, table, tuples
 from tests.llm.corpora import ODD_ROWS, documents
 
-TRICKY = [*" \t\n\r\x0b\x1c\x85  ᠎ 　.,'stA1²é́日🙂", " the", "'ll", "ing"]
+TRICKY = [*"  \t\n\r\x0b\x1c\x85\xa0\u1680\u180e\u2028\u3000.,'stA1²é\u0301日🙂", " the", "'ll", "ing"]
 
 
 @pytest.fixture(scope="module")
@@ -88,4 +88,5 @@ def test_the_query_digests_ids_and_decoded_bytes(spark, sample_dir, sample_texts
         ids = library(text)
         return len(ids), sha256(",".join(map(str, ids)).encode()).hexdigest(), sha256(text.encode()).hexdigest()
 
-    assert tuples(queries.prefix_bpe(spark, sample_dir)) == [(at, *digests(t)) for at, t in sorted(sample_texts.items())]
+    expected = [(doc_id, *digests(text)) for doc_id, text in sorted(sample_texts.items())]
+    assert tuples(queries.prefix_bpe(spark, sample_dir)) == expected
