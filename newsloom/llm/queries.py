@@ -7,7 +7,10 @@ Vocabulary files are looked up in the folder that `TOKENIZER_DIR` names.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.llm import byte_pairs, language_id, packing, token_files
+from newsloom.llm import byte_pairs, language_id, packing, repeats, token_files, toxicity
+from newsloom.llm.corpus import documents_of
+from newsloom.llm.embedding_dedup import near_duplicate_vectors
+from newsloom.llm.jaccard_join import JaccardJoin
 from newsloom.llm.tokenizing import DocumentTokenizer
 from newsloom.plans.staging import work_folder
 
@@ -29,6 +32,11 @@ def packing_tokenizer() -> DocumentTokenizer:
     return DocumentTokenizer.from_file("word_bpe_49k.json", end_id=0)
 
 
+def toxicity_model(docs: DataFrame, folder: str) -> toxicity.ToxicityModel:
+    """A classifier for these documents, from the folder's labels of those that are not held out."""
+    return toxicity.fit_toxicity(docs, table(docs.sparkSession, folder, "labels").where(~is_held_out()))
+
+
 def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     pieces = packing.cut_pieces(table(spark, folder, "documents"), packing_tokenizer(), SEQUENCE_TOKENS)
@@ -43,6 +51,33 @@ def huffman_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return token_files.read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of five-word shingles, and its group at a Jaccard similarity of 0.75."""
+    return JaccardJoin(table(spark, folder, "documents"), n_words=5, threshold=0.75).components()
+
+
+def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses, and a digest of what it keeps, when repeats of 100 bytes or more are removed."""
+    docs = table(spark, folder, "documents")
+    marked = documents_of(docs).join(repeats.repeated_spans(docs, window=100), "doc_id", "left")
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return marked.select(
+        "doc_id",
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        F.zeroifnull(removed).alias("n_removed"),
+        F.zeroifnull(F.array_size("spans")).cast("long").alias("n_spans"),
+        F.sha2(repeats.kept_bytes("text", "spans"), 256).alias("kept_sha256"),
+    )
+
+
+def compression_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by dictionaries that never saw the held-out documents' labels."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    predicted = (F.col("score") >= toxicity.TOXIC_SCORE).cast("int")
+    scored = toxicity.score_documents(docs, toxicity_model(docs, folder))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def ppm_language_id(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, by context trees that never saw the held-out documents."""
     docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
@@ -50,6 +85,11 @@ def ppm_language_id(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "bits")
 
 
+def embedding_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links and group at a cosine of 0.98 within its label."""
+    return near_duplicate_vectors(table(spark, folder, "embeddings"), threshold=0.98)
+
+
 def prefix_bpe(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids and of the bytes that they decode to."""
     ranks = byte_pairs.load_ranks("byte_bpe_multi_50k.tiktoken")
