@@ -75,8 +75,6 @@ COMMANDS = (
     training_sets.prepare_training_set,
     training_sets.prepare_english_training_set,
     encoders.train_encoder_head,
-    encoders.pretrain,
-    encoders.finetune_encoder,
     encoders.score_articles,
     reports.report_collection,
     reports.report_confidence,

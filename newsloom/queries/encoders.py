@@ -1,6 +1,5 @@
 """Queries that prepare input for text encoders, train on top of them and run them."""
 
-from functools import partial
 from importlib import resources
 from pathlib import Path
 
@@ -8,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.labels import is_class
-from newsloom.functions.text import TEXT_COLUMNS, or_empty
+from newsloom.functions.text import or_empty
 from newsloom.jobs import encoders as jobs
 from newsloom.jobs import training_sets
-from newsloom.jobs.multilingual import label_multilingual
 from newsloom.models import inference, tokens
 from newsloom.operators.training import text_column_check
 from newsloom.plans.sizing import spread
-from newsloom.plans.staging import run_together, work_folder
+from newsloom.plans.staging import work_folder
 from newsloom.sources.catalog import Catalog
 
 # The installed subword vocabulary, and the ids that open and close a text in it.
@@ -27,10 +25,6 @@ def _split_rows(stored: DataFrame) -> DataFrame:
     return stored.select("label", "split", F.col("draw_no").cast("int"), "row_id", "text")
 
 
-def _prediction_rows(stored: DataFrame) -> DataFrame:
-    return stored.select("row_id", "label", "split", F.col("prediction").alias("predicted_label"), "confidence")
-
-
 def training_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which text column of the labelled world articles training would use, and whether it is fit for it."""
     return text_column_check(Catalog(spark, data_dir).table("world_articles").where(is_class(F.col("label"))))
@@ -69,22 +63,5 @@ def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_encoder_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled world articles with the predictions of a classifier on their stored embeddings."""
     path, output = Catalog(spark, data_dir).path, work_folder(spark, "encoder-head")
-    return _prediction_rows(jobs.train_encoder_head(spark, path("world_articles"), path("model_outputs"), output))
-
-
-def finetune_english_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prepared world set with the predictions of an encoder pretrained on that corpus and fine-tuned."""
-    path, output = Catalog(spark, data_dir).path, work_folder(spark, "english-encoder")
-    articles, encoder = path("world_articles"), f"{output}/pretrained.json"
-    jobs.pretrain(spark, articles, encoder)
-    return _prediction_rows(jobs.finetune_encoder(spark, articles, path("topics"), encoder, output))
-
-
-def finetune_multilingual_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same for the regional corpus, whose labels come from the weakly supervised classifier."""
-    path, output = Catalog(spark, data_dir).path, work_folder(spark, "multilingual-encoder")
-    articles, topics, encoder = path("regional_articles"), path("topics"), f"{output}/pretrained.json"
-    labelling = partial(label_multilingual, spark, articles, path("manual_labels"), topics, f"{output}/labels")
-    run_together(spark, [labelling, partial(jobs.pretrain, spark, articles, encoder)])
-    labelled = f"{output}/labels/labelled.parquet"
-    return _prediction_rows(jobs.finetune_encoder(spark, labelled, topics, encoder, output, text_cols=TEXT_COLUMNS))
+    stored = jobs.train_encoder_head(spark, path("world_articles"), path("model_outputs"), output)
+    return stored.select("row_id", "label", "split", F.col("prediction").alias("predicted_label"), "confidence")

@@ -1,16 +1,11 @@
 import math
-from dataclasses import replace
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from newsloom.jobs import encoders as jobs
-from newsloom.models import network
-from newsloom.models.encoder import EncoderClassifier, FineTuning, TextEncoder
 from newsloom.models.inference import score_texts
-from newsloom.models.linear import softmax_rows
-from newsloom.models.storage import load_model
 from newsloom.models.tokens import encode_tokens
 from newsloom.queries import encoders as queries
 from newsloom.queries.evaluation import embedding_map
@@ -107,67 +102,8 @@ def test_the_map_keeps_the_two_largest_variances(spark, small):
     assert np.cov(points.T) == pytest.approx(np.diag(variances[:-3:-1]), abs=1e-6)
 
 
-def test_gradients_match_finite_differences():
-    random = np.random.default_rng(0)
-    layers = [random.normal(size=shape) for shape in ((4, 3), (4, 3), (4, 2))]
-    inputs, targets = random.normal(size=(5, 3)), np.eye(2)[[0, 1, 1, 0, 1]]
-
-    def loss():
-        outputs = softmax_rows(network.affine(layers[-1], network.through_layers(layers[:-1], inputs)))
-        return -(targets * np.log(outputs)).sum() / len(inputs)
-
-    differences, base = [], loss()
-    for layer in layers:
-        for index in np.ndindex(layer.shape):
-            layer[index] += 1e-7
-            differences.append((loss() - base) / 1e-7)
-            layer[index] -= 1e-7
-    assert network.gradients(layers, inputs, targets, softmax_rows) == pytest.approx(differences, abs=1e-5)
-
-
-@pytest.fixture(scope="module")
-def pretrained(spark, small, tmp_path_factory):
-    path = f"{tmp_path_factory.mktemp('encoder')}/pretrained.json"
-    jobs.pretrain(spark, small.path("world_articles"), path)
-    return path
-
-
-def finetune(catalog, pretrained, output, tuning):
-    inputs = catalog.path("world_articles"), catalog.path("topics"), pretrained
-    return jobs.finetune_encoder(catalog.spark, *inputs, str(output), tuning=tuning)
-
-
-def test_fine_tuning_learns_in_the_last_layers_only_and_resumes(spark, small, pretrained, tmp_path):
-    tuning = FineTuning(max_epochs=5)
-    tested = finetune(small, pretrained, tmp_path, tuning).where("split = 'test'")
-    predictions = tuples(tested, "row_id", "label", "prediction")
-    assert np.mean([label == prediction for _, label, prediction in predictions]) > 0.65
-
-    before, after = load_model(spark, TextEncoder, pretrained), load_model(
-        spark, EncoderClassifier, f"{tmp_path}/model.json"
-    )
-    assert np.array_equal(after.frozen.layers, before.layers[:2])
-    assert not any(
-        np.allclose(tuned, original) for tuned, original in zip(after.tuned.layers, before.layers[2:], strict=True)
-    )
-    assert after.tuned.f1 == max(float(row["validation_f1"]) for row in report(spark, tmp_path, "epochs"))
-    assert tuples(after.predict(tested), "row_id", "label", "prediction") == predictions
-
-    # With nothing left to learn from, only the checkpoints can give the same result.
-    resumed = finetune(small, pretrained, tmp_path, replace(tuning, resume=True, learning_rate=0.0))
-    assert tuples(resumed.where("split = 'test'"), "row_id", "label", "prediction") == predictions
-
-
-def test_fine_tuning_stops_when_it_gains_nothing(spark, small, pretrained, tmp_path):
-    finetune(small, pretrained, tmp_path, FineTuning(learning_rate=0.0, patience=2))
-    assert len(report(spark, tmp_path, "epochs")) == len(list(tmp_path.glob("checkpoints/epoch-*.json"))) == 3
-
-
-@pytest.mark.parametrize(
-    "query", [queries.train_encoder_head, queries.finetune_english_encoder, queries.finetune_multilingual_encoder]
-)
-def test_held_out_accuracy_is_well_above_guessing(spark, small, query):
-    tested = records(query(spark, small.folder).where("split = 'test'"))
+def test_held_out_accuracy_is_well_above_guessing(spark, small):
+    tested = records(queries.train_encoder_head(spark, small.folder).where("split = 'test'"))
     commonest_share = np.bincount([row["label"] for row in tested]).max() / len(tested)
     assert np.mean([row["label"] == row["predicted_label"] for row in tested]) > commonest_share + 0.3
     assert all(1 / 6 <= row["confidence"] <= 1 for row in tested)
