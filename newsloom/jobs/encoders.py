@@ -12,12 +12,12 @@ from newsloom.functions.text import TEXT_COLUMNS
 from newsloom.models.head import EMBEDDING_SIZE, train_head
 from newsloom.models.inference import onnx_scorer, score_texts
 from newsloom.models.storage import save_model
-from newsloom.models.tokens import MAX_LENGTH
+from newsloom.models.tokens import MAX_LENGTH, exceeds_length
 from newsloom.operators import evaluation
 from newsloom.operators.cleaning import article_text
 from newsloom.operators.sampling import SEED, TEST_SHARE, stratified_split
 from newsloom.plans.sizing import spread
-from newsloom.plans.staging import materialize, run_together
+from newsloom.plans.staging import materialize
 from newsloom.sources import files
 from newsloom.sources.files import Paths
 from newsloom.sources.lookups import Taxonomy
@@ -68,12 +68,16 @@ def score_articles(
     max_length: int = MAX_LENGTH,
     batch_size: int = 32,
 ) -> DataFrame:
-    """Label a corpus with an encoder that was exported to ONNX, and write it as `scored.parquet`."""
+    """Label a corpus with an encoder that was exported to ONNX, and write it as `scored.parquet`.
+
+    The model reads `max_length` tokens at most; `truncated` marks the articles that have more.
+    """
     corpus = spread(read_articles(spark, articles, text_cols))
     load_scorer = onnx_scorer(spark, files.first_existing(spark, model), tokenizer, max_length)
     text = article_text(corpus, text_cols, skip_nulls=True)
     scored = score_texts(corpus, text, load_scorer, Taxonomy.read(spark, topics), batch_size=batch_size)
-    return write_table(scored, f"{output}/scored.parquet")
+    marked = scored.withColumn("truncated", exceeds_length(spark, text, tokenizer, max_length))
+    return write_table(marked, f"{output}/scored.parquet")
 
 
 def _part(examples: DataFrame, split: str) -> DataFrame:

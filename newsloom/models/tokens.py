@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,12 +10,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from newsloom.errors import MissingInputError
 from newsloom.functions.text import or_empty
 from newsloom.sources import files
 
 MAX_LENGTH = 512
 
 
+def tokenizer_path(file: str) -> Path:
+    """Where a vocabulary file is: at its own path, or else in the folder that `TOKENIZER_DIR` names."""
+    for path in (Path(file), Path(os.environ.get("TOKENIZER_DIR", ""), file)):
+        if path.is_file():
+            return path.absolute()
+    raise MissingInputError(f"There is no vocabulary file {file}; give its path or set TOKENIZER_DIR")
+
+
 def load_tokenizer(definition: str) -> Tokenizer:
     """A single-threaded tokenizer for use inside a task, for which special strings in a text are plain text."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -54,6 +64,12 @@ def subword_ids(spark: SparkSession, text: Column | str, tokenizer_file: str, by
     return tokenize(or_empty(text))
 
 
+def exceeds_length(spark: SparkSession, text: Column | str, tokenizer_file: str, max_length: int) -> Column:
+    """Whether a text, with the tokenizer's special tokens, is too long for a model to read all of it."""
+    n_special = Tokenizer.from_str(files.read_text(spark, tokenizer_file)).num_special_tokens_to_add(False)
+    return F.size(subword_ids(spark, text, tokenizer_file)) + n_special > max_length
+
+
 def encode_tokens(
     frame: DataFrame,
     text: Column | str,

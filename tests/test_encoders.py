@@ -1,4 +1,5 @@
 import math
+import os
 
 import numpy as np
 import pytest
@@ -6,7 +7,7 @@ from tokenizers import Tokenizer
 
 from newsloom.jobs import encoders as jobs
 from newsloom.models.inference import score_texts
-from newsloom.models.tokens import encode_tokens
+from newsloom.models.tokens import encode_tokens, tokenizer_path
 from newsloom.queries import encoders as queries
 from newsloom.queries.evaluation import embedding_map
 from tests.helpers import records, report, stored, table, tuples
@@ -14,7 +15,9 @@ from tests.helpers import records, report, stored, table, tuples
 
 @pytest.fixture(scope="module")
 def tokenizer_file():
-    return pytest.importorskip(queries.TOKENIZER_PACKAGE).path(queries.TOKENIZER_FILE)
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("Set TOKENIZER_DIR to the folder of the vocabulary files")
+    return str(tokenizer_path(queries.TOKENIZER_FILE))
 
 
 def complete_embeddings(folder):
@@ -73,7 +76,7 @@ def test_an_exported_model_scores_truncated_and_padded_texts(spark, tiny, tokeni
     table(spark, "title string", ("a z",), ("a a a a y a z",)).coalesce(1).write.parquet(articles)
     inputs = articles, tiny.path("topics"), f"{tmp_path}/ids.onnx", tokenizer_file
     scored = jobs.score_articles(spark, *inputs, str(tmp_path), ["title"], max_length=6)
-    assert tuples(scored, "predicted_label_id") == [(1,), (4,)]
+    assert tuples(scored, "predicted_label_id", "truncated") == [(1, False), (4, True)]
 
 
 def test_the_head_keeps_up_with_nearest_class_means(spark, small, tmp_path):
