@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from newsloom.errors import InvalidInputError
 from newsloom.llm.batches import PORTION_BYTES, byte_lengths
-from newsloom.llm.corpus import texts_of, tokenizer_path
+from newsloom.llm.corpus import texts_of
 from newsloom.llm.ragged import Ragged, portions
 from newsloom.llm.tokenizing import encode_by_words, word_starts
+from newsloom.models.tokens import tokenizer_path
 
 # The pieces that are encoded separately: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

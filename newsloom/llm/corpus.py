@@ -5,15 +5,12 @@ out, and rows that share an id are one document: the row whose text sorts first,
 Operators that look at one row at a time answer for every row.
 """
 
-import os
 from collections.abc import Iterator
 from contextlib import contextmanager
-from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.errors import MissingInputError
 from newsloom.plans.ranking import value_band
 from newsloom.plans.sizing import shuffle_width, spread
 from newsloom.plans.staging import work_folder
@@ -91,11 +88,3 @@ def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     the key as an aggregate hides that this side is already partitioned, so it gets that shuffle.
     """
     return rows.groupBy(F.col(key).alias("_group")).agg(F.min(key).alias(key), *aggregates).drop("_group")
-
-
-def tokenizer_path(file: str) -> Path:
-    """Where a vocabulary file is: at its own path, or else in the folder that `TOKENIZER_DIR` names."""
-    for path in (Path(file), Path(os.environ.get("TOKENIZER_DIR", ""), file)):
-        if path.is_file():
-            return path
-    raise MissingInputError(f"There is no vocabulary file {file}; give its path or set TOKENIZER_DIR")

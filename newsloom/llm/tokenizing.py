@@ -13,8 +13,8 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from newsloom.llm.batches import by_size, gathered
-from newsloom.llm.corpus import tokenizer_path
 from newsloom.llm.ragged import Ragged, offsets_of, portions
+from newsloom.models.tokens import load_tokenizer, tokenizer_path
 
 ID_TYPE = np.dtype("<u4")
 
@@ -93,10 +93,9 @@ class DocumentTokenizer:
             yield batch, Ragged(np.insert(ids.values, ids.offsets[1:], self.end_id), offsets_of(ids.lengths + 1))
 
     def _load(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer = load_tokenizer(self.definition)
         tokenizer.no_padding()
         tokenizer.no_truncation()
-        tokenizer.encode_special_tokens = True
         return tokenizer
 
 

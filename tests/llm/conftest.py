@@ -3,7 +3,7 @@ import os
 import pytest
 from tokenizers import Tokenizer
 
-from newsloom.llm.corpus import tokenizer_path
+from newsloom.models.tokens import tokenizer_path
 from tests.helpers import stored
 from tests.llm.corpora import ODD_ROWS, odd_documents
 
