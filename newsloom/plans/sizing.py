@@ -1,6 +1,7 @@
 """Size checks that decide what may be collected or broadcast, and how work is divided."""
 
 import math
+import statistics
 from collections.abc import Iterable, Sequence, Sized
 from typing import TypeVar
 
@@ -16,6 +17,7 @@ Rows = TypeVar("Rows", bound=Sized)
 MAX_LOOKUP_ROWS = 100_000
 # Below this much compressed input, starting another task costs more than it saves.
 _MIN_BYTES_PER_TASK = 512 * 1024
+_PROBED_FILES = 16
 
 
 def collect_small(frame: DataFrame, what: str, max_rows: int = MAX_LOOKUP_ROWS) -> list[Row]:
@@ -55,9 +57,14 @@ def _sql_settings(spark: SparkSession):
     return spark._jsparkSession.sessionState().conf()
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes; negative if it broadcasts nothing."""
+    return _sql_settings(spark).autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether a table is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(frame) <= _sql_settings(frame.sparkSession).autoBroadcastJoinThreshold()
+    """Whether a table is within the session's broadcast limit."""
+    return estimated_bytes(frame) <= broadcast_limit(frame.sparkSession)
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -87,17 +94,28 @@ def fills_cluster(frame: DataFrame) -> bool:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Divide a small input among the cores before costly per-row work.
+    """Divide an input among the cores before costly per-row work, if its files cannot be read that way.
 
-    A Parquet row group or a multi-line CSV file is read by one task. An input with enough of them
-    to occupy the cores is returned as it is, so a large corpus is never shuffled.
+    A Parquet row group or a multi-line CSV file is read by one task, however large it is. An input with
+    enough of them to occupy the cores is returned as it is.
     """
     spark = frame.sparkSession
-    tasks = min(spark.sparkContext.defaultParallelism, math.ceil(estimated_bytes(frame) / _MIN_BYTES_PER_TASK))
-    if tasks <= 1 or fills_cluster(frame):
+    n_bytes = min(estimated_bytes(frame), input_bytes(frame))
+    cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / _MIN_BYTES_PER_TASK))
+    if cores <= 1 or _reading_tasks(frame) > cores / 2:
         return frame
-    splits = sum(_splits_in(spark, path) for path in frame.inputFiles()[:tasks])
-    return frame if splits > tasks / 2 else frame.repartition(tasks)
+    return frame.repartition(max(cores, n_bytes // _sql_settings(spark).filesMaxPartitionBytes()))
+
+
+def _reading_tasks(frame: DataFrame) -> float:
+    """About how many tasks get rows when a table is read, judged by a few of its files."""
+    paths = sorted(frame.inputFiles())
+    if not paths:
+        return frame.rdd.getNumPartitions()
+    if len(paths) >= frame.sparkSession.sparkContext.defaultParallelism:
+        return len(paths)
+    probed = paths[:: math.ceil(len(paths) / _PROBED_FILES)]
+    return len(paths) * statistics.fmean(_splits_in(frame.sparkSession, path) for path in probed)
 
 
 def _splits_in(spark: SparkSession, path: str) -> int:

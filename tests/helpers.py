@@ -102,11 +102,14 @@ def stop_at_call(function, number):
 
 @contextmanager
 def session_settings(spark, settings):
-    """Sets options that the session otherwise leaves at their defaults."""
+    """Sets options for a while."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in settings:
+        for name, value in before.items():
             spark.conf.unset(name)
+            if value is not None:
+                spark.conf.set(name, value)

@@ -10,6 +10,7 @@ from newsloom.plans import ranking, sizing, staging
 from newsloom.plans.arrays import sum_over_tasks
 from newsloom.plans.joins import lookup_join
 from newsloom.plans.quantiles import exact_quantiles
+from newsloom.sources.tables import read_table, write_table
 from tests.helpers import session_settings, table, tuples
 
 N_ROWS = 30_000
@@ -105,7 +106,15 @@ def test_a_settled_result_keeps_its_instants(spark):
     assert tuples(sizing.settled(instants, "instants")) == tuples(instants)
 
 
-def test_only_small_inputs_are_reshuffled(spark):
+def test_one_large_csv_file_is_worked_on_by_many_tasks(spark, tmp_path):
+    write_table(spark.range(40_000, numPartitions=1).select(F.sha2(F.hex("id"), 256)), f"{tmp_path}/large.csv")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
+        rows = read_table(spark, f"{tmp_path}/large.csv")
+        assert sizing.fills_cluster(rows) and largest_task(rows) == 40_000
+        assert largest_task(sizing.spread(rows)) < 2_000
+
+
+def test_only_inputs_with_few_splits_are_reshuffled(spark):
     modest, large = spark.range(1_000_000, numPartitions=1), spark.range(10**12)
     assert sizing.spread(modest).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert sizing.spread(large) is large
