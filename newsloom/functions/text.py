@@ -22,6 +22,8 @@ TEXT_COLUMNS = ("title", "description")
 # Languages whose accents are dropped before features are extracted.
 UNACCENTED_LANGUAGES = ("en", "fr", "es", "pt")
 
+_REFERENCE = re.compile(r"&(?:#0*([0-9]+)|#[xX]0*([0-9a-fA-F]+)|[0-9A-Za-z]+);?")
+
 
 def combine_text(*columns: Column | str, skip_nulls: bool = False) -> Column:
     """Join columns with a space. A null reads as '' and keeps its space unless `skip_nulls` is set."""
@@ -97,12 +99,18 @@ def normalize_text(text: Column, language: Column) -> Column:
 
 
 def decode_entities(text: str) -> str:
-    """Decode the HTML5 entities of one string, once."""
-    try:
-        return html.unescape(text)
-    except ValueError:
-        # Python refuses to convert thousands of digits; eight already exceed every code point.
-        return html.unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text))
+    """Decode the HTML5 character references of one string, once."""
+    return _REFERENCE.sub(_decode_reference, text)
+
+
+def _decode_reference(reference: re.Match) -> str:
+    decimal, hexadecimal = reference.groups()
+    if not (decimal or hexadecimal):
+        return html.unescape(reference[0])
+    # Eight digits already exceed every code point.
+    code = int(decimal[:8]) if decimal else int(hexadecimal[:8], 16)
+    # Python drops control characters and non-characters, which HTML5 keeps.
+    return html.unescape(f"&#{code};") or chr(code)
 
 
 def unescape_html(text: Column) -> Column:

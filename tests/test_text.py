@@ -53,6 +53,8 @@ def test_every_article_is_unescaped(spark, data_dir):
                 "R&D &zzz;": "R&D &zzz;",
                 "&nbsp;&copy &#x41;&#66;": "\xa0© AB",
                 f"&#{'9' * 5000}; &#{'0' * 5000}65;": "\ufffd A",
+                "a&#1;b&#x7f;c&#xFFFE;": "a\x01b\x7fc\ufffe",
+                "&#0;&#xD800;&#x110000;&#128;&#;&#x;&notit;": "\ufffd\ufffd\ufffd€&#;&#x;¬it;",
                 "": "",
                 None: None,
             },
