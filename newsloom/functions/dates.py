@@ -34,12 +34,23 @@ _NUMERIC_SPELLINGS = (
     (_YEAR, "$1-01-01T00:00:00Z"),
 )
 _NAMED_SPELLINGS = (
-    (rf"{_FEED_STAMP} GMT", "$3-$2-$1 $4Z"),
+    (rf"{_FEED_STAMP}(?: GMT)?", "$3-$2-$1 $4Z"),
     (rf"{_FEED_STAMP} ([+-]\d{{4}})", "$3-$2-$1 $4$5"),
     (rf"{_MONTH_NAME} (\d\d?), {_YEAR}", "$3-$1-$2 00:00:00Z"),
     (rf"(\d\d?) {_MONTH_NAME} {_YEAR}", "$3-$2-$1 00:00:00Z"),
 )
 
+# The zone names of RFC 822 that feeds still use, with their hours from UTC.
+_ZONE_HOURS = {"UTC?": 0, "EDT": -4, "EST|CDT": -5, "CST|MDT": -6, "MST|PDT": -7, "PST": -8}
+_MORE_NUMERIC_SPELLINGS = (
+    (rf"{_YEAR}-(\d\d-\d\d)[T ](\d\d:\d\d)Z?", "$1-$2T$3:00Z"),
+    (rf"{_YEAR}-(\d\d-\d\d)[T ]{_CLOCK} ?([+-]\d\d)(\d\d)", "$1-$2T$3$4:$5"),
+    (rf"{_YEAR}/(\d\d?)/(\d\d?)", "$1-$2-$3T00:00:00Z"),
+)
+_MORE_NAMED_SPELLINGS = tuple(
+    (rf"{_FEED_STAMP} (?:{names})", f"$3-$2-$1 $4{hours:+03d}00") for names, hours in _ZONE_HOURS.items()
+)
+
 # Phrases that name a year, with its distance from the anchor, and how many of a unit make a year.
 _NAMED_OFFSETS = {"last": -1, "this": 0, "next": 1}
 _UNITS_PER_YEAR = {"year": 1, "month": 12, "week": 52}
@@ -55,18 +66,23 @@ def _rewrite(text: Column, spellings: Sequence[tuple[str, str]]) -> Column:
     return F.coalesce(*rewritten)
 
 
-def parse_date(text: Column) -> Column:
+def parse_date(text: Column, more_spellings: bool = False) -> Column:
     """The instant that a text names, or null if it is impossible or in no known spelling.
 
     Missing parts mean January, day 1, midnight and UTC. Slashes read month first unless that is
     impossible. The spelling is recognised before anything is parsed, because every failed parse
     costs an exception and Spark's own parser would accept words such as "now".
+
+    `more_spellings` adds times without seconds, offsets without a colon, year/month/day, and feed
+    dates that end in a North American zone name, which other regions use for other zones.
     """
+    numeric = _NUMERIC_SPELLINGS + (_MORE_NUMERIC_SPELLINGS if more_spellings else ())
+    named = _NAMED_SPELLINGS + (_MORE_NAMED_SPELLINGS if more_spellings else ())
 
     def parse(trimmed: Column) -> Column:
         return F.coalesce(
-            _rewrite(trimmed, _NUMERIC_SPELLINGS).try_cast("timestamp_ltz"),
-            F.try_to_timestamp(_rewrite(trimmed, _NAMED_SPELLINGS), F.lit("yyyy-MMM-d H:mm:ssXX")),
+            _rewrite(trimmed, numeric).try_cast("timestamp_ltz"),
+            F.try_to_timestamp(_rewrite(trimmed, named), F.lit("yyyy-MMM-d H:mm:ssXX")),
         )
 
     return bind(trim_space(text), parse)

@@ -33,14 +33,16 @@ def finish_corpus(
     topics: str,
     output: str,
     resume_after: str | None = None,
+    more_date_spellings: bool = False,
 ) -> DataFrame:
     """Clean, detect languages, drop dead links, label by keywords and fill years, storing every stage.
 
     The stages write `clean`, `annotated`, `reachable`, `labelled` and `finished`, each as
-    `<stage>.parquet`. `resume_after` names a stored stage to continue from.
+    `<stage>.parquet`. `resume_after` names a stored stage to continue from. `more_date_spellings` is
+    that of `infer-years`.
     """
     stages = {
-        "clean": _Stage(["title", "published_at"], clean_articles),
+        "clean": _Stage(["title", "published_at"], partial(clean_articles, more_spellings=more_date_spellings)),
         "annotated": _Stage(["title"], partial(annotate_language, languages=Languages.read(spark, languages))),
         "reachable": _Stage(["url"], partial(keep_reachable, checks=read_table(spark, link_results, ["url"]))),
         "labelled": _Stage(

@@ -10,14 +10,21 @@ from newsloom.sources.tables import read_articles, write_reports, write_table
 
 
 def infer_years(
-    spark: SparkSession, articles: Paths, output: str, date_col: str = "published_at", repair: bool = False
+    spark: SparkSession,
+    articles: Paths,
+    output: str,
+    date_col: str = "published_at",
+    repair: bool = False,
+    more_date_spellings: bool = False,
 ) -> DataFrame:
     """Write the corpus with its missing years filled, and report the methods used and the latest years.
 
-    With `repair`, implausible stored years are inferred again too.
+    With `repair`, implausible stored years are inferred again too. `more_date_spellings` also reads
+    dates such as 2019/03/05 and feed dates that end in EST.
     """
     corpus = read_articles(spark, articles, [date_col])
-    completed = years.infer_year(corpus, date_col, trusted=years.TRUSTED_YEARS if repair else None)
+    trusted = years.TRUSTED_YEARS if repair else None
+    completed = years.infer_year(corpus, date_col, trusted=trusted, more_spellings=more_date_spellings)
     stored = write_table(completed, f"{output}/dated.parquet")
     reports = {"year_fill": partial(years.year_fill_audit, stored), "latest_years": partial(years.latest_years, stored)}
     write_reports(spark, output, reports)

@@ -24,11 +24,11 @@ def normalized_article_text(articles: DataFrame, language_col: str = "language")
     return normalize_text(article_text(articles), optional_column(articles, language_col))
 
 
-def instant_of(frame: DataFrame, column: str) -> Column:
+def instant_of(frame: DataFrame, column: str, more_spellings: bool = False) -> Column:
     """A column as instants, whether it holds timestamps or raw date text; null if the table lacks it."""
     if column not in frame.columns or isinstance(frame.schema[column].dataType, TimestampType):
         return optional_column(frame, column, "timestamp_ltz")
-    return parse_date(F.col(column).cast("string"))
+    return parse_date(F.col(column).cast("string"), more_spellings)
 
 
 def dedup_first(frame: DataFrame, keys: Sequence[str] = ("title",), id_col: str = "row_id") -> DataFrame:
@@ -36,10 +36,10 @@ def dedup_first(frame: DataFrame, keys: Sequence[str] = ("title",), id_col: str
     return first_per_key(frame, keys, [id_col])
 
 
-def clean_articles(articles: DataFrame, date_col: str = "published_at") -> DataFrame:
+def clean_articles(articles: DataFrame, date_col: str = "published_at", more_spellings: bool = False) -> DataFrame:
     """The first article of each title, with its date parsed and `title_length` in code points."""
     first = dedup_first(articles.where(F.col("title").isNotNull()))
-    return first.withColumns({date_col: instant_of(first, date_col), "title_length": F.length("title")})
+    return first.withColumns({date_col: instant_of(first, date_col, more_spellings), "title_length": F.length("title")})
 
 
 def recent_articles(articles: DataFrame, as_of: Column, days_back: int | None) -> DataFrame:

@@ -46,20 +46,25 @@ def fill_year_by_source(articles: DataFrame, source_years: DataFrame) -> DataFra
 
 
 def infer_year(
-    articles: DataFrame, date_col: str, *, anchor_col: str = "collected_at", trusted: tuple[int, int] | None = None
+    articles: DataFrame,
+    date_col: str,
+    *,
+    anchor_col: str = "collected_at",
+    trusted: tuple[int, int] | None = None,
+    more_spellings: bool = False,
 ) -> DataFrame:
     """Complete `year` and name the evidence for it in `year_method`.
 
     The first of these applies: the stored year (only within `trusted`, if given), the date, a phrase
     in the text, the median of the source's stored years, the collection date. Dates and texts are
-    read only for the rows that still need them.
+    read only for the rows that still need them. `more_spellings` is that of `parse_date`.
     """
     frame = articles.withColumns(
         {"year": optional_column(articles, "year").try_cast("int"), "source": optional_column(articles, "source")}
     )
     medians = measured(source_median_year(frame), "source-years").withColumnRenamed("source_year", "_median")
     stored = F.col("year") if trusted is None else F.when(F.col("year").between(*trusted), F.col("year"))
-    from_date = F.when(stored.isNull(), plausible_year(utc_year(instant_of(frame, date_col))))
+    from_date = F.when(stored.isNull(), plausible_year(utc_year(instant_of(frame, date_col, more_spellings))))
     from_phrases = F.when(stored.isNull() & F.col("_dated").isNull(), year_from_phrases(frame, anchor_col))
     phrased = spread(frame).withColumn("_dated", from_date).withColumn("_phrased", from_phrases)
     evidence = {

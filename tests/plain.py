@@ -16,7 +16,7 @@ from tests.helpers import stored
 
 DATE_FORMATS = (
     *(f"%Y-%m-%d{gap}%H:%M:%S{fraction}{zone}" for gap in "T " for fraction in ("", ".%f") for zone in ("", "%z")),
-    *(f"{weekday}%d %b %Y %H:%M:%S {zone}" for weekday in ("", "%a, ") for zone in ("%z", "GMT")),
+    *(f"{weekday}%d %b %Y %H:%M:%S{zone}" for weekday in ("", "%a, ") for zone in (" %z", " GMT", "")),
     *("%Y%m%dT%H%M%SZ", "%Y-%m-%d", "%m/%d/%Y", "%d/%m/%Y", "%B %d, %Y", "%b %d, %Y", "%d %B %Y", "%Y-%m", "%Y"),
 )
 

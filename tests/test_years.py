@@ -22,6 +22,7 @@ SPELLINGS = {
     "Fri, 5 Mar 2019 14:30:00 +0200": "2019-03-05T12:30",
     "Tuesday, 05 March 2019 14:30:00 GMT": "2019-03-05T14:30",
     "29 feb 2024 06:00:00 +0530": "2024-02-29T00:30",
+    "Tue, 5 Mar 2019 14:30:00": "2019-03-05T14:30",
     "03/04/2021": "2021-03-04T00:00",
     "13/4/2021": "2021-04-13T00:00",
     "JUNE 9, 2018": "2018-06-09T00:00",
@@ -65,6 +66,19 @@ def test_impossible_and_unknown_dates_are_null(spark):
     assert dict(zip(UNREADABLE, evaluate(spark, parse_date, UNREADABLE), strict=True)) == dict.fromkeys(UNREADABLE)
 
 
+def test_more_spellings_are_read_only_on_request(spark):
+    more = {
+        "2019-03-05 14:30": "2019-03-05T14:30",
+        "2019/03/05": "2019-03-05T00:00",
+        "2019-03-05T14:30:00+0200": "2019-03-05T12:30",
+        "Tue, 31 Dec 2019 22:30:00 EST": "2020-01-01T03:30",
+        "5 Jul 2019 14:30:00 PDT": "2019-07-05T21:30",
+    }
+    expected = [datetime.fromisoformat(instant).replace(tzinfo=UTC) for instant in (more | SPELLINGS).values()]
+    assert evaluate(spark, lambda text: parse_date(text, True), [*more, *SPELLINGS, "2019/02/30"]) == [*expected, None]
+    assert evaluate(spark, parse_date, more) == [None] * len(more)
+
+
 def test_years_turn_at_midnight_utc(spark):
     stamps = ["2022-01-01T00:20:00+02:00", "2022-01-01T00:00:00Z", "1969-12-31T23:59:59.5Z"]
     assert evaluate(spark, lambda text: utc_year(parse_date(text)), stamps) == [2021, 2022, 1969]
