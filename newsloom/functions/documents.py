@@ -1,5 +1,7 @@
 """Strict reading of JSON documents."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,12 +13,30 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 def parse_json_object(text: Column, fields: str) -> Column:
     """A struct of the given fields if the whole text is one JSON object, else null.
 
-    `from_json` alone ignores whatever follows the first object and salvages parts of a cut-off one.
-    Here the text is followed by an end mark, which only a complete document lets the parser reach.
+    `from_json` alone ignores whatever follows the first object and salvages parts of a cut-off one. So
+    the text is put into a list before its own hash, which no text can hold. Only if it is exactly one
+    value does that hash come out as the second element.
     """
-    wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(wrapped, f"document struct<{fields}>, complete boolean", _STANDARD_JSON)
-    return bind(parsed, lambda result: F.when(result["complete"], result["document"]))
+    mark = F.xxhash64(text)
+    listed = F.concat(F.lit("["), text, F.lit(',{"_mark":'), mark, F.lit("}]"))
+    parsed = F.from_json(listed, f"array<struct<{fields}, _mark: bigint>>", _STANDARD_JSON)
+    return bind(parsed, lambda values: F.when(F.get(values, 1)["_mark"] == mark, F.get(values, 0).dropFields("_mark")))
+
+
+def json_list(text: Column, name: str, fields: Sequence[str]) -> Column:
+    """As variants, the elements of a list in a JSON object, of which at least `fields` can be read.
+
+    A variant cannot hold a key twice. A list that fails for that is read again without its other fields.
+    """
+    wanted = ", ".join(f"{field} variant" for field in fields)
+
+    def narrowed(element: Column) -> Column:
+        return F.to_variant_object(F.from_json(element, wanted, _STANDARD_JSON))
+
+    return F.coalesce(
+        parse_json_object(text, f"{name}: array<variant>")[name],
+        F.transform(parse_json_object(text, f"{name}: array<string>")[name], narrowed),
+    )
 
 
 def json_string(value: Column, field: str) -> Column:

@@ -1,7 +1,7 @@
 """Building a corpus from stored payloads, resuming a stopped collection and merging several."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import partial
 from itertools import batched
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from newsloom.operators import collection, coverage
 from newsloom.operators.collection import ARTICLE_KEYS, FEED, FEED_DAYS_BACK, SEARCH
 from newsloom.operators.sampling import SEED, sample_per_month
-from newsloom.plans.sizing import collect_small, small_frame
+from newsloom.plans.sizing import collect_small, settled, small_frame
 from newsloom.plans.staging import materialize, run_together
 from newsloom.sources import files, search
 from newsloom.sources.feeds import FETCH_COLUMNS, parse_feed_entries
@@ -36,15 +36,17 @@ def collect_corpus(
     topics: Sequence[str] | None = None,
     feeds: Sequence[str] | None = None,
     days_back: int | None = None,
+    feed_days_back: int = FEED_DAYS_BACK,
     articles_per_month: int = 1,
     feed_limit: int = 10,
     seed: int = SEED,
 ) -> DataFrame:
     """Turn stored search responses and feed documents into a sampled, deduplicated corpus.
 
-    Writes `search.csv`, `feed.csv`, `combined_<day>.csv`, `clean.csv` and the collection report.
-    Countries, topics, feeds and days back narrow the input only if given. Returns every gathered
-    article, with `kept` marking those of the clean corpus.
+    Writes `search.csv`, `feed.csv`, `combined_<UTC time of the run>.csv`, `clean.csv` and the collection
+    report. Countries, topics, feeds and the searches' days back narrow the input only if given. Feed
+    entries go if they were over `feed_days_back` days old when fetched; 0 keeps all. Returns every
+    gathered article, with `kept` marking those of the clean corpus.
     """
     requested = _requested(read_table(spark, responses, RESPONSE_COLUMNS), as_of, countries, topics, days_back)
     drawn = sample_per_month(
@@ -55,7 +57,7 @@ def collect_corpus(
     from_feeds = collection.feed_articles(
         parse_feed_entries(polls, feed_limit),
         configured if feeds is None else configured.where(F.col("feed_name").isin(list(feeds))),
-        min(days_back or FEED_DAYS_BACK, FEED_DAYS_BACK),
+        feed_days_back,
     )
     gathered = materialize(collection.unite_sources(drawn, from_feeds, as_of), "gathered")
     combined = materialize(collection.first_per_title(gathered), "combined")
@@ -64,7 +66,7 @@ def collect_corpus(
     outputs = {
         "search": gathered.where(F.col("source") == SEARCH),
         "feed": gathered.where(F.col("source") == FEED),
-        f"combined_{as_of:%Y%m%d_%H%M%S}": combined,
+        f"combined_{datetime.now(UTC):%Y%m%d_%H%M%S}": combined,
         "clean": clean,
     }
     n_topics = len(topics) if topics else coverage.N_SEARCH_TOPICS
@@ -102,8 +104,10 @@ def resume_collection(
     configured = CollectorSettings.read(spark, settings)
     answers = read_table(spark, responses, RESPONSE_COLUMNS)
     store, state_file = StoredTable(spark, f"{output}/articles"), f"{output}/state.json"
-    state = files.read_text(spark, state_file) if files.exists(spark, state_file) else configured.search_state
-    skipped = set(map(tuple, collect_small(search.covered_pairs(spark, state).dropna(), "covered pairs")))
+    targets, state = settled(configured.targets(), "country and topic pairs"), configured.search_state
+    if files.exists(spark, state_file):
+        state = small_frame(spark, [(files.read_text(spark, state_file),)], "state string")
+    skipped = set(map(tuple, collect_small(search.covered_pairs(state).dropna(), "covered pairs")))
 
     # The table is the record of what was stored: a stop may have come before the state was saved.
     stored = _articles_per_pair(store.read()) if store.exists() else {}
@@ -114,11 +118,11 @@ def resume_collection(
     save_state()
     for countries in batched(configured.countries, countries_per_step):
         covered = small_frame(spark, skipped | stored.keys(), _PAIR_SCHEMA)
-        wanted = _requested(answers, as_of, countries, configured.topics, None).join(covered, PAIR_KEYS, "left_anti")
+        pending = targets.join(covered, PAIR_KEYS, "left_anti")
+        wanted = answers.where(F.col("country").isin(*countries)).join(pending, PAIR_KEYS, "left_semi")
         stored |= _articles_per_pair(store.add(search.parse_search_responses(wanted)))
         save_state()
 
-    targets = search.search_targets(spark, configured.countries, configured.topics)
     collected = [(*pair, count) for pair, count in stored.items() if pair not in skipped]
     outcome = F.when(~F.col("pending"), "skipped").when(F.col("n_articles") > 0, "collected").otherwise("pending")
     return (
@@ -136,11 +140,19 @@ def _articles_per_pair(articles: DataFrame) -> dict[tuple[str, str], int]:
 def merge_collection_runs(spark: SparkSession, articles: Paths, output: str) -> DataFrame:
     """Upsert each calendar quarter's articles, as one run, into a stored table with a row per title.
 
-    Runs are published one at a time in time order, and a run that was merged before is skipped, so
-    the input should hold finished quarters only.
+    Articles that the table `sightings` does not hold yet are entered there first, and its runs are then
+    published in `titles` one at a time. So a replay changes nothing, a restart neither skips nor
+    recounts, and articles that come late for a merged quarter count once, as a further run.
     """
-    rows = read_articles(spark, articles, ["title", "source", "url", "collected_at"])
+    arrived = collection.title_sightings(read_articles(spark, articles, ["title", "source", "url", "collected_at"]))
+    sightings = StoredTable(spark, f"{output}/sightings")
+    if sightings.exists():
+        identity = F.struct("row_id", F.xxhash64("title").alias("title"), "last_collected_at").alias("identity")
+        arrived = arrived.select("*", identity).join(sightings.read().select(identity), "identity", "left_anti")
+    run = F.concat(collection.collection_quarter("last_collected_at"), F.lit(f"n{sightings.version():06d}"))
+    sightings.add(arrived.drop("identity").withColumn("batch", run))
+
     corpus = StoredTable(spark, f"{output}/titles", collection.SIGHTINGS)
-    corpus.add_each(collection.title_sightings(rows), collection.collection_quarter("last_collected_at"))
+    corpus.add_each(sightings.read())
     corpus.compact()
     return corpus.read()

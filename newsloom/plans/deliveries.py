@@ -5,6 +5,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from newsloom.plans.sizing import broadcast_limit
+
+_BYTES_PER_FILTER_WORD = 32
 
 
 def drop_redeliveries(frame: DataFrame, id_col: str) -> DataFrame:
@@ -19,3 +24,22 @@ def drop_redeliveries(frame: DataFrame, id_col: str) -> DataFrame:
             yield batch.take(np.unique(batch[id_col].to_numpy(), return_index=True)[1])
 
     return (frame.mapInArrow(thin, frame.schema) if frame.isStreaming else frame).dropDuplicates([id_col])
+
+
+def drop_redelivered_payloads(frame: DataFrame, id_col: str) -> DataFrame:
+    """`drop_redeliveries` for large rows: those whose id occurs once are not shuffled.
+
+    The repeated ids are found from the id column alone and set bits in a Bloom filter, which the
+    session's broadcast limit bounds. Only rows that hit the filter are compared, and exactly, so a
+    crowded filter costs time but no rows.
+    """
+    n_words = broadcast_limit(frame.sparkSession) // _BYTES_PER_FILTER_WORD
+    if frame.isStreaming or n_words < 1:
+        return drop_redeliveries(frame, id_col)
+    word, bit = F.pmod(F.xxhash64(id_col), F.lit(n_words)), F.pmod(F.hash(id_col), F.lit(64))
+    repeated = frame.groupBy(id_col).count().where(F.col("count") > 1)
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    words = repeated.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    marked = frame.join(F.broadcast(words), word == F.col("_word"), "left")
+    is_suspect = F.bit_get("_bits", bit).eqNullSafe(1)
+    return marked.where(~is_suspect).union(drop_redeliveries(marked.where(is_suspect), id_col)).drop("_word", "_bits")

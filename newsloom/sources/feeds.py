@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import WHITE_SPACE, decode_entities
-from newsloom.plans.deliveries import drop_redeliveries
+from newsloom.plans.deliveries import drop_redelivered_payloads
 
 MAX_ENTRIES = 100
 FETCH_COLUMNS = ["fetch_id", "feed_name", "status", "body", "fetched_at"]
@@ -74,6 +74,6 @@ def parse_feed_entries(fetches: DataFrame, max_entries: int | None = MAX_ENTRIES
         documents = bodies.to_numpy(zero_copy_only=False)
         return pa.array([_document_entries(body, max_entries) for body in documents], pa.list_(entry_type))
 
-    answered = drop_redeliveries(fetches.where((F.col("status") < 400) & F.col("body").isNotNull()), "fetch_id")
+    answered = drop_redelivered_payloads(fetches.where((F.col("status") < 400) & F.col("body").isNotNull()), "fetch_id")
     entries = answered.select("*", F.posexplode(feed_entries("body")).alias("index", "entry"))
     return entries.select("fetch_id", (F.col("index") + 1).alias("position"), "feed_name", "entry.*", "fetched_at")

@@ -42,12 +42,6 @@ def count_names(spark: SparkSession, folder: str, pattern: str = "*") -> int:
     return len(_matches(spark, folder, pattern))
 
 
-def last_name(spark: SparkSession, folder: str, pattern: str = "*") -> str | None:
-    """The greatest name in a folder that matches a glob pattern, or None."""
-    matches = _matches(spark, folder, pattern)
-    return matches[-1].getPath().getName() if matches else None
-
-
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The names in a folder that match a glob pattern, in ascending order."""
     return [match.getPath().getName() for match in _matches(spark, folder, pattern)]

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -12,7 +11,7 @@ from newsloom.errors import InvalidInputError
 from newsloom.functions.keywords import DEFAULT_LANGUAGE, TopicKeywords
 from newsloom.functions.labels import N_CLASSES
 from newsloom.functions.literals import lookup
-from newsloom.plans.sizing import collect_small, input_bytes
+from newsloom.plans.sizing import collect_small, input_bytes, small_frame
 from newsloom.sources.tables import read_table
 
 # Word lists travel with every task, so their tables must be small in bytes as well as in rows.
@@ -126,24 +125,30 @@ class CollectorSettings:
         """Read the settings table at a path."""
         return cls(read_table(spark, path, ["kind", "name", "value"]))
 
-    @cached_property
-    def _search_rows(self) -> list[Row]:
-        return collect_small(self._table.where(F.col("kind").isin("country", "topic", "state")), "search settings")
+    def _names(self, kind: str) -> DataFrame:
+        return self._table.where(F.col("kind") == kind).select(F.col("name").alias(kind)).distinct()
 
     @property
     def countries(self) -> list[str]:
-        """The countries to search for."""
-        return sorted({row.name for row in self._search_rows if row.kind == "country"})
+        """The countries to search for, for jobs that take them in steps."""
+        return sorted(country for (country,) in collect_small(self._names("country"), "countries"))
 
-    @property
-    def topics(self) -> list[str]:
-        """The terms to search for in each country."""
-        return sorted({row.name for row in self._search_rows if row.kind == "topic"})
+    def targets(self, countries: Sequence[str] | None = None, topics: Sequence[str] | None = None) -> DataFrame:
+        """One row per `country` and `topic` to search for: the configured ones, unless others are given."""
+
+        def names(kind: str, given: Sequence[str] | None) -> DataFrame:
+            if given is None:
+                return self._names(kind)
+            return small_frame(self._table.sparkSession, zip(dict.fromkeys(given)), f"{kind} string")
+
+        terms = names("topic", topics).agg(F.collect_list("topic")).scalar()
+        return names("country", countries).withColumn("topic", terms).withColumn("topic", F.explode("topic"))
 
     @property
-    def search_state(self) -> str | None:
-        """The saved JSON state of the search collection, if there is one."""
-        return next((row.value for row in self._search_rows if (row.kind, row.name) == ("state", "search")), None)
+    def search_state(self) -> DataFrame:
+        """The saved JSON `state` of the search collection, in one row or none."""
+        saved = self._table.where((F.col("kind") == "state") & (F.col("name") == "search"))
+        return saved.select(F.col("value").alias("state"))
 
     @property
     def feeds(self) -> DataFrame:

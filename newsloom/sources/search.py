@@ -1,16 +1,14 @@
 """Requests to a news search service, and the articles in its stored JSON responses."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.documents import json_number, json_string, parse_json_object
-from newsloom.functions.literals import literal
-from newsloom.plans.deliveries import drop_redeliveries
-from newsloom.plans.sizing import small_frame
+from newsloom.functions.documents import json_list, json_number, json_string, parse_json_object
+from newsloom.plans.deliveries import drop_redelivered_payloads, drop_redeliveries
 
 DAYS_BACK = 3650
 MAX_RECORDS = 250
@@ -19,12 +17,6 @@ REQUEST_KEYS = ["country", "topic", "month_start"]
 RESPONSE_COLUMNS = ["response_id", *REQUEST_KEYS, "status", "body"]
 
 
-def search_targets(spark: SparkSession, countries: Sequence[str], topics: Sequence[str]) -> DataFrame:
-    """One row per `country` and `topic` to search for."""
-    rows = small_frame(spark, [(country,) for country in dict.fromkeys(countries)], "country string")
-    return rows.withColumn("topic", F.explode(literal(list(dict.fromkeys(topics)), "array<string>")))
-
-
 def request_grid(
     targets: DataFrame, as_of: date, days_back: int = DAYS_BACK, max_records: int = MAX_RECORDS
 ) -> DataFrame:
@@ -36,29 +28,34 @@ def request_grid(
         F.sequence(F.lit(0), F.lit(n_months - 1)),
         lambda offset: F.add_months(F.lit(start.isoformat()).cast("date"), offset),
     )
-
-    def stamp(day: Column, clock: str) -> Column:
-        return F.concat(F.replace(day.cast("string"), F.lit("-")), F.lit(clock))
-
     return targets.withColumn("month_start", F.explode(months)).withColumns(
         {
             "query": F.concat_ws(" ", "country", "topic"),
-            "start_stamp": stamp(F.col("month_start"), "000000"),
-            "end_stamp": stamp(F.least(F.last_day("month_start"), last_day), "235959"),
+            "start_stamp": start_stamp(),
+            "end_stamp": _stamp(F.least(F.last_day("month_start"), last_day), "235959"),
             "max_records": F.lit(max_records),
         }
     )
 
 
+def start_stamp() -> Column:
+    """The beginning of `month_start`, as the service wants it."""
+    return _stamp(F.col("month_start"), "000000")
+
+
+def _stamp(day: Column, clock: str) -> Column:
+    return F.concat(F.replace(day.cast("string"), F.lit("-")), F.lit(clock))
+
+
 def first_month(as_of: date, days_back: int) -> date:
     """The first day of the earliest month that a search looking `days_back` days back asks for."""
     return (as_of - timedelta(days=days_back)).replace(day=1)
 
 
-def covered_pairs(spark: SparkSession, state: str | None) -> DataFrame:
-    """The distinct pairs that a saved state calls covered; none if it is missing or malformed."""
+def covered_pairs(states: DataFrame) -> DataFrame:
+    """The distinct pairs that a saved `state` calls covered; none if it is missing or malformed."""
     saved = parse_json_object(F.col("state"), "covered_pairs: array<array<string>>, last_run: string")
-    pairs = small_frame(spark, [(state,)], "state string").select(F.explode(saved["covered_pairs"]).alias("pair"))
+    pairs = states.select(F.explode(saved["covered_pairs"]).alias("pair"))
     pair = F.col("pair")
     return pairs.where(F.size(pair) == 2).select(pair[0].alias("country"), pair[1].alias("topic")).distinct()
 
@@ -74,7 +71,7 @@ def mark_pending(targets: DataFrame, covered: DataFrame) -> DataFrame:
 
 
 def _listed_articles() -> Column:
-    listed = parse_json_object(F.col("body"), "articles: array<variant>")["articles"]
+    listed = json_list(F.col("body"), "articles", ("title", "url", "seendate", "domain", "language", "tone"))
     return F.when(F.col("status") == 200, listed)
 
 
@@ -84,7 +81,7 @@ def parse_search_responses(responses: DataFrame) -> DataFrame:
     A redelivered response counts once. Year and month are those that were asked for, and
     `published_at` is the raw date text.
     """
-    answered = drop_redeliveries(responses.where(F.col("status") == 200), "response_id")
+    answered = drop_redelivered_payloads(responses.where(F.col("status") == 200), "response_id")
     elements = answered.select("*", F.posexplode_outer(_listed_articles()).alias("index", "article"))
     article = F.col("article")
     return elements.where(F.col("index").isNotNull()).select(

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,10 +46,22 @@ class StoredTable:
         self._spark = spark
         self._path = path
         self._upsert = upsert
+        self._last_seen_version = 0
+
+    def version(self) -> int:
+        """How many changes have been published. They are numbered without gaps, so a few probes find the last."""
+        version, step = self._last_seen_version, 1
+        while step:
+            if files.exists(self._spark, self._manifest_path(version + step)):
+                version, step = version + step, 2 * step
+            else:
+                step //= 2
+        self._last_seen_version = version
+        return version
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
-        return self._manifest().version > 0
+        return self.version() > 0
 
     def read(self) -> DataFrame:
         """The table as of its last completed change."""
@@ -72,13 +84,14 @@ class StoredTable:
         self._publish_batch(manifest, folder, batch)
         return self._read(manifest, [folder])
 
-    def add_each(self, rows: DataFrame, batch: Column) -> None:
+    def add_each(self, rows: DataFrame) -> None:
         """Take in many batches with one pass over `rows`, publishing them one by one in name order.
 
-        Batch names must consist of letters and digits.
+        The column `batch` names them with letters and digits. Each must be complete, because a name
+        that was taken in before is skipped.
         """
         manifest = self._manifest()
-        rows = rows.withColumn("batch", batch).where(~F.col("batch").isin(manifest.named_batches))
+        rows = rows.where(~F.col("batch").isin(manifest.named_batches))
         rows = self._upsert.combine(rows, "batch") if self._upsert else rows
         manifest = replace(manifest, schema=rows.drop("batch").schema.jsonValue())
         folder = self._write(rows, "batch")
@@ -103,15 +116,17 @@ class StoredTable:
         names = files.list_names(self._spark, f"{self._path}/data")
         return [f"{self._path}/data/{name}" for name in names if name not in in_use]
 
+    def _manifest_path(self, version: int) -> str:
+        return f"{self._path}/manifests/{version:012d}.json"
+
     def _manifest(self) -> _Manifest:
-        latest = files.last_name(self._spark, f"{self._path}/manifests", "[0-9]*.json")
-        if latest is None:
-            return _Manifest(upsert=asdict(self._upsert) if self._upsert else None)
-        return _Manifest(**json.loads(files.read_text(self._spark, f"{self._path}/manifests/{latest}")))
+        if version := self.version():
+            return _Manifest(**json.loads(files.read_text(self._spark, self._manifest_path(version))))
+        return _Manifest(upsert=asdict(self._upsert) if self._upsert else None)
 
     def _publish(self, manifest: _Manifest) -> _Manifest:
         manifest = replace(manifest, version=manifest.version + 1)
-        path = f"{self._path}/manifests/{manifest.version:012d}.json"
+        path = self._manifest_path(manifest.version)
         files.write_text(self._spark, path, json.dumps(asdict(manifest)), replace=False)
         return manifest
 

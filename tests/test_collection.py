@@ -12,8 +12,9 @@ from newsloom.operators.collection import ARTICLE_COLUMNS
 from newsloom.queries import collection as queries
 from newsloom.queries.collection import RUN_DATE
 from newsloom.sources import files
+from newsloom.sources.schemas import SCHEMAS
 from newsloom.sources.stored import StoredTable
-from newsloom.sources.tables import read_table
+from newsloom.sources.tables import read_table, write_table
 from tests import plain
 from tests.helpers import Stop, assert_same_rows, records, report, stop_at_call, stored, table, tuples
 
@@ -58,7 +59,7 @@ def test_a_collection_fills_every_slot_and_keeps_first_titles(spark, data_dir):
 
 
 def test_a_collection_can_be_narrowed_and_writes_its_files(spark, small, tmp_path):
-    countries = small.settings().countries[:20]
+    countries, started = small.settings().countries[:20], datetime.now(UTC)
     gathered = jobs.collect_corpus(
         *(spark, small.path("search_responses"), small.path("collector_settings"), str(tmp_path), RUN_DATE),
         countries=countries,
@@ -71,7 +72,9 @@ def test_a_collection_can_be_narrowed_and_writes_its_files(spark, small, tmp_pat
     n_kept = sum(row["kept"] for row in rows)
     assert read_table(spark, f"{tmp_path}/search.csv").count() == len(rows)
     assert read_table(spark, f"{tmp_path}/feed.csv").count() == 0
-    assert read_table(spark, f"{tmp_path}/combined_20251120_000000.csv").count() == len({row["title"] for row in rows})
+    (combined,) = tmp_path.glob("combined_*.csv")
+    assert read_table(spark, str(combined)).count() == len({row["title"] for row in rows})
+    assert f"combined_{started:%Y%m%d_%H%M%S}" <= combined.stem <= f"combined_{datetime.now(UTC):%Y%m%d_%H%M%S}"
     assert read_table(spark, f"{tmp_path}/clean.csv").count() == n_kept
     (total,) = [row for row in report(spark, tmp_path, "collection") if row["level"] == "total"]
     assert int(total["n_articles"]) == n_kept
@@ -103,7 +106,7 @@ def test_merging_runs_survives_a_stop_and_a_replay(spark, tiny, tmp_path, monkey
         return tuples(jobs.merge_collection_runs(spark, tiny.path("regional_articles"), str(tmp_path)))
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(files, "write_text", stop_at_call(files.write_text, 3))
+        patch.setattr(files, "write_text", stop_at_call(files.write_text, 4))
         merge()
     first_two = tiny.table("regional_articles").where(F.col("collected_at") < datetime(2024, 7, 1, tzinfo=UTC))
     n_seen = StoredTable(spark, f"{tmp_path}/titles").read().agg(F.sum("n_seen")).first()[0]
@@ -111,6 +114,29 @@ def test_merging_runs_survives_a_stop_and_a_replay(spark, tiny, tmp_path, monkey
     assert merge() == merge() == tuples(queries.merge_collection_runs(spark, tiny.folder))
 
 
+def test_a_late_article_of_a_merged_quarter_counts_once(spark, tmp_path):
+    def merge(*rows):
+        schema = "row_id bigint, title string, source string, url string, collected_at timestamp"
+        articles = table(spark, schema, *[(*row, "feed", None, datetime(2024, 2, 1, tzinfo=UTC)) for row in rows])
+        write_table(articles, f"{tmp_path}/articles")
+        return tuples(jobs.merge_collection_runs(spark, f"{tmp_path}/articles", str(tmp_path)), "title", "n_seen")
+
+    assert merge((5, "a")) == [("a", 1)]
+    assert merge((5, "a"), (2, "a"), (7, "b")) == merge((5, "a"), (2, "a"), (7, "b")) == [("a", 2), ("b", 1)]
+    assert merge((5, "c")) == [("a", 2), ("b", 1), ("c", 1)]
+
+
+def test_a_longer_feed_window_keeps_older_entries(spark, tiny, tmp_path):
+    # A made-up entry that was 500 days old when it was fetched.
+    body = "<rss><item><title>old</title><pubDate>2024-01-01</pubDate></item></rss>"
+    fetch = (1, tiny.settings().feeds.first().feed_name, 200, body, datetime(2025, 5, 15, tzinfo=UTC))
+    write_table(table(spark, SCHEMAS["feed_fetches"], fetch), f"{tmp_path}/fetches")
+    inputs = tiny.path("search_responses"), tiny.path("collector_settings"), str(tmp_path), RUN_DATE
+    for window, expected in (({}, []), ({"feed_days_back": 730}, [("old",)])):
+        gathered = jobs.collect_corpus(spark, *inputs, fetches=f"{tmp_path}/fetches", countries=[], **window)
+        assert tuples(gathered, "title") == expected
+
+
 def test_finishing_restarts_from_a_stored_stage(spark, tiny, tmp_path):
     def finish(articles="regional_articles", resume_after=None):
         paths = map(tiny.path, (articles, "past_link_checks", "languages", "topics"))

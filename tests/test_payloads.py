@@ -1,10 +1,16 @@
 from datetime import UTC, date, datetime
 
+import pytest
+from pyspark.sql import functions as F
+
+from newsloom.plans import deliveries
 from newsloom.queries import collection as queries
 from newsloom.sources import feeds, search
+from newsloom.sources.lookups import CollectorSettings
 from newsloom.sources.schemas import SCHEMAS
+from newsloom.streaming.collection import track_search_coverage
 from tests import plain
-from tests.helpers import assert_same_rows, records, table, tuples
+from tests.helpers import assert_same_rows, plan_of, records, session_settings, table, tuples
 
 NOW = datetime(2025, 1, 1, tzinfo=UTC)
 
@@ -28,6 +34,7 @@ def test_broken_json_gives_no_rows(spark):
         spark,
         *(None, "", "null", "{}", '{"articles": []}', '{"articles": {"title": "a"}}', '{"articles": "[{}]"}'),
         *(good[:-1], good[:-1] + ', "more":', good + "}", good + " x", good + good, f"[{good}]"),
+        *(good + ',"x":1', good + ',"complete":true} junk', good + ',{"_mark":0}] junk', f"{good},{good}", good + "]"),
         *(good.replace('"', "'"), good.replace("articles", "Articles")),
     )
     assert search.parse_search_responses(broken).isEmpty()
@@ -49,15 +56,42 @@ def test_a_field_of_the_wrong_type_harms_no_other(spark):
     ]
 
 
+def test_a_repeated_key_loses_no_article_in_a_table_or_a_stream(spark, tmp_path):
+    repeating = '{"articles":[{"title":"a","tone":1},{"extra":1,"title":"b","extra":{"x":1,"x":2},"tone":"2"},7]}'
+    stored = responses(spark, repeating, '{"articles":[{"title":"c"}]},"x":1')
+    expected = [(1, "a", 1.0), (2, "b", None), (3, None, None)]
+    assert tuples(search.parse_search_responses(stored), "position", "title", "tone") == expected
+    stored.write.parquet(f"{tmp_path}/responses")
+    coverage = track_search_coverage(spark, f"{tmp_path}/responses", f"{tmp_path}/out")
+    assert tuples(coverage, "n_responses", "n_articles") == [(2, 3)]
+
+
+def test_only_payloads_of_repeated_ids_are_shuffled(spark, monkeypatch):
+    payloads = spark.range(1_000).union(spark.range(0, 1_000, 100)).withColumn("body", F.hex("id"))
+    compared = []
+    monkeypatch.setattr(deliveries, "drop_redeliveries", lambda rows, _: compared.append(rows) or rows.limit(0))
+    others = deliveries.drop_redelivered_payloads(payloads, "id")
+    assert tuples(compared[0], "id") == [(own,) for own in range(0, 1_000, 100) for _ in range(2)]
+    assert others.count() == 990 and "body" not in plan_of(others).split("Exchange", 1)[1]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "64", "10m"])
+def test_payloads_count_once_when_most_ids_repeat(spark, broadcast_limit):
+    payloads = spark.range(1_000).union(spark.range(900)).union(spark.range(50)).withColumn("body", F.hex("id"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert tuples(deliveries.drop_redelivered_payloads(payloads, "id")) == tuples(payloads.distinct())
+
+
 def test_only_a_well_formed_state_covers_pairs(spark):
     state = '{"covered_pairs": [["A", "t"], ["A", "t"], ["B"], ["C", "t", "x"], null]}'
-    assert tuples(search.covered_pairs(spark, state)) == [("A", "t")]
-    for malformed in (None, "", state[:-1], '{"covered_pairs": 3}'):
-        assert search.covered_pairs(spark, malformed).isEmpty()
+    assert tuples(search.covered_pairs(table(spark, "state string", (state,)))) == [("A", "t")]
+    malformed = (None, "", state[:-1], state + ',"x":1', '{"covered_pairs": 3}')
+    assert search.covered_pairs(table(spark, "state string", *zip(malformed))).isEmpty()
 
 
 def test_the_last_request_ends_on_the_run_date(spark):
-    grid = search.request_grid(search.search_targets(spark, ["A", "A"], ["t"]), date(2024, 3, 10), days_back=15)
+    settings = CollectorSettings(table(spark, SCHEMAS["collector_settings"], ("topic", "t", None)))
+    grid = search.request_grid(settings.targets(countries=["A", "A"]), date(2024, 3, 10), days_back=15)
     assert tuples(grid, "query", "start_stamp", "end_stamp") == [
         ("A t", "20240201000000", "20240229235959"),
         ("A t", "20240301000000", "20240310235959"),

@@ -109,6 +109,14 @@ def test_many_batches_are_folded_into_few_folders(spark, totals, monkeypatch):
     assert len({path.rsplit("/", 1)[0] for path in totals.read().inputFiles()}) == 2
 
 
+def test_the_latest_version_is_found_with_few_probes(totals, tmp_path, monkeypatch):
+    (tmp_path / "manifests").mkdir()
+    for version in range(1, 1_001):
+        (tmp_path / f"manifests/{version:012d}.json").touch()
+    monkeypatch.setattr(files, "exists", stop_at_call(files.exists, 50))
+    assert totals.version() == totals.version() == 1_000
+
+
 def test_a_table_can_be_overwritten_from_itself(spark, totals):
     totals.add(table(spark, COUNTS, ("a", 2)))
     totals.overwrite(totals.read().selectExpr("key", "n * n AS n"))
