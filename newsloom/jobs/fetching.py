@@ -1,7 +1,9 @@
 """Downloading search responses and feed documents into the tables that the other jobs read."""
 
 import time
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 from string import Formatter
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +11,9 @@ from pyspark.sql import functions as F
 
 from newsloom.operators.coverage import collection_gaps
 from newsloom.plans.ranking import hash_band, with_position
+from newsloom.plans.staging import run_together
 from newsloom.sources import files, search
+from newsloom.sources.downloads import FEEDS, SEARCHES, Downloader, Payload, RecordedDownloads
 from newsloom.sources.http import LiveWeb
 from newsloom.sources.lookups import CollectorSettings
 from newsloom.sources.search import REQUEST_KEYS, RESPONSE_COLUMNS
@@ -19,6 +23,48 @@ from newsloom.sources.tables import read_table, write_table
 POLITE_WEB = LiveWeb(timeout=30.0, connections_per_host=1, pause=1.5)
 
 
+def download_sources(
+    spark: SparkSession,
+    settings: str,
+    output: str,
+    as_of: date,
+    search_url: str | None = None,
+    feed_urls: str | None = None,
+    countries: Sequence[str] | None = None,
+    topics: Sequence[str] | None = None,
+    days_back: int = search.DAYS_BACK,
+    transport: Downloader | str | None = None,
+) -> DataFrame:
+    """Send every planned search once, try every feed up to three times, and store the replies.
+
+    Writes `search_responses.parquet` and `feed_fetches.parquet`, which `collect-corpus` reads. Requests
+    go over HTTP with pauses, to the template `search_url` (see `fetch-search-responses`) and to the
+    addresses in the table `feed_urls`, unless `transport` is another one or a folder of stored payloads.
+    Returns how each request ended; a failure is a row like any other.
+    """
+    configured = CollectorSettings.read(spark, settings)
+    searches, feeds = search.request_grid(configured.targets(countries, topics), as_of, days_back), configured.feeds
+    if search_url:
+        searches = searches.withColumn("url", _fill(search_url))
+    if feed_urls:
+        feeds = feeds.join(_feed_addresses(spark, feed_urls), "feed_name", "left")
+    if isinstance(transport, str):
+        transport = RecordedDownloads.read(spark, transport)
+
+    def outcomes(replies: DataFrame, kind: Payload, request: Column) -> DataFrame:
+        stored = write_table(replies, f"{output}/{kind.table}.parquet")
+        named = stored.withColumns({"source": F.lit(kind.source), "request": request, "ok": kind.succeeded()})
+        return named.select("source", "request", "attempts", "ok", "status", "body")
+
+    search_name = F.concat_ws("|", "country", "topic", search.start_stamp())
+    runs = [
+        partial(outcomes, _download(requests, kind, transport or POLITE_WEB), kind, name)
+        for requests, kind, name in ((searches, SEARCHES, search_name), (feeds, FEEDS, F.col("feed_name")))
+    ]
+    from_searches, from_feeds = run_together(spark, runs)
+    return from_searches.union(from_feeds)
+
+
 def fetch_search_responses(
     spark: SparkSession,
     settings: str,
@@ -35,20 +81,26 @@ def fetch_search_responses(
     """
     configured = CollectorSettings.read(spark, settings)
     for country in configured.countries:
-        requests = search.request_grid(search.search_targets(spark, [country], configured.topics), as_of, days_back)
+        requests = search.request_grid(configured.targets([country]), as_of, days_back)
         if files.exists(spark, f"{responses}/_SUCCESS"):
             stored = read_table(spark, responses, RESPONSE_COLUMNS).where(F.col("country") == country)
             gaps = collection_gaps(requests, search.response_outcomes(stored))
             requests = requests.join(gaps.where(F.col("reason") != "no_articles"), REQUEST_KEYS, "left_semi")
-        answered = web.download(_with_new_ids(requests.withColumn("url", _fill(url_template)), "response_id"))
-        write_table(answered.select(*RESPONSE_COLUMNS, "fetched_at"), responses, append=True)
+        write_table(_download(requests.withColumn("url", _fill(url_template)), SEARCHES, web), responses, append=True)
 
 
 def fetch_feeds(spark: SparkSession, feeds: str, fetches: str, web: LiveWeb = LiveWeb()) -> None:
     """Poll every feed in a table of `feed_name` and `url` once, and append the documents."""
-    listed = read_table(spark, feeds, ["feed_name", "url"]).select("feed_name", "url").dropna().distinct()
-    answered = web.download(_with_new_ids(listed, "fetch_id"))
-    write_table(answered.select("fetch_id", "feed_name", "status", "body", "fetched_at"), fetches, append=True)
+    write_table(_download(_feed_addresses(spark, feeds), FEEDS, web), fetches, append=True)
+
+
+def _feed_addresses(spark: SparkSession, path: str) -> DataFrame:
+    return read_table(spark, path, ["feed_name", "url"]).select("feed_name", "url").dropna().distinct()
+
+
+def _download(requests: DataFrame, kind: Payload, transport: Downloader) -> DataFrame:
+    answered = transport.download(_with_new_ids(requests, kind.id_col), kind)
+    return answered.select(kind.id_col, *kind.request_keys, "status", "body", "fetched_at", "attempts")
 
 
 def _fill(template: str) -> Column:
@@ -59,7 +111,7 @@ def _fill(template: str) -> Column:
 
 
 def _with_new_ids(requests: DataFrame, id_col: str) -> DataFrame:
-    key = F.xxhash64("url")
+    key = F.xxhash64(*requests.columns)
     numbered = with_position(requests, [], [key, *requests.columns], hash_band(requests, key))
     # Counting on from the clock makes a later run's ids greater than an earlier one's.
     return numbered.withColumn(id_col, F.col("position") + time.time_ns()).drop("position", "position_total")

@@ -10,6 +10,7 @@ from newsloom.errors import InvalidInputError
 from newsloom.operators import links
 from newsloom.plans.ranking import first_per_key
 from newsloom.plans.staging import materialize, run_together
+from newsloom.sources import files
 from newsloom.sources.files import Paths
 from newsloom.sources.http import LiveWeb
 from newsloom.sources.tables import read_articles, read_table, write_reports, write_table
@@ -28,14 +29,16 @@ def check_links(
     """Probe every distinct article URL, store the results and write the reachable articles.
 
     Requests go over HTTP unless `transport` is another transport or the path of a recorded web.
-    `max_urls` checks only the first URLs; `reuse_results` sends no request and filters by what `results`
-    already holds. Returns each URL with its result and the number of articles that it keeps.
+    Results are added to `results` as they finish, and a URL that has one there is not asked about again,
+    so a stopped check resumes and a fresh one needs a new path. `max_urls` checks only the first URLs;
+    `reuse_results` sends no request at all. Returns each URL with its result and the number of articles
+    that it keeps.
     """
     corpus = read_articles(spark, articles, ["url"])
     if isinstance(transport, str):
         transport = RecordedWeb(read_table(spark, transport, ["url", "location", "head_status", "get_status"]))
     urls = materialize(links.distinct_urls(corpus, max_urls), "urls")
-    checks = _read_results(spark, results) if reuse_results else _probe(urls, transport or LiveWeb(), results)
+    checks = _read_results(spark, results) if reuse_results else _probe_missing(urls, transport or LiveWeb(), results)
     run_together(
         spark,
         [
@@ -56,16 +59,16 @@ def keep_reachable_articles(spark: SparkSession, articles: Paths, results: str,
     return _write_reachable(read_articles(spark, articles, ["url"]), _read_results(spark, results), output)
 
 
-def _probe(urls: DataFrame, transport: Transport, results: str) -> DataFrame:
-    """Ask about the URLs batch by batch, storing each batch's results as soon as it finishes."""
-    n_batches = math.ceil(urls.count() / transport.urls_per_batch) if transport.urls_per_batch else 1
-    if n_batches <= 1:
-        return write_table(links.probe_urls(urls, transport), results)
-    numbered = urls.select("url", F.pmod(F.hash("url"), F.lit(n_batches)).alias("batch"))
-    batches = materialize(numbered.repartition("batch"), "url-batches", "batch")
+def _probe_missing(urls: DataFrame, transport: Transport, results: str) -> DataFrame:
+    """Ask about the URLs that have no stored result, batch by batch, adding each batch as soon as it finishes."""
+    spark, pending = urls.sparkSession, urls.select("url")
+    if files.count_names(spark, results, "part-*"):
+        pending = pending.join(_read_results(spark, results).fillna({"url": ""}), "url", "left_anti")
+    n_batches = max(1, math.ceil(pending.count() / transport.urls_per_batch))
+    numbered = pending.withColumn("batch", F.pmod(F.xxhash64("url", F.lit("batch")), F.lit(n_batches)))
+    batches = materialize(numbered.hint("rebalance", "batch"), "url-batches", "batch")
     for batch in range(n_batches):
-        probed = links.probe_urls(batches.where(F.col("batch") == batch), transport)
-        stored = write_table(probed, results, append=batch > 0)
+        stored = write_table(links.probe_urls(batches.where(F.col("batch") == batch), transport), results, append=True)
     return stored
 
 

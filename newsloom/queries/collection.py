@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.dates import start_of_day
 from newsloom.jobs import collection as jobs
+from newsloom.jobs import fetching
 from newsloom.jobs.corpus import convert_articles
 from newsloom.jobs.reports import report_collection
 from newsloom.operators import cleaning, collection, coverage, sampling
@@ -15,24 +16,25 @@ from newsloom.operators.sampling import MONTH_KEYS
 from newsloom.plans.staging import work_folder
 from newsloom.sources import feeds, search
 from newsloom.sources.catalog import Catalog
-from newsloom.sources.lookups import CollectorSettings
 
 # The day of the collection run that the standard tables record.
 RUN_DATE = date(2025, 11, 20)
 
 
-def _targets(spark: SparkSession, settings: CollectorSettings) -> DataFrame:
-    return search.search_targets(spark, settings.countries, settings.topics)
-
-
 def request_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly search requests for every country and topic, marked if still pending."""
     settings = Catalog(spark, data_dir).settings()
-    targets = search.mark_pending(_targets(spark, settings), search.covered_pairs(spark, settings.search_state))
+    targets = search.mark_pending(settings.targets(), search.covered_pairs(settings.search_state))
     requests = search.request_grid(targets, RUN_DATE)
     return requests.select(*search.REQUEST_KEYS, "query", "start_stamp", "end_stamp", "max_records", "pending")
 
 
+def download_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each planned search and each feed poll ends, with the stored payloads standing in for the network."""
+    settings, output = Catalog(spark, data_dir).path("collector_settings"), work_folder(spark, "downloads")
+    return fetching.download_sources(spark, settings, output, RUN_DATE, transport=str(data_dir))
+
+
 def parse_search_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles in the stored search responses."""
     return search.parse_search_responses(Catalog(spark, data_dir).table("search_responses"))
@@ -117,7 +119,7 @@ def monthly_quota_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planned requests that have yielded no article yet."""
     catalog = Catalog(spark, data_dir)
-    requests = search.request_grid(_targets(spark, catalog.settings()), RUN_DATE)
+    requests = search.request_grid(catalog.settings().targets(), RUN_DATE)
     return coverage.collection_gaps(requests, search.response_outcomes(catalog.table("search_responses")))
 
 

@@ -1,9 +1,13 @@
 """HTTP requests sent from the executors."""
 
 import time
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 import pyarrow as pa
 import requests
@@ -12,54 +16,65 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from newsloom.errors import InvalidInputError
 from newsloom.functions.urls import url_host
 from newsloom.plans.sizing import shuffle_width
+from newsloom.sources.downloads import Payload
 from newsloom.sources.web import FIRST_ERROR_STATUS, MAX_REDIRECTS
 
 USER_AGENT = "Mozilla/5.0 (compatible; newsloom)"
-# The statuses with which a server asks to be tried again later.
-_PASSING_TROUBLE = (429, 500, 502, 503, 504)
 
 
 @dataclass(frozen=True)
 class LiveWeb:
-    """Sends one request at a time per task.
+    """Sends requests to `hosts_per_task` hosts at a time in each task, one after another to each host.
 
     A host's URLs are dealt to at most `connections_per_host` tasks, each of which waits `pause` seconds
-    between requests; together they bound the load on any one server. Every evaluation of a result
+    between requests to it; together they bound the load on any one server. Every evaluation of a result
     sends its requests again, so results must be stored once and read from there.
     """
 
     timeout: float = 10.0
     connections_per_host: int = 16
+    hosts_per_task: int = 16
     pause: float = 0.0
-    download_attempts: int = 3
-    urls_per_batch: int | None = 1_000_000
+    urls_per_batch: int = 20_000
     open_session: Callable[[], requests.Session] = requests.Session
 
     def request(self, urls: DataFrame) -> DataFrame:
         """Check each `url` as a link-check transport, without reading any page's body."""
         return self._each_url(urls, self._check, "status int, final_url string, error string, elapsed double")
 
-    def download(self, urls: DataFrame) -> DataFrame:
-        """Add each `url`'s `status`, `body` and `fetched_at`; the first two are null without an answer."""
-        return self._each_url(urls, self._download, "status int, body string, fetched_at timestamp")
+    def download(self, wanted: DataFrame, kind: Payload) -> DataFrame:
+        """Fetch each `url` as a download transport."""
+        if "url" not in wanted.columns:
+            raise InvalidInputError(f"Live {kind.source} requests need an address")
+        columns = "attempts int, status int, body string, fetched_at timestamp"
+        return self._each_url(wanted, partial(self._download, kind), columns)
 
     def _each_url(self, urls: DataFrame, ask: Callable[[requests.Session, str], dict], columns: str) -> DataFrame:
         answer_type = StructType.fromDDL(columns)
         arrow_type = to_arrow_type(answer_type)
 
-        @F.arrow_udf(answer_type)
-        def answers(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def ask_host(own: dict[int, str]) -> dict[int, dict]:
             with self.open_session() as session:
                 session.max_redirects = MAX_REDIRECTS
                 session.headers["User-Agent"] = USER_AGENT
-                for batch in batches:
-                    yield pa.array([ask(session, url) for url in batch.to_pylist()], arrow_type)
+                return {row: ask(session, url) for row, url in own.items()}
 
-        lane = F.pmod(F.xxhash64("url"), F.lit(self.connections_per_host))
-        dealt = urls.repartition(shuffle_width(urls.sparkSession), url_host("url"), lane)
-        return dealt.withColumn("_answer", answers.asNondeterministic()("url")).select(*urls.columns, "_answer.*")
+        @F.arrow_udf(answer_type)
+        def answers(batch: pa.Array, hosts: pa.Array) -> pa.Array:
+            by_host, found = defaultdict(dict), {}
+            for row, (url, host) in enumerate(zip(batch.to_pylist(), hosts.to_pylist(), strict=True)):
+                by_host[host][row] = url
+            with ThreadPoolExecutor(self.hosts_per_task) as pool:
+                for own in pool.map(ask_host, by_host.values()):
+                    found |= own
+            return pa.array([found[row] for row in range(len(batch))], arrow_type)
+
+        host, lane = url_host("url"), F.pmod(F.xxhash64("url"), F.lit(self.connections_per_host))
+        dealt = urls.repartition(shuffle_width(urls.sparkSession), host, lane)
+        return dealt.withColumn("_answer", answers.asNondeterministic()("url", host)).select(*urls.columns, "_answer.*")
 
     def _send(self, session: requests.Session, method: str, url: str) -> requests.Response:
         time.sleep(self.pause)
@@ -80,17 +95,15 @@ class LiveWeb:
                 break
         return answer
 
-    def _download(self, session: requests.Session, url: str) -> dict:
-        answer = {}
-        for _ in range(self.download_attempts):
-            try:
-                with self._send(session, "GET", url) as reply:
-                    answer = {"status": reply.status_code, "body": _decode(reply)}
-            except (requests.RequestException, ValueError):
-                continue
-            if answer["status"] not in _PASSING_TROUBLE:
-                break
-        return {**answer, "fetched_at": datetime.now(UTC)}
+    def _download(self, kind: Payload, session: requests.Session, url: str) -> dict:
+        for attempt in range(1, kind.max_attempts + 1):
+            answer = {"attempts": attempt, "fetched_at": datetime.now(UTC)}
+            # As in a check, any failure is an outcome: here an attempt without an answer.
+            with suppress(Exception), self._send(session, "GET", url) as reply:
+                if reply.status_code in kind.good_statuses:
+                    return answer | {"status": reply.status_code, "body": _decode(reply)}
+                answer["status"] = reply.status_code
+        return answer
 
 
 def _decode(reply: requests.Response) -> str:

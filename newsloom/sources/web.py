@@ -5,6 +5,7 @@ status of 400 or more. A request that fails becomes a result row with an error.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -20,8 +21,8 @@ FIRST_ERROR_STATUS = 400
 class Transport(Protocol):
     """Answers a table of URLs."""
 
-    urls_per_batch: int | None
-    """How many URLs to ask about before their results are stored; None for all at once."""
+    urls_per_batch: int
+    """How many URLs to ask about before their results are stored."""
 
     def request(self, urls: DataFrame) -> DataFrame:
         """Each distinct, non-blank `url` with its `status`, `final_url`, `error` and `elapsed` seconds."""
@@ -33,13 +34,14 @@ class RecordedWeb:
 
     replies: DataFrame
     max_redirects: int = MAX_REDIRECTS
-    urls_per_batch: int | None = None
+    # Every batch reads the whole recording, and repeating one costs no request.
+    urls_per_batch: int = 1_000_000_000
 
     def request(self, urls: DataFrame) -> DataFrame:
         """Follow each URL's recorded redirects and report what the last page said."""
         pages = self.replies.where(F.col("location").isNull()).drop("location").withColumnRenamed("url", "target")
         direct = pages.withColumns({"url": F.col("target"), "hops": F.lit(0)})
-        redirected = lookup_join(self._destinations(), pages, "target", id_col="url")
+        redirected = lookup_join(self._destinations, pages, "target", id_col="url")
         answers = urls.join(direct.unionByName(redirected), "url", "left")
 
         head_error = F.when(F.col("hops") > self.max_redirects, "too_many_redirects").otherwise(_error_of("head"))
@@ -53,32 +55,34 @@ class RecordedWeb:
             F.lit(None).cast("double").alias("elapsed"),
         )
 
+    @cached_property
     def _destinations(self) -> DataFrame:
         """For each redirecting `url`, the `target` where its chain ends and the `hops` taken.
 
-        Joining the redirects with themselves doubles the distance covered, so a few joins pass the
-        limit, and loops simply exceed it. Only redirects that others point to take part in that.
+        Joining the chains that are still open with all chains doubles the distance that they cover. That
+        ends when none is open, or when the limit is passed, which loops do too. Only redirects that others
+        point to take part.
         """
         redirects = self.replies.where(F.col("location").isNotNull()).select(
-            "url", F.col("location").alias("target"), F.lit(1).alias("hops")
+            "url", F.col("location").alias("target"), F.lit(1).alias("hops"), F.lit(True).alias("is_open")
         )
         pointed_to = redirects.select(F.col("target").alias("url")).distinct()
-        onward = materialize(redirects.join(pointed_to, "url", "left_semi"), "redirects")
-        reach = 1
-        while reach < self.max_redirects:
-            onward = materialize(_follow(onward, onward), "redirects")
-            reach *= 2
-        return _follow(redirects, onward)
+        chains = latest = materialize(redirects.join(pointed_to, "url", "left_semi"), "redirects")
+        for _ in range((self.max_redirects - 1).bit_length()):
+            if latest.where("is_open").isEmpty():
+                break
+            latest = materialize(_follow(latest.where("is_open"), chains), "redirects")
+            chains = chains.where(~F.col("is_open")).union(latest)
+        return _follow(redirects, chains).drop("is_open")
 
 
 def _follow(chains: DataFrame, onward: DataFrame) -> DataFrame:
-    steps = onward.select(
-        F.col("url").alias("target"), F.col("target").alias("next_target"), F.col("hops").alias("more_hops")
-    )
+    steps = onward.toDF("target", "next_target", "more_hops", "goes_on")
     return lookup_join(chains, steps, "target", id_col="url").select(
         "url",
         F.coalesce("next_target", "target").alias("target"),
         (F.col("hops") + F.zeroifnull("more_hops")).alias("hops"),
+        F.col("goes_on").eqNullSafe(True).alias("is_open"),
     )
 
 

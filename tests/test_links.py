@@ -1,6 +1,8 @@
 import io
 import json
+import time
 from datetime import date
+from functools import partial
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
@@ -9,14 +11,16 @@ import requests
 from newsloom.errors import InvalidInputError, MissingInputError
 from newsloom.jobs import fetching
 from newsloom.jobs import links as jobs
+from newsloom.jobs.collection import collect_corpus
 from newsloom.operators import links
+from newsloom.sources import web as recorded
 from newsloom.sources.feeds import parse_feed_entries
 from newsloom.sources.http import LiveWeb
 from newsloom.sources.schemas import SCHEMAS
 from newsloom.sources.search import parse_search_responses
 from newsloom.sources.tables import read_table, write_table
 from newsloom.sources.web import RecordedWeb
-from tests.helpers import report, table, tuples
+from tests.helpers import Stop, report, session_settings, stop_at_call, table, tuples
 
 
 def results(spark, urls, transport):
@@ -115,6 +119,47 @@ def test_the_job_checks_the_first_urls_in_batches_and_can_reuse_them(spark, tmp_
     assert tuples(read_table(spark, f"{tmp_path}/again/reachable.parquet"), "row_id") == [(0,), (3,)]
 
 
+def test_a_stopped_check_keeps_its_results_and_asks_about_no_url_twice(spark, tmp_path, monkeypatch):
+    urls = [f"https://host{number % 3}.example/{number}" for number in range(30)]
+    articles, stored, log = f"{tmp_path}/articles", f"{tmp_path}/results", tmp_path / "requests.txt"
+    write_table(table(spark, "row_id bigint, url string", *enumerate(urls)), articles)
+
+    def answer(_, url):
+        with log.open("a") as lines:
+            lines.write(f"{url}\n")
+        return 200, {}, ""
+
+    check = partial(jobs.check_links, spark, articles, stored, str(tmp_path), fake_web(answer, urls_per_batch=10))
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(links, "probe_urls", stop_at_call(links.probe_urls, 3))
+        check()
+    finished = [url for (url,) in tuples(read_table(spark, stored), "url")]
+    assert 0 < len(finished) < 30 and finished == sorted(log.read_text().split())
+    assert tuples(check(), "url", "ok") == [(url, True) for url in sorted(urls)]
+    assert sorted(log.read_text().split()) == sorted(urls)
+
+
+def test_a_task_asks_different_hosts_at_the_same_time(spark, tmp_path):
+    def answer(_, url):
+        (tmp_path / urlsplit(url).hostname).touch()
+        deadline = time.monotonic() + 20
+        while len(list(tmp_path.iterdir())) < 3 and time.monotonic() < deadline:
+            time.sleep(0.01)
+        return 200 + len(list(tmp_path.iterdir())), {}, ""
+
+    with_one_task = {"spark.sql.shuffle.partitions": "1"}
+    with session_settings(spark, with_one_task):
+        found = results(spark, [f"https://{host}.example/" for host in "abc"], fake_web(answer))
+    assert [status for status, *_ in found.values()] == [203] * 3
+
+
+def test_redirects_are_joined_only_while_a_chain_is_open(spark, monkeypatch):
+    rows = [(f"hop{n}", f"hop{n - 1}" if n else None, 200, None, 200, None) for n in range(3)]
+    monkeypatch.setattr(recorded, "materialize", stop_at_call(recorded.materialize, 3))
+    web = RecordedWeb(table(spark, SCHEMAS["url_replies"], *rows))
+    assert results(spark, ["hop2"], web) == {"hop2": (200, True, "hop0", None)}
+
+
 def test_results_without_a_verdict_go_by_status(spark):
     checks = table(spark, "url string, status int", *[(str(status), status) for status in (199, 200, 399, 400, None)])
     assert tuples(links.keep_reachable(checks.select("url"), checks)) == [("200",), ("399",)]
@@ -163,3 +208,35 @@ def test_feeds_are_polled_into_the_table_that_is_parsed(spark, tmp_path):
     fetches = read_table(spark, f"{tmp_path}/fetches")
     assert tuples(fetches, "feed_name", "status") == [("Down", None), ("Up", 200)]
     assert tuples(parse_feed_entries(fetches), "title") == [("Café",)]
+
+
+def test_live_downloads_retry_feeds_only_and_can_be_collected(spark, tmp_path):
+    settings, feeds, flaky_tried = f"{tmp_path}/settings", f"{tmp_path}/feeds", tmp_path / "tried"
+    named = [("country", "A"), ("topic", "oil"), ("topic", "busy"), ("feed", "flaky"), ("feed", "down")]
+    write_table(table(spark, SCHEMAS["collector_settings"], *[(*row, None) for row in named]), settings)
+    addresses = [(name, f"https://{name}.example/") for name in ("flaky", "down")]
+    write_table(table(spark, "feed_name string, url string", *addresses), feeds)
+
+    def answer(_, url):
+        if "search" in url:
+            return 429 if "busy" in url else 200, {}, json.dumps({"articles": [{"title": urlsplit(url).query}]})
+        if "down" in url:
+            raise requests.ConnectionError
+        status = 200 if flaky_tried.exists() else 404
+        flaky_tried.touch()
+        return status, {}, "<rss><item><title>At last</title></item></rss>"
+
+    template, day = "https://search.example/?{query},{start_stamp},{end_stamp},{max_records}", date(2024, 3, 10)
+    download = partial(fetching.download_sources, spark, settings, str(tmp_path), day, days_back=5)
+    outcomes = download(template, feeds, transport=fake_web(answer))
+    assert tuples(outcomes.withColumn("body", outcomes["body"].isNotNull())) == [
+        ("feed", "down", 3, False, None, False),
+        ("feed", "flaky", 2, True, 200, True),
+        ("search", "A|busy|20240301000000", 1, False, 429, False),
+        ("search", "A|oil|20240301000000", 1, True, 200, True),
+    ]
+    payloads = f"{tmp_path}/search_responses.parquet", settings, str(tmp_path), day, f"{tmp_path}/feed_fetches.parquet"
+    titles = [("A+oil,20240301000000,20240310235959,250",), ("At last",)]
+    assert tuples(collect_corpus(spark, *payloads), "title") == titles
+    with pytest.raises(InvalidInputError, match="address"):
+        download(transport=fake_web(answer))
