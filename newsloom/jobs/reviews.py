@@ -1,10 +1,12 @@
 """Taking returned review sheets and queues into stored assignments and training sets."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.errors import InvalidInputError
 from newsloom.operators import review, training
 from newsloom.plans.staging import run_together
 from newsloom.sources.files import Paths
@@ -17,18 +19,29 @@ def apply_corrections(
     spark: SparkSession, assignments: Paths, reviews: str, topics: str, output: str, id_col: str = "id"
 ) -> DataFrame:
     """Merge the corrections of returned topic sheets into the stored table `assignments`."""
-    initial = read_articles(spark, assignments, [id_col, "topic_id"])
+    assigned = read_articles(spark, assignments, [id_col, "topic_id"])
     returned = read_articles(spark, reviews, [id_col, "corrected_topic"], id_col="review_id")
-    return update_assignments(initial, returned, Taxonomy.read(spark, topics), output, id_col)
+    return update_assignments(assigned, returned, Taxonomy.read(spark, topics), output, id_col)
 
 
 def update_assignments(
-    initial: DataFrame, reviews: DataFrame, taxonomy: Taxonomy, output: str, id_col: str = "id"
+    assigned: DataFrame, reviews: DataFrame, taxonomy: Taxonomy, output: str, id_col: str = "id"
 ) -> DataFrame:
-    """Correct the stored assignments, which start as `initial`, and report the invalid corrections."""
-    spark = initial.sparkSession
+    """Take `assigned` into the stored assignments, correct them and report the invalid corrections.
+
+    A row that is stored already is brought up to date, and earlier corrections hold for new rows too.
+    Fails if a stored `row_id` comes with another id.
+    """
+    spark = assigned.sparkSession
     store = StoredTable(spark, f"{output}/assignments")
-    corrected = review.apply_corrections(store.read() if store.exists() else initial, reviews, taxonomy, id_col)
+    if store.exists():
+        stored = store.read()
+        _require_same_rows(stored, assigned, ["row_id"], [id_col], "assignments")
+        earlier = stored.select(id_col, "corrected_topic", F.lit(0).alias("review_id"))
+        others = stored.join(assigned, "row_id", "left_anti")
+        renewed = review.apply_corrections(assigned, earlier, taxonomy, id_col)
+        assigned = renewed.unionByName(others, allowMissingColumns=True)
+    corrected = review.apply_corrections(assigned, reviews, taxonomy, id_col)
     reports = {"invalid_corrections": partial(review.invalid_entries, reviews, "corrected_topic")}
     run_together(spark, [partial(store.overwrite, corrected), partial(write_reports, spark, output, reports)])
     return store.read()
@@ -37,18 +50,29 @@ def update_assignments(
 def merge_reviews(spark: SparkSession, manual_labels: str, reviews: str, output: str) -> DataFrame:
     """Add the labelled lines of returned queues to the stored table `manual_set`, and report invalid ones.
 
-    The table starts as `manual_labels`. A line whose `review_id` was merged before is not added again;
-    in a queue without that column, a line is identified by its content.
+    Lines of `manual_labels` that the table lacks are added too; one that contradicts the stored line of
+    its number is refused. A queue line whose `review_id` was merged before is not added again; in a
+    queue without that column, a line is identified by its content.
     """
     returned = read_table(spark, reviews, ["manual_label"])
     if "review_id" not in returned.columns:
         returned = returned.withColumn("review_id", F.xxhash64("*"))
-    store = StoredTable(spark, f"{output}/manual_set")
-    if store.exists():
-        current = store.read()
-    else:
+    store, keys = StoredTable(spark, f"{output}/manual_set"), ["origin", "example_id"]
+    current = read_table(spark, manual_labels)
+    if not set(keys) <= set(current.columns):
         current = training.manual_examples(read_articles(spark, manual_labels, id_col="line_id"))
+    if store.exists():
+        stored = store.read()
+        _require_same_rows(stored, current, keys, ["text", "language_code", "label"], "manual labels")
+        current = stored.unionByName(current.join(stored.select(*keys), keys, "left_anti"))
     reports = {"invalid_labels": partial(review.invalid_entries, returned, "manual_label")}
     merged = review.merge_reviews(current, returned)
     run_together(spark, [partial(store.overwrite, merged), partial(write_reports, spark, output, reports)])
     return store.read()
+
+
+def _require_same_rows(stored: DataFrame, given: DataFrame, keys: list[str], columns: Sequence[str], what: str) -> None:
+    content = F.xxhash64(*[F.col(name).cast("string") for name in columns])
+    both = stored.select(*keys, content.alias("stored")).join(given.select(*keys, content.alias("given")), keys)
+    if clash := both.where(F.col("stored") != F.col("given")).select(*keys).first():
+        raise InvalidInputError(f"The {what} differ from the stored ones at {clash.asDict()}; new rows need new ids")

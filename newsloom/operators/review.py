@@ -36,6 +36,24 @@ def top_disagreements(predictions: DataFrame, n: int, *, by_confidence: bool = T
     return top_rows(differing, [F.desc("confidence"), "row_id"] if by_confidence else ["row_id"], n)
 
 
+def relabellings(labelled: DataFrame, n_reported: int = 10) -> DataFrame:
+    """Each article's keyword label beside its final one, with both confidences and whether the `labels_match`.
+
+    `report_rank` numbers the first `n_reported` disagreements by id; an unclassified article is one too.
+    """
+    compared = labelled.select(
+        "row_id",
+        F.col("old_label_name").alias("old_label"),
+        "old_confidence",
+        F.col("predicted_label_name").alias("new_label"),
+        F.col("prediction_confidence").alias("new_confidence"),
+        "prediction_source",
+        (F.col("old_label_name") == F.col("predicted_label_name")).eqNullSafe(True).alias("labels_match"),
+    )
+    first = top_rows(compared.where(~F.col("labels_match")).select("row_id"), ["row_id"], n_reported, "report_rank")
+    return compared.join(F.broadcast(first), "row_id", "left")
+
+
 def smallest_margin(predictions: DataFrame, n: int) -> DataFrame:
     """The `n` predictions whose two likeliest classes are closest, with that `margin`."""
     return top_rows(predictions.withColumn("margin", top_margin(F.col("probs"))), ["margin", "row_id"], n)
@@ -58,17 +76,20 @@ def review_queue(
     strategy: str = "lowest_confidence",
     *,
     include_disagreements: bool = True,
+    skip_unlabelled: bool = False,
     seed: int = SEED,
 ) -> DataFrame:
     """Up to `n` predictions to check, ranked, with a `reason` and blank columns to fill in.
 
     If there is an `old_label`, the most confident disagreements with it take up to a third of the
-    places. The strategy fills the rest from the remaining rows.
+    places; a null one disagrees too, unless `skip_unlabelled` is set. The strategy fills the rest from
+    the remaining rows.
     """
     require_strategy(strategy)
     disputed = None
     if include_disagreements and "old_label" in predictions.columns:
-        disputed = top_disagreements(predictions, n // 3).withColumn("reason", F.lit("disagreement"))
+        comparable = predictions.dropna(subset=["old_label"]) if skip_unlabelled else predictions
+        disputed = top_disagreements(comparable, n // 3).withColumn("reason", F.lit("disagreement"))
         # At most n // 3 rows are broadcast.
         predictions = exclude_selected(predictions, F.broadcast(disputed))
 
@@ -108,8 +129,7 @@ def topic_review_sheet(drawn: DataFrame, top_words: Sequence[str], id_col: str =
     """Drawn articles with their topic, its line of `top_words` and blank columns to fill in."""
     return drawn.select(
         "review_id",
-        "row_id",
-        id_col,
+        *dict.fromkeys(["row_id", id_col]),
         or_empty(optional_column(drawn, "title")).alias("title"),
         "topic_id",
         "topic_label",
@@ -134,7 +154,7 @@ def valid_corrections(reviews: DataFrame, id_col: str = "id", n_classes: int = N
         typed_label(F.col("corrected_topic"), n_classes).alias("corrected_topic"),
         F.lit(1).cast("bigint").alias("n_corrections"),
     )
-    return typed.dropna(subset=[id_col, "corrected_topic"])
+    return typed.dropna(subset=["id", "corrected_topic"])
 
 
 def apply_corrections(

@@ -8,6 +8,7 @@ from newsloom.jobs.multilingual import read_manual_examples
 from newsloom.operators import review
 from newsloom.queries import review as queries
 from newsloom.queries import sql
+from newsloom.sources.tables import write_sheet, write_table
 from tests.helpers import records, report, run_sql, table, tuples
 
 SHEET = "review_id bigint, id string, corrected_topic string"
@@ -33,6 +34,10 @@ def test_disagreements_take_a_third_of_the_queue(predictions, strategy):
         assert rest == list(range(67))
 
 
+def test_articles_without_an_old_label_can_be_left_out_of_the_disagreements(predictions):
+    assert set(tuples(review.review_queue(predictions, 30, skip_unlabelled=True), "reason")) == {("low_confidence",)}
+
+
 def test_an_unknown_strategy_fails(predictions):
     with pytest.raises(InvalidInputError, match="strategy"):
         review.review_queue(predictions, strategy="newest")
@@ -76,6 +81,43 @@ def test_stored_assignments_keep_the_last_valid_correction(spark, taxonomy, tmp_
     assert update(table(spark, SHEET, (7, "8", "0"))) == [5, 5, 1, 1, 0]
 
 
+def test_new_assignments_are_taken_in_and_get_earlier_corrections(spark, taxonomy, tmp_path):
+    def update(rows, *reviews):
+        assigned = table(spark, "row_id int, id string, topic_id int", *rows)
+        updated = jobs.update_assignments(assigned, table(spark, SHEET, *reviews), taxonomy, str(tmp_path))
+        return tuples(updated, "row_id", "topic_id")
+
+    assert update([(1, "a", 0), (2, "b", 0)], (1, "a", "5")) == [(1, 5), (2, 0)]
+    assert update([(2, "b", 1), (3, "a", 2), (4, "c", 2)]) == [(1, 5), (2, 1), (3, 5), (4, 2)]
+    with pytest.raises(InvalidInputError, match="'row_id': 1"):
+        update([(1, "other", 0)])
+
+
+def test_a_sheet_keyed_by_url_is_exported_edited_and_applied(spark, taxonomy, tiny, tmp_path):
+    assignments, sheet = f"{tmp_path}/assigned", tmp_path / "sheet.csv"
+    schema = "row_id bigint, url string, topic_id int, topic_label string, topic_conf double"
+    rows = [(row_id, f"https://a.example/{row_id}", 0, "Economy", 0.5) for row_id in (1, 2)]
+    assigned = write_table(table(spark, schema, *rows), assignments)
+    write_sheet(review.topic_review_sheet(review.draw_for_review(assigned), ["words"], "url"), str(sheet), "review_id")
+    lines = sheet.read_text().splitlines(keepends=True)
+    sheet.write_text("".join(line.replace('"",""', '"4",""') if "example/2" in line else line for line in lines))
+    corrected = jobs.apply_corrections(spark, assignments, str(sheet), tiny.path("topics"), str(tmp_path), "url")
+    assert tuples(corrected, "row_id", "topic_id") == [(1, 0), (2, 4)]
+
+
+def test_new_manual_labels_are_taken_in_and_contradicting_ones_refused(spark, tmp_path):
+    def merge(*lines):
+        write_table(table(spark, "line_id bigint, text string, label int", *lines), f"{tmp_path}/manual")
+        return tuples(jobs.merge_reviews(spark, f"{tmp_path}/manual", str(queue), str(tmp_path)), "text", "label")
+
+    queue = tmp_path / "queue.csv"
+    queue.write_text("title,description,manual_label\nOil,found,1\n")
+    assert merge((1, "a", 0)) == [("Oil found", 1), ("a", 0)]
+    assert merge((1, "a", 0), (2, "b", 3)) == merge((2, "b", 3)) == [("Oil found", 1), ("a", 0), ("b", 3)]
+    with pytest.raises(InvalidInputError, match="'example_id': 2"):
+        merge((2, "b", 4))
+
+
 def test_merging_the_same_queue_again_adds_nothing(spark, small, tmp_path):
     def merge():
         return tuples(jobs.merge_reviews(spark, small.path("manual_labels"), small.path("reviews"), str(tmp_path)))
