@@ -63,9 +63,9 @@ def label_english(
         return by_keywords
 
     weak = training.keyword_examples(by_keywords, keyword_threshold)
-    examples = training.training_union(review.sheet_examples(sheets, label_col), weak, normalize=False)
     stop_words = Languages.read(spark, languages).stop_words.get("en", ())
     trainer = ClassifierTrainer(replace(CLASSIFIER_TERMS, stop_words=stop_words))
+    examples = trainer.store(training.training_union(review.sheet_examples(sheets, label_col), weak, normalize=False))
     if cv_folds:
         early_reports["cross_validation"] = partial(trainer.cross_validate, examples, cv_folds)
 

@@ -1,7 +1,7 @@
 """Training the multilingual topic classifier on manual and keyword labels, and labelling a corpus."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
 
@@ -12,7 +12,7 @@ from newsloom.models.classifier import ClassifierTrainer, TextClassifier
 from newsloom.models.storage import load_model, save_model
 from newsloom.operators import keywords, review, training
 from newsloom.operators.cleaning import normalized_article_text
-from newsloom.operators.evaluation import label_agreement
+from newsloom.operators.evaluation import label_agreement, tallied_class_report
 from newsloom.operators.training import KEYWORD, KEYWORD_THRESHOLD, MANUAL
 from newsloom.plans.sizing import small_frame, spread
 from newsloom.plans.staging import materialize, run_fits, run_together
@@ -23,6 +23,11 @@ from newsloom.sources.tables import read_articles, write_reports, write_sheet, w
 
 MODEL_NAME = "tfidf-multilingual"
 SWEPT_THRESHOLDS = (40, 50, 60)
+_OLD_COLUMNS = {
+    "old_label": "predicted_label_id",
+    "old_label_name": "predicted_label_name",
+    "old_confidence": "prediction_confidence",
+}
 
 
 @dataclass(frozen=True)
@@ -33,6 +38,7 @@ class LabellingInputs:
     manual: DataFrame
     taxonomy: Taxonomy
     language_col: str
+    has_scores: bool = False
 
     @classmethod
     def read(cls, spark: SparkSession, articles: Paths, manual_labels: str, topics: str, language_col: str) -> Self:
@@ -41,9 +47,19 @@ class LabellingInputs:
         corpus = spread(read_articles(spark, articles, ["title"]))
         return cls(corpus, manual, Taxonomy.read(spark, topics), language_col)
 
+    def scored(self) -> DataFrame:
+        """The corpus with its keyword scores."""
+        if self.has_scores:
+            return self.corpus
+        return keywords.keyword_scores(self.corpus, self.taxonomy, self.language_col)
+
+    def stored(self) -> Self:
+        """The same inputs with the keyword scores worked out once, for a job that needs them twice."""
+        return replace(self, corpus=materialize(self.scored(), "scored-corpus"), has_scores=True)
+
     def training_set(self, keyword_threshold: float = KEYWORD_THRESHOLD) -> DataFrame:
         """The manual examples plus the articles that their keywords label confidently."""
-        labelled = keywords.label_by_own_keywords(self.corpus, self.taxonomy, self.language_col, keyword_threshold)
+        labelled = keywords.keyword_label(self.scored(), self.taxonomy, keyword_threshold)
         weak = training.keyword_examples(labelled, keyword_threshold, self.language_col)
         return training.training_union(self.manual, weak)
 
@@ -68,58 +84,49 @@ def label_multilingual(
     cv_folds: int | None = None,
     review_strategy: str = "lowest_confidence",
     language_col: str = "language",
+    review_unclassified: bool = True,
 ) -> DataFrame:
     """Train on manual plus confident keyword labels, label the corpus and queue doubtful articles.
 
-    Keywords overrule predictions less confident than `fallback_threshold`; 0 turns that off. Writes
+    Keywords overrule predictions less confident than `fallback_threshold`; 0 turns that off. In the
+    queue, articles without a keyword label count as disagreements only with `review_unclassified`. Writes
     `model.json`, `labelled.parquet`, `review_queue.csv`, agreement reports and a row of `run_log.csv`.
     """
     review.require_strategy(review_strategy)
-    inputs = LabellingInputs.read(spark, articles, manual_labels, topics, language_col)
-    examples = materialize(inputs.training_set(keyword_threshold), "examples")
+    inputs = LabellingInputs.read(spark, articles, manual_labels, topics, language_col).stored()
     trainer = ClassifierTrainer()
+    examples = trainer.store(inputs.training_set(keyword_threshold))
     model = trainer.fit(examples)
 
-    def log_run() -> None:
+    def label() -> DataFrame:
+        labelled = write_table(_predict_hybrid(inputs, model, fallback_threshold), f"{output}/labelled.parquet")
+        agreement = partial(label_agreement, labelled, {KEYWORD: F.equal_null("predicted_label_id", "old_label")})
+        report = partial(write_reports, spark, output, {"keyword_agreement": agreement})
+        queue = partial(_write_queue, labelled, language_col, review_strategy, review_unclassified, output)
+        run_together(spark, [report, queue])
+        return labelled
+
+    def assess() -> None:
         folds = trainer.cross_validate(examples, cv_folds) if cv_folds else None
         _log_run(spark, f"{output}/run_log.csv", model, examples, folds)
 
-    labelled, *_ = run_together(
-        spark,
-        [
-            partial(write_table, _predict_hybrid(inputs, model, fallback_threshold), f"{output}/labelled.parquet"),
-            partial(save_model, spark, model, f"{output}/model.json"),
-            log_run,
-        ],
-    )
     by_hand = model.predict(examples.where(F.col("origin") == MANUAL))
-    reports = {
-        "manual_agreement": partial(label_agreement, by_hand, {MANUAL: F.col("prediction") == F.col("label")}),
-        "keyword_agreement": partial(
-            label_agreement, labelled, {KEYWORD: F.col("predicted_label_id").eqNullSafe(F.col("old_label"))}
-        ),
-    }
-    run_together(
-        spark,
-        [
-            partial(write_reports, spark, output, reports),
-            partial(_write_queue, labelled, language_col, review_strategy, f"{output}/review_queue.csv"),
-        ],
-    )
-    return labelled
+    reports = {"manual_agreement": partial(label_agreement, by_hand, {MANUAL: F.col("prediction") == F.col("label")})}
+    save = partial(save_model, spark, model, f"{output}/model.json")
+    return run_together(spark, [label, assess, save, partial(write_reports, spark, output, reports)])[0]
 
 
 def _predict_hybrid(inputs: LabellingInputs, model: TextClassifier, threshold: float) -> DataFrame:
-    """Model labels with the keyword fallback, and the keywords' own label as `old_label`."""
+    """Model labels with the keyword fallback, and the keywords' own label and confidence as the old ones."""
     predicted = inputs.predict(model).withColumnsRenamed(
         {"prediction": "model_label_id", "confidence": "model_confidence"}
     )
-    scored = keywords.keyword_scores(predicted, inputs.taxonomy, inputs.language_col)
-    with_old = keywords.keyword_label(scored, inputs.taxonomy).withColumn("old_label", F.col("predicted_label_id"))
-    return keywords.keyword_fallback(with_old, inputs.taxonomy, threshold).drop(keywords.SCORES, "keyword_hits")
+    by_keywords = keywords.keyword_label(predicted, inputs.taxonomy).drop("keyword_hits")
+    with_old = by_keywords.withColumns({old: F.col(name) for old, name in _OLD_COLUMNS.items()})
+    return keywords.keyword_fallback(with_old, inputs.taxonomy, threshold)
 
 
-def _write_queue(labelled: DataFrame, language_col: str, strategy: str, path: str) -> None:
+def _write_queue(labelled: DataFrame, language_col: str, strategy: str, with_unclassified: bool, output: str) -> None:
     predictions = labelled.select(
         "row_id",
         "probs",
@@ -129,8 +136,8 @@ def _write_queue(labelled: DataFrame, language_col: str, strategy: str, path: st
         "prediction_source",
         "old_label",
     )
-    queue = review.review_queue(predictions, strategy=strategy)
-    write_sheet(review.queue_sheet(queue, labelled, language_col), path, "rank")
+    queue = review.review_queue(predictions, strategy=strategy, skip_unlabelled=not with_unclassified)
+    write_sheet(review.queue_sheet(queue, labelled, language_col), f"{output}/review_queue.csv", "rank")
 
 
 def _log_run(
@@ -145,6 +152,47 @@ def _log_run(
     append_metrics(spark, path, MODEL_NAME, metrics)
 
 
+def report_relabelling(
+    spark: SparkSession, labelled: Paths, topics: str, output: str, percentages: Sequence[int] = (40, 50)
+) -> DataFrame:
+    """Compare the labels of `label-multilingual` with the keywords' own, and try other fallback thresholds.
+
+    Reports the agreement, the first ten disagreements with both confidences, and who decides at each
+    threshold. Returns both labels of every article.
+    """
+    corpus = read_articles(spark, labelled, [*_OLD_COLUMNS, "model_label_id", "model_confidence", keywords.SCORES])
+    compared = review.relabellings(corpus)
+    sources = keywords.prediction_sources(corpus, Taxonomy.read(spark, topics), percentages)
+    reports = {
+        "relabelling_agreement": partial(label_agreement, compared, {KEYWORD: F.col("labels_match")}),
+        "disagreements": lambda: compared.dropna(subset=["report_rank"]).orderBy("report_rank"),
+        # In a CSV file, a column named label is read as a number.
+        "prediction_sources": partial(sources.withColumnRenamed, "label", "topic_scope"),
+    }
+    write_reports(spark, output, reports)
+    return compared
+
+
+def report_training(
+    spark: SparkSession,
+    articles: Paths,
+    manual_labels: str,
+    topics: str,
+    keyword_threshold: float = KEYWORD_THRESHOLD,
+    language_col: str = "language",
+) -> DataFrame:
+    """Give the classifier's precision, recall and F1 per topic on its own training set.
+
+    `n_manual_wrong` counts the hand-labelled examples that it contradicts, which are worth a second look.
+    """
+    inputs = LabellingInputs.read(spark, articles, manual_labels, topics, language_col)
+    trainer = ClassifierTrainer()
+    examples = trainer.store(inputs.training_set(keyword_threshold))
+    tallies = trainer.fit(examples).predict(examples).groupBy("origin", "label", "prediction").count()
+    by_hand, is_wrong = F.col("origin") == MANUAL, F.col("prediction") != F.col("label")
+    return tallied_class_report(tallies, n_manual=by_hand, n_manual_wrong=by_hand & is_wrong)
+
+
 def cross_validate_classifier(
     spark: SparkSession,
     articles: Paths,
@@ -157,8 +205,8 @@ def cross_validate_classifier(
 ) -> DataFrame:
     """Estimate the classifier's quality by cross-validation and add the metrics to `run_log.csv`."""
     inputs = LabellingInputs.read(spark, articles, manual_labels, topics, language_col)
-    examples = materialize(inputs.training_set(keyword_threshold), "examples")
     trainer = ClassifierTrainer()
+    examples = trainer.store(inputs.training_set(keyword_threshold))
     fits = [partial(trainer.cross_validate, examples, cv_folds), partial(trainer.fit, examples)]
     folds, model = run_fits(examples, fits)
     _log_run(spark, f"{output}/run_log.csv", model, examples, folds)
@@ -175,7 +223,7 @@ def sweep_keyword_threshold(
 ) -> DataFrame:
     """Compare keyword confidence thresholds by the training set and the classifier that each gives."""
     inputs = LabellingInputs.read(spark, articles, manual_labels, topics, language_col)
-    widest = materialize(inputs.training_set(min(percentages) / 100), "examples")
+    widest = ClassifierTrainer().store(inputs.training_set(min(percentages) / 100))
     by_hand, right = F.col("origin") == MANUAL, (F.col("prediction") == F.col("label")).cast("int")
 
     def trial(percentage: int) -> tuple:

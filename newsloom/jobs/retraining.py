@@ -1,6 +1,8 @@
 """The improvement loop: take returned reviews in, retrain, relabel and queue again."""
 
 from functools import partial, reduce
+from hashlib import sha256
+from itertools import filterfalse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from newsloom.operators import review, training
 from newsloom.operators.keywords import FALLBACK_BELOW
 from newsloom.operators.training import KEYWORD_THRESHOLD, REVIEW
 from newsloom.plans.sizing import collect_small
-from newsloom.plans.staging import materialize, run_fits
+from newsloom.plans.staging import run_fits
 from newsloom.sources import files
 from newsloom.sources.files import Paths
 from newsloom.sources.tables import read_articles, read_declared, write_sheet, write_table
@@ -34,32 +36,52 @@ def retrain_on_reviews(
     """Train once without reviews and again after each `review_round`, and compare the cycles.
 
     Cycle N stores its extended manual set, model, predictions and next queue under `cycle-N`. Each
-    cycle's manual set is derived from the inputs afresh, so no review is added twice, and after a stop
-    only the unfinished cycles are run again.
+    cycle's manual set is derived from the inputs afresh, so no review is added twice. A later run
+    repeats the cycles that are unfinished or whose inputs have changed, as they do by a late review.
     """
     inputs = LabellingInputs.read(spark, articles, manual_labels, topics, language_col)
     returned = read_articles(spark, reviews, ["review_round", "manual_label"], id_col="review_id")
-    numbers = returned.where(F.col("review_round") > 0).select("review_round").distinct()
-    cycles = [0, *sorted(number for (number,) in collect_small(numbers, "review cycles"))]
-    folders = {cycle: f"{output}/cycle-{cycle}" for cycle in cycles}
+    digests = _input_digests(inputs, returned, keyword_threshold)
+    folders = {cycle: f"{output}/cycle-{cycle}" for cycle in digests}
+    markers = {cycle: f"{folder}/finished_inputs.txt" for cycle, folder in folders.items()}
 
-    unfinished = [cycle for cycle in cycles if not files.exists(spark, f"{folders[cycle]}/sizes.parquet/_SUCCESS")]
-    if unfinished:
-        base = materialize(inputs.training_set(keyword_threshold), "examples")
-        run_fits(base, [partial(_run_cycle, inputs, base, returned, cycle, folders[cycle]) for cycle in unfinished])
+    def is_current(cycle: int) -> bool:
+        return files.exists(spark, markers[cycle]) and files.read_text(spark, markers[cycle]) == digests[cycle]
+
+    if outdated := list(filterfalse(is_current, digests)):
+        base = ClassifierTrainer().store(inputs.training_set(keyword_threshold))
+
+        def run(cycle: int) -> None:
+            files.write_text(spark, markers[cycle], "")
+            _run_cycle(inputs, base, returned, cycle, folders[cycle])
+            files.write_text(spark, markers[cycle], digests[cycle])
+
+        run_fits(base, [partial(run, cycle) for cycle in outdated])
 
     ordered = list(folders.values())
     summaries = [_summary(spark, folder, earlier) for folder, earlier in zip(ordered, [None, *ordered], strict=False)]
     return reduce(DataFrame.unionByName, summaries)
 
 
+def _input_digests(inputs: LabellingInputs, returned: DataFrame, threshold: float) -> dict[int, str]:
+    """For each cycle in turn, a digest of all that it depends on, whatever the order of the rows."""
+    content = F.sum(F.xxhash64("*").cast("decimal(38)"))
+    tables = [frame.agg(content).first()[0] for frame in (inputs.corpus, inputs.manual)]
+    by_cycle = collect_small(returned.where("review_round > 0").groupBy("review_round").agg(content), "review cycles")
+    digest, digests = sha256(repr((tables, inputs.taxonomy, inputs.language_col, threshold)).encode()), {}
+    for cycle, reviews in [(0, None), *sorted(by_cycle)]:
+        digest.update(repr(reviews).encode())
+        digests[cycle] = digest.hexdigest()
+    return digests
+
+
 def _run_cycle(inputs: LabellingInputs, base: DataFrame, returned: DataFrame, cycle: int, folder: str) -> None:
-    spark = base.sparkSession
+    spark, trainer = base.sparkSession, ClassifierTrainer()
     reviews = returned.where(F.col("review_round").between(1, cycle))
     extended = write_table(review.merge_reviews(inputs.manual, reviews), f"{folder}/manual.parquet")
-    reviewed = training.training_union(extended.where(F.col("origin") == REVIEW))
+    reviewed = trainer.store(training.training_union(extended.where(F.col("origin") == REVIEW)))
     examples = base.unionByName(reviewed, allowMissingColumns=True)
-    model = ClassifierTrainer().fit(examples)
+    model = trainer.fit(examples)
     save_model(spark, model, f"{folder}/model.json")
 
     predicted = inputs.predict(model).select("row_id", "prediction", "confidence")
@@ -67,7 +89,6 @@ def _run_cycle(inputs: LabellingInputs, base: DataFrame, returned: DataFrame, cy
     queue = review.review_queue(predictions.withColumn("predicted_label_name", inputs.taxonomy.name_of("prediction")))
     write_sheet(review.queue_sheet(queue, inputs.corpus, inputs.language_col), f"{folder}/review_queue.csv", "rank")
 
-    # Written last: its presence marks the cycle as finished.
     sizes = examples.agg(
         F.lit(cycle).alias("review_round"),
         F.count_if(F.col("origin") == REVIEW).alias("n_reviewed"),

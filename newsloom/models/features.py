@@ -83,9 +83,24 @@ class Vectorizer:
     def fit(self, documents: DataFrame, text: Column | str, n_documents: int | None = None) -> "Vocabulary":
         """Build the vocabulary; pass `n_documents` if it is known, to save a count."""
         n_documents = documents.count() if n_documents is None else n_documents
+        return self.fit_terms(documents.select(lowered(text)), n_documents)
+
+    def terms(self, text: Column | str) -> Column:
+        """The list of a text's term occurrences. Once stored, it serves any vocabulary in place of the text."""
+
+        @F.arrow_udf("array<string>")
+        def split_terms(texts: pa.Array) -> pa.Array:
+            terms, documents = self.split(texts)
+            order = np.argsort(documents, kind="stable")
+            offsets = np.searchsorted(documents[order], np.arange(len(texts) + 1))
+            return pa.ListArray.from_arrays(offsets.astype(np.int32), terms.take(order))
+
+        return split_terms(lowered(text))
+
+    def fit_terms(self, documents: DataFrame, n_documents: int) -> "Vocabulary":
+        """Build the vocabulary from a single column of lower-cased texts or of their `terms`."""
         totals = (
-            documents.select(lowered(text))
-            .mapInArrow(self._tally, "term string, occurrences bigint, df bigint")
+            documents.mapInArrow(self._tally, "term string, occurrences bigint, df bigint")
             .groupBy("term")
             .agg(F.sum("occurrences").alias("occurrences"), F.sum("df").alias("df"))
         )
@@ -95,7 +110,9 @@ class Vectorizer:
         return Vocabulary(self, chosen["term"].to_pylist(), chosen["df"].to_pylist(), n_documents)
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Every term occurrence of a batch of lower-cased texts, and the index of its text."""
+        """Every term occurrence of a batch of lower-cased texts or of their `terms`, and the index of its text."""
+        if pa.types.is_list(texts.type):
+            return texts.flatten(), pc.list_parent_indices(texts).to_numpy()
         pieces = pc.split_pattern_regex(texts, _WORD_SEPARATOR)
         words = pieces.flatten()
         kept = pc.greater_equal(pc.utf8_length(words), _MIN_WORD_LENGTH)
@@ -127,7 +144,7 @@ class Vocabulary:
     n_documents: int
 
     def count(self, texts: pa.Array) -> TermMatrix:
-        """How often each term occurs in each of a batch of lower-cased texts."""
+        """How often each term occurs in each of a batch of lower-cased texts or of their `terms`."""
         terms, documents = self.vectorizer.split(texts)
         indices = pc.index_in(terms, pa.array(self.terms, terms.type)).fill_null(-1).to_numpy()
         known = indices >= 0

@@ -1,5 +1,6 @@
 """Multinomial logistic regression by Spark ML, kept as plain arrays."""
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -17,7 +18,9 @@ from newsloom.functions.literals import literal, lookup
 from newsloom.functions.scores import best_position
 from newsloom.models.features import TermMatrix
 from newsloom.plans.sizing import collect_small, small_frame
-from newsloom.plans.staging import cached
+from newsloom.plans.staging import materialize
+
+logger = logging.getLogger(__name__)
 
 # Every solver step is a Spark job. With fewer rows per task, scheduling outweighs the arithmetic;
 # with more, a task's cached block grows unwieldy.
@@ -101,10 +104,13 @@ def fit_softmax(
 
     if standardize:
         return solve(instances)
-    with cached(instances):
-        ballast = _Ballast.for_instances(instances)
-        weights = solve(instances.union(ballast.row(examples.sparkSession, penalty * n_examples)))
-        return weights if ballast.is_idle(weights) else solve(instances)
+    instances = materialize(instances, "instances")
+    ballast = _Ballast.for_instances(instances)
+    weights = solve(instances.union(ballast.row(examples.sparkSession, penalty * n_examples)))
+    if ballast.is_idle(weights):
+        return weights
+    logger.warning("The classes are too alike for the quick fit to be exact; fitting again without it")
+    return solve(instances)
 
 
 @dataclass(frozen=True)

@@ -46,23 +46,29 @@ def confusion_rates(matrix: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
 
 def class_report(examples: DataFrame) -> DataFrame:
     """Precision, recall, F1 and support per class, then their "macro" and "weighted" means."""
-    count, own = F.col("count"), F.col("own")
-
-    def examples_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, count).otherwise(0))
-
+    figures = tallied_class_report(examples.groupBy("label", "prediction").count())
+    accuracy = F.when(F.col("scope").isin("macro", "weighted"), F.try_divide("n_correct", "support"))
+    return figures.select("scope", "precision", "recall", "f1", "support", accuracy.alias("accuracy"))
+
+
+def tallied_class_report(tallies: DataFrame, **among_support: Column) -> DataFrame:
+    """The same from a `count` per label and prediction, with `n_predicted` and `n_correct`.
+
+    Each named condition adds the number of a class's examples that meet it. The two means sum all counts.
+    """
+    own, weight = F.col("own"), F.col("weight")
+    conditions = {
+        "support": F.col("label") == own,
+        "n_predicted": F.col("prediction") == own,
+        "n_correct": _is_correct(),
+        **{name: (F.col("label") == own) & condition for name, condition in among_support.items()},
+    }
     classes = (
-        examples.groupBy("label", "prediction")
-        .count()
-        .withColumn("own", F.explode(F.array_distinct(F.array("label", "prediction"))))
+        tallies.withColumn("own", F.explode(F.array_distinct(F.array("label", "prediction"))))
         .groupBy("own")
-        .agg(
-            examples_where(_is_correct()).alias("n_right"),
-            examples_where(F.col("label") == own).alias("n_true"),
-            examples_where(F.col("prediction") == own).alias("n_predicted"),
-        )
+        .agg(*[F.sum(F.when(met, F.col("count")).otherwise(0)).alias(name) for name, met in conditions.items()])
     )
-    right, true, predicted, weight = F.col("n_right"), F.col("n_true"), F.col("n_predicted"), F.col("weight")
+    right, true, predicted = F.col("n_correct"), F.col("support"), F.col("n_predicted")
     weights = F.create_map(own.cast("string"), F.lit(1), F.lit("macro"), F.lit(1), F.lit("weighted"), true)
     measures = {
         "precision": ratio_or_zero(right, predicted),
@@ -73,9 +79,8 @@ def class_report(examples: DataFrame) -> DataFrame:
         classes.select("*", F.explode(weights).alias("scope", "weight"))
         .groupBy("scope")
         .agg(
+            *[F.sum(name).alias(name) for name in conditions],
             *[(F.sum(measure * weight) / F.sum(weight)).alias(name) for name, measure in measures.items()],
-            F.sum(true).alias("support"),
-            F.when(F.col("scope").isin("macro", "weighted"), F.try_divide(F.sum(right), F.sum(true))).alias("accuracy"),
         )
     )
 

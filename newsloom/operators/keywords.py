@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.keywords import DEFAULT_LANGUAGE, keyword_counts
@@ -97,7 +97,7 @@ def label_by_own_keywords(
     return keyword_label(keyword_scores(articles, taxonomy, language_col), taxonomy, min_confidence).drop(SCORES)
 
 
-def keyword_fallback(scored: DataFrame, taxonomy: Taxonomy, threshold: float = FALLBACK_BELOW) -> DataFrame:
+def keyword_fallback(scored: DataFrame, taxonomy: Taxonomy, threshold: Column | float = FALLBACK_BELOW) -> DataFrame:
     """Let `keyword_scores` overrule `model_label_id` wherever `model_confidence` is below `threshold`.
 
     Any hit is enough, even if the keywords are less sure than the model. `prediction_source` says
@@ -117,6 +117,32 @@ def keyword_fallback(scored: DataFrame, taxonomy: Taxonomy, threshold: float = F
     )
 
 
+def prediction_sources(scored: DataFrame, taxonomy: Taxonomy, percentages: Sequence[int] = (40, 50)) -> DataFrame:
+    """What `keyword_fallback` does at each threshold, by who decides and by final label, with "all" margins.
+
+    `n_doubtful` counts the predictions below the threshold, and `n_overruled` those whose label changes.
+    """
+    trials = scored.withColumn("threshold_pct", F.explode(literal(list(percentages), "array<int>")))
+    threshold, final = F.col("threshold_pct") / 100, F.col("predicted_label_id")
+    cells = keyword_fallback(trials, taxonomy, threshold).groupBy("threshold_pct", "prediction_source", final).agg(
+        F.count("*").alias("n"),
+        F.count_if(F.col("model_confidence") < threshold).alias("doubtful"),
+        F.count_if(final != F.col("model_label_id")).alias("overruled"),
+        F.sum("prediction_confidence").alias("total"),
+        F.min("prediction_confidence").alias("least"),
+    )
+    for name, value in (("prediction_source", F.col("prediction_source")), ("label", final.cast("string"))):
+        cells = cells.withColumn(name, F.explode(F.array(value, F.lit("all"))))
+    return cells.groupBy("threshold_pct", "prediction_source", "label").agg(
+        F.sum("n").alias("n_articles"),
+        percentage(F.sum("n"), F.max(F.sum("n")).over(Window.partitionBy("threshold_pct"))).alias("pct"),
+        F.sum("doubtful").alias("n_doubtful"),
+        F.sum("overruled").alias("n_overruled"),
+        (F.sum("total") / F.sum("n")).alias("mean_confidence"),
+        F.min("least").alias("min_confidence"),
+    )
+
+
 def keyword_summary(labelled: DataFrame) -> DataFrame:
     """One row on how much of a corpus the keywords classify, and how confidently."""
     classified = F.col("predicted_label_id").isNotNull()

@@ -73,6 +73,18 @@ def label_multilingual(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("row_id", "model_label_id", "model_confidence", *_PREDICTION, "prediction_source")
 
 
+def relabelling_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each regional article's keyword label beside that classifier's, with the first disagreements ranked."""
+    paths, output = _labelling_paths(spark, data_dir), work_folder(spark, "relabelling")
+    multilingual.label_multilingual(spark, **paths, output=output)
+    return multilingual.report_relabelling(spark, f"{output}/labelled.parquet", paths["topics"], output)
+
+
+def classifier_training_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the weakly supervised classifier fits each topic of its own training set."""
+    return multilingual.report_training(spark, **_labelling_paths(spark, data_dir))
+
+
 def cross_validate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold metrics of the weakly supervised classifier."""
     output = work_folder(spark, "cross-validation")

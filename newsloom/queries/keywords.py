@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from newsloom.operators import keywords
 from newsloom.operators.confidence import decode_scores
 from newsloom.sources.catalog import Catalog
+from newsloom.sources.lookups import Taxonomy
 
 _PREDICTION = ("row_id", "predicted_label_id", "predicted_label_name", "prediction_confidence")
 
@@ -29,14 +30,22 @@ def keyword_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return keywords.keyword_summary(keyword_labels(spark, data_dir))
 
 
-def keyword_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored classifier's predictions, with the doubtful ones replaced by keyword labels."""
-    catalog = Catalog(spark, data_dir)
+def _scored_predictions(catalog: Catalog) -> tuple[DataFrame, Taxonomy]:
     taxonomy = catalog.taxonomy()
     predictions = decode_scores(catalog.table("model_outputs"), "probs").select(
         "row_id", F.col("prediction").alias("model_label_id"), F.col("confidence").alias("model_confidence")
     )
     # Scoring before the join moves a few counts per article through the shuffle instead of its text.
     scores = keywords.keyword_scores(catalog.texts("world_articles"), taxonomy).select("row_id", keywords.SCORES)
-    decided = keywords.keyword_fallback(scores.join(predictions, "row_id"), taxonomy)
+    return scores.join(predictions, "row_id"), taxonomy
+
+
+def keyword_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored classifier's predictions, with the doubtful ones replaced by keyword labels."""
+    decided = keywords.keyword_fallback(*_scored_predictions(Catalog(spark, data_dir)))
     return decided.select(*_PREDICTION, "prediction_source")
+
+
+def prediction_source_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often keywords take over from the stored classifier, and overrule it, at thresholds of 0.4 and 0.5."""
+    return keywords.prediction_sources(*_scored_predictions(Catalog(spark, data_dir)))

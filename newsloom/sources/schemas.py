@@ -46,7 +46,7 @@ COLUMN_TYPES = {
     **dict.fromkeys(("status", "head_status", "get_status"), "int"),
     **dict.fromkeys(("label", "shown_label", "old_label", "topic_id", "model_topic_id"), "int"),
     **dict.fromkeys(("predicted_label_id", "ml_predicted_label_id", "keyword_label_id", "model_label_id"), "int"),
-    **dict.fromkeys(("tone", "elapsed", "topic_conf", "confidence", "language_confidence"), "double"),
+    **dict.fromkeys(("tone", "elapsed", "topic_conf", "confidence", "old_confidence", "language_confidence"), "double"),
     **dict.fromkeys(
         ("prediction_confidence", "ml_prediction_confidence", "keyword_confidence", "model_confidence"), "double"
     ),
@@ -55,6 +55,7 @@ COLUMN_TYPES = {
     **dict.fromkeys(("logits", "embedding"), "array<float>"),
     **dict.fromkeys(("stop_words", "models"), "array<string>"),
     "keywords": "array<struct<lang: string, keyword: string>>",
+    "keyword_scores": "array<int>",
     "month_start": "date",
 }
 

@@ -1,5 +1,7 @@
 import re
 import statistics
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -7,11 +9,12 @@ import pytest
 from newsloom.errors import InvalidInputError, MissingInputError
 from newsloom.jobs import multilingual, retraining
 from newsloom.jobs.english import label_english
+from newsloom.models import linear
 from newsloom.models.classifier import ClassifierTrainer, TextClassifier
 from newsloom.models.storage import load_model, save_model
 from newsloom.models.topics import TopicModel
 from newsloom.queries import classification as queries
-from newsloom.sources.tables import read_table
+from newsloom.sources.tables import read_table, write_table
 from tests import plain
 from tests.helpers import Stop, assert_same_rows, records, report, stored, table, tuples
 from tests.plain import ExactClassifier
@@ -117,6 +120,53 @@ def test_multilingual_labels_fall_back_to_keywords(spark, small, tmp_path):
     assert report(spark, tmp_path, "manual_agreement") and report(spark, tmp_path, "keyword_agreement")
 
 
+def test_a_quick_fit_that_is_not_exact_is_repeated_and_logged(spark, monkeypatch, caplog):
+    texts = dict(enumerate(["oil well", "oil price", "army camp", "army oil"]))
+    examples = table(spark, f"row_id int, {EXAMPLES}", *[(row_id, text, row_id // 2) for row_id, text in texts.items()])
+    choose = linear._Ballast.for_instances
+    monkeypatch.setattr(linear._Ballast, "for_instances", lambda rows: replace(choose(rows), signs=-choose(rows).signs))
+    predicted = ClassifierTrainer().fit(examples).predict(examples)
+    assert "fitting again" in caplog.text
+    exact = ExactClassifier(records(examples))
+    assert_near_optimum(exact, texts, tuples(predicted, "row_id", "prediction", "confidence"))
+
+
+def test_the_training_report_counts_what_the_exact_optimum_predicts(spark, tiny):
+    examples = plain.training_union(tiny.folder)
+    labels, by_hand = (np.array(own) for own in zip(*[(row["label"], row["origin"] == "manual") for row in examples]))
+    predicted = ExactClassifier(examples).predict([row["text"] for row in examples])
+    *classes, macro, weighted = records(queries.classifier_training_report(spark, tiny.folder).orderBy("scope"))
+    for label, row in enumerate(classes):
+        own, hit = labels == label, predicted == label
+        assert (row["scope"], row["support"], row["n_manual"]) == (str(label), own.sum(), (own & by_hand).sum())
+        counts = [hit.sum(), (own & hit).sum(), (own & by_hand & ~hit).sum()]
+        assert [row["n_predicted"], row["n_correct"], row["n_manual_wrong"]] == pytest.approx(counts, abs=1)
+        assert row["f1"] == pytest.approx(2 * row["n_correct"] / (row["support"] + row["n_predicted"]))
+    assert macro["precision"] == pytest.approx(np.mean([row["n_correct"] / row["n_predicted"] for row in classes]))
+    assert weighted["recall"] == pytest.approx(weighted["n_correct"] / len(examples))
+    assert macro["n_manual"] == weighted["n_manual"] == by_hand.sum()
+
+
+def test_relabelling_keeps_both_labels_and_reports_the_first_disagreements(spark, tiny, tmp_path):
+    inputs = paths(tiny, "regional_articles", "manual_labels", "topics")
+    articles = records(multilingual.label_multilingual(spark, *inputs, str(tmp_path)).orderBy("row_id"))
+    compared = multilingual.report_relabelling(spark, f"{tmp_path}/labelled.parquet", inputs[-1], str(tmp_path))
+    topics, differing = stored(tiny.folder, "topics"), []
+    for article, row in zip(articles, records(compared.orderBy("row_id")), strict=True):
+        scores = plain.keyword_scores(article, topics)
+        share = max(scores) / max(sum(scores), 1)
+        old = (topics[scores.index(max(scores))]["label_name"], share) if share >= 0.3 else ("Unclassified", 0)
+        new = (article["predicted_label_name"], article["prediction_confidence"], article["prediction_source"])
+        differing += [article["row_id"]] * (old[0] != new[0])
+        rank = len(differing) if old[0] != new[0] and len(differing) <= 10 else None
+        assert tuple(row.values()) == (article["row_id"], *old, *new, old[0] == new[0], rank)
+    assert [row["row_id"] for row in report(spark, tmp_path, "disagreements")] == differing[:10]
+    assert int(report(spark, tmp_path, "relabelling_agreement")[0]["n_mismatches"]) == len(differing)
+    sources = [row for row in report(spark, tmp_path, "prediction_sources") if row["threshold_pct"] == "50"]
+    totals = {row["prediction_source"]: int(row["n_articles"]) for row in sources if row["topic_scope"] == "all"}
+    assert totals == Counter(row["prediction_source"] for row in articles) | Counter(all=len(articles))
+
+
 def test_manual_labels_need_text_and_label(spark, tiny, tmp_path):
     with pytest.raises(InvalidInputError, match="text.*label"):
         multilingual.label_multilingual(spark, *paths(tiny, "regional_articles", "reviews", "topics"), str(tmp_path))
@@ -182,6 +232,12 @@ def test_retraining_continues_after_a_stop_and_matches_exact_fits(spark, tiny, t
         assert read_table(spark, f"{tmp_path}/cycle-{number}/review_queue.csv").count() == 100
         earlier = labels
 
+    late = table(spark, "review_id bigint, review_round int, title string, manual_label string", (-1, 3, "late", "2"))
+    inputs[2] = f"{tmp_path}/more-reviews"
+    write_table(tiny.table("reviews").unionByName(late, allowMissingColumns=True), inputs[2])
+    again = tuples(retraining.retrain_on_reviews(spark, *inputs, str(tmp_path)), "n_reviewed")
+    assert started[5:] == [3] and again == [(cycle["n_reviewed"] + (cycle is cycles[3]),) for cycle in cycles]
+
 
 def test_english_labelling_trains_on_reviews_and_confident_keywords(spark, tiny, tmp_path):
     inputs = paths(tiny, "world_articles", "topics", "languages")
