@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.models.language import fit_language_detector
-from newsloom.operators.languages import UNKNOWN, annotate_language, language_profile, language_stats, model_coverage
+from newsloom.operators.languages import (
+    UNKNOWN,
+    annotate_language,
+    language_confidence_histogram,
+    language_profile,
+    language_stats,
+    model_coverage,
+)
 from newsloom.plans.sizing import spread
 from newsloom.sources.files import Paths
 from newsloom.sources.lookups import Languages
@@ -26,6 +33,7 @@ def annotate_languages(
     annotated = write_table(annotate_language(corpus, known, detector=detector), f"{output}/annotated.parquet")
     reports = {
         "language_stats": partial(language_stats, annotated),
+        "language_confidence": partial(language_confidence_histogram, annotated),
         "language_profile": partial(language_profile, annotated, "language_code"),
         "model_coverage": partial(model_coverage, annotated, known.model_support(), "language_code"),
     }

@@ -13,6 +13,7 @@ from newsloom.functions.scores import best_position
 from newsloom.functions.shares import percentage
 from newsloom.functions.text import SPACE_CLASS, TEXT_COLUMNS
 from newsloom.operators.cleaning import article_text
+from newsloom.operators.confidence import confidence_histogram
 from newsloom.plans.ranking import top_rows_per_group
 from newsloom.sources.lookups import Languages
 
@@ -140,6 +141,12 @@ def language_stats(annotated: DataFrame) -> DataFrame:
     )
 
 
+def language_confidence_histogram(annotated: DataFrame, bins: int = 30) -> DataFrame:
+    """Articles per equal bin of `language_confidence`, with its mean on every row. Reads its input three times."""
+    mean = annotated.agg(F.avg("language_confidence")).scalar()
+    return confidence_histogram(annotated, bins, "language_confidence").withColumn("mean_confidence", mean)
+
+
 def model_coverage(articles: DataFrame, support: Mapping[str, Sequence[str]], code_col: str) -> DataFrame:
     """Per encoder, how many articles are in a language it supports; the widest is `recommended`."""
     covered = [F.count_if(F.col(code_col).isin(list(codes))) for codes in support.values()]

@@ -7,7 +7,7 @@ from newsloom.functions.text import trim_space
 from newsloom.jobs import languages as jobs
 from newsloom.models.language import fit_language_detector
 from newsloom.operators import cleaning, languages
-from newsloom.plans.staging import work_folder
+from newsloom.plans.staging import materialize, work_folder
 from newsloom.sources.catalog import Catalog
 
 _ANNOTATION = ("language_code", "language_confidence", "language_name")
@@ -32,6 +32,17 @@ def detect_language_learned(spark: SparkSession, data_dir: str) -> DataFrame:
     return annotated.select("row_id", too_short.alias("too_short"), *_ANNOTATION)
 
 
+def language_confidence_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How sure the marker words and the learned detector are about the regional articles."""
+    catalog = Catalog(spark, data_dir)
+
+    def histogram(name: str, detector: languages.Detector | None) -> DataFrame:
+        confidences = materialize(_annotated(catalog, detector).select("language_confidence"), "confidences")
+        return languages.language_confidence_histogram(confidences).select(F.lit(name).alias("detector"), "*")
+
+    return histogram("markers", None).union(histogram("learned", fit_language_detector(catalog.texts("manual_labels"))))
+
+
 def language_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detected languages with their shares and mean confidence."""
     return languages.language_stats(_annotated(Catalog(spark, data_dir)))

@@ -1,12 +1,13 @@
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from newsloom.errors import InvalidInputError, MissingInputError
 from newsloom.jobs import languages as jobs
 from newsloom.models.language import fit_language_detector
 from newsloom.operators import languages
-from newsloom.queries.languages import detect_language_learned
+from newsloom.queries.languages import annotate_languages, detect_language_learned, language_confidence_histogram
 from newsloom.sources.lookups import Languages
 from newsloom.sources.tables import read_table
 from tests.helpers import records, report, stored, table, tuples
@@ -93,3 +94,13 @@ def test_each_exported_language_stands_alone_and_is_not_doubled(spark, tiny, tmp
     assert tuples(french) == tuples(exported.where("code = 'fr'").drop("code"))
     assert 0 < french.count() == french.select("row_id").distinct().count()
     assert not (tmp_path / "by_language.csv/code=unknown").exists()
+
+
+def test_both_detectors_confidences_are_binned(spark, tiny):
+    histogram = language_confidence_histogram(spark, tiny.folder)
+    rows = tuples(histogram, "detector", "bin", "bin_low", "bin_high", "n", "mean_confidence")
+    for name, detect in (("learned", detect_language_learned), ("markers", annotate_languages)):
+        confidences = np.array(tuples(detect(spark, tiny.folder), "language_confidence"))
+        counts, edges = np.histogram(confidences, 30)
+        expected = np.column_stack([range(30), edges[:-1], edges[1:], counts, [confidences.mean()] * 30])
+        assert np.allclose([row[1:] for row in rows if row[0] == name], expected)
