@@ -25,6 +25,7 @@ from newsloom.jobs import (
     reports,
     retraining,
     reviews,
+    study,
     topics,
     training_sets,
     years,
@@ -49,6 +50,7 @@ def query(spark: SparkSession, name: str, data: str, target: str | None = None)
 
 
 COMMANDS = (
+    fetching.download_sources,
     fetching.fetch_search_responses,
     fetching.fetch_feeds,
     collection.collect_corpus,
@@ -64,6 +66,8 @@ COMMANDS = (
     topics.discover_topics,
     topics.assign_corrected_topics,
     multilingual.label_multilingual,
+    multilingual.report_relabelling,
+    multilingual.report_training,
     multilingual.cross_validate_classifier,
     multilingual.sweep_keyword_threshold,
     multilingual.train_classifier,
@@ -80,6 +84,7 @@ COMMANDS = (
     reports.report_confidence,
     reports.evaluate_scores,
     reports.compare_corpora,
+    study.run_topic_study,
     ingest_feeds,
     track_search_coverage,
     track_link_health,

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.jobs import study
 from newsloom.jobs.corpus import finish_corpus
 from newsloom.operators import trends
 from newsloom.operators.cleaning import dedup_first
@@ -59,6 +60,13 @@ def finish_regional_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_topic_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every finished article of both corpora with its year, and its topic by a trained model."""
+    tables = ("regional_articles", "world_articles", "past_link_checks", "manual_labels", "reviews", "topics")
+    paths = map(Catalog(spark, data_dir).path, (*tables, "languages"))
+    return study.run_topic_study(spark, *paths, work_folder(spark, "study"))
+
+
 def topic_year_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both corpora's stories on each topic, year by year, side by side."""
     return trends.topic_year_comparison(topic_trends(spark, data_dir), list(CORPORA))
