@@ -10,6 +10,11 @@ from tests.helpers import assert_same_rows, records, run_sql
 from tests.test_queries_against_sql import STATED
 
 LOOKUP_TABLES = ("topics", "languages", "collector_settings")
+# The queries whose joins are salted once a table is too large to broadcast.
+SALTING_QUERIES = (
+    *("check_links", "keep_reachable_articles", "reachability_by_domain", "apply_corrections"),
+    *("infer_years", "repair_years", "fill_default_years", "topic_trends"),
+)
 ALWAYS_FILLED = {
     "search_responses": ("country", "topic", "month_start", "fetched_at"),
     "feed_fetches": ("feed_name", "fetched_at"),
@@ -47,7 +52,8 @@ def test_query_copes_with_hollow_tables(spark, hollow_dir, name):
     assert_same_rows(records(STATED[name](spark, hollow_dir)), run_sql(hollow_dir, sql.statement(name)).to_pylist())
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize(
+    "name", [name if name in SALTING_QUERIES else pytest.param(name, marks=pytest.mark.exhaustive) for name in STATED]
+)
 def test_query_gives_the_same_rows_on_its_large_table_path(spark, small, without_broadcasts, name):
     assert_same_rows(records(STATED[name](spark, small.folder)), run_sql(small.folder, sql.statement(name)).to_pylist())
