@@ -2,13 +2,18 @@
 
 Each stage takes a session, the documents that the stage before kept, and the folder of the input
 tables. All but the last return the columns that they were given; an empty table passes through.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.llm import jaccard_join, language_id, packing, queries, repeats, toxicity
 from newsloom.llm.corpus import stage
+from newsloom.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -17,7 +22,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter or fit no one language. A null `lang` is no reason to go."""
+    """Drop texts that are null, have no letter or fit no learned language. A null `lang` is no reason to go."""
     return language_id.keep_identified(docs, language_id.fit_languages(docs))
 
 
@@ -52,3 +57,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    tables, output = sys.argv[1:]
+    packing.assemble_sequences(run(build_session(), tables)).write.parquet(output)
