@@ -43,11 +43,17 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, name: str, *partition_by: str) -> DataFrame:
-    """Cut a plan's lineage by writing it to the shared folder and reading it back."""
-    path = work_folder(frame.sparkSession, name)
-    frame.write.partitionBy(*partition_by).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+def materialize(frame: DataFrame, name: str, *partition_by: str, compression: str | None = None) -> DataFrame:
+    """Cut a plan's lineage by writing it to a new folder within the shared one and reading it back.
+
+    That new folder goes when the application ends.
+    """
+    spark = frame.sparkSession
+    path = work_folder(spark, name)
+    frame.write.partitionBy(*partition_by).parquet(path, compression=compression)
+    written = spark._jvm.org.apache.hadoop.fs.Path(path)
+    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def measured(frame: DataFrame, name: str) -> DataFrame:
