@@ -6,7 +6,7 @@ from functools import cached_property
 import numpy as np
 
 from newsloom.errors import InvalidInputError
-from newsloom.llm.ragged import offsets_of, run_offsets
+from newsloom.llm.ragged import Ragged, offsets_of, run_offsets
 
 # A code may start at any bit of a byte and must still lie within the four bytes that are read at once.
 MAX_CODE_BITS = 24
@@ -61,17 +61,20 @@ class CanonicalCode:
         words[self.table[starts]] = starts.astype(np.uint64) << np.uint64(64 - self.width)
         return words
 
-    def encode(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
-        """The code words of one or more ids, highest bit first, and the bit at which each starts."""
-        bits = offsets_of(self.lengths[ids])
+    def encode(self, blocks: Ragged) -> tuple[Ragged, np.ndarray]:
+        """The bytes of each non-empty block of ids, highest bit first, and the bit among all where each id starts."""
+        n_bits = self.lengths[blocks.values]
+        block_bits = np.add.reduceat(n_bits, blocks.offsets[:-1], dtype=np.int64)
+        n_bits[blocks.offsets[1:] - 1] += (-block_bits % 8).astype(np.uint8)
+        bits = offsets_of(n_bits)
         starts = bits[:-1]
-        shifted = self.words[ids] >> (starts & 31).view(np.uint64)
+        shifted = self.words[blocks.values] >> (starts & 31).view(np.uint64)
         # Each 32-bit unit takes the words that start in it and what the unit before had no room for.
         spans = np.bitwise_or.reduceat(shifted, run_offsets(starts >> 5)[:-1])
         units = np.zeros(len(spans) + 1, np.uint32)
         units[:-1] = spans >> np.uint64(32)
         units[1:] |= spans.astype(np.uint32)
-        return units.astype(">u4").tobytes()[: (bits[-1] + 7) // 8], starts
+        return Ragged(units.astype(">u4").view(np.uint8)[: bits[-1] // 8], bits[blocks.offsets] // 8), starts
 
     def decode(self, payload: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """`counts[i]` ids from bit `starts[i]` on, for all `i` side by side, with one table lookup per id."""

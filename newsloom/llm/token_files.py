@@ -1,11 +1,11 @@
 """A tokenised corpus on disk, Huffman-coded by the counts of its own ids.
 
 A token folder holds two Parquet tables. `code` lists `id, n_bits`, which define the canonical code.
-`blocks` holds the documents in ascending id order, whole, in rows that decode independently:
+`blocks` holds the documents in ascending id order, each as a block that decodes independently:
 
-    start, n_tokens   the block's place in the token stream of the corpus
-    doc_ids, lengths  its documents and their numbers of tokens
-    payload           the code words, highest bit first
+    doc_id            the document
+    start, n_tokens   its place in the token stream of the corpus
+    payload           its code words, highest bit first
     checkpoints       the bit offset in the payload of every 256th token
 """
 
@@ -14,127 +14,96 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from newsloom.functions.literals import literal
 from newsloom.llm.batches import by_size
 from newsloom.llm.corpus import documents_of, id_range, in_id_order, stage
 from newsloom.llm.huffman import MAX_CODE_BITS, CanonicalCode, code_lengths
-from newsloom.llm.ragged import Ragged, cut, offsets_of
-from newsloom.llm.tokenizing import ID_TYPE, DocumentTokenizer
+from newsloom.llm.ragged import Ragged, cut, offsets_of, ranges, slices
+from newsloom.llm.tokenizing import DocumentTokenizer
 from newsloom.plans.arrays import sum_over_tasks
 from newsloom.plans.sizing import collect_small, shuffle_width, small_frame
 
 CHECKPOINT_TOKENS = 256
 
 _CODE = "id int, n_bits int"
-_BLOCKS = "start long, n_tokens long, doc_ids array<long>, lengths array<long>, payload binary, checkpoints array<long>"
+_UNPLACED = "doc_id long, n_tokens long, payload binary, checkpoints array<long>"
+_DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 
 
-def write_token_files(
-    docs: DataFrame, tokenizer: DocumentTokenizer, path: str, max_bits: int = 20, block_tokens: int = 65_536
-) -> None:
-    """Tokenise the documents into a new token folder at `path`.
+def write_token_files(docs: DataFrame, tokenizer: DocumentTokenizer, path: str, max_bits: int = 20) -> None:
+    """Tokenise the documents into a new token folder at `path`. They are coded before they are sorted.
 
-    A null or empty text is just the end id, and a document above `block_tokens` gets a block of its
-    own. Rows without an id are left out, rows that share one count once, and other columns are
-    ignored. An empty table gives a folder without blocks.
+    A null or empty text is just the end id. Rows without an id are left out, rows that share one count
+    once, and other columns are ignored. An empty table gives a folder without blocks.
     """
+    spark, n_ids = docs.sparkSession, tokenizer.n_ids()
+    id_type = np.min_scalar_type(n_ids)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, ids in tokenizer.encode(batches):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": ids.lengths, "ids": ids.to_binary()})
+            narrow = Ragged(ids.values.astype(id_type), ids.offsets).to_binary()
+            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": ids.lengths, "ids": narrow})
 
-    spark = docs.sparkSession
-    tokens = stage(documents_of(docs).mapInArrow(tokenize, "doc_id long, n_tokens long, ids binary"), "tokens")
-    lengths = code_lengths(_count_ids(tokens, tokenizer.n_ids()), max_bits)
-    used = np.flatnonzero(lengths)
+    def tally(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        parts = (Ragged.from_binary(batch["ids"], id_type).values for batch in by_size(batches, "ids"))
+        return sum((np.bincount(ids, minlength=n_ids) for ids in parts), np.zeros(n_ids))
 
-    ranged = tokens.withColumn("id_range", id_range(tokens))
-    sizes = sorted(collect_small(ranged.groupBy("id_range").sum("n_tokens"), "id ranges", shuffle_width(spark)))
-    range_starts = dict(zip((row[0] for row in sizes), accumulate((row[1] for row in sizes), initial=0)))
+    tokens = stage(documents_of(docs).mapInArrow(tokenize, "doc_id long, n_tokens long, ids binary"), "tokens")
+    lengths = code_lengths(np.rint(sum_over_tasks(tokens.select("ids"), tally, (n_ids,))), max_bits)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code, written = CanonicalCode(lengths), 0
-        for block in by_size(batches, "ids", block_tokens * ID_TYPE.itemsize):
-            ids = Ragged.from_binary(block["ids"], ID_TYPE)
-            payload, bit_offsets = code.encode(ids.values)
-            yield pa.record_batch(
-                {
-                    "start": [range_starts[block["id_range"][0].as_py()] + written],
-                    "n_tokens": [len(ids.values)],
-                    "doc_ids": [block["doc_id"].to_numpy()],
-                    "lengths": [ids.lengths],
-                    "payload": [payload],
-                    "checkpoints": [bit_offsets[::CHECKPOINT_TOKENS].copy()],
-                }
-            )
-            written += len(ids.values)
-
-    in_id_order(ranged).mapInArrow(encode, _BLOCKS).write.parquet(f"{path}/blocks", compression="none")
+        code = CanonicalCode(lengths)
+        for batch in by_size(batches, "ids"):
+            ids = Ragged.from_binary(batch["ids"], id_type)
+            payloads, bits = code.encode(ids)
+            rows, skipped, _ = cut(ids.lengths, CHECKPOINT_TOKENS)
+            marks = bits[ids.offsets[rows] + skipped] - 8 * payloads.offsets[rows]
+            coded = batch.drop_columns("ids").append_column("payload", payloads.to_binary())
+            yield coded.append_column("checkpoints", Ragged(marks, offsets_of(np.bincount(rows))).to_lists())
+
+    _in_stream_order(tokens.mapInArrow(encode, _UNPLACED), tokens).write.parquet(f"{path}/blocks", compression="none")
     # Written last, because a folder cannot be read without it.
+    used = np.flatnonzero(lengths)
     small_frame(spark, zip(used.tolist(), lengths[used].tolist()), _CODE).coalesce(1).write.parquet(f"{path}/code")
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """The documents of a token folder: `doc_id, start, n_tokens, ids` (little-endian unsigned 32-bit integers)."""
-    lengths = _read_code_lengths(spark, path)
+def read_token_files(spark: SparkSession, path: str, start: int = 0, end: int = 2**63 - 1) -> DataFrame:
+    """The documents of a token folder: `doc_id, start, n_tokens, ids` (little-endian unsigned 32-bit integers).
+
+    Given a stretch of the token stream, only their parts within it are decoded, from the nearest checkpoints.
+    """
+    listed = dict(collect_small(spark.read.schema(_CODE).parquet(f"{path}/code"), "code words", 1 << MAX_CODE_BITS))
+    lengths = np.zeros(max(listed, default=0) + 1, np.uint8)
+    lengths[list(listed)] = list(listed.values())
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = CanonicalCode(lengths)
         for blocks in by_size(batches, "payload"):
             payloads, marks = Ragged.from_binary(blocks["payload"]), Ragged.from_lists(blocks["checkpoints"])
-            _, _, counts = cut(blocks["n_tokens"].to_numpy(), CHECKPOINT_TOKENS)
-            bit_starts = marks.values + np.repeat(8 * payloads.offsets[:-1], marks.lengths)
-            sizes = Ragged.from_lists(blocks["lengths"])
-            offsets = offsets_of(sizes.values)
-            shifts = blocks["start"].to_numpy() - offsets[sizes.offsets[:-1]]
+            starts, sizes = blocks["start"].to_numpy(), blocks["n_tokens"].to_numpy()
+            first, last = np.maximum(start - starts, 0), np.minimum(end - starts, sizes)
+            first_mark, skipped = np.divmod(first, CHECKPOINT_TOKENS)
+            rows, _, counts = cut(last - first + skipped, CHECKPOINT_TOKENS)
+            bits = marks.values[ranges(marks.offsets[:-1] + first_mark, np.bincount(rows))] + 8 * payloads.offsets[rows]
+            ids = code.decode(payloads.values, bits, counts)
+            wanted = slices(ids, offsets_of(last - first + skipped)[:-1] + skipped, last - first).to_binary()
             yield pa.record_batch(
-                {
-                    "doc_id": blocks["doc_ids"].flatten(),
-                    "start": offsets[:-1] + np.repeat(shifts, sizes.lengths),
-                    "n_tokens": sizes.values,
-                    "ids": Ragged(code.decode(payloads.values, bit_starts, counts), offsets).to_binary(),
-                }
+                {"doc_id": blocks["doc_id"], "start": starts + first, "n_tokens": last - first, "ids": wanted}
             )
 
-    return _read_blocks(spark, path).mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
-
-
-def read_token_range(spark: SparkSession, path: str, start: int, end: int) -> DataFrame:
-    """Tokens `start` to `end - 1` of the corpus as rows of `start, ids`, decoded from the nearest checkpoints."""
-    lengths = _read_code_lengths(spark, path)
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code = CanonicalCode(lengths)
-        for block in (row for blocks in by_size(batches, "payload") for row in blocks.to_pylist()):
-            first, last = max(start - block["start"], 0), min(end - block["start"], block["n_tokens"])
-            mark, skipped = divmod(first, CHECKPOINT_TOKENS)
-            _, _, counts = cut(np.array([last - first + skipped]), CHECKPOINT_TOKENS)
-            bit_starts = np.array(block["checkpoints"][mark : mark + len(counts)])
-            ids = code.decode(np.frombuffer(block["payload"], np.uint8), bit_starts, counts)
-            yield pa.record_batch({"start": [block["start"] + first], "ids": [ids[skipped:].tobytes()]})
-
+    stored = spark.read.schema(f"{_UNPLACED}, start long").parquet(f"{path}/blocks")
     overlaps = F.greatest("start", F.lit(start)) < F.least(F.col("start") + F.col("n_tokens"), F.lit(end))
-    return _read_blocks(spark, path).where(overlaps).mapInArrow(decode, "start long, ids binary")
-
+    return stored.where(overlaps).mapInArrow(decode, _DOCUMENTS)
 
-def _count_ids(tokens: DataFrame, n_ids: int) -> np.ndarray:
-    def tally(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        counts = np.zeros(n_ids, np.int64)
-        for batch in by_size(batches, "ids"):
-            counts += np.bincount(Ragged.from_binary(batch["ids"], ID_TYPE).values, minlength=n_ids)
-        return counts
 
-    return np.rint(sum_over_tasks(tokens.select("ids"), tally, (n_ids,))).astype(np.int64)
-
-
-def _read_blocks(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(_BLOCKS).parquet(f"{path}/blocks")
-
-
-def _read_code_lengths(spark: SparkSession, path: str) -> np.ndarray:
-    listed = dict(collect_small(spark.read.schema(_CODE).parquet(f"{path}/code"), "code words", 1 << MAX_CODE_BITS))
-    lengths = np.zeros(max(listed, default=0) + 1, np.uint8)
-    lengths[list(listed)] = list(listed.values())
-    return lengths
+def _in_stream_order(blocks: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The blocks sorted by id, with their `start`: a running sum within a range of ids, plus the ranges before."""
+    own_range, n_ranges = id_range(sizes), shuffle_width(sizes.sparkSession)
+    totals = dict(collect_small(sizes.groupBy(own_range).sum("n_tokens"), "id ranges", n_ranges))
+    before = literal(list(accumulate((totals.get(index, 0) for index in range(n_ranges)), initial=0)), "array<bigint>")
+    earlier = Window.partitionBy("id_range").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.get(before, "id_range") + F.zeroifnull(F.sum("n_tokens").over(earlier))
+    return in_id_order(blocks.withColumn("id_range", own_range), "id_range").withColumn("start", start).drop("id_range")

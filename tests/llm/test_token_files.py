@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from newsloom.errors import InvalidInputError
 from newsloom.llm import queries
 from newsloom.llm.huffman import CanonicalCode, code_lengths
-from newsloom.llm.token_files import read_token_files, read_token_range, write_token_files
+from newsloom.llm.ragged import Ragged
+from newsloom.llm.token_files import read_token_files, write_token_files
 from newsloom.llm.tokenizing import DocumentTokenizer
 from tests.helpers import tuples
 from tests.llm.corpora import ODD_TEXTS
@@ -27,16 +28,18 @@ def test_code_lengths_are_the_cheapest_within_the_limit(counts, max_bits):
 
 
 def test_code_words_count_upwards_by_length_and_id():
-    payload, starts = CanonicalCode(np.array([3, 1, 0, 3, 2], np.uint8)).encode(np.array([1, 4, 0, 3]))
-    assert (payload, starts.tolist()) == (bytes([0b0_10_110_11, 0b1_0000000]), [0, 1, 3, 6])
+    code = CanonicalCode(np.array([3, 1, 0, 3, 2], np.uint8))
+    payloads, starts = code.encode(Ragged.from_rows([[1, 4, 0, 3], [4]], int))
+    assert list(map(list, payloads)) == [[0b0_10_110_11, 0b1_0000000], [0b10_000000]]
+    assert starts.tolist() == [0, 1, 3, 6, 16]
 
 
 @pytest.mark.parametrize("counts", [[0, 5], [1, 1], 2 ** np.arange(40), np.ones(70_000, int)])
 def test_decoding_can_start_at_any_checkpoint(counts):
     code = CanonicalCode(code_lengths(np.array(counts), 24))
     ids = np.random.default_rng(0).choice(np.flatnonzero(counts), 1_003)
-    payload, starts = code.encode(ids)
-    decoded = code.decode(np.frombuffer(payload, np.uint8), starts[[1_000, 0, 500]], np.array([3, 500, 500]))
+    payloads, starts = code.encode(Ragged(ids, np.array([0, 1_000, 1_003])))
+    decoded = code.decode(payloads.values, starts[[1_000, 0, 500]], np.array([3, 500, 500]))
     assert decoded.tolist() == [*ids[1_000:], *ids[:1_000]]
 
 
@@ -46,7 +49,7 @@ def test_too_few_bits_are_refused():
 
 
 def test_odd_documents_make_the_round_trip_in_id_order(spark, odd_docs, vocabularies, tmp_path):
-    write_token_files(odd_docs, DocumentTokenizer.from_file("byte_bpe_50k.json", 2), str(tmp_path), block_tokens=200)
+    write_token_files(odd_docs, DocumentTokenizer.from_file("byte_bpe_50k.json", 2), str(tmp_path))
     library, stream, expected = vocabularies("byte_bpe_50k.json"), [], []
     for doc_id, text in ODD_TEXTS.items():
         ids = library(text) + [2]
@@ -55,11 +58,11 @@ def test_odd_documents_make_the_round_trip_in_id_order(spark, odd_docs, vocabula
     assert tuples(read_token_files(spark, str(tmp_path))) == expected
 
     blocks = [row for part in sorted(tmp_path.glob("blocks/*.parquet")) for row in pq.read_table(part).to_pylist()]
-    assert [doc_id for block in blocks for doc_id in block["doc_ids"]] == list(ODD_TEXTS)
+    assert [block["doc_id"] for block in blocks] == list(ODD_TEXTS)
     assert sum(len(block["payload"]) for block in blocks) < len(stream)
 
     for start, end in [(0, 1), (100, 9_000), (len(stream) - 300, len(stream) + 5), (50, 50)]:
-        found = b"".join(ids for _, ids in tuples(read_token_range(spark, str(tmp_path), start, end)))
+        found = b"".join(ids for *_, ids in tuples(read_token_files(spark, str(tmp_path), start, end)))
         assert np.frombuffer(found, "<u4").tolist() == stream[start:end]
 
 
