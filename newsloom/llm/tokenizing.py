@@ -13,14 +13,15 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from newsloom.llm.batches import by_size, gathered
-from newsloom.llm.ragged import Ragged, offsets_of, portions
+from newsloom.llm.ragged import Ragged, offsets_of
 from newsloom.models.tokens import load_tokenizer, tokenizer_path
 
 ID_TYPE = np.dtype("<u4")
 
-# How much text shares one list of distinct words, and how much of that list is tokenised in one call.
+# How much text shares one list of distinct words, and how many of them are tokenised in one call.
 _VOCABULARY_SPAN_BYTES = 32 << 20
-_CALL_CHARS = 4096
+_CALL_WORDS = 128
+_SEPARATOR = " ~"
 # Every kind of place where `split_words` cuts or must not cut.
 _PROBE = "It's  one,two.\n\nThree \t(4.5),\r\n e\u0301té.\xa0x\u2003 y\xa0\nend... "
 
@@ -116,11 +117,17 @@ def _encode_each(tokenizer: Tokenizer, texts: pa.StringArray) -> Ragged:
 def _encode_words(tokenizer: Tokenizer, words: pa.StringArray) -> Ragged:
     """Words that stay apart when strung together share calls, which halves the tokenizer's time."""
     can_join = pc.match_substring_regex(words, r"^[ \n][\pL\pN\pP\pS]+$").to_numpy(zero_copy_only=False)
-    parts = [_encode_each(tokenizer, words.filter(~can_join))]
     joinable = words.filter(can_join)
-    n_chars = pc.utf8_length(joinable).to_numpy()
-    for rows in portions(n_chars, _CALL_CHARS):
-        encoding = tokenizer.encode("".join(joinable[rows].to_pylist()), add_special_tokens=False)
-        token_starts = [start for start, _ in encoding.offsets]
-        parts.append(Ragged(np.array(encoding.ids, ID_TYPE), np.searchsorted(token_starts, offsets_of(n_chars[rows]))))
+    parts = [_encode_each(tokenizer, words.filter(~can_join))]
+    parts += (_encode_joined(tokenizer, joinable[at : at + _CALL_WORDS]) for at in range(0, len(joinable), _CALL_WORDS))
     return Ragged.concat(parts).take(np.argsort(np.argsort(can_join, kind="stable")))
+
+
+def _encode_joined(tokenizer: Tokenizer, words: pa.StringArray) -> Ragged:
+    """A rare word between the others shows where they end; offsets would cost as much again as the ids."""
+    text = _SEPARATOR.join([_SEPARATOR, *words.to_pylist(), ""])
+    ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+    (marks,) = (ids == ids[:1]).nonzero()
+    if len(marks) != len(words) + 2 or marks[1] != 1:
+        return _encode_each(tokenizer, words)
+    return Ragged(ids[ids != ids[0]], marks[1:] - np.arange(1, len(marks)))

@@ -8,7 +8,7 @@ from newsloom.errors import MissingInputError
 from newsloom.llm.tokenizing import DocumentTokenizer
 from tests.llm.corpora import ODD_ROWS
 
-TRICKY = "   \t\n\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000.,'stA1é\u0301Σ日🙂<|"
+TRICKY = "   \t\n\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000.,'stA1é\u0301Σ日🙂<|~"
 
 
 def encoded(tokenizer, texts):
