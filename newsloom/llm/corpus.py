@@ -5,17 +5,21 @@ out, and rows that share an id are one document: the row whose text sorts first,
 Operators that look at one row at a time answer for every row.
 """
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.plans.ranking import value_band
-from newsloom.plans.sizing import shuffle_width, spread
-from newsloom.plans.staging import work_folder
+from newsloom.plans.sizing import collect_small, shuffle_width, spread
+from newsloom.plans.staging import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEVELS_PER_DOUBLING = 16
 
 
 def one_row_per_id(rows: DataFrame, id_col: str = "doc_id", *order: str) -> DataFrame:
@@ -64,11 +68,8 @@ def stage(frame: DataFrame, name: str) -> DataFrame:
 
     Nothing needs the shuffle files behind it after that, so Spark is told to free them at once.
     """
-    spark = frame.sparkSession
-    path = work_folder(spark, name)
-    with _setting(spark, _SHUFFLE_CLEANUP, "true"):
-        frame.write.parquet(path, compression="zstd")
-    return spark.read.schema(frame.schema).parquet(path)
+    with _setting(frame.sparkSession, _SHUFFLE_CLEANUP, "true"):
+        return materialize(frame, name, compression="zstd")
 
 
 @contextmanager
@@ -88,3 +89,15 @@ def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     the key as an aggregate hides that this side is already partitioned, so it gets that shuffle.
     """
     return rows.groupBy(F.col(key).alias("_group")).agg(F.min(key).alias(key), *aggregates).drop("_group")
+
+
+def collect_largest(rows: DataFrame, value: Column, max_rows: int) -> pa.Table:
+    """All rows whose positive `value` reaches a threshold, which is as low as `max_rows` allows.
+
+    The threshold comes from a histogram, so no task has to merge the others' long top lists.
+    """
+    levelled = stage(rows.withColumn("level", F.floor(F.log2(value) * _LEVELS_PER_DOUBLING)), "levels")
+    histogram = sorted(collect_small(levelled.groupBy("level").count(), "levels"), reverse=True)
+    totals = accumulate(count for _, count in histogram)
+    levels = [level for (level, _), total in zip(histogram, totals) if total <= max_rows]
+    return levelled.where(F.col("level") >= min(levels, default=math.inf)).drop("level").toArrow()

@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 
 from newsloom.errors import InvalidInputError
 from newsloom.llm.batches import text_portions
-from newsloom.llm.corpus import text_or_empty
+from newsloom.llm.corpus import collect_largest, text_or_empty
 from newsloom.llm.ragged import Ragged, cut, find, offsets_of, portions
-from newsloom.plans.ranking import leading_rows
 from newsloom.plans.sizing import collect_small, spread
 
 UNDETERMINED = "und"
@@ -114,7 +113,7 @@ class LanguageModels:
             }
             return pa.record_batch(columns).to_struct_array()
 
-        return best_language(F.when(text.rlike(r"\p{L}"), text))
+        return best_language(F.when(_has_letter(text), text))
 
 
 def fit_languages(docs: DataFrame, order: int = 3, max_nodes: int = 1_000_000) -> LanguageModels:
@@ -143,8 +142,8 @@ def fit_languages(docs: DataFrame, order: int = 3, max_nodes: int = 1_000_000) -
     tallies = spread(known).mapInArrow(tally, "language long, node long, n long")
     counts = tallies.groupBy("language", "node").agg(F.sum("n").alias("n"))
     share = F.col("n") / F.get(F.lit([float(size) for size in n_bytes]), F.col("language").cast("int"))
-    # The end of a string is at least as common as the string and is a smaller node, so it is kept first.
-    kept = leading_rows(counts, [share.desc(), "node", "language"], max_nodes).toArrow()
+    # The end of a string is at least as common as the string, so it is kept whenever the string is.
+    kept = collect_largest(counts, share, max_nodes)
     language, nodes, n = (column.to_numpy() for column in kept.columns)
     trees = {name: ContextTree.from_counts(nodes[language == at], n[language == at]) for at, name in enumerate(names)}
     return LanguageModels(order, trees)
@@ -152,18 +151,29 @@ def fit_languages(docs: DataFrame, order: int = 3, max_nodes: int = 1_000_000) -
 
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """Every row with `lang_pred`, `score` and `bits` for its whole `text`, replacing columns of those names."""
-    others = spread(docs).drop("lang_pred", "score", "bits")
-    found = others.select(F.struct("*").alias("row"), models.predict(F.col("text").cast("string")).alias("best"))
-    return found.select("row.*", "best.*")
+    return _with_best(docs.drop("lang_pred", "score", "bits"), models).select("row.*", "best.*")
 
 
-def keep_identified(docs: DataFrame, models: LanguageModels, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, whose text has a language with at least this score, which must be above 0.
+def keep_identified(
+    docs: DataFrame, models: LanguageModels, min_score: float = 0.5, max_bits_per_byte: float = 8.0
+) -> DataFrame:
+    """The rows, unchanged, whose text is clearly in one of the learned languages.
 
-    Null texts and texts without a letter go. If no language was learned, all other rows stay.
+    A text goes if it is null or has no letter, if its language scores below `min_score`, or if even that
+    language needs over `max_bits_per_byte` for it. If none was learned, all texts with a letter stay.
     """
-    text = F.col("text").cast("string")
-    return spread(docs).where(models.predict(text)["score"] >= min_score if models.trees else text.rlike(r"\p{L}"))
+    if not models.trees:
+        return docs.where(_has_letter(text_or_empty()))
+    fits = F.col("best.bits") <= max_bits_per_byte * F.octet_length("row.text")
+    return _with_best(docs, models).where((F.col("best.score") >= min_score) & fits).select("row.*")
+
+
+def _with_best(docs: DataFrame, models: LanguageModels) -> DataFrame:
+    return spread(docs).select(F.struct("*").alias("row"), models.predict(F.col("text").cast("string")).alias("best"))
+
+
+def _has_letter(text: Column) -> Column:
+    return text.rlike(r"\p{L}")
 
 
 def _last_bytes(grams: np.ndarray, n_bytes: np.ndarray | int) -> np.ndarray:

@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.llm.batches import by_size, gathered
+from newsloom.llm.corpus import collect_largest
 from newsloom.llm.ragged import find, mix, run_offsets
-from newsloom.plans.ranking import leading_rows
 from newsloom.plans.sizing import shuffle_width
 
 KEY_BITS = 56
@@ -67,7 +67,7 @@ def hot_keys(documents: DataFrame, extract: Extractor, measure: Callable[[str],
 
     sampled = documents.sample(_SAMPLE_SHARE, seed=0).mapInArrow(rows, "key long, value long")
     counts = sampled.groupBy("key").agg(measure("value").alias("n")).where(F.col("n") >= _MIN_SAMPLED)
-    found = leading_rows(counts, [F.desc("n"), "key"], _MAX_HOT_KEYS).toArrow().sort_by("key")
+    found = collect_largest(counts, F.col("n"), _MAX_HOT_KEYS).sort_by("key")
     return HotKeys(found["key"].to_numpy(), (found["n"].to_numpy() / _SAMPLE_SHARE).astype(np.int64))
 
 

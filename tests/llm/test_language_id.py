@@ -9,8 +9,8 @@ import pytest
 from newsloom.llm import language_id, queries
 from newsloom.llm.language_id import fit_languages, identify_languages, keep_identified
 from newsloom.llm.ragged import Ragged
-from tests.helpers import records, stored, table, tuples
-from tests.llm.corpora import ODD_ROWS, prose
+from tests.helpers import plan_of, records, stored, table, tuples
+from tests.llm.corpora import ODD_ROWS, documents, prose
 
 # Two made-up languages.
 TRAINING = [("xa", prose(seed, 80)) for seed in range(4)] + [("xb", prose(9, 200, ("sch", "ung", "ä", "ta", "er")))]
@@ -80,7 +80,14 @@ def test_every_odd_row_gets_an_answer(odd_docs, models):
     assert [row["lang_pred"] != "und" for row in rows] == has_letter
     assert [row["score"] >= 0.5 for row in rows] == [row["bits"] is not None for row in rows] == has_letter
     assert rows[0]["lang_pred"] == "xa" and rows[0]["a.b"] == rows[0]["row"] == "x"
-    assert records(keep_identified(odd_docs, models)) == [row for row, ok in zip(records(odd_docs), has_letter) if ok]
+    kept = records(keep_identified(odd_docs, models, max_bits_per_byte=math.inf))
+    assert kept == [row for row, ok in zip(records(odd_docs), has_letter) if ok]
+
+
+def test_a_text_in_no_learned_language_is_rejected_after_one_scoring(spark, models):
+    docs = documents(spark, {1: prose(7, 20), 2: "Это совсем другой язык", 3: None})
+    kept = keep_identified(docs.repartition(1), models)
+    assert tuples(kept, "doc_id") == [(1,)] and plan_of(kept).count("best_language(") == 1
 
 
 def test_a_tie_goes_to_the_first_language(spark):
@@ -91,7 +98,7 @@ def test_a_tie_goes_to_the_first_language(spark):
 def test_without_training_text_nothing_is_identified_or_lost(no_docs, odd_docs, models):
     nothing = fit_languages(no_docs)
     assert set(tuples(identify_languages(odd_docs, nothing), "lang_pred", "score")) == {("und", 0.0)}
-    assert keep_identified(odd_docs, nothing).count() == keep_identified(odd_docs, models).count()
+    assert keep_identified(odd_docs, nothing).count() == sum(any(map(str.isalpha, text or "")) for _, text in ODD_ROWS)
     assert identify_languages(no_docs, models).isEmpty()
 
 
