@@ -10,7 +10,6 @@ sketches agree in about the share of spans that their texts have in common.
 """
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +28,7 @@ SKETCH_BINS = 128
 
 _PORTION_BYTES = 1 << 17
 _EMPTY_BIN = 0xFFFF
+_KNOWN_POWERS: dict[int, np.ndarray] = {}
 
 
 class PrefixHashes:
@@ -40,7 +40,7 @@ class PrefixHashes:
         symbols = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32) + np.uint64(1)
         self._tables = []
         for modulus, base in MODULI_AND_BASES:
-            powers, inverse_powers = _powers(base, modulus, max(len(symbols), _PORTION_BYTES).bit_length())
+            powers, inverse_powers = _powers(base, modulus, len(symbols) + 1)
             prefixes = np.zeros(len(symbols) + 1, np.uint64)
             np.cumsum(_reduce(symbols * powers[: len(symbols)], modulus), out=prefixes[1:])
             self._tables.append((modulus, _reduce(prefixes, modulus), inverse_powers))
@@ -95,14 +95,13 @@ def _reduce(values: np.ndarray, modulus: int) -> np.ndarray:
     return values - values // np.uint64(modulus) * np.uint64(modulus)
 
 
-@lru_cache(maxsize=len(MODULI_AND_BASES))
-def _powers(base: int, modulus: int, n_doublings: int) -> np.ndarray:
-    """The first `2 ** n_doublings` powers of the base, and those of its inverse."""
-    powers = np.ones((2, 1), np.uint64)
-    for _ in range(n_doublings):
+def _powers(base: int, modulus: int, count: int) -> np.ndarray:
+    """At least the first `count` powers of the base, and those of its inverse. A task computes each once."""
+    powers = _KNOWN_POWERS.get(modulus, np.ones((2, 1), np.uint32))
+    while powers.shape[1] < count:
         steps = np.array([[pow(base, sign * powers.shape[1], modulus)] for sign in (1, -1)], np.uint64)
-        powers = np.hstack([powers, _reduce(powers * steps, modulus)])
-    return powers.astype(np.uint32)
+        powers = _KNOWN_POWERS[modulus] = np.hstack([powers, _reduce(powers * steps, modulus).astype(np.uint32)])
+    return powers
 
 
 def _likeness(first: list[str], second: list[str]) -> np.ndarray:
