@@ -19,27 +19,44 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
 def _sort_suffixes(symbols: np.ndarray) -> np.ndarray:
     """The suffix array of a string whose last symbol is its only 0."""
     buckets = _Buckets(symbols)
-    is_leftmost = np.zeros(len(symbols), bool)
-    is_leftmost[1:] = buckets.is_smaller[1:] & ~buckets.is_smaller[:-1]
-    leftmost = np.flatnonzero(is_leftmost)
-
-    # Inducing from the leftmost-smaller suffixes in any order sorts the substrings between them.
-    rough = buckets.induce(leftmost[np.argsort(symbols[leftmost])])
-    order = (np.cumsum(is_leftmost, dtype=np.int32) - 1)[rough[is_leftmost[rough]]]
-    is_new = _differs_from_previous(symbols, leftmost[order], np.diff(leftmost, append=len(symbols) - 1)[order] + 1)
-    is_tied = ~(is_new & np.append(is_new[1:], True))
-
-    if is_tied.any():
-        names, has_twin = np.empty(len(order), np.int32), np.empty(len(order), bool)
-        names[order], has_twin[order] = np.cumsum(is_new) - 1, is_tied
+    leftmost = np.flatnonzero(buckets.is_smaller[1:] & ~buckets.is_smaller[:-1]) + 1
+    names = _name_substrings(2 * symbols + buckets.is_smaller, leftmost)
+    order = np.empty(len(names), np.int64)
+    order[names] = np.arange(len(names))
+
+    multiplicity = np.bincount(names)
+    if (has_twin := (multiplicity > 1)[names]).any():
         # A comparison ends at the first unique name, so unique names after one need not take part.
         takes_part = has_twin | np.roll(has_twin, 1)
         takes_part[-1] = True
         by_suffix = np.flatnonzero(takes_part)[_sort_suffixes(names[takes_part])]
-        order[is_tied] = by_suffix[has_twin[by_suffix]]
+        order[np.repeat(multiplicity > 1, multiplicity)] = by_suffix[has_twin[by_suffix]]
     return buckets.induce(leftmost[order])
 
 
+def _name_substrings(typed: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sort the substrings between leftmost-smaller positions, and name each by the number of smaller ones.
+
+    They are compared by as many symbols at a time as fit in a machine word. That may reach past their
+    end, which only tells some of their suffixes apart sooner.
+    """
+    lengths = np.diff(starts, append=len(typed) - 1) + 1
+    names, tied, depth = np.zeros(len(starts), np.int32), np.arange(len(starts)), 0
+    symbol_bits = int(typed.max()).bit_length()
+    while len(tied):
+        keys, positions = names[tied].astype(np.int64), starts[tied]
+        for _ in range((63 - int(keys[-1]).bit_length()) // symbol_bits):
+            keys = keys << symbol_bits | typed.take(positions + depth, mode="clip")
+            depth += 1
+        by_key = np.argsort(keys)
+        tied = tied[by_key]
+        old_runs, new_runs = run_offsets(names[tied]), run_offsets(keys[by_key])
+        sizes = np.diff(new_runs)
+        names[tied] += np.repeat(new_runs[:-1], sizes) - np.repeat(old_runs[:-1], np.diff(old_runs))
+        tied = tied[np.repeat(sizes > 1, sizes) & (lengths[tied] > depth)]
+    return names
+
+
 class _Buckets:
     """The slots of a suffix array by first symbol; in each, the larger-type suffixes precede the smaller-type."""
 
@@ -83,17 +100,6 @@ def _scan(order: np.ndarray, bucket_before: np.ndarray, next_slot: np.ndarray, i
         start = stop
 
 
-def _differs_from_previous(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    differs = np.append(True, lengths[1:] != lengths[:-1])
-    undecided, depth = np.flatnonzero(~differs), 0
-    while len(undecided):
-        is_equal = symbols[starts[undecided] + depth] == symbols[starts[undecided - 1] + depth]
-        differs[undecided[~is_equal]] = True
-        depth += 1
-        undecided = undecided[is_equal & (lengths[undecided] > depth)]
-    return differs
-
-
 def permuted_lcp(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     """For each position, how many bytes its suffix shares with the one before it in the suffix array.
 
