@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from newsloom.errors import InvalidInputError
 from newsloom.llm.corpus import documents_of, stage
 from newsloom.llm.ragged import Ragged, cut, offsets_of
-from newsloom.llm.tokenizing import DocumentTokenizer
+from newsloom.llm.tokenizing import DocumentTokenizer, in_long_tasks
 from newsloom.plans.ranking import hash_band, with_position
 from newsloom.plans.sizing import collect_small, small_frame
 
@@ -66,7 +66,7 @@ def cut_pieces(docs: DataFrame, tokenizer: DocumentTokenizer, capacity: int = 20
                 }
             )
 
-    return documents_of(docs).mapInArrow(pieces, _PIECES)
+    return in_long_tasks(documents_of(docs)).mapInArrow(pieces, _PIECES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:

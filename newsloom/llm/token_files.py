@@ -22,7 +22,7 @@ from newsloom.llm.batches import by_size
 from newsloom.llm.corpus import documents_of, id_range, in_id_order, stage
 from newsloom.llm.huffman import MAX_CODE_BITS, CanonicalCode, code_lengths
 from newsloom.llm.ragged import Ragged, cut, offsets_of, ranges, slices
-from newsloom.llm.tokenizing import DocumentTokenizer
+from newsloom.llm.tokenizing import DocumentTokenizer, in_long_tasks
 from newsloom.plans.arrays import sum_over_tasks
 from newsloom.plans.sizing import collect_small, shuffle_width, small_frame
 
@@ -51,7 +51,8 @@ def write_token_files(docs: DataFrame, tokenizer: DocumentTokenizer, path: str,
         parts = (Ragged.from_binary(batch["ids"], id_type).values for batch in by_size(batches, "ids"))
         return sum((np.bincount(ids, minlength=n_ids) for ids in parts), np.zeros(n_ids))
 
-    tokens = stage(documents_of(docs).mapInArrow(tokenize, "doc_id long, n_tokens long, ids binary"), "tokens")
+    documents = in_long_tasks(documents_of(docs))
+    tokens = stage(documents.mapInArrow(tokenize, "doc_id long, n_tokens long, ids binary"), "tokens")
     lengths = code_lengths(np.rint(sum_over_tasks(tokens.select("ids"), tally, (n_ids,))), max_bits)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,16 +10,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from newsloom.llm.batches import by_size, gathered
 from newsloom.llm.ragged import Ragged, offsets_of
 from newsloom.models.tokens import load_tokenizer, tokenizer_path
+from newsloom.plans.sizing import input_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-# How much text shares one list of distinct words, and how many of them are tokenised in one call.
-_VOCABULARY_SPAN_BYTES = 32 << 20
+# A task looks up this much text at a time, and remembers words until they fill this much.
+_SPAN_BYTES, _REMEMBERED_BYTES = 8 << 20, 16 << 20
+_TASK_INPUT_BYTES = 128 << 20
 _CALL_WORDS = 128
 _SEPARATOR = " ~"
 # Every kind of place where `split_words` cuts or must not cut.
@@ -28,6 +31,12 @@ _PROBE = "It's  one,two.\n\nThree \t(4.5),\r\n e\u0301té.\xa0x\u2003 y\xa0\nend
 WordEncoder = Callable[[pa.StringArray], Ragged]
 
 
+def in_long_tasks(texts: DataFrame) -> DataFrame:
+    """Merge small splits while all cores stay busy: the more text a task sees, the fewer of its words are new."""
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return texts.coalesce(max(cores, input_bytes(texts) // _TASK_INPUT_BYTES))
+
+
 def word_starts(data: np.ndarray) -> np.ndarray:
     """Marks the bytes where white space follows other text, or a full stop or comma follows an ASCII letter."""
     is_space = (data == ord(" ")) | (data - np.uint8(9) < 5)
@@ -52,18 +61,41 @@ def split_words(texts: Ragged) -> tuple[pa.Array, np.ndarray]:
 def encode_by_words(
     batches: Iterable[pa.RecordBatch], encode_words: WordEncoder
 ) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
-    """Small batches, each with the ids of its `text` column. `encode_words` gets distinct words in sorted order."""
-    for held in gathered(by_size(batches, "text"), _VOCABULARY_SPAN_BYTES):
+    """Small batches, each with the ids of its `text` column. `encode_words` gets new words in sorted order."""
+    memory = _WordMemory(encode_words)
+    for held in gathered(by_size(batches, "text"), _SPAN_BYTES):
         words, offsets = zip(*(split_words(Ragged.from_binary(batch["text"])) for batch in held))
         words = pa.chunked_array([pa.array([""]), *words]).dictionary_encode().combine_chunks()
-        order = pc.sort_indices(words.dictionary).to_numpy()
-        ids = encode_words(words.dictionary.take(order)).take(np.argsort(order))
+        ids = memory.ids_of(words.dictionary)
         codes = np.split(words.indices.to_numpy()[1:], np.cumsum([bounds[-1] for bounds in offsets]))
         for batch, own_codes, bounds in zip(held, codes, offsets):
             own = ids.take(own_codes)
             yield batch, Ragged(own.values, own.offsets[bounds])
 
 
+class _WordMemory:
+    """The ids of the words that a task met first, which are the common ones, up to a fixed size."""
+
+    def __init__(self, encode_words: WordEncoder):
+        self._encode_words = encode_words
+        self._words = pa.array([""])
+        self._ids = encode_words(self._words)
+
+    def ids_of(self, distinct: pa.StringArray) -> Ragged:
+        places = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        rows = np.full(len(distinct), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new, ids = np.flatnonzero(rows < 0), self._ids
+        if len(new):
+            new = new[pc.sort_indices(distinct.take(new)).to_numpy()]
+            rows[new] = len(ids) + np.arange(len(new))
+            ids = Ragged.concat([ids, self._encode_words(distinct.take(new))])
+            if self._words.nbytes < _REMEMBERED_BYTES:
+                self._words, self._ids = pa.concat_arrays([self._words, distinct.take(new)]), ids
+        pa.default_memory_pool().release_unused()
+        return ids.take(rows)
+
+
 @dataclass(frozen=True)
 class DocumentTokenizer:
     """A `tokenizers` vocabulary and the id that closes every document.
@@ -125,7 +157,7 @@ def _encode_words(tokenizer: Tokenizer, words: pa.StringArray) -> Ragged:
 
 def _encode_joined(tokenizer: Tokenizer, words: pa.StringArray) -> Ragged:
     """A rare word between the others shows where they end; offsets would cost as much again as the ids."""
-    text = _SEPARATOR.join([_SEPARATOR, *words.to_pylist(), ""])
+    text = _SEPARATOR.join([_SEPARATOR, *words.to_numpy(zero_copy_only=False), ""])
     ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
     (marks,) = (ids == ids[:1]).nonzero()
     if len(marks) != len(words) + 2 or marks[1] != 1:

@@ -5,6 +5,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
 from newsloom.errors import MissingInputError
+from newsloom.llm import tokenizing
 from newsloom.llm.tokenizing import DocumentTokenizer
 from tests.llm.corpora import ODD_ROWS
 
@@ -33,6 +34,15 @@ def test_word_by_word_ids_equal_those_of_whole_texts(vocabularies, sample_texts,
     check_random()
 
 
+def test_ids_stay_right_while_the_memory_of_words_fills_up(vocabularies, sample_texts, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_SPAN_BYTES", 1)
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 20_000)
+    texts = [text for text in list(sample_texts.values())[:40] for _ in range(2)]
+    batches = DocumentTokenizer.from_file("byte_bpe_50k.json", 5).encode(pa.record_batch({"text": [t]}) for t in texts)
+    library = vocabularies("byte_bpe_50k.json")
+    assert [ids.values.tolist() for _, ids in batches] == [library(text) + [5] for text in texts]
+
+
 def test_a_tokenizer_that_merges_across_spaces_gets_whole_texts():
     across = Tokenizer(models.BPE({"e": 0, " ": 1, "e ": 2, "n": 3}, [("e", " ")]))
     assert encoded(DocumentTokenizer(across.to_str(), end_id=9), ["ne n"]) == [[3, 2, 3, 9]]
