@@ -1,20 +1,20 @@
 """Training the multilingual topic classifier on manual and keyword labels, and labelling a corpus."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.models.classifier import ClassifierTrainer, TextClassifier
+from newsloom.models.classifier import TERMS, ClassifierTrainer, TextClassifier
 from newsloom.models.storage import load_model, save_model
 from newsloom.operators import keywords, review, training
 from newsloom.operators.cleaning import normalized_article_text
 from newsloom.operators.evaluation import label_agreement, tallied_class_report
 from newsloom.operators.training import KEYWORD, KEYWORD_THRESHOLD, MANUAL
-from newsloom.plans.sizing import small_frame, spread
+from newsloom.plans.sizing import settled, small_frame, spread
 from newsloom.plans.staging import materialize, run_fits, run_together
 from newsloom.sources.files import Paths
 from newsloom.sources.lookups import Taxonomy
@@ -38,7 +38,6 @@ class LabellingInputs:
     manual: DataFrame
     taxonomy: Taxonomy
     language_col: str
-    has_scores: bool = False
 
     @classmethod
     def read(cls, spark: SparkSession, articles: Paths, manual_labels: str, topics: str, language_col: str) -> Self:
@@ -47,22 +46,25 @@ class LabellingInputs:
         corpus = spread(read_articles(spark, articles, ["title"]))
         return cls(corpus, manual, Taxonomy.read(spark, topics), language_col)
 
-    def scored(self) -> DataFrame:
-        """The corpus with its keyword scores."""
-        if self.has_scores:
-            return self.corpus
-        return keywords.keyword_scores(self.corpus, self.taxonomy, self.language_col)
-
-    def stored(self) -> Self:
-        """The same inputs with the keyword scores worked out once, for a job that needs them twice."""
-        return replace(self, corpus=materialize(self.scored(), "scored-corpus"), has_scores=True)
-
     def training_set(self, keyword_threshold: float = KEYWORD_THRESHOLD) -> DataFrame:
         """The manual examples plus the articles that their keywords label confidently."""
-        labelled = keywords.keyword_label(self.scored(), self.taxonomy, keyword_threshold)
+        labelled = keywords.label_by_own_keywords(self.corpus, self.taxonomy, self.language_col, keyword_threshold)
         weak = training.keyword_examples(labelled, keyword_threshold, self.language_col)
         return training.training_union(self.manual, weak)
 
+    def store(self, trainer: ClassifierTrainer, keyword_threshold: float) -> tuple[DataFrame, DataFrame]:
+        """The corpus with its keyword scores and terms, and the `training_set`, from one pass over every text."""
+        scored = keywords.keyword_scores(self.corpus, self.taxonomy, self.language_col)
+        terms = trainer.vectorizer.terms(normalized_article_text(scored, self.language_col))
+        writes = [
+            partial(materialize, scored.withColumn(TERMS, terms), "scored-corpus"),
+            partial(trainer.store, training.training_union(self.manual)),
+        ]
+        corpus, manual = run_together(scored.sparkSession, writes)
+        labelled = keywords.keyword_label(corpus, self.taxonomy, keyword_threshold)
+        weak = training.keyword_examples(labelled, keyword_threshold, self.language_col, TERMS)
+        return corpus, manual.unionByName(weak.select(*manual.columns))
+
     def predict(self, model: TextClassifier) -> DataFrame:
         """The corpus with a model's `probs`, `prediction` and `confidence`."""
         return model.predict(self.corpus, normalized_article_text(self.corpus, self.language_col))
@@ -90,16 +92,17 @@ def label_multilingual(
 
     Keywords overrule predictions less confident than `fallback_threshold`; 0 turns that off. In the
     queue, articles without a keyword label count as disagreements only with `review_unclassified`. Writes
-    `model.json`, `labelled.parquet`, `review_queue.csv`, agreement reports and a row of `run_log.csv`.
+    `model.json`, `labelled.parquet`, `review_queue.csv`, reports and a row of `run_log.csv`.
     """
     review.require_strategy(review_strategy)
-    inputs = LabellingInputs.read(spark, articles, manual_labels, topics, language_col).stored()
+    inputs = LabellingInputs.read(spark, articles, manual_labels, topics, language_col)
     trainer = ClassifierTrainer()
-    examples = trainer.store(inputs.training_set(keyword_threshold))
+    corpus, examples = inputs.store(trainer, keyword_threshold)
     model = trainer.fit(examples)
 
     def label() -> DataFrame:
-        labelled = write_table(_predict_hybrid(inputs, model, fallback_threshold), f"{output}/labelled.parquet")
+        decided = _predict_hybrid(corpus, model, inputs.taxonomy, fallback_threshold)
+        labelled = write_table(decided, f"{output}/labelled.parquet")
         agreement = partial(label_agreement, labelled, {KEYWORD: F.equal_null("predicted_label_id", "old_label")})
         report = partial(write_reports, spark, output, {"keyword_agreement": agreement})
         queue = partial(_write_queue, labelled, language_col, review_strategy, review_unclassified, output)
@@ -107,23 +110,21 @@ def label_multilingual(
         return labelled
 
     def assess() -> None:
-        folds = trainer.cross_validate(examples, cv_folds) if cv_folds else None
-        _log_run(spark, f"{output}/run_log.csv", model, examples, folds)
+        fit = settled(_training_report(model, examples), "classes")
+        _log_run(spark, f"{output}/run_log.csv", fit, trainer.cross_validate(examples, cv_folds) if cv_folds else None)
+        write_reports(spark, output, {"training": lambda: fit, "manual_agreement": partial(_manual_agreement, fit)})
 
-    by_hand = model.predict(examples.where(F.col("origin") == MANUAL))
-    reports = {"manual_agreement": partial(label_agreement, by_hand, {MANUAL: F.col("prediction") == F.col("label")})}
-    save = partial(save_model, spark, model, f"{output}/model.json")
-    return run_together(spark, [label, assess, save, partial(write_reports, spark, output, reports)])[0]
+    return run_together(spark, [label, assess, partial(save_model, spark, model, f"{output}/model.json")])[0]
 
 
-def _predict_hybrid(inputs: LabellingInputs, model: TextClassifier, threshold: float) -> DataFrame:
+def _predict_hybrid(corpus: DataFrame, model: TextClassifier, taxonomy: Taxonomy, threshold: float) -> DataFrame:
     """Model labels with the keyword fallback, and the keywords' own label and confidence as the old ones."""
-    predicted = inputs.predict(model).withColumnsRenamed(
+    predicted = model.predict(corpus).withColumnsRenamed(
         {"prediction": "model_label_id", "confidence": "model_confidence"}
     )
-    by_keywords = keywords.keyword_label(predicted, inputs.taxonomy).drop("keyword_hits")
+    by_keywords = keywords.keyword_label(predicted, taxonomy).drop(TERMS, "keyword_hits")
     with_old = by_keywords.withColumns({old: F.col(name) for old, name in _OLD_COLUMNS.items()})
-    return keywords.keyword_fallback(with_old, inputs.taxonomy, threshold)
+    return keywords.keyword_fallback(with_old, taxonomy, threshold)
 
 
 def _write_queue(labelled: DataFrame, language_col: str, strategy: str, with_unclassified: bool, output: str) -> None:
@@ -140,11 +141,26 @@ def _write_queue(labelled: DataFrame, language_col: str, strategy: str, with_unc
     write_sheet(review.queue_sheet(queue, labelled, language_col), f"{output}/review_queue.csv", "rank")
 
 
-def _log_run(
-    spark: SparkSession, path: str, model: TextClassifier, examples: DataFrame, folds: DataFrame | None
-) -> None:
-    in_sample = model.evaluate(examples)
-    metrics = {"train_accuracy": in_sample.accuracy, "train_precision_weighted": in_sample.precision_weighted}
+def _training_report(model: TextClassifier, examples: DataFrame) -> DataFrame:
+    tallies = model.predict(examples).groupBy("origin", "label", "prediction").count()
+    by_hand, is_wrong = F.col("origin") == MANUAL, F.col("prediction") != F.col("label")
+    return tallied_class_report(tallies, n_manual=by_hand, n_manual_wrong=by_hand & is_wrong)
+
+
+def _manual_agreement(fit: DataFrame) -> DataFrame:
+    n_matches = F.col("n_manual") - F.col("n_manual_wrong")
+    return fit.where(F.col("scope") == "weighted").select(
+        F.lit(MANUAL).alias("comparison"),
+        F.col("n_manual").alias("n_compared"),
+        n_matches.alias("n_matches"),
+        F.col("n_manual_wrong").alias("n_mismatches"),
+        F.try_divide(n_matches, "n_manual").alias("agreement"),
+    )
+
+
+def _log_run(spark: SparkSession, path: str, fit: DataFrame, folds: DataFrame | None) -> None:
+    in_sample = fit.where(F.col("scope") == "weighted").first()
+    metrics = {"train_accuracy": in_sample.recall, "train_precision_weighted": in_sample.precision}
     if folds is not None:
         for summary in folds.where(F.col("fold").isin("mean", "std")).take(2):
             metrics[f"cv_accuracy_{summary.fold}"] = summary.accuracy
@@ -188,9 +204,7 @@ def report_training(
     inputs = LabellingInputs.read(spark, articles, manual_labels, topics, language_col)
     trainer = ClassifierTrainer()
     examples = trainer.store(inputs.training_set(keyword_threshold))
-    tallies = trainer.fit(examples).predict(examples).groupBy("origin", "label", "prediction").count()
-    by_hand, is_wrong = F.col("origin") == MANUAL, F.col("prediction") != F.col("label")
-    return tallied_class_report(tallies, n_manual=by_hand, n_manual_wrong=by_hand & is_wrong)
+    return _training_report(trainer.fit(examples), examples)
 
 
 def cross_validate_classifier(
@@ -209,7 +223,7 @@ def cross_validate_classifier(
     examples = trainer.store(inputs.training_set(keyword_threshold))
     fits = [partial(trainer.cross_validate, examples, cv_folds), partial(trainer.fit, examples)]
     folds, model = run_fits(examples, fits)
-    _log_run(spark, f"{output}/run_log.csv", model, examples, folds)
+    _log_run(spark, f"{output}/run_log.csv", _training_report(model, examples), folds)
     return folds
 
 

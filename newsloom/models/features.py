@@ -20,6 +20,7 @@ from newsloom.plans.ranking import leading_rows
 
 _WORD_SEPARATOR = r"[^\pL\pN_]+"
 _MIN_WORD_LENGTH = 2
+_TERM_SEPARATOR = b"\t"
 
 
 class TermMatrix(NamedTuple):
@@ -86,14 +87,15 @@ class Vectorizer:
         return self.fit_terms(documents.select(lowered(text)), n_documents)
 
     def terms(self, text: Column | str) -> Column:
-        """The list of a text's term occurrences. Once stored, it serves any vocabulary in place of the text."""
+        """A text's term occurrences, packed into one value. Once stored, it serves any vocabulary as the text does."""
 
-        @F.arrow_udf("array<string>")
+        @F.arrow_udf("binary")
         def split_terms(texts: pa.Array) -> pa.Array:
             terms, documents = self.split(texts)
             order = np.argsort(documents, kind="stable")
             offsets = np.searchsorted(documents[order], np.arange(len(texts) + 1))
-            return pa.ListArray.from_arrays(offsets.astype(np.int32), terms.take(order))
+            listed = pa.ListArray.from_arrays(offsets.astype(np.int32), terms.take(order).cast(pa.binary()))
+            return pc.if_else(np.diff(offsets) > 0, pc.binary_join(listed, _TERM_SEPARATOR), None)
 
         return split_terms(lowered(text))
 
@@ -111,8 +113,9 @@ class Vectorizer:
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Every term occurrence of a batch of lower-cased texts or of their `terms`, and the index of its text."""
-        if pa.types.is_list(texts.type):
-            return texts.flatten(), pc.list_parent_indices(texts).to_numpy()
+        if texts.type in (pa.binary(), pa.large_binary()):
+            listed = pc.split_pattern(texts, _TERM_SEPARATOR)
+            return listed.flatten().cast(pa.string()), pc.list_parent_indices(listed).to_numpy()
         pieces = pc.split_pattern_regex(texts, _WORD_SEPARATOR)
         words = pieces.flatten()
         kept = pc.greater_equal(pc.utf8_length(words), _MIN_WORD_LENGTH)

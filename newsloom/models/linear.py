@@ -18,7 +18,6 @@ from newsloom.functions.literals import literal, lookup
 from newsloom.functions.scores import best_position
 from newsloom.models.features import TermMatrix
 from newsloom.plans.sizing import collect_small, small_frame
-from newsloom.plans.staging import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -104,7 +103,6 @@ def fit_softmax(
 
     if standardize:
         return solve(instances)
-    instances = materialize(instances, "instances")
     ballast = _Ballast.for_instances(instances)
     weights = solve(instances.union(ballast.row(examples.sparkSession, penalty * n_examples)))
     if ballast.is_idle(weights):

@@ -42,9 +42,9 @@ def confident_labels(labelled: DataFrame, threshold: float = KEYWORD_THRESHOLD)
 
 
 def keyword_examples(
-    labelled: DataFrame, threshold: float = KEYWORD_THRESHOLD, language_col: str = "language"
+    labelled: DataFrame, threshold: float = KEYWORD_THRESHOLD, language_col: str = "language", *kept: str
 ) -> DataFrame:
-    """Confidently keyword-labelled articles as examples, each with its `keyword_confidence`."""
+    """Confidently keyword-labelled articles as examples, each with its `keyword_confidence` and `kept` columns."""
     return confident_labels(labelled, threshold).select(
         F.lit(KEYWORD).alias("origin"),
         F.col("row_id").alias("example_id"),
@@ -52,6 +52,7 @@ def keyword_examples(
         optional_column(labelled, language_col).alias("language_code"),
         F.col("predicted_label_id").alias("label"),
         F.col("prediction_confidence").alias("keyword_confidence"),
+        *kept,
     )
 
 
