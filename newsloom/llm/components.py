@@ -1,7 +1,7 @@
 """Connected components of a table of links, by alternating large and small stars (Kiveris et al., 2014).
 
-Each round is two joins, the number of links never grows, and the rounds are logarithmic in the size
-of a component. Nothing but the test for the end reaches the program that submits the job.
+Each step is two joins, the number of links never grows, and few steps are needed even for a long
+chain. Links stay in Spark throughout; only a count tells when to stop.
 """
 
 from pyspark.sql import DataFrame
