@@ -43,8 +43,8 @@ def run_topic_study(
     """Label and date both corpora, and compare them.
 
     The regional articles are finished as by `finish-corpus` and labelled by a classifier trained on them,
-    in their detected languages. The English world articles are labelled by a topic model and its
-    reviewers. Stages and models go to the folders `regional` and `world`, the finished corpora to
+    in their detected languages. The English world articles are labelled by a topic model and the
+    returned sheets. Stages and models go to the folders `regional` and `world`, the finished corpora to
     `regional.parquet` and `world.parquet`. Returns the year and topic of every article.
     """
 
