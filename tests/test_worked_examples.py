@@ -96,6 +96,12 @@ EXPECTED = {
         ("manual", "0", 2, 200 / 6, None),
         ("manual", "all", 2, 200 / 6, None),
     ],
+    "training_input_check": [
+        *[(name, False, 0, False, None, None, None, None) for name in ("combined_text", "content")],
+        ("description", True, 3, True, 0.25, False, 6.25, 6),
+        *[(name, False, 0, False, None, None, None, None) for name in ("processed_text", "text")],
+        ("title", True, 4, False, 0, False, 7, 6),
+    ],
     # The logits give confidences of 1, 1/2, 1/4 and 1/5; the first and the third prediction are right.
     "confidence_by_correctness": [("all", 4, 0.4875, 0.375), ("correct", 2, 0.625, 0.625), ("wrong", 2, 0.35, 0.35)],
 }
