@@ -18,6 +18,7 @@ from newsloom.functions.literals import literal, lookup
 from newsloom.functions.scores import best_position
 from newsloom.models.features import TermMatrix
 from newsloom.plans.sizing import collect_small, small_frame
+from newsloom.plans.staging import cached
 
 logger = logging.getLogger(__name__)
 
@@ -27,6 +28,8 @@ _MIN_TASK_EXAMPLES, _MAX_TASK_EXAMPLES = 8_000, 200_000
 # The floor under each feature's variance, in units of the penalty: about one over the loss's curvature.
 _BALLAST_PER_PENALTY = 30
 _BALLAST_WEIGHT = 1e-12
+# The solver stops at this gradient, relative to the loss; further steps hardly move a probability.
+_TOLERANCE = 1e-4
 
 
 def class_sizes(examples: DataFrame) -> dict[int, int]:
@@ -91,24 +94,25 @@ def fit_softmax(
         (lookup("label", class_weights(sizes), "double") if balanced else F.lit(1.0)).alias("weight"),
         features.alias("features", metadata={"ml_attr": {"num_attrs": n_features}}),
     )
-    solver = LogisticRegression(
-        family="multinomial", weightCol="weight", regParam=penalty, standardization=standardize, maxIter=max_iter
-    )
+    solver = LogisticRegression(family="multinomial", weightCol="weight", regParam=penalty, standardization=standardize)
+    solver.setMaxIter(max_iter).setTol(_TOLERANCE)
     n_examples, cores = sum(sizes.values()), examples.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(min(cores, n_examples / _MIN_TASK_EXAMPLES), n_examples / _MAX_TASK_EXAMPLES)
 
     def solve(rows: DataFrame) -> SoftmaxWeights:
-        fitted = solver.fit(rows.repartition(math.ceil(n_tasks)))
+        fitted = solver.fit(rows.coalesce(math.ceil(n_tasks)))
         return SoftmaxWeights(labels, fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray())
 
-    if standardize:
-        return solve(instances)
-    ballast = _Ballast.for_instances(instances)
-    weights = solve(instances.union(ballast.row(examples.sparkSession, penalty * n_examples)))
-    if ballast.is_idle(weights):
-        return weights
-    logger.warning("The classes are too alike for the quick fit to be exact; fitting again without it")
-    return solve(instances)
+    # The features are read up to three times before the solver has its own blocks of them.
+    with cached(instances.repartition(math.ceil(n_tasks))) as dealt:
+        if standardize:
+            return solve(dealt)
+        ballast = _Ballast.for_instances(dealt)
+        weights = solve(dealt.union(ballast.row(examples.sparkSession, penalty * n_examples)))
+        if ballast.is_idle(weights):
+            return weights
+        logger.warning("The classes are too alike for the quick fit to be exact; fitting again without it")
+        return solve(dealt)
 
 
 @dataclass(frozen=True)
