@@ -10,6 +10,7 @@ sketches agree in about the share of spans that their texts have in common.
 """
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,10 @@ MODULI_AND_BASES = ((2_147_483_647, 911_382_323), (2_147_483_629, 972_663_749))
 SPAN_CHARS = 16
 SKETCH_BINS = 128
 
-_PORTION_BYTES = 1 << 17
+_PORTION_BYTES = 1 << 19
+# Code points are hashed this many at a time, so that a long text needs little room beyond its prefix arrays.
+_BLOCK_CHARS = 15_000
+_NO_HASH = np.iinfo(np.uint64).max
 _EMPTY_BIN = 0xFFFF
 _KNOWN_POWERS: dict[int, np.ndarray] = {}
 
@@ -37,58 +41,68 @@ class PrefixHashes:
     def __init__(self, texts: list[str | None]):
         texts = [text or "" for text in texts]
         self.offsets = offsets_of([len(text) for text in texts])
-        symbols = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32) + np.uint64(1)
+        code_points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
         self._tables = []
         for modulus, base in MODULI_AND_BASES:
-            powers, inverse_powers = _powers(base, modulus, len(symbols) + 1)
-            prefixes = np.zeros(len(symbols) + 1, np.uint64)
-            np.cumsum(_reduce(symbols * powers[: len(symbols)], modulus), out=prefixes[1:])
-            self._tables.append((modulus, _reduce(prefixes, modulus), inverse_powers))
-
-    def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+            powers, inverse_powers = _powers(base, modulus, len(code_points) + 1)
+            prefixes = np.zeros(len(code_points) + 1, np.uint32)
+            for start, end in self._blocks():
+                terms = _reduce((code_points[start:end] + np.uint64(1)) * powers[start:end], modulus)
+                terms[0] += prefixes[start]
+                prefixes[start + 1 : end + 1] = _reduce(np.cumsum(terms), modulus)
+            self._tables.append((modulus, prefixes, inverse_powers))
+
+    def spans(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
         """A 62-bit hash of each span, which does not depend on where the span lies."""
-        hashes = np.zeros(len(starts), np.uint64)
+        hashes = np.uint64(0)
         for modulus, prefixes, inverse_powers in self._tables:
-            shifted = (prefixes[ends] + np.uint64(modulus) - prefixes[starts]) * inverse_powers[starts]
-            hashes = hashes << np.uint64(31) | _reduce(shifted, modulus)
+            in_place = (prefixes[ends] + np.uint32(modulus) - prefixes[starts]).astype(np.uint64)
+            hashes = hashes << np.uint64(31) | _reduce(in_place * inverse_powers[starts], modulus)
         return hashes
 
-    def place(self, positions: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-        """Where each text's position lies among all texts, and how much of the text is left there."""
-        starts = self.offsets[:-1] + np.clip(positions, 0, np.diff(self.offsets))
-        return starts, self.offsets[1:] - starts
-
     def common_extensions(
-        self, other: "PrefixHashes", positions: np.ndarray | int = 0, other_positions: np.ndarray | int = 0
+        self, texts: np.ndarray, others: np.ndarray, starts: np.ndarray | int = 0, other_starts: np.ndarray | int = 0
     ) -> np.ndarray:
-        """For how many code points each text and its counterpart agree from these positions on."""
-        (here, left_here), (there, left_there) = self.place(positions), other.place(other_positions)
+        """For how many code points each pair of texts, given by their numbers, agree from these positions on."""
+        (here, left_here), (there, left_there) = self._place(texts, starts), self._place(others, other_starts)
         low, high = np.zeros_like(here), np.minimum(left_here, left_there)
         while (low < high).any():
             middle = (low + high + 1) // 2
-            agree = self.spans(here, here + middle) == other.spans(there, there + middle)
+            agree = self.spans(here, here + middle) == self.spans(there, there + middle)
             low, high = np.where(agree, middle, low), np.where(agree, high, middle - 1)
         return low
 
+    @cached_property
+    def sketches(self) -> np.ndarray:
+        """The bins of each text (row). One span ends at every code point; near the start of a text it is shorter."""
+        first_bins = np.arange(len(self.offsets) - 1) * SKETCH_BINS
+        least = np.full(len(first_bins) * SKETCH_BINS, _NO_HASH, np.uint64)
+        for start, end in self._blocks():
+            n_chars = np.diff(np.clip(self.offsets, start, end))
+            starts = np.maximum(np.arange(start + 1, end + 1) - SPAN_CHARS, np.repeat(self.offsets[:-1], n_chars))
+            hashes = mix(self.spans(starts, slice(start + 1, end + 1)))
+            bins = (hashes & np.uint64(SKETCH_BINS - 1)).view(np.int64)
+            np.minimum.at(least, np.repeat(first_bins, n_chars) + bins, hashes)
+        return np.where(least == _NO_HASH, _EMPTY_BIN, least % _EMPTY_BIN).astype(">u2").reshape(-1, SKETCH_BINS)
+
     def fingerprints(self) -> list[str]:
         """The fingerprint of each text."""
-        lengths = np.diff(self.offsets)
-        # One span ends at every code point; near the start of a text it is shorter.
-        ends = np.arange(1, self.offsets[-1] + 1)
-        hashes = mix(self.spans(np.maximum(ends - SPAN_CHARS, np.repeat(self.offsets[:-1], lengths)), ends))
-        bins = (hashes & np.uint64(SKETCH_BINS - 1)).view(np.int64)
-        least = np.full(len(lengths) * SKETCH_BINS, np.iinfo(np.uint64).max)
-        is_empty = np.ones(len(least), bool)
-        cells = np.repeat(np.arange(len(lengths)) * SKETCH_BINS, lengths) + bins
-        np.minimum.at(least, cells, hashes)
-        is_empty[cells] = False
-        sketches = np.where(is_empty, _EMPTY_BIN, least % _EMPTY_BIN).astype(">u2").reshape(-1, SKETCH_BINS)
         wholes = self.spans(self.offsets[:-1], self.offsets[1:])
         return [
             f"{length:x}-{whole:016x}-{sketch.tobytes().hex()}"
-            for length, whole, sketch in zip(lengths.tolist(), wholes.tolist(), sketches)
+            for length, whole, sketch in zip(np.diff(self.offsets).tolist(), wholes.tolist(), self.sketches)
         ]
 
+    def _blocks(self) -> Iterator[tuple[int, int]]:
+        n_chars = int(self.offsets[-1])
+        return ((start, min(start + _BLOCK_CHARS, n_chars)) for start in range(0, n_chars, _BLOCK_CHARS))
+
+    def _place(self, texts: np.ndarray, positions: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+        """Where each text's position lies among all texts, and how much of the text is left there."""
+        firsts, ends = self.offsets[texts], self.offsets[texts + 1]
+        starts = firsts + np.clip(positions, 0, ends - firsts)
+        return starts, ends - starts
+
 
 def _reduce(values: np.ndarray, modulus: int) -> np.ndarray:
     """`values % modulus`; NumPy divides by a constant several times faster than it takes remainders."""
@@ -104,22 +118,24 @@ def _powers(base: int, modulus: int, count: int) -> np.ndarray:
     return powers
 
 
-def _likeness(first: list[str], second: list[str]) -> np.ndarray:
-    def sketches(prints: list[str]) -> np.ndarray:
-        digits = "".join(fingerprint.rpartition("-")[2] for fingerprint in prints)
-        return np.frombuffer(bytes.fromhex(digits), ">u2").reshape(len(prints), SKETCH_BINS)
+def _sketches_of(prints: list[str]) -> np.ndarray:
+    digits = "".join(fingerprint.rpartition("-")[2] for fingerprint in prints)
+    return np.frombuffer(bytes.fromhex(digits), ">u2").reshape(len(prints), SKETCH_BINS)
+
 
-    ours, theirs = sketches(first), sketches(second)
+def _likeness(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
     is_used = (ours != _EMPTY_BIN) | (theirs != _EMPTY_BIN)
     n_used, n_equal = is_used.sum(axis=1), (is_used & (ours == theirs)).sum(axis=1)
     return np.where(n_used > 0, 2 * n_equal / np.maximum(n_used + n_equal, 1), 1.0)
 
 
-def _hashed(*columns: pa.Array) -> Iterator[tuple[slice, list[PrefixHashes]]]:
-    """A few rows at a time, with the prefix arrays of each column of texts."""
+def _hashed(*columns: pa.Array) -> Iterator[tuple[slice, PrefixHashes, np.ndarray]]:
+    """A few rows at a time: the prefix arrays of their distinct texts, and which of those each cell holds."""
     sizes = np.maximum.reduce([byte_lengths(column) for column in columns]) + SKETCH_BINS
     for rows in portions(sizes, _PORTION_BYTES):
-        yield rows, [PrefixHashes(column[rows].to_pylist()) for column in columns]
+        numbers = {}
+        cells = [[numbers.setdefault(text, len(numbers)) for text in column[rows].to_pylist()] for column in columns]
+        yield rows, PrefixHashes(list(numbers)), np.transpose(cells)
 
 
 def fingerprint(text: Column | str) -> Column:
@@ -127,7 +143,8 @@ def fingerprint(text: Column | str) -> Column:
 
     @F.arrow_udf("string")
     def text_fingerprint(texts: pa.Array) -> pa.Array:
-        return pa.array([found for _, (hashes,) in _hashed(texts) for found in hashes.fingerprints()], pa.string())
+        parts = [pa.array(hashes.fingerprints()).take(cells.ravel()) for _, hashes, cells in _hashed(texts)]
+        return pa.chunked_array(parts, pa.string()).combine_chunks()
 
     return text_fingerprint(text)
 
@@ -142,7 +159,8 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     def fingerprint_likeness(ours: pa.Array, theirs: pa.Array) -> pa.Array:
         (blank,) = PrefixHashes([""]).fingerprints()
         is_null = np.logical_or(*(side.is_null().to_numpy(zero_copy_only=False) for side in (ours, theirs)))
-        return pa.array(_likeness(*(side.fill_null(blank).to_pylist() for side in (ours, theirs))), mask=is_null)
+        sketches = (_sketches_of(side.fill_null(blank).to_pylist()) for side in (ours, theirs))
+        return pa.array(_likeness(*sketches), mask=is_null)
 
     return fingerprint_likeness(first, second)
 
@@ -157,8 +175,8 @@ def common_extension(text: Column | str, start: Column, other: Column | str, oth
     def extension(texts: pa.Array, starts: pa.Array, others: pa.Array, other_starts: pa.Array) -> pa.Array:
         here, there = starts.fill_null(0).to_numpy(), other_starts.fill_null(0).to_numpy()
         found = np.zeros(len(texts), np.int64)
-        for rows, (ours, theirs) in _hashed(texts, others):
-            found[rows] = ours.common_extensions(theirs, here[rows], there[rows])
+        for rows, hashes, cells in _hashed(texts, others):
+            found[rows] = hashes.common_extensions(*cells.T, here[rows], there[rows])
         return pa.array(found)
 
     return extension(text, start.cast("long"), other, other_start.cast("long"))
@@ -167,21 +185,23 @@ def common_extension(text: Column | str, start: Column, other: Column | str, oth
 def compare_texts(text: Column | str, *others: Column | str) -> Column:
     """For `text` and then each of the others: `fingerprint`, and `likeness` and `common_prefix` with `text`.
 
-    The result is an array of structs, and every text is hashed once. A null text is empty.
+    The result is an array of structs. A text that recurs in nearby rows is hashed once; a null text is empty.
     """
     fields = pa.struct({"fingerprint": pa.string(), "likeness": pa.float64(), "common_prefix": pa.int64()})
 
     @F.arrow_udf("array<struct<fingerprint string, likeness double, common_prefix long>>")
     def comparison(*columns: pa.Array) -> pa.Array:
-        found = []
-        for _, hashes in _hashed(*columns):
-            prints = [own.fingerprints() for own in hashes]
-            by_text = [
-                zip(own_prints, _likeness(prints[0], own_prints).tolist(), hashes[0].common_extensions(own).tolist())
-                for own, own_prints in zip(hashes, prints)
+        parts = []
+        for _, hashes, cells in _hashed(*columns):
+            own, first = cells.ravel(), np.repeat(cells[:, 0], len(columns))
+            found = [
+                pa.array(hashes.fingerprints()).take(own),
+                _likeness(hashes.sketches[first], hashes.sketches[own]),
+                hashes.common_extensions(first, own),
             ]
-            found += map(list, zip(*by_text))
-        return pa.array(found, pa.list_(fields))
+            parts.append(pa.StructArray.from_arrays(found, fields=list(fields)))
+        bounds = np.arange(len(columns[0]) + 1, dtype=np.int32) * len(columns)
+        return pa.ListArray.from_arrays(bounds, pa.chunked_array(parts, fields).combine_chunks())
 
     return comparison(text, *others)
 
