@@ -21,7 +21,7 @@ from newsloom.errors import InvalidInputError
 from newsloom.llm.batches import PORTION_BYTES, byte_lengths
 from newsloom.llm.corpus import texts_of
 from newsloom.llm.ragged import Ragged, portions
-from newsloom.llm.tokenizing import encode_by_words, word_starts
+from newsloom.llm.tokenizing import encode_by_words, in_long_tasks, word_starts
 from newsloom.models.tokens import tokenizer_path
 
 # The pieces that are encoded separately: contractions, letters, digits, other signs and white space.
@@ -135,7 +135,8 @@ def encode_documents(docs: DataFrame, ranks: Ranks, with_decoded: bool = False)
             decoded = {"decoded": _decode(tokens, ids).to_binary()} if with_decoded else {}
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids.to_lists()} | decoded)
 
-    return texts_of(docs).mapInArrow(encode, "doc_id long, ids array<int>" + ", decoded binary" * with_decoded)
+    schema = "doc_id long, ids array<int>" + ", decoded binary" * with_decoded
+    return in_long_tasks(texts_of(docs)).mapInArrow(encode, schema)
 
 
 def decode_documents(encoded: DataFrame, ranks: Ranks) -> DataFrame:
@@ -188,9 +189,13 @@ def _text_encoder(ranks: Ranks) -> Callable[[str], list[int]]:
 
     def encode(text: str) -> list[int]:
         ids = []
-        for piece in split(text):
-            table.rewrite(piece.encode())
-            ids += table.ids()
+        for piece in map(str.encode, split(text)):
+            # A piece that is a token stays whole, and the table keeps the word that the next will resemble.
+            if piece in ranks:
+                ids.append(ranks[piece])
+            else:
+                table.rewrite(piece)
+                ids += table.ids()
         return ids
 
     return encode
