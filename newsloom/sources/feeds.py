@@ -74,6 +74,7 @@ def parse_feed_entries(fetches: DataFrame, max_entries: int | None = MAX_ENTRIES
         documents = bodies.to_numpy(zero_copy_only=False)
         return pa.array([_document_entries(body, max_entries) for body in documents], pa.list_(entry_type))
 
-    answered = drop_redelivered_payloads(fetches.where((F.col("status") < 400) & F.col("body").isNotNull()), "fetch_id")
+    # Bodies are tested last, or the search for repeated ids would read them all as well.
+    answered = drop_redelivered_payloads(fetches.where(F.col("status") < 400), "fetch_id").where(F.isnotnull("body"))
     entries = answered.select("*", F.posexplode(feed_entries("body")).alias("index", "entry"))
     return entries.select("fetch_id", (F.col("index") + 1).alias("position"), "feed_name", "entry.*", "fetched_at")

@@ -1,3 +1,4 @@
+import re
 from datetime import UTC, date, datetime
 
 import pytest
@@ -75,6 +76,12 @@ def test_only_payloads_of_repeated_ids_are_shuffled(spark, monkeypatch):
     assert others.count() == 990 and "body" not in plan_of(others).split("Exchange", 1)[1]
 
 
+@pytest.mark.parametrize("query", [queries.parse_search_responses, queries.parse_feed_entries])
+def test_repeated_ids_are_found_without_reading_bodies(spark, data_root, query):
+    scans = re.findall(r"ReadSchema: (\S+)", plan_of(query(spark, str(data_root / "sf0.001"))))
+    assert any("body" not in columns for columns in scans)
+
+
 @pytest.mark.parametrize("broadcast_limit", ["-1", "64", "10m"])
 def test_payloads_count_once_when_most_ids_repeat(spark, broadcast_limit):
     payloads = spark.range(1_000).union(spark.range(900)).union(spark.range(50)).withColumn("body", F.hex("id"))
