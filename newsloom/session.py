@@ -17,8 +17,10 @@ DEFAULT_SETTINGS = {
 }
 
 # A local session is short-lived and alone in its JVM, so throughput counts for more than pause times.
+# A young generation of fixed size reuses its memory; on a virtual machine, touching new memory is slow.
 _LOCAL_JVM_OPTIONS = (
-    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m -Xms2g"
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m "
+    "-Xms2g -Xmn640m"
 )
 
 
@@ -31,5 +33,7 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
             "spark.sql.shuffle.partitions": str(local_cores),
             "spark.driver.memory": f"{max(2, local_cores)}g",
             "spark.driver.extraJavaOptions": _LOCAL_JVM_OPTIONS,
+            # Every sort, aggregate and broadcast clears a whole page, however few rows it holds.
+            "spark.buffer.pageSize": "4m",
         }
     return SparkSession.builder.appName("newsloom").config(map=options | dict(settings or {})).getOrCreate()
