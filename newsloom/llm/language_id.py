@@ -8,6 +8,9 @@ needs the fewest bits wins.
 
 A node of a tree is a string of bytes, kept as the integer with a 1 before those bytes. A text is
 thought to follow bytes FF, which UTF-8 never uses.
+
+No count is ever dropped. Trees that are too large to hand to every task stay a table, and give the
+same code lengths from there.
 """
 
 from collections.abc import Iterator
@@ -19,8 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.errors import InvalidInputError
-from newsloom.llm.batches import text_portions
-from newsloom.llm.corpus import collect_largest, text_or_empty
+from newsloom.llm.batches import by_size, text_portions
+from newsloom.llm.corpus import collect_largest, stage, text_or_empty
 from newsloom.llm.ragged import Ragged, cut, find, offsets_of, portions
 from newsloom.plans.sizing import collect_small, spread
 
@@ -80,6 +83,11 @@ class LanguageModels:
     order: int
     trees: dict[str, ContextTree]
 
+    @property
+    def names(self) -> list[str]:
+        """The learned languages."""
+        return list(self.trees)
+
     def code_lengths(self, texts: Ragged) -> np.ndarray:
         """The bits that each language (column) needs for each text (row)."""
         totals = np.zeros((len(texts), len(self.trees)))
@@ -115,61 +123,156 @@ class LanguageModels:
 
         return best_language(F.when(_has_letter(text), text))
 
+    def with_best(self, docs: DataFrame) -> DataFrame:
+        """Every row as the struct `row`, with the prediction for its text as `best`."""
+        return spread(docs).select(F.struct("*").alias("row"), self.predict(F.col("text").cast("string")).alias("best"))
 
-def fit_languages(docs: DataFrame, order: int = 3, max_nodes: int = 1_000_000) -> LanguageModels:
-    """Count contexts of up to `order` bytes over all rows that have a `text` and a `lang`.
 
-    The trees together keep `max_nodes` strings at most: those with the largest share of their own
-    language's text, so a context grows only as deep as it is common. Repeated rows count each time,
-    and `und` is not a language.
+@dataclass(frozen=True)
+class LanguageCounts:
+    """Trees of any size as a table of `language` (a position in `names`), `node` and `n`.
+
+    Tasks are handed up to `max_prices` code lengths, those of the commonest strings. All other strings
+    are joined to theirs, so that number only decides how the work is divided.
     """
-    if not 0 <= order <= MAX_ORDER:
-        raise InvalidInputError(f"The order must be between 0 and {MAX_ORDER}")
-    known = docs.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
-    known = known.where((F.col("lang") != UNDETERMINED) & (F.col("text") != ""))
-    sizes = collect_small(known.groupBy("lang").agg(F.sum(F.octet_length("text"))), "languages", MAX_LANGUAGES)
-    if not sizes:
-        return LanguageModels(order, {})
-    names, n_bytes = map(list, zip(*sorted(sizes)))
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name in batch["lang"].unique().to_pylist():
-                texts = batch["text"].filter(batch["lang"].to_numpy(zero_copy_only=False) == name)
-                nodes, counts = _count_nodes(Ragged.from_binary(texts), order)
-                yield pa.record_batch({"language": np.full(len(nodes), names.index(name)), "node": nodes, "n": counts})
+    order: int
+    names: list[str]
+    counts: DataFrame
+    max_prices: int
+
+    def with_best(self, docs: DataFrame) -> DataFrame:
+        """The same as `LanguageModels.with_best`."""
+        rows = spread(docs).select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("id"))
+        rows = stage(rows, "numbered-rows")
+        texts = rows.select("id", F.col("row.text").cast("string").alias("text")).where(_has_letter(F.col("text")))
+        lengths, least = F.col("lengths"), F.col("least")
+        found = self._code_lengths(texts).withColumn("least", F.array_min(lengths))
+        name = F.get(F.lit(self.names), F.array_position(lengths, least).cast("int") - 1)
+        odds = F.aggregate(lengths, F.lit(0.0), lambda total, bits: total + F.pow(2.0, least - bits))
+        best = F.struct(
+            F.coalesce(name, F.lit(UNDETERMINED)).alias("lang_pred"),
+            F.coalesce(1 / odds, F.lit(0.0)).alias("score"),
+            least.alias("bits"),
+        )
+        return rows.join(found, "id", "left").select("row", best.alias("best"))
+
+    def _code_lengths(self, texts: DataFrame) -> DataFrame:
+        """Each `id` with the `lengths` of its text in all languages."""
+        order, n_languages = self.order, len(self.names)
+        prices = stage(self._prices(texts), "gram-prices")
+        common = collect_largest(prices, F.col("uses"), self.max_prices // n_languages).sort_by("gram")
+        common_grams = common["gram"].to_numpy()
+        common_bits = common["bits"].combine_chunks().flatten().to_numpy().reshape(-1, n_languages)
+
+        def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in by_size(batches, "text"):
+                for rows, offsets, grams in _grams(Ragged.from_binary(batch["text"]), order):
+                    distinct = pa.array(grams).dictionary_encode()
+                    at = find(common_grams, distinct.dictionary.to_numpy())[distinct.indices.to_numpy()]
+                    sums = [np.add.reduceat(np.append(bits, 0)[at], offsets[:-1]) for bits in common_bits.T]
+                    priced = Ragged(np.column_stack(sums).ravel(), n_languages * np.arange(len(offsets)))
+                    rare = Ragged(grams[at < 0], offsets_of(at < 0)[offsets])
+                    columns = {"id": batch["id"].take(rows), "bits": priced.to_lists(), "rare": rare.to_lists()}
+                    yield pa.record_batch(columns)
+
+        pieces = stage(texts.mapInArrow(split, "id long, bits array<double>, rare array<long>"), "priced-pieces")
+        rare = pieces.select("id", F.explode("rare").alias("gram")).groupBy("id", "gram").count()
+        parts = rare.join(prices, "gram").select("id", "bits", "count").union(pieces.select("id", "bits", F.lit(1)))
+        sums = [F.sum(F.col("count") * F.col("bits")[at]) for at in range(n_languages)]
+        return stage(parts.groupBy("id").agg(F.array(*sums).alias("lengths")), "code-lengths")
+
+    def _prices(self, texts: DataFrame) -> DataFrame:
+        """Each distinct `gram` of the texts with its `uses` there and its `bits` in all languages.
+
+        Every context of a byte but the empty one ends in the byte before it. So a task needs only that
+        branch of one language's tree, and the counts of the single bytes.
+        """
+        order = self.order
 
-    tallies = spread(known).mapInArrow(tally, "language long, node long, n long")
-    counts = tallies.groupBy("language", "node").agg(F.sum("n").alias("n"))
-    share = F.col("n") / F.get(F.lit([float(size) for size in n_bytes]), F.col("language").cast("int"))
-    # The end of a string is at least as common as the string, so it is kept whenever the string is.
-    kept = collect_largest(counts, share, max_nodes)
-    language, nodes, n = (column.to_numpy() for column in kept.columns)
-    trees = {name: ContextTree.from_counts(nodes[language == at], n[language == at]) for at, name in enumerate(names)}
-    return LanguageModels(order, trees)
+        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for _, _, grams in _grams(Ragged.from_binary(batch["text"]), order):
+                    yield pa.record_batch(pa.array(grams).value_counts().flatten(), ["gram", "uses"])
+
+        def price(wanted: pa.Table, branch: pa.Table) -> pa.Table:
+            tree = ContextTree.from_counts(branch["node"].to_numpy(), branch["n"].to_numpy())
+            bits = pa.array(tree.bits(wanted["gram"].to_numpy(), order))
+            return wanted.select(["gram", "uses", "language"]).append_column("bits", bits)
+
+        def byte_before(column: str) -> Column:
+            return F.shiftright(column, 8).bitwiseAND(0xFF)
+
+        def below(stop: int) -> Column:
+            return F.sequence(F.lit(0).cast("long"), F.lit(stop - 1))
+
+        grams = texts.mapInArrow(tally, "gram long, uses long").groupBy("gram").agg(F.sum("uses").alias("uses"))
+        wanted = grams.withColumns({"branch": byte_before("gram"), "language": F.explode(below(len(self.names)))})
+        homes = F.when(F.shiftright("node", 8) == _ROOT, below(256)).otherwise(F.array(byte_before("node")))
+        branches = self.counts.withColumn("branch", F.explode(homes))
+        paired = wanted.groupBy("language", "branch").cogroup(branches.groupBy("language", "branch"))
+        priced = paired.applyInArrow(price, "gram long, uses long, language long, bits double")
+        in_order = F.sort_array(F.collect_list(F.struct("language", "bits")))
+        return priced.groupBy("gram", "uses").agg(in_order["bits"].alias("bits"))
 
 
-def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
+Models = LanguageModels | LanguageCounts
+
+
+def fit_languages(docs: DataFrame, order: int = 3, max_nodes: int = 1_000_000) -> Models:
+    """Count contexts of up to `order` bytes over all rows that have a `text` and a `lang`.
+
+    Trees of up to `max_nodes` strings together are held in memory, and larger ones stay a table; the
+    results are the same. Repeated rows count each time, and `und` is not a language.
+    """
+    names, counts = _count_languages(docs, order)
+    return _models_of(names, counts, order, max_nodes)
+
+
+def identify_languages(docs: DataFrame, models: Models) -> DataFrame:
     """Every row with `lang_pred`, `score` and `bits` for its whole `text`, replacing columns of those names."""
-    return _with_best(docs.drop("lang_pred", "score", "bits"), models).select("row.*", "best.*")
+    return models.with_best(docs.drop("lang_pred", "score", "bits")).select("row.*", "best.*")
 
 
 def keep_identified(
-    docs: DataFrame, models: LanguageModels, min_score: float = 0.5, max_bits_per_byte: float = 8.0
+    docs: DataFrame, models: Models, min_score: float = 0.5, max_bits_per_byte: float = 8.0
 ) -> DataFrame:
     """The rows, unchanged, whose text is clearly in one of the learned languages.
 
     A text goes if it is null or has no letter, if its language scores below `min_score`, or if even that
     language needs over `max_bits_per_byte` for it. If none was learned, all texts with a letter stay.
     """
-    if not models.trees:
+    if not models.names:
         return docs.where(_has_letter(text_or_empty()))
     fits = F.col("best.bits") <= max_bits_per_byte * F.octet_length("row.text")
-    return _with_best(docs, models).where((F.col("best.score") >= min_score) & fits).select("row.*")
+    return models.with_best(docs).where((F.col("best.score") >= min_score) & fits).select("row.*")
+
+
+def _count_languages(docs: DataFrame, order: int) -> tuple[list[str], DataFrame]:
+    """The declared languages, and a table of `language` (a position among them), `node` and `n`."""
+    if not 0 <= order <= MAX_ORDER:
+        raise InvalidInputError(f"The order must be between 0 and {MAX_ORDER}")
+    known = docs.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
+    known = known.where((F.col("lang") != UNDETERMINED) & (F.col("text") != ""))
+    names = sorted(name for (name,) in collect_small(known.select("lang").distinct(), "languages", MAX_LANGUAGES))
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name in batch["lang"].unique().to_pylist():
+                texts = batch["text"].filter(batch["lang"].to_numpy(zero_copy_only=False) == name)
+                nodes, counts = _count_nodes(Ragged.from_binary(texts), order)
+                yield pa.record_batch({"language": np.full(len(nodes), names.index(name)), "node": nodes, "n": counts})
+
+    tallies = spread(known).mapInArrow(tally, "language long, node long, n long")
+    return names, stage(tallies.groupBy("language", "node").agg(F.sum("n").alias("n")), "context-counts")
 
 
-def _with_best(docs: DataFrame, models: LanguageModels) -> DataFrame:
-    return spread(docs).select(F.struct("*").alias("row"), models.predict(F.col("text").cast("string")).alias("best"))
+def _models_of(names: list[str], counts: DataFrame, order: int, max_nodes: int) -> Models:
+    if counts.count() > max_nodes:
+        return LanguageCounts(order, names, counts, max_nodes)
+    language, nodes, n = (column.to_numpy() for column in counts.toArrow().columns)
+    trees = {name: ContextTree.from_counts(nodes[language == at], n[language == at]) for at, name in enumerate(names)}
+    return LanguageModels(order, trees)
 
 
 def _has_letter(text: Column) -> Column:

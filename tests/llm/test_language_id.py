@@ -10,7 +10,7 @@ from newsloom.llm import language_id, queries
 from newsloom.llm.language_id import fit_languages, identify_languages, keep_identified
 from newsloom.llm.ragged import Ragged
 from tests.helpers import plan_of, records, stored, table, tuples
-from tests.llm.corpora import ODD_ROWS, documents, prose
+from tests.llm.corpora import ODD_ROWS, documents, odd_documents, prose
 
 # Two made-up languages.
 TRAINING = [("xa", prose(seed, 80)) for seed in range(4)] + [("xb", prose(9, 200, ("sch", "ung", "ä", "ta", "er")))]
@@ -65,11 +65,27 @@ def test_code_lengths_equal_coding_byte_by_byte(training, order, monkeypatch):
     assert np.allclose(fitted.code_lengths(Ragged.from_binary(pa.array(texts))), expected)
 
 
-@pytest.mark.parametrize("max_nodes", [1, 60, 10_000])
-def test_pruned_trees_still_give_probabilities_that_sum_to_one(training, max_nodes):
-    trees = fit_languages(training, max_nodes=max_nodes).trees.values()
-    assert sum(np.count_nonzero(tree.counts) for tree in trees) <= max_nodes
-    for tree in trees:
+@pytest.mark.parametrize("order, max_nodes", [(3, 1), (3, 60), (3, 10_000), (0, 8), (6, 60)])
+def test_results_are_the_same_on_both_sides_of_the_memory_bound(spark, training, order, max_nodes):
+    texts = [*(text for _, text in ODD_ROWS), "schung täer", "Это совсем другой язык", prose(7, 20)]
+    docs = odd_documents(spark, list(enumerate(texts)))
+    whole, bounded = fit_languages(training, order), fit_languages(training, order, max_nodes)
+    expected, found = (
+        tuples(identify_languages(docs, fitted), "doc_id", "lang_pred", "score", "bits") for fitted in (whole, bounded)
+    )
+    assert [row[:2] for row in found] == [row[:2] for row in expected]
+    np.testing.assert_allclose(*(np.array([row[2:] for row in own], float) for own in (found, expected)), rtol=1e-9)
+
+
+def test_the_same_documents_stay_on_both_sides_of_the_memory_bound(training, models, odd_docs):
+    expected, found = (
+        Counter(keep_identified(odd_docs, fitted).collect()) for fitted in (models, fit_languages(training, 3, 60))
+    )
+    assert found == expected and 0 < expected.total() < len(ODD_ROWS)
+
+
+def test_probabilities_sum_to_one(models):
+    for tree in models.trees.values():
         for context in (b"kal", b" ta", b"???", b"\xff\xff\xff"):
             assert np.exp2(-tree.bits((int.from_bytes(context) << 8) + np.arange(256), 3)).sum() == pytest.approx(1)
 
