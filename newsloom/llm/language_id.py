@@ -15,6 +15,7 @@ same code lengths from there.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.errors import InvalidInputError
+from newsloom.functions.literals import literal, lookup
 from newsloom.llm.batches import by_size, text_portions
 from newsloom.llm.corpus import collect_largest, stage, text_or_empty
 from newsloom.llm.ragged import Ragged, cut, find, offsets_of, portions
@@ -33,6 +35,11 @@ MAX_ORDER = 6
 
 _SPAN_BYTES = 1 << 21
 _ROOT = 1
+_FOLDS = 5
+# Fewer texts than this say too little about a language to reject another text that is declared in it.
+_MIN_TEXTS = 10
+# About the cost of two unseen bytes, which must not decide the fate of a short text.
+_SPARE_BITS = 32
 
 
 @dataclass(frozen=True)
@@ -225,8 +232,8 @@ def fit_languages(docs: DataFrame, order: int = 3, max_nodes: int = 1_000_000) -
     Trees of up to `max_nodes` strings together are held in memory, and larger ones stay a table; the
     results are the same. Repeated rows count each time, and `und` is not a language.
     """
-    names, counts = _count_languages(docs, order)
-    return _models_of(names, counts, order, max_nodes)
+    names, counts = _count_languages(_labelled(docs), order, F.lit(0))
+    return _models_of(names, counts.drop("fold"), order, max_nodes)
 
 
 def identify_languages(docs: DataFrame, models: Models) -> DataFrame:
@@ -248,23 +255,74 @@ def keep_identified(
     return models.with_best(docs).where((F.col("best.score") >= min_score) & fits).select("row.*")
 
 
-def _count_languages(docs: DataFrame, order: int) -> tuple[list[str], DataFrame]:
-    """The declared languages, and a table of `language` (a position among them), `node` and `n`."""
+def drop_unidentified(
+    docs: DataFrame, min_score: float = 0.5, max_ratio: float = 1.75, order: int = 3, max_nodes: int = 1_000_000
+) -> DataFrame:
+    """Like `keep_identified`, with the languages learned from the `lang` of these same rows.
+
+    Texts fall into folds by their hash, and each fold is coded by the trees of all others, so neither
+    a text nor its exact copies vouch for it. It may cost `max_ratio` times what is usual in its best
+    language, at most 8 bits a byte, plus a few spare bits. A language with too few texts to spare a
+    fold is learned from all of them, and its rows stay if they have a letter.
+    """
+    known, fold = _labelled(docs), F.pmod(F.xxhash64(text_or_empty()), F.lit(_FOLDS))
+    sizes = known.groupBy("lang", fold).agg(F.count_distinct(F.xxhash64("text")).alias("n"))
+    spared = dict(collect_small(sizes.groupBy("lang").agg(F.sum("n") - F.max("n")), "languages", MAX_LANGUAGES))
+    if not spared:
+        return docs.where(_has_letter(text_or_empty()))
+    is_scarce = F.col("lang").isin([name for name, n_texts in spared.items() if n_texts < _MIN_TEXTS])
+    names, counts = _count_languages(known, order, F.when(is_scarce, _FOLDS).otherwise(fold))
+
+    def held_out(own: int) -> DataFrame:
+        others = counts.where(F.col("fold") != own).groupBy("language", "node").agg(F.sum("n").alias("n"))
+        return _models_of(names, others, order, max_nodes).with_best(docs.where(fold == own))
+
+    text = F.col("row.text").cast("string")
+    about = {"lang": F.col("row.lang").cast("string"), "hash": F.xxhash64(text), "size": F.octet_length(text)}
+    scored = stage(reduce(DataFrame.union, map(held_out, range(_FOLDS))).withColumns(about), "held-out-scores")
+    rates = _usual_bits_per_byte(scored.where(~is_scarce))
+    # The small tree of a scarce language is the cheapest for any junk, so there the declared language sets the limit.
+    usual = F.coalesce(*(lookup(name, rates, "double") for name in ("best.lang_pred", "lang")))
+    limit = F.least(max_ratio * usual, F.lit(8.0)) * F.col("size") + _SPARE_BITS
+    fits = (F.col("best.score") >= min_score) & (F.col("best.bits") <= limit)
+    return scored.where(F.col("best.bits").isNotNull() & (fits | is_scarce)).select("row.*")
+
+
+def _usual_bits_per_byte(scored: DataFrame) -> dict[str, float]:
+    """Each language's upper quartile over the distinct texts that were both declared and found to be in it.
+
+    It stays among the clean texts while under a quarter are junk and under three quarters near copies.
+    """
+    confirmed = scored.where(F.col("best.lang_pred") == F.col("lang")).groupBy("lang", "hash")
+    # Rounding leaves the exact percentile few distinct values to hold.
+    rates = confirmed.agg(F.round(F.min(F.col("best.bits") / F.col("size")), 2).alias("rate"))
+    return dict(collect_small(rates.groupBy("lang").agg(F.percentile("rate", 0.75)), "languages", MAX_LANGUAGES))
+
+
+def _labelled(docs: DataFrame) -> DataFrame:
+    known = docs.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
+    return known.where((F.col("lang") != UNDETERMINED) & (F.col("text") != ""))
+
+
+def _count_languages(known: DataFrame, order: int, fold: Column) -> tuple[list[str], DataFrame]:
+    """The declared languages, and a table of `language` (a position among them), `fold`, `node` and `n`."""
     if not 0 <= order <= MAX_ORDER:
         raise InvalidInputError(f"The order must be between 0 and {MAX_ORDER}")
-    known = docs.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
-    known = known.where((F.col("lang") != UNDETERMINED) & (F.col("text") != ""))
     names = sorted(name for (name,) in collect_small(known.select("lang").distinct(), "languages", MAX_LANGUAGES))
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name in batch["lang"].unique().to_pylist():
-                texts = batch["text"].filter(batch["lang"].to_numpy(zero_copy_only=False) == name)
+            languages, folds = batch["language"].to_numpy(), batch["fold"].to_numpy()
+            for at, own in np.unique(np.column_stack([languages, folds]), axis=0):
+                texts = batch["text"].filter((languages == at) & (folds == own))
                 nodes, counts = _count_nodes(Ragged.from_binary(texts), order)
-                yield pa.record_batch({"language": np.full(len(nodes), names.index(name)), "node": nodes, "n": counts})
+                group = {"language": np.full(len(nodes), at), "fold": np.full(len(nodes), own)}
+                yield pa.record_batch(group | {"node": nodes, "n": counts})
 
-    tallies = spread(known).mapInArrow(tally, "language long, node long, n long")
-    return names, stage(tallies.groupBy("language", "node").agg(F.sum("n").alias("n")), "context-counts")
+    language = F.array_position(literal(names, "array<string>"), F.col("lang")) - 1
+    texts = spread(known).select(language.alias("language"), fold.cast("long").alias("fold"), "text")
+    tallies = texts.mapInArrow(tally, "language long, fold long, node long, n long")
+    return names, stage(tallies.groupBy("language", "fold", "node").agg(F.sum("n").alias("n")), "context-counts")
 
 
 def _models_of(names: list[str], counts: DataFrame, order: int, max_nodes: int) -> Models:

@@ -1,10 +1,32 @@
+import base64
+import random
+import string
+
+import pytest
+
 import corpus_pipeline
+from newsloom.llm import language_id
 from newsloom.llm.corpus import stage
 from newsloom.llm.queries import table as read
 from tests.helpers import stored, table, tuples
+from tests.llm.corpora import prose
 from tests.llm.test_jaccard_join import by_brute_force
 from tests.llm.test_repeats import spans_by_brute_force
 
+LABELLED = "doc_id long, text string, lang string"
+
+
+@pytest.fixture(scope="module")
+def foreign_texts():
+    # A Russian paragraph and three kinds of junk, all made up for the tests.
+    rng = random.Random(0)
+    return [
+        "Вчера в городе открылась новая библиотека, и у дверей с утра стояла очередь. " * 4,
+        base64.b64encode(rng.randbytes(600)).decode(),
+        "".join(rng.choices(string.ascii_lowercase + " ", k=800)),
+        rng.randbytes(400).hex(),
+    ]
+
 
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, data_root, vocabularies):
     folder = str(data_root / "sf0.01")
@@ -31,3 +53,22 @@ def test_odd_and_empty_tables_pass_through_all_stages(spark, odd_docs, no_docs,
         docs.write.parquet(f"{tmp_path}/{name}/documents.parquet")
         table(spark, "doc_id long, toxic int", (3, 0), (None, None)).write.parquet(f"{tmp_path}/{name}/labels.parquet")
         assert {doc_id for (doc_id,) in tuples(corpus_pipeline.run(spark, f"{tmp_path}/{name}"), "doc_id")} == expected
+
+
+def test_foreign_texts_go_although_they_declare_a_learned_language(spark, data_root, foreign_texts):
+    folder = str(data_root / "sf0.1")
+    given = read(spark, folder, "documents").select("doc_id", "text", "lang")
+    added = table(spark, LABELLED, *[(-1 - at, text, "en") for at, text in enumerate(foreign_texts * 3)])
+    kept = tuples(corpus_pipeline.drop_unidentified(spark, given.union(added), folder), "doc_id")
+    assert min(kept) >= (0,) and len(kept) > 0.995 * given.count()
+
+
+@pytest.mark.parametrize("max_nodes", [200, 1_000_000])
+def test_clean_texts_stay_whatever_they_declare(spark, foreign_texts, max_nodes):
+    # Made-up languages: two common ones, and one with a single text.
+    other = ("sch", "ung", "ä", "ta", "er")
+    clean = [(prose(seed, 80), "xa") for seed in range(40)] + [(prose(seed, 80, other), "xb") for seed in range(40)]
+    clean += [(prose(40, 80), "xb"), (prose(41, 80), None), ("ka!", "xa"), (prose(0, 80, ("wy", "gj", "ø")), "xc")]
+    unfit = [(text, lang) for text in [*foreign_texts, None, "123"] for lang in ("xa", None)] + [("456", "xc")]
+    docs = table(spark, LABELLED, *[(at, *row) for at, row in enumerate(clean + unfit)])
+    assert tuples(language_id.drop_unidentified(docs, max_nodes=max_nodes)) == tuples(docs)[: len(clean)]
