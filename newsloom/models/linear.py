@@ -29,7 +29,7 @@ _MIN_TASK_EXAMPLES, _MAX_TASK_EXAMPLES = 8_000, 200_000
 _BALLAST_PER_PENALTY = 30
 _BALLAST_WEIGHT = 1e-12
 # The solver stops at this gradient, relative to the loss; further steps hardly move a probability.
-_TOLERANCE = 1e-4
+_TOLERANCE = 1e-6
 
 
 def class_sizes(examples: DataFrame) -> dict[int, int]:

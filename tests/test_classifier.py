@@ -120,6 +120,18 @@ def test_multilingual_labels_fall_back_to_keywords(spark, small, tmp_path):
     assert report(spark, tmp_path, "manual_agreement") and report(spark, tmp_path, "keyword_agreement")
 
 
+def test_the_solver_stops_no_sooner_than_by_default(spark, monkeypatch):
+    fit, tolerances = linear.LogisticRegression.fit, []
+
+    def recorded(solver, rows):
+        tolerances.append(solver.getTol())
+        return fit(solver, rows)
+
+    monkeypatch.setattr(linear.LogisticRegression, "fit", recorded)
+    ClassifierTrainer().fit(table(spark, EXAMPLES, ("oil well", 1), ("oil price", 1), ("army camp", 4), ("army", 4)))
+    assert max(tolerances) <= 1e-6
+
+
 def test_a_quick_fit_that_is_not_exact_is_repeated_and_logged(spark, monkeypatch, caplog):
     texts = dict(enumerate(["oil well", "oil price", "army camp", "army oil"]))
     examples = table(spark, f"row_id int, {EXAMPLES}", *[(row_id, text, row_id // 2) for row_id, text in texts.items()])
