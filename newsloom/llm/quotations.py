@@ -4,15 +4,15 @@ Messages have a `conv_id` (the mailing list, board or chat in which they can quo
 `turn` (their order there), a `role` and a `text`, where each `>` before a line is one level of quotation.
 
 Quotations are matched sentence by sentence, on letters and digits in lower case, so that they may be
-shortened and wrapped anew. The original of a sentence is the first message that wrote it unquoted.
+shortened and wrapped anew. Every earlier message that wrote a sentence unquoted may be its original.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.binding import bind
-from newsloom.llm.corpus import one_row_per_id, per_key, stage, text_or_empty
-from newsloom.plans.ranking import value_band, with_position
+from newsloom.llm.corpus import one_row_per_id, stage, text_or_empty
+from newsloom.plans.ranking import value_band, with_position, with_running_totals
 from newsloom.plans.sizing import spread
 
 TURN_TEMPLATE = "<|%s|>\n%s\n"
@@ -69,12 +69,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     hashed = words.select(*_KEY, "level", F.length("words").alias("size"), F.xxhash64("conv_id", "words").alias("hash"))
     hashed = stage(hashed, "sentence-hashes").where(F.col("size") > 0)
 
-    first = F.min(F.struct("turn", "conv_id")).alias("first")
-    quoted = hashed.where(F.col("level") > 0).join(per_key(hashed.where(F.col("level") == 0), "hash", first), "hash")
-    quoted = quoted.where((F.col("first.conv_id") == F.col("conv_id")) & (F.col("first.turn") < F.col("turn")))
-    amounts = quoted.groupBy(*_KEY, "level", F.col("first.turn").alias("original")).agg(F.sum("size").alias("size"))
-    best = F.max(F.struct(-F.col("level"), "size", "original"))["original"]
-    parents = amounts.groupBy(*_KEY).agg(best.alias("reply_to"))
+    parents = _most_quoted(hashed)
     return unique.withColumn("text", without_quotes(F.col("text"))).join(stage(parents, "replies"), _KEY, "left")
 
 
@@ -109,6 +104,36 @@ def _plain_lines(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(text, r"\r\n?", "\n"), _ATTRIBUTION, "")
 
 
+def _most_quoted(hashed: DataFrame) -> DataFrame:
+    """Each quoting message with its `reply_to`, chosen among all earlier writers of the sentences that it quotes."""
+    uses = hashed.groupBy(*_KEY, "level", "hash").agg(F.sum("size").alias("size"))
+    sentence, is_own = ["conv_id", "hash"], F.col("level") == 0
+    # This numbers a sentence's writers, and gives each quotation the number of the last one before it.
+    order, writers = ["turn", F.desc("level")], {"n_writers": is_own.cast("long")}
+    uses = stage(with_running_totals(uses, sentence, order, value_band(hashed, "turn"), writers), "sentence-uses")
+    written = uses.where(is_own).select(*sentence, "n_writers", F.col("turn").alias("original"))
+
+    reply = Window.partitionBy(*_KEY)
+    quoted = uses.where(~is_own & (F.col("n_writers") > 0)).withColumn("top", F.min("level").over(reply))
+    # The most that a message can hold of a quotation if it has none of the rarer sentences.
+    reach = F.sum("size").over(reply.orderBy(F.desc("n_writers"), "hash"))
+    quoted = quoted.where(F.col("level") == F.col("top")).withColumn("reach", reach)
+    quoted = stage(quoted.withColumn("whole", F.sum("size").over(reply)), "quoted-sentences")
+
+    def weighed(candidates: DataFrame) -> DataFrame:
+        pairs = candidates.select(*_KEY, "original").distinct()
+        shared = quoted.join(pairs, _KEY).join(written.drop("n_writers"), [*sentence, "original"])
+        return shared.groupBy(*_KEY, "original", "whole").agg(F.sum("size").alias("held"))
+
+    # The last writer of the rarest sentence wins if it holds the whole quotation, so stock lines are seldom searched.
+    rarest = quoted.where(F.col("reach") == F.col("whole"))
+    likely = stage(weighed(rarest.join(written, [*sentence, "n_writers"])), "likely-originals")
+    in_doubt = quoted.join(likely.where(F.col("held") < F.col("whole")).select(*_KEY, "held"), _KEY)
+    rivals = in_doubt.where(F.col("reach") >= F.col("held")).join(written.drop("n_writers"), sentence)
+    amounts = likely.union(weighed(rivals.where(F.col("original") < F.col("turn"))))
+    return amounts.groupBy(*_KEY).agg(F.max(F.struct("held", "original"))["original"].alias("reply_to"))
+
+
 def _find_threads(replies: DataFrame) -> DataFrame:
     """Each message's first ancestor and its distance. Every join doubles the distance that is covered."""
     is_reply = F.col("reply_to").isNotNull()

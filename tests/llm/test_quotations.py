@@ -1,3 +1,4 @@
+import random
 import re
 
 from newsloom.llm.quotations import format_conversations, link_quotations, order_replies, quote_passages
@@ -79,3 +80,21 @@ def test_odd_messages_have_defined_results(spark):
     ]
     assert tuples(format_conversations(order_replies(linked)), "thread", "chat")[0] == (0, "<|unknown|>\nTie one.\n")
     assert format_conversations(order_replies(link_quotations(table(spark, SCHEMA)))).isEmpty()
+
+
+def test_every_earlier_writer_of_a_sentence_can_be_the_original(spark):
+    # Made-up mails as quoted and own sentences: a shared signature, then lists of stock lines.
+    rng, signature = random.Random(0), "Sent from the pottery by the river."
+    lines = [f"Line {'x' * at}." for at in range(8)]
+    lists = [[([], ["Hello.", signature]), ([], ["Agreed.", signature])]]
+    lists[0] += [(own, []) for _, own in lists[0]]
+    lists += [[[rng.sample(lines, rng.randint(1, 4)) for _ in range(2)] for _ in range(30)] for _ in range(5)]
+    rows, expected = [], []
+    for conv_id, mails in enumerate(lists):
+        for turn, (quoted, own) in enumerate(mails):
+            rows.append((conv_id, turn, "user", "\n".join([*(f"> {line}" for line in quoted), *own])))
+            held = [sum(map(str.isalnum, "".join({*quoted} & {*earlier}))) for _, earlier in mails[:turn]]
+            _, original = max(((size, at) for at, size in enumerate(held) if size), default=(0, None))
+            expected.append((conv_id, turn, original))
+    assert expected[2:4] == [(0, 2, 0), (0, 3, 1)]
+    assert tuples(link_quotations(table(spark, SCHEMA, *rows)), "conv_id", "turn", "reply_to") == expected
