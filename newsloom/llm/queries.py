@@ -7,10 +7,12 @@ Vocabulary files are looked up in the folder that `TOKENIZER_DIR` names.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.llm import byte_pairs, language_id, packing, repeats, token_files, toxicity
+from newsloom.llm import byte_pairs, language_id, packing, repeats, token_files, toxicity, vector_search
 from newsloom.llm.corpus import documents_of
 from newsloom.llm.embedding_dedup import near_duplicate_vectors
+from newsloom.llm.fill_in_middle import FillInMiddle
 from newsloom.llm.jaccard_join import JaccardJoin
+from newsloom.llm.manifest import Manifest
 from newsloom.llm.tokenizing import DocumentTokenizer
 from newsloom.plans.staging import work_folder
 
@@ -99,3 +101,22 @@ def prefix_bpe(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def exact_top_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth id, the 20 highest inner products among all vectors, quantised in steps of 1/64."""
+    vector = vector_search.quantise("embedding", 64).alias("vector")
+    vectors = table(spark, folder, "embeddings").select("vec_id", vector)
+    return vector_search.top_matches(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut and rearranged, with digests of its example and of the text restored from that."""
+    return FillInMiddle(seed=42, percent=50, spm_percent=80).digests(table(spark, folder, "documents"))
+
+
+def verify_copy(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Each document's place in a binary manifest by language, and whether its version in `copy` leads to the root."""
+    proof_digest = F.sha2(F.array_join(F.flatten("proof.siblings"), ""), 256).alias("proof_sha256")
+    verified = Manifest(docs, group_col="lang", fan_out=2).verify(copy)
+    return verified.select("doc_id", "leaf", "subroot", "root", proof_digest, "folded_root", "verified")
