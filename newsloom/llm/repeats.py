@@ -8,13 +8,16 @@ the least hash among its substrings of about a third its length, and neighbourin
 key form a segment.
 
 1. Keys are counted. A segment whose key occurs once cannot repeat and is never moved.
-2. The other segments go to the shard of their key, identical ones only once.
+2. The other segments go to the shard of their key, identical ones only once. Near copies and stock
+   phrases give one key to countless different segments. Those are cut again by a longer substring,
+   into about three parts each, until no key is crowded.
 3. Each shard's suffix array and common prefixes tell which windows are the first of their kind.
 4. The remaining windows of those segments are the repeats.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -23,16 +26,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.errors import InvalidInputError
-from newsloom.llm.batches import PORTION_BYTES, by_size, whole_groups
+from newsloom.llm.batches import PORTION_BYTES, by_size, gathered, whole_groups
 from newsloom.llm.corpus import documents_of, one_row_per_id, stage
-from newsloom.llm.ragged import Ragged, cut, mix, offsets_of, portions, ranges, run_offsets, slices
-from newsloom.llm.shared_keys import HotKeys, hot_keys, shared_records, to_keys
+from newsloom.llm.ragged import Ragged, cut, mix, offsets_of, portions, run_offsets, slices
+from newsloom.llm.shared_keys import shared_records, to_keys
 from newsloom.llm.suffix_arrays import permuted_lcp, suffix_array
+from newsloom.plans.joins import lookup_join
 
 _SHARD_BYTES = 3 << 19
 # Hashes are computed for this many windows at a time, which keeps them in the processor's cache.
 _HASHED_WINDOWS = 1 << 16
 _MAX_SEGMENT_WINDOWS = 128
+# A key with this many different segments is crowded.
+_CROWD = 2_048
+# A task merges the identical ones among this many bytes of its segments.
+_MERGED_BYTES = 16 << 20
 # Ranges are listed as their bounds: start, end, start, end and so on, each end being exclusive.
 _BOUNDS = "doc_id long, bounds array<long>"
 
@@ -42,16 +50,19 @@ class _Segments(NamedTuple):
     row: np.ndarray
     start: np.ndarray
     n_windows: np.ndarray
-    digest: np.ndarray
     may_repeat_itself: np.ndarray
 
 
 @dataclass(frozen=True)
 class _Segmenter:
-    """Cuts texts into segments. Under a `crowded` key each window stands alone, keyed by all its bytes."""
+    """Cuts texts into segments by the least of each window's substrings of `width` bytes."""
 
     window: int
-    crowded: HotKeys | None = None
+    width: int
+
+    def finer(self) -> "_Segmenter":
+        """One whose substrings leave out half as much of a window."""
+        return _Segmenter(self.window, (self.window + self.width + 1) // 2)
 
     def of_texts(self, texts: Ragged) -> Iterator[_Segments]:
         """The segments of whole texts."""
@@ -69,46 +80,34 @@ class _Segmenter:
             yield found._replace(row=rows[part][found.row], start=starts[part][found.row] + found.start)
 
     def _cut(self, texts: Ragged) -> _Segments:
-        hashes, width = _substring_hashes(texts.values, self.window // 3)
-        last = self.window - width
+        hashes, last = _substring_hashes(texts.values, self.width), self.window - self.width
         least = _sliding_minimum(hashes, last + 1)
         is_window = _window_starts(texts, self.window)[: len(least)]
         runs = run_offsets(least, is_window)
-        starts, sizes = runs[:-1][is_window[runs[:-1]]], np.diff(runs)[is_window[runs[:-1]]]
-        keys = to_keys(least[starts])
-        is_crowded = self.crowded.count_of(keys) > 0 if self.crowded else np.zeros(len(keys), bool)
-
-        def window_hashes(at: np.ndarray) -> np.ndarray:
-            combined = hashes[at + last]
-            for offset in range(0, last, width):
-                combined = mix(combined) + hashes[at + offset]
-            return combined
-
-        singles = ranges(starts[is_crowded], sizes[is_crowded])
-        run, skipped, sizes = cut(sizes * ~is_crowded, _MAX_SEGMENT_WINDOWS)
-        keys = np.concatenate([keys[run], to_keys(window_hashes(singles))])
-        starts, sizes = np.concatenate([starts[run] + skipped, singles]), np.concatenate([sizes, np.ones_like(singles)])
+        run, skipped, sizes = cut(np.diff(runs) * is_window[runs[:-1]], _MAX_SEGMENT_WINDOWS)
+        starts = runs[run] + skipped
         # Two windows of a segment can be equal only if the least substring comes in again after the first window.
         entries = np.flatnonzero(hashes[last:] == least)
         may_repeat = np.searchsorted(entries, starts + sizes) > np.searchsorted(entries, starts + 1)
-        digests = to_keys(mix(window_hashes(starts)) + window_hashes(starts + sizes - 1))
         rows = np.searchsorted(texts.offsets, starts, "right") - 1
-        return _Segments(keys, rows, starts - texts.offsets[rows], sizes, digests, may_repeat)
+        return _Segments(to_keys(least[starts]), rows, starts - texts.offsets[rows], sizes, may_repeat)
 
 
 def repeated_spans(docs: DataFrame, window: int = 100) -> DataFrame:
     """`doc_id, spans` for the documents that repeat something: the maximal runs of UTF-8 bytes to remove.
 
     Each span has a `start` and an exclusive `end`. Windows are judged on the input, may overlap their
-    earlier copy, and never cross documents. Null texts and those shorter than a window repeat nothing.
-    Rows without an id are left out, rows that share one count once, and other columns are ignored.
+    earlier copy, and never cross documents. Null texts and those shorter than a window repeat nothing;
+    a very long one is searched whole, in segments. Rows without an id are left out, rows that share one
+    count once, other columns are ignored, and an empty table gives no rows.
     """
     if window < 2:
         raise InvalidInputError("A window must have at least 2 bytes")
     documents = documents_of(docs)
-    segmenter = _plan_segments(documents, window)
+    segmenter = _Segmenter(window, _power_of_two_within(max(1, window // 3)))
     suspects = stage(_suspect_ranges(documents, segmenter), "suspect-windows")
-    firsts = _first_ranges(_distinct_segments(documents.join(suspects, "doc_id"), segmenter), window)
+    passages = documents.join(suspects, "doc_id").withColumn("start", F.lit(0))
+    firsts = _first_ranges(reduce(DataFrame.union, _uncrowded_segments(passages, segmenter)), window)
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,16 +153,6 @@ def remove_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
     return remaining.select(F.when(has_repeats, changed).otherwise(F.col("row")).alias("row")).select("row.*")
 
 
-def _plan_segments(documents: DataFrame, window: int) -> _Segmenter:
-    """A stock phrase gives one key to countless different segments; such keys are found and taken apart."""
-    segmenter = _Segmenter(window)
-
-    def contents(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        return (np.stack([found.key, found.digest]) for found in segmenter.of_texts(Ragged.from_binary(batch["text"])))
-
-    return replace(segmenter, crowded=hot_keys(documents, contents, F.count_distinct))
-
-
 def _suspect_ranges(documents: DataFrame, segmenter: _Segmenter) -> DataFrame:
     def places(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for found in segmenter.of_texts(Ragged.from_binary(batch["text"])):
@@ -178,21 +167,47 @@ def _suspect_ranges(documents: DataFrame, segmenter: _Segmenter) -> DataFrame:
     return shared_records(documents, places, max(1, segmenter.window // 6), to_ranges, _BOUNDS)
 
 
-def _distinct_segments(suspects: DataFrame, segmenter: _Segmenter) -> DataFrame:
-    """The bytes of each suspect segment, once, with the earliest place where they form a segment."""
+def _uncrowded_segments(passages: DataFrame, segmenter: _Segmenter) -> Iterator[DataFrame]:
+    """Tables of distinct segments that hold every window of the passages, with few segments to any one key.
 
-    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Equal windows have equal keys at every width, so they stay or are cut again together.
+    """
+    while segmenter.width < segmenter.window:
+        segments = stage(_distinct_segments(passages, segmenter), "segments")
+        crowded = stage(segments.groupBy("key").count().where(F.col("count") >= _CROWD).select("key"), "crowded-keys")
+        if crowded.isEmpty():
+            yield segments
+            return
+        yield lookup_join(segments, crowded, "key", "left_anti", id_col="bytes")
+        all_windows = F.array(F.lit(0), F.length("bytes") - segmenter.window + 1)
+        passages = lookup_join(segments, crowded, "key", "left_semi", id_col="bytes")
+        passages = passages.select("doc_id", "start", F.col("bytes").alias("text"), all_windows.alias("bounds"))
+        segmenter = segmenter.finer()
+    yield _distinct_segments(passages, segmenter)
+
+
+def _distinct_segments(passages: DataFrame, segmenter: _Segmenter) -> DataFrame:
+    """The bytes of each segment within the `bounds` of texts that begin at `start`, once, at their earliest place."""
+
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "text"):
             texts, bounds = Ragged.from_binary(batch["text"]), Ragged.from_lists(batch["bounds"])
             rows, starts = np.repeat(np.arange(len(batch)), bounds.lengths // 2), bounds.values[::2]
             for found in segmenter.of_ranges(texts, rows, starts, bounds.values[1::2] - starts):
                 firsts, lengths = texts.offsets[found.row] + found.start, found.n_windows + segmenter.window - 1
-                places = {"key": found.key, "doc_id": batch["doc_id"].take(found.row), "start": found.start}
+                in_document = batch["start"].to_numpy()[found.row] + found.start
+                places = {"key": found.key, "doc_id": batch["doc_id"].take(found.row), "start": in_document}
                 for part in portions(lengths, PORTION_BYTES):
                     contents = slices(texts.values, firsts[part], lengths[part]).to_binary()
                     yield pa.record_batch(places)[part].append_column("bytes", contents)
 
-    every = suspects.mapInArrow(segments, "key long, doc_id long, start long, bytes binary")
+    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in map(pa.concat_batches, gathered(cut_out(batches), _MERGED_BYTES)):
+            contents = found["bytes"].dictionary_encode().indices.to_numpy()
+            order = np.lexsort((found["start"].to_numpy(), found["doc_id"].to_numpy(), contents))
+            yield from by_size([found.take(order[run_offsets(contents[order])[:-1]])], "bytes")
+
+    every = passages.mapInArrow(segments, "key long, doc_id long, start long, bytes binary")
     distinct = every.groupBy("key", "bytes").agg(F.min(F.struct("doc_id", "start")).alias("place"))
     return distinct.select("key", "bytes", "place.*")
 
@@ -230,14 +245,19 @@ def _window_starts(texts: Ragged, window: int) -> np.ndarray:
     return np.repeat(np.tile([True, False], len(texts)), sizes.ravel())
 
 
-def _substring_hashes(data: np.ndarray, max_width: int) -> tuple[np.ndarray, int]:
-    """The hash of every substring of one width, the largest power of two allowed, by repeated doubling."""
-    hashes, width = mix(np.arange(1, 257, dtype=np.uint64)).take(data), 1
-    while 2 * width <= max_width:
-        doubled = hashes[:-width] * (mix(np.array([width], np.uint64)) | np.uint64(1))
-        doubled += hashes[width:]
-        hashes, width = doubled, 2 * width
-    return hashes, width
+def _power_of_two_within(limit: int) -> int:
+    return 1 << limit.bit_length() - 1
+
+
+def _substring_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """The hash of every substring of one width, each from two shorter ones that may overlap."""
+    hashes, covered = mix(np.arange(1, 257, dtype=np.uint64)).take(data), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        joined = hashes[:-step] * (mix(np.array([covered], np.uint64)) | np.uint64(1))
+        joined += hashes[step:]
+        hashes, covered = joined, covered + step
+    return hashes
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:

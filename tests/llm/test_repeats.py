@@ -3,6 +3,7 @@ import re
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from newsloom.llm import queries, repeats, shared_keys
 from newsloom.llm.repeats import remove_repeats, repeated_spans
@@ -42,12 +43,36 @@ def test_texts_of_few_letters_match_brute_force(spark, window, monkeypatch):
 def test_stock_phrases_and_mass_copies_match_brute_force(spark, without_broadcasts, monkeypatch):
     monkeypatch.setattr(shared_keys, "_SAMPLE_SHARE", 1.0)
     monkeypatch.setattr(shared_keys, "_FAN_OUT", 2)
+    monkeypatch.setattr(repeats, "_CROWD", 32)
     phrase, passage = prose(-1, 30)[:90], prose(1_000, 50)
     kinds = ([passage, prose(at, 20) + phrase + prose(at + 500, 9), prose(at, 5) + passage] for at in range(300))
     texts = {at: choices[at % 3] for at, choices in enumerate(kinds)}
     assert spans_of(documents(spark, texts), 100) == spans_by_brute_force(texts, 100)
 
 
+def test_keys_that_stay_crowded_to_the_end_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_CROWD", 2)
+    rng = random.Random(0)
+    texts = {doc_id: "".join(rng.choices("ab", [9, 1], k=150)) for doc_id in rng.sample(range(999), 60)}
+    assert spans_of(documents(spark, texts), 12) == spans_by_brute_force(texts, 12)
+
+
+def test_a_crowd_of_near_copies_makes_few_segments_and_no_large_key(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_CROWD", 256)
+    made, sharded = [], []
+    cut_up, search = repeats._distinct_segments, repeats._first_ranges
+    monkeypatch.setattr(repeats, "_distinct_segments", lambda *given: made.append(cut_up(*given)) or made[-1])
+    monkeypatch.setattr(repeats, "_first_ranges", lambda rows, window: sharded.append(rows) or search(rows, window))
+    words = prose(0, 100).split()
+    texts = {at: " ".join([*words[: at % 100], f"edit{at}", *words[at % 100 + 1 :]]) for at in range(3_000)}
+    assert spans_of(documents(spark, texts), 100) == spans_by_brute_force(texts, 100)
+
+    n_bytes = sum(len(text.encode()) for text in texts.values())
+    sizes = [rows.agg(F.count("*"), F.sum(F.length("bytes"))).first() for rows in made]
+    assert len(made) > 1 and all(n_rows < n_bytes / 50 and own < 3 * n_bytes for n_rows, own in sizes)
+    assert sharded[0].groupBy("key").count().agg(F.max("count")).first()[0] < 256
+
+
 def test_the_window_is_exact_and_stays_within_a_document(spark):
     text = "".join(random.Random(0).choices("abcdefgh", k=400))
     texts = {1: text[:200], 2: text[200:], 3: text[150:250], 4: f"<{text[:99]}>", 5: f"({text[300:]})", 6: "xyz" * 35}
