@@ -1,10 +1,12 @@
 """Vocabularies, term counts and TF-IDF weights.
 
 Spark's own `IDF` has no sublinear term frequency and its vocabulary breaks ties arbitrarily. Here
-each task tallies its texts with Arrow kernels, Spark adds the tallies up and picks the vocabulary,
-and applying it is a narrow map.
+each task tallies its texts with Arrow kernels and passes on a summary of its common terms. The
+leaders of the merged summary are counted exactly, and its bounds prove that no other term belongs
+in the vocabulary. Applying a vocabulary is a narrow map.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -12,15 +14,22 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import or_empty
-from newsloom.plans.ranking import leading_rows
+from newsloom.models.storage import FittedModel
+from newsloom.plans import frequent
+from newsloom.plans.arrays import sum_over_tasks
+
+logger = logging.getLogger(__name__)
 
 _WORD_SEPARATOR = r"[^\pL\pN_]+"
 _MIN_WORD_LENGTH = 2
 _TERM_SEPARATOR = b"\t"
+# Per place in the vocabulary, the resolution of a summary and the number of candidates at each attempt.
+_ATTEMPTS = ((50, 2), (2_000, 16))
 
 
 class TermMatrix(NamedTuple):
@@ -31,6 +40,16 @@ class TermMatrix(NamedTuple):
     terms: np.ndarray
     values: np.ndarray
 
+    @classmethod
+    def from_vectors(cls, vectors: pa.StructArray) -> "TermMatrix":
+        """The cells of unwrapped Spark ML vectors, sparse or dense; a null vector has none."""
+        _, _, indices, values = vectors.flatten()
+        lengths = values.value_lengths().fill_null(0).to_numpy()
+        documents = np.repeat(np.arange(len(vectors)), lengths)
+        terms = np.arange(len(documents)) - (np.cumsum(lengths) - lengths)[documents]
+        terms[indices.is_valid().to_numpy(zero_copy_only=False)[documents]] = indices.flatten().to_numpy()
+        return cls(len(vectors), documents, terms, values.flatten().to_numpy())
+
     def offsets(self) -> np.ndarray:
         """Where each document's cells start, followed by where the last one's end."""
         return np.searchsorted(self.documents, np.arange(self.n_documents + 1)).astype(np.int32)
@@ -100,15 +119,27 @@ class Vectorizer:
         return split_terms(lowered(text))
 
     def fit_terms(self, documents: DataFrame, n_documents: int) -> "Vocabulary":
-        """Build the vocabulary from a single column of lower-cased texts or of their `terms`."""
-        totals = (
-            documents.mapInArrow(self._tally, "term string, occurrences bigint, df bigint")
-            .groupBy("term")
-            .agg(F.sum("occurrences").alias("occurrences"), F.sum("df").alias("df"))
-        )
-        df = F.col("df")
-        eligible = totals.where((df >= self.min_df) & (F.try_divide(df, F.lit(n_documents)) <= self.max_df))
-        chosen = leading_rows(eligible, [F.desc("occurrences"), "term"], self.max_features).toArrow()
+        """Build the vocabulary from a single column of lower-cased texts or of their `terms`.
+
+        It is always the one that counting every term would give. Where a summary cannot prove that, a
+        finer one with more candidates is tried, and in the end every term is counted.
+        """
+        for resolution, n_candidates in _ATTEMPTS:
+            n_candidates *= self.max_features
+            summary = frequent.summarise(documents, self.tally, resolution * self.max_features)
+            top = frequent.leaders(summary, n_candidates + 1)
+            candidates, runner_up = top.terms[:n_candidates], top.terms[n_candidates:].to_pylist()
+            chosen = self._commonest(self._recount(documents, candidates) if top.error else candidates, n_documents)
+            # The best places that terms outside the candidates could take; "" stands for the unlisted ones.
+            rivals = [(-top.error, ""), *((-row["at_most"], row["term"]) for row in runner_up)]
+            if -min(rivals)[0] < max(self.min_df, 1) or self._last_place(chosen) < min(rivals):
+                break
+            logger.info("A summary with an error of %d does not settle the vocabulary; widening it", top.error)
+        else:
+            df = F.col("df")
+            is_eligible = (df >= self.min_df) & (F.try_divide(df, F.lit(n_documents)) <= self.max_df)
+            totals = frequent.summarise(documents, self.tally, None).where(F.isnull("term") | is_eligible)
+            chosen = frequent.leaders(totals, self.max_features).terms
         return Vocabulary(self, chosen["term"].to_pylist(), chosen["df"].to_pylist(), n_documents)
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -128,17 +159,48 @@ class Vectorizer:
         pairs = pc.binary_join_element_wise(words[:-1], words[1:], pa.scalar(" ", words.type)).filter(neighbours)
         return pa.concat_arrays([words, pairs]), np.concatenate([documents, documents[1:][neighbours]])
 
-    def _tally(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            terms, documents = self.split(batch.column(0))
-            coded = terms.dictionary_encode()
-            codes = coded.indices.to_numpy()
-            df = np.bincount(count_cells(batch.num_rows, documents, codes).terms)
-            yield pa.record_batch({"term": coded.dictionary, "occurrences": np.bincount(codes), "df": df})
+    def tally(self, batch: pa.RecordBatch) -> pa.Table:
+        """Each distinct `term` of a batch's only column, with its `occurrences` and its number of texts `df`."""
+        terms, documents = self.split(batch.column(0))
+        coded = terms.dictionary_encode()
+        codes = coded.indices.to_numpy()
+        df = np.bincount(count_cells(batch.num_rows, documents, codes).terms)
+        return pa.table({"term": coded.dictionary, "occurrences": np.bincount(codes), "df": df})
+
+    def count(self, texts: pa.Array, listed: Sequence[str]) -> TermMatrix:
+        """How often each listed term occurs in each of a batch of lower-cased texts or of their `terms`."""
+        terms, documents = self.split(texts)
+        indices = pc.index_in(terms, pa.array(listed, terms.type)).fill_null(-1).to_numpy()
+        known = indices >= 0
+        return count_cells(len(texts), documents[known], indices[known])
+
+    def _recount(self, documents: DataFrame, candidates: pa.Table) -> pa.Table:
+        """The exact figures of the candidates. Tasks add up arrays of counts, and no term is shuffled."""
+        terms = candidates["term"].to_pylist()
+
+        def task_totals(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            totals = np.zeros((2, len(terms)))
+            for cells in (self.count(batch.column(0), terms) for batch in batches):
+                totals += [np.bincount(cells.terms, weights, len(terms)) for weights in (cells.values, None)]
+            return totals
+
+        occurrences, df = sum_over_tasks(documents, task_totals, (2, len(terms))).round().astype(np.int64)
+        return pa.table({"term": candidates["term"], "occurrences": occurrences, "df": df})
+
+    def _commonest(self, counted: pa.Table, n_documents: int) -> pa.Table:
+        df = counted["df"].to_numpy()
+        eligible = counted.filter(pa.array((df >= self.min_df) & (df / max(n_documents, 1) <= self.max_df)))
+        return eligible.sort_by([("occurrences", "descending"), ("term", "ascending")])[: self.max_features]
+
+    def _last_place(self, chosen: pa.Table) -> tuple[int, str]:
+        """What a term must sort before to enter the vocabulary; while that has room, any term does."""
+        if len(chosen) < self.max_features:
+            return 1, ""
+        return -chosen["occurrences"][-1].as_py(), chosen["term"][-1].as_py()
 
 
 @dataclass(frozen=True)
-class Vocabulary:
+class Vocabulary(FittedModel):
     """Fitted terms, each with the number of documents that held it."""
 
     vectorizer: Vectorizer
@@ -148,10 +210,7 @@ class Vocabulary:
 
     def count(self, texts: pa.Array) -> TermMatrix:
         """How often each term occurs in each of a batch of lower-cased texts or of their `terms`."""
-        terms, documents = self.vectorizer.split(texts)
-        indices = pc.index_in(terms, pa.array(self.terms, terms.type)).fill_null(-1).to_numpy()
-        known = indices >= 0
-        return count_cells(len(texts), documents[known], indices[known])
+        return self.vectorizer.count(texts, self.terms)
 
     def weigh(self, counts: TermMatrix) -> TermMatrix:
         """Sublinear, smoothed TF-IDF weights, scaled so that each document has length 1."""
@@ -160,6 +219,15 @@ class Vocabulary:
         lengths = np.sqrt(counts.sum_by_document(weights * weights))
         return counts._replace(values=weights / lengths[counts.documents])
 
+    def vectors(self, texts: Column | str) -> Column:
+        """The TF-IDF weights of lower-cased texts or of their `terms`, as sparse Spark ML vectors."""
+
+        @F.arrow_udf(VectorUDT())
+        def tfidf_vectors(batch: pa.Array) -> pa.Array:
+            return self.weigh(self.count(batch)).to_vectors(len(self.terms))
+
+        return tfidf_vectors(texts)
+
     def term_rows(self, documents: DataFrame, text: Column | str) -> DataFrame:
         """One row per `row_id` and vocabulary `term` in its text, with `tf`, `df` and TF-IDF `weight`."""
 
