@@ -1,18 +1,18 @@
 """Toxicity by compression distance, with one zstandard dictionary for toxic and one for ordinary text.
 
-A text is read in windows of one word, because abuse is a few words in an otherwise ordinary document.
-Each window is compressed with both dictionaries. It is a weak or a strong hit if the toxic one saves a
-lower or a higher threshold of bytes, and a logistic curve turns a document's hits and length into its
-score. Thresholds and curve are calibrated on labelled documents that the dictionaries have not seen.
-
-Labels mark documents and not windows. So the toxic dictionary is trained on those windows of toxic
-documents whose beginning is far commoner there than in ordinary ones.
+Each dictionary is trained on the text of its own class alone, and holds the phrases that are commonest
+there. Toxic text is mostly ordinary words, so its dictionary is small and is loaded on top of the large
+ordinary one. A text is read in windows of eight words. A window that comes out shorter that way than
+with the ordinary dictionary alone holds a word or a turn of phrase that is usual only in toxic text.
+
+The windows that save at least 1, 2, ... bytes are counted, and set against how often that happens in
+either class. A logistic curve turns those ratios into the score. Rates and curve are calibrated on
+labelled documents that the dictionaries have not seen.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import combinations
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,99 +23,68 @@ from pyspark.sql import functions as F
 
 from newsloom.llm.batches import PORTION_BYTES, byte_lengths
 from newsloom.llm.corpus import per_key, text_or_empty
-from newsloom.llm.ragged import Ragged, cut, mix, offsets_of, portions, run_offsets
+from newsloom.llm.ragged import Ragged, cut, mix, offsets_of, portions, ranges
 from newsloom.plans.ranking import top_rows_per_group
 from newsloom.plans.sizing import collect_small, small_frame, spread
 from newsloom.plans.staging import cached
 
 TOXIC_SCORE = 0.7
-
-# A longer run of letters, as in scripts without spaces, makes several windows.
-_MAX_WINDOW_BYTES = 24
+WINDOW_WORDS = 8
+THRESHOLDS = range(1, 7)
+# A longer run of letters, as in scripts without spaces, makes several words.
+MAX_WORD_BYTES = 24
 # zstandard stores a very short input as it is. With this after it, a window is always compressed.
-_FILLER = bytes(32)
+FILLER = b"\1" * 24
+
+_PHRASE_WORDS = 4
+_TOXIC_BYTES, _ORDINARY_BYTES = 14_000, 112_000
+# A match costs a bit more each time its distance doubles. Behind this gap, all phrases cost the same.
+_GAP = bytes(1 << 17)
 _COMPRESSION = {
-    "strategy": zstandard.STRATEGY_LAZY2,
-    "min_match": 4,
-    "search_log": 4,
-    "hash_log": 15,
-    "chain_log": 15,
-    "window_log": 17,
+    "strategy": zstandard.STRATEGY_GREEDY,
+    "min_match": 6,
+    "search_log": 6,
+    "hash_log": 19,
+    "chain_log": 20,
+    "window_log": 21,
     "write_dict_id": False,
 }
-_DICTIONARY_BYTES = 1 << 16
-_TRAINING_LINES, _WINDOWS_PER_LINE = 4_000, 16
-# A beginning of this many bytes is toxic if being 45 times commoner in toxic text explains its
-# counts better, by 10 nats, than being equally common.
-_STEM_BYTES, _ENRICHMENT, _EVIDENCE = range(4, 11), 45, 10
-_CANDIDATE_THRESHOLDS = range(1, 8)
+# Calibration picks among these in how many contexts a phrase must stand to enter the toxic dictionary.
+_MIN_CONTEXTS = (1, 4, 16, 64)
 _N_FOLDS = 4
-_RIDGE, _NEWTON_STEPS = 0.05, 25
-
-
-@dataclass(frozen=True)
-class _Windows:
-    """The windows of some texts, as numbers in a list of the distinct ones."""
-
-    distinct: pa.Array
-    codes: Ragged
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> "_Windows":
-        parts, counts = [pa.array([b""])], [np.zeros(0, np.int64)]
-        for rows in portions(byte_lengths(texts), PORTION_BYTES):
-            own = Ragged.from_binary(pc.utf8_lower(texts[rows]))
-            is_letter = (own.values - np.uint8(ord("a")) < 26) | (own.values >= 0x80)
-            is_bound = np.diff(is_letter, prepend=False, append=False)
-            is_bound[own.offsets] = True
-            runs = np.flatnonzero(is_bound)
-            run, skipped, lengths = cut(np.diff(runs) * is_letter[runs[:-1]], _MAX_WINDOW_BYTES)
-            parts.append(Ragged(own.values[is_letter], offsets_of(lengths)).to_binary())
-            counts.append(np.diff(np.searchsorted(runs[run] + skipped, own.offsets)))
-        encoded = pa.chunked_array(parts).dictionary_encode().combine_chunks()
-        return cls(encoded.dictionary, Ragged(encoded.indices.to_numpy()[1:], offsets_of(np.concatenate(counts))))
-
-    @cached_property
-    def stems(self) -> list[np.ndarray]:
-        """For each length of beginning, a number that the windows with the same beginning share."""
-        ended = pc.binary_join_element_wise(self.distinct, pa.scalar(b" "), pa.scalar(b""))
-        return [pc.binary_slice(ended, 0, n_bytes).dictionary_encode().indices.to_numpy() for n_bytes in _STEM_BYTES]
-
-    def context_counts(self, is_chosen: np.ndarray) -> np.ndarray:
-        """Between how many different neighbours each window stands in some texts; near copies add next to none."""
-        codes = self.codes.values[np.repeat(is_chosen, self.codes.lengths)].astype(np.uint64)
-        neighbours = mix(mix(np.roll(codes, 1)) + np.roll(codes, -1))
-        contexts = np.sort(codes << np.uint64(32) | neighbours >> np.uint64(32))
-        return np.bincount(contexts[run_offsets(contexts)[:-1]].view(np.int64) >> 32, minlength=len(self.distinct))
+_RIDGE, _NEWTON_STEPS = 0.5, 25
 
 
 @dataclass(frozen=True)
 class Dictionaries:
-    """The two trained zstandard dictionaries."""
+    """The content of the two zstandard dictionaries."""
 
     toxic: bytes
     ordinary: bytes
 
-    def savings(self, windows: pa.Array) -> np.ndarray:
-        """By how many bytes each window comes out shorter with the toxic dictionary than with the ordinary one."""
-        toxic, ordinary = _compressor(self.toxic).compress, _compressor(self.ordinary).compress
-        parts = (windows[rows].to_pylist() for rows in portions(byte_lengths(windows), PORTION_BYTES // 16))
-        framed = (b" %b %b" % (window, _FILLER) for part in parts for window in part)
-        return np.fromiter((len(ordinary(data)) - len(toxic(data)) for data in framed), np.int8)
+    def compressors(self) -> tuple[zstandard.ZstdCompressor, zstandard.ZstdCompressor]:
+        """One that knows the toxic phrases besides the ordinary ones, and one that has a blank in their place."""
+        return _compressor(self.ordinary + self.toxic), _compressor(self.ordinary + bytes(len(self.toxic)))
 
-    def hits(self, windows: _Windows, thresholds: Sequence[int]) -> np.ndarray:
-        """For each text (row), the number of its windows that save at least each threshold (column)."""
-        saved = self.savings(windows.distinct)[windows.codes.values]
-        hits_before = [np.searchsorted(np.flatnonzero(saved >= least), windows.codes.offsets) for least in thresholds]
-        return np.diff(hits_before).T
+    def hits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """For each text (row) how many windows save at least each of `THRESHOLDS` (column), and how many it has."""
+        compressors = self.compressors()
+        hits, n_windows = np.zeros((len(texts), len(THRESHOLDS))), np.zeros(len(texts))
+        for rows, words, n_words in _words(texts):
+            text, _, lengths = cut(n_words, WINDOW_WORDS)
+            windows = _framed(words, lengths, FILLER).to_pylist()
+            toxic, ordinary = (np.fromiter(map(len, map(own.compress, windows)), int) for own in compressors)
+            counts = [np.bincount(text, ordinary - toxic >= least, len(n_words)) for least in THRESHOLDS]
+            hits[rows], n_windows[rows] = np.column_stack(counts), np.bincount(text, minlength=len(n_words))
+        return hits, n_windows
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Dictionaries, the savings that make a weak and a strong hit, and the weights of the logistic curve."""
+    """Dictionaries, each class's hits per window at each threshold, and the weights of the logistic curve."""
 
     dictionaries: Dictionaries | None = None
-    thresholds: tuple[int, ...] = ()
+    rates: np.ndarray | None = None
     weights: tuple[float, ...] = ()
 
     def score(self, text: Column) -> Column:
@@ -125,46 +94,82 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            windows = _Windows.of(texts)
-            features = _features(self.dictionaries.hits(windows, self.thresholds), windows.codes.lengths)
-            return pa.array(_logistic(features @ self.weights))
+            return pa.array(_logistic(_features(*self.dictionaries.hits(texts), self.rates) @ self.weights))
 
         return toxicity(text)
 
 
+class _Phrases:
+    """The runs of up to four words in one class's texts, and between how many different neighbours each stands.
+
+    Counting contexts rather than occurrences keeps near copies from filling a dictionary.
+    """
+
+    def __init__(self, texts: pa.Array, folds: np.ndarray) -> None:
+        _, parts, sizes = zip(*_words(texts))
+        self._words, fold_at = pa.concat_arrays(parts), np.repeat(folds.astype(np.int8), np.concatenate(sizes))
+        codes = self._words.dictionary_encode().indices.to_numpy().astype(np.uint64) + np.uint64(1)
+        hashes, found = np.zeros_like(codes), []
+        for length in range(1, _PHRASE_WORDS + 1):
+            hashes = mix(hashes + np.roll(codes, 1 - length))
+            contexts = mix(hashes + np.roll(codes, 1)) + np.roll(codes, -length)
+            places = np.unique(contexts[: max(0, len(codes) - length + 1)], return_index=True)[1]
+            _, firsts, phrase, totals = np.unique(hashes[places], True, True, True)
+            recurs = totals >= min(length, 2)
+            counts = [np.bincount(phrase, fold_at[places] == fold)[recurs] for fold in range(_N_FOLDS)]
+            found.append((places[firsts[recurs]], np.full(recurs.sum(), length), np.column_stack(counts)))
+        self._starts, self._lengths, self._counts = map(np.concatenate, zip(*found))
+
+    def dictionary(self, n_bytes: int, min_contexts: int, unseen_fold: int | None) -> bytes:
+        """The commonest phrases outside one fold, the very commonest last. Each further word halves a count."""
+        counts = self._counts[:, np.arange(_N_FOLDS) != unseen_fold].sum(axis=1)
+        ranked = np.argsort(counts / 2.0**self._lengths, kind="stable")
+        chosen = ranked[counts[ranked] >= min_contexts][-n_bytes // 4 :]
+        words = self._words.take(ranges(self._starts[chosen], self._lengths[chosen]))
+        return b"".join(_framed(words, self._lengths[chosen], b"\n").to_pylist())[-n_bytes:]
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = 4_000, max_bytes: int = 8 << 20) -> ToxicityModel:
     """Learn from the documents that `labels` (`doc_id`, `toxic`) marks with 0 or 1.
 
     Of each class it takes a random sample of whole, distinct texts: at most `max_texts`, and `max_bytes`
-    in all. Where labels of one document or of equal texts disagree the majority counts, and toxic on a
-    tie. Nothing is learned if a class is missing or no window tells the classes apart.
+    in all. Every word of that sample counts. Where labels of one document or of equal texts disagree
+    the majority counts, and toxic on a tie. Nothing is learned only if the sample lacks a class.
     """
     texts, is_toxic, weights = _labelled_sample(docs, labels, max_texts, max_bytes)
-    windows = _Windows.of(texts)
-    dictionaries = _train(windows, is_toxic, ~is_toxic)
-    if dictionaries is None:
+    if is_toxic.all() or not is_toxic.any():
         return ToxicityModel()
+    folds, classes = np.arange(len(texts)) % _N_FOLDS, (is_toxic, ~is_toxic)
+    toxic, ordinary = (cache(_Phrases(texts.filter(own), folds[own]).dictionary) for own in classes)
+
+    def trained(min_contexts: int, unseen: int | None = None) -> Dictionaries:
+        return Dictionaries(toxic(_TOXIC_BYTES, min_contexts, unseen), ordinary(_ORDINARY_BYTES, 1, unseen))
 
-    hits = np.zeros((len(texts), len(_CANDIDATE_THRESHOLDS)))
-    for fold in range(_N_FOLDS):
-        is_unseen = np.arange(len(texts)) % _N_FOLDS == fold
-        if trial := _train(windows, is_toxic & ~is_unseen, ~is_toxic & ~is_unseen):
-            hits[is_unseen] = trial.hits(_Windows.of(texts.filter(is_unseen)), _CANDIDATE_THRESHOLDS)
-    curves = (
-        (*_fit_curve(_features(hits[:, pair], windows.codes.lengths), is_toxic, weights), pair)
-        for pair in combinations(range(len(_CANDIDATE_THRESHOLDS)), 2)
-    )
-    _, curve, pair = min(curves)
-    return ToxicityModel(dictionaries, tuple(_CANDIDATE_THRESHOLDS[at] for at in pair), curve)
+    @cache
+    def unseen_hits(dictionaries: Dictionaries, fold: int) -> tuple[np.ndarray, np.ndarray]:
+        return dictionaries.hits(texts.filter(folds == fold))
+
+    def calibrated(min_contexts: int) -> tuple[float, ToxicityModel]:
+        hits, n_windows = np.zeros((len(texts), len(THRESHOLDS))), np.zeros(len(texts))
+        for fold in range(_N_FOLDS):
+            hits[folds == fold], n_windows[folds == fold] = unseen_hits(trained(min_contexts, fold), fold)
+        rates = np.array([(hits[own].sum(axis=0) + 1) / (n_windows[own].sum() + 1) for own in classes])
+        loss, curve = _fit_curve(_features(hits, n_windows, rates), is_toxic, weights)
+        return loss, ToxicityModel(trained(min_contexts), rates, curve)
+
+    return min(map(calibrated, _MIN_CONTEXTS), key=lambda trial: trial[0])[1]
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Every row, repeated ones too, with the `score` of its text, which replaces a column of that name."""
+    """Every row, repeated ones too, with the `score` of its text, which replaces a column of that name.
+
+    Every window of a text counts, however long it is. A null text is empty, and an empty table stays empty.
+    """
     return spread(docs).withColumn("score", model.score(text_or_empty()))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, toxic_score: float = TOXIC_SCORE) -> DataFrame:
-    """The rows, unchanged, that score below `toxic_score`."""
+    """The rows, unchanged, that `score_documents` scores below `toxic_score`."""
     return spread(docs).where(model.score(text_or_empty()) < toxic_score)
 
 
@@ -195,34 +200,36 @@ def _labelled_sample(
     return sample["text"].combine_chunks(), classes, weights
 
 
-def _train(windows: _Windows, toxic_texts: np.ndarray, ordinary_texts: np.ndarray) -> Dictionaries | None:
-    toxic, ordinary = windows.context_counts(toxic_texts), windows.context_counts(ordinary_texts)
-    toxic_share = toxic.sum() / max(toxic.sum() + ordinary.sum(), 1)
-    evidence = toxic * np.log(_ENRICHMENT) - (toxic + ordinary) * np.log1p((_ENRICHMENT - 1) * toxic_share)
-    is_telling = np.logical_or.reduce([np.bincount(stems, evidence)[stems] >= _EVIDENCE for stems in windows.stems])
-    counts = toxic * is_telling, ordinary * ~is_telling
-    if not all(map(np.any, counts)):
-        return None
-    return Dictionaries(*(_train_dictionary(windows.distinct, own) for own in counts))
+def _words(texts: pa.Array) -> Iterator[tuple[slice, pa.Array, np.ndarray]]:
+    """Portion by portion: its rows, their runs of letters in lower case, and how many of those each row has."""
+    for rows in portions(byte_lengths(texts), PORTION_BYTES):
+        own = Ragged.from_binary(pc.utf8_lower(texts[rows]))
+        is_letter = (own.values - np.uint8(ord("a")) < 26) | (own.values >= 0x80)
+        is_bound = np.diff(is_letter, prepend=False, append=False)
+        is_bound[own.offsets] = True
+        runs = np.flatnonzero(is_bound)
+        run, skipped, lengths = cut(np.diff(runs) * is_letter[runs[:-1]], MAX_WORD_BYTES)
+        n_words = np.diff(np.searchsorted(runs[run] + skipped, own.offsets))
+        yield rows, Ragged(own.values[is_letter], offsets_of(lengths)).to_binary(), n_words
 
 
-def _train_dictionary(distinct: pa.Array, counts: np.ndarray) -> bytes:
-    """A dictionary for windows with these counts, which the trainer sees as lines in random order."""
-    shuffled = np.random.default_rng(0).permutation(np.repeat(np.arange(len(counts)), counts))
-    drawn = np.resize(shuffled, (_TRAINING_LINES, _WINDOWS_PER_LINE))
-    lines = [b" %b " % b" ".join(distinct.take(codes).to_pylist()) for codes in drawn]
-    return zstandard.train_dictionary(_DICTIONARY_BYTES, lines, k=32, d=6, f=18).as_bytes()
+def _framed(words: pa.Array, lengths: np.ndarray, ending: bytes) -> pa.Array:
+    """Consecutive runs of these numbers of words, with a space around each word and then the ending."""
+    runs = pc.binary_join(pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), words), b" ")
+    return pc.binary_join_element_wise(b"", runs, ending, b" ")
 
 
-def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
+def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     parameters = zstandard.ZstdCompressionParameters(**_COMPRESSION)
-    loaded = zstandard.ZstdCompressionDict(dictionary)
+    loaded = zstandard.ZstdCompressionDict(content + _GAP, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     loaded.precompute_compress(compression_params=parameters)
     return zstandard.ZstdCompressor(dict_data=loaded, compression_params=parameters)
 
 
-def _features(hits: np.ndarray, n_windows: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(hits)), np.log1p(hits), np.log1p(n_windows / 100)])
+def _features(hits: np.ndarray, n_windows: np.ndarray, rates: np.ndarray) -> np.ndarray:
+    """Ratios of found to expected hits, which keep their meaning in texts far longer than the labelled ones."""
+    ratios = [np.log1p(hits) - np.log1p(np.outer(n_windows, own)) for own in rates]
+    return np.column_stack([np.ones(len(hits)), *ratios])
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:

@@ -1,10 +1,12 @@
+import math
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from newsloom.llm import queries
+from newsloom.llm import queries, toxicity
 from newsloom.llm.toxicity import drop_toxic, fit_toxicity, score_documents
 from tests.helpers import records, stored, table, tuples
 from tests.llm.corpora import ODD_ROWS, documents, prose
@@ -32,9 +34,46 @@ def model(spark, corpus):
     return fit_toxicity(corpus, table(spark, LABELS, *((at, int(at % 5 == 0)) for at in range(200)), *odd_labels))
 
 
+def score_by_hand(text, model):
+    runs = re.findall(rb"[a-z\x80-\xff]{1,24}", "".join(map(str.lower, text or "")).encode())
+    windows = [b" %b %b" % (b" ".join(runs[at : at + 8]), toxicity.FILLER) for at in range(0, len(runs), 8)]
+    toxic, ordinary = model.dictionaries.compressors()
+    savings = [len(ordinary.compress(window)) - len(toxic.compress(window)) for window in windows]
+    ratios = [
+        math.log((1 + sum(saved >= least for saved in savings)) / (1 + rate * len(windows)))
+        for rates in model.rates
+        for least, rate in enumerate(rates, 1)
+    ]
+    return 1 / (1 + math.exp(-np.dot([1, *ratios], model.weights)))
+
+
 def test_insults_compress_better_with_the_toxic_dictionary(model):
-    assert model.dictionaries.savings(pa.array([word.encode() for word in INSULTS])).min() >= model.thresholds[0]
-    assert model.dictionaries.savings(pa.array(prose(900, 300).encode().split())).max() < model.thresholds[0]
+    hits, _ = model.dictionaries.hits(pa.array([*INSULTS, prose(900, 300)]))
+    assert hits[:, toxicity.THRESHOLDS.index(6)].tolist() == [1, 1, 1, 0]
+
+
+def test_every_score_equals_compressing_window_by_window(spark, model):
+    texts = dict(enumerate([*(text for _, text in ODD_ROWS), *(insulting(900 + at, 7 * at) for at in range(20))]))
+    scores = dict(tuples(score_documents(documents(spark, texts), model), "doc_id", "score"))
+    assert scores == pytest.approx({at: score_by_hand(text, model) for at, text in texts.items()}, rel=1e-9)
+
+
+def test_a_toxic_phrase_of_ordinary_words_is_caught_but_not_its_words(spark):
+    vocabulary = sorted(set(prose(0, 200).split()))
+    phrase = [word for word in vocabulary if len(word) > 3][::30][:4]
+
+    def text(seed):
+        # Both classes have the four words equally often; only toxic texts have them in a row.
+        rng = random.Random(seed)
+        words = rng.choices(vocabulary, k=80)
+        for part in (phrase if seed % 5 else [" ".join(phrase)]) * 4:
+            words.insert(rng.randint(0, len(words)), part)
+        return " ".join(words)
+
+    docs = documents(spark, {at: text(at) for at in range(1_200)})
+    fitted = fit_toxicity(docs, table(spark, LABELS, *((at, int(at % 5 == 0)) for at in range(1_000))))
+    is_clean = [at % 5 > 0 for (at,) in tuples(drop_toxic(docs.where("doc_id >= 1000"), fitted), "doc_id")]
+    assert is_clean.count(True) >= 0.98 * 160 and is_clean.count(False) <= 0.1 * 40
 
 
 def test_unseen_texts_are_told_apart_to_their_very_end(spark, model):
@@ -56,17 +95,24 @@ def test_every_odd_row_gets_a_low_score_and_stays(odd_docs, no_docs, model):
     assert score_documents(no_docs, model).isEmpty()
 
 
-@pytest.mark.parametrize("labels", [[], [(3, 0)], [(3, 1)], [(4, 1), (7, 0), (8, 1)]])
-def test_without_evidence_nothing_is_toxic(spark, odd_docs, labels):
+@pytest.mark.parametrize("labels", [[], [(3, 0)], [(3, 1)]])
+def test_without_both_classes_nothing_is_toxic(spark, odd_docs, labels):
     unlearned = fit_toxicity(odd_docs, table(spark, LABELS, *labels))
     assert set(tuples(score_documents(odd_docs, unlearned), "score")) == {(0.0,)}
 
 
+@pytest.mark.parametrize("labels", [[(4, 1), (7, 0), (8, 1)], [(4, 1), (9, 0)]])
+def test_any_labels_of_both_classes_give_a_calibrated_model(spark, odd_docs, labels):
+    fitted = fit_toxicity(odd_docs, table(spark, LABELS, *labels))
+    assert all(0 < score < 1 for (score,) in tuples(score_documents(odd_docs, fitted), "score"))
+
+
 def test_the_sample_keeps_to_its_bounds(spark, corpus, no_docs):
     labels = table(spark, LABELS, *((at, int(at % 5 == 0)) for at in range(200)))
-    assert fit_toxicity(corpus, labels, max_texts=30).dictionaries is not None
-    assert fit_toxicity(corpus, labels, max_texts=1).dictionaries is None
-    assert fit_toxicity(corpus, labels, max_bytes=200).dictionaries is None
+    _, is_toxic, weights = toxicity._labelled_sample(corpus, labels, max_texts=30, max_bytes=10**6)
+    assert is_toxic.sum() == (~is_toxic).sum() == 30 and np.average(is_toxic, weights=weights) == pytest.approx(0.2)
+    texts, is_toxic, _ = toxicity._labelled_sample(corpus, labels, max_texts=999, max_bytes=2_000)
+    assert all(1_000 < len("".join(texts.filter(own).to_pylist()).encode()) <= 2_000 for own in (is_toxic, ~is_toxic))
     assert fit_toxicity(no_docs, labels).dictionaries is None
 
 
