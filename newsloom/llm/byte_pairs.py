@@ -8,12 +8,14 @@ everything before the edit still holds.
 
 import base64
 import math
+import re
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from newsloom.llm.tokenizing import encode_by_words, in_long_tasks, word_starts
 from newsloom.models.tokens import tokenizer_path
 
 # The pieces that are encoded separately: contractions, letters, digits, other signs and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|[\s]+(?![^\s])|[\s]+"""
 
 _REMEMBERED_PAIRS = 1 << 17
 
@@ -120,11 +122,12 @@ def encode_documents(docs: DataFrame, ranks: Ranks, with_decoded: bool = False)
     """`doc_id, ids` for every row, and on request `decoded`: the bytes that those ids stand for.
 
     A null or empty text has no ids, and time is linear in a text's length. Rows are encoded one by
-    one whatever their id, so repeated rows repeat; other columns are ignored.
+    one whatever their id, so repeated rows repeat; other columns are ignored, and an empty table stays empty.
     """
+    pattern = _spelled_out_pattern()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text, tokens = _text_encoder(ranks), _token_bytes(ranks)
+        encode_text, tokens = _text_encoder(ranks, pattern), _token_bytes(ranks)
 
         def encode_words(words: pa.StringArray) -> Ragged:
             # The words are sorted, so each is a small edit of the one before.
@@ -158,9 +161,10 @@ def apply_edits(edits: DataFrame, ranks: Ranks) -> DataFrame:
     Only the words that an edit touches are encoded again. A null `start` or `end` means the end of the
     text, so two nulls append, and a null replacement deletes. An edit inside a character fails the job.
     """
+    pattern = _spelled_out_pattern()
 
     def edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text, tokens = _text_encoder(ranks), _token_bytes(ranks)
+        encode_text, tokens = _text_encoder(ranks, pattern), _token_bytes(ranks)
 
         def edited(ids: np.ndarray, start: int | None, end: int | None, replacement: str | None) -> np.ndarray:
             text = _look_up(tokens, ids)
@@ -184,8 +188,23 @@ def apply_edits(edits: DataFrame, ranks: Ranks) -> DataFrame:
     return chosen.mapInArrow(edit, "doc_id long, ids array<int>")
 
 
-def _text_encoder(ranks: Ranks) -> Callable[[str], list[int]]:
-    table, split = PrefixTable(ranks), regex.compile(SPLIT_PATTERN).findall
+def _spelled_out_pattern() -> str:
+    return re.sub(r"\\p\{[LN]\}|\\s", lambda name: _character_ranges(name[0]), _SPLIT_PATTERN)
+
+
+@cache
+def _character_ranges(name: str) -> str:
+    """A character class as tiktoken knows it. Python and its regex packages each follow another Unicode version."""
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    matcher = tiktoken.Encoding(name, pat_str=f"{name}+", mergeable_ranks=single_bytes, special_tokens={})
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    members = np.array(list(map(ord, bytes(matcher.encode_ordinary(everything)).decode())))
+    runs = np.split(members, np.flatnonzero(np.diff(members) > 1) + 1)
+    return "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs)
+
+
+def _text_encoder(ranks: Ranks, pattern: str) -> Callable[[str], list[int]]:
+    table, split = PrefixTable(ranks), re.compile(pattern).findall
 
     def encode(text: str) -> list[int]:
         ids = []

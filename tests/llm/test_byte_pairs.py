@@ -1,21 +1,17 @@
 import random
+import sys
 from hashlib import sha256
+from itertools import batched
 
 import pytest
 import tiktoken
 
 from newsloom.llm import queries
-from newsloom.llm.byte_pairs import (
-    SPLIT_PATTERN,
-    PrefixTable,
-    apply_edits,
-    decode_documents,
-    encode_documents,
-    load_ranks,
-)
+from newsloom.llm.byte_pairs import PrefixTable, apply_edits, decode_documents, encode_documents, load_ranks
 from tests.helpers import records, table, tuples
 from tests.llm.corpora import ODD_ROWS, documents
 
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TRICKY = [*"  \t\n\r\x0b\x1c\x85\xa0\u1680\u180e\u2028\u3000.,'stA1²é\u0301日🙂", " the", "'ll", "ing"]
 
 
@@ -55,6 +51,13 @@ def test_random_texts_are_encoded_as_the_library_does(spark, ranks, library):
     assert tuples(encode_documents(documents(spark, texts), ranks)) == [(at, library(t)) for at, t in texts.items()]
 
 
+def test_every_code_point_is_split_as_the_library_does(spark, ranks, library):
+    characters = map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)])
+    texts = dict(enumerate("".join(f"a{own}'s1{own}2" for own in part) for part in batched(characters, 4_096)))
+    found = dict(tuples(encode_documents(documents(spark, texts).repartition(8), ranks)))
+    assert [at for at, text in texts.items() if found[at] != library(text)] == []
+
+
 def test_every_odd_row_is_encoded_and_decodes_to_itself(odd_docs, no_docs, ranks, library):
     encoded = encode_documents(odd_docs, ranks)
     assert [tuple(row.values()) for row in records(encoded)] == [(at, library(text or "")) for at, text in ODD_ROWS]
