@@ -7,6 +7,10 @@ its prefix instead. The size at which one gives way to the other is chosen by es
 
 Beforehand, equal sets are merged, and shingles that only one document has are dropped, because
 they count towards its size but never towards an overlap. Shingles are compared by 56-bit hashes.
+
+Documents that are made of stock passages share long lists without being similar. Lists with the same
+members are therefore scanned once, long ones in tiles, and a bitmap of each set (Sandes, Teodoro and
+Melo, 2020) bounds a pair's overlap within the scan, so that hopeless pairs never become rows.
 """
 
 import math
@@ -21,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.errors import InvalidInputError
+from newsloom.functions.arrow import matrix_to_lists
 from newsloom.llm.batches import by_size
 from newsloom.llm.components import connected_components, with_component
 from newsloom.llm.corpus import documents_of, one_row_per_id, per_key, stage
@@ -32,6 +37,8 @@ _BYTES_PER_WORD = 6
 # A token is a shingle's key below a few bits that rise by this much when its number of documents doubles.
 _STEPS_PER_DOUBLING = 3
 _SIZE_CLASS_RATIO = 1.1
+_BITMAP_WORDS = 16
+_TILE_SETS = 2_048
 
 
 def shingle_sets(texts: pa.Array, n_words: int) -> Ragged:
@@ -59,8 +66,9 @@ class JaccardJoin:
     """The documents of a corpus, indexed to find those whose shingle sets have a similarity of `threshold` or more.
 
     A null or blank text has an empty set and is linked with nothing. A similarity of exactly the
-    threshold links. Rows without an id are left out, rows that share one count once, and other
-    columns are ignored. `boundary` overrides the choice of the largest size that counts as small.
+    threshold links, and every shingle of a text counts, however long it is. Rows without an id are left
+    out, rows that share one count once, other columns are ignored, and an empty table gives no rows.
+    `boundary` overrides the choice of the largest size that counts as small.
     """
 
     def __init__(
@@ -102,11 +110,12 @@ class JaccardJoin:
         """
         pivot_links = self._verified(self._lists.withColumnRenamed("pivot", "other"))
         to_pivots = connected_components(pivot_links.drop("similarity"))
-        labelled = with_component(self._lists.withColumn("set_id", F.col("own.set_id")), "set_id", to_pivots)
+        labelled = with_component(self._lists, "set_id", to_pivots)
         labelled = labelled.withColumn("own", F.col("own").withField("component", F.col("component_id")))
         hopeful = labelled.where(self._is_enough(F.col("own.reach"), F.col("own.size") + F.col("least_size")))
         hopeful = with_component(hopeful.withColumn("pivot", F.col("pivot.set_id")), "pivot", to_pivots, "main")
-        meetings = self._meetings(hopeful.where(F.col("component_id") != F.col("main")), labelled)
+        apart = hopeful.where(F.col("component_id") != F.col("main")).select("list", "n_sets", "set_id", "own")
+        meetings = self._meetings(stage(apart, "scanning-sets"), labelled)
         others = self._verified(meetings.where(F.col("own.component") != F.col("other.component")))
         components = connected_components(to_pivots.union(others.drop("similarity")))
         return with_component(self.members, "set_id", components).drop("set_id")
@@ -145,7 +154,10 @@ class JaccardJoin:
         may_meet_others = (size * below > self.boundary * above) | (size * above <= too_small * below)
         entries = self._entries(small, self._subset_size).union(self._entries(self._sets.where(may_meet_others), 1))
         summary = [F.max("own").alias("pivot"), F.min("own.size").alias("least_size"), F.count("*").alias("n_sets")]
-        return entries.join(per_key(entries, "list", *summary).where(F.col("n_sets") > 1).drop("n_sets"), "list")
+        summary.append(F.bit_xor(F.xxhash64("own.set_id")).alias("members"))
+        shared = entries.join(per_key(entries, "list", *summary).where(F.col("n_sets") > 1), "list")
+        merged = shared.groupBy(F.col("members").alias("list"), "own.set_id", "least_size", "n_sets")
+        return merged.agg(F.max("own").alias("own"), F.max("pivot").alias("pivot"))
 
     def _entries(self, sets: DataFrame, n_common: int) -> DataFrame:
         """Each subset of this size of each prefix. `reach` bounds the overlap of a pair that starts with it."""
@@ -167,7 +179,26 @@ class JaccardJoin:
         return rows.select("list", F.struct("typicality", "set_id", "size", "reach").alias("own"))
 
     def _meetings(self, probes: DataFrame, lists: DataFrame) -> DataFrame:
-        return probes.select("list", "own").join(lists.select("list", F.col("own").alias("other")), "list")
+        """Each probing set (`own`) with the `other` sets of its list that their bitmaps do not rule out."""
+
+        def with_bitmap(entries: DataFrame) -> DataFrame:
+            return entries.join(self._sets.select("set_id", "n_tokens", "bitmap"), "set_id")
+
+        def tiled(entries: DataFrame, name: str, n_own: str, n_others: str) -> DataFrame:
+            described = F.struct("own.*", "n_tokens", "bitmap").alias(name)
+            block = F.pmod(F.xxhash64("set_id"), F.ceil(F.col(n_own) / _TILE_SETS))
+            other_blocks = F.explode(F.sequence(F.lit(0), F.ceil(F.col(n_others) / _TILE_SETS) - 1))
+            return entries.select("list", described, block.alias(f"of_{n_own}"), other_blocks.alias(f"of_{n_others}"))
+
+        scanned = stage(probes.groupBy("list").agg(F.count("*").alias("n_probes")), "scanned-lists")
+        own = tiled(with_bitmap(probes.join(scanned, "list")), "own", "n_probes", "n_sets")
+        other = tiled(with_bitmap(lists.join(scanned, "list")), "other", "n_sets", "n_probes")
+        words = [[F.col(f"{side}.bitmap")[at] for side in ("own", "other")] for at in range(_BITMAP_WORDS)]
+        # Every bit in which the bitmaps differ stands for a token that only one of the sets has.
+        n_apart = sum(F.bit_count(left.bitwiseXOR(right)) for left, right in words)
+        most_shared = F.shiftright(F.col("own.n_tokens") + F.col("other.n_tokens") - n_apart, 1)
+        met = own.join(other, ["list", "of_n_probes", "of_n_sets"])
+        return met.where(self._is_enough(most_shared, F.col("own.size") + F.col("other.size")))
 
     def _verified(self, meetings: DataFrame) -> DataFrame:
         """The pairs of `own` and `other` sets that are linked, by their exact overlap."""
@@ -213,7 +244,7 @@ def _members(documents: DataFrame, n_words: int) -> DataFrame:
 
 
 def _shared_tokens(documents: DataFrame, n_words: int) -> DataFrame:
-    """Each document's shingles that others have too, from the rarest to the commonest."""
+    """Each document's shingles that others have too, the rarest first, and a `bitmap` in which each flips a bit."""
 
     def postings(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         sets = shingle_sets(batch["text"], n_words)
@@ -224,6 +255,11 @@ def _shared_tokens(documents: DataFrame, n_words: int) -> DataFrame:
         sets = Ragged((_STEPS_PER_DOUBLING * np.log2(counts)).astype(np.int64) << KEY_BITS | keys, run_offsets(doc_ids))
         for tokens in sets:
             tokens.sort()
-        return pa.table({"set_id": doc_ids[sets.offsets[:-1]], "tokens": sets.to_lists()})
-
-    return shared_records(documents, postings, _BYTES_PER_WORD, to_sets, "set_id long, tokens array<long>")
+        bitmaps = np.zeros((len(sets), _BITMAP_WORDS), np.int64)
+        words = np.repeat(np.arange(len(sets)) * _BITMAP_WORDS, sets.lengths) + (keys >> 6) % _BITMAP_WORDS
+        np.bitwise_xor.at(bitmaps.reshape(-1), words, 1 << (keys & 63))
+        listed = {"set_id": doc_ids[sets.offsets[:-1]], "tokens": sets.to_lists()}
+        return pa.table(listed | {"n_tokens": sets.lengths, "bitmap": matrix_to_lists(bitmaps)})
+
+    schema = "set_id long, tokens array<long>, n_tokens long, bitmap array<long>"
+    return shared_records(documents, postings, _BYTES_PER_WORD, to_sets, schema)

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from newsloom.llm import queries, shared_keys
+from newsloom.llm import jaccard_join, queries, shared_keys
 from newsloom.llm.jaccard_join import JaccardJoin, drop_near_duplicates
 from tests.helpers import tuples
 from tests.llm.corpora import ODD_TEXTS, components_by_search, documents, prose
@@ -40,7 +40,8 @@ def drifting_copies(seed):
 @pytest.mark.parametrize(
     ("threshold", "subset_size", "boundary"), [("0.75", 2, 0), ("0.75", 2, 16), ("0.75", 2, 999), ("0.4", 3, 12)]
 )
-def test_every_boundary_finds_exactly_the_links(spark, threshold, subset_size, boundary):
+def test_every_boundary_finds_exactly_the_links(spark, threshold, subset_size, boundary, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_TILE_SETS", 5)
     texts = drifting_copies(boundary)
     links, components = by_brute_force(texts, 3, threshold)
     join = JaccardJoin(documents(spark, texts), 3, float(threshold), subset_size, boundary)
@@ -63,6 +64,16 @@ def test_mass_copies_and_a_common_passage_match_brute_force(spark, without_broad
     assert tuples(join.components()) == by_brute_force(texts)[1]
 
 
+def test_documents_of_stock_passages_make_few_candidate_rows(spark, monkeypatch):
+    rng, passages, met = random.Random(0), [prose(seed, 50) for seed in range(40)], []
+    scan = JaccardJoin._meetings
+    monkeypatch.setattr(JaccardJoin, "_meetings", lambda *given: met.append(scan(*given)) or met[-1])
+    texts = {at: " ".join(rng.sample(passages, 8)) for at in range(500)}
+    texts |= {500 + at: f"{texts[at]} {passages[at]}" for at in range(20)}
+    assert tuples(JaccardJoin(documents(spark, texts)).components()) == by_brute_force(texts)[1]
+    assert 0 < met[0].where("own.set_id != other.set_id").count() < 2 * len(texts)
+
+
 def test_a_similarity_of_exactly_the_threshold_links_and_only_ascii_is_folded(spark):
     texts = {1: "a b c d e f g h", 2: "A\tB  c\nd e f g", 3: "b c d e f g h x"}
     texts |= {4: "é ok", 5: "É ok", 6: "é OK", 7: "é\xa0ok"}
