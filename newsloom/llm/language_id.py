@@ -36,8 +36,6 @@ MAX_ORDER = 6
 _SPAN_BYTES = 1 << 21
 _ROOT = 1
 _FOLDS = 5
-# Fewer texts than this say too little about a language to reject another text that is declared in it.
-_MIN_TEXTS = 10
 # About the cost of two unseen bytes, which must not decide the fate of a short text.
 _SPARE_BITS = 32
 
@@ -237,7 +235,11 @@ def fit_languages(docs: DataFrame, order: int = 3, max_nodes: int = 1_000_000) -
 
 
 def identify_languages(docs: DataFrame, models: Models) -> DataFrame:
-    """Every row with `lang_pred`, `score` and `bits` for its whole `text`, replacing columns of those names."""
+    """Every row with `lang_pred`, `score` and `bits` for its whole `text`, replacing columns of those names.
+
+    Repeated rows repeat, and an empty table stays empty. A text is `und` if it is null or has no letter;
+    letters are those of the JVM's Unicode version, which is 13 for Java 17.
+    """
     return models.with_best(docs.drop("lang_pred", "score", "bits")).select("row.*", "best.*")
 
 
@@ -261,17 +263,15 @@ def drop_unidentified(
     """Like `keep_identified`, with the languages learned from the `lang` of these same rows.
 
     Texts fall into folds by their hash, and each fold is coded by the trees of all others, so neither
-    a text nor its exact copies vouch for it. It may cost `max_ratio` times what is usual in its best
-    language, at most 8 bits a byte, plus a few spare bits. A language with too few texts to spare a
-    fold is learned from all of them, and its rows stay if they have a letter.
+    a text nor its exact copies vouch for it. Every text may cost `max_ratio` times what is usual in its
+    declared or its best language, at most 8 bits a byte, plus a few spare bits. The small tree of a scarce
+    language is the cheapest for any junk, so a language that a text did not declare allows it no more than
+    the whole corpus would. Repeated rows stay or go together, and an empty table stays empty.
     """
-    known, fold = _labelled(docs), F.pmod(F.xxhash64(text_or_empty()), F.lit(_FOLDS))
-    sizes = known.groupBy("lang", fold).agg(F.count_distinct(F.xxhash64("text")).alias("n"))
-    spared = dict(collect_small(sizes.groupBy("lang").agg(F.sum("n") - F.max("n")), "languages", MAX_LANGUAGES))
-    if not spared:
+    fold = F.pmod(F.xxhash64(text_or_empty()), F.lit(_FOLDS))
+    names, counts = _count_languages(_labelled(docs).where(_has_letter(F.col("text"))), order, fold)
+    if not names:
         return docs.where(_has_letter(text_or_empty()))
-    is_scarce = F.col("lang").isin([name for name, n_texts in spared.items() if n_texts < _MIN_TEXTS])
-    names, counts = _count_languages(known, order, F.when(is_scarce, _FOLDS).otherwise(fold))
 
     def held_out(own: int) -> DataFrame:
         others = counts.where(F.col("fold") != own).groupBy("language", "node").agg(F.sum("n").alias("n"))
@@ -280,23 +280,23 @@ def drop_unidentified(
     text = F.col("row.text").cast("string")
     about = {"lang": F.col("row.lang").cast("string"), "hash": F.xxhash64(text), "size": F.octet_length(text)}
     scored = stage(reduce(DataFrame.union, map(held_out, range(_FOLDS))).withColumns(about), "held-out-scores")
-    rates = _usual_bits_per_byte(scored.where(~is_scarce))
-    # The small tree of a scarce language is the cheapest for any junk, so there the declared language sets the limit.
-    usual = F.coalesce(*(lookup(name, rates, "double") for name in ("best.lang_pred", "lang")))
+    rates = dict.fromkeys([None, *names], 8.0) | _usual_bits_per_byte(scored)
+    overall = F.lit(rates.pop(None))
+    usual = F.greatest(lookup("lang", rates, "double"), F.least(lookup("best.lang_pred", rates, "double"), overall))
     limit = F.least(max_ratio * usual, F.lit(8.0)) * F.col("size") + _SPARE_BITS
-    fits = (F.col("best.score") >= min_score) & (F.col("best.bits") <= limit)
-    return scored.where(F.col("best.bits").isNotNull() & (fits | is_scarce)).select("row.*")
+    return scored.where((F.col("best.score") >= min_score) & (F.col("best.bits") <= limit)).select("row.*")
 
 
-def _usual_bits_per_byte(scored: DataFrame) -> dict[str, float]:
-    """Each language's upper quartile over the distinct texts that were both declared and found to be in it.
+def _usual_bits_per_byte(scored: DataFrame) -> dict[str | None, float]:
+    """Per language, and under None overall, the upper quartile of the distinct texts found to be as declared.
 
     It stays among the clean texts while under a quarter are junk and under three quarters near copies.
     """
-    confirmed = scored.where(F.col("best.lang_pred") == F.col("lang")).groupBy("lang", "hash")
+    confirmed = scored.where((F.col("best.lang_pred") == F.col("lang")) & F.col("best.bits").isNotNull())
     # Rounding leaves the exact percentile few distinct values to hold.
-    rates = confirmed.agg(F.round(F.min(F.col("best.bits") / F.col("size")), 2).alias("rate"))
-    return dict(collect_small(rates.groupBy("lang").agg(F.percentile("rate", 0.75)), "languages", MAX_LANGUAGES))
+    rate = F.round(F.min(F.col("best.bits") / F.col("size")), 2).alias("rate")
+    rates = confirmed.groupBy("lang", "hash").agg(rate).rollup("lang").agg(F.percentile("rate", 0.75))
+    return dict(collect_small(rates, "languages", MAX_LANGUAGES + 1))
 
 
 def _labelled(docs: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ from newsloom.llm import language_id
 from newsloom.llm.corpus import stage
 from newsloom.llm.queries import table as read
 from tests.helpers import stored, table, tuples
-from tests.llm.corpora import prose
+from tests.llm.corpora import CLASHING, ODD_ROWS, prose
 from tests.llm.test_jaccard_join import by_brute_force
 from tests.llm.test_repeats import spans_by_brute_force
+from tests.llm.test_toxicity import insulting
 
 LABELLED = "doc_id long, text string, lang string"
 
@@ -72,3 +73,23 @@ def test_clean_texts_stay_whatever_they_declare(spark, foreign_texts, max_nodes)
     unfit = [(text, lang) for text in [*foreign_texts, None, "123"] for lang in ("xa", None)] + [("456", "xc")]
     docs = table(spark, LABELLED, *[(at, *row) for at, row in enumerate(clean + unfit)])
     assert tuples(language_id.drop_unidentified(docs, max_nodes=max_nodes)) == tuples(docs)[: len(clean)]
+
+
+@pytest.mark.parametrize("n_texts", [3, 5, 30])
+def test_junk_goes_whatever_the_size_of_the_language_that_it_declares(spark, foreign_texts, n_texts):
+    # Two made-up languages.
+    clean = [(prose(seed, 80), "xa") for seed in range(40)]
+    clean += [(prose(seed, 80, ("sch", "ung", "ä", "ta", "er")), "xb") for seed in range(n_texts)]
+    docs = table(spark, LABELLED, *[(at, *row) for at, row in enumerate([*clean, (foreign_texts[1], "xb")])])
+    assert tuples(language_id.drop_unidentified(docs)) == tuples(docs)[:-1]
+
+
+def test_odd_rows_pass_through_stages_that_have_learned_something(spark, vocabularies, tmp_path):
+    plain = [(100 + at, (prose if at % 5 else insulting)(100 + at, 120)) for at in range(100)]
+    schema = f"{LABELLED}, source string, n_chars long" + "".join(f", `{name}` string" for name in CLASHING)
+    docs = table(spark, schema, *[(*row, "xa", None, None, *["x"] * len(CLASHING)) for row in ODD_ROWS + plain])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [*((at, int(at % 5 == 0)) for at, _ in plain), (4, 0), (7, 0), (7, 0), (None, 1), (8, None)]
+    table(spark, "doc_id long, toxic int", *labels).write.parquet(f"{tmp_path}/labels.parquet")
+    packed = {doc_id for (doc_id,) in tuples(corpus_pipeline.run(spark, str(tmp_path)), "doc_id")}
+    assert packed == {3, 2**62 + 1, *(at for at, _ in plain if at % 5)}
