@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.models.classifier import TERMS, ClassifierTrainer, TextClassifier
+from newsloom.models.classifier import ClassifierTrainer, TextClassifier
 from newsloom.models.storage import load_model, save_model
 from newsloom.operators import keywords, review, training
 from newsloom.operators.cleaning import normalized_article_text
@@ -46,24 +46,15 @@ class LabellingInputs:
         corpus = spread(read_articles(spark, articles, ["title"]))
         return cls(corpus, manual, Taxonomy.read(spark, topics), language_col)
 
-    def training_set(self, keyword_threshold: float = KEYWORD_THRESHOLD) -> DataFrame:
+    def raw_training_set(self, keyword_threshold: float = KEYWORD_THRESHOLD) -> DataFrame:
         """The manual examples plus the articles that their keywords label confidently."""
         labelled = keywords.label_by_own_keywords(self.corpus, self.taxonomy, self.language_col, keyword_threshold)
         weak = training.keyword_examples(labelled, keyword_threshold, self.language_col)
-        return training.training_union(self.manual, weak)
-
-    def store(self, trainer: ClassifierTrainer, keyword_threshold: float) -> tuple[DataFrame, DataFrame]:
-        """The corpus with its keyword scores and terms, and the `training_set`, from one pass over every text."""
-        scored = keywords.keyword_scores(self.corpus, self.taxonomy, self.language_col)
-        terms = trainer.vectorizer.terms(normalized_article_text(scored, self.language_col))
-        writes = [
-            partial(materialize, scored.withColumn(TERMS, terms), "scored-corpus"),
-            partial(trainer.store, training.training_union(self.manual)),
-        ]
-        corpus, manual = run_together(scored.sparkSession, writes)
-        labelled = keywords.keyword_label(corpus, self.taxonomy, keyword_threshold)
-        weak = training.keyword_examples(labelled, keyword_threshold, self.language_col, TERMS)
-        return corpus, manual.unionByName(weak.select(*manual.columns))
+        return training.united_examples(self.manual, weak)
+
+    def training_set(self, keyword_threshold: float = KEYWORD_THRESHOLD) -> DataFrame:
+        """Those examples with their text normalised."""
+        return training.training_union(self.raw_training_set(keyword_threshold))
 
     def predict(self, model: TextClassifier) -> DataFrame:
         """The corpus with a model's `probs`, `prediction` and `confidence`."""
@@ -97,12 +88,11 @@ def label_multilingual(
     review.require_strategy(review_strategy)
     inputs = LabellingInputs.read(spark, articles, manual_labels, topics, language_col)
     trainer = ClassifierTrainer()
-    corpus, examples = inputs.store(trainer, keyword_threshold)
+    examples = trainer.store(inputs.training_set(keyword_threshold))
     model = trainer.fit(examples)
 
     def label() -> DataFrame:
-        decided = _predict_hybrid(corpus, model, inputs.taxonomy, fallback_threshold)
-        labelled = write_table(decided, f"{output}/labelled.parquet")
+        labelled = write_table(_predict_hybrid(inputs, model, fallback_threshold), f"{output}/labelled.parquet")
         agreement = partial(label_agreement, labelled, {KEYWORD: F.equal_null("predicted_label_id", "old_label")})
         report = partial(write_reports, spark, output, {"keyword_agreement": agreement})
         queue = partial(_write_queue, labelled, language_col, review_strategy, review_unclassified, output)
@@ -117,12 +107,11 @@ def label_multilingual(
     return run_together(spark, [label, assess, partial(save_model, spark, model, f"{output}/model.json")])[0]
 
 
-def _predict_hybrid(corpus: DataFrame, model: TextClassifier, taxonomy: Taxonomy, threshold: float) -> DataFrame:
+def _predict_hybrid(inputs: LabellingInputs, model: TextClassifier, threshold: float) -> DataFrame:
     """Model labels with the keyword fallback, and the keywords' own label and confidence as the old ones."""
-    predicted = model.predict(corpus).withColumnsRenamed(
-        {"prediction": "model_label_id", "confidence": "model_confidence"}
-    )
-    by_keywords = keywords.keyword_label(predicted, taxonomy).drop(TERMS, "keyword_hits")
+    names, taxonomy = {"prediction": "model_label_id", "confidence": "model_confidence"}, inputs.taxonomy
+    scored = keywords.keyword_scores(inputs.predict(model).withColumnsRenamed(names), taxonomy, inputs.language_col)
+    by_keywords = keywords.keyword_label(scored, taxonomy).drop("keyword_hits")
     with_old = by_keywords.withColumns({old: F.col(name) for old, name in _OLD_COLUMNS.items()})
     return keywords.keyword_fallback(with_old, taxonomy, threshold)
 

@@ -17,6 +17,7 @@ from newsloom.errors import InvalidInputError
 from newsloom.functions.literals import literal, lookup
 from newsloom.functions.scores import best_position
 from newsloom.models.features import TermMatrix
+from newsloom.models.storage import FittedModel
 from newsloom.plans.sizing import collect_small, small_frame
 from newsloom.plans.staging import cached
 
@@ -53,7 +54,7 @@ def softmax_rows(logits: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class SoftmaxWeights:
+class SoftmaxWeights(FittedModel):
     """A row of coefficients and an intercept for each label that occurred in training."""
 
     labels: Sequence[int]
@@ -64,12 +65,15 @@ class SoftmaxWeights:
         """Each document's class probabilities, in the order of `labels`."""
         return softmax_rows(features.times(self.coefficients) + self.intercepts)
 
+    def likeliest(self, probabilities: Column) -> Column:
+        """The label with the highest probability, the lowest on a tie."""
+        return F.get(literal(list(self.labels), "array<int>"), best_position(probabilities))
+
     def decode(self, frame: DataFrame, probabilities: Column) -> DataFrame:
         """Add `probs`, in the order of `labels`, with the likeliest `prediction` and its `confidence`."""
         probs = F.col("probs")
-        prediction = F.get(literal(list(self.labels), "array<int>"), best_position(probs))
         return frame.withColumn("probs", probabilities).withColumns(
-            {"prediction": prediction, "confidence": F.array_max(probs)}
+            {"prediction": self.likeliest(probs), "confidence": F.array_max(probs)}
         )
 
 

@@ -47,5 +47,6 @@ def _read_document(spark: SparkSession, path: str) -> dict:
 
 def _restore(kind: type, value: object):
     if is_dataclass(kind):
-        return kind(**{field.name: _restore(field.type, value[field.name]) for field in fields(kind)})
+        types = {field.name: field.type for field in fields(kind)}
+        return kind(**{name: _restore(types[name], part) for name, part in value.items()})
     return np.array(value, np.float64) if kind is np.ndarray else value

@@ -71,6 +71,12 @@ def combine_sources(search: DataFrame, feed: DataFrame, as_of: date) -> DataFram
     return first_per_title(unite_sources(search, feed, as_of))
 
 
+def unseen_stories(collected: DataFrame, known: DataFrame) -> DataFrame:
+    """The titled rows of `combine_sources` whose exact title is not among the `known` ones."""
+    titled = collected.where(F.col("title").isNotNull())
+    return titled.join(known.select("title").distinct(), "title", "left_anti").select(*collected.columns)
+
+
 def collection_quarter(collected_at: Column | str) -> Column:
     """The name of the run that collected a row, such as "2024Q3". Names sort in time order."""
     day = utc_date(collected_at)

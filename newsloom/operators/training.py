@@ -42,9 +42,9 @@ def confident_labels(labelled: DataFrame, threshold: float = KEYWORD_THRESHOLD)
 
 
 def keyword_examples(
-    labelled: DataFrame, threshold: float = KEYWORD_THRESHOLD, language_col: str = "language", *kept: str
+    labelled: DataFrame, threshold: float = KEYWORD_THRESHOLD, language_col: str = "language"
 ) -> DataFrame:
-    """Confidently keyword-labelled articles as examples, each with its `keyword_confidence` and `kept` columns."""
+    """Confidently keyword-labelled articles as examples, each with its `keyword_confidence`."""
     return confident_labels(labelled, threshold).select(
         F.lit(KEYWORD).alias("origin"),
         F.col("row_id").alias("example_id"),
@@ -52,15 +52,18 @@ def keyword_examples(
         optional_column(labelled, language_col).alias("language_code"),
         F.col("predicted_label_id").alias("label"),
         F.col("prediction_confidence").alias("keyword_confidence"),
-        *kept,
     )
 
 
-def training_union(manual: DataFrame, weak: DataFrame | None = None, *, normalize: bool = True) -> DataFrame:
+def united_examples(manual: DataFrame, weak: DataFrame | None = None) -> DataFrame:
     """Manual examples with a valid label plus weak ones, at equal weight and without deduplication."""
     examples = manual.where(is_class(F.col("label")))
-    if weak is not None:
-        examples = examples.unionByName(weak, allowMissingColumns=True)
+    return examples if weak is None else examples.unionByName(weak, allowMissingColumns=True)
+
+
+def training_union(manual: DataFrame, weak: DataFrame | None = None, *, normalize: bool = True) -> DataFrame:
+    """`united_examples` with their text ready for a vocabulary: normalised by its language, or just never null."""
+    examples = united_examples(manual, weak)
     text = normalize_text(F.col("text"), F.col("language_code")) if normalize else or_empty("text")
     return examples.withColumn("text", text).drop("language_code")
 

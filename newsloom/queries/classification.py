@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.labels import is_class
 from newsloom.functions.text import or_empty
-from newsloom.jobs import multilingual
+from newsloom.jobs import multilingual, updates
 from newsloom.jobs.english import label_english
 from newsloom.jobs.retraining import retrain_on_reviews
+from newsloom.jobs.terms import shortlist_terms
 from newsloom.models.features import CLASSIFIER_TERMS
 from newsloom.operators import sampling, training
 from newsloom.operators.cleaning import article_text
 from newsloom.plans.staging import work_folder
+from newsloom.queries.collection import RUN_DATE
 from newsloom.sources.catalog import Catalog
 
 MANUAL_CLASS_CAP = 1_000
@@ -57,6 +59,12 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return CLASSIFIER_TERMS.fit(articles, text).term_rows(articles, text)
 
 
+def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten thousand commonest words and word pairs of each corpus and of both, to one part in 500,000."""
+    path, output = Catalog(spark, data_dir).path, work_folder(spark, "frequent-terms")
+    return shortlist_terms(spark, path("regional_articles"), path("world_articles"), output).drop("max_error")
+
+
 def classify_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regional articles labelled by a classifier that was trained on manual labels, saved and loaded."""
     path, output = Catalog(spark, data_dir).path, work_folder(spark, "classified")
@@ -73,6 +81,16 @@ def label_multilingual(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("row_id", "model_label_id", "model_confidence", *_PREDICTION, "prediction_source")
 
 
+def label_new_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collected stories that the regional corpus lacks, labelled by its saved and reloaded classifier."""
+    path, output = Catalog(spark, data_dir).path, work_folder(spark, "new-articles")
+    updates.train_pipeline(spark, **_labelling_paths(spark, data_dir), model=f"{output}/model")
+    inputs = map(path, ("regional_articles", "search_responses", "collector_settings", "topics"))
+    stored = updates.label_new_articles(spark, *inputs, f"{output}/model", output, RUN_DATE, path("feed_fetches"))
+    article = ("source", "payload_id", "position", "title", "year", "language_code")
+    return stored.select(*article, "model_label_id", "model_confidence", *_PREDICTION, "prediction_source")
+
+
 def relabelling_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each regional article's keyword label beside that classifier's, with the first disagreements ranked."""
     paths, output = _labelling_paths(spark, data_dir), work_folder(spark, "relabelling")
