@@ -93,6 +93,18 @@ def start_of_day(day: date) -> Column:
     return F.timestamp_seconds(F.lit(int(datetime.combine(day, time(), UTC).timestamp())))
 
 
+def midnight_of(year: Column, month: Column, day: Column) -> Column:
+    """Midnight UTC of a day that is given by its numbers; null, and no costly exception, if there is none."""
+
+    def checked(parts: Column) -> Column:
+        first = F.make_date(parts[0], parts[1], F.lit(1))
+        instant = F.timestamp_seconds((F.unix_date(first).cast("bigint") + parts[2] - 1) * _SECONDS_PER_DAY)
+        in_month = F.when(parts[2].between(1, F.day(F.last_day(first))), instant)
+        return F.when(parts[0].between(1, 9999) & parts[1].between(1, 12), in_month)
+
+    return bind(F.array(year, month, day), checked)
+
+
 def utc_date(instant: Column | str) -> Column:
     """The calendar day of an instant in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))

@@ -1,12 +1,32 @@
-"""Completing the publication years of a corpus."""
+"""Reading the dates of a corpus as its sources write them, and completing its publication years."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from newsloom.operators import years
+from newsloom.operators import date_formats, years
+from newsloom.operators.cleaning import instant_of
+from newsloom.plans.staging import materialize
 from newsloom.sources.files import Paths
-from newsloom.sources.tables import read_articles, write_reports, write_table
+from newsloom.sources.tables import read_articles, write_observed, write_reports, write_table
+
+
+def learn_date_formats(
+    spark: SparkSession, articles: Paths, output: str, date_col: str = "published_at", induce: bool = False
+) -> DataFrame:
+    """Learn whether each source writes the day or the month first, and read its dates that way.
+
+    Writes the corpus with `published_ts` as `learned_dates.parquet`. The report `date_sources` gives each
+    source's order, votes and unreadable texts, and `date_spellings` its spellings with their counts.
+    `induce` also reads spellings that no list knows, such as 5-Mar-19, where a source uses them steadily.
+    """
+    dated = date_formats.read_learned_dates(read_articles(spark, articles, [date_col]), date_col, induce)
+    stored = write_table(dated, f"{output}/learned_dates.parquet")
+    spellings = materialize(date_formats.date_spellings(stored), "date-spellings")
+    reports = {"date_spellings": lambda: spellings, "date_sources": partial(date_formats.date_sources, spellings)}
+    write_reports(spark, output, reports)
+    return stored
 
 
 def infer_years(
@@ -16,16 +36,22 @@ def infer_years(
     date_col: str = "published_at",
     repair: bool = False,
     more_date_spellings: bool = False,
+    learn_dates: bool = False,
 ) -> DataFrame:
     """Write the corpus with its missing years filled, and report the methods used and the latest years.
 
     With `repair`, implausible stored years are inferred again too. `more_date_spellings` also reads
-    dates such as 2019/03/05 and feed dates that end in EST.
+    dates such as 2019/03/05 and feed dates that end in EST. `learn_dates` reads them as
+    `learn-date-formats --induce` does, and keeps them as `published_ts`.
     """
     corpus = read_articles(spark, articles, [date_col])
+    if learn_dates:
+        learned = date_formats.read_learned_dates(corpus, date_col, induce=True)
+        instant = F.coalesce("published_ts", instant_of(corpus, date_col, more_date_spellings))
+        corpus, date_col = learned.withColumn("published_ts", instant).drop(*date_formats.EVIDENCE), "published_ts"
     trusted = years.TRUSTED_YEARS if repair else None
     completed = years.infer_year(corpus, date_col, trusted=trusted, more_spellings=more_date_spellings)
-    stored = write_table(completed, f"{output}/dated.parquet")
-    reports = {"year_fill": partial(years.year_fill_audit, stored), "latest_years": partial(years.latest_years, stored)}
-    write_reports(spark, output, reports)
+    stored, counts = write_observed(completed, f"{output}/dated.parquet", *years.year_fill_counts())
+    audit, latest = partial(years.with_fill_shares, counts), partial(years.latest_years, stored)
+    write_reports(spark, output, {"year_fill": audit, "latest_years": latest})
     return stored

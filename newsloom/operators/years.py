@@ -104,15 +104,24 @@ def year_evidence_by_source(articles: DataFrame, date_col: str) -> DataFrame:
     )
 
 
-def year_fill_audit(completed: DataFrame) -> DataFrame:
-    """One row on how many years were missing, which method filled them and how many remain."""
+def year_fill_counts() -> list[Column]:
+    """The aggregates over a completed corpus that its audit rests on."""
     method = F.col("year_method")
-    counts = completed.agg(
+    return [
         F.count("*").alias("n_articles"),
         F.count_if(method != "existing").alias("missing_before"),
         *[F.count_if(method == name).alias(f"by_{name}") for name in FILL_METHODS],
         F.count_if(method == "none").alias("missing_after"),
-    )
+    ]
+
+
+def year_fill_audit(completed: DataFrame) -> DataFrame:
+    """One row on how many years were missing, which method filled them and how many remain."""
+    return with_fill_shares(completed.agg(*year_fill_counts()))
+
+
+def with_fill_shares(counts: DataFrame) -> DataFrame:
+    """The audit from a row of `year_fill_counts`, however they were gathered."""
     total, before, after = F.col("n_articles"), F.col("missing_before"), F.col("missing_after")
     return counts.withColumns(
         {

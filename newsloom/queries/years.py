@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.dates import parse_date
+from newsloom.functions.text import or_empty
 from newsloom.jobs import years as jobs
 from newsloom.operators import years
 from newsloom.operators.trends import stack_corpora
@@ -23,6 +24,17 @@ def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_corpora(Catalog(spark, data_dir).each_corpus(parsed))
 
 
+def learn_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every article's date as its source writes them, with that source's votes on day or month first."""
+    path, output = Catalog(spark, data_dir).path, work_folder(spark, "date-formats")
+    runs = [
+        partial(jobs.learn_date_formats, spark, path(table), f"{output}/{name}", date_col)
+        for name, (table, date_col) in CORPORA.items()
+    ]
+    shown = ("row_id", or_empty("source").alias("source"), "day_votes", "month_votes", "date_order", "published_ts")
+    return stack_corpora({name: dated.select(*shown) for name, dated in zip(CORPORA, run_together(spark, runs))})
+
+
 def relative_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year that each article's phrases about time point to."""
 
