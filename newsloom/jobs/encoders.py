@@ -1,6 +1,6 @@
 """Training topic classifiers on top of text encoders, with held-out error analysis, and running them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from newsloom.functions.labels import is_class
 from newsloom.functions.scores import is_finite_vector
 from newsloom.functions.text import TEXT_COLUMNS
+from newsloom.models import windows
 from newsloom.models.head import EMBEDDING_SIZE, train_head
 from newsloom.models.inference import onnx_scorer, score_texts
 from newsloom.models.storage import save_model
-from newsloom.models.tokens import MAX_LENGTH, exceeds_length
+from newsloom.models.tokens import MAX_LENGTH, exceeds_length, subword_ids
 from newsloom.operators import evaluation
 from newsloom.operators.cleaning import article_text
 from newsloom.operators.sampling import SEED, TEST_SHARE, stratified_split
@@ -22,7 +23,7 @@ from newsloom.sources import files
 from newsloom.sources.files import Paths
 from newsloom.sources.lookups import Taxonomy
 from newsloom.sources.schemas import optional_column
-from newsloom.sources.tables import read_articles, read_table, write_reports, write_table
+from newsloom.sources.tables import read_articles, read_table, write_observed, write_reports, write_table
 
 VALIDATION_SHARE = 0.15
 
@@ -80,6 +81,42 @@ def score_articles(
     return write_table(marked, f"{output}/scored.parquet")
 
 
+def score_long_articles(
+    spark: SparkSession,
+    articles: Paths,
+    topics: str,
+    tokenizer: str,
+    output: str,
+    model: Callable[[], windows.WindowScorer] | str | None = None,
+    text_cols: Sequence[str] = TEXT_COLUMNS,
+    windowing: windows.Windowing = windows.Windowing(),
+    batch_size: int = 32,
+    by_word: bool = False,
+) -> DataFrame:
+    """Label whole articles, however long, by the mean logits of overlapping token windows.
+
+    `model` is an encoder that was exported to ONNX, or a loader for any scorer of windows; without one,
+    the topics' English keywords score. `by_word` is that of `subword_ids`. Writes each `row_id` with its
+    label to `window_scores.parquet`, and reports how often the text beyond the first window decided.
+    """
+    corpus, taxonomy = spread(read_articles(spark, articles, text_cols)), Taxonomy.read(spark, topics)
+    if isinstance(model, str):
+        model = windows.onnx_window_scorer(spark, files.first_existing(spark, model), tokenizer)
+    load_scorer = model or windows.keyword_window_scorer(spark, taxonomy, tokenizer)
+    ids = subword_ids(spark, article_text(corpus, text_cols, skip_nulls=True), tokenizer, by_word)
+    pooled = windows.pool_windows(windows.score_windows(windowing.cut(corpus, ids), load_scorer, batch_size=batch_size))
+    label = F.col("predicted_label_id")
+    stored, totals = write_observed(
+        pooled.withColumn("predicted_label_name", taxonomy.name_of(label)),
+        f"{output}/window_scores.parquet",
+        F.count("*").alias("n_articles"),
+        F.count_if(F.col("n_windows") > 1).alias("n_long"),
+        F.count_if(label != F.col("first_window_label_id")).alias("n_decided_later"),
+    )
+    write_reports(spark, output, {"long_articles": lambda: totals})
+    return stored
+
+
 def _part(examples: DataFrame, split: str) -> DataFrame:
     return examples.where(F.col("split") == split)
 

@@ -41,14 +41,7 @@ def score_texts(
 
     def load_checked_scorer() -> Scorer:
         scorer = load_scorer()
-
-        def checked(texts: np.ndarray) -> np.ndarray:
-            logits = np.asarray(scorer(texts.reshape(-1).tolist()), np.float64)
-            if logits.shape != (len(texts), n_classes):
-                raise ValueError(f"The scorer must give {n_classes} logits per text, not shape {logits.shape}")
-            return logits
-
-        return checked
+        return lambda texts: checked_logits(scorer(texts.reshape(-1).tolist()), len(texts), n_classes)
 
     score = predict_batch_udf(load_checked_scorer, return_type=ArrayType(DoubleType()), batch_size=batch_size)
     label = best_position(F.col("_logits"))
@@ -60,6 +53,14 @@ def score_texts(
     return frame.withColumn("_logits", score(or_empty(text))).withColumns(decoded).drop("_logits")
 
 
+def checked_logits(answer: np.ndarray, n_texts: int, n_classes: int) -> np.ndarray:
+    """A scorer's answer as doubles; fails unless it has the right shape."""
+    logits = np.asarray(answer, np.float64)
+    if logits.shape != (n_texts, n_classes):
+        raise ValueError(f"The scorer must give {n_classes} logits per text, not shape {logits.shape}")
+    return logits
+
+
 def keyword_scorer(taxonomy: Taxonomy, n_classes: int = N_CLASSES) -> Callable[[], Scorer]:
     """A loader for a baseline scorer whose logits are each topic's number of English keyword hits."""
     return partial(_load_keyword_scorer, taxonomy.keywords_in(DEFAULT_LANGUAGE, range(n_classes)))
@@ -70,6 +71,24 @@ def _load_keyword_scorer(keywords: TopicKeywords) -> Scorer:
     return lambda texts: count([text.lower() for text in texts])
 
 
+def onnx_model(spark: SparkSession, model_file: str) -> Callable[[], Callable[..., np.ndarray]]:
+    """A loader for an ONNX model. The loaded function takes named integer inputs and passes on those it needs."""
+    spark.sparkContext.addFile(model_file)
+    model_name = PurePosixPath(model_file).name
+
+    def load() -> Callable[..., np.ndarray]:
+        import onnxruntime
+
+        options = onnxruntime.SessionOptions()
+        # Spark already runs a task on every core.
+        options.intra_op_num_threads = 1
+        session = onnxruntime.InferenceSession(SparkFiles.get(model_name), options)
+        wanted = [own.name for own in session.get_inputs()]
+        return lambda **inputs: session.run(None, {name: np.array(inputs[name], np.int64) for name in wanted})[0]
+
+    return load
+
+
 def onnx_scorer(
     spark: SparkSession, model_file: str, tokenizer_file: str, max_length: int = MAX_LENGTH
 ) -> Callable[[], Scorer]:
@@ -78,28 +97,17 @@ def onnx_scorer(
     The model takes `input_ids` and, if it wants them, `attention_mask` and `token_type_ids`; its first
     output must be the logits. The tokenizer adds its own special tokens.
     """
-    spark.sparkContext.addFile(model_file)
-    model_name = PurePosixPath(model_file).name
+    load_model = onnx_model(spark, model_file)
     definition = spark.sparkContext.broadcast(files.read_text(spark, tokenizer_file))
 
     def load() -> Scorer:
-        import onnxruntime
-
-        options = onnxruntime.SessionOptions()
-        # Spark already runs a task on every core.
-        options.intra_op_num_threads = 1
-        session = onnxruntime.InferenceSession(SparkFiles.get(model_name), options)
-        tokenizer = load_tokenizer(definition.value)
+        run, tokenizer = load_model(), load_tokenizer(definition.value)
         tokenizer.enable_truncation(max_length)
         tokenizer.enable_padding(**{**(tokenizer.padding or {}), "length": None})
 
         def score(texts: Sequence[str]) -> np.ndarray:
             encodings = tokenizer.encode_batch(texts)
-            inputs = {
-                wanted.name: np.array([getattr(own, _ENCODING_FIELDS[wanted.name]) for own in encodings], np.int64)
-                for wanted in session.get_inputs()
-            }
-            return session.run(None, inputs)[0]
+            return run(**{name: [getattr(own, part) for own in encodings] for name, part in _ENCODING_FIELDS.items()})
 
         return score
 

@@ -33,6 +33,22 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def whole_text_tokenizer(definition: str) -> Tokenizer:
+    """Like `load_tokenizer`, without any padding or truncation that the definition asks for."""
+    tokenizer = load_tokenizer(definition)
+    tokenizer.no_padding()
+    tokenizer.no_truncation()
+    return tokenizer
+
+
+def special_ids(definition: str) -> tuple[list[int], list[int], int]:
+    """The ids that a tokenizer puts before a text and after it, and the one that it pads with."""
+    probe = whole_text_tokenizer(definition).encode("a")
+    own = [at for at, sequence in enumerate(probe.sequence_ids) if sequence is not None]
+    padding = Tokenizer.from_str(definition).padding or {}
+    return probe.ids[: own[0]], probe.ids[own[-1] + 1 :], padding.get("pad_id", 0)
+
+
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
     return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
@@ -55,9 +71,7 @@ def subword_ids(spark: SparkSession, text: Column | str, tokenizer_file: str, by
 
     @F.arrow_udf("array<int>")
     def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = load_tokenizer(definition.value)
-        tokenizer.no_padding()
-        tokenizer.no_truncation()
+        tokenizer = whole_text_tokenizer(definition.value)
         for texts in batches:
             yield _encode_by_word(tokenizer, texts) if by_word else _encode(tokenizer, texts)
 

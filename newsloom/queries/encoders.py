@@ -57,6 +57,16 @@ def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.score_texts(spread(headlines), "text", inference.keyword_scorer(taxonomy), taxonomy)
 
 
+def score_long_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each whole world description's label, pooled from the keyword scores of its overlapping token windows."""
+    path, output = Catalog(spark, data_dir).path, work_folder(spark, "long-texts")
+    tokenizer_file = tokens.tokenizer_path(TOKENIZER_FILE).as_uri()
+    scored = jobs.score_long_articles(
+        spark, path("world_articles"), path("topics"), tokenizer_file, output, text_cols=["description"], by_word=True
+    )
+    return scored.select("row_id", "n_tokens", "n_windows", "predicted_label_id", "confidence", "first_window_label_id")
+
+
 def train_encoder_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled world articles with the predictions of a classifier on their stored embeddings."""
     path, output = Catalog(spark, data_dir).path, work_folder(spark, "encoder-head")

@@ -3,6 +3,8 @@ from pathlib import Path
 
 import pytest
 
+from newsloom.models.tokens import tokenizer_path
+from newsloom.queries.encoders import TOKENIZER_FILE
 from newsloom.session import build_session
 from newsloom.sources.catalog import Catalog
 from newsloom.sources.lookups import Taxonomy
@@ -16,6 +18,7 @@ def spark(tmp_path_factory):
         # Far from UTC and with daylight saving, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = build_session(local_cores=8, settings=settings)
     session.sparkContext.setLogLevel("OFF")
@@ -47,6 +50,13 @@ def data_dir(request, data_root) -> str:
     return str(data_root / request.param)
 
 
+@pytest.fixture(scope="session")
+def tokenizer_file():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("Set TOKENIZER_DIR to the folder of the vocabulary files")
+    return str(tokenizer_path(TOKENIZER_FILE))
+
+
 @pytest.fixture
 def without_broadcasts(spark):
     """Makes every join take the path that it takes for large tables."""

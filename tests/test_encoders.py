@@ -1,5 +1,4 @@
 import math
-import os
 
 import numpy as np
 import pytest
@@ -7,19 +6,12 @@ from tokenizers import Tokenizer
 
 from newsloom.jobs import encoders as jobs
 from newsloom.models.inference import score_texts
-from newsloom.models.tokens import encode_tokens, tokenizer_path
+from newsloom.models.tokens import encode_tokens
 from newsloom.queries import encoders as queries
 from newsloom.queries.evaluation import embedding_map
 from tests.helpers import records, report, stored, table, tuples
 
 
-@pytest.fixture(scope="module")
-def tokenizer_file():
-    if "TOKENIZER_DIR" not in os.environ:
-        pytest.skip("Set TOKENIZER_DIR to the folder of the vocabulary files")
-    return str(tokenizer_path(queries.TOKENIZER_FILE))
-
-
 def complete_embeddings(folder):
     rows = [(row["row_id"], np.array(row["embedding"] or [], float)) for row in stored(folder, "model_outputs")]
     return {row_id: vector for row_id, vector in rows if len(vector) == 32 and np.isfinite(vector).all()}
@@ -60,18 +52,21 @@ def protobuf(*fields):
     )
 
 
-def test_an_exported_model_scores_truncated_and_padded_texts(spark, tiny, tokenizer_file, tmp_path):
-    pytest.importorskip("onnxruntime")
+def model_of_ids():
+    """A made-up ONNX model whose logits are the ids that it is given, apart from padding."""
 
     def whole_numbers(name):
         return protobuf((1, name), (2, protobuf((1, protobuf((1, 7))))))
 
-    # A made-up model whose logits are the ids of a text's first six subwords.
     node = protobuf((1, b"input_ids"), (1, b"attention_mask"), (2, b"logits"), (4, b"Mul"))
     inputs = [(11, whole_numbers(name)) for name in (b"input_ids", b"attention_mask")]
     graph = protobuf((1, node), (2, b"ids"), *inputs, (12, whole_numbers(b"logits")))
-    (tmp_path / "ids.onnx").write_bytes(protobuf((1, 8), (7, graph), (8, protobuf((2, 14)))))
+    return protobuf((1, 8), (7, graph), (8, protobuf((2, 14))))
 
+
+def test_an_exported_model_scores_truncated_and_padded_texts(spark, tiny, tokenizer_file, tmp_path):
+    pytest.importorskip("onnxruntime")
+    (tmp_path / "ids.onnx").write_bytes(model_of_ids())
     articles = f"{tmp_path}/articles"
     table(spark, "title string", ("a z",), ("a a a a y a z",)).coalesce(1).write.parquet(articles)
     inputs = articles, tiny.path("topics"), f"{tmp_path}/ids.onnx", tokenizer_file
