@@ -12,13 +12,13 @@ from newsloom.functions.text import TEXT_COLUMNS, snippet
 from newsloom.models.features import TOPIC_TERMS
 from newsloom.models.storage import load_model, save_model
 from newsloom.models.topics import TopicModel, TopicTrainer
-from newsloom.operators import confidence, review
+from newsloom.operators import confidence, naming, review
 from newsloom.operators.cleaning import article_text
 from newsloom.operators.languages import filter_english, strict_english
 from newsloom.operators.sampling import SEED
 from newsloom.operators.trends import value_distribution
 from newsloom.plans.sizing import small_frame, spread
-from newsloom.plans.staging import run_together
+from newsloom.plans.staging import materialize, run_together
 from newsloom.sources import files
 from newsloom.sources.files import Paths
 from newsloom.sources.lookups import Languages, Taxonomy
@@ -28,6 +28,7 @@ from newsloom.sources.tables import read_articles, write_reports, write_sheet, w
 TEXT_SOURCES = {"combined": TEXT_COLUMNS, "title": ("title",), "description": ("description",)}
 REPORTED_THRESHOLDS = (0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
 MODEL_TEXT = "_model_text"
+_PAIR_COLUMNS = "model_topic_id int, label int, label_name string"
 
 
 @dataclass(frozen=True)
@@ -64,8 +65,10 @@ def fit_topics(english: DataFrame, languages: Languages, n_topics: int = 6, seed
 
 
 def assign_topics(english: DataFrame, model: TopicModel, taxonomy: Taxonomy) -> DataFrame:
-    """Selected articles with their topic shares, dominant topic and its `topic_label`."""
-    return model.assign(english, MODEL_TEXT).withColumn("topic_label", taxonomy.name_of("topic_id")).drop(MODEL_TEXT)
+    """Selected articles with their shares, dominant `model_topic_id`, and its label as `topic_id` and `topic_label`."""
+    label = model.label_of("topic_id")
+    named = {"model_topic_id": F.col("topic_id"), "topic_id": label, "topic_label": taxonomy.name_of(label)}
+    return model.assign(english, MODEL_TEXT).withColumns(named).drop(MODEL_TEXT)
 
 
 def write_top_words(spark: SparkSession, model: TopicModel, output: str) -> None:
@@ -111,6 +114,50 @@ def discover_topics(
     return assigned
 
 
+def name_topics(
+    spark: SparkSession,
+    articles: Paths,
+    reviews: str,
+    topics: str,
+    model: str,
+    output: str,
+    selection: EnglishSelection = EnglishSelection(),
+) -> DataFrame:
+    """Pair a saved model's topics one to one with the labels that reviewers gave their articles.
+
+    The pairing is saved with the model, whose topics stay as they are, and later runs label by it. Writes
+    `topic_names.csv` with each topic's name and top words, and every selected article with its topic's
+    label as `named.parquet`. Returns the reviewed articles per topic and label, with the pairs `chosen`.
+    """
+    fitted, taxonomy = load_model(spark, TopicModel, model), Taxonomy.read(spark, topics)
+    n_topics, id_col = len(fitted.topic_terms), selection.id_col
+    returned = read_articles(spark, reviews, [id_col, "corrected_topic"], id_col="review_id")
+    english = selection.read(spark, articles)
+    # Only the reviewed articles are scored for the pairing, and all of them once it is known.
+    reviewed = review.with_corrections(english.select(*{"row_id", id_col, MODEL_TEXT}), returned, id_col, n_topics)
+    scored = fitted.assign(spread(materialize(reviewed.dropna(subset=["corrected_topic"]), "reviewed")), MODEL_TEXT)
+    counts = naming.topic_label_counts(scored, "topic_id", "corrected_topic", n_topics)
+    named = replace(fitted, labels=naming.best_pairing(counts))
+
+    lines = [
+        (topic, label, taxonomy.names.get(label), counts[topic][label], sum(counts[topic]), words)
+        for topic, (label, words) in enumerate(zip(named.labels, named.top_words(), strict=True))
+    ]
+    sheet = small_frame(spark, lines, f"{_PAIR_COLUMNS}, n_agreeing bigint, n_reviewed bigint, top_words string")
+    writes = [
+        partial(write_table, assign_topics(english, named, taxonomy), f"{output}/named.parquet"),
+        partial(write_sheet, sheet, f"{output}/topic_names.csv", "model_topic_id"),
+        partial(save_model, spark, named, model),
+    ]
+    run_together(spark, writes)
+    cells = [
+        (topic, label, taxonomy.names.get(label), n, sum(own[label] for own in counts), named.labels[topic] == label)
+        for topic, row in enumerate(counts)
+        for label, n in enumerate(row)
+    ]
+    return small_frame(spark, cells, f"{_PAIR_COLUMNS}, n bigint, n_label bigint, chosen boolean")
+
+
 def assign_corrected_topics(
     spark: SparkSession,
     articles: Paths,
@@ -133,9 +180,7 @@ def assign_corrected_topics(
         returned = read_articles(spark, reviews, id_col="review_id")
 
     assigned = assign_topics(selection.read(spark, articles), fitted, taxonomy)
-    corrected = review.apply_corrections(
-        assigned.withColumn("model_topic_id", F.col("topic_id")), returned, taxonomy, selection.id_col, n_topics
-    )
+    corrected = review.apply_corrections(assigned, returned, taxonomy, selection.id_col, n_topics)
     stored = write_table(corrected, f"{output}/assignments.parquet")
     reports = {"topic_distribution": partial(value_distribution, stored, "topic_label"), **_confidence_reports(stored)}
     if returned is not None and "corrected_topic" in returned.columns:

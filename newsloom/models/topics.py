@@ -5,7 +5,7 @@ and seeds itself per partition. Here each pass infers the documents' topic share
 and Spark sums the expected term counts that make the next topics.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.arrow import matrix_to_lists
+from newsloom.functions.literals import literal
 from newsloom.functions.scores import best_position
 from newsloom.models.features import TOPIC_TERMS, TermMatrix, Vectorizer, Vocabulary, lowered
 from newsloom.models.storage import FittedModel
@@ -88,10 +89,18 @@ def _expected_term_counts(topic_terms: np.ndarray, batches: Iterator[pa.RecordBa
 
 @dataclass(frozen=True)
 class TopicModel(FittedModel):
-    """A vocabulary and, per topic, the Dirichlet parameters of its distribution over the terms."""
+    """A vocabulary and, per topic, the Dirichlet parameters of its distribution over the terms.
+
+    Once the topics have been named, `labels` holds the label that each one stands for.
+    """
 
     vocabulary: Vocabulary
     topic_terms: np.ndarray
+    labels: Sequence[int] = ()
+
+    def label_of(self, topic: Column | str) -> Column:
+        """The label that a topic stands for; until the topics have been named, its own number."""
+        return F.get(literal(list(self.labels or range(len(self.topic_terms))), "array<int>"), topic)
 
     def assign(self, frame: DataFrame, text: Column | str) -> DataFrame:
         """Add `topic_probs`, the dominant `topic_id` and its share `topic_conf`."""

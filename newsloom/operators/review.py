@@ -157,6 +157,19 @@ def valid_corrections(reviews: DataFrame, id_col: str = "id", n_classes: int = N
     return typed.dropna(subset=["id", "corrected_topic"])
 
 
+def with_corrections(
+    articles: DataFrame, reviews: DataFrame | None, id_col: str = "id", n_classes: int = N_CLASSES
+) -> DataFrame:
+    """Set `corrected_topic` to each article's latest valid correction, or else leave it as it is or null."""
+    correction = optional_column(articles, "corrected_topic", "int")
+    if reviews is not None and "corrected_topic" in reviews.columns:
+        latest = LATEST_CORRECTION.combine(valid_corrections(reviews, id_col, n_classes))
+        verdicts = latest.select(F.col("id").alias("_id"), F.col("corrected_topic").alias("_verdict"))
+        articles = lookup_join(articles.withColumn("_id", F.col(id_col).cast("string")), verdicts, "_id")
+        correction = F.coalesce("_verdict", correction)
+    return articles.withColumn("corrected_topic", correction).drop("_id", "_verdict")
+
+
 def apply_corrections(
     assigned: DataFrame, reviews: DataFrame | None, taxonomy: Taxonomy, id_col: str = "id", n_classes: int = N_CLASSES
 ) -> DataFrame:
@@ -166,15 +179,9 @@ def apply_corrections(
     reviews, or without their `corrected_topic` column, no topic changes. Corrections from an earlier
     call stay unless these reviews replace them.
     """
-    correction = optional_column(assigned, "corrected_topic", "int")
-    if reviews is not None and "corrected_topic" in reviews.columns:
-        latest = LATEST_CORRECTION.combine(valid_corrections(reviews, id_col, n_classes))
-        verdicts = latest.select(F.col("id").alias("_id"), F.col("corrected_topic").alias("_verdict"))
-        assigned = lookup_join(assigned.withColumn("_id", F.col(id_col).cast("string")), verdicts, "_id")
-        correction = F.coalesce("_verdict", correction)
-    topic = F.coalesce(correction, "topic_id")
-    corrected = {"corrected_topic": correction, "topic_id": topic, "topic_label": taxonomy.name_of(topic)}
-    return assigned.withColumns(corrected).drop("_id", "_verdict")
+    topic = F.coalesce("corrected_topic", "topic_id")
+    corrected = with_corrections(assigned, reviews, id_col, n_classes)
+    return corrected.withColumns({"topic_id": topic, "topic_label": taxonomy.name_of(topic)})
 
 
 def queue_examples(reviews: DataFrame) -> DataFrame:

@@ -51,6 +51,14 @@ def assign_corrected_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.select("row_id", "id", "model_topic_id", "topic_conf", "corrected_topic", "topic_id", "topic_label")
 
 
+def name_discovered_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviewed English articles per discovered topic and reviewed label, with the best one-to-one pairing."""
+    catalog, output = Catalog(spark, data_dir), work_folder(spark, "named-topics")
+    model_file = f"{output}/model.json"
+    save_model(spark, _fit(catalog)[1], model_file)
+    return jobs.name_topics(spark, *map(catalog.path, ("world_articles", "reviews", "topics")), model_file, output)
+
+
 def topic_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten heaviest terms of each discovered topic."""
     _, model = _fit(Catalog(spark, data_dir))

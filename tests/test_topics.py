@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from newsloom.errors import InvalidInputError, MissingInputError
 from newsloom.jobs import topics as jobs
 from newsloom.models.features import Vectorizer
-from newsloom.models.storage import load_model
+from newsloom.models.storage import load_model, save_model
 from newsloom.models.topics import TopicModel, TopicTrainer
+from newsloom.operators.naming import best_pairing
 from newsloom.queries import sql
 from newsloom.queries import topics as queries
 from newsloom.sources.tables import read_table
@@ -147,3 +149,40 @@ def test_separate_runs_discover_the_same_topics(spark, tiny):
     discovered = tuples(queries.discover_topics(spark, tiny.folder), "row_id", "topic_id", "topic_conf")
     reassigned = tuples(queries.assign_corrected_topics(spark, tiny.folder), "row_id", "model_topic_id", "topic_conf")
     assert discovered == reassigned
+
+
+def pairing_by_trying_all(counts):
+    return max(permutations(range(len(counts))), key=lambda labels: sum(row[at] for row, at in zip(counts, labels)))
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_the_pairing_is_the_best_of_all_and_the_lowest_on_a_tie(seed):
+    counts = np.random.default_rng(seed).integers(1 + seed, size=(6 - seed % 3,) * 2).tolist()
+    assert tuple(best_pairing(counts)) == pairing_by_trying_all(counts)
+
+
+def test_topics_are_named_by_the_reviews_and_later_runs_use_the_names(spark, small, discovery, tmp_path):
+    (output, discovered), model = discovery, f"{tmp_path}/model.json"
+    save_model(spark, load_model(spark, TopicModel, f"{output}/model.json"), model)
+    articles, reviews, topics = map(small.path, ("world_articles", "reviews", "topics"))
+    cells = tuples(jobs.name_topics(spark, articles, reviews, topics, model, str(tmp_path)))
+
+    latest = run_sql(small.folder, sql.statement("stream_corrections")).to_pylist()
+    verdicts = {row["id"]: row["topic_id"] for row in latest}
+    counts = np.zeros((6, 6), int)
+    for row in discovered:
+        if row["id"] in verdicts:
+            counts[row["topic_id"], verdicts[row["id"]]] += 1
+    labels, names = pairing_by_trying_all(counts), small.taxonomy().names
+    assert cells == tuples(queries.name_discovered_topics(spark, small.folder)) and labels != tuple(range(6))
+    assert cells == [
+        (topic, label, names[label], n, counts[:, label].sum(), labels[topic] == label)
+        for (topic, label), n in np.ndenumerate(counts)
+    ]
+
+    expected = sorted((row["row_id"], row["topic_id"], names[labels[row["topic_id"]]]) for row in discovered)
+    later = jobs.assign_corrected_topics(spark, articles, topics, model, str(tmp_path))
+    for assigned in (read_table(spark, f"{tmp_path}/named.parquet"), later):
+        assert tuples(assigned, "row_id", "model_topic_id", "topic_label") == expected
+    sheet = tuples(read_table(spark, f"{tmp_path}/topic_names.csv"), "model_topic_id", "label", "top_words")
+    assert sheet == list(zip(range(6), labels, load_model(spark, TopicModel, model).top_words(), strict=True))
