@@ -8,10 +8,13 @@ from newsloom.functions.text import has_content, or_empty
 from newsloom.plans.joins import lookup_join
 from newsloom.plans.ranking import leading_rows, top_rows
 from newsloom.sources.schemas import optional_column
+from newsloom.sources.warehouse import bucket_count, keep_rows
 from newsloom.sources.web import FIRST_ERROR_STATUS, Transport
 
 # The ways in which stored results spell a successful check.
 OK_SPELLINGS = ("true", "1", "yes")
+RESULT_SCHEMA = "url string, status int, ok boolean, final_url string, error string, elapsed double"
+REACHABLE = "reachable"
 
 
 def distinct_urls(articles: DataFrame, limit: int | None = None) -> DataFrame:
@@ -23,10 +26,10 @@ def distinct_urls(articles: DataFrame, limit: int | None = None) -> DataFrame:
 
 
 def probe_urls(urls: DataFrame, transport: Transport) -> DataFrame:
-    """One result per distinct `url`. Blank URLs fail as "empty_url" without a request."""
+    """Results for the distinct values of `url` that the transport answers. Blank ones fail unasked as "empty_url"."""
     usable = has_content("url")
     blank = urls.where(~usable).select("url", F.lit("empty_url").alias("error"))
-    answers = transport.request(urls.where(usable).select("url")).unionByName(blank, allowMissingColumns=True)
+    answers = transport.request(urls.where(usable)).unionByName(blank, allowMissingColumns=True)
     ok = (F.col("status") < FIRST_ERROR_STATUS).eqNullSafe(True)
     return answers.select("url", "status", ok.alias("ok"), "final_url", "error", "elapsed")
 
@@ -42,11 +45,23 @@ def link_ok(checks: DataFrame) -> Column:
 
 
 def keep_reachable(articles: DataFrame, checks: DataFrame) -> DataFrame:
-    """The articles whose exact URL has at least one successful check."""
+    """The articles whose exact URL has at least one successful check. Of a bucketed corpus no text is shuffled."""
     reachable = checks.where(link_ok(checks)).select("url").distinct()
+    if bucket_count(articles):
+        return keep_rows(articles, lookup_join(articles.select("row_id", "url"), reachable, "url", "left_semi"))
     return lookup_join(articles, reachable, "url", "left_semi")
 
 
+def with_link_state(articles: DataFrame, checks: DataFrame) -> DataFrame:
+    """Add `link_state`: "reachable" if some check of the exact URL succeeded, else "broken" or "unchecked"."""
+    state = F.when(F.col("reached"), REACHABLE).when(~F.col("reached"), "broken").otherwise("unchecked")
+    return lookup_join(articles, _verdicts(checks), "url").withColumn("link_state", state).drop("reached")
+
+
+def _verdicts(checks: DataFrame) -> DataFrame:
+    return checks.where(F.col("url").isNotNull()).groupBy("url").agg(F.bool_or(link_ok(checks)).alias("reached"))
+
+
 def top_link_failures(checks: DataFrame, n: int = 20) -> DataFrame:
     """The commonest statuses among failed checks; a check without a status counts as "error"."""
     name = F.coalesce(optional_column(checks, "status").cast("string"), F.lit("error"))
@@ -54,10 +69,17 @@ def top_link_failures(checks: DataFrame, n: int = 20) -> DataFrame:
     return top_rows(failures, [F.desc("n_checks"), "name"], n)
 
 
-def link_health(checks: DataFrame, n_failures: int = 20) -> DataFrame:
-    """Checked, OK and broken totals, followed by the commonest kinds of failure."""
-    ok = link_ok(checks)
-    counts = checks.agg(F.count("*").alias("checked"), F.count_if(ok).alias("ok"), F.count_if(~ok).alias("broken"))
+def link_totals(ok: Column) -> list[Column]:
+    """The aggregates `checked`, `ok` and `broken`."""
+    return [F.count("*").alias("checked"), F.count_if(ok).alias("ok"), F.count_if(~ok).alias("broken")]
+
+
+def link_health(checks: DataFrame, n_failures: int = 20, counts: DataFrame | None = None) -> DataFrame:
+    """Checked, OK and broken totals, followed by the commonest kinds of failure.
+
+    Pass a row of `link_totals` as `counts` if they are known, to save a pass over the checks.
+    """
+    counts = checks.agg(*link_totals(link_ok(checks))) if counts is None else counts
     totals = counts.withColumn("section", F.lit("total")).unpivot("section", None, "name", "n_checks")
     failures = top_link_failures(checks, n_failures).withColumn("section", F.lit("failure"))
     return totals.unionByName(failures, allowMissingColumns=True)
@@ -65,7 +87,6 @@ def link_health(checks: DataFrame, n_failures: int = 20) -> DataFrame:
 
 def reachability_by_domain(articles: DataFrame, checks: DataFrame) -> DataFrame:
     """Per publisher domain, how many articles the link filter keeps, finds broken or has no check for."""
-    verdicts = checks.where(F.col("url").isNotNull()).groupBy("url").agg(F.bool_or(link_ok(checks)).alias("reached"))
     urls = articles.where(F.col("domain").isNotNull()).groupBy("domain", "url").count()
 
     def articles_where(condition: Column) -> Column:
@@ -73,7 +94,7 @@ def reachability_by_domain(articles: DataFrame, checks: DataFrame) -> DataFrame:
 
     reached = F.col("reached")
     return (
-        lookup_join(urls, verdicts, "url", id_col="domain")
+        lookup_join(urls, _verdicts(checks), "url", id_col="domain")
         .groupBy("domain")
         .agg(
             F.sum("count").alias("n_articles"),
