@@ -72,6 +72,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return _sql_settings(spark).numShufflePartitions()
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The most that one task reads of a file that can be split."""
+    return _sql_settings(spark).filesMaxPartitionBytes()
+
+
 def input_bytes(frame: DataFrame) -> int:
     """The total size of the tables that a plan reads, which joins do not inflate as they do an estimate."""
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
@@ -83,14 +88,13 @@ def input_bytes(frame: DataFrame) -> int:
 def likely_tasks(frame: DataFrame) -> int:
     """About how many tasks will compute a table: as many as its input files or a shuffle need."""
     spark = frame.sparkSession
-    return max(input_bytes(frame) // _sql_settings(spark).filesMaxPartitionBytes(), shuffle_width(spark))
+    return max(input_bytes(frame) // split_bytes(spark), shuffle_width(spark))
 
 
 def fills_cluster(frame: DataFrame) -> bool:
     """Whether a table is large enough to give every core a full split."""
     spark = frame.sparkSession
-    split_bytes = _sql_settings(spark).filesMaxPartitionBytes()
-    return estimated_bytes(frame) >= spark.sparkContext.defaultParallelism * split_bytes
+    return estimated_bytes(frame) >= spark.sparkContext.defaultParallelism * split_bytes(spark)
 
 
 def spread(frame: DataFrame) -> DataFrame:
@@ -104,7 +108,7 @@ def spread(frame: DataFrame) -> DataFrame:
     cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / _MIN_BYTES_PER_TASK))
     if cores <= 1 or _reading_tasks(frame) > cores / 2:
         return frame
-    return frame.repartition(max(cores, n_bytes // _sql_settings(spark).filesMaxPartitionBytes()))
+    return frame.repartition(max(cores, n_bytes // split_bytes(spark)))
 
 
 def _reading_tasks(frame: DataFrame) -> float:

@@ -31,6 +31,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
 def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence:
     literal_folder = re.sub(r"[*?\[\]{}]", r"\\\g<0>", folder)
     file_system, location = _locate(spark, f"{literal_folder}/{pattern}")
@@ -65,7 +71,7 @@ def read_text(spark: SparkSession, path: str) -> str:
         return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
 
 
-def write_text(spark: SparkSession, path: str, text: str, *, replace: bool = True) -> None:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file under a draft name and rename it, so that it is never seen half written."""
     hadoop = spark._jvm.org.apache.hadoop.fs
     file_system, location = _locate(spark, path)
@@ -75,10 +81,10 @@ def write_text(spark: SparkSession, path: str, text: str, *, replace: bool = Tru
     draft = hadoop.Path(location.getParent(), f".draft-{uuid.uuid4().hex}")
     with closing(file_system.create(draft, False)) as stream:
         stream.write(text.encode())
-    if replace and file_system.exists(location):
+    if file_system.exists(location):
         overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
         overwrite[0] = hadoop.Options.Rename.OVERWRITE
         context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
         context.rename(draft, location, overwrite)
-    elif file_system.exists(location) or not file_system.rename(draft, location):
+    elif not file_system.rename(draft, location):
         raise FileExistsError(f"{path} was written by another run in the meantime")

@@ -1,4 +1,4 @@
-"""Reading and writing tables. A path that ends in `.csv` is CSV; any other is Parquet or a stored table."""
+"""Reading and writing tables. A path that ends in `.csv` is CSV, and any other is Parquet."""
 
 import io
 import logging
@@ -7,18 +7,19 @@ from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 import pyarrow.csv
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType
 
 from newsloom.errors import InvalidInputError
 from newsloom.functions.dates import parse_date
-from newsloom.plans.sizing import small_table
+from newsloom.plans.sizing import small_frame, small_table, split_bytes
 from newsloom.plans.staging import materialize, run_together
 from newsloom.sources import files
 from newsloom.sources.files import Paths
+from newsloom.sources.large_csv import read_in_parallel
 from newsloom.sources.schemas import COLUMN_TYPES, require_columns
-from newsloom.sources.stored import StoredTable
+from newsloom.sources.warehouse import TABLE_PREFIX, read_warehouse_table
 
 logger = logging.getLogger(__name__)
 
@@ -37,6 +38,7 @@ CSV_OPTIONS = {
 }
 # Everything that Spark puts into an output folder: data, partition folders and markers.
 _SPARK_OUTPUT = "{part-*,*=*,_SUCCESS,_temporary,.spark-staging-*,.*.crc}"
+_LINE = "_line_number"
 
 
 def is_csv(path: str) -> bool:
@@ -45,14 +47,12 @@ def is_csv(path: str) -> bool:
 
 
 def read_table(spark: SparkSession, candidates: Paths, required: Iterable[str] = ()) -> DataFrame:
-    """Read the first candidate that exists; fails if there is none or a required column is missing."""
-    path = files.first_existing(spark, candidates)
-    if is_csv(path):
-        frame = _read_csv(spark, path)
-    else:
-        stored = StoredTable(spark, path)
-        frame = spark.read.parquet(path) if files.is_file(spark, path) or not stored.exists() else stored.read()
-    return require_columns(frame, required, path)
+    """Read the first candidate that exists; fails if there is none or a required column is missing.
+
+    A sole candidate `table:<name>` is a warehouse table.
+    """
+    frame = _read(spark, candidates, required)
+    return frame.drop(_LINE) if _LINE in frame.columns else frame
 
 
 def read_articles(
@@ -60,24 +60,42 @@ def read_articles(
 ) -> DataFrame:
     """Read a table whose rows need an identity; one without `id_col` is numbered in reading order.
 
-    Such numbers depend on how the files were divided among tasks, so they are stored once and for all.
+    Where such numbers depend on how the files were divided among tasks, they are stored once and for all.
     """
-    frame = read_table(spark, candidates, required)
+    frame = _read(spark, candidates, required)
     if id_col in frame.columns:
-        return frame
+        return frame.drop(_LINE)
+    if _LINE in frame.columns:
+        return frame.withColumnRenamed(_LINE, id_col)
     return materialize(frame.select(F.monotonically_increasing_id().alias(id_col), "*"), "numbered")
 
 
+def _read(spark: SparkSession, candidates: Paths, required: Iterable[str]) -> DataFrame:
+    match [candidates] if isinstance(candidates, str) else candidates:
+        case [name] if name.startswith(TABLE_PREFIX):
+            return require_columns(read_warehouse_table(spark, name), required, name)
+    path = files.first_existing(spark, candidates)
+    if is_csv(path):
+        return _read_csv(spark, path, required)
+    return require_columns(spark.read.parquet(path), required, path)
+
+
 def read_declared(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a table whose schema is known, without opening a file to find it out."""
     reader = spark.read.schema(schema)
     return reader.options(**CSV_OPTIONS).csv(path) if is_csv(path) else reader.parquet(path)
 
 
-def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    texts = spark.read.options(**CSV_OPTIONS).csv(path)
+def _read_csv(spark: SparkSession, path: str, required: Iterable[str]) -> DataFrame:
+    options, texts = CSV_OPTIONS, spark.read.options(**CSV_OPTIONS).csv(path)
     if texts.columns and texts.columns[-1].endswith("\r"):
-        texts = spark.read.options(**{**CSV_OPTIONS, "lineSep": "\r\n"}).csv(path)
+        options = CSV_OPTIONS | {"lineSep": "\r\n"}
+        texts = spark.read.options(**options).csv(path)
+    require_columns(texts, required, path)
+    if files.is_file(spark, path) and files.size_of(spark, path) > split_bytes(spark):
+        if (records := read_in_parallel(spark, path, texts.columns, options, _LINE)) is None:
+            logger.warning("%s breaks the rules of CSV quoting, so one task has to read all of it", path)
+        texts = texts if records is None else records
     typed = {name: _from_csv_text(F.col(name), COLUMN_TYPES[name]) for name in texts.columns if name in COLUMN_TYPES}
     return texts.withColumns(typed)
 
@@ -116,6 +134,18 @@ def write_table(frame: DataFrame, path: str, *, partition_by: str | None = None,
     return stored.withColumns({name: F.from_json(name, data_type) for name, data_type in nested.items()})
 
 
+def write_observed(frame: DataFrame, path: str, *figures: Column, append: bool = False) -> tuple[DataFrame, DataFrame]:
+    """`write_table`, and one row of aggregates over the written rows, which the writing tasks gather as they go."""
+    observation = Observation()
+    stored = write_table(frame.observe(observation, *figures), path, append=append)
+    return stored, small_frame(frame.sparkSession, [list(observation.get.values())], frame.agg(*figures).schema)
+
+
+def has_parts(spark: SparkSession, path: str) -> bool:
+    """Whether a table that is appended to has been given any file yet."""
+    return files.count_names(spark, path, "part-*") > 0
+
+
 def _require_free_or_table(spark: SparkSession, path: str) -> None:
     if not files.exists(spark, path):
         return
