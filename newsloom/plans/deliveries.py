@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from newsloom.plans.sizing import broadcast_limit
 
-_BYTES_PER_FILTER_WORD = 32
+# Spark's bitmaps have this size. They are broadcast as they are, whereas the session's limit is meant
+# for tables that grow many times over in memory, so they may exceed it by this factor.
+_BITMAP_BYTES = 4096
+_BROADCAST_FACTOR = 16
 
 
 def drop_redeliveries(frame: DataFrame, id_col: str) -> DataFrame:
@@ -27,19 +30,28 @@ def drop_redeliveries(frame: DataFrame, id_col: str) -> DataFrame:
 
 
 def drop_redelivered_payloads(frame: DataFrame, id_col: str) -> DataFrame:
-    """`drop_redeliveries` for large rows: those whose id occurs once are not shuffled.
+    """`drop_redeliveries` for large rows, which are read once and, if they are a plain Parquet table, not shuffled.
 
-    The repeated ids are found from the id column alone and set bits in a Bloom filter, which the
-    session's broadcast limit bounds. Only rows that hit the filter are compared, and exactly, so a
-    crowded filter costs time but no rows.
+    The first place of each id is found from the id column alone. Those places make a bitmap with one bit
+    per row, which is exact and no larger however many ids repeat, and the scan of the payloads keeps the
+    rows whose bit is set. By default that covers 1.3 billion rows; a longer table is shuffled.
     """
-    n_words = broadcast_limit(frame.sparkSession) // _BYTES_PER_FILTER_WORD
-    if frame.isStreaming or n_words < 1:
+    bitmap_rows = 8 * _BITMAP_BYTES
+    max_bitmaps = _BROADCAST_FACTOR * broadcast_limit(frame.sparkSession) // _BITMAP_BYTES
+    if not _is_parquet_table(frame) or len(frame.inputFiles()) + frame.count() // bitmap_rows > max_bitmaps:
         return drop_redeliveries(frame, id_col)
-    word, bit = F.pmod(F.xxhash64(id_col), F.lit(n_words)), F.pmod(F.hash(id_col), F.lit(64))
-    repeated = frame.groupBy(id_col).count().where(F.col("count") > 1)
-    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
-    words = repeated.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    marked = frame.join(F.broadcast(words), word == F.col("_word"), "left")
-    is_suspect = F.bit_get("_bits", bit).eqNullSafe(1)
-    return marked.where(~is_suspect).union(drop_redeliveries(marked.where(is_suspect), id_col)).drop("_word", "_bits")
+    row = F.col("_metadata.row_index")
+    block, bit = F.xxhash64("_metadata.file_path", F.floor(row / bitmap_rows)), row % bitmap_rows
+    placed = frame.select("*", block.alias("_block"), bit.alias("_bit"))
+    firsts = placed.groupBy(id_col).agg(F.min(F.struct("_block", "_bit")).alias("place")).select("place.*")
+    bitmaps = firsts.groupBy("_block").agg(F.bitmap_construct_agg("_bit").alias("_bitmap"))
+    byte = F.conv(F.hex(F.substr("_bitmap", F.shiftright("_bit", 3) + 1, F.lit(1))), 16, 10).cast("int")
+    kept = placed.join(F.broadcast(bitmaps), "_block").where(F.bit_get(byte, F.col("_bit") % 8) == 1)
+    return kept.select(*[f"`{name}`" for name in frame.columns])
+
+
+def _is_parquet_table(frame: DataFrame) -> bool:
+    """Whether each row is one row of a Parquet file, and so has a place that any scan finds again."""
+    if frame._jdf.queryExecution().analyzed().nodeName() != "LogicalRelation" or not frame.inputFiles():
+        return False
+    return "row_index" in frame.select("_metadata.*").columns

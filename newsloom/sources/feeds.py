@@ -1,7 +1,7 @@
 """The entries of stored RSS, RDF and Atom documents.
 
-`from_xml` needs one fixed layout and cannot gather the text of nested markup, so each document is
-read by the standard XML parser inside its task.
+Plain documents, which most are, are read in the JVM (see `plain_feeds`). `from_xml` needs one fixed
+layout and cannot gather the text of nested markup, so the others go to the standard XML parser.
 """
 
 from itertools import islice
@@ -11,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.text import WHITE_SPACE, decode_entities
+from newsloom.functions.text import WHITE_SPACE, decode_entities, unescape_html
 from newsloom.plans.deliveries import drop_redelivered_payloads
+from newsloom.sources.plain_feeds import plain_entries
 
 MAX_ENTRIES = 100
 FETCH_COLUMNS = ["fetch_id", "feed_name", "status", "body", "fetched_at"]
@@ -44,8 +45,7 @@ def _entry_values(entry: ElementTree.Element) -> tuple[str, str, str, str | None
     children = {_COLUMN_OF_CHILD.get(_local_name(child)): child for child in entry}
     texts = {column: "".join(child.itertext()).strip(WHITE_SPACE) for column, child in children.items() if column}
     url = children["url"].get("href", texts["url"]) if "url" in children else ""
-    title, description = (decode_entities(texts.get(column, "")) for column in ("title", "description"))
-    return title, description, url, texts.get("published_at")
+    return texts.get("title", ""), texts.get("description", ""), url, texts.get("published_at")
 
 
 def _document_entries(body: str, max_entries: int | None) -> list[tuple]:
@@ -72,9 +72,11 @@ def parse_feed_entries(fetches: DataFrame, max_entries: int | None = MAX_ENTRIES
     @F.arrow_udf(f"array<struct<{', '.join(f'{column}: string' for column in _ENTRY_COLUMNS)}>>")
     def feed_entries(bodies: pa.Array) -> pa.Array:
         documents = bodies.to_numpy(zero_copy_only=False)
-        return pa.array([_document_entries(body, max_entries) for body in documents], pa.list_(entry_type))
-
-    # Bodies are tested last, or the search for repeated ids would read them all as well.
-    answered = drop_redelivered_payloads(fetches.where(F.col("status") < 400), "fetch_id").where(F.isnotnull("body"))
-    entries = answered.select("*", F.posexplode(feed_entries("body")).alias("index", "entry"))
-    return entries.select("fetch_id", (F.col("index") + 1).alias("position"), "feed_name", "entry.*", "fetched_at")
+        return pa.array([_document_entries(body, max_entries) if body else [] for body in documents], pa.list_(entry_type))
+
+    answered = drop_redelivered_payloads(fetches, "fetch_id").where(F.col("status") < 400)
+    plain = answered.withColumn("_entries", plain_entries(F.col("body"), max_entries))
+    listed = F.coalesce("_entries", feed_entries(F.when(F.isnull("_entries"), F.col("body"))))
+    entries = plain.select("*", F.posexplode(listed).alias("index", "entry"))
+    entries = entries.select("fetch_id", (F.col("index") + 1).alias("position"), "feed_name", "entry.*", "fetched_at")
+    return entries.withColumns({name: unescape_html(F.col(name)) for name in ("title", "description")})

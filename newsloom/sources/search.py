@@ -81,7 +81,7 @@ def parse_search_responses(responses: DataFrame) -> DataFrame:
     A redelivered response counts once. Year and month are those that were asked for, and
     `published_at` is the raw date text.
     """
-    answered = drop_redelivered_payloads(responses.where(F.col("status") == 200), "response_id")
+    answered = drop_redelivered_payloads(responses, "response_id").where(F.col("status") == 200)
     elements = answered.select("*", F.posexplode_outer(_listed_articles()).alias("index", "article"))
     article = F.col("article")
     return elements.where(F.col("index").isNotNull()).select(

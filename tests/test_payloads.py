@@ -1,3 +1,4 @@
+import random
 import re
 from datetime import UTC, date, datetime
 
@@ -8,10 +9,12 @@ from newsloom.plans import deliveries
 from newsloom.queries import collection as queries
 from newsloom.sources import feeds, search
 from newsloom.sources.lookups import CollectorSettings
+from newsloom.sources.plain_feeds import plain_entries
 from newsloom.sources.schemas import SCHEMAS
+from newsloom.sources.tables import read_table
 from newsloom.streaming.collection import track_search_coverage
 from tests import plain
-from tests.helpers import assert_same_rows, plan_of, records, session_settings, table, tuples
+from tests.helpers import assert_same_rows, evaluate, plan_of, records, session_settings, table, tuples
 
 NOW = datetime(2025, 1, 1, tzinfo=UTC)
 
@@ -67,26 +70,22 @@ def test_a_repeated_key_loses_no_article_in_a_table_or_a_stream(spark, tmp_path)
     assert tuples(coverage, "n_responses", "n_articles") == [(2, 3)]
 
 
-def test_only_payloads_of_repeated_ids_are_shuffled(spark, monkeypatch):
-    payloads = spark.range(1_000).union(spark.range(0, 1_000, 100)).withColumn("body", F.hex("id"))
-    compared = []
-    monkeypatch.setattr(deliveries, "drop_redeliveries", lambda rows, _: compared.append(rows) or rows.limit(0))
-    others = deliveries.drop_redelivered_payloads(payloads, "id")
-    assert tuples(compared[0], "id") == [(own,) for own in range(0, 1_000, 100) for _ in range(2)]
-    assert others.count() == 990 and "body" not in plan_of(others).split("Exchange", 1)[1]
-
-
 @pytest.mark.parametrize("query", [queries.parse_search_responses, queries.parse_feed_entries])
-def test_repeated_ids_are_found_without_reading_bodies(spark, data_root, query):
-    scans = re.findall(r"ReadSchema: (\S+)", plan_of(query(spark, str(data_root / "sf0.001"))))
-    assert any("body" not in columns for columns in scans)
+def test_bodies_are_read_once_and_never_shuffled(spark, tiny, query):
+    plan = plan_of(query(spark, tiny.folder))
+    assert ["body" in columns for columns in re.findall(r"ReadSchema: (\S+)", plan)] == [True, False]
+    assert "body" not in plan.split("Exchange", 1)[1]
 
 
-@pytest.mark.parametrize("broadcast_limit", ["-1", "64", "10m"])
-def test_payloads_count_once_when_most_ids_repeat(spark, broadcast_limit):
-    payloads = spark.range(1_000).union(spark.range(900)).union(spark.range(50)).withColumn("body", F.hex("id"))
+@pytest.mark.parametrize(("broadcast_limit", "has_bitmap"), [("-1", False), ("64", False), ("10m", True)])
+def test_payloads_count_once_when_most_ids_repeat(spark, tmp_path, broadcast_limit, has_bitmap):
+    ids = spark.range(70_000, numPartitions=1).union(spark.range(900, 69_000)).union(spark.range(50))
+    ids.withColumn("body", F.hex("id")).write.parquet(f"{tmp_path}/payloads")
+    payloads = read_table(spark, f"{tmp_path}/payloads")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
-        assert tuples(deliveries.drop_redelivered_payloads(payloads, "id")) == tuples(payloads.distinct())
+        kept = deliveries.drop_redelivered_payloads(payloads, "id")
+        assert tuples(kept) == tuples(payloads.distinct()) and ("bitmap" in plan_of(kept)) == has_bitmap
+        assert deliveries.drop_redelivered_payloads(payloads.union(payloads), "id").count() == 70_000
 
 
 def test_only_a_well_formed_state_covers_pairs(spark):
@@ -124,6 +123,57 @@ def test_only_the_first_entries_are_taken(spark):
     assert [row[0] for row in entries(spark, f"<rss>{'<item/>' * 5}</rss>", limit=3)] == [1, 2, 3]
 
 
+def test_plain_documents_never_reach_python(spark, small, monkeypatch):
+    monkeypatch.setattr(feeds, "_document_entries", lambda *_: [("from Python", "", "", None)])
+    rss = "<rss><channel><item><title> a &amp;amp; <![CDATA[<b>]]></title><pubDate/></item></channel></rss>"
+    atom = '<feed xmlns="urn:x"><entry><link href="u"/><author><name>n</name></author></entry></feed>'
+    assert entries(spark, rss, atom, rss.replace("a &", "<i>a</i> &")) == [
+        (1, "", "", "u", None),
+        (1, "a & <b>", "", "", ""),
+        (1, "from Python", "", "", None),
+    ]
+    is_plain = plain_entries(F.col("body")).isNotNull().cast("int")
+    assert small.table("feed_fetches").where("status < 400").agg(F.avg(is_plain)).first()[0] > 0.4
+
+
+# The parts of random feed documents: usual ones, and unusual or ill-formed ones.
+NAMES = ["title", "link", "DESCRIPTION", "DATE", "image", "id"], ["Title", "x:title", "summary", "pubDate", "item"]
+ATTRIBUTES = ["", "", ' href=" u\tv&amp;"', ' href=""', ' a="1" '], [' HREF="h"', ' a="1" a="2"', " href='q'"]
+TEXTS = (
+    ["a", " ", "\r\n", "é🙂", "&lt;", "&#x20;", "null", "007", "<![CDATA[ <]&amp;]]>", "<![CDATA[]]>", "\xa0", ">"],
+    ["<b>x</b>", "<!-- c -->", "&nbsp;", "&#1;", "\x01", "]]>", "&", "\x85", "&#xD800;", "\uffff"],
+)
+
+
+def random_feed(rng):
+    def pick(usual, unusual):
+        return rng.choice(unusual if rng.random() < 0.03 else usual)
+
+    def child(depth):
+        name, attributes = pick(*NAMES), pick(*ATTRIBUTES)
+        if name == "image" and depth < 2:
+            return f"<image>{children(depth + 1)}</image>"
+        text = "".join(pick(*TEXTS) for _ in range(rng.randint(0, 3)))
+        return f"<{name}{attributes}>{text}</{name}>" if rng.random() < 0.9 else f"<{name}{attributes}/>"
+
+    def children(depth=0):
+        return pick(["", "\n "], ["stray"]).join(child(depth) for _ in range(rng.randint(0, 4)))
+
+    rss = "<rss><channel>%s</channel></rss>", "item", "description", "pubDate"
+    frame, entry, description, day = rng.choice([rss, ("<feed>%s</feed>", "entry", "summary", "published")])
+    parts = (f"<{entry}>{children()}</{entry}>" if rng.random() < 0.7 else child(0) for _ in range(rng.randint(0, 4)))
+    body = frame % "\n".join(parts).replace("DESCRIPTION", description).replace("DATE", day)
+    return pick(["", '<?xml version="1.0"?>\n'], [" <?xml?>"]) + body + pick(["", "\n"], ["junk"])
+
+
+def test_both_parsers_agree_on_every_document_that_counts_as_plain(spark):
+    bodies = [random_feed(random.Random(seed)) for seed in range(4_000)]
+    in_the_jvm = {body: own for body, own in zip(bodies, evaluate(spark, plain_entries, bodies)) if own is not None}
+    assert len(in_the_jvm) > 1_000
+    for body, found in in_the_jvm.items():
+        assert [tuple(entry.values()) for entry in found] == feeds._document_entries(body, None), body
+
+
 def without_fetch_time(rows):
     return [{name: value for name, value in row.items() if name != "fetched_at"} for row in rows]
 
