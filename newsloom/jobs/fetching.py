@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from newsloom.operators.coverage import collection_gaps
 from newsloom.plans.ranking import hash_band, with_position
-from newsloom.plans.staging import run_together
-from newsloom.sources import files, search
+from newsloom.plans.staging import materialize, run_together
+from newsloom.sources import search
 from newsloom.sources.downloads import FEEDS, SEARCHES, Downloader, Payload, RecordedDownloads
 from newsloom.sources.http import LiveWeb
 from newsloom.sources.lookups import CollectorSettings
 from newsloom.sources.search import REQUEST_KEYS, RESPONSE_COLUMNS
-from newsloom.sources.tables import read_table, write_table
+from newsloom.sources.steps import answer_in_steps
+from newsloom.sources.tables import has_parts, read_table
 
 # Search services throttle; one connection with a pause stays within what public ones allow.
 POLITE_WEB = LiveWeb(timeout=30.0, connections_per_host=1, pause=1.5)
@@ -40,7 +41,8 @@ def download_sources(
     Writes `search_responses.parquet` and `feed_fetches.parquet`, which `collect-corpus` reads. Requests
     go over HTTP with pauses, to the template `search_url` (see `fetch-search-responses`) and to the
     addresses in the table `feed_urls`, unless `transport` is another one or a folder of stored payloads.
-    Returns how each request ended; a failure is a row like any other.
+    Replies are stored every few minutes, and a request that has one in `output` is not sent again, so a
+    stopped run resumes. Returns how each request ended; a failure is a row like any other.
     """
     configured = CollectorSettings.read(spark, settings)
     searches, feeds = search.request_grid(configured.targets(countries, topics), as_of, days_back), configured.feeds
@@ -51,16 +53,16 @@ def download_sources(
     if isinstance(transport, str):
         transport = RecordedDownloads.read(spark, transport)
 
-    def outcomes(replies: DataFrame, kind: Payload, request: Column) -> DataFrame:
-        stored = write_table(replies, f"{output}/{kind.table}.parquet")
+    def outcomes(requests: DataFrame, kind: Payload, request: Column) -> DataFrame:
+        path = f"{output}/{kind.table}.parquet"
+        if has_parts(spark, path):
+            requests = requests.join(read_table(spark, path), list(kind.request_keys), "left_anti")
+        stored = _download(requests, kind, transport or POLITE_WEB, path)
         named = stored.withColumns({"source": F.lit(kind.source), "request": request, "ok": kind.succeeded()})
         return named.select("source", "request", "attempts", "ok", "status", "body")
 
     search_name = F.concat_ws("|", "country", "topic", search.start_stamp())
-    runs = [
-        partial(outcomes, _download(requests, kind, transport or POLITE_WEB), kind, name)
-        for requests, kind, name in ((searches, SEARCHES, search_name), (feeds, FEEDS, F.col("feed_name")))
-    ]
+    runs = [partial(outcomes, searches, SEARCHES, search_name), partial(outcomes, feeds, FEEDS, F.col("feed_name"))]
     from_searches, from_feeds = run_together(spark, runs)
     return from_searches.union(from_feeds)
 
@@ -77,30 +79,33 @@ def fetch_search_responses(
     """Send the monthly search requests that have no successful answer yet and append the responses.
 
     `url_template` names fields of the request in braces: {query}, {start_stamp}, {end_stamp} and
-    {max_records}. Responses are stored country by country, so a stopped run loses little.
+    {max_records}. Responses are stored every few minutes, so a stopped run loses little.
     """
-    configured = CollectorSettings.read(spark, settings)
-    for country in configured.countries:
-        requests = search.request_grid(configured.targets([country]), as_of, days_back)
-        if files.exists(spark, f"{responses}/_SUCCESS"):
-            stored = read_table(spark, responses, RESPONSE_COLUMNS).where(F.col("country") == country)
-            gaps = collection_gaps(requests, search.response_outcomes(stored))
-            requests = requests.join(gaps.where(F.col("reason") != "no_articles"), REQUEST_KEYS, "left_semi")
-        write_table(_download(requests.withColumn("url", _fill(url_template)), SEARCHES, web), responses, append=True)
+    requests = search.request_grid(CollectorSettings.read(spark, settings).targets(), as_of, days_back)
+    if has_parts(spark, responses):
+        gaps = collection_gaps(requests, search.response_outcomes(read_table(spark, responses, RESPONSE_COLUMNS)))
+        requests = requests.join(gaps.where(F.col("reason") != "no_articles"), REQUEST_KEYS, "left_semi")
+    _download(requests.withColumn("url", _fill(url_template)), SEARCHES, web, responses)
 
 
 def fetch_feeds(spark: SparkSession, feeds: str, fetches: str, web: LiveWeb = LiveWeb()) -> None:
     """Poll every feed in a table of `feed_name` and `url` once, and append the documents."""
-    write_table(_download(_feed_addresses(spark, feeds), FEEDS, web), fetches, append=True)
+    _download(_feed_addresses(spark, feeds), FEEDS, web, fetches)
 
 
 def _feed_addresses(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, ["feed_name", "url"]).select("feed_name", "url").dropna().distinct()
 
 
-def _download(requests: DataFrame, kind: Payload, transport: Downloader) -> DataFrame:
-    answered = transport.download(_with_new_ids(requests, kind.id_col), kind)
-    return answered.select(kind.id_col, *kind.request_keys, "status", "body", "fetched_at", "attempts")
+def _download(requests: DataFrame, kind: Payload, transport: Downloader, path: str) -> DataFrame:
+    """Append a reply to every request to the table at `path`, and return that table."""
+
+    def replies(wanted: DataFrame) -> DataFrame:
+        answered = transport.download(wanted, kind)
+        return answered.select(kind.id_col, *kind.request_keys, "status", "body", "fetched_at", "attempts")
+
+    numbered = materialize(_with_new_ids(requests, kind.id_col), "requests")
+    return answer_in_steps(numbered, [kind.id_col], replies, path)[0]
 
 
 def _fill(template: str) -> Column:

@@ -1,6 +1,5 @@
 """Checking article links and writing the articles that can be reached."""
 
-import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +9,11 @@ from newsloom.errors import InvalidInputError
 from newsloom.operators import links
 from newsloom.plans.ranking import first_per_key
 from newsloom.plans.staging import materialize, run_together
-from newsloom.sources import files
 from newsloom.sources.files import Paths
-from newsloom.sources.http import LiveWeb
-from newsloom.sources.tables import read_articles, read_table, write_reports, write_table
-from newsloom.sources.web import RecordedWeb, Transport
+from newsloom.sources.http import open_transport
+from newsloom.sources.steps import answer_in_steps
+from newsloom.sources.tables import has_parts, read_articles, read_table, write_reports, write_table
+from newsloom.sources.web import Transport
 
 
 def check_links(
@@ -35,17 +34,13 @@ def check_links(
     that it keeps.
     """
     corpus = read_articles(spark, articles, ["url"])
-    if isinstance(transport, str):
-        transport = RecordedWeb(read_table(spark, transport, ["url", "location", "head_status", "get_status"]))
     urls = materialize(links.distinct_urls(corpus, max_urls), "urls")
-    checks = _read_results(spark, results) if reuse_results else _probe_missing(urls, transport or LiveWeb(), results)
-    run_together(
-        spark,
-        [
-            partial(_write_reachable, corpus, checks, output),
-            partial(write_reports, spark, output, {"link_health": partial(links.link_health, checks)}),
-        ],
-    )
+    if reuse_results:
+        checks, totals = _read_results(spark, results), None
+    else:
+        checks, totals = _probe_missing(urls, open_transport(spark, transport), results)
+    report = partial(write_reports, spark, output, {"link_health": partial(links.link_health, checks, counts=totals)})
+    run_together(spark, [partial(_write_reachable, corpus, checks, output), report])
     ok = links.link_ok(checks)
     verdicts = checks.fillna({"url": ""})
     if reuse_results:
@@ -59,17 +54,15 @@ def keep_reachable_articles(spark: SparkSession, articles: Paths, results: str,
     return _write_reachable(read_articles(spark, articles, ["url"]), _read_results(spark, results), output)
 
 
-def _probe_missing(urls: DataFrame, transport: Transport, results: str) -> DataFrame:
-    """Ask about the URLs that have no stored result, batch by batch, adding each batch as soon as it finishes."""
+def _probe_missing(urls: DataFrame, transport: Transport, results: str) -> tuple[DataFrame, DataFrame | None]:
+    """All results once every URL has one, and their totals if this run wrote, and so counted, every one of them."""
     spark, pending = urls.sparkSession, urls.select("url")
-    if files.count_names(spark, results, "part-*"):
+    if is_resumed := has_parts(spark, results):
         pending = pending.join(_read_results(spark, results).fillna({"url": ""}), "url", "left_anti")
-    n_batches = max(1, math.ceil(pending.count() / transport.urls_per_batch))
-    numbered = pending.withColumn("batch", F.pmod(F.xxhash64("url", F.lit("batch")), F.lit(n_batches)))
-    batches = materialize(numbered.hint("rebalance", "batch"), "url-batches", "batch")
-    for batch in range(n_batches):
-        stored = write_table(links.probe_urls(batches.where(F.col("batch") == batch), transport), results, append=True)
-    return stored
+        pending = materialize(pending, "pending-urls")
+    probe = partial(links.probe_urls, transport=transport)
+    checks, totals = answer_in_steps(pending, ["url"], probe, results, *links.link_totals(F.col("ok")))
+    return checks, None if is_resumed else totals
 
 
 def _read_results(spark: SparkSession, path: str) -> DataFrame:

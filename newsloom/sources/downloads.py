@@ -38,7 +38,10 @@ class Downloader(Protocol):
     """Answers a table of requests."""
 
     def download(self, wanted: DataFrame, kind: Payload) -> DataFrame:
-        """Add `attempts`, the last one's `status` (null without an answer), a success's `body` and `fetched_at`."""
+        """Add `attempts`, the last one's `status` (null without an answer), a success's `body` and `fetched_at`.
+
+        It may answer only some requests, but at least one, so that they can be stored before it is asked again.
+        """
 
 
 @dataclass(frozen=True)

@@ -1,80 +1,112 @@
 """HTTP requests sent from the executors."""
 
+import math
 import time
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
+from typing import Self
 
 import pyarrow as pa
 import requests
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from newsloom.errors import InvalidInputError
 from newsloom.functions.urls import url_host
+from newsloom.plans.ranking import top_rows_per_group
 from newsloom.plans.sizing import shuffle_width
 from newsloom.sources.downloads import Payload
-from newsloom.sources.web import FIRST_ERROR_STATUS, MAX_REDIRECTS
+from newsloom.sources.tables import read_table
+from newsloom.sources.web import FIRST_ERROR_STATUS, MAX_REDIRECTS, NOT_BEFORE, RecordedWeb, Transport
 
 USER_AGENT = "Mozilla/5.0 (compatible; newsloom)"
 
+# What one task takes on in one step, and one connection of it; the rest waits for the next step.
+_TASK_CHECKS, _TASK_DOWNLOADS, _CONNECTION_REQUESTS = 100_000, 2_000, 1_000
+
 
 @dataclass(frozen=True)
 class LiveWeb:
     """Sends requests to `hosts_per_task` hosts at a time in each task, one after another to each host.
 
     A host's URLs are dealt to at most `connections_per_host` tasks, each of which waits `pause` seconds
-    between requests to it; together they bound the load on any one server. Every evaluation of a result
-    sends its requests again, so results must be stored once and read from there.
+    before a request to it and takes up its URLs at least `interval` seconds apart; together they bound
+    the load on any one server. A failed download is tried again after `retry_wait` seconds, then twice that.
+
+    A task takes up no URL after `step_seconds`, and serves the hosts with the fewest first. So a slow or
+    large host leaves URLs unanswered rather than hold back the others. Every evaluation of a result sends
+    its requests again, so results must be stored once and read from there.
     """
 
     timeout: float = 10.0
     connections_per_host: int = 16
     hosts_per_task: int = 16
     pause: float = 0.0
-    urls_per_batch: int = 20_000
+    interval: float = 0.0
+    retry_wait: float = 1.0
+    step_seconds: float = 120.0
     open_session: Callable[[], requests.Session] = requests.Session
 
+    def with_interval(self, seconds: float) -> Self:
+        """The same with one connection to each host, which takes up its URLs this far apart."""
+        return replace(self, connections_per_host=1, interval=seconds)
+
     def request(self, urls: DataFrame) -> DataFrame:
-        """Check each `url` as a link-check transport, without reading any page's body."""
-        return self._each_url(urls, self._check, "status int, final_url string, error string, elapsed double")
+        """Check URLs for one step as a link-check transport, without reading any page's body."""
+        columns = "status int, final_url string, error string, elapsed double"
+        return self._step(urls, self._check, columns, _TASK_CHECKS)
 
     def download(self, wanted: DataFrame, kind: Payload) -> DataFrame:
-        """Fetch each `url` as a download transport."""
+        """Fetch URLs for one step as a download transport."""
         if "url" not in wanted.columns:
             raise InvalidInputError(f"Live {kind.source} requests need an address")
         columns = "attempts int, status int, body string, fetched_at timestamp"
-        return self._each_url(wanted, partial(self._download, kind), columns)
+        return self._step(wanted, partial(self._download, kind), columns, _TASK_DOWNLOADS)
+
+    def _step(self, urls: DataFrame, ask: Callable[[requests.Session, str], dict], added: str, most: int) -> DataFrame:
+        schema = StructType([*urls.schema, *StructType.fromDDL(added)])
+        arrow_schema = to_arrow_schema(schema)
+
+        def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for own in self._ask_hosts(_by_host(batches, most), ask):
+                yield pa.RecordBatch.from_pylist(own, arrow_schema)
+
+        lane = F.pmod(F.xxhash64("url"), F.lit(self.connections_per_host))
+        due = F.col(NOT_BEFORE) if NOT_BEFORE in urls.columns else F.lit(0.0)
+        laned = urls.withColumns({"_host": url_host("url"), "_lane": lane, "_due": due})
+        upcoming = top_rows_per_group(laned, ["_host", "_lane"], ["_due", "url"], _CONNECTION_REQUESTS, "_turn")
+        dealt = upcoming.repartition(shuffle_width(urls.sparkSession), "_host", "_lane").sortWithinPartitions("_turn")
+        return dealt.mapInArrow(answers, schema)
 
-    def _each_url(self, urls: DataFrame, ask: Callable[[requests.Session, str], dict], columns: str) -> DataFrame:
-        answer_type = StructType.fromDDL(columns)
-        arrow_type = to_arrow_type(answer_type)
+    def _ask_hosts(self, hosts: list[list[dict]], ask: Callable[[requests.Session, str], dict]) -> Iterator[list[dict]]:
+        deadline = time.time() + self.step_seconds
 
-        def ask_host(own: dict[int, str]) -> dict[int, dict]:
+        def ask_host(rows: list[dict]) -> tuple[list[dict], float]:
+            answered, free_at = [], -math.inf
             with self.open_session() as session:
                 session.max_redirects = MAX_REDIRECTS
                 session.headers["User-Agent"] = USER_AGENT
-                return {row: ask(session, url) for row, url in own.items()}
-
-        @F.arrow_udf(answer_type)
-        def answers(batch: pa.Array, hosts: pa.Array) -> pa.Array:
-            by_host, found = defaultdict(dict), {}
-            for row, (url, host) in enumerate(zip(batch.to_pylist(), hosts.to_pylist(), strict=True)):
-                by_host[host][row] = url
-            with ThreadPoolExecutor(self.hosts_per_task) as pool:
-                for own in pool.map(ask_host, by_host.values()):
-                    found |= own
-            return pa.array([found[row] for row in range(len(batch))], arrow_type)
-
-        host, lane = url_host("url"), F.pmod(F.xxhash64("url"), F.lit(self.connections_per_host))
-        dealt = urls.repartition(shuffle_width(urls.sparkSession), host, lane)
-        return dealt.withColumn("_answer", answers.asNondeterministic()("url", host)).select(*urls.columns, "_answer.*")
+                for row in rows:
+                    start = max(time.time(), row["_due"], free_at)
+                    if start > deadline and row is not hosts[0][0]:
+                        break
+                    _sleep_until(start)
+                    free_at = time.time() + self.interval
+                    answered.append(row | ask(session, row["url"]))
+            return answered, free_at
+
+        with ThreadPoolExecutor(self.hosts_per_task) as pool:
+            outcomes = list(pool.map(ask_host, hosts))
+        # The next step may start at once, so every host's last interval must be over by then.
+        _sleep_until(max((free_at for _, free_at in outcomes), default=0))
+        return (answered for answered, _ in outcomes if answered)
 
     def _send(self, session: requests.Session, method: str, url: str) -> requests.Response:
         time.sleep(self.pause)
@@ -97,6 +129,8 @@ class LiveWeb:
 
     def _download(self, kind: Payload, session: requests.Session, url: str) -> dict:
         for attempt in range(1, kind.max_attempts + 1):
+            if attempt > 1:
+                time.sleep(self.retry_wait * 2 ** (attempt - 2))
             answer = {"attempts": attempt, "fetched_at": datetime.now(UTC)}
             # As in a check, any failure is an outcome: here an attempt without an answer.
             with suppress(Exception), self._send(session, "GET", url) as reply:
@@ -106,6 +140,27 @@ class LiveWeb:
         return answer
 
 
+def open_transport(spark: SparkSession, transport: Transport | str | None) -> Transport:
+    """The given transport, one that replays the recorded web at a path, or by default HTTP."""
+    if isinstance(transport, str):
+        return RecordedWeb(read_table(spark, transport, ["url", "location", "head_status", "get_status"]))
+    return transport or LiveWeb()
+
+
+def _by_host(batches: Iterable[pa.RecordBatch], most: int) -> list[list[dict]]:
+    """A task's first rows, host by host, from the host with the fewest."""
+    hosts = defaultdict(list)
+    for batch in batches:
+        for row in batch[:most].to_pylist():
+            hosts[row["_host"]].append(row)
+        most = max(0, most - len(batch))
+    return sorted(hosts.values(), key=lambda rows: (len(rows), rows[0]["_due"]))
+
+
+def _sleep_until(moment: float) -> None:
+    time.sleep(max(0.0, moment - time.time()))
+
+
 def _decode(reply: requests.Response) -> str:
     """UTF-8 if the body is valid as that, since servers often omit or misstate their charset."""
     try:

@@ -6,7 +6,7 @@ status of 400 or more. A request that fails becomes a result row with an error.
 
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Protocol
+from typing import Protocol, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,16 +16,21 @@ from newsloom.plans.staging import materialize
 
 MAX_REDIRECTS = 30
 FIRST_ERROR_STATUS = 400
+# The column that may give a URL the earliest time for a live request, in seconds since 1970.
+NOT_BEFORE = "not_before"
 
 
 class Transport(Protocol):
     """Answers a table of URLs."""
 
-    urls_per_batch: int
-    """How many URLs to ask about before their results are stored."""
-
     def request(self, urls: DataFrame) -> DataFrame:
-        """Each distinct, non-blank `url` with its `status`, `final_url`, `error` and `elapsed` seconds."""
+        """Distinct, non-blank values of `url` with their `status`, `final_url`, `error` and `elapsed` seconds.
+
+        It may answer only some, but at least one, so that they can be stored before it is asked again.
+        """
+
+    def with_interval(self, seconds: float) -> "Transport":
+        """The same transport, starting checks of one host no closer together than this."""
 
 
 @dataclass(frozen=True)
@@ -34,8 +39,10 @@ class RecordedWeb:
 
     replies: DataFrame
     max_redirects: int = MAX_REDIRECTS
-    # Every batch reads the whole recording, and repeating one costs no request.
-    urls_per_batch: int = 1_000_000_000
+
+    def with_interval(self, seconds: float) -> Self:
+        """Itself, because a recording burdens no host."""
+        return self
 
     def request(self, urls: DataFrame) -> DataFrame:
         """Follow each URL's recorded redirects and report what the last page said."""

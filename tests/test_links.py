@@ -5,6 +5,7 @@ from datetime import date
 from functools import partial
 from urllib.parse import parse_qs, urlsplit
 
+import numpy as np
 import pytest
 import requests
 
@@ -13,6 +14,7 @@ from newsloom.jobs import fetching
 from newsloom.jobs import links as jobs
 from newsloom.jobs.collection import collect_corpus
 from newsloom.operators import links
+from newsloom.sources import steps
 from newsloom.sources import web as recorded
 from newsloom.sources.feeds import parse_feed_entries
 from newsloom.sources.http import LiveWeb
@@ -75,7 +77,7 @@ def fake_web(answer, **settings):
         session.mount("https://", Adapter())
         return session
 
-    return LiveWeb(open_session=open_session, **settings)
+    return LiveWeb(open_session=open_session, **{"retry_wait": 0} | settings)
 
 
 def test_live_requests_fall_back_to_get_and_never_fail_the_run(spark):
@@ -104,11 +106,11 @@ def test_live_requests_fall_back_to_get_and_never_fail_the_run(spark):
     assert found == expected
 
 
-def test_the_job_checks_the_first_urls_in_batches_and_can_reuse_them(spark, tmp_path):
+def test_the_job_checks_the_first_urls_in_steps_and_can_reuse_them(spark, tmp_path):
     urls = ["https://a.example/1", None, "https://a.example/404", "https://a.example/1", "https://a.example/late"]
     articles, stored = f"{tmp_path}/articles.csv", f"{tmp_path}/results.csv"
     write_table(table(spark, "row_id bigint, url string", *enumerate(urls)), articles)
-    web = fake_web(lambda _, url: (404 if url.endswith("404") else 200, {}, ""), urls_per_batch=2)
+    web = fake_web(lambda _, url: (404 if url.endswith("404") else 200, {}, ""), step_seconds=0)
 
     checked = jobs.check_links(spark, articles, stored, str(tmp_path), web, max_urls=3)
     assert tuples(checked, "first_row_id", "ok", "n_kept") == [(0, True, 2), (1, False, 0), (2, False, 0)]
@@ -129,7 +131,7 @@ def test_a_stopped_check_keeps_its_results_and_asks_about_no_url_twice(spark, tm
             lines.write(f"{url}\n")
         return 200, {}, ""
 
-    check = partial(jobs.check_links, spark, articles, stored, str(tmp_path), fake_web(answer, urls_per_batch=10))
+    check = partial(jobs.check_links, spark, articles, stored, str(tmp_path), fake_web(answer, step_seconds=0))
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(links, "probe_urls", stop_at_call(links.probe_urls, 3))
         check()
@@ -240,3 +242,34 @@ def test_live_downloads_retry_feeds_only_and_can_be_collected(spark, tmp_path):
     assert tuples(collect_corpus(spark, *payloads), "title") == titles
     with pytest.raises(InvalidInputError, match="address"):
         download(transport=fake_web(answer))
+
+
+def test_a_stopped_download_keeps_its_replies_and_sends_no_search_twice(spark, tmp_path, monkeypatch):
+    settings, feeds, log = f"{tmp_path}/settings", f"{tmp_path}/feeds", tmp_path / "requests.txt"
+    write_table(table(spark, SCHEMAS["collector_settings"], ("country", "A", None), ("topic", "oil", None)), settings)
+    write_table(table(spark, "feed_name string, url string"), feeds)
+
+    def answer(_, url):
+        with log.open("a") as lines:
+            lines.write(f"{url}\n")
+        return 200, {}, "{}"
+
+    web, template = fake_web(answer, step_seconds=0, connections_per_host=1), "https://search.example/{start_stamp}"
+    given = spark, settings, str(tmp_path), date(2024, 4, 10), template, feeds
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(steps, "write_observed", stop_at_call(steps.write_observed, 4))
+        fetching.download_sources(*given, days_back=90, transport=web)
+    assert read_table(spark, f"{tmp_path}/search_responses.parquet").count() == len(log.read_text().split()) == 2
+    assert tuples(fetching.download_sources(*given, days_back=90, transport=web), "ok") == [(True,)] * 4
+    assert len(log.read_text().split()) == len(set(log.read_text().split())) == 4
+
+
+def test_the_wait_between_attempts_at_a_feed_doubles(spark, tmp_path):
+    def answer(*_):
+        with (tmp_path / "times.txt").open("a") as lines:
+            lines.write(f"{time.time()}\n")
+        return 503, {}, ""
+
+    write_table(table(spark, "feed_name string, url string", ("Busy", "https://busy.example/")), f"{tmp_path}/feeds")
+    fetching.fetch_feeds(spark, f"{tmp_path}/feeds", f"{tmp_path}/fetches", fake_web(answer, retry_wait=0.3))
+    assert (np.diff(np.loadtxt(tmp_path / "times.txt")) >= [0.3, 0.6]).all()
