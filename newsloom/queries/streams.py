@@ -25,6 +25,12 @@ def stream_link_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.track_link_health(spark, path("past_link_checks"), output)
 
 
+def stream_check_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct regional URL with its turn at its host and its result in the recording of the web."""
+    path, output = Catalog(spark, data_dir).path, work_folder(spark, "link-check-stream")
+    return links.check_arriving_links(spark, path("regional_articles"), output, path("url_replies")).drop("elapsed")
+
+
 def stream_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyword-labelled world articles per day and topic."""
     path, output = Catalog(spark, data_dir).path, work_folder(spark, "article-stream")

@@ -1,20 +1,46 @@
-"""Following link-check results as they are appended."""
+"""Checking links as articles arrive, and following link-check results as they are appended."""
 
 import math
+from collections.abc import Iterable, Iterator
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from newsloom.errors import InvalidInputError
+from newsloom.functions.text import or_empty
 from newsloom.functions.urls import url_host
-from newsloom.operators.links import link_ok
+from newsloom.operators.links import RESULT_SCHEMA, link_ok, probe_urls
+from newsloom.plans.joins import lookup_join
+from newsloom.plans.ranking import hash_band, with_position
+from newsloom.plans.sizing import small_frame
+from newsloom.plans.staging import cached
 from newsloom.plans.upsert import Upsert
+from newsloom.sources.batches import BatchTable
+from newsloom.sources.http import open_transport
 from newsloom.sources.schemas import SCHEMAS
-from newsloom.sources.stored import StoredTable
-from newsloom.streaming.runner import Pace, read_stream, run_stream
+from newsloom.sources.tables import has_parts, read_declared, write_table
+from newsloom.sources.web import NOT_BEFORE, Transport
+from newsloom.streaming.runner import Pace, read_stream, run_stream, running_stream
+
+_HEALTH_COUNTS = ("n_checked", "n_ok", "n_broken", "n_timeouts", "n_timed")
+HOSTS = BatchTable(
+    "hosts",
+    ", ".join(["host string", *(f"{name} bigint" for name in _HEALTH_COUNTS), "total_elapsed double"]),
+    Upsert(["host"], sums=[*_HEALTH_COUNTS, "total_elapsed"]),
+)
+MENTIONS = BatchTable("mentions", "url string, n_articles bigint", Upsert(["url"], sums=["n_articles"]))
+QUEUE = BatchTable("queue", f"url string, host string, host_turn bigint, {NOT_BEFORE} double")
+
+# How long to wait before looking at an empty queue again, in seconds.
+_IDLE_WAIT = 5
 
 
 def track_link_health(spark: SparkSession, results: str, output: str, pace: Pace = Pace()) -> DataFrame:
-    """Keep the stored table `hosts` with running check totals, and return the health of each host."""
+    """Keep the table `hosts` with running check totals, and return the health of each host."""
     checks = read_stream(spark, results, SCHEMAS["past_link_checks"], pace)
     ok = link_ok(checks)
     elapsed = F.when(F.abs("elapsed") < math.inf, F.col("elapsed"))
@@ -27,7 +53,109 @@ def track_link_health(spark: SparkSession, results: str, output: str, pace: Pace
         elapsed.isNotNull().cast("int").alias("n_timed"),
         elapsed.alias("total_elapsed"),
     )
-    hosts = StoredTable(spark, f"{output}/hosts", Upsert(["host"], sums=tallies.columns[1:]))
-    run_stream(tallies, hosts.add, output, pace)
+    run_stream(tallies, HOSTS.write, output, pace)
     mean = F.try_divide("total_elapsed", "n_timed")
-    return hosts.read().withColumn("mean_elapsed", mean).drop("n_timed", "total_elapsed")
+    return HOSTS.read(spark, output).withColumn("mean_elapsed", mean).drop("n_timed", "total_elapsed")
+
+
+def check_arriving_links(
+    spark: SparkSession,
+    articles: str,
+    output: str,
+    transport: Transport | str | None = None,
+    checks_per_minute: float = 60.0,
+    pace: Pace = Pace(),
+) -> DataFrame:
+    """Check each URL of the arriving articles once, asking no host more than `checks_per_minute` times a minute.
+
+    The stream counts each URL's articles in `mentions` and puts new URLs into `queue`, with their turn
+    and their earliest time from a budget that its state keeps for every host. Beside it, due URLs are
+    checked in steps and appended to `results.parquet`. A step ends on time, leaving a slow or busy host's
+    other URLs for the next, so that neither other hosts nor new articles wait for it. A restart goes on
+    with what has no stored result. `transport` is as for `check-links`; a recording never waits.
+    """
+    if checks_per_minute <= 0:
+        raise InvalidInputError("A host's budget must be above 0 checks per minute")
+    interval = 60 / checks_per_minute
+    web = open_transport(spark, transport).with_interval(interval)
+    arrivals = read_stream(spark, articles, SCHEMAS["regional_articles"], pace)
+    with running_stream(_link_events(arrivals, interval), partial(_enqueue, interval), output, pace) as stream:
+        while True:
+            has_ended = not stream.isActive
+            if not _check_step(spark, web, output):
+                stream.awaitTermination(_IDLE_WAIT)
+                if has_ended:
+                    return checked_links(spark, output)
+
+
+def checked_links(spark: SparkSession, output: str) -> DataFrame:
+    """What `check_arriving_links` has stored so far: each checked URL with its turn, result and number of articles."""
+    checked = QUEUE.read(spark, output).drop(NOT_BEFORE).join(_results(spark, output), "url")
+    return checked.join(MENTIONS.read(spark, output), "url")
+
+
+def _link_events(articles: DataFrame, interval: float) -> DataFrame:
+    """Three kinds of rows: a URL's `mentions`, each `new` URL, and each host's `grant` for its new URLs.
+
+    Tasks count before either shuffle, so neither a stock URL nor a huge host sends many rows to its state.
+    """
+
+    def grant(key: tuple, counts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        n_new = sum(int(part["n"].sum()) for part in counts)
+        n_taken, free_at = state.get if state.exists else (0, 0.0)
+        start = max(free_at, state.getCurrentProcessingTimeMs() / 1000)
+        state.update((n_taken + n_new, start + n_new * interval))
+        yield pd.DataFrame({"host": key, "n_taken": n_taken, "start": start})
+
+    mentions = _counted(articles, or_empty("url"), "url")
+    new = mentions.select("url").dropDuplicates()
+    grants = (
+        _counted(new, url_host("url"), "host")
+        .groupBy("host")
+        .applyInPandasWithState(
+            grant,
+            outputStructType="host string, n_taken bigint, start double",
+            stateStructType="n_taken bigint, free_at double",
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
+    )
+    events = mentions.withColumn("kind", F.lit("mentions"))
+    for kind, rows in (("new", new), ("grant", grants)):
+        events = events.unionByName(rows.withColumn("kind", F.lit(kind)), allowMissingColumns=True)
+    return events
+
+
+def _counted(frame: DataFrame, value: Column, name: str) -> DataFrame:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(batch.column(0).value_counts().flatten(), [name, "n"]) for batch in batches)
+
+    return frame.select(value).mapInArrow(tally, f"{name} string, n bigint")
+
+
+def _enqueue(interval: float, events: DataFrame, output: str, batch: int) -> None:
+    with cached(events):
+        mentions, new, grants = (events.where(F.col("kind") == kind) for kind in ("mentions", "new", "grant"))
+        MENTIONS.write(mentions.select("url", F.col("n").alias("n_articles")), output, batch)
+        key, urls = F.xxhash64("url"), new.select("url", url_host("url").alias("host"))
+        granted = lookup_join(urls, grants.select("host", "n_taken", "start"), "host", id_col="url")
+        numbered, place = with_position(granted, ["host"], [key, "url"], hash_band(urls, key)), F.col("position")
+        turns = {"host_turn": F.col("n_taken") + place, NOT_BEFORE: F.col("start") + (place - 1) * interval}
+        QUEUE.write(numbered.withColumns(turns), output, batch)
+
+
+def _check_step(spark: SparkSession, web: Transport, output: str) -> bool:
+    """Check and store some of the queued URLs that have no result; false if there are none."""
+    pending = QUEUE.read(spark, output).join(_results(spark, output), "url", "left_anti").select("url", NOT_BEFORE)
+    with cached(pending):
+        if pending.isEmpty():
+            return False
+        write_table(probe_urls(pending, web), f"{output}/results.parquet", append=True)
+    return True
+
+
+def _results(spark: SparkSession, output: str) -> DataFrame:
+    path = f"{output}/results.parquet"
+    if not has_parts(spark, path):
+        return small_frame(spark, [], RESULT_SCHEMA)
+    return read_declared(spark, path, RESULT_SCHEMA)
