@@ -32,12 +32,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 100 bytes or more that occurred before, and drop documents that have nothing else."""
+    """Cut out passages of 100 bytes or more that occurred before, and drop documents that have nothing else.
+
+    Null and empty texts stay as they are. Rows without an id go, and a repeated id stays once.
+    """
     return repeats.remove_repeats(docs, window=100)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document with its token ids, their checksum and its place in a sequence."""
+    """Every piece of every document with its token ids, their checksum and its place in a sequence.
+
+    A null text is empty, and so just the end id. Rows without an id go, and a repeated id counts once.
+    """
     pieces = packing.cut_pieces(docs, queries.packing_tokenizer(), queries.SEQUENCE_TOKENS)
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), queries.SEQUENCE_TOKENS)
 

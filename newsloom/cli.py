@@ -26,15 +26,18 @@ from newsloom.jobs import (
     retraining,
     reviews,
     study,
+    terms,
     topics,
     training_sets,
+    updates,
+    warehouse,
     years,
 )
 from newsloom.queries import all_queries
 from newsloom.session import build_session
 from newsloom.sources.tables import write_table
 from newsloom.streaming.collection import ingest_feeds, track_search_coverage
-from newsloom.streaming.links import track_link_health
+from newsloom.streaming.links import check_arriving_links, track_link_health
 from newsloom.streaming.topics import count_topics, take_corrections
 
 _PARSERS = {str: str, int: int, float: float, date: date.fromisoformat}
@@ -57,13 +60,19 @@ COMMANDS = (
     collection.resume_collection,
     collection.merge_collection_runs,
     corpus.convert_articles,
+    warehouse.store_in_warehouse,
+    warehouse.export_dropped_articles,
+    warehouse.export_disputed_articles,
     links.check_links,
     links.keep_reachable_articles,
     languages.annotate_languages,
     languages.export_by_language,
+    years.learn_date_formats,
     years.infer_years,
     corpus.finish_corpus,
+    terms.shortlist_terms,
     topics.discover_topics,
+    topics.name_topics,
     topics.assign_corrected_topics,
     multilingual.label_multilingual,
     multilingual.report_relabelling,
@@ -72,6 +81,8 @@ COMMANDS = (
     multilingual.sweep_keyword_threshold,
     multilingual.train_classifier,
     multilingual.classify_articles,
+    updates.train_pipeline,
+    updates.label_new_articles,
     english.label_english,
     reviews.apply_corrections,
     reviews.merge_reviews,
@@ -80,6 +91,7 @@ COMMANDS = (
     training_sets.prepare_english_training_set,
     encoders.train_encoder_head,
     encoders.score_articles,
+    encoders.score_long_articles,
     reports.report_collection,
     reports.report_confidence,
     reports.evaluate_scores,
@@ -87,6 +99,7 @@ COMMANDS = (
     study.run_topic_study,
     ingest_feeds,
     track_search_coverage,
+    check_arriving_links,
     track_link_health,
     count_topics,
     take_corrections,
@@ -152,8 +165,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("newsloom").setLevel(logging.INFO)
-    values = {parameter.name: _argument(parameter, vars(options)) for parameter in _parameters(options.job)}
     try:
+        values = {parameter.name: _argument(parameter, vars(options)) for parameter in _parameters(options.job)}
         result = options.job(SparkSession.getActiveSession() or build_session(options.local_cores), **values)
     except NewsloomError as problem:
         print(f"newsloom: {problem}", file=sys.stderr)

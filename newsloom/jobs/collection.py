@@ -8,21 +8,32 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.errors import InvalidInputError
 from newsloom.operators import collection, coverage
 from newsloom.operators.collection import ARTICLE_KEYS, FEED, FEED_DAYS_BACK, SEARCH
 from newsloom.operators.sampling import SEED, sample_per_month
 from newsloom.plans.sizing import collect_small, settled, small_frame
 from newsloom.plans.staging import materialize, run_together
 from newsloom.sources import files, search
+from newsloom.sources.batches import BatchTable
 from newsloom.sources.feeds import FETCH_COLUMNS, parse_feed_entries
 from newsloom.sources.files import Paths
 from newsloom.sources.lookups import CollectorSettings
 from newsloom.sources.schemas import SCHEMAS
 from newsloom.sources.search import PAIR_KEYS, RESPONSE_COLUMNS
-from newsloom.sources.stored import StoredTable
 from newsloom.sources.tables import read_articles, read_table, write_reports, write_table
 
 _PAIR_SCHEMA = "country string, topic string"
+COLLECTED = BatchTable(
+    "articles",
+    f"response_id bigint, position int, {_PAIR_SCHEMA}, year int, month int, title string, url string, "
+    "published_at string, domain string, language string, tone double",
+)
+MERGED = BatchTable(
+    "titles",
+    "title string, row_id bigint, source string, url string, n_seen bigint, last_collected_at timestamp",
+    collection.SIGHTINGS,
+)
 
 
 def collect_corpus(
@@ -103,14 +114,14 @@ def resume_collection(
     """
     configured = CollectorSettings.read(spark, settings)
     answers = read_table(spark, responses, RESPONSE_COLUMNS)
-    store, state_file = StoredTable(spark, f"{output}/articles"), f"{output}/state.json"
+    state_file = f"{output}/state.json"
     targets, state = settled(configured.targets(), "country and topic pairs"), configured.search_state
     if files.exists(spark, state_file):
         state = small_frame(spark, [(files.read_text(spark, state_file),)], "state string")
+    elif files.exists(spark, f"{output}/{COLLECTED.name}"):
+        raise InvalidInputError(f"{output} has articles but no state.json that says what they cover")
     skipped = set(map(tuple, collect_small(search.covered_pairs(state).dropna(), "covered pairs")))
-
-    # The table is the record of what was stored: a stop may have come before the state was saved.
-    stored = _articles_per_pair(store.read()) if store.exists() else {}
+    stored = {}
 
     def save_state() -> None:
         files.write_text(spark, state_file, search.format_state(skipped | stored.keys(), as_of))
@@ -120,10 +131,13 @@ def resume_collection(
         covered = small_frame(spark, skipped | stored.keys(), _PAIR_SCHEMA)
         pending = targets.join(covered, PAIR_KEYS, "left_anti")
         wanted = answers.where(F.col("country").isin(*countries)).join(pending, PAIR_KEYS, "left_semi")
-        stored |= _articles_per_pair(store.add(search.parse_search_responses(wanted)))
+        # A step is named by the state that it starts from, so after a stop it replaces its own articles.
+        step = len(skipped) + len(stored)
+        COLLECTED.write(search.parse_search_responses(wanted), output, step)
+        stored |= _articles_per_pair(COLLECTED.read(spark, output, step))
         save_state()
 
-    collected = [(*pair, count) for pair, count in stored.items() if pair not in skipped]
+    collected = [(*pair, count) for pair, count in stored.items()]
     outcome = F.when(~F.col("pending"), "skipped").when(F.col("n_articles") > 0, "collected").otherwise("pending")
     return (
         search.mark_pending(targets, small_frame(spark, skipped, _PAIR_SCHEMA))
@@ -140,19 +154,18 @@ def _articles_per_pair(articles: DataFrame) -> dict[tuple[str, str], int]:
 def merge_collection_runs(spark: SparkSession, articles: Paths, output: str) -> DataFrame:
     """Upsert each calendar quarter's articles, as one run, into a stored table with a row per title.
 
-    Articles that the table `sightings` does not hold yet are entered there first, and its runs are then
-    published in `titles` one at a time. So a replay changes nothing, a restart neither skips nor
-    recounts, and articles that come late for a merged quarter count once, as a further run.
+    Articles that the table `sightings` does not hold yet are appended there first. Each run in the input
+    then replaces its partition of `titles` with all its sightings so far. So a replay changes nothing, a
+    restart neither skips nor recounts, and articles that come late for a merged quarter count once.
     """
     arrived = collection.title_sightings(read_articles(spark, articles, ["title", "source", "url", "collected_at"]))
-    sightings = StoredTable(spark, f"{output}/sightings")
-    if sightings.exists():
+    arrived, path = arrived.withColumn("run", collection.collection_quarter("last_collected_at")), f"{output}/sightings"
+    runs = sorted(run for (run,) in collect_small(arrived.select("run").distinct(), "collection runs"))
+    if files.count_names(spark, path, "run=*"):
         identity = F.struct("row_id", F.xxhash64("title").alias("title"), "last_collected_at").alias("identity")
-        arrived = arrived.select("*", identity).join(sightings.read().select(identity), "identity", "left_anti")
-    run = F.concat(collection.collection_quarter("last_collected_at"), F.lit(f"n{sightings.version():06d}"))
-    sightings.add(arrived.drop("identity").withColumn("batch", run))
-
-    corpus = StoredTable(spark, f"{output}/titles", collection.SIGHTINGS)
-    corpus.add_each(sightings.read())
-    corpus.compact()
-    return corpus.read()
+        known = read_table(spark, path).where(F.col("run").isin(runs)).select(identity)
+        arrived = arrived.select("*", identity).join(known, "identity", "left_anti").drop("identity")
+    sightings = write_table(arrived, path, partition_by="run", append=True)
+    for run in runs:
+        MERGED.write(sightings.where(F.col("run") == run).drop("run"), output, run)
+    return MERGED.read(spark, output)

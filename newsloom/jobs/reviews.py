@@ -8,17 +8,21 @@ from pyspark.sql import functions as F
 
 from newsloom.errors import InvalidInputError
 from newsloom.operators import review, training
-from newsloom.plans.staging import run_together
+from newsloom.plans.staging import materialize, run_together
+from newsloom.plans.upsert import Upsert
+from newsloom.sources import files
+from newsloom.sources.batches import write_batch
 from newsloom.sources.files import Paths
 from newsloom.sources.lookups import Taxonomy
-from newsloom.sources.stored import StoredTable
-from newsloom.sources.tables import read_articles, read_table, write_reports
+from newsloom.sources.tables import has_parts, read_articles, read_table, write_reports, write_table
+
+_LATEST_UPDATE = Upsert(["row_id"], order=["batch"], latest=True)
 
 
 def apply_corrections(
     spark: SparkSession, assignments: Paths, reviews: str, topics: str, output: str, id_col: str = "id"
 ) -> DataFrame:
-    """Merge the corrections of returned topic sheets into the stored table `assignments`."""
+    """Merge the corrections of returned topic sheets into the table `assignments`."""
     assigned = read_articles(spark, assignments, [id_col, "topic_id"])
     returned = read_articles(spark, reviews, [id_col, "corrected_topic"], id_col="review_id")
     return update_assignments(assigned, returned, Taxonomy.read(spark, topics), output, id_col)
@@ -30,25 +34,28 @@ def update_assignments(
     """Take `assigned` into the stored assignments, correct them and report the invalid corrections.
 
     A row that is stored already is brought up to date, and earlier corrections hold for new rows too.
-    Fails if a stored `row_id` comes with another id.
+    Fails if a stored `row_id` comes with another id. The rows that change are added to `updates` as one
+    batch, from which `assignments` is written anew; so a stop loses nothing, and a rerun mends it.
     """
-    spark = assigned.sparkSession
-    store = StoredTable(spark, f"{output}/assignments")
-    if store.exists():
-        stored = store.read()
+    spark, updates = assigned.sparkSession, f"{output}/updates"
+    assigned = assigned.withColumn("_stored_correction", F.lit(-1))
+    if n_batches := files.count_names(spark, updates, "batch=*"):
+        stored = _LATEST_UPDATE.combine(spark.read.parquet(updates, mergeSchema=True)).drop("batch")
         _require_same_rows(stored, assigned, ["row_id"], [id_col], "assignments")
         earlier = stored.select(id_col, "corrected_topic", F.lit(0).alias("review_id"))
-        others = stored.join(assigned, "row_id", "left_anti")
+        others = stored.join(assigned, "row_id", "left_anti").withColumn("_stored_correction", F.col("corrected_topic"))
         renewed = review.apply_corrections(assigned, earlier, taxonomy, id_col)
         assigned = renewed.unionByName(others, allowMissingColumns=True)
-    corrected = review.apply_corrections(assigned, reviews, taxonomy, id_col)
+    corrected = materialize(review.apply_corrections(assigned, reviews, taxonomy, id_col), "corrected")
+    changed = corrected.where(~F.equal_null("corrected_topic", "_stored_correction"))
+    write_batch(changed.drop("_stored_correction"), updates, n_batches)
     reports = {"invalid_corrections": partial(review.invalid_entries, reviews, "corrected_topic")}
-    run_together(spark, [partial(store.overwrite, corrected), partial(write_reports, spark, output, reports)])
-    return store.read()
+    write = partial(write_table, corrected.drop("_stored_correction"), f"{output}/assignments")
+    return run_together(spark, [write, partial(write_reports, spark, output, reports)])[0]
 
 
 def merge_reviews(spark: SparkSession, manual_labels: str, reviews: str, output: str) -> DataFrame:
-    """Add the labelled lines of returned queues to the stored table `manual_set`, and report invalid ones.
+    """Add the labelled lines of returned queues to the table `manual_set`, and report invalid ones.
 
     Lines of `manual_labels` that the table lacks are added too; one that contradicts the stored line of
     its number is refused. A queue line whose `review_id` was merged before is not added again; in a
@@ -57,18 +64,18 @@ def merge_reviews(spark: SparkSession, manual_labels: str, reviews: str, output:
     returned = read_table(spark, reviews, ["manual_label"])
     if "review_id" not in returned.columns:
         returned = returned.withColumn("review_id", F.xxhash64("*"))
-    store, keys = StoredTable(spark, f"{output}/manual_set"), ["origin", "example_id"]
+    path, keys = f"{output}/manual_set", ["origin", "example_id"]
     current = read_table(spark, manual_labels)
     if not set(keys) <= set(current.columns):
         current = training.manual_examples(read_articles(spark, manual_labels, id_col="line_id"))
-    if store.exists():
-        stored = store.read()
+    merged = review.merge_reviews(current, returned)
+    if has_parts(spark, path):
+        stored = read_table(spark, path)
         _require_same_rows(stored, current, keys, ["text", "language_code", "label"], "manual labels")
-        current = stored.unionByName(current.join(stored.select(*keys), keys, "left_anti"))
+        merged = merged.join(stored, keys, "left_anti").to(stored.schema)
     reports = {"invalid_labels": partial(review.invalid_entries, returned, "manual_label")}
-    merged = review.merge_reviews(current, returned)
-    run_together(spark, [partial(store.overwrite, merged), partial(write_reports, spark, output, reports)])
-    return store.read()
+    append = partial(write_table, merged, path, append=True)
+    return run_together(spark, [append, partial(write_reports, spark, output, reports)])[0]
 
 
 def _require_same_rows(stored: DataFrame, given: DataFrame, keys: list[str], columns: Sequence[str], what: str) -> None:

@@ -6,41 +6,49 @@ from pyspark.sql import functions as F
 from newsloom.operators.collection import feed_articles
 from newsloom.plans.ranking import first_per_key
 from newsloom.plans.upsert import Upsert
+from newsloom.sources.batches import BatchTable
 from newsloom.sources.feeds import parse_feed_entries
 from newsloom.sources.lookups import CollectorSettings
 from newsloom.sources.schemas import SCHEMAS
 from newsloom.sources.search import REQUEST_KEYS, response_outcomes
-from newsloom.sources.stored import StoredTable
 from newsloom.streaming.runner import Pace, read_stream, run_stream
 
-_TITLES = Upsert(["title"], sums=["n_fetches"], maxima=["last_fetched_at"], order=["fetch_id", "position"])
-_COVERAGE = Upsert(REQUEST_KEYS, sums=["n_responses", "n_failed", "n_articles"], maxima=["last_fetched_at"])
+TITLES = BatchTable(
+    "titles",
+    "title string, fetch_id bigint, position int, source_name string, country string, url string, "
+    "published_at timestamp, n_fetches bigint, last_fetched_at timestamp",
+    Upsert(["title"], sums=["n_fetches"], maxima=["last_fetched_at"], order=["fetch_id", "position"]),
+)
+COVERAGE = BatchTable(
+    "coverage",
+    "country string, topic string, month_start date, n_responses bigint, n_failed bigint, n_articles bigint, "
+    "last_fetched_at timestamp",
+    Upsert(REQUEST_KEYS, sums=["n_responses", "n_failed", "n_articles"], maxima=["last_fetched_at"]),
+)
 
 
 def ingest_feeds(spark: SparkSession, fetches: str, settings: str, output: str, pace: Pace = Pace()) -> DataFrame:
-    """Keep the stored table `titles` with the earliest feed article of each title.
+    """Keep the table `titles` with the earliest feed article of each title.
 
     A redelivered fetch counts once however late it comes, and a broken document gives no rows.
     """
     feeds = CollectorSettings.read(spark, settings).feeds
-    titles = StoredTable(spark, f"{output}/titles", _TITLES)
 
-    def store(entries: DataFrame, batch: int) -> None:
+    def store(entries: DataFrame, folder: str, batch: int) -> None:
         articles = feed_articles(entries, feeds).select(
             *("title", "fetch_id", "position", "source_name", "country", "url", "published_at"),
             F.lit(1).cast("bigint").alias("n_fetches"),
             F.col("fetched_at").alias("last_fetched_at"),
         )
-        titles.add(first_per_key(articles, ["fetch_id", "title"], ["position"]), batch)
+        TITLES.write(first_per_key(articles, ["fetch_id", "title"], ["position"]), folder, batch)
 
     arrivals = read_stream(spark, fetches, SCHEMAS["feed_fetches"], pace)
     run_stream(parse_feed_entries(arrivals), store, output, pace)
-    return titles.read()
+    return TITLES.read(spark, output)
 
 
 def track_search_coverage(spark: SparkSession, responses: str, output: str, pace: Pace = Pace()) -> DataFrame:
-    """Keep the stored table `coverage` with the responses, failures and articles of every request."""
-    coverage = StoredTable(spark, f"{output}/coverage", _COVERAGE)
+    """Keep the table `coverage` with the responses, failures and articles of every request."""
     outcomes = response_outcomes(read_stream(spark, responses, SCHEMAS["search_responses"], pace)).select(
         *REQUEST_KEYS,
         F.lit(1).alias("n_responses"),
@@ -48,5 +56,5 @@ def track_search_coverage(spark: SparkSession, responses: str, output: str, pace
         "n_articles",
         F.col("fetched_at").alias("last_fetched_at"),
     )
-    run_stream(outcomes, coverage.add, output, pace)
-    return coverage.read()
+    run_stream(outcomes, COVERAGE.write, output, pace)
+    return COVERAGE.read(spark, output)

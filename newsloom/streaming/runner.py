@@ -5,9 +5,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from newsloom.sources import files
 
+# Takes a batch's rows, the job's output folder and the batch's number.
+StoreBatch = Callable[[DataFrame, str, int], None]
+
 # Ids are remembered without a watermark, so state must live off the heap and be saved change by change.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -36,28 +40,25 @@ def read_stream(spark: SparkSession, path: str, schema: str, pace: Pace) -> Data
     return reader.parquet(path)
 
 
-def run_stream(stream: DataFrame, store_batch: Callable[[DataFrame, int], object], output: str, pace: Pace) -> None:
-    """Feed every batch and its number to `store_batch`, continuing from the checkpoint in `output`.
+def run_stream(stream: DataFrame, store: StoreBatch, output: str, pace: Pace) -> None:
+    """Run a `running_stream` to its end."""
+    with running_stream(stream, store, output, pace) as query:
+        query.awaitTermination()
 
-    After a stop Spark repeats the unfinished batch under the same number, and a `StoredTable` takes
-    each number once.
-    """
-    spark, checkpoint = stream.sparkSession, f"{output}/checkpoint"
-    may_repeat = files.exists(spark, checkpoint)
 
-    def handle(rows: DataFrame, batch: int) -> None:
-        nonlocal may_repeat
-        if may_repeat:
-            # A table skips a repeated batch unread, but Spark saves its state only for rows that are read.
-            rows.write.format("noop").mode("append").save()
-            may_repeat = False
-        store_batch(rows, batch)
+@contextmanager
+def running_stream(stream: DataFrame, store: StoreBatch, output: str, pace: Pace) -> Iterator[StreamingQuery]:
+    """Hand every batch to `store`, continuing from the checkpoint in `output`, until the block is left.
 
+    After a stop Spark repeats the unfinished batch under the same number, so that it replaces what it
+    had stored in a `BatchTable`.
+    """
+    spark, writer = stream.sparkSession, stream.writeStream.foreachBatch(lambda rows, batch: store(rows, output, batch))
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
     with _defaults(spark, _STATE_SETTINGS | _state_partitions(spark)):
-        query = stream.writeStream.foreachBatch(handle).trigger(**trigger).start(checkpointLocation=checkpoint)
+        query = writer.trigger(**trigger).start(checkpointLocation=f"{output}/checkpoint")
     try:
-        query.awaitTermination()
+        yield query
     finally:
         query.stop()
 

@@ -8,53 +8,63 @@ from newsloom.operators import review
 from newsloom.operators.keywords import label_by_english_keywords
 from newsloom.plans.sizing import spread
 from newsloom.plans.upsert import Upsert
+from newsloom.sources.batches import BatchTable
 from newsloom.sources.lookups import Taxonomy
 from newsloom.sources.schemas import SCHEMAS
-from newsloom.sources.stored import StoredTable
 from newsloom.streaming.runner import Pace, read_stream, run_stream
 
-_DAILY = Upsert(["day", "predicted_label_name"], sums=["n_articles", "total_confidence"])
+LABELLED = BatchTable(
+    "labelled",
+    f"{SCHEMAS['world_articles']}, predicted_label_id int, predicted_label_name string, "
+    "prediction_confidence double, keyword_hits int",
+)
+DAILY = BatchTable(
+    "daily",
+    "day date, predicted_label_name string, n_articles bigint, total_confidence double",
+    Upsert(["day", "predicted_label_name"], sums=["n_articles", "total_confidence"]),
+)
+CORRECTIONS = BatchTable(
+    "corrections", "id string, review_id bigint, corrected_topic int, n_corrections bigint", review.LATEST_CORRECTION
+)
+INVALID = BatchTable("invalid", SCHEMAS["reviews"])
 
 
 def count_topics(spark: SparkSession, articles: str, topics: str, output: str, pace: Pace = Pace()) -> DataFrame:
-    """Append keyword-labelled articles to the stored table `labelled` and keep `daily` counts per topic.
+    """Append keyword-labelled articles to the table `labelled` and keep `daily` counts per topic.
 
     A late article counts on its own day of collection; one without that date is stored but not counted.
     """
     taxonomy = Taxonomy.read(spark, topics)
-    labelled = StoredTable(spark, f"{output}/labelled")
-    daily = StoredTable(spark, f"{output}/daily", _DAILY)
 
-    def store(arrivals: DataFrame, batch: int) -> None:
-        stored = labelled.add(label_by_english_keywords(spread(arrivals), taxonomy), batch)
+    def store(arrivals: DataFrame, folder: str, batch: int) -> None:
+        LABELLED.write(label_by_english_keywords(spread(arrivals), taxonomy), folder, batch)
+        stored = LABELLED.read(spark, folder, batch)
         tallies = stored.where(F.col("collected_at").isNotNull()).select(
             utc_date("collected_at").alias("day"),
             "predicted_label_name",
             F.lit(1).alias("n_articles"),
             F.col("prediction_confidence").alias("total_confidence"),
         )
-        daily.add(tallies, batch)
+        DAILY.write(tallies, folder, batch)
 
     run_stream(read_stream(spark, articles, SCHEMAS["world_articles"], pace), store, output, pace)
     mean = F.col("total_confidence") / F.col("n_articles")
-    return daily.read().withColumn("mean_confidence", mean).drop("total_confidence")
+    return DAILY.read(spark, output).withColumn("mean_confidence", mean).drop("total_confidence")
 
 
 def take_corrections(spark: SparkSession, reviews: str, topics: str, output: str, pace: Pace = Pace()) -> DataFrame:
-    """Keep the stored table `corrections` with each article id's latest valid correction.
+    """Keep the table `corrections` with each article id's latest valid correction.
 
-    Lines whose entry is not a topic number are set aside in the stored table `invalid`.
+    Lines whose entry is not a topic number are set aside in the table `invalid`.
     """
     taxonomy = Taxonomy.read(spark, topics)
-    corrections = StoredTable(spark, f"{output}/corrections", review.LATEST_CORRECTION)
-    invalid = StoredTable(spark, f"{output}/invalid")
 
-    def store(lines: DataFrame, batch: int) -> None:
-        corrections.add(review.valid_corrections(lines), batch)
-        invalid.add(review.invalid_entries(lines, "corrected_topic"), batch)
+    def store(lines: DataFrame, folder: str, batch: int) -> None:
+        CORRECTIONS.write(review.valid_corrections(lines), folder, batch)
+        INVALID.write(review.invalid_entries(lines, "corrected_topic"), folder, batch)
 
     run_stream(read_stream(spark, reviews, SCHEMAS["reviews"], pace), store, output, pace)
-    return corrections.read().select(
+    return CORRECTIONS.read(spark, output).select(
         "id",
         "review_id",
         F.col("corrected_topic").alias("topic_id"),

@@ -11,9 +11,8 @@ from newsloom.operators import coverage
 from newsloom.operators.collection import ARTICLE_COLUMNS
 from newsloom.queries import collection as queries
 from newsloom.queries.collection import RUN_DATE
-from newsloom.sources import files
+from newsloom.sources import batches, files
 from newsloom.sources.schemas import SCHEMAS
-from newsloom.sources.stored import StoredTable
 from newsloom.sources.tables import read_table, write_table
 from tests import plain
 from tests.helpers import Stop, assert_same_rows, records, report, stop_at_call, stored, table, tuples
@@ -84,14 +83,14 @@ def test_a_stopped_collection_resumes_without_loss_or_repeats(spark, small, tmp_
     def run(name, countries_per_step=20):
         paths = small.path("search_responses"), small.path("collector_settings"), str(tmp_path / name)
         outcomes = jobs.resume_collection(spark, *paths, RUN_DATE, countries_per_step)
-        return tuples(outcomes), tuples(StoredTable(spark, f"{tmp_path}/{name}/articles").read())
+        return tuples(outcomes), tuples(jobs.COLLECTED.read(spark, f"{tmp_path}/{name}"))
 
     outcomes, articles = run("unbroken", 100)
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        # The fifth small file is the state that follows the second step's stored articles.
-        patch.setattr(files, "write_text", stop_at_call(files.write_text, 5))
+        # The third saved state is the one that follows the second step's stored articles.
+        patch.setattr(files, "write_text", stop_at_call(files.write_text, 3))
         run("stopped")
-    assert run("stopped")[1] == articles
+    assert run("stopped", 15)[1] == articles
 
     state = json.loads((tmp_path / "stopped/state.json").read_text(encoding="utf-8"))
     covered = {(country, topic) for country, topic, outcome, _ in outcomes if outcome != "pending"}
@@ -106,10 +105,10 @@ def test_merging_runs_survives_a_stop_and_a_replay(spark, tiny, tmp_path, monkey
         return tuples(jobs.merge_collection_runs(spark, tiny.path("regional_articles"), str(tmp_path)))
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(files, "write_text", stop_at_call(files.write_text, 4))
+        patch.setattr(batches, "write_batch", stop_at_call(batches.write_batch, 3))
         merge()
     first_two = tiny.table("regional_articles").where(F.col("collected_at") < datetime(2024, 7, 1, tzinfo=UTC))
-    n_seen = StoredTable(spark, f"{tmp_path}/titles").read().agg(F.sum("n_seen")).first()[0]
+    n_seen = jobs.MERGED.read(spark, str(tmp_path)).agg(F.sum("n_seen")).first()[0]
     assert n_seen == first_two.where("title IS NOT NULL").count()
     assert merge() == merge() == tuples(queries.merge_collection_runs(spark, tiny.folder))
 

@@ -8,25 +8,25 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from newsloom.queries import sql
-from newsloom.sources.stored import StoredTable
+from newsloom.sources.batches import BatchTable
 from newsloom.streaming import collection, links, topics
 from newsloom.streaming.runner import Pace
 from tests import plain
 from tests.helpers import Stop, assert_same_rows, records, run_sql, tuples
+from tests.test_link_stream import assert_turns_and_results
 
 
 @pytest.fixture
 def interrupted(spark, small, tmp_path, monkeypatch):
-    add, stops = StoredTable.add, []
+    write, stops = BatchTable.write, []
 
-    def add_then_stop_once(store, rows, batch):
-        added = add(store, rows, batch)
+    def write_then_stop_once(stored, rows, output, batch):
+        write(stored, rows, output, batch)
         if batch == 1 and not stops:
             stops.append(batch)
             raise Stop
-        return added
 
-    monkeypatch.setattr(StoredTable, "add", add_then_stop_once)
+    monkeypatch.setattr(BatchTable, "write", write_then_stop_once)
 
     def run(job, name, *lookups, redeliver=False):
         inbox = tmp_path / "inbox"
@@ -75,9 +75,16 @@ def test_link_health(small, interrupted):
     assert_same_rows(interrupted(links.track_link_health, "past_link_checks"), stated(small, "stream_link_health"))
 
 
+def test_link_checks(small, interrupted):
+    def check(spark, articles, replies, output, pace):
+        return links.check_arriving_links(spark, articles, output, replies, pace=pace).drop("elapsed")
+
+    assert_turns_and_results(interrupted(check, "regional_articles", "url_replies"), small.folder)
+
+
 def test_topic_counts(spark, small, interrupted, tmp_path):
     assert_same_rows(interrupted(topics.count_topics, "world_articles", "topics"), stated(small, "stream_topic_counts"))
-    labelled = StoredTable(spark, f"{tmp_path}/labelled").read()
+    labelled = topics.LABELLED.read(spark, str(tmp_path))
     assert tuples(labelled, "row_id") == tuples(small.table("world_articles"), "row_id")
 
 
@@ -87,4 +94,4 @@ def test_corrections(spark, small, interrupted, tmp_path):
     invalid = [
         (row["review_id"],) for row in lines if (row["corrected_topic"] or "").strip() and row["correction"] is None
     ]
-    assert tuples(StoredTable(spark, f"{tmp_path}/invalid").read(), "review_id") == sorted(invalid)
+    assert tuples(topics.INVALID.read(spark, str(tmp_path)), "review_id") == sorted(invalid)

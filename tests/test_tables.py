@@ -4,16 +4,17 @@ from datetime import UTC, datetime
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from newsloom.errors import InvalidInputError, MissingInputError
 from newsloom.plans.upsert import Upsert
-from newsloom.sources import files, stored
+from newsloom.sources.batches import BatchTable
 from newsloom.sources.run_log import append_metrics
-from newsloom.sources.stored import StoredTable
-from newsloom.sources.tables import read_articles, read_table, write_table
-from tests.helpers import Stop, assert_same_rows, records, stop_at_call, table, tuples
+from newsloom.sources.tables import read_articles, read_table, write_observed, write_table
+from tests.helpers import assert_same_rows, records, table, tuples
 
 COUNTS = "key string, n bigint"
+TOTALS = BatchTable("totals", COUNTS, Upsert(["key"], sums=["n"]))
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
@@ -77,47 +78,33 @@ def test_the_run_log_keeps_earlier_rows(spark, tmp_path):
     assert tuples(log, "model", "cv_accuracy_mean", "train_accuracy") == [("first", None, 0.5), ("second", 0.25, None)]
 
 
-@pytest.fixture
-def totals(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path), Upsert(["key"], sums=["n"]))
-
-
-def test_a_batch_is_taken_in_once_and_any_reader_sees_combined_rows(spark, totals, tmp_path):
-    with pytest.raises(MissingInputError):
-        totals.read()
+def test_a_batch_is_taken_in_once_and_readers_see_combined_rows(spark, tmp_path):
+    assert TOTALS.read(spark, str(tmp_path)).isEmpty()
+    TOTALS.write(table(spark, COUNTS), str(tmp_path), 7)
+    assert TOTALS.read(spark, str(tmp_path)).isEmpty()
     for batch in (0, 0, "named", 1, "named", 0):
-        totals.add(table(spark, COUNTS, ("a", 1), ("a", 1), (None, 5)), batch)
-    assert tuples(read_table(spark, str(tmp_path))) == [(None, 15), ("a", 6)]
-
-
-def test_a_stop_before_publishing_changes_nothing(spark, totals, monkeypatch):
-    totals.add(table(spark, COUNTS, ("a", 1)), 0)
-    monkeypatch.setattr(files, "write_text", stop_at_call(files.write_text, 1))
-    with pytest.raises(Stop):
-        totals.add(table(spark, COUNTS, ("a", 10)), 1)
-    assert tuples(totals.read()) == [("a", 1)]
-    totals.add(table(spark, COUNTS, ("a", 10)), 1)
-    assert tuples(totals.read()) == [("a", 11)]
-    assert len(totals.unused_folders()) == 1
-
-
-def test_many_batches_are_folded_into_few_folders(spark, totals, monkeypatch):
-    monkeypatch.setattr(stored, "FOLDERS_PER_GENERATION", 2)
-    for batch in range(5):
-        totals.add(table(spark, COUNTS, ("a", batch)), batch)
-    assert tuples(totals.read()) == [("a", 10)]
-    assert len({path.rsplit("/", 1)[0] for path in totals.read().inputFiles()}) == 2
-
-
-def test_the_latest_version_is_found_with_few_probes(totals, tmp_path, monkeypatch):
-    (tmp_path / "manifests").mkdir()
-    for version in range(1, 1_001):
-        (tmp_path / f"manifests/{version:012d}.json").touch()
-    monkeypatch.setattr(files, "exists", stop_at_call(files.exists, 50))
-    assert totals.version() == totals.version() == 1_000
-
-
-def test_a_table_can_be_overwritten_from_itself(spark, totals):
-    totals.add(table(spark, COUNTS, ("a", 2)))
-    totals.overwrite(totals.read().selectExpr("key", "n * n AS n"))
-    assert tuples(totals.read()) == [("a", 4)]
+        TOTALS.write(table(spark, COUNTS, ("a", 1), ("a", 1), (None, 5)), str(tmp_path), batch)
+    assert tuples(TOTALS.read(spark, str(tmp_path))) == [(None, 15), ("a", 6)]
+    assert tuples(TOTALS.read(spark, str(tmp_path), "named")) == [(None, 5), ("a", 2)]
+
+
+@pytest.mark.parametrize("batch", [0, 1])
+def test_a_write_that_fails_midway_changes_nothing(spark, tmp_path, batch):
+    rows = BatchTable("rows", COUNTS)
+    rows.write(table(spark, COUNTS, ("a", 1)), str(tmp_path), 0)
+    failing = spark.range(4, numPartitions=4).selectExpr("'a' AS key", "if(id < 3, id, raise_error('stopped')) AS n")
+    with pytest.raises(Exception, match="stopped"):
+        rows.write(failing, str(tmp_path), batch)
+    assert tuples(rows.read(spark, str(tmp_path))) == [("a", 1)]
+    rows.write(table(spark, COUNTS, ("a", 10)), str(tmp_path), 1)
+    assert tuples(rows.read(spark, str(tmp_path))) == [("a", 1), ("a", 10)]
+
+
+@pytest.mark.parametrize("n_rows", [0, 100])
+def test_figures_come_from_the_one_job_that_writes(spark, tmp_path, n_rows):
+    figures = [F.count("*").alias("n"), F.count_if(F.col("id") % 3 == 0).alias("thirds"), F.max("id").alias("last")]
+    spark.sparkContext.setJobGroup(str(tmp_path), "observed write")
+    stored, seen = write_observed(spark.range(n_rows), f"{tmp_path}/out", *figures)
+    spark.sparkContext.setJobGroup("", "")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(tmp_path))) <= 1
+    assert records(seen) == records(stored.agg(*figures))
