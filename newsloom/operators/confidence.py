@@ -116,9 +116,13 @@ def approx_confidence_quantiles(
 
 def confidence_histogram(frame: DataFrame, bins: int = 50, column: str = "confidence") -> DataFrame:
     """Counts in `bins` equal bins from the smallest value to the largest; the last bin is closed."""
+    return histogram_between(frame, column, *frame.agg(F.min(column), F.max(column)).first(), bins)
+
+
+def histogram_between(frame: DataFrame, column: str, low: float | None, high: float | None, bins: int) -> DataFrame:
+    """The same for a column whose smallest and largest value are known, or are None because it has none."""
     spark = frame.sparkSession
     values = frame.where(F.col(column).isNotNull())
-    low, high = values.agg(F.min(column), F.max(column)).first()
     schema = "bin int, bin_low double, bin_high double"
     if low is None:
         return small_frame(spark, [], f"{schema}, n bigint")

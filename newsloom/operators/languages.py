@@ -13,7 +13,7 @@ from newsloom.functions.scores import best_position
 from newsloom.functions.shares import percentage
 from newsloom.functions.text import SPACE_CLASS, TEXT_COLUMNS
 from newsloom.operators.cleaning import article_text
-from newsloom.operators.confidence import confidence_histogram
+from newsloom.operators.confidence import histogram_between
 from newsloom.plans.ranking import top_rows_per_group
 from newsloom.sources.lookups import Languages
 
@@ -142,9 +142,10 @@ def language_stats(annotated: DataFrame) -> DataFrame:
 
 
 def language_confidence_histogram(annotated: DataFrame, bins: int = 30) -> DataFrame:
-    """Articles per equal bin of `language_confidence`, with its mean on every row. Reads its input three times."""
-    mean = annotated.agg(F.avg("language_confidence")).scalar()
-    return confidence_histogram(annotated, bins, "language_confidence").withColumn("mean_confidence", mean)
+    """Articles per equal bin of `language_confidence`, with its mean on every row."""
+    name = "language_confidence"
+    low, high, mean = annotated.agg(F.min(name), F.max(name), F.avg(name)).first()
+    return histogram_between(annotated, name, low, high, bins).withColumn("mean_confidence", F.lit(mean).cast("double"))
 
 
 def model_coverage(articles: DataFrame, support: Mapping[str, Sequence[str]], code_col: str) -> DataFrame:

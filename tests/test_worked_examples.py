@@ -1,6 +1,6 @@
 """Reports on a handful of made-up rows, with every expected figure worked out by hand."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.sql.types import StructType
@@ -34,8 +34,18 @@ TABLES = {
         (4, "z", "EN", "rain", "abc", None, None, COLLECTED, 1),
     ),
     "past_link_checks": ("url ok", ("u1", "no"), ("u1", "Yes"), ("u2", "1.0")),
-    "collector_settings": ("kind name value", ("default_year", "x", "2001"), ("default_year", "y", "20x1")),
-    "manual_labels": ("line_id text label", (1, "a", 0), (2, "b", 0), (3, "c", 9)),
+    "collector_settings": (
+        "kind name value",
+        *[("default_year", "x", "2001"), ("default_year", "y", "20x1"), ("country", "A", None), ("topic", "t", None)],
+    ),
+    "search_responses": (
+        "response_id country topic month_start status body",
+        *[(1, "A", "t", date(2025, 8, 1), 429, None)] * 2,
+        (2, "A", "t", date(2025, 9, 1), None, None),
+        (3, "A", "t", date(2025, 9, 1), 200, '{"articles": []}'),
+        (4, "A", "t", date(2025, 10, 1), 200, '{"articles": [{}]}'),
+    ),
+    "manual_labels": ("line_id text label", (1, "a", 0), (2, "bé b", 0), (3, "c", 9)),
     "model_outputs": (
         "row_id probs logits",
         (1, [0.9, 0.1, 0, 0, 0, 0], [0, -999, -999, -999, -999, -999]),
@@ -104,6 +114,48 @@ EXPECTED = {
     ],
     # The logits give confidences of 1, 1/2, 1/4 and 1/5; the first and the third prediction are right.
     "confidence_by_correctness": [("all", 4, 0.4875, 0.375), ("correct", 2, 0.625, 0.625), ("wrong", 2, 0.35, 0.35)],
+    "clean_articles": [
+        (1, "search", "A", "bank", "u1", None, 4),
+        (2, "search", "A", "oil", "u1", None, 3),
+        (3, "search", "A", "gaz", "u2", None, 3),
+        (5, "search", "B", "weather", None, None, 7),
+    ],
+    "distinct_urls": [("", 5, 1), ("u1", 1, 3), ("u2", 3, 1), ("u3", 4, 1)],
+    "dropped_articles": [
+        (3, "gaz", None, "u2", "broken"),
+        (4, "bank", None, "u3", "unchecked"),
+        (5, "weather", None, None, "unchecked"),
+    ],
+    "source_median_year": [("regional", "search", 2020), ("world", "x", 2019)],
+    "topic_year_comparison": [
+        *[("Economy", 2019, 0, 0, 1, 1), ("Economy", 2020, 1, 0.25, 0, 0), ("Economy", 2021, 0, 0, 1, 1)],
+        *[("Energy", 2020, 2, 0.5, 0, 0), ("Energy", 2023, 0, 0, 1, 1)],
+        *[("Unclassified", 2020, 1, 0.25, 0, 0), ("Unclassified", 2024, 0, 0, 1, 1)],
+    ],
+    "search_topic_distribution": [("t", 5, 100)],
+    "top_languages": [("en", 3, 1), ("fr", 1, 2), ("sw", 1, 3)],
+    "text_length_stats": [(0, 2, 2.5, 2.5)],
+    # The probabilities predict 0, 1, 1 and 1 with confidences of 0.9, 0.6, 0.6 and 0.8.
+    "confidence_summary": [
+        ("0", 1, 25, 0.9, 0.9, None, 0.9, 0.9),
+        ("1", 3, 75, 2 / 3, 0.6, (1 / 75) ** 0.5, 0.6, 0.8),
+        ("all", 4, 100, 0.725, 0.7, 0.15, 0.6, 0.9),
+    ],
+    "confidence_by_topic": [("Economy", 1, 0.9, None, 1), ("Energy", 3, 2 / 3, (1 / 75) ** 0.5, 2)],
+    "threshold_curve": [(step, step / 20, n, 25 * n) for step, n in enumerate([4] * 13 + [2] * 4 + [1, 1, 0, 0])],
+    # The keywords say 0, 0 (on a tie), 1 and nothing.
+    "align_labellings": [
+        (1, 0, 0.9, 0, 2 / 3, True),
+        (2, 1, 0.6, 0, 0.5, False),
+        (3, 1, 0.6, 1, 1, True),
+        (4, 1, 0.8, None, 0, False),
+    ],
+    "disputed_articles": [(2, "bank oil", None, 1, 0.6, 0, 0.5)],
+    "label_agreement": [
+        ("keyword_all", 4, 2, 2, 0.5),
+        ("keyword_classified", 3, 2, 1, 2 / 3),
+        ("stored_label", 4, 3, 1, 0.75),
+    ],
 }
 
 
