@@ -210,8 +210,8 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     """`doc_id, text, next_text`: each document beside the one with the next id, and the last beside the first.
 
     Ranges of ids are sorted by separate tasks, and each is lent the first document of the following
-    range. A null text is empty. Rows without an id are left out, rows that share one count once, and
-    other columns are ignored.
+    range. A null text is empty. Rows without an id are left out, rows that share one count once,
+    other columns are ignored, and an empty table gives no rows.
     """
     spark = docs.sparkSession
     documents = documents_of(docs)

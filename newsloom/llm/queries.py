@@ -1,6 +1,7 @@
 """Ready-made queries over a folder that holds `documents`, `labels` and `embeddings` as Parquet tables.
 
 Each applies one operator with its production settings and returns a digest of the whole result.
+The last three take DataFrames, because they need input that such a folder does not hold.
 Vocabulary files are looked up in the folder that `TOKENIZER_DIR` names.
 """
 
@@ -11,8 +12,10 @@ from newsloom.llm import byte_pairs, language_id, packing, repeats, token_files,
 from newsloom.llm.corpus import documents_of
 from newsloom.llm.embedding_dedup import near_duplicate_vectors
 from newsloom.llm.fill_in_middle import FillInMiddle
+from newsloom.llm.fingerprints import compare_texts
 from newsloom.llm.jaccard_join import JaccardJoin
 from newsloom.llm.manifest import Manifest
+from newsloom.llm.quotations import format_conversations, link_quotations, order_replies
 from newsloom.llm.tokenizing import DocumentTokenizer
 from newsloom.plans.staging import work_folder
 
@@ -120,3 +123,24 @@ def verify_copy(docs: DataFrame, copy: DataFrame) -> DataFrame:
     proof_digest = F.sha2(F.array_join(F.flatten("proof.siblings"), ""), 256).alias("proof_sha256")
     verified = Manifest(docs, group_col="lang", fan_out=2).verify(copy)
     return verified.select("doc_id", "leaf", "subroot", "root", proof_digest, "folded_root", "verified")
+
+
+def rebuild_conversations(messages: DataFrame) -> DataFrame:
+    """All conversations, put in reply order by their quotations alone and freed of them."""
+    return format_conversations(order_replies(link_quotations(messages)))
+
+
+def compare_versions(versions: DataFrame) -> DataFrame:
+    """The fingerprint of each `text`, and its likeness and common prefix with the `edited` one and `next_text`."""
+    own, of_edited, of_next = (F.col("found")[index] for index in range(3))
+    return versions.withColumn("found", compare_texts("text", "edited", "next_text")).select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        own["fingerprint"].alias("fingerprint"),
+        of_edited["fingerprint"].alias("edited_fingerprint"),
+        of_edited["likeness"].alias("near_edited"),
+        of_next["likeness"].alias("near_next"),
+        of_edited["common_prefix"].alias("common_prefix_edited"),
+        of_next["common_prefix"].alias("common_prefix_next"),
+    )

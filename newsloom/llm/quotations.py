@@ -7,6 +7,9 @@ Quotations are matched sentence by sentence, on letters and digits in lower case
 shortened and wrapped anew. Every earlier message that wrote a sentence unquoted may be its original.
 """
 
+import operator
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +26,8 @@ _ATTRIBUTION = r"(?md)^.*\bwrote:[ \t]*\n(?=\s*>)"
 _QUOTE_MARKS = r"^[ \t>]*"
 _QUOTED_LINE = r"(?md)^[ \t]*>.*\n?"
 _SENTENCE_END = r"(?<=[.!?])\s|(?<=[。！？])"
+# A message or quotation with at most this many disputed sentences is matched by listing their subsets.
+_SUBSET_SENTENCES = 6
 
 
 def quote_passages(text: Column) -> Column:
@@ -59,7 +64,8 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     That is the earlier message which it quotes at the shallowest level; among several, the one quoted
     most, then the latest. A message that quotes none answers nothing, nor does a null text, which
     becomes empty. Rows without `conv_id` or `turn` are left out, and of rows that share both the first
-    by text and role counts. Other columns are ignored.
+    by text and role counts. Every sentence of a text counts, however long it is. Other columns are
+    ignored, and an empty table gives no rows.
     """
     keyed = messages.dropna(subset=_KEY).select(F.struct(*_KEY).alias("key"), "role", "text")
     unique = spread(one_row_per_id(keyed, "key", "text", "role")).select("key.*", "role", text_or_empty().alias("text"))
@@ -77,7 +83,9 @@ def order_replies(linked: DataFrame) -> DataFrame:
     """Add `thread` (the turn that a message's chain of replies starts from), `depth` and `position`.
 
     Positions count from 0 within a thread, by depth and then by turn, so a reply follows what it answers.
+    Columns of those three names are replaced.
     """
+    linked = linked.drop("thread", "depth", "position")
     threads = _find_threads(linked.select(*_KEY, "reply_to"))
     # A large thread is sorted in bands by several tasks, whether it is deep or wide.
     steps = threads.withColumn("step", F.col("depth") - 1 / (value_band(threads, "turn") + 1))
@@ -107,14 +115,11 @@ def _plain_lines(text: Column) -> Column:
 def _most_quoted(hashed: DataFrame) -> DataFrame:
     """Each quoting message with its `reply_to`, chosen among all earlier writers of the sentences that it quotes."""
     uses = hashed.groupBy(*_KEY, "level", "hash").agg(F.sum("size").alias("size"))
-    sentence, is_own = ["conv_id", "hash"], F.col("level") == 0
-    # This numbers a sentence's writers, and gives each quotation the number of the last one before it.
-    order, writers = ["turn", F.desc("level")], {"n_writers": is_own.cast("long")}
-    uses = stage(with_running_totals(uses, sentence, order, value_band(hashed, "turn"), writers), "sentence-uses")
-    written = uses.where(is_own).select(*sentence, "n_writers", F.col("turn").alias("original"))
+    sentence = ["conv_id", "hash"]
+    written, quoted = _writers_and_quotations(uses)
 
     reply = Window.partitionBy(*_KEY)
-    quoted = uses.where(~is_own & (F.col("n_writers") > 0)).withColumn("top", F.min("level").over(reply))
+    quoted = quoted.withColumn("top", F.min("level").over(reply))
     # The most that a message can hold of a quotation if it has none of the rarer sentences.
     reach = F.sum("size").over(reply.orderBy(F.desc("n_writers"), "hash"))
     quoted = quoted.where(F.col("level") == F.col("top")).withColumn("reach", reach)
@@ -128,12 +133,58 @@ def _most_quoted(hashed: DataFrame) -> DataFrame:
     # The last writer of the rarest sentence wins if it holds the whole quotation, so stock lines are seldom searched.
     rarest = quoted.where(F.col("reach") == F.col("whole"))
     likely = stage(weighed(rarest.join(written, [*sentence, "n_writers"])), "likely-originals")
-    in_doubt = quoted.join(likely.where(F.col("held") < F.col("whole")).select(*_KEY, "held"), _KEY)
-    rivals = in_doubt.where(F.col("reach") >= F.col("held")).join(written.drop("n_writers"), sentence)
-    amounts = likely.union(weighed(rivals.where(F.col("original") < F.col("turn"))))
+    in_doubt = stage(quoted.join(likely.where(F.col("held") < F.col("whole")).select(*_KEY, "held"), _KEY), "in-doubt")
+    amounts = likely.drop("whole")
+    if not in_doubt.isEmpty():
+        disputed = written.join(in_doubt.select(*sentence).distinct(), sentence, "left_semi")
+        as_uses = disputed.select("conv_id", F.col("original").alias("turn"), F.lit(0).alias("level"), "hash")
+        both = as_uses.unionByName(in_doubt, allowMissingColumns=True)
+        is_short = F.count("*").over(Window.partitionBy(*_KEY, "level")) <= _SUBSET_SENTENCES
+        both = stage(both.withColumn("is_short", is_short), "disputed-sentences")
+        amounts = amounts.union(_by_subsets(both.where("is_short"))).union(weighed(_long_rivals(both)).drop("whole"))
     return amounts.groupBy(*_KEY).agg(F.max(F.struct("held", "original"))["original"].alias("reply_to"))
 
 
+def _writers_and_quotations(uses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each hash's writers as `original`, numbered by `n_writers`, and its quotations with the last earlier number."""
+    is_own, order = F.col("level") == 0, ["turn", F.desc("level")]
+    writers = {"n_writers": is_own.cast("long")}
+    uses = stage(with_running_totals(uses, ["conv_id", "hash"], order, value_band(uses, "turn"), writers), "hash-uses")
+    written = uses.where(is_own).select("conv_id", "hash", "n_writers", F.col("turn").alias("original"))
+    return written, uses.where(~is_own & (F.col("n_writers") > 0))
+
+
+def _by_subsets(uses: DataFrame) -> DataFrame:
+    """For every subset of a quotation's sentences, its size as `held` and the last `original` that has all of them.
+
+    Stock lines have countless writers, but this looks up one per subset instead of pairing with each.
+    """
+
+    def folded(combine: Callable[[Column, Column], Column], field: str) -> Column:
+        values = F.col("subset")[field]
+        return F.aggregate(values, F.lit(0).cast("long"), lambda so_far, value: combine(so_far, value)).alias(field)
+
+    listed = uses.groupBy(*_KEY, "level").agg(F.collect_list(F.struct("hash", "size")).alias("sentences"))
+    masks = F.sequence(F.lit(1), F.call_function("shiftleft", F.lit(1), F.size("sentences")) - 1)
+    chosen = F.filter("sentences", lambda _, place: F.bit_get("mask", place) == 1)
+    subsets = listed.withColumn("mask", F.explode(masks)).withColumn("subset", chosen)
+    hashed = subsets.select(*_KEY, "level", folded(Column.bitwiseXOR, "hash"), folded(operator.add, "size"))
+    written, quoted = _writers_and_quotations(hashed)
+    return quoted.join(written, ["conv_id", "hash", "n_writers"]).select(*_KEY, "original", F.col("size").alias("held"))
+
+
+def _long_rivals(uses: DataFrame) -> DataFrame:
+    """Each quotation with every earlier writer that could beat its likely one, where either has many sentences."""
+    sentence, is_short = ["conv_id", "hash"], F.col("is_short")
+    asked, writers = uses.where(F.col("reach") >= F.col("held")), uses.where(F.col("level") == 0)
+
+    def paired(quotations: DataFrame, originals: DataFrame) -> DataFrame:
+        return quotations.join(originals.select(*sentence, F.col("turn").alias("original")), sentence)
+
+    pairs = paired(asked, writers.where(~is_short)).union(paired(asked.where(~is_short), writers.where(is_short)))
+    return pairs.where(F.col("original") < F.col("turn"))
+
+
 def _find_threads(replies: DataFrame) -> DataFrame:
     """Each message's first ancestor and its distance. Every join doubles the distance that is covered."""
     is_reply = F.col("reply_to").isNotNull()

@@ -1,6 +1,9 @@
 import random
 import re
 
+import pytest
+
+from newsloom.llm import queries, quotations
 from newsloom.llm.quotations import format_conversations, link_quotations, order_replies, quote_passages
 from tests.helpers import evaluate, plan_of, records, table, tuples
 from tests.llm.corpora import prose
@@ -26,7 +29,8 @@ def test_quote_levels_are_parsed(spark):
 
 
 def test_replies_are_linked_ordered_and_freed_of_quotes(spark):
-    ordered = order_replies(link_quotations(table(spark, SCHEMA, *MAILS)))
+    linked = link_quotations(table(spark, SCHEMA, *MAILS))
+    ordered = order_replies(linked.selectExpr("*", "'old' AS thread", "'old' AS depth", "'old' AS position"))
     assert tuples(ordered, "thread", "position", "turn", "reply_to", "depth", "text") == [
         (0, 0, 0, None, 0, "Which kiln is best? Mine cracks every pot."),
         (0, 1, 2, 0, 1, "Try a gas kiln."),
@@ -82,7 +86,9 @@ def test_odd_messages_have_defined_results(spark):
     assert format_conversations(order_replies(link_quotations(table(spark, SCHEMA)))).isEmpty()
 
 
-def test_every_earlier_writer_of_a_sentence_can_be_the_original(spark):
+@pytest.mark.parametrize("subset_sentences", [2, 6])
+def test_every_earlier_writer_of_a_sentence_can_be_the_original(spark, monkeypatch, subset_sentences):
+    monkeypatch.setattr(quotations, "_SUBSET_SENTENCES", subset_sentences)
     # Made-up mails as quoted and own sentences: a shared signature, then lists of stock lines.
     rng, signature = random.Random(0), "Sent from the pottery by the river."
     lines = [f"Line {'x' * at}." for at in range(8)]
@@ -98,3 +104,18 @@ def test_every_earlier_writer_of_a_sentence_can_be_the_original(spark):
             expected.append((conv_id, turn, original))
     assert expected[2:4] == [(0, 2, 0), (0, 3, 1)]
     assert tuples(link_quotations(table(spark, SCHEMA, *rows)), "conv_id", "turn", "reply_to") == expected
+
+
+def test_stock_lines_are_matched_without_pairing_their_writers(spark, monkeypatch):
+    # Made-up mails of nothing but stock lines.
+    rng, lines, rivals = random.Random(0), [f"Line {'x' * at}." for at in range(20)], []
+    pair_up = quotations._long_rivals
+    monkeypatch.setattr(quotations, "_long_rivals", lambda uses: rivals.append(pair_up(uses)) or rivals[-1])
+    mails = [(set(rng.sample(lines, 3)), set(rng.sample(lines, 4))) for _ in range(600)]
+    texts = ("\n".join([*(f"> {line}" for line in quoted), *own]) for quoted, own in mails)
+    parts = queries.rebuild_conversations(table(spark, SCHEMA, *[(1, at, "user", own) for at, own in enumerate(texts)]))
+    found = {turn["turn"]: turn["reply_to"] for part in records(parts) for turn in part["turns"]}
+    for turn, (quoted, _) in enumerate(mails):
+        held = [(sum(len(line) - 2 for line in quoted & own), at) for at, (_, own) in enumerate(mails[:turn])]
+        assert found[turn] == max((pair for pair in held if pair[0]), default=(0, None))[1]
+    assert rivals[0].isEmpty()
