@@ -15,7 +15,7 @@ from newsloom.operators.cleaning import normalized_article_text
 from newsloom.operators.evaluation import label_agreement, tallied_class_report
 from newsloom.operators.training import KEYWORD, KEYWORD_THRESHOLD, MANUAL
 from newsloom.plans.sizing import settled, small_frame, spread
-from newsloom.plans.staging import materialize, run_fits, run_together
+from newsloom.plans.staging import run_fits, run_together
 from newsloom.sources.files import Paths
 from newsloom.sources.lookups import Taxonomy
 from newsloom.sources.run_log import append_metrics

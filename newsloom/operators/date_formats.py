@@ -12,7 +12,9 @@ import calendar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
+from newsloom.errors import InvalidInputError
 from newsloom.functions.binding import bind
 from newsloom.functions.dates import midnight_of, parse_date
 from newsloom.functions.literals import lookup
@@ -148,6 +150,8 @@ def date_sources(spellings: DataFrame) -> DataFrame:
 
 
 def _source_and_text(articles: DataFrame, date_col: str, prefix: str = "") -> dict[str, Column]:
+    if isinstance(articles.schema[date_col].dataType, TimestampType):
+        raise InvalidInputError(f"{date_col} holds instants already, so it has no formats to learn")
     source, text = or_empty(optional_column(articles, "source")), trim_space(F.col(date_col).cast("string"))
     return {f"{prefix}source": source, f"{prefix}text": text}
 

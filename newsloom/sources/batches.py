@@ -29,12 +29,18 @@ class BatchTable:
         """Store a batch, which costs only its own size."""
         combined = self.upsert.combine(rows) if self.upsert else rows
         declared = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)]
-        write_batch(combined.select(*declared), f"{output}/{self.name}", batch)
+        write_batch(combined.select(*declared), self._path(output), batch)
+
+    def has(self, spark: SparkSession, output: str, batch: int | str | None = None) -> bool:
+        """Whether the table, or one batch of it, has been stored."""
+        return files.exists(spark, self._path(output, batch))
 
     def read(self, spark: SparkSession, output: str, batch: int | str | None = None) -> DataFrame:
         """The table as it stands, or one batch of it; empty if nothing has been stored."""
-        path = f"{output}/{self.name}" + ("" if batch is None else f"/batch={batch}")
-        if not files.exists(spark, path):
+        if not self.has(spark, output, batch):
             return small_frame(spark, [], self.schema)
-        rows = spark.read.schema(self.schema).parquet(path).drop("batch")
+        rows = spark.read.schema(self.schema).parquet(self._path(output, batch)).drop("batch")
         return self.upsert.combine(rows) if self.upsert else rows
+
+    def _path(self, output: str, batch: int | str | None = None) -> str:
+        return f"{output}/{self.name}" + ("" if batch is None else f"/batch={batch}")

@@ -71,8 +71,8 @@ def parse_feed_entries(fetches: DataFrame, max_entries: int | None = MAX_ENTRIES
 
     @F.arrow_udf(f"array<struct<{', '.join(f'{column}: string' for column in _ENTRY_COLUMNS)}>>")
     def feed_entries(bodies: pa.Array) -> pa.Array:
-        documents = bodies.to_numpy(zero_copy_only=False)
-        return pa.array([_document_entries(body, max_entries) if body else [] for body in documents], pa.list_(entry_type))
+        listed = [_document_entries(body, max_entries) if body else [] for body in bodies.to_pylist()]
+        return pa.array(listed, pa.list_(entry_type))
 
     answered = drop_redelivered_payloads(fetches, "fetch_id").where(F.col("status") < 400)
     plain = answered.withColumn("_entries", plain_entries(F.col("body"), max_entries))

@@ -137,6 +137,9 @@ def _enqueue(interval: float, events: DataFrame, output: str, batch: int) -> Non
     with cached(events):
         mentions, new, grants = (events.where(F.col("kind") == kind) for kind in ("mentions", "new", "grant"))
         MENTIONS.write(mentions.select("url", F.col("n").alias("n_articles")), output, batch)
+        # A repeated batch would give the same turns, and its first version may be being checked right now.
+        if QUEUE.has(events.sparkSession, output, batch):
+            return
         key, urls = F.xxhash64("url"), new.select("url", url_host("url").alias("host"))
         granted = lookup_join(urls, grants.select("host", "n_taken", "start"), "host", id_col="url")
         numbered, place = with_position(granted, ["host"], [key, "url"], hash_band(urls, key)), F.col("position")

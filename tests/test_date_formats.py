@@ -2,7 +2,9 @@ from datetime import UTC, datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
+from newsloom.errors import InvalidInputError
 from newsloom.jobs import years as jobs
 from newsloom.operators.date_formats import read_learned_dates
 from newsloom.queries import sql
@@ -58,6 +60,12 @@ def test_the_listed_spellings_keep_their_meaning(spark):
         assert tuples(dated, "row_id", "published_ts") == meanings(listed)
 
 
+def test_an_empty_table_has_no_dates_and_parsed_instants_are_refused(spark):
+    assert read_learned_dates(articles_of(spark, {}), "published", induce=True).isEmpty()
+    with pytest.raises(InvalidInputError, match="instants"):
+        read_learned_dates(table(spark, "row_id bigint, published timestamp"), "published")
+
+
 def test_unlisted_spellings_are_induced_where_a_source_uses_them_steadily(spark, without_broadcasts):
     dated = read_learned_dates(articles_of(spark, UNLISTED), "published", induce=True)
     assert tuples(dated, "row_id", "published_ts") == meanings(UNLISTED)
