@@ -1,7 +1,8 @@
 """Binary codes for vectors by iterative quantisation (Gong and Lazebnik, 2011), cut up for multi-index hashing."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import combinations, count
 
 import numpy as np
 
@@ -17,19 +18,25 @@ _N_PROBES = 4_096
 class Quantizer:
     """A code is the signs of `(unit vector - centre) @ projection`, in substrings of `key_bits`, one per table.
 
-    Vectors are candidates if they agree in some substring and differ in `radius` bits at most. Without
-    any key bits there is one table, in which all vectors meet.
+    Vectors meet if some substring differs in `probe_radius` bits at most, and are then candidates if
+    their whole codes differ in `radius` bits at most.
     """
 
     centre: np.ndarray
     projection: np.ndarray
     key_bits: int
-    radius: int
+    probe_radius: int = 0
+    radius: int = 0
 
     @property
     def n_tables(self) -> int:
         """The number of substrings in a code."""
-        return self.projection.shape[1] // self.key_bits if self.key_bits else 1
+        return self.projection.shape[1] // self.key_bits
+
+    def flips(self) -> list[int]:
+        """The masks that turn a key into itself and into each neighbouring key that is probed."""
+        bits = [1 << place for place in range(self.key_bits)]
+        return [sum(flipped) for n_bits in range(self.probe_radius + 1) for flipped in combinations(bits, n_bits)]
 
     def codes(self, vectors: np.ndarray) -> np.ndarray:
         """One row of substrings for each vector."""
@@ -67,7 +74,8 @@ def fit_quantizer(sample: np.ndarray, threshold: float, key_bits: int, recall: f
     """The fewest tables that find this share of the pairs whose cosine is exactly `threshold`.
 
     That share is measured on the sample's vectors and copies of them that are turned by that angle,
-    at random and towards other vectors. Keys get fewer than `key_bits` if it cannot be reached otherwise.
+    at random and towards other vectors. Keys always have `key_bits`. If the most tables allowed find too
+    few pairs, as among vectors that all point much the same way, neighbouring keys are probed as well.
     """
     rng = np.random.default_rng(0)
     units = unit_rows(sample)
@@ -79,15 +87,14 @@ def fit_quantizer(sample: np.ndarray, threshold: float, key_bits: int, recall: f
     directions = rng.standard_normal(probes.shape), rng.choice(units, _N_PROBES)
     turned = [_turned(probes, towards, threshold) for towards in directions]
     projection = np.zeros((len(centre), 0))
-    for bits in range(key_bits, 0, -2):
-        for n_tables in range(math.ceil(_ROTATION_BITS / bits), _MAX_TABLES + 1, 4):
-            while projection.shape[1] < bits * n_tables:
+    for probe_radius in count():
+        for n_tables in range(math.ceil(_ROTATION_BITS / key_bits), _MAX_TABLES + 1, 4):
+            while projection.shape[1] < key_bits * n_tables:
                 projection = np.hstack([projection, axes @ learn_rotation(points, rng)])
-            trial = Quantizer(centre, projection[:, : bits * n_tables], bits, 0)
-            differences = trial.codes(probes) ^ np.array([trial.codes(others) for others in turned])
-            if (differences == 0).any(axis=2).mean(axis=1).min() >= recall:
-                return Quantizer(centre, trial.projection, bits, int(np.bitwise_count(differences).sum(axis=2).max()))
-    return Quantizer(centre, projection[:, :0], 0, 0)
+            trial = Quantizer(centre, projection[:, : key_bits * n_tables], key_bits, probe_radius)
+            distances = np.bitwise_count(trial.codes(probes) ^ np.array([trial.codes(others) for others in turned]))
+            if (distances <= probe_radius).any(axis=2).mean(axis=1).min() >= recall:
+                return replace(trial, radius=int(distances.sum(axis=2).max()))
 
 
 def _turned(units: np.ndarray, towards: np.ndarray, cosine: float) -> np.ndarray:

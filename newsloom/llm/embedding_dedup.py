@@ -1,7 +1,8 @@
 """Near-duplicate embeddings: binary codes, multi-index Hamming tables, then exact cosines.
 
 Equal vectors are merged first. Each other vector gets a code (see `binary_codes`) and enters one
-table per substring of it. Codes in a bucket are compared by Hamming distance, and only the vectors
+table per substring of it. Where the tables alone would miss too much, it also visits the buckets of
+the lower keys near its own. Codes in a bucket are compared by Hamming distance, and only the vectors
 that have a candidate there are fetched and reranked. A pair counts in the first table where it meets.
 
 A crowded bucket is cut into blocks, and every two blocks make a tile of bounded size that any task
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from newsloom.errors import InvalidInputError
 from newsloom.functions.arrow import lists_to_matrix, matrix_to_lists
+from newsloom.functions.literals import literal
 from newsloom.llm.batches import PORTION_BYTES, whole_groups
 from newsloom.llm.binary_codes import Quantizer, as_matrix, fit_quantizer, rescaled_rows
 from newsloom.llm.components import connected_components, with_component
@@ -54,10 +56,10 @@ def near_duplicate_vectors(
 
     A vector links with nothing if its label is null, or if it is null, empty, zero or has a null or
     non-finite component. Rows without an id are left out, and of rows that share one the first by
-    vector and label counts. Other columns are ignored.
+    vector and label counts. Other columns are ignored, and an empty table gives no rows.
     """
-    if not 0 < threshold <= 1:
-        raise InvalidInputError("The threshold must be above 0 and at most 1")
+    if not (0 < threshold <= 1 and 0 < recall <= 1):
+        raise InvalidInputError("The threshold and the recall must be above 0 and at most 1")
     given = embeddings.select(F.col("vec_id").cast("long"), "embedding", "label")
     rows = one_row_per_id(given, "vec_id", "embedding", "label")
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
@@ -89,7 +91,7 @@ def near_duplicate_vectors(
 def _fit(distinct: DataFrame, threshold: float, recall: float, sample_size: int) -> Quantizer:
     drawn = leading_rows(distinct, ["digest"], sample_size).select("embedding").toArrow()
     if not len(drawn):
-        return fit_quantizer(np.ones((1, 1)), threshold, 0, recall)
+        return fit_quantizer(np.ones((1, 1)), threshold, min(_KEY_BITS), recall)
     sample = Ragged.from_lists(drawn["embedding"].combine_chunks())
     largest = distinct.groupBy("group").count().agg(F.max("count")).first()[0]
     key_bits = int(np.clip(math.ceil(math.log2(largest / _BUCKET_VECTORS)), *_KEY_BITS))
@@ -108,11 +110,19 @@ def _tiles(distinct: DataFrame, quantizer: Quantizer) -> DataFrame:
     vectors = distinct.select("first", "group", "embedding")
     coded = stage(vectors.mapInArrow(encode, "first long, group long, code array<int>"), "vector-codes")
     entries = coded.select("*", F.posexplode("code").alias("table", "key"))
-    entries = entries.select("first", "code", "table", F.xxhash64("group", "table", "key").alias("bucket"))
-    shared = entries.join(per_key(entries, "bucket", F.count("*").alias("size")).where(F.col("size") > 1), "bucket")
-    n_blocks = F.ceil(F.col("size") / _BLOCK_VECTORS)
-    block, other = F.pmod(F.xxhash64("first"), n_blocks), F.col("other")
-    return shared.withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1))).select(
+    entries = entries.withColumn("flip", F.explode(literal(quantizer.flips(), "array<int>")))
+    probed, is_visit = F.col("key").bitwiseXOR(F.col("flip")), F.col("flip") > 0
+    bucket = F.xxhash64("group", "table", probed).alias("bucket")
+    entries = entries.where(probed <= F.col("key")).select("first", "code", "table", "flip", bucket)
+    sizes = per_key(entries, "bucket", F.count_if(~is_visit).alias("n_own"), F.count_if(is_visit).alias("n_visits"))
+    shared = entries.join(sizes.where((F.col("n_own") > 0) & (F.col("n_own") + F.col("n_visits") > 1)), "bucket")
+
+    # The visitors' blocks follow the bucket's own, and meet only those.
+    n_own, n_visiting = (F.ceil(F.col(name) / _BLOCK_VECTORS) for name in ("n_own", "n_visits"))
+    draw, other = F.xxhash64("first"), F.col("other")
+    block = F.when(is_visit, n_own + F.pmod(draw, n_visiting)).otherwise(F.pmod(draw, n_own))
+    n_met = F.when(is_visit, n_own).otherwise(n_own + n_visiting)
+    return shared.withColumn("other", F.explode(F.sequence(F.lit(0), n_met - 1))).select(
         F.xxhash64("bucket", F.least(block, other), F.greatest(block, other)).alias("tile"),
         F.signum(block - other).cast("int").alias("side"),
         "table",
@@ -143,7 +153,7 @@ def _compare_codes(rows: pa.RecordBatch, quantizer: Quantizer) -> Tile:
         differing = np.bitwise_count(keys[left, None] ^ keys[right])
         distance += differing
         if table < rows["table"][0].as_py():
-            is_new &= differing > 0
+            is_new &= differing > quantizer.probe_radius
     return Tile(rows, left, right, is_new & (distance <= quantizer.radius))
 
 

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from newsloom.llm import embedding_dedup, queries
+from newsloom.llm import binary_codes, embedding_dedup, queries
 from newsloom.llm.binary_codes import fit_quantizer, learn_rotation, unit_rows
 from newsloom.llm.embedding_dedup import near_duplicate_vectors
 from tests.helpers import stored, table, tuples
@@ -30,10 +30,29 @@ def test_the_rotation_lowers_the_quantisation_error_and_keeps_bits_balanced():
     assert np.abs((points @ learned > 0).mean(axis=0) - 0.5).max() < 0.05
 
 
-def test_keys_get_shorter_where_vectors_crowd_into_a_narrow_cone():
-    noise = np.random.default_rng(0).standard_normal((300, 32))
-    assert fit_quantizer(noise, 0.98, 8, 0.99).key_bits == 8
-    assert fit_quantizer(noise + 30, 0.98, 8, 0.99).key_bits < 8
+def test_keys_keep_growing_where_vectors_crowd_into_a_cone():
+    # The mean cosine of these vectors is 0.8.
+    vectors = np.random.default_rng(0).standard_normal((800, 32)) + 2
+    shares = []
+    for key_bits in (10, 18, 26):
+        quantizer = fit_quantizer(vectors[:200], 0.98, key_bits, 0.99)
+        codes = quantizer.codes(vectors[200:])
+        meet = (np.bitwise_count(codes[:, None] ^ codes) <= quantizer.probe_radius).any(axis=2)
+        shares.append(np.triu(meet, 1).sum() / math.comb(600, 2))
+        assert quantizer.key_bits == key_bits
+    assert quantizer.probe_radius > 0 and shares[0] > 4 * shares[1] > 16 * shares[2]
+
+
+def test_pairs_that_meet_in_neighbouring_buckets_count_once(spark, monkeypatch):
+    monkeypatch.setattr(binary_codes, "_MAX_TABLES", 8)
+    monkeypatch.setattr(embedding_dedup, "_BLOCK_VECTORS", 3)
+    rng = np.random.default_rng(0)
+    vectors = np.repeat(rng.standard_normal((80, 32)) + 2, 4, axis=0) + 0.25 * rng.standard_normal((320, 32))
+    rows = [(at, vector.tolist(), 1) for at, vector in enumerate(vectors)]
+    found = np.array(tuples(near_duplicate_vectors(table(spark, SCHEMA, *rows))))[:, 1]
+    exact = np.array(by_brute_force(rows))[:, 1]
+    assert fit_quantizer(vectors, 0.98, 8, 0.99).probe_radius > 0
+    assert (found <= exact).all() and found.sum() >= 0.98 * exact.sum() > 500
 
 
 @pytest.mark.parametrize(("width", "offset"), [(16, 0), (200, 1)])
