@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
@@ -107,8 +108,8 @@ def fit_softmax(
         fitted = solver.fit(rows.coalesce(math.ceil(n_tasks)))
         return SoftmaxWeights(labels, fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray())
 
-    # The features are read up to three times before the solver has its own blocks of them.
-    with cached(instances.repartition(math.ceil(n_tasks))) as dealt:
+    # The features are read up to three times before the solver has its own blocks, which get the memory.
+    with cached(instances.repartition(math.ceil(n_tasks)), StorageLevel.DISK_ONLY) as dealt:
         if standardize:
             return solve(dealt)
         ballast = _Ballast.for_instances(dealt)

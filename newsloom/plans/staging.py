@@ -9,7 +9,7 @@ from functools import cache
 from pathlib import Path
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.errors import InvalidInputError
@@ -62,9 +62,9 @@ def measured(frame: DataFrame, name: str) -> DataFrame:
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
+def cached(frame: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
     """Keep a table on the executors for repeated passes; lost blocks are computed again."""
-    frame.persist()
+    frame.persist(level)
     try:
         yield frame
     finally:

@@ -1,6 +1,7 @@
 """A Spark session with settings that suit the jobs. The library also works on any other session."""
 
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -35,5 +36,7 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
             "spark.driver.extraJavaOptions": _LOCAL_JVM_OPTIONS,
             # Every sort, aggregate and broadcast clears a whole page, however few rows it holds.
             "spark.buffer.pageSize": "4m",
+            "spark.python.daemon.module": "newsloom.daemon",
+            "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
         }
     return SparkSession.builder.appName("newsloom").config(map=options | dict(settings or {})).getOrCreate()

@@ -5,7 +5,7 @@ status of 400 or more. A request that fails becomes a result row with an error.
 """
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import Protocol, Self
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,8 @@ from newsloom.plans.staging import materialize
 
 MAX_REDIRECTS = 30
 FIRST_ERROR_STATUS = 400
+# One stored step lengthens open redirect chains this many times, so that two reach beyond the limit.
+_STRETCH = 6
 # The column that may give a URL the earliest time for a live request, in seconds since 1970.
 NOT_BEFORE = "not_before"
 
@@ -66,26 +68,25 @@ class RecordedWeb:
     def _destinations(self) -> DataFrame:
         """For each redirecting `url`, the `target` where its chain ends and the `hops` taken.
 
-        Joining the chains that are still open with all chains doubles the distance that they cover. That
-        ends when none is open, or when the limit is passed, which loops do too. Only redirects that others
-        point to take part.
+        Joining the chains that are still open with all chains multiplies the distance that they cover.
+        That ends when none is open, or when the limit is passed, which loops do too. Only redirects that
+        others point to take part.
         """
         redirects = self.replies.where(F.col("location").isNotNull()).select(
             "url", F.col("location").alias("target"), F.lit(1).alias("hops"), F.lit(True).alias("is_open")
         )
         pointed_to = redirects.select(F.col("target").alias("url")).distinct()
         chains = latest = materialize(redirects.join(pointed_to, "url", "left_semi"), "redirects")
-        for _ in range((self.max_redirects - 1).bit_length()):
-            if latest.where("is_open").isEmpty():
-                break
-            latest = materialize(_follow(latest.where("is_open"), chains), "redirects")
-            chains = chains.where(~F.col("is_open")).union(latest)
+        reach = 1
+        while reach < self.max_redirects and not latest.where("is_open").isEmpty():
+            latest = materialize(reduce(_follow, [chains] * (_STRETCH - 1), latest.where("is_open")), "redirects")
+            chains, reach = chains.where(~F.col("is_open")).union(latest), reach * _STRETCH
         return _follow(redirects, chains).drop("is_open")
 
 
 def _follow(chains: DataFrame, onward: DataFrame) -> DataFrame:
-    steps = onward.toDF("target", "next_target", "more_hops", "goes_on")
-    return lookup_join(chains, steps, "target", id_col="url").select(
+    """Neither side is an aggregate, so Spark itself splits a target that very many chains lead to."""
+    return chains.join(onward.toDF("target", "next_target", "more_hops", "goes_on"), "target", "left").select(
         "url",
         F.coalesce("next_target", "target").alias("target"),
         (F.col("hops") + F.zeroifnull("more_hops")).alias("hops"),
