@@ -1,18 +1,20 @@
 """Toxicity by compression distance, with one zstandard dictionary for toxic and one for ordinary text.
 
 Each dictionary is trained on the text of its own class alone, and holds the phrases that are commonest
-there. Toxic text is mostly ordinary words, so its dictionary is small and is loaded on top of the large
-ordinary one. A text is read in windows of eight words. A window that comes out shorter that way than
-with the ordinary dictionary alone holds a word or a turn of phrase that is usual only in toxic text.
+there. Toxic text is mostly ordinary words, so its dictionary is small and is loaded together with the
+large ordinary one. A text is read in windows of eight words. A window that comes out shorter that way
+than with the ordinary dictionary alone holds a word or a turn of phrase that is usual only in toxic text.
 
 The windows that save at least 1, 2, ... bytes are counted, and set against how often that happens in
 either class. A logistic curve turns those ratios into the score. Rates and curve are calibrated on
 labelled documents that the dictionaries have not seen.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +23,9 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.functions.arrow import lists_to_matrix, matrix_to_lists
 from newsloom.llm.batches import PORTION_BYTES, byte_lengths
-from newsloom.llm.corpus import per_key, text_or_empty
+from newsloom.llm.corpus import per_key, stage, text_or_empty
 from newsloom.llm.ragged import Ragged, cut, mix, offsets_of, portions, ranges
 from newsloom.plans.ranking import top_rows_per_group
 from newsloom.plans.sizing import collect_small, small_frame, spread
@@ -51,20 +54,26 @@ _COMPRESSION = {
 }
 # Calibration picks among these in how many contexts a phrase must stand to enter the toxic dictionary.
 _MIN_CONTEXTS = (1, 4, 16, 64)
-_N_FOLDS = 4
+_N_FOLDS, _NO_FOLD = 4, -1
 _RIDGE, _NEWTON_STEPS = 0.5, 25
 
 
 @dataclass(frozen=True)
 class Dictionaries:
-    """The content of the two zstandard dictionaries."""
+    """The content of the two zstandard dictionaries.
+
+    zstandard tries only the last few places where a match could start. With `toxic_last`, toxic phrases that
+    begin with a common word are among those; otherwise they never crowd out an ordinary match.
+    """
 
     toxic: bytes
     ordinary: bytes
+    toxic_last: bool
 
     def compressors(self) -> tuple[zstandard.ZstdCompressor, zstandard.ZstdCompressor]:
         """One that knows the toxic phrases besides the ordinary ones, and one that has a blank in their place."""
-        return _compressor(self.ordinary + self.toxic), _compressor(self.ordinary + bytes(len(self.toxic)))
+        parts = self.toxic, bytes(len(self.toxic))
+        return tuple(_compressor(self.ordinary + part if self.toxic_last else part + self.ordinary) for part in parts)
 
     def hits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each text (row) how many windows save at least each of `THRESHOLDS` (column), and how many it has."""
@@ -94,7 +103,9 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            return pa.array(_logistic(_features(*self.dictionaries.hits(texts), self.rates) @ self.weights))
+            # A matrix product would round differently from row to row, and equal texts must score alike.
+            terms = _features(*self.dictionaries.hits(texts), self.rates) * self.weights
+            return pa.array(_logistic(sum(terms.T)))
 
         return toxicity(text)
 
@@ -114,13 +125,13 @@ class _Phrases:
             hashes = mix(hashes + np.roll(codes, 1 - length))
             contexts = mix(hashes + np.roll(codes, 1)) + np.roll(codes, -length)
             places = np.unique(contexts[: max(0, len(codes) - length + 1)], return_index=True)[1]
-            _, firsts, phrase, totals = np.unique(hashes[places], True, True, True)
-            recurs = totals >= min(length, 2)
+            _, firsts, phrase = np.unique(hashes[places], return_index=True, return_inverse=True)
+            recurs = np.bincount(phrase) >= min(length, 2)
             counts = [np.bincount(phrase, fold_at[places] == fold)[recurs] for fold in range(_N_FOLDS)]
             found.append((places[firsts[recurs]], np.full(recurs.sum(), length), np.column_stack(counts)))
         self._starts, self._lengths, self._counts = map(np.concatenate, zip(*found))
 
-    def dictionary(self, n_bytes: int, min_contexts: int, unseen_fold: int | None) -> bytes:
+    def dictionary(self, n_bytes: int, min_contexts: int, unseen_fold: int) -> bytes:
         """The commonest phrases outside one fold, the very commonest last. Each further word halves a count."""
         counts = self._counts[:, np.arange(_N_FOLDS) != unseen_fold].sum(axis=1)
         ranked = np.argsort(counts / 2.0**self._lengths, kind="stable")
@@ -136,28 +147,22 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = 4_000, max
     in all. Every word of that sample counts. Where labels of one document or of equal texts disagree
     the majority counts, and toxic on a tie. Nothing is learned only if the sample lacks a class.
     """
-    texts, is_toxic, weights = _labelled_sample(docs, labels, max_texts, max_bytes)
-    if is_toxic.all() or not is_toxic.any():
+    sample, class_weights = _labelled_sample(docs, labels, max_texts, max_bytes)
+    if len(class_weights) < 2:
         return ToxicityModel()
-    folds, classes = np.arange(len(texts)) % _N_FOLDS, (is_toxic, ~is_toxic)
-    toxic, ordinary = (cache(_Phrases(texts.filter(own), folds[own]).dictionary) for own in classes)
-
-    def trained(min_contexts: int, unseen: int | None = None) -> Dictionaries:
-        return Dictionaries(toxic(_TOXIC_BYTES, min_contexts, unseen), ordinary(_ORDINARY_BYTES, 1, unseen))
-
-    @cache
-    def unseen_hits(dictionaries: Dictionaries, fold: int) -> tuple[np.ndarray, np.ndarray]:
-        return dictionaries.hits(texts.filter(folds == fold))
-
-    def calibrated(min_contexts: int) -> tuple[float, ToxicityModel]:
-        hits, n_windows = np.zeros((len(texts), len(THRESHOLDS))), np.zeros(len(texts))
-        for fold in range(_N_FOLDS):
-            hits[folds == fold], n_windows[folds == fold] = unseen_hits(trained(min_contexts, fold), fold)
-        rates = np.array([(hits[own].sum(axis=0) + 1) / (n_windows[own].sum() + 1) for own in classes])
+    trials = _train(sample)
+    found = _unseen_hits(sample, trials)
+
+    def calibrated(trial: int) -> tuple[float, ToxicityModel]:
+        own = found.filter(pc.equal(found["trial"], trial))
+        hits = lists_to_matrix(own["hits"].combine_chunks(), len(THRESHOLDS))
+        n_windows, is_toxic = own["n_windows"].to_numpy(), own["is_toxic"].to_numpy()
+        rates = np.array([(hits[rows].sum(axis=0) + 1) / (n_windows[rows].sum() + 1) for rows in (is_toxic, ~is_toxic)])
+        weights = np.where(is_toxic, class_weights[True], class_weights[False])
         loss, curve = _fit_curve(_features(hits, n_windows, rates), is_toxic, weights)
-        return loss, ToxicityModel(trained(min_contexts), rates, curve)
+        return loss, ToxicityModel(trials[trial][_NO_FOLD], rates, curve)
 
-    return min(map(calibrated, _MIN_CONTEXTS), key=lambda trial: trial[0])[1]
+    return min(map(calibrated, range(len(trials))), key=lambda outcome: outcome[0])[1]
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -175,8 +180,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, toxic_score: float = TOXIC
 
 def _labelled_sample(
     docs: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int
-) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Texts, their classes, and weights that restore the classes' shares. Only the chosen texts leave their task."""
+) -> tuple[DataFrame, dict[bool, float]]:
+    """Texts with `digest`, `is_toxic` and `fold`, and for each class among them the weight that restores its share."""
     texts = docs.select("doc_id", text_or_empty().alias("text")).withColumn("digest", F.xxhash64("text"))
     marks = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
     marked = texts.select("doc_id", "digest", F.octet_length("text").alias("size"))
@@ -186,18 +191,52 @@ def _labelled_sample(
         totals = dict(distinct.groupBy("is_toxic").count().collect())
         drawn = collect_small(top_rows_per_group(distinct, ["is_toxic"], ["digest"], max_texts), "texts", 2 * max_texts)
 
-    chosen, room = [], {True: max_bytes, False: max_bytes}
+    chosen, n_chosen, room = [], Counter(), {True: max_bytes, False: max_bytes}
     for digest, size, is_toxic, _ in sorted(drawn):
         if size <= room[is_toxic]:
             room[is_toxic] -= size
-            chosen.append((digest, is_toxic))
-    fetched = texts.join(F.broadcast(small_frame(docs.sparkSession, chosen, "digest long, is_toxic boolean")), "digest")
-    sample = fetched.drop("doc_id").distinct().toArrow().sort_by([("is_toxic", "ascending"), ("digest", "ascending")])
-    classes = sample["is_toxic"].to_numpy()
-    weights = np.zeros(len(classes))
-    for is_toxic in np.unique(classes):
-        weights[classes == is_toxic] = totals[is_toxic] / sum(totals.values()) / np.mean(classes == is_toxic)
-    return sample["text"].combine_chunks(), classes, weights
+            n_chosen[is_toxic] += 1
+            chosen.append((digest, is_toxic, n_chosen[is_toxic] % _N_FOLDS))
+    wanted = F.broadcast(small_frame(docs.sparkSession, chosen, "digest long, is_toxic boolean, fold int"))
+    sample = stage(texts.join(wanted, "digest").drop("doc_id").distinct(), "toxicity-sample")
+    return sample, {own: totals[own] / sum(totals.values()) * len(chosen) / n for own, n in n_chosen.items()}
+
+
+def _train(sample: DataFrame) -> list[dict[int, Dictionaries]]:
+    """For every setting that is tried, the dictionaries by the fold that they have not seen. Each class is a task."""
+
+    def train_class(rows: pa.Table) -> pa.Table:
+        rows, is_toxic = rows.sort_by("digest"), rows["is_toxic"][0].as_py()
+        phrases = _Phrases(rows["text"].combine_chunks(), rows["fold"].to_numpy())
+        n_bytes, floors = (_TOXIC_BYTES, _MIN_CONTEXTS) if is_toxic else (_ORDINARY_BYTES, [1])
+        trials = product(floors, [_NO_FOLD, *range(_N_FOLDS)])
+        columns = zip(*[(is_toxic, *trial, phrases.dictionary(n_bytes, *trial)) for trial in trials])
+        return pa.table(list(map(list, columns)), ["is_toxic", "min_contexts", "fold", "content"])
+
+    schema = "is_toxic boolean, min_contexts long, fold long, content binary"
+    rows = collect_small(sample.groupBy("is_toxic").applyInArrow(train_class, schema), "dictionaries")
+    ordinary = {fold: bytes(content) for is_toxic, _, fold, content in rows if not is_toxic}
+    toxic = {(least, fold): bytes(content) for is_toxic, least, fold, content in rows if is_toxic}
+    return [
+        {fold: Dictionaries(toxic[least, fold], ordinary[fold], toxic_last) for fold in ordinary}
+        for least, toxic_last in product(_MIN_CONTEXTS, (True, False))
+    ]
+
+
+def _unseen_hits(sample: DataFrame, trials: list[dict[int, Dictionaries]]) -> pa.Table:
+    """For each `trial`, every text's `hits` and `n_windows` under the dictionaries that have not seen it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, fold in ((batch, fold) for batch in batches for fold in range(_N_FOLDS)):
+            rows = batch.filter(pc.equal(batch["fold"], fold))
+            hits_under = cache(partial(Dictionaries.hits, texts=rows["text"]))
+            for trial, by_fold in enumerate(trials):
+                hits, n_windows = hits_under(by_fold[fold])
+                about = {"digest": rows["digest"], "is_toxic": rows["is_toxic"], "n_windows": n_windows}
+                yield pa.record_batch(about | {"hits": matrix_to_lists(hits), "trial": np.full(len(rows), trial)})
+
+    schema = "digest long, is_toxic boolean, n_windows double, hits array<double>, trial long"
+    return spread(sample).mapInArrow(count, schema).toArrow().sort_by("digest")
 
 
 def _words(texts: pa.Array) -> Iterator[tuple[slice, pa.Array, np.ndarray]]:

@@ -109,10 +109,12 @@ def test_any_labels_of_both_classes_give_a_calibrated_model(spark, odd_docs, lab
 
 def test_the_sample_keeps_to_its_bounds(spark, corpus, no_docs):
     labels = table(spark, LABELS, *((at, int(at % 5 == 0)) for at in range(200)))
-    _, is_toxic, weights = toxicity._labelled_sample(corpus, labels, max_texts=30, max_bytes=10**6)
-    assert is_toxic.sum() == (~is_toxic).sum() == 30 and np.average(is_toxic, weights=weights) == pytest.approx(0.2)
-    texts, is_toxic, _ = toxicity._labelled_sample(corpus, labels, max_texts=999, max_bytes=2_000)
-    assert all(1_000 < len("".join(texts.filter(own).to_pylist()).encode()) <= 2_000 for own in (is_toxic, ~is_toxic))
+    sample, weights = toxicity._labelled_sample(corpus, labels, max_texts=30, max_bytes=10**6)
+    assert tuples(sample.groupBy("is_toxic").count()) == [(False, 30), (True, 30)]
+    assert weights == pytest.approx({False: 1.6, True: 0.4})
+    sample, _ = toxicity._labelled_sample(corpus, labels, max_texts=999, max_bytes=2_000)
+    sizes = sample.selectExpr("is_toxic", "octet_length(text)").groupBy("is_toxic").sum()
+    assert [1_000 < size <= 2_000 for _, size in tuples(sizes)] == [True, True]
     assert fit_toxicity(no_docs, labels).dictionaries is None
 
 
