@@ -27,6 +27,7 @@ from newsloom.functions.literals import literal, lookup
 from newsloom.llm.batches import by_size, text_portions
 from newsloom.llm.corpus import collect_largest, stage, text_or_empty
 from newsloom.llm.ragged import Ragged, cut, find, offsets_of, portions
+from newsloom.plans.joins import lookup_join
 from newsloom.plans.sizing import collect_small, spread
 
 UNDETERMINED = "und"
@@ -36,6 +37,7 @@ MAX_ORDER = 6
 _SPAN_BYTES = 1 << 21
 _ROOT = 1
 _FOLDS = 5
+_BEST = "lang_pred string, score double, bits double"
 # About the cost of two unseen bytes, which must not decide the fate of a short text.
 _SPARE_BITS = 32
 
@@ -57,14 +59,7 @@ class ContextTree:
     @classmethod
     def from_counts(cls, nodes: np.ndarray, counts: np.ndarray) -> "ContextTree":
         """The tree of these strings, among which must be every end of each of them."""
-        all_nodes = np.union1d(nodes, nodes >> 8)
-        size = len(all_nodes) + 1
-        own = np.bincount(find(all_nodes, nodes), counts, size)
-        context = find(all_nodes, nodes >> 8)
-        n_bytes = np.searchsorted(1 << 8 * np.arange(MAX_ORDER + 2), nodes, "right") - 1
-        in_shorter_context = own[find(all_nodes, _last_bytes(nodes, n_bytes - 1))]
-        sums = (np.bincount(context, weights, size) for weights in (counts, None, in_shorter_context))
-        return cls(all_nodes, own, *sums)
+        return _TreeShape.of(nodes).tree(counts)
 
     def bits(self, grams: np.ndarray, order: int) -> np.ndarray:
         """The code length of the last byte of each string of `order + 1` bytes."""
@@ -81,6 +76,30 @@ class ContextTree:
         return bits
 
 
+@dataclass(frozen=True)
+class _TreeShape:
+    """The nodes for some strings, and for each string its own node, its context and its end without the oldest byte."""
+
+    nodes: np.ndarray
+    own: np.ndarray
+    context: np.ndarray
+    shorter: np.ndarray
+
+    @classmethod
+    def of(cls, strings: np.ndarray) -> "_TreeShape":
+        nodes = np.union1d(strings, strings >> 8)
+        n_bytes = np.searchsorted(1 << 8 * np.arange(MAX_ORDER + 2), strings, "right") - 1
+        related = (strings, strings >> 8, _last_bytes(strings, n_bytes - 1))
+        return cls(nodes, *(find(nodes, others).astype(np.int32) for others in related))
+
+    def tree(self, counts: np.ndarray) -> ContextTree:
+        """The tree with these counts of the strings; one with a count of 0 is as good as absent."""
+        size, is_seen = len(self.nodes) + 1, counts > 0
+        own = np.bincount(self.own, counts, size)
+        sums = (np.bincount(self.context, weights, size) for weights in (counts, is_seen, own[self.shorter] * is_seen))
+        return ContextTree(self.nodes, own, *sums)
+
+
 @dataclass(frozen=True)
 class LanguageModels:
     """The context trees of all learned languages, in alphabetical order."""
@@ -110,24 +129,28 @@ class LanguageModels:
         A tie goes to the first language. A text that is null or has no letter is `und` with score 0
         and null bits, and so is every text if no language was learned.
         """
-        names = np.array([*self.trees, UNDETERMINED])
 
-        @F.arrow_udf("lang_pred string, score double, bits double")
+        @F.arrow_udf(_BEST)
         def best_language(texts: pa.Array) -> pa.Array:
-            is_open = texts.is_null().to_numpy(zero_copy_only=False) | (not self.trees)
-            lengths = np.zeros((len(texts), 1))
-            if not is_open.all():
-                lengths = np.vstack([self.code_lengths(part) for part in text_portions(texts, _SPAN_BYTES)])
-            least = lengths.min(axis=1)
-            columns = {
-                "lang_pred": pa.array(names[np.where(is_open, -1, lengths.argmin(axis=1))], pa.string()),
-                "score": np.where(is_open, 0.0, 1 / np.exp2(least[:, None] - lengths).sum(axis=1)),
-                "bits": pa.array(least, mask=is_open),
-            }
-            return pa.record_batch(columns).to_struct_array()
+            return self.best(texts)
 
         return best_language(F.when(_has_letter(text), text))
 
+    def best(self, texts: pa.Array) -> pa.StructArray:
+        """What `predict` gives for a batch of texts, of which those without a letter are null."""
+        names = np.array([*self.trees, UNDETERMINED])
+        is_open = texts.is_null().to_numpy(zero_copy_only=False) | (not self.trees)
+        lengths = np.zeros((len(texts), 1))
+        if not is_open.all():
+            lengths = np.vstack([self.code_lengths(part) for part in text_portions(texts, _SPAN_BYTES)])
+        least = lengths.min(axis=1)
+        columns = {
+            "lang_pred": pa.array(names[np.where(is_open, -1, lengths.argmin(axis=1))], pa.string()),
+            "score": np.where(is_open, 0.0, 1 / np.exp2(least[:, None] - lengths).sum(axis=1)),
+            "bits": pa.array(least, mask=is_open),
+        }
+        return pa.record_batch(columns).to_struct_array()
+
     def with_best(self, docs: DataFrame) -> DataFrame:
         """Every row as the struct `row`, with the prediction for its text as `best`."""
         return spread(docs).select(F.struct("*").alias("row"), self.predict(F.col("text").cast("string")).alias("best"))
@@ -268,23 +291,49 @@ def drop_unidentified(
     language is the cheapest for any junk, so a language that a text did not declare allows it no more than
     the whole corpus would. Repeated rows stay or go together, and an empty table stays empty.
     """
-    fold = F.pmod(F.xxhash64(text_or_empty()), F.lit(_FOLDS))
-    names, counts = _count_languages(_labelled(docs).where(_has_letter(F.col("text"))), order, fold)
+    text, lang = text_or_empty(), F.col("lang").cast("string")
+    fold, key = F.pmod(F.xxhash64(text), F.lit(_FOLDS)), F.array(F.xxhash64(text), F.xxhash64(lang, text)).alias("key")
+    names, counts = _count_languages(_labelled(docs).where(_has_letter(text)), order, fold)
     if not names:
-        return docs.where(_has_letter(text_or_empty()))
-
-    def held_out(own: int) -> DataFrame:
-        others = counts.where(F.col("fold") != own).groupBy("language", "node").agg(F.sum("n").alias("n"))
-        return _models_of(names, others, order, max_nodes).with_best(docs.where(fold == own))
+        return docs.where(_has_letter(text))
+    texts = docs.select(key, lang.alias("lang"), F.octet_length(text).alias("size"), fold.alias("fold"), "text")
+    predicted = _with_held_out_best(texts, names, counts, order, max_nodes)
+    scored = stage(predicted.select("row.key", "row.lang", "row.size", "best"), "held-out-scores")
 
-    text = F.col("row.text").cast("string")
-    about = {"lang": F.col("row.lang").cast("string"), "hash": F.xxhash64(text), "size": F.octet_length(text)}
-    scored = stage(reduce(DataFrame.union, map(held_out, range(_FOLDS))).withColumns(about), "held-out-scores")
     rates = dict.fromkeys([None, *names], 8.0) | _usual_bits_per_byte(scored)
     overall = F.lit(rates.pop(None))
     usual = F.greatest(lookup("lang", rates, "double"), F.least(lookup("best.lang_pred", rates, "double"), overall))
     limit = F.least(max_ratio * usual, F.lit(8.0)) * F.col("size") + _SPARE_BITS
-    return scored.where((F.col("best.score") >= min_score) & (F.col("best.bits") <= limit)).select("row.*")
+    fits = (F.col("best.score") >= min_score) & (F.col("best.bits") <= limit)
+    rejected = stage(scored.where(~fits.eqNullSafe(True)).select("key").distinct(), "rejected-texts")
+    rows = docs.select(key, "doc_id", F.struct("*").alias("row"))
+    return lookup_join(rows, rejected, "key", "left_anti", id_col="doc_id").select("row.*")
+
+
+def _with_held_out_best(texts: DataFrame, names: list[str], counts: DataFrame, order: int, max_nodes: int) -> DataFrame:
+    """Like `with_best`, coding each row by the counts outside its `fold`: in one pass, if the trees fit in memory."""
+    outside = [F.sum(F.when(F.col("fold") != own, F.col("n")).otherwise(0)).alias(f"n{own}") for own in range(_FOLDS)]
+    totals = stage(counts.groupBy("language", "node").agg(*outside), "held-out-counts")
+    if totals.count() > max_nodes:
+        tables = (totals.select("language", "node", F.col(f"n{own}").alias("n")) for own in range(_FOLDS))
+        models = (LanguageCounts(order, names, table.where(F.col("n") > 0), max_nodes) for table in tables)
+        parts = (others.with_best(texts.where(F.col("fold") == own)) for own, others in enumerate(models))
+        return reduce(DataFrame.union, parts)
+
+    language, nodes, *by_fold = (column.to_numpy() for column in totals.toArrow().columns)
+    by_fold = np.array(by_fold, np.min_scalar_type(max(map(np.max, by_fold))))
+    shaped = {name: (_TreeShape.of(nodes[language == at]), by_fold[:, language == at]) for at, name in enumerate(names)}
+
+    @F.arrow_udf(_BEST)
+    def best_held_out(batch: pa.Array, folds: pa.Array) -> pa.Array:
+        folds, parts = folds.to_numpy(), []
+        for own in np.unique(folds):
+            others = LanguageModels(order, {name: shape.tree(n[own]) for name, (shape, n) in shaped.items()})
+            parts.append(others.best(batch.filter(folds == own)))
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(folds, kind="stable")))
+
+    lettered = F.when(_has_letter(text_or_empty()), text_or_empty())
+    return spread(texts).select(F.struct("*").alias("row"), best_held_out(lettered, "fold").alias("best"))
 
 
 def _usual_bits_per_byte(scored: DataFrame) -> dict[str | None, float]:
@@ -295,7 +344,7 @@ def _usual_bits_per_byte(scored: DataFrame) -> dict[str | None, float]:
     confirmed = scored.where((F.col("best.lang_pred") == F.col("lang")) & F.col("best.bits").isNotNull())
     # Rounding leaves the exact percentile few distinct values to hold.
     rate = F.round(F.min(F.col("best.bits") / F.col("size")), 2).alias("rate")
-    rates = confirmed.groupBy("lang", "hash").agg(rate).rollup("lang").agg(F.percentile("rate", 0.75))
+    rates = confirmed.groupBy("lang", "key").agg(rate).rollup("lang").agg(F.percentile("rate", 0.75))
     return dict(collect_small(rates, "languages", MAX_LANGUAGES + 1))
 
 

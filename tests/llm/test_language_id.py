@@ -123,3 +123,31 @@ def test_held_out_documents_are_identified(spark, data_root):
     rows = records(queries.ppm_language_id(spark, str(data_root / "sf0.01")))
     assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 3 == 1) for row in rows)
     assert np.mean([row["lang_pred"] == languages[row["doc_id"]] for row in rows if row["held_out"]]) > 0.97
+
+
+def test_held_out_code_lengths_equal_coding_byte_by_byte_and_take_one_pass(spark):
+    rows = [(at, at % 3, *row) for at, row in enumerate([*TRAINING, ("xb", "schung täer"), ("xb", "qä")])]
+    texts = table(spark, "doc_id long, fold long, lang string, text string", *rows).coalesce(1)
+    names, counts = language_id._count_languages(texts, 3, texts["fold"])
+    found = language_id._with_held_out_best(texts, names, counts, 3, 10**6)
+    expected = []
+    for at, fold, _, text in rows:
+        others = [[own for _, other, lang, own in rows if other != fold and lang == name] for name in names]
+        bits, name = min((coded_byte_by_byte(known, text, 3), name) for known, name in zip(others, names))
+        expected.append((at, name, pytest.approx(bits)))
+    assert plan_of(found).count("ArrowEvalPython") == 1
+    assert tuples(found, "row.doc_id", "best.lang_pred", "best.bits") == expected
+
+
+def test_the_query_equals_coding_byte_by_byte(spark, tmp_path):
+    declared = [*TRAINING, ("xa", "schung täer"), (None, "kalo"), *[("xb", "ungä")] * 3]
+    rows = [(at, *row) for at, row in enumerate(declared)]
+    table(spark, "doc_id long, lang string, text string", *rows).write.parquet(f"{tmp_path}/documents.parquet")
+    learned, expected = [row for row in rows if zlib.crc32(b"%d" % row[0]) % 3 != 1], []
+    known = {name: [text for _, lang, text in learned if lang == name] for _, name, _ in learned if name}
+    for row in rows:
+        bits = {name: coded_byte_by_byte(texts, row[2], 3) for name, texts in known.items()}
+        best = min(bits, key=bits.get)
+        score = 1 / sum(2 ** (bits[best] - own) for own in bits.values())
+        expected.append((row[0], row not in learned, best, pytest.approx(score), pytest.approx(bits[best])))
+    assert tuples(queries.ppm_language_id(spark, str(tmp_path))) == expected
