@@ -124,15 +124,16 @@ class Vectorizer:
         It is always the one that counting every term would give. Where a summary cannot prove that, a
         finer one with more candidates is tried, and in the end every term is counted.
         """
+        rare = max(self.min_df, 1) - 1
         for resolution, n_candidates in _ATTEMPTS:
             n_candidates *= self.max_features
             summary = frequent.summarise(documents, self.tally, resolution * self.max_features)
-            top = frequent.leaders(summary, n_candidates + 1)
+            top = frequent.leaders(summary.where(F.isnull("term") | (F.col("excess") > rare)), n_candidates + 1)
             candidates, runner_up = top.terms[:n_candidates], top.terms[n_candidates:].to_pylist()
             chosen = self._commonest(self._recount(documents, candidates) if top.error else candidates, n_documents)
-            # The best places that terms outside the candidates could take; "" stands for the unlisted ones.
-            rivals = [(-top.error, ""), *((-row["at_most"], row["term"]) for row in runner_up)]
-            if -min(rivals)[0] < max(self.min_df, 1) or self._last_place(chosen) < min(rivals):
+            # The best places that terms outside the candidates could take; "" stands for the rare ones.
+            rivals = [(-top.error - rare, ""), *((-row["at_most"], row["term"]) for row in runner_up)]
+            if -min(rivals)[0] <= rare or self._last_place(chosen) < min(rivals):
                 break
             logger.info("A summary with an error of %d does not settle the vocabulary; widening it", top.error)
         else:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.plans.sizing import broadcast_limit
+from newsloom.plans.sizing import broadcast_limit, fits_broadcast
 
 # Spark's bitmaps have this size. They are broadcast as they are, whereas the session's limit is meant
 # for tables that grow many times over in memory, so they may exceed it by this factor.
@@ -34,11 +34,13 @@ def drop_redelivered_payloads(frame: DataFrame, id_col: str) -> DataFrame:
 
     The first place of each id is found from the id column alone. Those places make a bitmap with one bit
     per row, which is exact and no larger however many ids repeat, and the scan of the payloads keeps the
-    rows whose bit is set. By default that covers 1.3 billion rows; a longer table is shuffled.
+    rows whose bit is set. By default that covers 1.3 billion rows. A longer table is shuffled, and so is
+    one too small to repay the two extra jobs.
     """
     bitmap_rows = 8 * _BITMAP_BYTES
     max_bitmaps = _BROADCAST_FACTOR * broadcast_limit(frame.sparkSession) // _BITMAP_BYTES
-    if not _is_parquet_table(frame) or len(frame.inputFiles()) + frame.count() // bitmap_rows > max_bitmaps:
+    is_worthwhile = _is_parquet_table(frame) and not fits_broadcast(frame)
+    if not is_worthwhile or len(frame.inputFiles()) + frame.count() // bitmap_rows > max_bitmaps:
         return drop_redeliveries(frame, id_col)
     row = F.col("_metadata.row_index")
     block, bit = F.xxhash64("_metadata.file_path", F.floor(row / bitmap_rows)), row % bitmap_rows

@@ -4,9 +4,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from newsloom.queries import sql
+from newsloom.queries import all_queries, sql
 from newsloom.sources.schemas import SCHEMAS
-from tests.helpers import assert_same_rows, records, run_sql
+from tests.helpers import assert_same_rows, records, run_sql, stored, tuples
 from tests.test_queries_against_sql import STATED
 
 LOOKUP_TABLES = ("topics", "languages", "collector_settings")
@@ -52,6 +52,16 @@ def test_query_copes_with_hollow_tables(spark, hollow_dir, name):
     assert_same_rows(records(STATED[name](spark, hollow_dir)), run_sql(hollow_dir, sql.statement(name)).to_pylist())
 
 
+def test_shortlists_windows_and_link_streams_cope_with_hollow_tables(spark, hollow_dir, tokenizer_file):
+    def run(name, *columns):
+        return tuples(all_queries()[name](spark, hollow_dir), *columns)
+
+    n_regional, n_world = (len(stored(hollow_dir, name)) for name in ("regional_articles", "world_articles"))
+    assert run("approx_frequent_terms") == []
+    assert run("score_long_texts", "n_tokens", "n_windows", "predicted_label_id") == [(0, 1, 0)] * n_world
+    assert run("stream_check_links", "host_turn", "n_articles") == ([(1, n_regional)] if n_regional else [])
+
+
 @pytest.mark.parametrize(
     "name", [name if name in SALTING_QUERIES else pytest.param(name, marks=pytest.mark.exhaustive) for name in STATED]
 )

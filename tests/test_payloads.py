@@ -71,13 +71,15 @@ def test_a_repeated_key_loses_no_article_in_a_table_or_a_stream(spark, tmp_path)
 
 
 @pytest.mark.parametrize("query", [queries.parse_search_responses, queries.parse_feed_entries])
-def test_bodies_are_read_once_and_never_shuffled(spark, tiny, query):
-    plan = plan_of(query(spark, tiny.folder))
+def test_bodies_of_a_large_table_are_read_once_and_never_shuffled(spark, small, query):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        plan, rows = plan_of(query(spark, small.folder)), records(query(spark, small.folder))
+    assert_same_rows(rows, records(query(spark, small.folder)))
     assert ["body" in columns for columns in re.findall(r"ReadSchema: (\S+)", plan)] == [True, False]
     assert "body" not in plan.split("Exchange", 1)[1]
 
 
-@pytest.mark.parametrize(("broadcast_limit", "has_bitmap"), [("-1", False), ("64", False), ("10m", True)])
+@pytest.mark.parametrize(("broadcast_limit", "has_bitmap"), [("-1", False), ("64", False), ("16k", True), ("1g", False)])
 def test_payloads_count_once_when_most_ids_repeat(spark, tmp_path, broadcast_limit, has_bitmap):
     ids = spark.range(70_000, numPartitions=1).union(spark.range(900, 69_000)).union(spark.range(50))
     ids.withColumn("body", F.hex("id")).write.parquet(f"{tmp_path}/payloads")
