@@ -79,12 +79,12 @@ def test_bodies_of_a_large_table_are_read_once_and_never_shuffled(spark, small,
     assert "body" not in plan.split("Exchange", 1)[1]
 
 
-@pytest.mark.parametrize(("broadcast_limit", "has_bitmap"), [("-1", False), ("64", False), ("16k", True), ("1g", False)])
-def test_payloads_count_once_when_most_ids_repeat(spark, tmp_path, broadcast_limit, has_bitmap):
+@pytest.mark.parametrize(("limit", "has_bitmap"), [("-1", False), ("64", False), ("16k", True), ("1g", False)])
+def test_payloads_count_once_when_most_ids_repeat(spark, tmp_path, limit, has_bitmap):
     ids = spark.range(70_000, numPartitions=1).union(spark.range(900, 69_000)).union(spark.range(50))
     ids.withColumn("body", F.hex("id")).write.parquet(f"{tmp_path}/payloads")
     payloads = read_table(spark, f"{tmp_path}/payloads")
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
         kept = deliveries.drop_redelivered_payloads(payloads, "id")
         assert tuples(kept) == tuples(payloads.distinct()) and ("bitmap" in plan_of(kept)) == has_bitmap
         assert deliveries.drop_redelivered_payloads(payloads.union(payloads), "id").count() == 70_000
