@@ -25,6 +25,7 @@ from newsloom.jobs import (
     reports,
     retraining,
     reviews,
+    selection,
     study,
     terms,
     topics,
@@ -71,6 +72,7 @@ COMMANDS = (
     years.infer_years,
     corpus.finish_corpus,
     terms.shortlist_terms,
+    selection.choose_topic_count,
     topics.discover_topics,
     topics.name_topics,
     topics.assign_corrected_topics,
@@ -82,6 +84,7 @@ COMMANDS = (
     multilingual.train_classifier,
     multilingual.classify_articles,
     updates.train_pipeline,
+    selection.tune_classifier,
     updates.label_new_articles,
     english.label_english,
     reviews.apply_corrections,

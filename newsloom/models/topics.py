@@ -7,7 +7,7 @@ and Spark sums the expected term counts that make the next topics.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -72,18 +72,22 @@ def _infer_shares(counts: TermMatrix, affinities: np.ndarray, prior: float) -> n
     return shares
 
 
-def _expected_term_counts(topic_terms: np.ndarray, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    """One task's expected count of every term in every topic, in units of `_COUNT_UNIT`."""
-    affinities = _term_affinities(topic_terms)
-    totals = np.zeros_like(topic_terms)
+def _expected_term_counts(affinities: np.ndarray, counts: TermMatrix) -> np.ndarray:
+    """One batch's expected count of every term in every topic, in units of `_COUNT_UNIT`."""
+    shares = _infer_shares(counts, affinities, 1 / len(affinities))
+    expected = _expected_counts(shares, np.diff(counts.offsets()), affinities.take(counts.terms, axis=1), counts.values)
+    return np.array([np.bincount(counts.terms, own, affinities.shape[1]) for own in np.rint(expected / _COUNT_UNIT)])
+
+
+def _stacked_term_counts(candidates: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """The same for all of a task's bags of terms, with the topics of several models one below the other."""
+    affinities = [_term_affinities(topic_terms) for topic_terms in candidates]
+    totals = np.zeros_like(np.vstack(candidates))
     for batch in batches:
         bags = batch.column(0)
         terms, values = (field.to_numpy() for field in bags.flatten().flatten())
         counts = TermMatrix(len(bags), pc.list_parent_indices(bags).to_numpy(), terms, values)
-        shares = _infer_shares(counts, affinities, 1 / len(topic_terms))
-        expected = _expected_counts(shares, np.diff(counts.offsets()), affinities.take(terms, axis=1), values)
-        for total, units in zip(totals, np.rint(expected / _COUNT_UNIT), strict=True):
-            total += np.bincount(terms, units, len(total))
+        totals += np.vstack([_expected_term_counts(own, counts) for own in affinities])
     return totals
 
 
@@ -102,26 +106,39 @@ class TopicModel(FittedModel):
         """The label that a topic stands for; until the topics have been named, its own number."""
         return F.get(literal(list(self.labels or range(len(self.topic_terms))), "array<int>"), topic)
 
-    def assign(self, frame: DataFrame, text: Column | str) -> DataFrame:
-        """Add `topic_probs`, the dominant `topic_id` and its share `topic_conf`."""
+    def term_probabilities(self) -> np.ndarray:
+        """Each topic's expected distribution over the terms."""
+        return self.topic_terms / self.topic_terms.sum(axis=1, keepdims=True)
+
+    def shares(self, counts: TermMatrix) -> np.ndarray:
+        """A row for each document of a batch, with its expected share of every topic."""
+        shares = _infer_shares(counts, self._affinities, 1 / len(self.topic_terms))
+        return (shares / shares.sum(axis=0)).T
+
+    @cached_property
+    def _affinities(self) -> np.ndarray:
+        return _term_affinities(self.topic_terms)
+
+    def topic_shares(self, text: Column | str) -> Column:
+        """A text's share of every topic, as an array."""
 
         @F.arrow_udf("array<double>")
-        def topic_shares(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            affinities = _term_affinities(self.topic_terms)
-            for texts in batches:
-                shares = _infer_shares(self.vocabulary.count(texts), affinities, 1 / len(affinities))
-                yield matrix_to_lists((shares / shares.sum(axis=0)).T)
+        def infer_shares(texts: pa.Array) -> pa.Array:
+            return matrix_to_lists(self.shares(self.vocabulary.count(texts)))
+
+        return infer_shares(lowered(text))
 
+    def assign(self, frame: DataFrame, text: Column | str) -> DataFrame:
+        """Add `topic_probs`, the dominant `topic_id` and its share `topic_conf`."""
         shares = F.col("topic_probs")
-        scored = frame.withColumn("topic_probs", topic_shares(lowered(text)))
+        scored = frame.withColumn("topic_probs", self.topic_shares(text))
         return scored.withColumns({"topic_id": best_position(shares), "topic_conf": F.array_max(shares)})
 
     def top_terms(self, n: int = N_TOP_WORDS) -> list[list[tuple[str, float]]]:
         """Per topic, its `n` heaviest terms with their probabilities; ties in code point order."""
-        probabilities = self.topic_terms / self.topic_terms.sum(axis=1, keepdims=True)
         return [
             sorted(zip(self.vocabulary.terms, row, strict=True), key=lambda pair: (-pair[1], pair[0]))[:n]
-            for row in probabilities.tolist()
+            for row in self.term_probabilities().tolist()
         ]
 
     def top_words(self, n: int = N_TOP_WORDS) -> list[str]:
@@ -140,6 +157,10 @@ class TopicTrainer:
 
     def fit(self, documents: DataFrame, text: Column | str) -> TopicModel:
         """Fit to all documents. The same texts give the same model however they are divided."""
+        return self.fit_each(documents, text, [self.n_topics])[0]
+
+    def fit_each(self, documents: DataFrame, text: Column | str, topic_counts: Sequence[int]) -> list[TopicModel]:
+        """What `fit` would give for each number of topics, from one vocabulary and one series of passes."""
         vocabulary = self.vectorizer.fit(documents, text)
 
         @F.arrow_udf("array<struct<term: int, n: int>>")
@@ -148,9 +169,10 @@ class TopicTrainer:
             cells = pa.StructArray.from_arrays([counts.terms, counts.values.astype(np.int32)], ["term", "n"])
             return pa.ListArray.from_arrays(counts.offsets(), cells)
 
-        topic_terms = np.random.default_rng(self.seed).gamma(100, 1 / 100, (self.n_topics, len(vocabulary.terms)))
+        n_terms, ends = len(vocabulary.terms), np.cumsum(topic_counts).tolist()
+        candidates = [np.random.default_rng(self.seed).gamma(100, 1 / 100, (n, n_terms)) for n in topic_counts]
         with cached(documents.select(bag_of_terms(lowered(text)).alias("bag"))) as bags:
             for _ in range(self.passes):
-                units = sum_over_tasks(bags, partial(_expected_term_counts, topic_terms), topic_terms.shape)
-                topic_terms = 1 / self.n_topics + np.rint(units) * _COUNT_UNIT
-        return TopicModel(vocabulary, topic_terms)
+                units = sum_over_tasks(bags, partial(_stacked_term_counts, candidates), (ends[-1], n_terms))
+                candidates = [1 / len(own) + own * _COUNT_UNIT for own in np.split(np.rint(units), ends[:-1])]
+        return [TopicModel(vocabulary, topic_terms) for topic_terms in candidates]

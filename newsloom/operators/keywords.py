@@ -65,6 +65,12 @@ def _best_topic(taxonomy: Taxonomy) -> tuple[Column, Column, Column]:
     return _label_at(best_position(scores), taxonomy), F.array_max(scores), total
 
 
+def confident_topic(taxonomy: Taxonomy, min_confidence: float) -> Column:
+    """The best label by `keyword_scores` if it has this share of all hits, and else null."""
+    label, hits, total = _best_topic(taxonomy)
+    return F.when(F.try_divide(hits, total) >= min_confidence, label)
+
+
 def keyword_label(scored: DataFrame, taxonomy: Taxonomy, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Turn `keyword_scores` into a label whose confidence is the best score's share of all hits.
 

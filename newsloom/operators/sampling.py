@@ -29,6 +29,13 @@ def random_key(purpose: str, seed: int, *id_cols: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(f"{purpose}:{seed}"), *id_cols), 1)
 
 
+def text_fold(text_col: str, n_folds: int, seed: int = SEED) -> Column:
+    """A random fold from 0 that equal texts share, so that no text is tested on a model that saw a copy of it."""
+    if n_folds < 2:
+        raise InvalidInputError("There must be at least two folds")
+    return (random_key("text-fold", seed, text_col) % n_folds).cast("int")
+
+
 def random_rows(frame: DataFrame, n: int, rank_col: str, *, id_col: str = "row_id", seed: int = SEED) -> DataFrame:
     """`n` rows drawn with equal chances, or all if there are fewer, numbered from 1."""
     return top_rows(frame, [random_key("rows", seed, id_col), id_col], n, rank_col)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.labels import is_class
 from newsloom.functions.text import or_empty
-from newsloom.jobs import multilingual, updates
+from newsloom.jobs import multilingual, selection, updates
 from newsloom.jobs.english import label_english
 from newsloom.jobs.retraining import retrain_on_reviews
 from newsloom.jobs.terms import shortlist_terms
@@ -109,6 +109,12 @@ def cross_validate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return multilingual.cross_validate_classifier(spark, **_labelling_paths(spark, data_dir), output=output)
 
 
+def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classifier's F1 on unseen texts at three penalties, of which the best is saved as a Spark ML model."""
+    paths, output = _labelling_paths(spark, data_dir), work_folder(spark, "tuning")
+    return selection.tune_classifier(spark, **paths, model=f"{output}/model", output=output)
+
+
 def keyword_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training set and classifier that each keyword confidence threshold gives."""
     return multilingual.sweep_keyword_threshold(spark, **_labelling_paths(spark, data_dir))

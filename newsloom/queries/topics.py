@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.jobs import selection
 from newsloom.jobs import topics as jobs
 from newsloom.models.features import TOPIC_TERMS
 from newsloom.models.storage import save_model
@@ -30,6 +31,12 @@ def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary.term_rows(english, text).select("row_id", "term", F.col("tf").alias("n"))
 
 
+def choose_topic_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out perplexity and coherence of topic models with 1 to 18 topics, and the fewest topics that suffice."""
+    path, output = Catalog(spark, data_dir).path, work_folder(spark, "topic-counts")
+    return selection.choose_topic_count(spark, path("world_articles"), path("languages"), output)
+
+
 def discover_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each English article's shares of six discovered topics."""
     path, output = Catalog(spark, data_dir).path, work_folder(spark, "topics")

@@ -92,6 +92,30 @@ def test_the_stages_mix_with_those_of_spark(spark):
     assert tuples(fitted.transform(articles), "row_id", "prediction") == [(row[0], row[-1]) for row in rows]
 
 
+def test_keywords_fill_the_missing_labels_that_a_classifier_learns_from(spark, taxonomy, tmp_path):
+    # Made-up headlines, of which only the last has a label.
+    rows = [("oil well dry", None), ("army camp moved", None), ("oil army school", None), (None, None), ("oil paint", 5)]
+    articles = table(spark, ARTICLES, *[(at, title, "en", label) for at, (title, label) in enumerate(rows * 3)])
+    labeller = stages.KeywordLabeller.of(taxonomy)
+    filled = [(1, "keyword"), (2, "keyword"), (None, None), (None, None), (5, "manual")]
+    assert [row[1:] for row in tuples(labeller.transform(articles), "row_id", "label", "label_origin")] == filled * 3
+    fitted = Pipeline(stages=[labeller, stages.classifier_pipeline()]).fit(articles.coalesce(1))
+    stages.save_pipeline(spark, fitted, f"{tmp_path}/model")
+    unseen = table(spark, "row_id int, title string", *enumerate(["a dry well", "the camp", "paint"]))
+    labelled = stages.load_pipeline(spark, f"{tmp_path}/model").transform(unseen)
+    assert tuples(labelled, "row_id", "label", "prediction") == [(0, None, 1), (1, None, 2), (2, None, 5)]
+
+
+def test_a_learned_language_stage_reloads_and_names_languages_without_marker_words(spark, tmp_path):
+    # Made-up words of two made-up languages.
+    rows = [("kala moku lani kamo", "ka"), ("zerx trez vrex zetr", "zx"), ("kala moku", "unknown"), (None, "ka")]
+    fitted = Pipeline(stages=[stages.LanguageLearner()]).fit(table(spark, "title string, language string", *rows))
+    stages.save_pipeline(spark, fitted, f"{tmp_path}/model")
+    articles = table(spark, "row_id int, title string", *enumerate(["Trez zerx vrez", "moku kamo lala", "kala", None]))
+    detected = stages.load_pipeline(spark, f"{tmp_path}/model").transform(articles)
+    assert tuples(detected, "row_id", "language_code") == [(0, "zx"), (1, "ka"), (2, "unknown"), (3, "unknown")]
+
+
 def test_dense_and_sparse_vectors_score_alike(spark):
     rows = [(0, Vectors.dense(2, 0, 1), 5), (1, Vectors.sparse(3, {0: 2, 2: 1}), 5), (2, Vectors.dense(0, 3, 1), 3)]
     vectors = spark.createDataFrame(rows, ["row_id", "features", "label"]).coalesce(1)
