@@ -3,19 +3,18 @@
 03/05/2019 is in March at one source and in May at another. Only that source's other dates can tell:
 13/05/2019 is a vote for the day first, and 05/13/2019 one for the month.
 
-Spellings that no list knows, such as 5-Mar-19 or 2019年3月5日, can be induced as well. A source's
-unreadable texts are grouped by their shape, and a shape is read in the order of year, month and day
-that makes real dates of nearly all its texts.
+Spellings that no list knows, such as 5-Mar-19, 5 de março de 2019 or 2019年3月5日, can be induced as
+well. A source's unreadable texts are grouped by their shape, and a shape is read in the order of year,
+month and day that makes real dates of nearly all its texts.
 """
 
-import calendar
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from newsloom.errors import InvalidInputError
 from newsloom.functions.binding import bind
+from newsloom.functions.calendar_words import LETTERS, WEEKDAY_STARTS, folded, month_numbers
 from newsloom.functions.dates import midnight_of, parse_date
 from newsloom.functions.literals import lookup
 from newsloom.functions.text import has_content, or_empty, trim_space
@@ -41,14 +40,13 @@ _RESPELLINGS = (
     (r"^(\d{4})([/.])(\d\d)\2", "$1-$3-"),
 )
 # Three numbers or words with any signs between them, perhaps after a weekday and before a time of day.
-_FIELD, _GAP = r"(\d{4}|\d\d?|[a-z]{3,9})(?:(?<=\d)(?:st|nd|rd|th))?", r"(?: of |[^a-z\d:]{1,3})"
-_THREE_FIELDS = (
-    rf"^(?:(?:mon|tue|wed|thu|fri|sat|sun)[a-z]*,? )?{_FIELD}{_GAP}{_FIELD}{_GAP}{_FIELD}[^a-z\d:]?"
-    r"(?:(?:t| | at )\d\d?:\d\d.{0,20})?\z"
-)
-_MONTH_NUMBERS = {
-    name: month.value for month in calendar.Month for name in (month.name.lower(), month.name.lower()[:3])
-} | {"sept": 9}
+_SIGN = rf"[^{LETTERS}\d:]"
+_FIELD = rf"(\d{{4}}|\d\d?|[{LETTERS}]{{3,10}})(?:(?<=\d)(?:st|nd|rd|th|er))?"
+_GAP = rf"(?:{_SIGN}{{0,2}} (?:of|del?) |{_SIGN}{{1,3}})"
+_WEEKDAY = rf"(?:{'|'.join(' '.join(WEEKDAY_STARTS.values()).split())})[{LETTERS}]*(?:-feira)?{_SIGN}{{0,2}} "
+_TIME_OF_DAY = r"(?:t| (?:(?:at|as?|a las?|-) )?)\d\d?[:h]\d\d.{0,20}"
+_THREE_FIELDS = rf"^(?:{_WEEKDAY})??{_FIELD}{_GAP}{_FIELD}{_GAP}{_FIELD}{_SIGN}?(?:{_TIME_OF_DAY})?\z"
+_MONTH_NUMBERS = month_numbers()
 # Two-digit years from this one on are in the 1900s, as in POSIX.
 _CENTURY_PIVOT = 69
 # Rewrites of a known spelling's shape into a pattern that people can read.
@@ -91,7 +89,8 @@ def induced_formats(articles: DataFrame, date_col: str, min_share: float = MIN_I
     unknown = _date_texts(spread(articles), date_col).where(~text.rlike(_NUMERIC_DATE) & _free_form(text).isNull())
     shaped = unknown.withColumn("fields", _loose_fields(text)).dropna(subset=["fields"])
     counts = [F.count(_read(F.col("fields"), order)).alias(order) for order in _PLACES]
-    shapes = shaped.groupBy("source", date_shape(text).alias("shape")).agg(F.count("*").alias("n_texts"), *counts)
+    by_shape = shaped.groupBy("source", date_shape(folded(text)).alias("shape"))
+    shapes = by_shape.agg(F.count("*").alias("n_texts"), *counts)
     most = F.greatest(*_PLACES)
     orders = F.array_compact(F.array(*[F.when(F.col(order) == most, order) for order in _PLACES]))
     fitting = shapes.where(most >= min_share * F.col("n_texts"))
@@ -168,14 +167,14 @@ def _loose_fields(text: Column) -> Column:
     def fields(lowered: Column) -> Column:
         return F.when(lowered.rlike(_THREE_FIELDS), F.split(F.regexp_replace(lowered, _THREE_FIELDS, "$1 $2 $3"), " "))
 
-    return bind(F.lower(text), fields)
+    return bind(folded(text), fields)
 
 
 def _with_induced_fields(split: DataFrame, formats: DataFrame) -> DataFrame:
     """Gives the texts of an induced shape their `_fields` and `_orders`, unless a listed spelling reads them."""
     text = F.col("_text")
     known = formats.select(F.array("source", "shape").alias("_format"), F.col("orders").alias("_induced"))
-    joined = lookup_join(split.withColumn("_format", F.array("_source", date_shape(text))), known, "_format")
+    joined = lookup_join(split.withColumn("_format", F.array("_source", date_shape(folded(text)))), known, "_format")
     is_induced = F.col("_induced").isNotNull() & _free_form(text).isNull()
     induced = {"_fields": _loose_fields(text), "_orders": F.col("_induced")}
     chosen = {name: F.when(is_induced, value).otherwise(F.col(name)) for name, value in induced.items()}
@@ -215,5 +214,5 @@ def _spelling(text: Column, order: Column, instant: Column) -> Column:
         F.when(~has_content(text), MISSING)
         .when(instant.isNull(), UNREADABLE)
         .when(order.isNull(), _rewritten(date_shape(text), _PATTERN_PARTS))
-        .otherwise(F.concat_ws(" ", F.regexp_replace(date_shape(text), r"(?<!9)9(?!9)", "99"), order))
+        .otherwise(F.concat_ws(" ", F.regexp_replace(date_shape(folded(text)), r"(?<!9)9(?!9)", "99"), order))
     )

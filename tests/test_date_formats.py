@@ -33,6 +33,14 @@ UNLISTED = {
     "month": {"03/05/04": "2004-03-05", "2019-03-05 14:30:00": "2019-03-05T14:30"},
     "software": {"10.11.12": None, "14.15.60": None, "14.16.70": None},
 }
+TRANSLATED = {
+    "fr": {"1er février 2019": "2019-02-01", "Mardi 5 mars 2019 à 14h30": "2019-03-05", "15 AOÛT 2020": "2020-08-15"}
+    | {"3 juil. 2021": "2021-07-03", "3 jui 21": None},
+    "es": {"miércoles, 4 de septiembre de 2019": "2019-09-04", "6 de ene. del 2020 a las 9:05": "2020-01-06"},
+    "pt": {"terça-feira, 5 de março de 2019": "2019-03-05", "1.º de maio de 2018": "2018-05-01"}
+    | {"25/dez/2017 às 08h00": "2017-12-25", "31 de fevereiro de 2019": None},
+    "ar": {"الثلاثاء، ٥ مارس ٢٠١٩": "2019-03-05", "12 أكتوبر 2020": "2020-10-12", "٢٠٢١/٠٤/٣٠": "2021-04-30"},
+}
 
 
 def articles_of(spark, sources):
@@ -72,6 +80,11 @@ def test_unlisted_spellings_are_induced_where_a_source_uses_them_steadily(spark,
     assert dict(tuples(dated, "published", "date_spelling"))["05.03.04"] == "99.99.99 year_first"
 
 
+def test_dates_in_the_other_languages_of_the_corpus_are_induced_too(spark):
+    dated = read_learned_dates(articles_of(spark, TRANSLATED), "published", induce=True)
+    assert tuples(dated, "row_id", "published_ts") == meanings(TRANSLATED)
+
+
 def test_the_reports_name_each_spelling_and_count_what_is_unreadable(spark, tmp_path):
     texts = ["13/05/2019", "3/5/2019", "5/13/2019", "Tue, 5 Mar 2019 14:30:00 +0200", "2019-03-05T14:30:00.25Z"]
     texts += ["20190305T143000Z", "March 5th, 2019", "soon", "31/31/2019", " ", None]
