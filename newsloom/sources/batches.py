@@ -1,5 +1,6 @@
 """Tables that grow by one Parquet partition per batch, so that a repeated batch replaces itself."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,15 @@ class BatchTable:
         declared = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)]
         write_batch(combined.select(*declared), self._path(output), batch)
 
+    def append(self, rows: DataFrame, output: str) -> None:
+        """Add rows to the batches that their column `batch` names. Unlike `write`, doing so twice adds them twice."""
+        named = rows.select(*StructType.fromDDL(self.schema).names, "batch")
+        named.write.partitionBy("batch").parquet(self._path(output), mode="append")
+
+    def numbers(self, spark: SparkSession, output: str) -> list[int]:
+        """The stored batches of a table whose batches are numbered."""
+        return sorted(int(name.partition("=")[2]) for name in files.list_names(spark, self._path(output), "batch=*"))
+
     def has(self, spark: SparkSession, output: str, batch: int | str | None = None) -> bool:
         """Whether the table, or one batch of it, has been stored."""
         return files.exists(spark, self._path(output, batch))
@@ -42,5 +52,13 @@ class BatchTable:
         rows = spark.read.schema(self.schema).parquet(self._path(output, batch)).drop("batch")
         return self.upsert.combine(rows) if self.upsert else rows
 
+    def read_numbered(self, spark: SparkSession, output: str, numbers: Iterable[int]) -> DataFrame:
+        """The rows of these batches as stored, with their `batch`. No other batch's folder is even listed."""
+        paths = [self._path(output, number) for number in numbers if self.has(spark, output, number)]
+        schema = f"{self.schema}, batch bigint"
+        if not paths:
+            return small_frame(spark, [], schema)
+        return spark.read.schema(schema).option("basePath", self._path(output)).parquet(*paths)
+
     def _path(self, output: str, batch: int | str | None = None) -> str:
         return f"{output}/{self.name}" + ("" if batch is None else f"/batch={batch}")

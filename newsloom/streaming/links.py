@@ -1,8 +1,9 @@
 """Checking links as articles arrive, and following link-check results as they are appended."""
 
+import heapq
 import math
+import time
 from collections.abc import Iterable, Iterator
-from functools import partial
 
 import pandas as pd
 import pyarrow as pa
@@ -16,13 +17,12 @@ from newsloom.functions.urls import url_host
 from newsloom.operators.links import RESULT_SCHEMA, link_ok, probe_urls
 from newsloom.plans.joins import lookup_join
 from newsloom.plans.ranking import hash_band, with_position
-from newsloom.plans.sizing import small_frame
+from newsloom.plans.sizing import collect_small
 from newsloom.plans.staging import cached
 from newsloom.plans.upsert import Upsert
 from newsloom.sources.batches import BatchTable
 from newsloom.sources.http import open_transport
 from newsloom.sources.schemas import SCHEMAS
-from newsloom.sources.tables import has_parts, read_declared, write_table
 from newsloom.sources.web import NOT_BEFORE, Transport
 from newsloom.streaming.runner import Pace, read_stream, run_stream, running_stream
 
@@ -34,9 +34,12 @@ HOSTS = BatchTable(
 )
 MENTIONS = BatchTable("mentions", "url string, n_articles bigint", Upsert(["url"], sums=["n_articles"]))
 QUEUE = BatchTable("queue", f"url string, host string, host_turn bigint, {NOT_BEFORE} double")
+RESULTS = BatchTable("results.parquet", RESULT_SCHEMA)
 
 # How long to wait before looking at an empty queue again, in seconds.
 _IDLE_WAIT = 5
+# A step takes up the batches that fall due within this many seconds, and leaves any beyond this number to the next.
+_LOOK_AHEAD, _STEP_BATCHES = 120, 1_000
 
 
 def track_link_health(spark: SparkSession, results: str, output: str, pace: Pace = Pace()) -> DataFrame:
@@ -71,18 +74,25 @@ def check_arriving_links(
     The stream counts each URL's articles in `mentions` and puts new URLs into `queue`, with their turn
     and their earliest time from a budget that its state keeps for every host. Beside it, due URLs are
     checked in steps and appended to `results.parquet`. A step ends on time, leaving a slow or busy host's
-    other URLs for the next, so that neither other hosts nor new articles wait for it. A restart goes on
-    with what has no stored result. `transport` is as for `check-links`; a recording never waits.
+    other URLs for the next, so that neither other hosts nor new articles wait for it. It reads only the
+    batches that have a URL due, so steps do not slow down as results pile up. A restart goes on with what
+    has no stored result. `transport` is as for `check-links`; a recording never waits.
     """
     if checks_per_minute <= 0:
         raise InvalidInputError("A host's budget must be above 0 checks per minute")
     interval = 60 / checks_per_minute
     web = open_transport(spark, transport).with_interval(interval)
     arrivals = read_stream(spark, articles, SCHEMAS["regional_articles"], pace)
-    with running_stream(_link_events(arrivals, interval), partial(_enqueue, interval), output, pace) as stream:
+    backlog = _Backlog(spark, output)
+
+    def enqueue(events: DataFrame, _: str, batch: int) -> None:
+        _enqueue(interval, events, output, batch)
+        backlog.add(batch)
+
+    with running_stream(_link_events(arrivals, interval), enqueue, output, pace) as stream:
         while True:
             has_ended = not stream.isActive
-            if not _check_step(spark, web, output):
+            if not backlog.step(web):
                 stream.awaitTermination(_IDLE_WAIT)
                 if has_ended:
                     return checked_links(spark, output)
@@ -90,7 +100,7 @@ def check_arriving_links(
 
 def checked_links(spark: SparkSession, output: str) -> DataFrame:
     """What `check_arriving_links` has stored so far: each checked URL with its turn, result and number of articles."""
-    checked = QUEUE.read(spark, output).drop(NOT_BEFORE).join(_results(spark, output), "url")
+    checked = QUEUE.read(spark, output).drop(NOT_BEFORE).join(RESULTS.read(spark, output), "url")
     return checked.join(MENTIONS.read(spark, output), "url")
 
 
@@ -147,18 +157,39 @@ def _enqueue(interval: float, events: DataFrame, output: str, batch: int) -> Non
         QUEUE.write(numbered.withColumns(turns), output, batch)
 
 
-def _check_step(spark: SparkSession, web: Transport, output: str) -> bool:
-    """Check and store some of the queued URLs that have no result; false if there are none."""
-    pending = QUEUE.read(spark, output).join(_results(spark, output), "url", "left_anti").select("url", NOT_BEFORE)
-    with cached(pending):
-        if pending.isEmpty():
-            return False
-        write_table(probe_urls(pending, web), f"{output}/results.parquet", append=True)
-    return True
+class _Backlog:
+    """The batches of the queue that may hold unchecked URLs, each with a time before which none of them is due.
 
+    Results are stored under the batch that queued their URL, so a batch is compared with its own alone.
+    None of this needs saving: after a restart every batch counts as due, until a step has looked at it.
+    """
 
-def _results(spark: SparkSession, output: str) -> DataFrame:
-    path = f"{output}/results.parquet"
-    if not has_parts(spark, path):
-        return small_frame(spark, [], RESULT_SCHEMA)
-    return read_declared(spark, path, RESULT_SCHEMA)
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        self._spark, self._output = spark, output
+        self._due = dict.fromkeys(QUEUE.numbers(spark, output), 0.0)
+
+    def add(self, batch: int) -> None:
+        """Note a batch that has just been queued; the stream's thread may call this during a step."""
+        self._due[batch] = 0.0
+
+    def step(self, web: Transport) -> bool:
+        """Check and store some of the queued URLs that have no result; false once none can be left."""
+        batches = self._upcoming()
+        if not batches:
+            return False
+        queued, checked = (table.read_numbered(self._spark, self._output, batches) for table in (QUEUE, RESULTS))
+        with cached(queued.join(checked, "url", "left_anti").select("url", NOT_BEFORE, "batch")) as pending:
+            still_open = dict(collect_small(pending.groupBy("batch").min(NOT_BEFORE), "batches", _STEP_BATCHES))
+            self._due.update(still_open)
+            for batch in batches - still_open.keys():
+                del self._due[batch]
+            # A live step waits for its first URL, so none starts while another batch is due much sooner.
+            if self._upcoming() & still_open.keys():
+                answers = probe_urls(pending.drop("batch"), web)
+                RESULTS.append(answers.join(pending.select("url", "batch"), "url"), self._output)
+        return True
+
+    def _upcoming(self) -> set[int]:
+        due = self._due.copy()
+        horizon = max(time.time(), min(due.values(), default=0.0)) + _LOOK_AHEAD
+        return {batch for batch in heapq.nsmallest(_STEP_BATCHES, due, due.get) if due[batch] <= horizon}

@@ -8,8 +8,11 @@ import pytest
 from newsloom.errors import InvalidInputError
 from newsloom.queries import sql
 from newsloom.queries import streams as queries
+from newsloom.sources.batches import BatchTable
+from newsloom.sources.tables import read_table
 from newsloom.streaming import links
 from newsloom.streaming.links import check_arriving_links, checked_links
+from newsloom.streaming.runner import Pace
 from tests.helpers import Stop, assert_same_rows, records, run_sql, stop_at_call, table, tuples
 from tests.test_links import fake_web
 
@@ -84,3 +87,39 @@ def test_a_budget_lasts_across_batches_and_restarts_but_a_recording_never_waits(
     assert hours == [("a", 1, 0), ("a", 2, 1), ("a", 3, 2), ("b", 1, 0), ("c", 1, 0)] and checked.count() == 5
     with pytest.raises(InvalidInputError, match="budget"):
         check_arriving_links(*arrive(), checks_per_minute=0)
+
+
+def test_a_step_reads_only_the_batches_that_have_a_url_due(spark, tmp_path, monkeypatch):
+    output, looked_at, read = str(tmp_path), [], BatchTable.read_numbered
+    monkeypatch.setattr(BatchTable, "read_numbered", lambda *given: looked_at.append(given[-1]) or read(*given))
+    web, backlog = logging_web(tmp_path / "log", step_seconds=1).with_interval(0), links._Backlog(spark, output)
+
+    def queue(batch, **waits):
+        rows = [(f"https://a/{path}", "a", 1, time.time() + wait) for path, wait in waits.items()]
+        links.QUEUE.write(table(spark, links.QUEUE.schema, *rows), output, batch)
+        backlog.add(batch)
+
+    def step():
+        assert backlog.step(web)
+        return looked_at[-1]
+
+    queue(0, first=0)
+    queue(1, second=0, tomorrow=86_400)
+    queue(2)
+    assert step() == {0, 1, 2}
+    queue(3, third=0)
+    assert step() == {0, 1, 3}
+    queue(4, fourth=0)
+    assert step() == {3, 4}
+    stored = [(0, "https://a/first"), (1, "https://a/second"), (3, "https://a/third"), (4, "https://a/fourth")]
+    assert tuples(read_table(spark, f"{output}/results.parquet"), "batch", "url") == stored
+    assert len(requests_in(tmp_path / "log")) == 4 and backlog._due.keys() == {1, 4}
+
+
+def test_batches_beyond_one_step_are_left_to_the_next(spark, arrive, tmp_path, monkeypatch):
+    monkeypatch.setattr(links, "_STEP_BATCHES", 1)
+    urls = [f"https://host{at}/" for at in range(2)]
+    inputs = [arrive(url) for url in urls][-1]
+    checked = check_arriving_links(*inputs, logging_web(tmp_path / "log"), 6_000, Pace(files_per_batch=1))
+    assert tuples(checked, "url", "ok") == [(url, True) for url in urls]
+    assert links.RESULTS.numbers(spark, f"{tmp_path}/out") == [0, 1]
