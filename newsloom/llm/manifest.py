@@ -11,16 +11,21 @@ the siblings to its right.
 Hash states cannot leave a process, so the trees are cut into tiles of about a thousand nodes, each the
 work of one task. The tiles' tops form the next tier. Proofs travel back down, one per tile, and from
 its proof a tile rebuilds the states of its own ancestors.
+
+A saved manifest is a Parquet table of the leaves and a small header. Loading grows the trees again, so
+leaves that were damaged or replaced in storage cannot lead to the recorded root.
 """
 
 import hashlib
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,10 +33,12 @@ from newsloom.errors import InvalidInputError
 from newsloom.llm.corpus import per_key, stage
 from newsloom.plans.ranking import value_band, with_position
 from newsloom.plans.sizing import spread
+from newsloom.sources import files
 
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 _TILE_NODES = 1 << 10
+_LEAVES = "doc_id long, tree string, digest string"
 _STEP = pa.struct({"slot": pa.int32(), "siblings": pa.list_(pa.string())})
 _PLACE = "subroot string, root string, proof array<struct<slot int, siblings array<string>>>"
 
@@ -165,21 +172,12 @@ class _Tiling:
 
 
 class Manifest:
-    """The trees over `fields` of a table's rows, grouped by `group_col` and ordered by `doc_id`.
-
-    Every row is a leaf, repeated ones too, and its whole fields count however long they are. A null
-    group or id comes first, groups follow their UTF-8 bytes, and rows of one id follow their leaves.
-    Other columns are ignored. An empty table has no leaves, and its root is None.
-    """
+    """The trees over the rows of a table. Make one with `of`, or `load` a saved one."""
 
-    def __init__(
-        self, docs: DataFrame, fields: Sequence[str] = DOCUMENT_FIELDS, group_col: str = "lang", fan_out: int = 2
-    ) -> None:
+    def __init__(self, leaves: DataFrame, fields: Sequence[str], fan_out: int) -> None:
         if fan_out < 2 or not fields:
             raise InvalidInputError("A manifest needs a fan-out of at least 2 and at least one field")
-        self._leaf, self._tiling = leaf_digest(fields), _Tiling(fan_out)
-        tree = F.coalesce(F.concat(F.lit(":"), F.col(group_col).cast("string")), F.lit(""))
-        leaves = spread(docs).select(F.col("doc_id").cast("long"), tree.alias("tree"), self._leaf.alias("digest"))
+        self.fields, self._leaf, self._tiling = tuple(fields), leaf_digest(fields), _Tiling(fan_out)
         leaves = stage(leaves, "manifest-leaves")
         self._lower = self._tiling.tiers(_numbered(leaves, ["doc_id", "digest"], value_band(leaves, "doc_id")))
 
@@ -187,6 +185,44 @@ class Manifest:
         leading_bytes = F.conv(F.hex(F.rpad(F.col("group").cast("binary"), 3, F.lit(b"\0"))), 16, 10).cast("int")
         self._upper = self._tiling.tiers(_numbered(subroots, ["group"], leading_bytes))
 
+    @classmethod
+    def of(
+        cls, docs: DataFrame, fields: Sequence[str] = DOCUMENT_FIELDS, group_col: str = "lang", fan_out: int = 2
+    ) -> Self:
+        """The trees over `fields` of a table's rows, grouped by `group_col` and ordered by `doc_id`.
+
+        Every row is a leaf, repeated ones too, and its whole fields count however long they are. A null
+        group or id comes first, groups follow their UTF-8 bytes, and rows of one id follow their leaves.
+        Other columns are ignored. An empty table has no leaves, and its root is None.
+        """
+        tree = F.coalesce(F.concat(F.lit(":"), F.col(group_col).cast("string")), F.lit("")).alias("tree")
+        leaves = spread(docs).select(F.col("doc_id").cast("long"), tree, leaf_digest(fields).alias("digest"))
+        return cls(leaves, fields, fan_out)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, trusted_root: str | None = None) -> Self:
+        """A saved manifest; fails unless its leaves lead to the root in its header.
+
+        That finds damage. Whoever can write to the folder could replace the header too, so to find
+        forgery pass a `trusted_root` that was kept elsewhere.
+        """
+        header = json.loads(files.read_text(spark, f"{path}/manifest.json"))
+        loaded = cls(spark.read.schema(_LEAVES).parquet(f"{path}/leaves"), header["fields"], header["fan_out"])
+        for expected in (header["root"], trusted_root or header["root"]):
+            if loaded.root != expected:
+                raise InvalidInputError(f"The leaves in {path} lead to the root {loaded.root}, not to {expected}")
+        return loaded
+
+    def save(self, path: str) -> None:
+        """Store the manifest in a new folder, so that copies can be verified when the table itself is gone."""
+        leaves = self._lower[0].select(*StructType.fromDDL(_LEAVES).names)
+        if files.exists(leaves.sparkSession, path):
+            raise InvalidInputError(f"{path} exists already; save the manifest under a new path")
+        leaves.write.parquet(f"{path}/leaves", compression="zstd")
+        # Written last, because a folder cannot be loaded without it.
+        header = {"root": self.root, "fields": self.fields, "fan_out": self._tiling.fan_out}
+        files.write_text(leaves.sparkSession, f"{path}/manifest.json", json.dumps(header))
+
     @cached_property
     def root(self) -> str | None:
         """The digest that stands for the whole table."""
@@ -226,6 +262,24 @@ class Manifest:
         rows = spread(copy).select(F.struct("*").alias("row"), self._leaf.alias("digest"))
         return rows.join(per_key(self._lower[0], "digest"), "digest", "left_anti").select("row.*")
 
+    def changes(self, newer: "Manifest") -> DataFrame:
+        """`doc_id, n_removed, n_added` for every id whose rows differ in a newer manifest; an edit counts as both.
+
+        Neither table is read, and groups whose subroots agree are not compared any further. Rows without
+        an id are counted together.
+        """
+        if self.fields != newer.fields:
+            raise InvalidInputError("Only manifests over the same fields can be compared")
+        before = self._leaves_apart_from(newer).withColumn("gain", F.lit(-1))
+        after = newer._leaves_apart_from(self).withColumn("gain", F.lit(1))
+        net, gain = before.union(after).groupBy("doc_id", "digest").agg(F.sum("gain").alias("gain")), F.col("gain")
+        lost, won = F.sum(F.greatest(-gain, F.lit(0))), F.sum(F.greatest(gain, F.lit(0)))
+        return net.where(gain != 0).groupBy("doc_id").agg(lost.alias("n_removed"), won.alias("n_added"))
+
+    def _leaves_apart_from(self, other: "Manifest") -> DataFrame:
+        differing = stage(self._lower[-1].join(other._lower[-1], ["tree", "digest"], "left_anti"), "changed-groups")
+        return self._lower[0].join(differing, "tree", "left_semi").select("doc_id", "digest")
+
     def _placed(self, leaves: DataFrame, **extras: Callable[[_Tile, pa.Table], pa.Array]) -> DataFrame:
         no_steps = F.array().cast(StructType.fromDDL(_PLACE)["proof"].dataType)
         above = self._upper[-1].withColumns({"subroot": F.lit(""), "proof": no_steps})

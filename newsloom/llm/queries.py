@@ -121,7 +121,7 @@ def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
 def verify_copy(docs: DataFrame, copy: DataFrame) -> DataFrame:
     """Each document's place in a binary manifest by language, and whether its version in `copy` leads to the root."""
     proof_digest = F.sha2(F.array_join(F.flatten("proof.siblings"), ""), 256).alias("proof_sha256")
-    verified = Manifest(docs, group_col="lang", fan_out=2).verify(copy)
+    verified = Manifest.of(docs, group_col="lang", fan_out=2).verify(copy)
     return verified.select("doc_id", "leaf", "subroot", "root", proof_digest, "folded_root", "verified")
 
 

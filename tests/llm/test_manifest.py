@@ -2,7 +2,7 @@ from hashlib import sha256
 
 import pytest
 
-from newsloom.errors import InvalidInputError
+from newsloom.errors import InvalidInputError, MissingInputError
 from newsloom.llm import manifest, queries
 from newsloom.llm.manifest import DOCUMENT_FIELDS, Manifest, Parent, fold_proof
 from tests.helpers import assert_same_rows, records, table, tuples
@@ -78,7 +78,7 @@ def test_trees_of_many_tiers_match_brute_force(spark, without_broadcasts, monkey
 def test_proofs_of_a_wider_tree_lead_to_the_root_without_spark(spark, monkeypatch):
     monkeypatch.setattr(manifest, "_TILE_NODES", 9)
     docs = table(spark, DOCUMENTS, *made_up_rows({None: 1, "a": 28, "b": 9, "c": 2}))
-    built, expected = Manifest(docs, fan_out=3), by_brute_force(records(docs), dict, fan_out=3)
+    built, expected = Manifest.of(docs, fan_out=3), by_brute_force(records(docs), dict, fan_out=3)
     proofs = records(built.proofs())
     assert {fold_proof(row["leaf"], row["proof"]) for row in proofs} == {built.root} == {expected[0]["root"]}
     assert fold_proof(proofs[0]["leaf"], proofs[1]["proof"]) != built.root
@@ -87,7 +87,7 @@ def test_proofs_of_a_wider_tree_lead_to_the_root_without_spark(spark, monkeypatc
 
 def test_missing_changed_and_added_rows_are_found(spark):
     kept, changed, missing, added = made_up_rows({"en": 4})
-    built = Manifest(table(spark, DOCUMENTS, kept, changed, missing))
+    built = Manifest.of(table(spark, DOCUMENTS, kept, changed, missing))
     moved = (*changed[:2], "fr", *changed[3:])
     copy = table(spark, DOCUMENTS, kept, moved, added)
     found = [(row["doc_id"], row["folded_root"] is None, row["verified"]) for row in records(built.verify(copy))]
@@ -103,7 +103,41 @@ def test_a_lone_row_is_its_own_root_and_an_empty_table_has_none(spark, no_docs):
     lone = table(spark, DOCUMENTS, (1, None, "en", 1, "é"))
     leaf = hashed("1:1-2:en1:12:é")
     assert tuples(queries.verify_copy(lone, lone)) == [(1, leaf, leaf, leaf, hashed(""), leaf, True)]
-    empty = Manifest(no_docs)
+    empty = Manifest.of(no_docs)
     assert empty.root is None and empty.verify(lone).isEmpty()
     with pytest.raises(InvalidInputError):
-        Manifest(lone, fan_out=1)
+        Manifest.of(lone, fan_out=1)
+
+
+def test_a_saved_manifest_verifies_a_copy_and_gives_away_damaged_leaves(spark, tmp_path):
+    rows, path = made_up_rows({None: 2, "en": 5}), f"{tmp_path}/manifest"
+    built = Manifest.of(table(spark, DOCUMENTS, *rows), fields=["doc_id", "text"], fan_out=3)
+    built.save(path)
+    loaded = Manifest.load(spark, path, trusted_root=built.root)
+    copy = table(spark, DOCUMENTS, (*rows[0][:4], "rewritten"), (rows[1][0], "elsewhere", *rows[1][2:]), *rows[2:])
+    assert tuples(loaded.verify(copy), "doc_id", "verified") == [(row[0], row is not rows[0]) for row in rows]
+    with pytest.raises(InvalidInputError, match="exists already"):
+        built.save(path)
+    with pytest.raises(InvalidInputError, match="lead to the root"):
+        Manifest.load(spark, path, trusted_root=hashed("another"))
+
+    # A made-up damaged manifest, which has lost a leaf and at first its header too.
+    spark.read.parquet(f"{path}/leaves").where(f"doc_id != {rows[3][0]}").write.parquet(f"{tmp_path}/damaged/leaves")
+    with pytest.raises(MissingInputError):
+        Manifest.load(spark, f"{tmp_path}/damaged")
+    (tmp_path / "damaged/manifest.json").write_text((tmp_path / "manifest/manifest.json").read_text())
+    with pytest.raises(InvalidInputError, match="lead to the root"):
+        Manifest.load(spark, f"{tmp_path}/damaged")
+
+
+def test_two_manifests_name_the_rows_that_differ(spark, no_docs, tmp_path):
+    *kept, edited, moved, doubled, removed, added = made_up_rows({"de": 3, None: 1, "en": 5})
+    older = Manifest.of(table(spark, DOCUMENTS, *kept, edited, moved, doubled, removed))
+    later = [(*edited[:4], None), (*moved[:2], None, *moved[3:]), doubled, doubled, added, (None, *added[1:])]
+    newer = Manifest.of(table(spark, DOCUMENTS, *kept, *later))
+    expected = [(edited[0], 1, 1), (moved[0], 1, 1), (doubled[0], 0, 1), (removed[0], 1, 0), (added[0], 0, 1)]
+    assert tuples(older.changes(newer)) == [(None, 0, 1), *expected]
+    assert older._leaves_apart_from(newer).count() == 5 and older.changes(older).isEmpty()
+
+    Manifest.of(no_docs).save(f"{tmp_path}/empty")
+    assert [row[1:] for row in tuples(older.changes(Manifest.load(spark, f"{tmp_path}/empty")))] == [(1, 0)] * 8
