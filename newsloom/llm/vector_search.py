@@ -9,6 +9,10 @@ the survivors are scored, in integers.
 Both sides are dealt into blocks of bounded size, and a task compares one block of each. Candidate
 blocks are searched in waves that grow eightfold. Every wave starts from the scores of all before it,
 so it prunes harder and adds only a few rows per query, however many blocks it has.
+
+No bound can tell copies of a vector apart, so they are merged first. Equal queries are asked once, for
+k + 1 matches, from which each takes out its own id. Ties go to the smaller id, so of equal candidates
+only the first k + 1 can be among those.
 """
 
 import math
@@ -94,8 +98,23 @@ def top_matches(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """
     if k < 1:
         raise InvalidInputError("k must be at least 1")
+    queries = _usable(queries)
+    distinct = stage(queries.groupBy("vector").agg(F.min("vec_id").alias("vec_id")), "distinct-queries")
+    contenders = top_rows_per_group(_usable(candidates), ["vector"], ["vec_id"], k + 1).drop("rank")
+    best = _best_matches(distinct, stage(contenders, "candidates"), k + 1)
+
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "vec_id", "score"))).alias("matches")
+    listed = best.groupBy("query_id").agg(ranked).join(distinct.withColumnRenamed("vec_id", "query_id"), "query_id")
+    answered = queries.withColumnRenamed("vec_id", "query_id").join(stage(listed.drop("query_id"), "matches"), "vector")
+    others = F.slice(F.filter("matches", lambda match: match["vec_id"] != F.col("query_id")), 1, k)
+    placed = answered.select("query_id", F.posexplode(others).alias("place", "match"))
+    return placed.select("query_id", (F.col("place") + 1).alias("rank"), "match.vec_id", "match.score")
+
+
+def _best_matches(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    """The same for two stored tables of usable rows, except that a query may match its own id."""
     spark = queries.sparkSession
-    (queries, n_queries, query_width), (candidates, n_candidates, width) = _usable(queries), _usable(candidates)
+    (n_queries, query_width), (n_candidates, width) = _extent(queries), _extent(candidates)
     block_rows = max(1, _BLOCK_VALUES // max(query_width, width))
     n_query_blocks = max(1, math.ceil(n_queries / block_rows))
     for_all_cores = min(spark.sparkContext.defaultParallelism, n_candidates // _MIN_BLOCK_ROWS)
@@ -115,15 +134,18 @@ def top_matches(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
         paired = asked.groupBy("query_block", "block").cogroup(offered.groupBy("query_block", "block"))
         found = paired.applyInArrow(search, _MATCHES).union(best.drop("rank"))
         best = stage(top_rows_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k), "best-matches")
-    return best.select("query_id", "rank", "vec_id", "score")
+    return best
 
 
-def _usable(rows: DataFrame) -> tuple[DataFrame, int, int]:
-    """The rows that take part, their number and their greatest length."""
+def _usable(rows: DataFrame) -> DataFrame:
     typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    usable = stage(one_row_per_id(typed.where(F.forall("vector", F.isnotnull)), "vec_id", "vector"), "vectors")
-    n_rows, width = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
-    return usable, n_rows, width or 1
+    return one_row_per_id(typed.where(F.forall("vector", F.isnotnull)), "vec_id", "vector")
+
+
+def _extent(vectors: DataFrame) -> tuple[int, int]:
+    """The number of vectors and their greatest length."""
+    n_rows, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
+    return n_rows, width or 1
 
 
 def _block(n_blocks: int) -> Column:
@@ -180,7 +202,7 @@ def _search_strip(queries: Vectors, offered: Vectors, floors: np.ndarray, last_i
         rows, columns = survivors(queries, candidates, floors)
         ids, scores = candidates.ids[columns], _exact_scores(queries, candidates, rows, columns)
         is_better = (scores > floors[rows]) | ((scores == floors[rows]) & (ids <= last_ids[rows]))
-        best = np.hstack([best, np.stack([rows, ids, scores])[:, is_better & (ids != queries.ids[rows])]])
+        best = np.hstack([best, np.stack([rows, ids, scores])[:, is_better]])
         best = best[:, np.lexsort((best[1], ~best[2], best[0]))]
         ranks = ranges(1, np.diff(run_offsets(best[0])))
         filled, last_ids[filled], floors[filled] = best[:, ranks == k]

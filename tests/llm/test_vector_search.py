@@ -56,6 +56,19 @@ def test_many_blocks_and_waves_with_ties_match_brute_force(spark, without_broadc
     assert search(spark, asked, offered, 6) == by_brute_force(asked, offered, 6)
 
 
+def test_a_crowd_of_copies_is_searched_once_and_each_copy_gets_the_others(spark, monkeypatch):
+    sizes, best_matches = [], vector_search._best_matches
+
+    def counting(asked, offered, k):
+        sizes.append((asked.count(), offered.count()))
+        return best_matches(asked, offered, k)
+
+    monkeypatch.setattr(vector_search, "_best_matches", counting)
+    vectors = {at: [5, -3, 4] for at in range(300)} | {at: [at % 7, at - 100, 1] for at in range(100, 110)}
+    assert search(spark, vectors, vectors, 3) == by_brute_force(vectors, vectors, 3)
+    assert sizes == [(10 + 1, 10 + 4)]
+
+
 def test_uneven_empty_and_huge_vectors_have_exact_or_saturated_scores(spark):
     offered = {1: [3, -1, 2], 2: [], 3: [0, 0], 4: [-7], 5: [2**62, 2**62], 6: [-(2**62), 5], 7: [2**53 + 1]}
     offered |= {2**63 - 1: [-(2**62)], -(2**63): [1]}
