@@ -72,6 +72,7 @@ COMMANDS = (
     years.infer_years,
     corpus.finish_corpus,
     terms.shortlist_terms,
+    terms.compare_terms,
     selection.choose_topic_count,
     topics.discover_topics,
     topics.name_topics,

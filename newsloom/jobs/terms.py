@@ -1,17 +1,20 @@
-"""Shortlisting the commonest words and word pairs of corpora."""
+"""Shortlisting the commonest words and word pairs of corpora, and finding those that tell corpora apart."""
 
 from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from newsloom.models import keyness
 from newsloom.models.features import CLASSIFIER_TERMS, lowered
 from newsloom.operators.cleaning import article_text
 from newsloom.plans import frequent
+from newsloom.plans.ranking import top_rows
 from newsloom.plans.sizing import small_frame, spread
 from newsloom.plans.staging import run_together
 from newsloom.sources.files import Paths
-from newsloom.sources.tables import read_articles, write_table
+from newsloom.sources.tables import read_articles, write_reports, write_table
 
 _SHORTLIST = "scope string, rank int, term string, approx_count bigint, n_total bigint, max_error bigint"
 
@@ -27,9 +30,7 @@ def shortlist_terms(
     """
 
     def summarised(name: str, articles: Paths) -> DataFrame:
-        corpus = spread(read_articles(spark, articles, ["title"]))
-        texts = corpus.select(lowered(article_text(corpus)))
-        summary = frequent.summarise(texts, CLASSIFIER_TERMS.tally, resolution, min_listed=n_terms)
+        summary = frequent.summarise(_texts(spark, articles), CLASSIFIER_TERMS.tally, resolution, min_listed=n_terms)
         return write_table(summary, f"{output}/summaries/{name}.parquet")
 
     corpora = {"regional": regional, "world": world}
@@ -38,6 +39,29 @@ def shortlist_terms(
     return write_table(_shortlist(spark, summaries, n_terms), f"{output}/shortlist.parquet")
 
 
+def compare_terms(
+    spark: SparkSession, regional: Paths, world: Paths, output: str, one_in: int = 10_000, n_reported: int = 50
+) -> DataFrame:
+    """Find the words and word pairs that set the two corpora apart, and that a model of one misses in the other.
+
+    Writes `distinctive_terms.parquet` with exact figures for every term that makes one in `one_in` of
+    either corpus's terms, and reports the `n_reported` that are most typical of each.
+    """
+    corpora = {"regional": _texts(spark, regional), "world": _texts(spark, world)}
+    stored = write_table(keyness.distinctive_terms(corpora, one_in), f"{output}/distinctive_terms.parquet")
+    reports = {
+        f"typical_of_{name}": partial(top_rows, stored.where(leaning > 0), [leaning.desc(), "term"], n_reported)
+        for name, leaning in zip(corpora, (F.col("z_score"), -F.col("z_score")), strict=True)
+    }
+    write_reports(spark, output, reports)
+    return stored
+
+
+def _texts(spark: SparkSession, articles: Paths) -> DataFrame:
+    corpus = spread(read_articles(spark, articles, ["title"]))
+    return corpus.select(lowered(article_text(corpus)))
+
+
 def _shortlist(spark: SparkSession, summaries: Mapping[str, DataFrame], n_terms: int) -> DataFrame:
     found = run_together(spark, [partial(frequent.leaders, own, n_terms, "occurrences") for own in summaries.values()])
     rows = [

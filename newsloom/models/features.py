@@ -130,7 +130,7 @@ class Vectorizer:
             summary = frequent.summarise(documents, self.tally, resolution * self.max_features)
             top = frequent.leaders(summary.where(F.isnull("term") | (F.col("excess") > rare)), n_candidates + 1)
             candidates, runner_up = top.terms[:n_candidates], top.terms[n_candidates:].to_pylist()
-            chosen = self._commonest(self._recount(documents, candidates) if top.error else candidates, n_documents)
+            chosen = self._commonest(self.recount(documents, candidates) if top.error else candidates, n_documents)
             # The best places that terms outside the candidates could take; "" stands for the rare ones.
             rivals = [(-top.error - rare, ""), *((-row["at_most"], row["term"]) for row in runner_up)]
             if -min(rivals)[0] <= rare or self._last_place(chosen) < min(rivals):
@@ -175,8 +175,8 @@ class Vectorizer:
         known = indices >= 0
         return count_cells(len(texts), documents[known], indices[known])
 
-    def _recount(self, documents: DataFrame, candidates: pa.Table) -> pa.Table:
-        """The exact figures of the candidates. Tasks add up arrays of counts, and no term is shuffled."""
+    def recount(self, documents: DataFrame, candidates: pa.Table) -> pa.Table:
+        """Each candidate `term` with its exact `occurrences` and `df`. Tasks add up arrays, and no term is shuffled."""
         terms = candidates["term"].to_pylist()
 
         def task_totals(batches: Iterator[pa.RecordBatch]) -> np.ndarray:

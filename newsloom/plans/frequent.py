@@ -9,7 +9,7 @@ Every column adds up, so summaries of different texts merge by a plain sum, in a
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -70,6 +70,16 @@ def leaders(summary: DataFrame, n: int, by: str = "excess") -> Leaders:
     return Leaders(rows.append_column("at_most", at_most).drop_columns("excess")[1:], n_total, error)
 
 
+def possibly_common(texts: DataFrame, tally: Tally, one_in: int) -> Leaders:
+    """Every term that makes one in `one_in` of all occurrences or more, and some that come close.
+
+    The summary's error is at most half of that share. A term that may reach the share therefore has
+    half of it for certain, and so there are no more than twice `one_in` of them, whatever the texts.
+    """
+    top = leaders(summarise(texts, tally, 2 * one_in), 2 * one_in)
+    return replace(top, terms=top.terms.filter(pa.array(top.terms["at_most"].to_numpy() * one_in >= top.n_total)))
+
+
 def _added(listed: pa.Table, more: pa.Table) -> pa.Table:
     if not len(listed):
         return more

@@ -8,7 +8,7 @@ from newsloom.functions.text import or_empty
 from newsloom.jobs import multilingual, selection, updates
 from newsloom.jobs.english import label_english
 from newsloom.jobs.retraining import retrain_on_reviews
-from newsloom.jobs.terms import shortlist_terms
+from newsloom.jobs.terms import compare_terms, shortlist_terms
 from newsloom.models.features import CLASSIFIER_TERMS
 from newsloom.operators import sampling, training
 from newsloom.operators.cleaning import article_text
@@ -65,6 +65,12 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return shortlist_terms(spark, path("regional_articles"), path("world_articles"), output).drop("max_error")
 
 
+def distinctive_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word and word pair that makes one in 10,000 of either corpus's terms, and which corpus it marks."""
+    path, output = Catalog(spark, data_dir).path, work_folder(spark, "distinctive-terms")
+    return compare_terms(spark, path("regional_articles"), path("world_articles"), output)
+
+
 def classify_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regional articles labelled by a classifier that was trained on manual labels, saved and loaded."""
     path, output = Catalog(spark, data_dir).path, work_folder(spark, "classified")

@@ -52,8 +52,8 @@ def test_merged_summaries_bound_every_count_whatever_the_order_of_the_texts(spar
 
 
 def test_a_summary_settles_the_vocabulary_of_ordinary_text_at_once(spark, caplog, monkeypatch):
-    recount, recounted = Vectorizer._recount, []
-    monkeypatch.setattr(Vectorizer, "_recount", lambda *given: recounted.append(len(given[2])) or recount(*given))
+    recount, recounted = Vectorizer.recount, []
+    monkeypatch.setattr(Vectorizer, "recount", lambda *given: recounted.append(len(given[2])) or recount(*given))
     texts = skewed_texts(2, 2_000)
     with caplog.at_level(logging.INFO, "newsloom"):
         assert fitted(spark, texts) == by_counting_everything(texts, WORDS)

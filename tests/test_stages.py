@@ -94,7 +94,7 @@ def test_the_stages_mix_with_those_of_spark(spark):
 
 def test_keywords_fill_the_missing_labels_that_a_classifier_learns_from(spark, taxonomy, tmp_path):
     # Made-up headlines, of which only the last has a label.
-    rows = [("oil well dry", None), ("army camp moved", None), ("oil army school", None), (None, None), ("oil paint", 5)]
+    rows = [("oil well dry", None), ("army camp", None), ("oil army school", None), (None, None), ("oil paint", 5)]
     articles = table(spark, ARTICLES, *[(at, title, "en", label) for at, (title, label) in enumerate(rows * 3)])
     labeller = stages.KeywordLabeller.of(taxonomy)
     filled = [(1, "keyword"), (2, "keyword"), (None, None), (None, None), (5, "manual")]
