@@ -4,6 +4,7 @@ import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from threading import Thread
 from typing import Self
 
 import numpy as np
@@ -34,6 +35,11 @@ _BALLAST_WEIGHT = 1e-12
 _TOLERANCE = 1e-6
 
 
+def preload_solver(spark: SparkSession) -> None:
+    """Start loading the solver's linear algebra, which otherwise leaves the cluster idle for over a second."""
+    Thread(target=spark._jvm.java.lang.Class.forName, args=["breeze.linalg.DenseVector$"]).start()
+
+
 def class_sizes(examples: DataFrame) -> dict[int, int]:
     """The number of examples per `label`, in label order; fails if there are none."""
     sizes = dict(sorted(collect_small(examples.groupBy("label").count(), "classes")))
