@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.binding import bind
-from newsloom.llm.corpus import one_row_per_id, stage, text_or_empty
+from newsloom.llm.corpus import one_row_per_id, per_key, stage, text_or_empty
 from newsloom.plans.ranking import value_band, with_position, with_running_totals
 from newsloom.plans.sizing import spread
 
@@ -28,6 +28,8 @@ _QUOTED_LINE = r"(?md)^[ \t]*>.*\n?"
 _SENTENCE_END = r"(?<=[.!?])\s|(?<=[。！？])"
 # A message or quotation with at most this many disputed sentences is matched by listing their subsets.
 _SUBSET_SENTENCES = 6
+# The longer quotations of one sentence meet its writers in blocks of about this many.
+_BLOCK_QUOTATIONS = 1_024
 
 
 def quote_passages(text: Column) -> Column:
@@ -139,8 +141,9 @@ def _most_quoted(hashed: DataFrame) -> DataFrame:
         disputed = written.join(in_doubt.select(*sentence).distinct(), sentence, "left_semi")
         as_uses = disputed.select("conv_id", F.col("original").alias("turn"), F.lit(0).alias("level"), "hash")
         both = as_uses.unionByName(in_doubt, allowMissingColumns=True)
-        is_short = F.count("*").over(Window.partitionBy(*_KEY, "level")) <= _SUBSET_SENTENCES
-        both = stage(both.withColumn("is_short", is_short), "disputed-sentences")
+        own = Window.partitionBy(*_KEY, "level")
+        about = {"is_short": F.count("*").over(own) <= _SUBSET_SENTENCES, "kind": F.bit_xor("hash").over(own)}
+        both = stage(both.withColumns(about), "disputed-sentences")
         amounts = amounts.union(_by_subsets(both.where("is_short"))).union(weighed(_long_rivals(both)).drop("whole"))
     return amounts.groupBy(*_KEY).agg(F.max(F.struct("held", "original"))["original"].alias("reply_to"))
 
@@ -174,15 +177,32 @@ def _by_subsets(uses: DataFrame) -> DataFrame:
 
 
 def _long_rivals(uses: DataFrame) -> DataFrame:
-    """Each quotation with every earlier writer that could beat its likely one, where either has many sentences."""
-    sentence, is_short = ["conv_id", "hash"], F.col("is_short")
-    asked, writers = uses.where(F.col("reach") >= F.col("held")), uses.where(F.col("level") == 0)
+    """Each quotation with the earlier writers that could beat its likely one, where either has many sentences.
+
+    Writers with the same disputed sentences are of one `kind` and hold equally much of any quotation.
+    So only the last of each kind before the quotation is a rival, however many copies there are.
+    """
+    writers = uses.where(F.col("level") == 0)
+    kinds = writers.groupBy("conv_id", "hash", "kind", "is_short").agg(F.min("turn").alias("since"))
+    as_use = [*_KEY, "level", F.col("kind").alias("hash")]
+    asked = _meeting_kinds(uses.where(F.col("reach") >= F.col("held")).drop("kind"), kinds)
+    both = stage(writers.select(as_use).union(asked.select(as_use)).distinct(), "kind-uses")
+    written, quoted = _writers_and_quotations(both)
+    return quoted.join(written, ["conv_id", "hash", "n_writers"])
+
+
+def _meeting_kinds(asked: DataFrame, kinds: DataFrame) -> DataFrame:
+    """Each asked sentence with the kinds of writers that had written it by then, unless both are short."""
+    is_short, n_blocks = F.col("is_short"), F.col("n_blocks")
+    blocks = per_key(asked, "hash", F.ceil(F.count("*") / _BLOCK_QUOTATIONS).alias("n_blocks"))
+    asked = asked.join(blocks, "hash").withColumn("block", F.pmod(F.xxhash64("turn"), n_blocks))
+    kinds = kinds.join(blocks, "hash").withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
 
     def paired(quotations: DataFrame, originals: DataFrame) -> DataFrame:
-        return quotations.join(originals.select(*sentence, F.col("turn").alias("original")), sentence)
+        return quotations.join(originals.drop("is_short", "n_blocks"), ["conv_id", "hash", "block"])
 
-    pairs = paired(asked, writers.where(~is_short)).union(paired(asked.where(~is_short), writers.where(is_short)))
-    return pairs.where(F.col("original") < F.col("turn"))
+    pairs = paired(asked, kinds.where(~is_short)).union(paired(asked.where(~is_short), kinds.where(is_short)))
+    return pairs.where(F.col("since") < F.col("turn"))
 
 
 def _find_threads(replies: DataFrame) -> DataFrame:

@@ -89,6 +89,7 @@ def test_odd_messages_have_defined_results(spark):
 @pytest.mark.parametrize("subset_sentences", [2, 6])
 def test_every_earlier_writer_of_a_sentence_can_be_the_original(spark, monkeypatch, subset_sentences):
     monkeypatch.setattr(quotations, "_SUBSET_SENTENCES", subset_sentences)
+    monkeypatch.setattr(quotations, "_BLOCK_QUOTATIONS", 3)
     # Made-up mails as quoted and own sentences: a shared signature, then lists of stock lines.
     rng, signature = random.Random(0), "Sent from the pottery by the river."
     lines = [f"Line {'x' * at}." for at in range(8)]
@@ -119,3 +120,18 @@ def test_stock_lines_are_matched_without_pairing_their_writers(spark, monkeypatc
         held = [(sum(len(line) - 2 for line in quoted & own), at) for at, (_, own) in enumerate(mails[:turn])]
         assert found[turn] == max((pair for pair in held if pair[0]), default=(0, None))[1]
     assert rivals[0].isEmpty()
+
+
+def test_copies_of_long_form_letters_give_each_quotation_one_rival_per_letter(spark, monkeypatch):
+    # Made-up mails, each of which is one of four form letters and quotes lines from several.
+    rng, lines, rivals = random.Random(0), [f"Line {'x' * at}." for at in range(20)], []
+    pair_up = quotations._long_rivals
+    monkeypatch.setattr(quotations, "_long_rivals", lambda uses: rivals.append(pair_up(uses)) or rivals[-1])
+    letters = [set(rng.sample(lines, 12)) for _ in range(4)]
+    mails = [(set(rng.sample(lines, 8)), rng.choice(letters)) for _ in range(600)]
+    texts = ("\n".join([*(f"> {line}" for line in quoted), *own]) for quoted, own in mails)
+    linked = link_quotations(table(spark, SCHEMA, *[(1, at, "user", own) for at, own in enumerate(texts)]))
+    for (turn, reply_to), (quoted, _) in zip(tuples(linked, "turn", "reply_to"), mails, strict=True):
+        held = [(sum(len(line) - 2 for line in quoted & own), at) for at, (_, own) in enumerate(mails[:turn])]
+        assert reply_to == max((pair for pair in held if pair[0]), default=(0, None))[1]
+    assert len(mails) < rivals[0].count() <= len(letters) * len(mails)
