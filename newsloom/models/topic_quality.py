@@ -23,15 +23,15 @@ def completion(model: TopicModel, text: Column | str) -> Column:
     Known terms are dealt to the halves in turn, in vocabulary order. Fewer than two leave nothing to score.
     """
 
+    # Not an iterator function, so that the completions of several models share one Python worker.
     @F.arrow_udf("struct<log_likelihood: double, n_terms: bigint>")
-    def complete_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def complete_texts(texts: pa.Array) -> pa.Array:
         probabilities = model.term_probabilities()
-        for texts in batches:
-            shown, hidden = _halves(model.vocabulary.count(texts))
-            chances = np.einsum("ct,tc->c", model.shares(shown)[hidden.documents], probabilities[:, hidden.terms])
-            log_likelihoods = hidden.sum_by_document(hidden.values * np.log(chances)).astype(np.float64)
-            n_terms = hidden.sum_by_document(hidden.values).astype(np.int64)
-            yield pa.StructArray.from_arrays([log_likelihoods, n_terms], ["log_likelihood", "n_terms"])
+        shown, hidden = _halves(model.vocabulary.count(texts))
+        chances = np.einsum("ct,tc->c", model.shares(shown)[hidden.documents], probabilities[:, hidden.terms])
+        log_likelihoods = hidden.sum_by_document(hidden.values * np.log(chances)).astype(np.float64)
+        n_terms = hidden.sum_by_document(hidden.values).astype(np.int64)
+        return pa.StructArray.from_arrays([log_likelihoods, n_terms], ["log_likelihood", "n_terms"])
 
     return complete_texts(lowered(text))
 

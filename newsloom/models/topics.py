@@ -5,9 +5,11 @@ and seeds itself per partition. Here each pass infers the documents' topic share
 and Spark sums the expected term counts that make the next topics.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,7 @@ from newsloom.models.features import TOPIC_TERMS, TermMatrix, Vectorizer, Vocabu
 from newsloom.models.storage import FittedModel
 from newsloom.operators.sampling import SEED
 from newsloom.plans.arrays import sum_over_tasks
+from newsloom.plans.sizing import deal_evenly
 from newsloom.plans.staging import cached
 
 N_TOP_WORDS = 10
@@ -29,54 +32,91 @@ _MAX_DOCUMENT_STEPS = 100
 _DOCUMENT_TOLERANCE = 1e-3
 # Expected counts are summed as whole multiples of this, so the order of summing cannot change a model.
 _COUNT_UNIT = 2.0**-20
+# A block is read twice at each of up to a hundred steps, so it should stay in the processor's cache.
+_BLOCK_SIZE = 2**18
+_MIN_MOVING_SHARE = 0.75
 
 
-def _digamma(x: np.ndarray) -> np.ndarray:
-    """The asymptotic series at x + 6, brought back by the recurrence; good to about 1e-9."""
-    shifted = x + 6
-    square = 1 / (shifted * shifted)
-    series = np.log(shifted) - 0.5 / shifted - square * (1 / 12 - square * (1 / 120 - square / 252))
-    return series - sum(1 / (x + step) for step in range(6))
+class _Block(NamedTuple):
+    """Some documents of a batch with a row of `terms` and of `counts` each, filled up with counts of 0."""
 
+    documents: np.ndarray
+    terms: np.ndarray
+    counts: np.ndarray
 
-def _term_affinities(topic_terms: np.ndarray) -> np.ndarray:
-    """Per topic and term, the exponential of the expected log probability."""
-    return np.exp(_digamma(topic_terms) - _digamma(topic_terms.sum(axis=1, keepdims=True)))
+
+def _blocks(counts: TermMatrix, n_topics: int) -> Iterator[_Block]:
+    """The documents that have terms, in blocks of one width and about `_BLOCK_SIZE` affinities.
+
+    A document's width depends on its own length alone, so its neighbours cannot change how its sums round.
+    """
+    offsets = counts.offsets()
+    lengths = np.diff(offsets)
+    steps = 2 ** np.maximum(np.frexp(lengths)[1] - 3, 2)
+    widths = -(-lengths // steps) * steps
+    for width in np.unique(widths[widths > 0]).tolist():
+        alike, places = np.flatnonzero(widths == width), np.arange(width)
+        for documents in np.array_split(alike, min(len(alike), math.ceil(len(alike) * width * n_topics / _BLOCK_SIZE))):
+            own_lengths = lengths[documents, None]
+            cells = offsets[documents, None] + np.minimum(places, own_lengths - 1)
+            yield _Block(documents, counts.terms[cells], np.where(places < own_lengths, counts.values[cells], 0.0))
+
+
+def _exp_digamma(x: np.ndarray) -> np.ndarray:
+    """The exponential of digamma: the asymptotic series at x + 6, brought back by the recurrence; good to 1e-9."""
+    shifted, product = x + 6, x * (x + 5)
+    inverse = 1 / shifted
+    square = inverse * inverse
+    series = square * (square * (1 / 120 - square * (1 / 252)) - 1 / 12) - 0.5 * inverse
+    # The recurrence's six fractions 1 / (x + step), added in pairs from both ends.
+    series -= (2 * x + 5) * (1 / product + 1 / (product + 4) + 1 / (product + 6))
+    return shifted * np.exp(series)
 
 
-def _expected_counts(shares: np.ndarray, lengths: np.ndarray, affinities: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """How each cell's count divides among the topics, given its document's current shares."""
-    joint = np.repeat(np.exp(_digamma(shares)), lengths, axis=1)
-    joint *= affinities
-    joint *= counts / joint.sum(axis=0)
-    return joint
+def _term_affinities(topic_terms: np.ndarray) -> np.ndarray:
+    """Per term and topic, the exponential of the expected log probability."""
+    return np.ascontiguousarray(_exp_digamma(topic_terms.T) / _exp_digamma(topic_terms.sum(axis=1)))
+
 
+def _infer_shares(affinities: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Each document's Dirichlet parameters, from a block's affinities by document, term and topic.
 
-def _infer_shares(counts: TermMatrix, affinities: np.ndarray, prior: float) -> np.ndarray:
-    """Each document's Dirichlet parameters, as topics by documents. Every document converges alone."""
-    shares = np.ones((len(affinities), counts.n_documents))
-    lengths = np.diff(counts.offsets())
-    active = np.flatnonzero(lengths)
-    lengths, cell_affinities, values = lengths[active], affinities.take(counts.terms, axis=1), counts.values
+    Every document converges alone. Dropping the finished ones copies the block, so that waits until they are many.
+    """
+    n_documents, _, n_topics = affinities.shape
+    shares, current = np.ones((n_documents, n_topics)), np.ones((n_documents, n_topics))
+    rows, moving = np.arange(n_documents), np.ones(n_documents, bool)
     for _ in range(_MAX_DOCUMENT_STEPS):
-        if not active.size:
-            break
-        before = shares.take(active, axis=1)
-        expected = _expected_counts(before, lengths, cell_affinities, values)
-        shares[:, active] = after = prior + np.add.reduceat(expected, np.cumsum(lengths) - lengths, axis=1)
-        moving = np.abs(after - before).mean(axis=0) >= _DOCUMENT_TOLERANCE
-        if not moving.all():
-            cells = np.repeat(moving, lengths)
-            active, lengths = active[moving], lengths[moving]
-            cell_affinities, values = cell_affinities.compress(cells, axis=1), values[cells]
+        weights = _exp_digamma(current)
+        ratios = counts / (affinities @ weights[:, :, None])[:, :, 0]
+        before, current = current, 1 / n_topics + weights * (ratios[:, None] @ affinities)[:, 0]
+        changes = np.einsum("dt->d", np.abs(current - before))
+        finished = np.flatnonzero(moving & (changes < _DOCUMENT_TOLERANCE * n_topics))
+        if not finished.size:
+            continue
+        shares[rows[finished]], moving[finished] = current[finished], False
+        if np.count_nonzero(moving) <= _MIN_MOVING_SHARE * len(moving):
+            rows, current, affinities, counts = rows[moving], current[moving], affinities[moving], counts[moving]
+            moving = moving[moving]
+            if not rows.size:
+                break
+    shares[rows[moving]] = current[moving]
     return shares
 
 
 def _expected_term_counts(affinities: np.ndarray, counts: TermMatrix) -> np.ndarray:
     """One batch's expected count of every term in every topic, in units of `_COUNT_UNIT`."""
-    shares = _infer_shares(counts, affinities, 1 / len(affinities))
-    expected = _expected_counts(shares, np.diff(counts.offsets()), affinities.take(counts.terms, axis=1), counts.values)
-    return np.array([np.bincount(counts.terms, own, affinities.shape[1]) for own in np.rint(expected / _COUNT_UNIT)])
+    n_terms, n_topics = affinities.shape
+    totals = np.zeros((n_topics, n_terms))
+    for block in _blocks(counts, n_topics):
+        joint = affinities.take(block.terms, axis=0)
+        weights = _exp_digamma(_infer_shares(joint, block.counts))
+        joint *= block.counts[:, :, None] / (joint @ weights[:, :, None])
+        joint *= weights[:, None] / _COUNT_UNIT
+        terms = block.terms.ravel().astype(np.intp)
+        for total, units in zip(totals, np.rint(joint, out=joint).reshape(-1, n_topics).T, strict=True):
+            total += np.bincount(terms, units, n_terms)
+    return totals
 
 
 def _stacked_term_counts(candidates: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch]) -> np.ndarray:
@@ -112,8 +152,10 @@ class TopicModel(FittedModel):
 
     def shares(self, counts: TermMatrix) -> np.ndarray:
         """A row for each document of a batch, with its expected share of every topic."""
-        shares = _infer_shares(counts, self._affinities, 1 / len(self.topic_terms))
-        return (shares / shares.sum(axis=0)).T
+        shares = np.ones((counts.n_documents, len(self.topic_terms)))
+        for block in _blocks(counts, len(self.topic_terms)):
+            shares[block.documents] = _infer_shares(self._affinities.take(block.terms, axis=0), block.counts)
+        return shares / shares.sum(axis=1, keepdims=True)
 
     @cached_property
     def _affinities(self) -> np.ndarray:
@@ -171,7 +213,7 @@ class TopicTrainer:
 
         n_terms, ends = len(vocabulary.terms), np.cumsum(topic_counts).tolist()
         candidates = [np.random.default_rng(self.seed).gamma(100, 1 / 100, (n, n_terms)) for n in topic_counts]
-        with cached(documents.select(bag_of_terms(lowered(text)).alias("bag"))) as bags:
+        with cached(deal_evenly(documents.select(bag_of_terms(lowered(text)).alias("bag")))) as bags:
             for _ in range(self.passes):
                 units = sum_over_tasks(bags, partial(_stacked_term_counts, candidates), (ends[-1], n_terms))
                 candidates = [1 / len(own) + own * _COUNT_UNIT for own in np.split(np.rint(units), ends[:-1])]

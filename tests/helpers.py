@@ -3,6 +3,7 @@
 import io
 import itertools
 import math
+import tracemalloc
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -84,6 +85,16 @@ def _is_same(got, wanted):
     return type(got) is type(wanted) and got == wanted
 
 
+def peak_bytes(function, *args):
+    """The most memory that Python and NumPy hold during a call."""
+    tracemalloc.start()
+    try:
+        function(*args)
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 class Stop(Exception):
     """Stands for the process being stopped."""
 

@@ -120,6 +120,12 @@ def test_only_inputs_with_few_splits_are_reshuffled(spark):
     assert sizing.spread(large) is large
 
 
+def test_costly_passes_give_every_core_the_same_share(spark):
+    cores, few = spark.sparkContext.defaultParallelism, spark.range(10)
+    dealt = sizing.deal_evenly(spark.range(cores * 100_000, numPartitions=cores + 1).where(F.col("id") < cores * 100))
+    assert largest_task(dealt) == 100 and sizing.deal_evenly(few) is few
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     (path, *_) = staging.materialize(spark.range(3), "numbers").inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in path

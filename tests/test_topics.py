@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from newsloom.errors import InvalidInputError, MissingInputError
 from newsloom.jobs import topics as jobs
-from newsloom.models.features import Vectorizer
+from newsloom.models.features import Vectorizer, count_cells
 from newsloom.models.storage import load_model, save_model
 from newsloom.models.topics import TopicModel, TopicTrainer
 from newsloom.operators.naming import best_pairing
 from newsloom.queries import sql
 from newsloom.queries import topics as queries
 from newsloom.sources.tables import read_table
-from tests.helpers import records, report, run_sql, table, tuples
+from tests.helpers import peak_bytes, records, report, run_sql, table, tuples
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +62,19 @@ def test_a_pass_equals_the_textbook_update(spark):
     assert (TopicTrainer(n_topics=3, passes=1).fit(shuffled, "text").topic_terms == fitted.topic_terms).all()
 
 
+def test_a_large_batch_is_inferred_in_small_blocks_that_change_no_share():
+    random = np.random.default_rng(0)
+    model = TopicModel(None, random.gamma(0.1, 100, (18, 2_000)) + 1 / 18)
+    documents = np.repeat(np.arange(5_000), [0, 1, 9_000, *random.integers(80, size=4_997)])
+    terms = random.integers(2_000, size=len(documents))
+    counts = count_cells(5_000, documents, terms)
+    assert peak_bytes(model.shares, counts) < 16 * 2**20
+    shares = model.shares(counts)
+    for at in (0, 1, 2, 3, 4_999):
+        own = terms[documents == at]
+        assert (model.shares(count_cells(1, np.zeros(len(own), int), own)) == shares[at]).all()
+
+
 def test_texts_without_terms_share_the_topics_equally(spark):
     documents = table(spark, "text string", ("lonely",), (None,))
     assigned = TopicTrainer(passes=1).fit(documents, "text").assign(documents, "text")
