@@ -18,6 +18,7 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.functions.arrow import by_portions, small_batches
 from newsloom.functions.text import or_empty
 from newsloom.models.storage import FittedModel
 from newsloom.plans import frequent
@@ -109,6 +110,7 @@ class Vectorizer:
         """A text's term occurrences, packed into one value. Once stored, it serves any vocabulary as the text does."""
 
         @F.arrow_udf("binary")
+        @by_portions
         def split_terms(texts: pa.Array) -> pa.Array:
             terms, documents = self.split(texts)
             order = np.argsort(documents, kind="stable")
@@ -181,7 +183,7 @@ class Vectorizer:
 
         def task_totals(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
             totals = np.zeros((2, len(terms)))
-            for cells in (self.count(batch.column(0), terms) for batch in batches):
+            for cells in (self.count(batch.column(0), terms) for batch in small_batches(batches)):
                 totals += [np.bincount(cells.terms, weights, len(terms)) for weights in (cells.values, None)]
             return totals
 

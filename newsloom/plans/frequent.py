@@ -17,10 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.errors import InvalidInputError
+from newsloom.functions.arrow import small_batches
 from newsloom.plans.ranking import leading_rows
 
 _SUMS = ("occurrences", "df", "excess")
 _SUMMARY = pa.schema({"term": pa.string()} | dict.fromkeys(_SUMS, pa.int64()))
+# Every tally is merged with all listed terms, so smaller portions would cost time.
+_TALLY_BYTES = 4 * 1024 * 1024
+_MAX_HELD_TERMS = 500_000
 
 # Gives the distinct `term` values of a batch with their `occurrences` and `df`.
 Tally = Callable[[pa.RecordBatch], pa.Table]
@@ -39,18 +43,23 @@ def summarise(texts: DataFrame, tally: Tally, resolution: int | None, min_listed
     """A summary whose error is at most one in `resolution` occurrences; None makes it exact.
 
     After every batch a task forgets the terms that its share of the error allows, but never its
-    `min_listed` commonest. It so holds about `resolution` terms at most, and passes on far fewer.
+    `min_listed` commonest. It so holds about `resolution` terms at most, and passes on far fewer. Where a
+    fine or exact summary outgrows `_MAX_HELD_TERMS`, the task passes its terms on early, for Spark to add up.
     """
     if resolution is not None and resolution < 1:
         raise InvalidInputError("The resolution must be at least 1")
+    max_held = max(_MAX_HELD_TERMS, min_listed)
 
     def task_summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         listed, n_total, error = _SUMMARY.empty_table(), 0, 0
-        for counts in map(tally, batches):
+        for counts in map(tally, small_batches(batches, _TALLY_BYTES)):
             n_total += int(counts["occurrences"].to_numpy().sum())
             listed = _added(listed, counts.append_column("excess", counts["occurrences"]).cast(_SUMMARY))
             if resolution and (allowance := n_total // resolution - error):
                 listed, error = _thinned(listed, allowance, min_listed), error + allowance
+            if len(listed) > max_held:
+                yield from listed.to_batches()
+                listed = _SUMMARY.empty_table()
         yield from listed.to_batches()
         yield pa.record_batch([[None], [n_total], [0], [error]], schema=_SUMMARY)
 

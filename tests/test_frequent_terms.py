@@ -51,6 +51,23 @@ def test_merged_summaries_bound_every_count_whatever_the_order_of_the_texts(spar
         assert at_least <= n <= at_most <= at_least + top.error
 
 
+@pytest.mark.parametrize("resolution", [None, 5_000])
+def test_a_task_with_too_many_terms_passes_them_on_and_keeps_its_bounds(spark, monkeypatch, resolution):
+    texts, merge = skewed_texts(3), frequent.merge_summaries
+    monkeypatch.setattr(frequent, "_MAX_HELD_TERMS", 300)
+    monkeypatch.setattr(frequent, "merge_summaries", lambda rows: rows)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "40"}):
+        passed_on = frequent.summarise(frame_of(spark, texts).coalesce(1), WORDS.tally, resolution)
+        assert passed_on.where("term = 'w1'").count() > 5
+        top = frequent.leaders(merge(passed_on), 10_000)
+    exact = Counter(word for text in texts for word in text.split())
+    listed = {row["term"]: (row["occurrences"], row["at_most"]) for row in top.terms.to_pylist()}
+    assert (top.n_total, top.error) == (20_000, 4 if resolution else 0)
+    for word, n in exact.items():
+        at_least, at_most = listed.get(word, (0, top.error))
+        assert at_least <= n <= at_most <= at_least + top.error
+
+
 def test_a_summary_settles_the_vocabulary_of_ordinary_text_at_once(spark, caplog, monkeypatch):
     recount, recounted = Vectorizer.recount, []
     monkeypatch.setattr(Vectorizer, "recount", lambda *given: recounted.append(len(given[2])) or recount(*given))
