@@ -1,11 +1,14 @@
 """Tasks take their batches apart in portions, so that their memory does not follow the size of a batch."""
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from newsloom.functions.arrow import portions
-from newsloom.models.features import Vectorizer
+from newsloom.models.classifier import TextClassifier
+from newsloom.models.features import Vectorizer, Vocabulary
+from newsloom.models.linear import SoftmaxWeights
 from tests.helpers import tuples
 
 N_TEXTS, MEGABYTE = 2_000, 2**20
@@ -18,6 +21,11 @@ def texts(spark):
     return spark.range(N_TEXTS, numPartitions=1).select("id", text.alias("text"))
 
 
+@pytest.fixture
+def vocabulary():
+    return Vocabulary(refusing_more_than(MEGABYTE), ["petroleums", "parliament"], [1_000, 1_000], N_TEXTS)
+
+
 def refusing_more_than(n_bytes):
     class Frugal(Vectorizer):
         def split(self, texts):
@@ -44,3 +52,8 @@ def test_terms_are_split_tallied_and_recounted_in_portions(texts):
     assert recounted.to_pylist() == [{"term": "parliament", "occurrences": 300_000, "df": 1_000}]
     vocabulary = refusing_more_than(5 * MEGABYTE).fit(texts, "text")
     assert (vocabulary.terms, vocabulary.df) == (["parliament", "petroleums"], [1_000, 1_000])
+
+
+def test_labels_are_predicted_in_portions(texts, vocabulary):
+    classifier = TextClassifier(vocabulary, SoftmaxWeights([0, 1], np.eye(2), np.zeros(2)))
+    assert tuples(classifier.predict(texts), "id", "prediction") == [(at, at % 2) for at in range(N_TEXTS)]
