@@ -1,15 +1,19 @@
 """Tasks take their batches apart in portions, so that their memory does not follow the size of a batch."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from newsloom.functions.arrow import portions
+from newsloom.functions.keywords import keyword_counts
+from newsloom.functions.text import strip_accents
 from newsloom.models.classifier import TextClassifier
 from newsloom.models.features import Vectorizer, Vocabulary
 from newsloom.models.linear import SoftmaxWeights
-from tests.helpers import tuples
+from tests.helpers import peak_bytes, tuples
 
 N_TEXTS, MEGABYTE = 2_000, 2**20
 
@@ -26,6 +30,14 @@ def vocabulary():
     return Vocabulary(refusing_more_than(MEGABYTE), ["petroleums", "parliament"], [1_000, 1_000], N_TEXTS)
 
 
+def task_function(build):
+    """The first Arrow function that `build` hands to Spark."""
+    arrow_udf, handed = F.arrow_udf, []
+    with patch.object(F, "arrow_udf", lambda kind: lambda own: handed.append(own) or arrow_udf(kind)(own)):
+        build()
+    return handed[0]
+
+
 def refusing_more_than(n_bytes):
     class Frugal(Vectorizer):
         def split(self, texts):
@@ -57,3 +69,17 @@ def test_terms_are_split_tallied_and_recounted_in_portions(texts):
 def test_labels_are_predicted_in_portions(texts, vocabulary):
     classifier = TextClassifier(vocabulary, SoftmaxWeights([0, 1], np.eye(2), np.zeros(2)))
     assert tuples(classifier.predict(texts), "id", "prediction") == [(at, at % 2) for at in range(N_TEXTS)]
+
+
+def test_keywords_are_counted_in_portions(spark):
+    lexicon = {"en": [["oil"], ["bank"]], "fr": [["pétrole"], ["banque"]]}
+    count, counted = task_function(lambda: keyword_counts(F.col("text"), F.col("code"), lexicon)), []
+    batch = pa.array(["oil banque" + " " * 3_000] * 2_100), pa.array(["en", "fr", None] * 700)
+    list(count([tuple(column[:1] for column in batch)]))
+    assert peak_bytes(counted.extend, count([batch])) < 2 * MEGABYTE
+    assert pa.concat_arrays(counted).to_pylist() == [[1, 0], [0, 1], [1, 0]] * 700
+
+
+def test_accents_go_in_every_portion(texts):
+    plain = F.when(F.col("id") % 3 > 0, F.col("text"))
+    assert texts.where(strip_accents(F.translate(plain, "e", "é")).eqNullSafe(plain)).count() == N_TEXTS
