@@ -236,6 +236,7 @@ class Vocabulary(FittedModel):
         """The TF-IDF weights of lower-cased texts or of their `terms`, as sparse Spark ML vectors."""
 
         @F.arrow_udf(VectorUDT())
+        @by_portions
         def tfidf_vectors(batch: pa.Array) -> pa.Array:
             return self.weigh(self.count(batch)).to_vectors(len(self.terms))
 

@@ -5,6 +5,7 @@ from unittest.mock import patch
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from newsloom.functions.arrow import portions
@@ -83,3 +84,8 @@ def test_keywords_are_counted_in_portions(spark):
 def test_accents_go_in_every_portion(texts):
     plain = F.when(F.col("id") % 3 > 0, F.col("text"))
     assert texts.where(strip_accents(F.translate(plain, "e", "é")).eqNullSafe(plain)).count() == N_TEXTS
+
+
+def test_features_are_weighed_in_portions(texts, vocabulary):
+    weights = vector_to_array(vocabulary.vectors("text"))
+    assert tuples(texts, "id", weights) == [(at, pytest.approx([1 - at % 2, at % 2])) for at in range(N_TEXTS)]
