@@ -14,7 +14,9 @@ from newsloom.functions.text import strip_accents
 from newsloom.models.classifier import TextClassifier
 from newsloom.models.features import Vectorizer, Vocabulary
 from newsloom.models.linear import SoftmaxWeights
-from tests.helpers import peak_bytes, tuples
+from newsloom.sources.feeds import parse_feed_entries
+from newsloom.sources.schemas import SCHEMAS
+from tests.helpers import peak_bytes, table, tuples
 
 N_TEXTS, MEGABYTE = 2_000, 2**20
 
@@ -89,3 +91,13 @@ def test_accents_go_in_every_portion(texts):
 def test_features_are_weighed_in_portions(texts, vocabulary):
     weights = vector_to_array(vocabulary.vectors("text"))
     assert tuples(texts, "id", weights) == [(at, pytest.approx([1 - at % 2, at % 2])) for at in range(N_TEXTS)]
+
+
+def test_feed_documents_are_parsed_in_portions(spark):
+    parse, parsed = task_function(lambda: parse_feed_entries(table(spark, SCHEMAS["feed_fetches"]))), []
+    titles = [f"{at}{'x' * 3_000}" for at in range(N_TEXTS)]
+    # These feeds are made up for the test.
+    bodies = pa.array([None, *(f"<RDF><item><title>{title}</title></item></RDF>" for title in titles)])
+    assert peak_bytes(parsed.extend, parse([bodies])) < 3 * MEGABYTE
+    found = [[entry["title"] for entry in entries] for entries in pa.concat_arrays(parsed).to_pylist()]
+    assert found == [[], *([title] for title in titles)]
