@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.arrow import portions
 from newsloom.functions.keywords import keyword_counts
-from newsloom.functions.text import strip_accents
+from newsloom.functions.text import strip_accents, unescape_html
 from newsloom.models.classifier import TextClassifier
 from newsloom.models.features import Vectorizer, Vocabulary
 from newsloom.models.linear import SoftmaxWeights
@@ -101,3 +101,10 @@ def test_feed_documents_are_parsed_in_portions(spark):
     assert peak_bytes(parsed.extend, parse([bodies])) < 3 * MEGABYTE
     found = [[entry["title"] for entry in entries] for entries in pa.concat_arrays(parsed).to_pylist()]
     assert found == [[], *([title] for title in titles)]
+
+
+def test_entities_are_decoded_in_portions(spark):
+    decode, filling = task_function(lambda: unescape_html(F.col("text"))), "x" * 3_000
+    batch = pa.array([None, *(f"{at}&amp;{filling}" for at in range(N_TEXTS))])
+    assert decode(batch).to_pylist() == [None, *(f"{at}&{filling}" for at in range(N_TEXTS))]
+    assert peak_bytes(decode, batch) < 3 * MEGABYTE
