@@ -19,7 +19,7 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.arrow import by_portions, small_batches
+from newsloom.functions.arrow import PORTION_BYTES, by_portions, small_batches
 from newsloom.functions.text import or_empty
 from newsloom.models.storage import FittedModel
 from newsloom.plans import frequent
@@ -32,7 +32,8 @@ _OTHER_SEPARATORS = r"[^\pL\pN_ ]+"
 _MIN_WORD_LENGTH = 2
 _TERM_SEPARATOR = b"\t"
 # Per place in the vocabulary, the resolution of a summary and the number of candidates at each attempt.
-_ATTEMPTS = ((50, 2), (2_000, 16))
+# More candidates come first: they cost little, whereas a fine summary shuffles most of the rare terms.
+_ATTEMPTS = ((50, 2), (50, 16), (2_000, 16))
 
 
 class TermMatrix(NamedTuple):
@@ -125,8 +126,8 @@ class Vectorizer:
     def fit_terms(self, documents: DataFrame, n_documents: int) -> "Vocabulary":
         """Build the vocabulary from a single column of lower-cased texts or of their `terms`.
 
-        It is always the one that counting every term would give. Where a summary cannot prove that, a
-        finer one with more candidates is tried, and in the end every term is counted.
+        It is always the one that counting every term would give. Where a summary cannot prove that, more
+        candidates are tried, then a finer summary, and in the end every term is counted.
         """
         rare = max(self.min_df, 1) - 1
         for resolution, n_candidates in _ATTEMPTS:
@@ -183,10 +184,12 @@ class Vectorizer:
     def recount(self, documents: DataFrame, candidates: pa.Table) -> pa.Table:
         """Each candidate `term` with its exact `occurrences` and `df`. Tasks add up arrays, and no term is shuffled."""
         terms = candidates["term"].combine_chunks()
+        # The candidates are hashed anew for each portion, which should therefore outweigh them.
+        limit = max(PORTION_BYTES, 2 * terms.nbytes)
 
         def task_totals(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
             totals = np.zeros((2, len(terms)))
-            for cells in (self.count(batch.column(0), terms) for batch in small_batches(batches)):
+            for cells in (self.count(batch.column(0), terms) for batch in small_batches(batches, limit)):
                 totals += [np.bincount(cells.terms, weights, len(terms)) for weights in (cells.values, None)]
             return totals
 

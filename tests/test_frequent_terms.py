@@ -86,6 +86,15 @@ def test_the_search_widens_where_ties_hide_behind_the_error(spark, caplog, monke
     assert "widening" in caplog.text
 
 
+def test_close_rivals_are_recounted_without_a_finer_summary(spark, caplog, monkeypatch):
+    summarise, resolutions = frequent.summarise, set()
+    monkeypatch.setattr(frequent, "summarise", lambda *given: resolutions.add(given[2]) or summarise(*given))
+    texts = [f"w{at // 20} " * 20 for at in range(2_000)]
+    with caplog.at_level(logging.INFO, "newsloom"):
+        assert fitted(spark, texts) == by_counting_everything(texts, WORDS)
+    assert "widening" in caplog.text and resolutions == {1_000}
+
+
 def test_leaders_that_are_not_eligible_do_not_crowd_out_those_that_are(spark):
     texts = [" ".join([f"only{at}"] * 50 + ["everywhere", f"pair{at // 2}"]) for at in range(100)]
     vectorizer = Vectorizer(max_features=2, max_df=0.8)
