@@ -5,7 +5,7 @@ import pytest
 
 from newsloom.errors import InvalidInputError
 from newsloom.sources import large_csv
-from newsloom.sources.tables import read_articles, read_table
+from newsloom.sources.tables import CSV_OPTIONS, read_articles, read_table
 from tests.helpers import session_settings, tuples
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}
@@ -30,6 +30,17 @@ def test_many_tasks_read_the_same_rows_in_the_same_order(spark, tmp_path, line_e
     assert "one task" not in caplog.text
 
 
+@pytest.mark.parametrize("names", [["xaa", "xab", "xac", "xad"], ["start", "part-9", "part-10", "part-11"]])
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_file_in_pieces_is_read_as_one_even_if_cut_within_quotes(spark, tmp_path, names, broadcast_limit):
+    lines = ("id,text\n" + "".join(f'{at},"a,b\n\n""c"",d"\n' for at in range(400))).splitlines(keepends=True)
+    for name, piece in zip(names, [lines[:2], lines[2:603], [], lines[603:]], strict=True):
+        (tmp_path / name).write_text("".join(piece))
+    with session_settings(spark, SMALL_SPLITS | {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        read = large_csv.read_in_parallel(spark, str(tmp_path), ["id", "text"], CSV_OPTIONS, "line")
+        assert tuples(read) == [(3 * at, str(at), 'a,b\n\n"c",d') for at in range(400)]
+
+
 def test_blank_short_and_long_records_are_read_as_by_one_task(spark, tmp_path):
     path = tmp_path / "articles.csv"
     path.write_text("row_id,title,url\n" + '1,a,b\n\n2,short\n3,too,many,fields\n4," \n\n",\n' * 100 + "5,no,end")
